@@ -22,7 +22,8 @@ def ascii_fold(text: Column | str) -> Column:
         remainder = F.get(F.split(F.lit(remains), "\t"), F.instr(F.lit(characters), piece) - 1)
         return F.when(F.ascii(piece) < 128, piece).otherwise(remainder)
 
-    pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{ASCII}"), 0)
+    # Runs of ASCII and single other characters. Combining accents leave nothing and need no lookup.
+    pieces = F.regexp_extract_all(text, F.lit(r"\p{ASCII}+|\P{Mn}"), 0)
     return F.array_join(F.transform(pieces, fold), "")
 
 

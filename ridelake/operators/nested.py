@@ -1,8 +1,7 @@
-"""Turning nested records into flat columns, including fields that nobody foresaw."""
+"""Turning nested records into flat columns."""
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.json_text import is_json_object
+from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import column
-from ridelake.schemas import DOUBLE, TEXT, SchemaError, record
+from ridelake.schemas import TEXT, SchemaError
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,41 +24,6 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def discover_fields(frame: DataFrame, variant: Column, declared: T.StructType | None = None) -> T.StructType:
-    """The struct that holds every field of every JSON object in a variant column, found in one full scan.
-
-    Declared fields come first and keep their types, whether or not they occur. A field whose type varies
-    between rows stays a variant.
-    """
-    described = frame.agg(F.schema_of_variant_agg(F.when(is_json_object(variant), variant))).first()[0]
-    # The description is DDL, except that it calls structs objects. Quoted field names are left alone.
-    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", described)
-    return _widen(declared or record(), _storable(T.DataType.fromDDL(ddl)))
-
-
-def _storable(found: T.DataType) -> T.DataType:
-    """Replace types that fit only the rows seen so far, or that no file format can hold."""
-    if isinstance(found, T.StructType):
-        fields = [T.StructField(field.name, _storable(field.dataType)) for field in found]
-        return T.StructType([field for field in fields if field.dataType != record()])
-    if isinstance(found, T.ArrayType):
-        entry = _storable(found.elementType)
-        return T.ArrayType(TEXT if entry == record() else entry)
-    if isinstance(found, T.DecimalType):
-        return DOUBLE
-    return TEXT if isinstance(found, T.NullType) else found
-
-
-def _widen(declared: T.DataType, found: T.DataType | None) -> T.DataType:
-    if isinstance(declared, T.StructType) and isinstance(found, T.StructType):
-        others = {field.name: field.dataType for field in found}
-        known = {field.name: _widen(field.dataType, others.pop(field.name, None)) for field in declared}
-        return record(**known, **others)
-    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
-        return T.ArrayType(_widen(declared.elementType, found.elementType))
-    return declared
-
-
 def flatten_struct(frame: DataFrame, name: str, prefix: str = "", sep: str = "_") -> DataFrame:
     """Replace a struct column by one column per field at any depth, names joined by ``sep``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.lists import collect_in_order, length, or_empty
 from ridelake.operators.attempts import FIRST_ERROR
+from ridelake.operators.keyed import drop_copies
 
 RATING_SET = ("fetch_id", "driver_id")
 RATING_PAGE_KEY = ("fetch_id", "page_no")
@@ -25,7 +26,7 @@ def usable_rating_sets(pages: DataFrame) -> DataFrame:
     """
     valid = pages.where(is_valid_page()).select(*RATING_SET, "page_no", "ratings", "pager.pages")
     sets = (
-        valid.dropDuplicates(list(RATING_PAGE_KEY))
+        drop_copies(valid, RATING_PAGE_KEY)
         .groupBy(*RATING_SET)
         .agg(
             collect_in_order("ratings", "page_no").alias("rating"),

@@ -17,8 +17,9 @@ from ridelake.operators.attempts import (
     is_settled,
     latest_settled_detail,
 )
-from ridelake.operators.keyed import keep_last, lookup
-from ridelake.operators.nested import discover_fields, flatten_struct, select_by_prefix, with_costly_column
+from ridelake.operators.discovery import discover_fields
+from ridelake.operators.keyed import drop_copies, keep_last, lookup
+from ridelake.operators.nested import flatten_struct, select_by_prefix, with_costly_column
 from ridelake.operators.ratings import attach_driver_ratings, flatten_rating_pages
 from ridelake.schemas import ANY_JSON, LONG, RATING, RIDE, TEXT, record
 
@@ -41,7 +42,7 @@ def detail_attempts(responses: DataFrame, rating_pages: DataFrame) -> DataFrame:
         F.when(F.col("status") == "ok", whole_seconds("fetched_epoch")).alias("web_scrape_time"),
         "ride",
     )
-    return attach_driver_ratings(attempts.dropDuplicates(["fetch_id"]), rating_pages)
+    return attach_driver_ratings(drop_copies(attempts, ["fetch_id"]), rating_pages)
 
 
 def unnest_keyed_records(dumps: DataFrame, ride_type: DataType = RIDE) -> DataFrame:

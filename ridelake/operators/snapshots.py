@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.keyed import keep_first, keep_last, lookup
+from ridelake.operators.keyed import drop_copies, keep_first, keep_last, lookup
 from ridelake.operators.ordering import number_rows
 from ridelake.operators.places import ROUTE
 from ridelake.operators.searches import RUN
@@ -113,7 +113,7 @@ def mark_faults(snapshots: DataFrame) -> DataFrame:
 def faulty_rows(snapshots: DataFrame) -> DataFrame:
     """The distinct rows that have a fault, with the names of their ``faults``."""
     names = F.array_compact(F.array(*(F.when(F.col(fault), fault) for fault in FAULTS)))
-    faulty = mark_faults(snapshots).where("is_faulty").dropDuplicates(["seq"])
+    faulty = drop_copies(mark_faults(snapshots).where("is_faulty"), BY_SEQ)
     return faulty.select(*snapshots.columns, names.alias("faults"))
 
 

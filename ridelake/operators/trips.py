@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from ridelake.functions.ids import num_id_first_digits, trip_id_from_link
 from ridelake.functions.times import parse_trip_time
 from ridelake.operators.bounded import broadcast_if_small
-from ridelake.operators.keyed import column
-from ridelake.operators.nested import discover_fields, flatten_struct
+from ridelake.operators.discovery import discover_fields
+from ridelake.operators.keyed import column, drop_copies
+from ridelake.operators.nested import flatten_struct
 from ridelake.operators.places import ROUTE, filter_major_cities
 from ridelake.operators.searches import PAGE_KEY, RUN, decode_pages, search_outcome
 from ridelake.schemas import ANY_JSON, TRIP
@@ -62,7 +63,7 @@ def build_snapshots(cleaned: DataFrame, pages: DataFrame, trip_type: StructType
     """
     trip_type = trip_type or discover_trip_type(pages, TRIP)
     placed = _place_pages(pages).join(broadcast_if_small(filter_major_cities(cleaned)), "dept_num")
-    bodies = pages.select(*PAGE_KEY, "body").dropDuplicates(list(PAGE_KEY))
+    bodies = drop_copies(pages.select(*PAGE_KEY, "body"), PAGE_KEY)
     # A search without usable trips is represented by its last page, whose body is left unread.
     wanted = bodies.join(placed, list(PAGE_KEY)).withColumn("body", F.when(F.col("has_yield"), F.col("body")))
     trips = explode_trips(decode_pages(wanted, trip_type)).select(
@@ -117,11 +118,12 @@ def _place_pages(pages: DataFrame) -> DataFrame:
         (F.sum("trips").over(search.orderBy("block")) - F.col("trips")).alias("before_block"),
     )
     in_block = F.sum("trip_count").over(Window.partitionBy("search_id", "block").orderBy("page_no"))
+    is_last = F.col("page_no") == F.col("last_page")
     return (
         blocks.where(F.col("outcome") != "refused")
         .repartition("search_id", "block")
         .select("search_id", "block", "has_yield", "before_block", "last.*", F.inline("pages"))
-        .where(F.col("has_yield") | (F.col("page_no") == F.col("last_page")))
+        .where(F.when(F.col("has_yield"), F.col("trip_count") > 0).otherwise(is_last))
         .withColumn("trips_before", F.col("before_block") + in_block - F.col("trip_count"))
         .select(*PAGE_KEY, *RUN, *ROUTE, "fetched_at", "has_yield", "trips_before")
     )
@@ -130,7 +132,7 @@ def _place_pages(pages: DataFrame) -> DataFrame:
 def flatten_page_trips(pages: DataFrame) -> DataFrame:
     """Every trip on every readable page, whatever became of its search, with one column per field found."""
     trip_type = discover_trip_type(pages)
-    trips = explode_trips(decode_pages(pages.dropDuplicates(list(PAGE_KEY)), trip_type))
+    trips = explode_trips(decode_pages(drop_copies(pages, PAGE_KEY), trip_type))
     return flatten_struct(trips.where(F.col("trip").isNotNull()).select(*LISTED_AT, "trip"), "trip")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ from ridelake.operators.rides import asked_for, detail_attempts, parse_details,
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import BY_SEQ, daily_worklist, first_route_match
 from ridelake.schemas import DATE, LONG, TEXT, record
-from ridelake.scratch import materialize
+from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
 from ridelake.sources.publishing import publish, write_together
@@ -140,23 +140,24 @@ def enrich_days(
         return
     spark = snapshots.sparkSession
     snapshots = on_days(snapshots, "poll_date", days)
-    matches = first_route_match(snapshots, tie_break)
-
     sightings = snapshots.select(*RUN, *tie_break, "num_id", "trip_id", "start_date_time")
-    worklist = materialize(daily_worklist(sightings, tie_break=tie_break).select("poll_date", "num_id", "trip_id"))
     responses = on_days(read_table(spark, landing, "detail_responses"), "run_date", days)
     # Rating pages carry no date, but fetch ids grow with time, so their span skips the other days' files.
     rating_pages = read_table(spark, landing, "rating_pages").where(value_range(responses, "fetch_id"))
-    attempts = materialize(detail_attempts(asked_for(responses, worklist), rating_pages))
-
-    outcomes = worklist_outcomes(worklist, attempts)
-    still_open = outcomes.where(F.col("outcome").isin("unfetched", "pending"))
-    by_poll_date = {"run_date": "poll_date"}
-    write_together(
-        spark,
-        partial(outputs.write, "route_matches", matches, days, CSV),
-        partial(outputs.write, "detail_dumps", attempts.withColumnsRenamed(by_poll_date), days, JSON_LINES),
-        partial(outputs.write, "parsed", parse_details(attempts).withColumnsRenamed(by_poll_date), days),
-        partial(outputs.write, "next_round", still_open.select(*worklist.columns, "attempts", "outcome"), days),
-    )
-    outputs.write("outcomes", outcomes, days)
+
+    def writing(name: str, frame: DataFrame, file_format: FileFormat = PARQUET) -> Callable[[], None]:
+        return partial(outputs.write, name, frame.withColumnRenamed("run_date", "poll_date"), days, file_format)
+
+    with scratch_tables(spark) as save:
+        worklist = save(daily_worklist(sightings, tie_break=tie_break).select("poll_date", "num_id", "trip_id"))
+        attempts = save(detail_attempts(asked_for(responses, worklist), rating_pages))
+        outcomes = worklist_outcomes(worklist, attempts)
+        still_open = outcomes.where(F.col("outcome").isin("unfetched", "pending"))
+        write_together(
+            spark,
+            writing("route_matches", first_route_match(snapshots, tie_break), CSV),
+            writing("detail_dumps", attempts, JSON_LINES),
+            writing("parsed", parse_details(attempts)),
+            writing("next_round", still_open.select(*worklist.columns, "attempts", "outcome")),
+        )
+        outputs.write("outcomes", outcomes, days)

@@ -14,7 +14,6 @@ from ridelake.operators.places import ORIGIN_CITIES, build_search_requests, clea
 from ridelake.operators.searches import RUN, landed_runs
 from ridelake.operators.trips import build_snapshots
 from ridelake.sources.folders import Location
-from ridelake.sources.publishing import list_partitions
 from ridelake.sources.sinks import sink_snapshots, sink_table
 from ridelake.sources.tables import check_tables, on_days, read_table
 
@@ -45,7 +44,7 @@ def write_snapshots(
     check_tables(spark, landing, "places", "search_pages")
     pages = read_table(spark, landing, "search_pages")
     landed = collect_small(landed_runs(pages))
-    stored = set(list_partitions(Location(spark, output), RUN))
+    stored = set(Location(spark, output).partitions(RUN))
     missing = [
         run for run in landed if tuple(map(str, run)) not in stored and (days is None or run.poll_date in days)
     ]

@@ -16,6 +16,7 @@ from ridelake.sources.pictures import PictureStore, blacklist_add
 from ridelake.sources.publishing import write_together
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips
 from ridelake.sources.stores import VersionedTable
+from ridelake.sources.tables import read_table, table_path
 
 DECISIONS = record(person_id=TEXT, state=TEXT, to_block=FLAG)
 
@@ -36,10 +37,13 @@ class ThumbnailStore:
         """The ids that are blocked now."""
         return scan_blacklist(self.spark, self.blacklist_path)
 
-    def adopt(self, files: DataFrame, blocked: DataFrame) -> None:
-        """Take over an existing picture folder and blacklist."""
+    def adopt(self, landing: str) -> None:
+        """Take over what the store lacks of the landed tables ``asset_files`` and ``blacklist``."""
+        blocked = scan_blacklist(self.spark, table_path(landing, "blacklist"))
         write_together(
-            self.spark, partial(self.pictures.adopt, files), partial(blacklist_add, blocked, self.blacklist_path)
+            self.spark,
+            partial(self.pictures.adopt, read_table(self.spark, landing, "asset_files")),
+            partial(blacklist_add, blocked, self.blacklist_path),
         )
 
     def apply(self, downloads: DataFrame, refused: DataFrame) -> None:

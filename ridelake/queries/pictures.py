@@ -16,6 +16,7 @@ from ridelake.operators.assets import (
     refused_people,
     route_asset_responses,
 )
+from ridelake.operators.keyed import drop_copies
 from ridelake.operators.people import ROLES
 from ridelake.plans import thumbnails
 from ridelake.scratch import materialize, scratch_path
@@ -41,13 +42,6 @@ def _blacklist(spark: SparkSession, landing: str) -> DataFrame:
     return scan_blacklist(spark, table_path(landing, "blacklist"))
 
 
-def adopted_store(spark: SparkSession, landing: str) -> thumbnails.ThumbnailStore:
-    """A new store that starts with the landed picture folder and blacklist."""
-    store = thumbnails.ThumbnailStore(spark, scratch_path(spark, "thumbnails"))
-    store.adopt(_files(spark, landing), _blacklist(spark, landing))
-    return store
-
-
 def list_stored_images(spark: SparkSession, landing: str) -> DataFrame:
     """The files that count as stored pictures, whose they are, and whether they are named as they should be."""
     return asset_inventory(_files(spark, landing)).select(
@@ -67,7 +61,7 @@ def thumbnail_manifest(spark: SparkSession, landing: str, roles: Sequence[str] =
 
 def route_thumbnail_responses(spark: SparkSession, landing: str) -> DataFrame:
     """File each download under what is to be done with it, and describe the sets as read back."""
-    routed = route_asset_responses(_responses(spark, landing).dropDuplicates(["seq"]))
+    routed = route_asset_responses(drop_copies(_responses(spark, landing), ["seq"]))
     is_stored = F.col("action") == "store"
     return sink_table(routed, scratch_path(spark, "downloads"), partition_by="action").select(
         "seq",
@@ -101,7 +95,8 @@ def merge_blacklist(spark: SparkSession, landing: str) -> DataFrame:
 
 def sync_thumbnail_store(spark: SparkSession, landing: str) -> DataFrame:
     """Run the third stage: each person's state, and the digest of every newly stored picture."""
-    store = adopted_store(spark, landing)
+    store = thumbnails.ThumbnailStore(spark, scratch_path(spark, "thumbnails"))
+    store.adopt(landing)
     states = thumbnails.sync_thumbnail_store(table_path(landing, "parsed_trips"), _responses(spark, landing), store)
     digests = store.pictures.read(F.when(F.col("seq").isNotNull(), F.md5("content")).alias("content_md5"))
     added = digests.where(F.col("seq").isNotNull()).select(asset_owner("file_name").alias("person_id"), "content_md5")

@@ -12,7 +12,7 @@ from ridelake.operators.attempts import TRIP_OF_RUN
 from ridelake.operators.places import ROUTE
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import TRIP_OF_DAY
-from ridelake.queries.pictures import adopted_store
+from ridelake.plans.thumbnails import ThumbnailStore
 from ridelake.scratch import scratch_path
 from ridelake.sources.tables import read_table, stream_table, table_path
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
@@ -104,7 +104,8 @@ def stream_thumbnail_manifest(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_thumbnail_store(spark: SparkSession, landing: str) -> DataFrame:
     """For everyone with a download outcome: the digest of their stored picture, and whether they are blocked."""
-    store = adopted_store(spark, landing)
+    store = ThumbnailStore(spark, scratch_path(spark, "thumbnails"))
+    store.adopt(landing)
     stream_downloads(stream_table(spark, landing, "asset_responses"), store).awaitTermination()
     people = read_table(spark, landing, "asset_responses").select("person_id").dropna().distinct()
     return (

@@ -7,19 +7,23 @@ may leave that setting unset; it then gets a temporary folder that is removed wh
 from __future__ import annotations
 
 import atexit
+import contextlib
 import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelake.sources.folders import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that all executors can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/ridelake/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -27,10 +31,23 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     This cuts the lineage, fixes values that depend on partitioning, and tells the optimizer the true size.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark, "step")
+    return _write_and_read(frame, scratch_path(frame.sparkSession, "step"))
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A :func:`materialize` for tables that are needed only inside the block and are removed after it."""
+    with Location(spark, _scratch_root(spark)).staging() as folder:
+        yield lambda frame: _write_and_read(frame, (folder / uuid.uuid4().hex).path)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/ridelake"
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -3,69 +3,80 @@
 from __future__ import annotations
 
 import contextlib
-import functools
+import copy
+import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
+# The values of a partition's columns, as they are spelled in folder names.
+Partition = tuple[str, ...]
+
 
-@dataclass(frozen=True)
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        return child
+
+    def __repr__(self) -> str:
+        return f"Location({self.path!r})"
 
     @property
     def name(self) -> str:
-        return self.path.rstrip("/").rpartition("/")[2]
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._hadoop_path)
+        return self._system.exists(self._new_path(self.path))
 
     def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+        return self._system.getFileStatus(self._new_path(self.path)).isFile()
 
-    def children(self) -> Iterator[Location]:
+    def children(self) -> list[Location]:
         """The entries that Spark does not treat as hidden; none if the folder is absent."""
-        if self.exists():
-            for status in self._file_system.listStatus(self._hadoop_path):
-                name = status.getPath().getName()
-                if not name.startswith(("_", ".")):
-                    yield self / name
+        listed = self._paths(self._system.listStatus(self._new_path(self.path))) if self.exists() else []
+        names = (path.rpartition("/")[2] for path in listed)
+        return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values of the sub-folders named ``<column>=<value>``."""
-        named = (child.name.partition("=") for child in self.children())
-        return sorted(value for name, _, value in named if name == column)
+    def partition(self, columns: Sequence[str], values: Sequence[object]) -> Location:
+        """The sub-folder ``<column>=<value>/...``."""
+        return self / "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
+
+    def partitions(self, columns: Sequence[str]) -> list[Partition]:
+        """The values of all sub-folders ``<column>=<value>/...`` that exist."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        pattern = "/".join([literal, *(f"{name}=*" for name in columns)])
+        found = self._paths(self._system.globStatus(self._new_path(pattern)))
+        return [tuple(level.partition("=")[2] for level in path.split("/")[-len(columns) :]) for path in found]
 
     def make_folder(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
+        self._system.mkdirs(self._new_path(self.path))
 
     def move_to(self, target: Location) -> None:
         """Rename in one step. ``target`` must not exist."""
-        self._file_system.mkdirs(target._hadoop_path.getParent())
-        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+        destination = self._new_path(target.path)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._new_path(self.path), destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def copy_to(self, target: Location) -> None:
-        system = self._file_system
-        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
-        copy(system, self._hadoop_path, target._file_system, target._hadoop_path, False, system.getConf())
-
     def write_text(self, text: str) -> None:
-        with contextlib.closing(self._file_system.create(self._hadoop_path, False)) as stream:
+        """Create a small file, which must not exist."""
+        with contextlib.closing(self._system.create(self._new_path(self.path), False)) as stream:
             stream.write(text.encode())
 
     @contextlib.contextmanager
     def lines(self) -> Iterator[Iterator[str]]:
         """Open a UTF-8 file to read a few lines, such as a header."""
-        stream = self._java("java.io.InputStreamReader")(self._file_system.open(self._hadoop_path), "UTF-8")
+        stream = self._java("java.io.InputStreamReader")(self._system.open(self._new_path(self.path)), "UTF-8")
         with contextlib.closing(self._java("java.io.BufferedReader")(stream)) as reader:
             yield iter(reader.readLine, None)
 
@@ -76,15 +87,15 @@ class Location:
         try:
             yield own_folder
         finally:
-            self._file_system.delete(own_folder._hadoop_path, True)
+            self._system.delete(self._new_path(own_folder.path), True)
+
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing, joined in the JVM so that they cross to Python in one call."""
+        if statuses is None:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0")) if joined else []
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
-
-    @functools.cached_property
-    def _hadoop_path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
-
-    @functools.cached_property
-    def _file_system(self):
-        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -12,32 +12,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridelake.sources.folders import Location
+from ridelake.sources.folders import Location, Partition
 from ridelake.sources.formats import PARQUET, FileFormat
 
-# The values of a partition's columns, as they are spelled in folder names.
-Partition = tuple[str, ...]
-
 NOTE_FILE = "_NOTE"
 
-
-def partition_folder(root: Location, columns: Sequence[str], values: Iterable[object]) -> Location:
-    """The folder ``root/<column>=<value>/...``."""
-    return root / "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
-
-
-def list_partitions(root: Location, columns: Sequence[str]) -> list[Partition]:
-    """The partitions that exist under ``root``."""
-    if not columns:
-        return [()]
-    first, *others = columns
-    return [
-        (value, *below)
-        for value in root.partition_values(first)
-        for below in list_partitions(root / f"{first}={value}", others)
-    ]
+_PARALLEL_MOVES = 8
 
 
 def publish(
@@ -54,43 +35,35 @@ def publish(
     """Write all partitions in one Spark job, then move each into place. Returns where they went.
 
     ``target`` names a partition's folder under ``root``; a folder that already exists is left untouched.
-    The ``expected`` partitions are published even if they have no rows. ``sort_by`` orders the rows of each
-    file, and ``note`` is a text that appears in each folder together with its data.
+    Without partition columns, the whole frame is the one partition ``()``. The ``expected`` partitions get a
+    folder even if they have no rows. ``sort_by`` orders the rows of each file, and ``note`` is a text that
+    appears in each folder together with its data.
     """
-    # Without partition columns a constant stands in, so that an empty frame stages nothing either way.
-    staged_by = list(partition_by) or ["whole_table"]
     if partition_by:
         # Rebalancing gives files of even size: it splits a hot partition and merges small ones.
-        frame = frame.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    else:
-        frame = (frame.sortWithinPartitions(*sort_by) if sort_by else frame).withColumn(*staged_by, F.lit(0))
+        frame = frame.hint("rebalance", *partition_by)
+    if sort_by:
+        frame = frame.sortWithinPartitions(*partition_by, *sort_by)
 
-    published = {}
     with root.staging() as stage:
-        file_format.writer(frame).partitionBy(*staged_by).save(stage.path)
-        wanted = (partition_folder(stage, staged_by, values or [0]) for values in expected)
-        _stage_empty(frame.drop(*staged_by), [folder for folder in wanted if not folder.exists()], file_format)
-        for staged in list_partitions(stage, staged_by):
-            partition = staged[: len(partition_by)]
-            source = partition_folder(stage, staged_by, staged)
-            folder = target(partition) if target else partition_folder(root, partition_by, partition)
-            if not folder.exists():
-                if note is not None:
-                    (source / NOTE_FILE).write_text(note)
-                source.move_to(folder)
-                published[partition] = folder
-    return published
-
 
-def _stage_empty(frame: DataFrame, folders: list[Location], file_format: FileFormat) -> None:
-    """Make folders without rows. Parquet ones get a file that still tells readers the columns."""
-    if folders and file_format is PARQUET:
-        frame.limit(0).write.parquet(folders[0].path)
-        for folder in folders[1:]:
-            folders[0].copy_to(folder)
-    else:
-        for folder in folders:
-            folder.make_folder()
+        def move(partition: Partition) -> Location | None:
+            folder = target(partition) if target else root.partition(partition_by, partition)
+            if folder.exists():
+                return None
+            staged = stage.partition(partition_by, partition)
+            staged.make_folder()
+            if note is not None:
+                (staged / NOTE_FILE).write_text(note)
+            staged.move_to(folder)
+            return folder
+
+        file_format.writer(frame).partitionBy(list(partition_by)).save(stage.path)
+        written = stage.partitions(partition_by) if partition_by else [()]
+        partitions = sorted({*written, *(tuple(map(str, values)) for values in expected)})
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            moved = dict(zip(partitions, pool.map(move, partitions), strict=True))
+    return {partition: folder for partition, folder in moved.items() if folder}
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:

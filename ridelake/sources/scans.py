@@ -31,9 +31,12 @@ from ridelake.schemas import (
 from ridelake.sources.csv_files import SOURCE_FILE, read_by_header
 from ridelake.sources.folders import Location
 from ridelake.sources.formats import CSV, FOREIGN_CSV, SEMICOLON_CSV
-from ridelake.sources.publishing import list_partitions, partition_folder
 from ridelake.sources.stores import VersionedTable, empty_frame
 
+# The names of response logs and of dump files.
+LOG_FILES = "*_JSON.txt"
+DUMP_FILES = "*_trips*.txt"
+
 # Snapshots built from search pages are keyed by search and trip number instead of a landing number.
 BUILT_SNAPSHOTS = StructType(
     [*record(search_id=LONG, trip_no=INT), *(field for field in TRIP_SNAPSHOTS if field.name != "seq")]
@@ -73,8 +76,8 @@ def scan_snapshots(spark: SparkSession, path: str, days: Iterable[dt.date] | Non
     """Read the runs that :func:`ridelake.sources.sinks.sink_snapshots` wrote on the given days, or all."""
     root = Location(spark, path)
     wanted = None if days is None else set(map(str, days))
-    runs = [run for run in list_partitions(root, RUN) if wanted is None or run[0] in wanted]
-    rows = read_by_header(spark, (partition_folder(root, RUN, run) for run in runs), BUILT_SNAPSHOTS, CSV)
+    runs = [run for run in root.partitions(RUN) if wanted is None or run[0] in wanted]
+    rows = read_by_header(spark, (root.partition(RUN, run) for run in runs), BUILT_SNAPSHOTS, CSV)
     run = {name: _folder_value(name).cast(BUILT_SNAPSHOTS[name].dataType) for name in RUN}
     return rows.withColumns(run).drop(SOURCE_FILE)
 
@@ -98,12 +101,12 @@ def scan_text_files(spark: SparkSession, path: str, names: str = "*") -> DataFra
 
 def scan_search_log(spark: SparkSession, path: str) -> DataFrame:
     """The records of the separator-free response logs ``<date>_JSON.txt`` under a folder."""
-    return split_logs(scan_text_files(spark, path, "*_JSON.txt"))
+    return split_logs(scan_text_files(spark, path, LOG_FILES))
 
 
 def scan_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     """The attempts in the dump files ``<date>_trips[_<n>].txt`` under a folder."""
-    return unnest_keyed_records(scan_text_files(spark, path, "*_trips*.txt"))
+    return unnest_keyed_records(scan_text_files(spark, path, DUMP_FILES))
 
 
 def scan_parsed_trips(

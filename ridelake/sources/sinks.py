@@ -15,9 +15,9 @@ from ridelake.operators.ordering import random_order
 from ridelake.operators.people import PARSED_FILE_MARK
 from ridelake.operators.searches import PAGE_KEY, RUN
 from ridelake.operators.trips import SNAPSHOT_ROW
-from ridelake.sources.folders import Location
+from ridelake.sources.folders import Location, Partition
 from ridelake.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
-from ridelake.sources.publishing import Partition, partition_folder, publish
+from ridelake.sources.publishing import publish
 from ridelake.sources.stores import AppendLog, VersionedTable
 
 # When a job runs: a moment, or a time of day that applies to each poll day in turn.
@@ -68,7 +68,7 @@ def sink_versioned(batch: DataFrame, path: str, file_format: FileFormat = PARQUE
     root = Location(batch.sparkSession, path)
 
     def free_run(day: Partition) -> Location:
-        return _first_free(lambda number: partition_folder(root, RUN, [*day, number]))
+        return _first_free(lambda number: root.partition(RUN, [*day, number]))
 
     saved = publish(batch.drop("day_counter"), root, ["poll_date"], file_format, target=free_run)
     return {dt.date.fromisoformat(day): int(run.name.partition("=")[2]) for (day,), run in saved.items()}
@@ -90,14 +90,19 @@ def parsed_output_name(day: object, suffix: object) -> str:
 def sink_parsed_trips(rides: DataFrame, path: str, days: Iterable[object] = ()) -> list[str]:
     """Save the rides of each ``run_date`` as a new numbered output, lists intact. Returns the new paths.
 
-    Each of the listed ``days`` gets an output even if it has no rides.
+    Each of the listed ``days`` gets an output, which has the columns even if it has no rides.
     """
     root = Location(rides.sparkSession, path)
 
     def free_output(day: Partition) -> Location:
         return _first_free(lambda number: root / parsed_output_name(*day, number))
 
-    saved = publish(rides, root, ["run_date"], target=free_output, expected=[[day] for day in days])
+    saved = publish(rides, root, ["run_date"], target=free_output)
+    for day in {(str(day),) for day in days}.difference(saved):
+        saved[day] = free_output(day)
+        with root.staging() as stage:
+            rides.drop("run_date").limit(0).write.parquet(stage.path)
+            stage.move_to(saved[day])
     return [folder.path for folder in saved.values()]
 
 

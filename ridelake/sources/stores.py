@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.operators.bounded import distinct_values, value_range
-from ridelake.sources.folders import Location
+from ridelake.operators.keyed import drop_copies
+from ridelake.sources.folders import Location, Partition
 from ridelake.sources.formats import PARQUET, FileFormat
-from ridelake.sources.publishing import NOTE_FILE, Partition, list_partitions, partition_folder, publish
+from ridelake.sources.publishing import NOTE_FILE, publish
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,7 +36,7 @@ class _NumberedFolders:
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
 
-    @property
+    @cached_property
     def root(self) -> Location:
         return Location(self.spark, self.path)
 
@@ -46,16 +48,21 @@ class _NumberedFolders:
     def _columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _numbers(self, partition: Partition) -> list[int]:
-        folder = partition_folder(self.root, self._columns, partition)
-        return sorted(map(int, folder.partition_values(self.number_name)))
+    def _numbers(self) -> dict[Partition, list[int]]:
+        """The numbers that each partition has used, in order."""
+        numbers = {}
+        for *partition, number in self.root.partitions([*self._columns, self.number_name]):
+            numbers.setdefault(tuple(partition), []).append(int(number))
+        return {partition: sorted(used) for partition, used in numbers.items()}
 
     def _folder(self, partition: Partition, number: int) -> Location:
-        return partition_folder(self.root, [*self._columns, self.number_name], [*partition, number])
+        return self.root.partition([*self._columns, self.number_name], [*partition, number])
 
     def _publish(self, frame: DataFrame, **options) -> None:
+        following = {partition: used[-1] + 1 for partition, used in self._numbers().items()}
+
         def next_folder(partition: Partition) -> Location:
-            return self._folder(partition, max(self._numbers(partition), default=-1) + 1)
+            return self._folder(partition, following.get(partition, 0))
 
         publish(frame, self.root, self._columns, self.file_format, target=next_folder, **options)
 
@@ -68,14 +75,13 @@ class VersionedTable(_NumberedFolders):
 
     def current_folders(self, partitions: Iterable[object] | None = None) -> list[Location]:
         """Where the current data of the given partition values lies; all of it by default."""
-        every = partitions is None
-        chosen = list_partitions(self.root, self._columns) if every else [(str(v),) for v in partitions]
-        return [self._folder(part, number) for part in chosen for number in self._numbers(part)[-1:]]
+        wanted = None if partitions is None else {(str(value),) for value in partitions}
+        numbers = self._numbers().items()
+        return [self._folder(part, used[-1]) for part, used in numbers if wanted is None or part in wanted]
 
     def superseded_folders(self) -> list[Location]:
         """The versions that new readers no longer use, for a retention job to expire."""
-        partitions = list_partitions(self.root, self._columns)
-        return [self._folder(part, number) for part in partitions for number in self._numbers(part)[:-1]]
+        return [self._folder(part, number) for part, used in self._numbers().items() for number in used[:-1]]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. The frame keeps showing them even after later writes."""
@@ -87,8 +93,7 @@ class VersionedTable(_NumberedFolders):
 
     def replace(self, frame: DataFrame, partitions: Iterable[object] = (), note: str | None = None) -> None:
         """Replace the partitions that ``frame`` has rows for, and the listed ones even if it has none."""
-        expected = [[value] for value in partitions] if self.partition_by else [[]]
-        self._publish(frame, expected=expected, note=note)
+        self._publish(frame, expected=[[value] for value in partitions], note=note)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``.
@@ -125,7 +130,7 @@ class AppendLog(_NumberedFolders):
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose keys are new. Only the partitions or the key span that they touch is read."""
-        new_rows = rows.dropDuplicates(list(self.keys))
+        new_rows = drop_copies(rows, self.keys)
         if self.exists():
             if self.partition_by:
                 nearby = F.col(self.partition_by).isin(distinct_values(rows, self.partition_by))

@@ -17,7 +17,7 @@ from ridelake.schemas import DATE, DOUBLE, INT, LONG, RATING, TEXT, record
 from ridelake.sources.publishing import write_together
 from ridelake.sources.stores import AppendLog, VersionedTable
 from ridelake.sources.tables import on_days
-from ridelake.streaming.runner import apply_batches
+from ridelake.streaming.runner import apply_batches, apply_updates
 
 _OUTCOME = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, status=TEXT, cause=TEXT)
 _QUEUED = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, cause=TEXT, attempts=LONG, failures=LONG)
@@ -74,7 +74,7 @@ class FetchHealth:
             )
             .withColumn("window_start", F.unix_seconds("window.start"))
         )
-        return apply_batches(counts.select(*_HEALTH.names), self._upsert, self.folder, every)
+        return apply_updates(counts.select(*_HEALTH.names), self._upsert, self.folder, every)
 
     def _upsert(self, changed: DataFrame) -> None:
         self.table.merge(changed, lambda stored, new: stored.join(new, "window_start", "left_anti").unionByName(new))

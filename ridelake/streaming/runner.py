@@ -7,23 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.scratch import scratch_tables
+
 
 def apply_batches(
     stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Call ``apply`` on each batch of new or changed rows, keeping the progress in ``<folder>/checkpoint``.
+    """Call ``apply`` on each batch of new rows, keeping the progress in ``<folder>/checkpoint``.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running. Without it, it stops once it has caught
     up, which suits a scheduler.
     """
-
-    def apply_once(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            apply(batch)
-        finally:
-            batch.unpersist()
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(**trigger).foreachBatch(apply_once).start()
+    return writer.trigger(**trigger).foreachBatch(lambda batch, _: apply(batch)).start()
+
+
+def apply_updates(
+    aggregate: DataFrame, apply: Callable[[DataFrame], None], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`apply_batches` for a stateful stream, whose batches must not be computed twice."""
+
+    def apply_saved(changed: DataFrame) -> None:
+        with scratch_tables(changed.sparkSession) as save:
+            apply(save(changed))
+
+    return apply_batches(aggregate, apply_saved, folder, every)

@@ -13,7 +13,7 @@ from ridelake.operators.bounded import value_range
 from ridelake.operators.keyed import lookup
 from ridelake.operators.searches import PAGE_KEY, decode_pages, finished_searches
 from ridelake.schemas import INT, LONG, SEARCH_PAGES, TEXT, record
-from ridelake.scratch import materialize
+from ridelake.scratch import scratch_tables
 from ridelake.sources.publishing import write_together
 from ridelake.sources.stores import AppendLog
 from ridelake.streaming.runner import apply_batches
@@ -53,16 +53,15 @@ class SearchAssembly:
             nearby = self.waiting.read().where(value_range(batch, "search_id"))
             pages = batch.unionByName(lookup(nearby, batch.select("search_id").distinct(), ["search_id"], "left_semi"))
         facts = decode_pages(pages).select(*PAGE_KEY, "trip_count", "next_cursor", "is_broken", "has_trips")
-        done = materialize(finished_searches(materialize(facts.distinct())))
-
-        with_trips = decode_pages(pages, TEXT).drop("body", "trip_count")
-        released = (
-            lookup(with_trips, done, ["search_id"])
-            .where(F.col("page_no").between(1, F.col("page_count")))
-            .withColumn("trips", F.when(F.col("outcome") == "ok", F.col("trips")))
-        )
-        write_together(
-            batch.sparkSession,
-            partial(self.finished.append, released),
-            partial(self.waiting.append, lookup(batch, done, ["search_id"], "left_anti")),
-        )
+        with scratch_tables(batch.sparkSession) as save:
+            done = save(finished_searches(save(facts.distinct())))
+            released = (
+                lookup(decode_pages(pages, TEXT).drop("body", "trip_count"), done, ["search_id"])
+                .where(F.col("page_no").between(1, F.col("page_count")))
+                .withColumn("trips", F.when(F.col("outcome") == "ok", F.col("trips")))
+            )
+            write_together(
+                batch.sparkSession,
+                partial(self.finished.append, released),
+                partial(self.waiting.append, lookup(batch, done, ["search_id"], "left_anti")),
+            )

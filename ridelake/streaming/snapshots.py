@@ -13,7 +13,7 @@ from ridelake.operators.keyed import keep_last, union_by_name
 from ridelake.operators.snapshots import DAY_WINDOW, TRIP_OF_DAY, days_ahead, first_route_match, latest_snapshot
 from ridelake.schemas import FLAG, INT, TRIP_SNAPSHOTS, record
 from ridelake.sources.stores import AppendLog, VersionedTable
-from ridelake.streaming.runner import apply_batches
+from ridelake.streaming.runner import apply_batches, apply_updates
 
 
 class SnapshotIngest:
@@ -76,4 +76,4 @@ def _follow(
         return apply_batches(snapshots, lambda batch: upsert(reduce(batch)), folder, every)
     timed = snapshots.withColumn("polled_at", F.timestamp_seconds(F.unix_date("poll_date").cast("long") * 86_400))
     windowed = timed.withWatermark("polled_at", lateness).withColumn(DAY_WINDOW, F.window("polled_at", "1 day"))
-    return apply_batches(reduce(windowed.drop("polled_at")).drop(DAY_WINDOW), upsert, folder, every)
+    return apply_updates(reduce(windowed.drop("polled_at")).drop(DAY_WINDOW), upsert, folder, every)
