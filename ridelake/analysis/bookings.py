@@ -62,6 +62,30 @@ def passenger_order_check(parsed: DataFrame) -> DataFrame:
     )
 
 
+def booking_timeline(parsed: DataFrame) -> DataFrame:
+    """When each passenger was first and last seen on a trip, since the site gives no booking times.
+
+    A passenger ``joined_later`` if missing from the trip's first fetch, and ``has_left`` if from its last.
+    """
+    rides = parsed.where(filled("trip_id"))
+    fetch = F.struct(*RIDE_ORDER)
+    trips = rides.groupBy("trip_id").agg(F.min(fetch).alias("first_fetch"), F.max(fetch).alias("last_fetch"))
+    on_board = (
+        rides.select("trip_id", *RIDE_ORDER, F.explode("passengers.id").alias("person_id"))
+        .where(filled("person_id"))
+        .groupBy("trip_id", "person_id")
+        .agg(F.min(fetch).alias("first"), F.max(fetch).alias("last"))
+    )
+    return lookup(on_board, trips, ["trip_id"]).select(
+        "trip_id",
+        "person_id",
+        local_time("first.web_scrape_time").alias("first_seen"),
+        local_time("last.web_scrape_time").alias("last_seen"),
+        (F.col("first") > F.col("first_fetch")).alias("joined_later"),
+        (F.col("last") < F.col("last_fetch")).alias("has_left"),
+    )
+
+
 def research_table(parsed: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each trip's newest ride beside the sighting last made before that fetch, or nulls without one."""
     rides = newest_rides(
@@ -112,12 +136,11 @@ def worklist_coverage(snapshots: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def gender_mix(parsed: DataFrame) -> DataFrame:
     """Bookings on each trip's newest ride by stated gender, and their ``share`` of the driver's gender."""
-    rides = newest_rides(
-        parsed.select("trip_id", *RIDE_ORDER, "driver_gender", F.array_compact("passengers")["gender"].alias("genders"))
-    )
+    genders = F.array_compact("passengers")["gender"].alias("genders")
     counts = (
-        rides.select("driver_gender", F.explode("genders").alias("gender"))
-        .groupBy(stated_gender("driver_gender").alias("driver_gender"), stated_gender("gender").alias("passenger_gender"))
+        newest_rides(parsed.select("trip_id", *RIDE_ORDER, "driver_gender", genders))
+        .select("driver_gender", F.explode("genders").alias("passenger_gender"))
+        .groupBy(*(stated_gender(name).alias(name) for name in ("driver_gender", "passenger_gender")))
         .agg(F.count("*").alias("bookings"))
     )
     return counts.withColumn("share", F.col("bookings") / F.sum("bookings").over(Window.partitionBy("driver_gender")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.paths import ASSET_ENDING, asset_owner
 from ridelake.operators.assets import DOWNLOADED, with_standing
-from ridelake.operators.keyed import filled, keep_last, lookup
+from ridelake.operators.bounded import broadcast_if_small, collect_small
+from ridelake.operators.keyed import filled, keep_last, lookup, union_by_name
 from ridelake.operators.ordering import random_order
 from ridelake.operators.people import APPEARANCE_ORDER, ROLES, appearances
 from ridelake.scratch import materialize
@@ -16,8 +17,6 @@ from ridelake.scratch import materialize
 JPEG_START = bytes.fromhex("ffd8ff")
 JPEG_END = bytes.fromhex("ffd9")
 
-_SAMPLE_BUCKETS = 4096
-
 
 def regular_pictures(files: DataFrame) -> DataFrame:
     """Keep the files named exactly ``<person_id>.jpeg``, and add that id."""
@@ -72,9 +71,8 @@ def audit_pictures(files: DataFrame) -> DataFrame:
         .when(~F.endswith(content, F.lit(JPEG_END)), "cut_off")
         .otherwise("whole")
     )
-    judged = materialize(
-        regular_pictures(files).select("person_id", verdict.alias("verdict"), F.unhex(F.sha2(content, 256)).alias("digest"))
-    )
+    digest = F.unhex(F.sha2(content, 256))
+    judged = materialize(regular_pictures(files).select("person_id", verdict.alias("verdict"), digest.alias("digest")))
     shared = judged.groupBy("digest").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     return lookup(judged, shared, ["digest"], "left").fillna({"copies": 1}).drop("digest")
 
@@ -84,22 +82,23 @@ def coding_sample(parsed: DataFrame, files: DataFrame, size: int = 100, seed: in
 
     A person counts as a driver if ever one, else as a passenger if ever one, else as a sender of ratings.
     """
-    people = (
+    people = materialize(
         appearances(parsed)
         .groupBy("person_id")
         .agg(F.lit(list(ROLES))[F.max("role_no")].alias("role"))
         .join(regular_pictures(files), "person_id", "left_semi")
     )
+    population = dict(collect_small(people.groupBy("role").count(), len(ROLES)))
     lot = random_order(["person_id"], seed)
-    # There are only three roles, so each is cut into buckets, whose winners then meet in a small final.
-    bucket = Window.partitionBy("role", F.pmod(F.hash("person_id"), F.lit(_SAMPLE_BUCKETS)))
-    role = Window.partitionBy("role")
-    winners = people.withColumns(
-        {"place": F.row_number().over(bucket.orderBy(*lot)), "bucket_size": F.count("*").over(bucket)}
-    ).where(F.col("place") <= size)
-    return winners.select(
-        "role",
-        F.row_number().over(role.orderBy(*lot)).alias("sample_no"),
-        "person_id",
-        F.sum(F.when(F.col("place") == 1, F.col("bucket_size"))).over(role).alias("population"),
-    ).where(F.col("sample_no") <= size)
+
+    def draw(role: str) -> DataFrame:
+        winners = people.where(F.col("role") == role).orderBy(*lot).limit(size)
+        return winners.withColumn("population", F.lit(population.get(role, 0)).cast("long"))
+
+    sample_no = F.row_number().over(Window.partitionBy("role").orderBy(*lot))
+    return union_by_name(map(draw, ROLES)).select("role", sample_no.alias("sample_no"), "person_id", "population")
+
+
+def with_pictures(sample: DataFrame, files: DataFrame) -> DataFrame:
+    """Add each drawn person's file. A small sample goes to the files, so that no bytes are shuffled."""
+    return broadcast_if_small(sample).join(regular_pictures(files), "person_id")

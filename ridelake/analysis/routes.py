@@ -17,16 +17,19 @@ from ridelake.operators.snapshots import SIGHTING_ORDER, priced_in_euros
 SKETCH_BITS = 14
 
 
+def _run_histories(snapshots: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The runs, numbered in order as ``run``, and for each key the set of ``runs`` that saw it.
+
+    Such a set is bounded by the calendar, however often the key was seen.
+    """
+    calendar = with_position(landed_runs(snapshots), RUN, "run")
+    seen = snapshots.where(filled(*keys)).join(calendar, list(RUN))
+    return calendar, seen.groupBy(*keys).agg(F.collect_set("run").alias("runs"))
+
+
 def run_to_run_changes(snapshots: DataFrame) -> DataFrame:
     """Per route, the trips that each run ``added``, ``kept`` and ``dropped`` against the run before it."""
-    calendar = with_position(landed_runs(snapshots), RUN, "run")
-    # A trip's set of runs is bounded by the calendar, however often the trip was seen.
-    histories = (
-        snapshots.where(filled("num_id", "destination"))
-        .join(calendar, list(RUN))
-        .groupBy(*ROUTE, "num_id")
-        .agg(F.collect_set("run").alias("runs"))
-    )
+    calendar, histories = _run_histories(snapshots, [*ROUTE, "num_id"])
     touched = F.array_union("runs", F.transform("runs", lambda run: run + 1))
     now, before = (F.array_contains("runs", F.col("run") - back) for back in (0, 1))
     changes = {"added": now & ~before, "kept": now & before, "dropped": ~now & before}
@@ -40,6 +43,22 @@ def run_to_run_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def listing_gaps(snapshots: DataFrame) -> DataFrame:
+    """Each time a trip was on no route for some runs and then came back, with the run that found it again."""
+    calendar, histories = _run_histories(snapshots, ["num_id"])
+    runs = F.col("runs")
+    steps = F.transform(
+        runs, lambda run, index: F.struct(run.alias("run"), (run - F.get(runs, index - 1) - 1).alias("runs_missed"))
+    )
+    return (
+        histories.withColumn("runs", F.sort_array(runs))
+        .select("num_id", F.inline_outer(steps))
+        .where(F.col("runs_missed") > 0)
+        .join(calendar, "run")
+        .select("num_id", *RUN, "runs_missed")
+    )
+
+
 def daily_supply(snapshots: DataFrame) -> DataFrame:
     """Per route and departure day: the trips on offer as last seen, and their positive euro prices."""
     price = F.when(priced_in_euros() & (F.col("price_amount") > 0), F.col("price_amount"))

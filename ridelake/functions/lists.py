@@ -30,9 +30,9 @@ def mean(numbers: Column | str) -> Column:
 
 
 def collect_in_order(value: Column | str, *order: Column | str) -> Column:
-    """Aggregate a group's values, nulls included, into a list sorted by ``order``."""
+    """Aggregate a group's values, nulls included, into a list sorted by ``order``. Copies count once."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(F.struct(F.struct(*order), value.alias("value"))))["value"]
+    return F.sort_array(F.collect_set(F.struct(*order, value.alias("value"))))["value"]
 
 
 def least_by(items: Column, cost: Callable[[Column], Column]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LISTING_ZONE = "Europe/Paris"
+SECONDS_PER_DAY = 86_400
 
 
 def parse_trip_time(text: Column) -> Column:

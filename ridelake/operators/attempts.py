@@ -78,6 +78,20 @@ def pending_trips(outcomes: DataFrame) -> DataFrame:
     return latest.where(~is_settled()).drop("status")
 
 
+def failure_causes(responses: DataFrame) -> DataFrame:
+    """Per day, cause and HTTP code: the failed ``attempts``, and the distinct ``trips`` that they were for."""
+    cause = F.col("cause")
+    code = F.when(cause == "landing", F.col("landing_code")).when(cause == "ride", F.col("ride_code"))
+    per_trip = (
+        classify_detail_status(responses)
+        .where(cause.isNotNull())
+        .groupBy(*TRIP_OF_RUN, "cause", code.alias("http_code"))
+        .agg(F.count_distinct("fetch_id").alias("attempts"))
+    )
+    kinds = per_trip.groupBy("run_date", "cause", "http_code")
+    return kinds.agg(F.sum("attempts").alias("attempts"), F.count("*").alias("trips"))
+
+
 def progress_counts(outcomes: DataFrame) -> DataFrame:
     """Per day and round: the attempts made, those that settled, and the trips ``remaining`` after it.
 

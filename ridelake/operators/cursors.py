@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.graphs import fewest_hops
-from ridelake.operators.keyed import lookup
-from ridelake.operators.searches import PAGE_KEY, decode_pages
+from ridelake.operators.keyed import lookup, split_by_size
+from ridelake.operators.searches import MAX_PAGES_IN_ROW, PAGE_KEY, decode_pages
 from ridelake.scratch import materialize
 
-MAX_PAGES_IN_ROW = 256
-
 
 def follow_cursors(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -> DataFrame:
     """For each page, the fewest ``hops`` from a page that was asked for without a cursor.
@@ -23,11 +21,9 @@ def follow_cursors(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -
     answer from rounds of joins.
     """
     links = materialize(decode_pages(pages).select(*PAGE_KEY, "from_cursor", "next_cursor").distinct())
-    long_searches = links.groupBy("search_id").count().where(F.col("count") > max_pages_in_row)
-    if long_searches.isEmpty():
-        return _walk_in_row(links)
-    short, long = (lookup(links, long_searches, ["search_id"], how) for how in ("left_anti", "left_semi"))
-    return _walk_in_row(short).unionByName(_walk_by_joins(materialize(long)))
+    short, long = split_by_size(links, "search_id", max_pages_in_row)
+    walked = _walk_in_row(short)
+    return walked if long is None else walked.unionByName(_walk_by_joins(materialize(long)))
 
 
 def _walk_in_row(links: DataFrame) -> DataFrame:

@@ -105,7 +105,8 @@ def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
     A score is a floor that all nodes have, plus what arrives over edges. Only those two are iterated, with
     the floor as one extra node, so the rounds never touch the edges of nodes that nobody points to.
     """
-    edges = materialize(edges)
+    if rounds < 1:
+        raise ValueError("rounds must be at least 1")
     fan_out = edges.groupBy("source").agg((damping / F.count("*")).alias("weight"))
     weighted = materialize(lookup(edges, fan_out, ["source"]))
     ends = F.array(
@@ -135,8 +136,10 @@ def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
         .union(receivers.select("node", floor, F.col("shared") / count))
         .union(once.select(floor, floor, F.lit(shared / count)))
     )
-    held = once.select(floor.alias("node"), F.lit(1 / count).alias("amount"))
-    for step in range(1, rounds + 1):
+    # At the start only the floor holds anything, so the first round needs no join.
+    from_floor = flows.where(F.col("node").isNull())
+    held = from_floor.select(F.col("target").alias("node"), (F.col("weight") / count).alias("amount"))
+    for step in range(2, rounds + 1):
         passed = lookup(flows, held, ["node"]).groupBy(F.col("target").alias("node"))
         held = passed.agg(F.sum(F.col("weight") * F.col("amount")).alias("amount"))
         if step % _RANK_STEPS_PER_WRITE == 0 or step == rounds:

@@ -72,6 +72,14 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def split_by_size(frame: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that are small enough to gather, and those of the others, if there are any."""
+    large = frame.groupBy(key).count().where(F.col("count") > max_rows)
+    if large.isEmpty():
+        return frame, None
+    return lookup(frame, large, [key], "left_anti"), lookup(frame, large, [key], "left_semi")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name at any depth; what a frame lacks becomes null."""
     return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

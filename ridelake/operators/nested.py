@@ -29,11 +29,12 @@ def flatten_struct(frame: DataFrame, name: str, prefix: str = "", sep: str = "_"
 
     Lists stay whole. Raises :class:`SchemaError` if two columns would end up with one name.
     """
-    kept = [other for other in frame.columns if other != name]
+    position = frame.columns.index(name)
+    kept = [(other, column(other)) for other in frame.columns]
     leaves = _leaves(frame, column(name), frame.schema[name].dataType, ())
-    added = [(prefix + sep.join(path), value) for path, value in leaves]
-    _refuse_clashes(frame, [*kept, *(flat_name for flat_name, _ in added)])
-    return frame.select(*map(column, kept), *(value.alias(flat_name) for flat_name, value in added))
+    flat = [*kept[:position], *((prefix + sep.join(path), value) for path, value in leaves), *kept[position + 1 :]]
+    _refuse_clashes(frame, [flat_name for flat_name, _ in flat])
+    return frame.select(*(value.alias(flat_name) for flat_name, value in flat))
 
 
 def _leaves(

@@ -25,14 +25,10 @@ def usable_rating_sets(pages: DataFrame) -> DataFrame:
     every page up to ``expected_pages``, the highest count that its pagers announce.
     """
     valid = pages.where(is_valid_page()).select(*RATING_SET, "page_no", "ratings", "pager.pages")
-    sets = (
-        drop_copies(valid, RATING_PAGE_KEY)
-        .groupBy(*RATING_SET)
-        .agg(
-            collect_in_order("ratings", "page_no").alias("rating"),
-            F.collect_list("page_no").alias("page_nos"),
-            F.coalesce(F.max("pages"), F.lit(1)).alias("expected_pages"),
-        )
+    sets = valid.groupBy(*RATING_SET).agg(
+        collect_in_order("ratings", "page_no").alias("rating"),
+        F.collect_set("page_no").alias("page_nos"),
+        F.coalesce(F.max("pages"), F.lit(1)).alias("expected_pages"),
     )
     announced = F.filter("page_nos", lambda page_no: page_no.between(1, F.col("expected_pages")))
     return (
@@ -54,9 +50,11 @@ def assemble_rating_pages(pages: DataFrame) -> DataFrame:
 
 
 def attach_driver_ratings(attempts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add ``rating``, the pages fetched for the ride's driver in the same attempt; empty if there are none."""
+    """Give each distinct attempt ``rating``: the pages that it fetched for its ride's driver, possibly none."""
     sets = usable_rating_sets(pages).select(*RATING_SET, "rating")
-    rated = attempts.withColumn("driver_id", F.col("ride.driver.id")).join(sets, list(RATING_SET), "left")
+    # Dropping the copies by the join's own keys lets both steps share one shuffle of the rides.
+    distinct = drop_copies(attempts.withColumn("driver_id", F.col("ride.driver.id")), RATING_SET)
+    rated = distinct.join(sets, list(RATING_SET), "left")
     return rated.select(*attempts.columns, or_empty("rating").alias("rating"))
 
 

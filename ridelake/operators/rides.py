@@ -18,7 +18,7 @@ from ridelake.operators.attempts import (
     latest_settled_detail,
 )
 from ridelake.operators.discovery import discover_fields
-from ridelake.operators.keyed import drop_copies, keep_last, lookup
+from ridelake.operators.keyed import keep_last, lookup
 from ridelake.operators.nested import flatten_struct, select_by_prefix, with_costly_column
 from ridelake.operators.ratings import attach_driver_ratings, flatten_rating_pages
 from ridelake.schemas import ANY_JSON, LONG, RATING, RIDE, TEXT, record
@@ -42,7 +42,7 @@ def detail_attempts(responses: DataFrame, rating_pages: DataFrame) -> DataFrame:
         F.when(F.col("status") == "ok", whole_seconds("fetched_epoch")).alias("web_scrape_time"),
         "ride",
     )
-    return attach_driver_ratings(drop_copies(attempts, ["fetch_id"]), rating_pages)
+    return attach_driver_ratings(attempts, rating_pages)
 
 
 def unnest_keyed_records(dumps: DataFrame, ride_type: DataType = RIDE) -> DataFrame:
@@ -78,6 +78,11 @@ def unnest_keyed_records(dumps: DataFrame, ride_type: DataType = RIDE) -> DataFr
     )
 
 
+def unreadable_dumps(dumps: DataFrame) -> DataFrame:
+    """The paths of the dump files that are not a whole JSON list."""
+    return dumps.where(read_json("content", ArrayType(record())).isNull()).select("file_path")
+
+
 def discover_ride_type(dumps: DataFrame, declared: StructType | None = None) -> StructType:
     """The struct that holds every field of every fetched ride in the dump files."""
     fetched = unnest_keyed_records(dumps, ANY_JSON).where(F.col("status") == "ok")

@@ -23,6 +23,12 @@ PAGE_KEY = ("search_id", "page_no")
 # Reading trips as this type counts them and skips their content.
 UNREAD_TRIP = record()
 
+# What a decoded page adds to its search, apart from the trips themselves.
+PAGE_FACTS = (*PAGE_KEY, *RUN, *ROUTE, "fetched_at", "trip_count", "is_broken", "has_trips")
+
+# Searches up to this length may be gathered into one row. Longer ones take another, equally exact way.
+MAX_PAGES_IN_ROW = 256
+
 
 def decode_pages(pages: DataFrame, trip_type: DataType = UNREAD_TRIP) -> DataFrame:
     """Add what each body holds: ``trips``, ``trip_count``, ``next_cursor``, ``is_broken``, ``has_trips``."""
@@ -42,34 +48,28 @@ def search_outcome(any_broken: Column, all_have_trips: Column) -> Column:
     return F.when(any_broken, "broken").when(all_have_trips, "ok").otherwise("refused")
 
 
-def assemble_search_pages(pages: DataFrame, trip_type: DataType | None = None) -> DataFrame:
-    """One row per search with its run, route, ``api_scrape_time``, ``outcome`` and counts.
+def assemble_search_pages(pages: DataFrame) -> DataFrame:
+    """One row per search with its run, route, ``api_scrape_time``, ``outcome`` and counts."""
+    return summarise_searches(decode_pages(pages).select(*PAGE_FACTS).distinct())
+
 
-    With a ``trip_type``, the row also lists the ``trips`` in page order; without one, nothing is gathered.
-    The good pages of a search that is not ``ok`` are discarded.
+def summarise_searches(facts: DataFrame, **findings: Column) -> DataFrame:
+    """Reduce distinct :data:`PAGE_FACTS` to one row per search.
+
+    The good pages of a search that is not ``ok`` are discarded: its ``trip_count`` is null, and so are any
+    further aggregates given as ``findings``.
     """
-    facts = [*PAGE_KEY, *RUN, *ROUTE, "fetched_at", "trip_count", "is_broken", "has_trips"]
-    gathered = {"trip_count": F.sum("trip_count")}
-    if trip_type is not None:
-        facts.append("trips")
-        gathered["trips"] = F.flatten(collect_in_order("trips", "page_no"))
+    is_ok = F.bool_and("has_trips")
     searches = keep_last(
-        decode_pages(pages, trip_type or UNREAD_TRIP).select(*facts).distinct(),
+        facts,
         ["search_id"],
         ["page_no"],
         page_count=F.count("*"),
-        outcome=search_outcome(F.bool_or("is_broken"), F.bool_and("has_trips")),
-        found=F.when(F.bool_and("has_trips"), F.struct(*(v.alias(name) for name, v in gathered.items()))),
-    )
-    return searches.select(
-        "search_id",
-        *RUN,
-        *ROUTE,
-        F.col("fetched_at").alias("api_scrape_time"),
-        "outcome",
-        "page_count",
-        "found.*",
+        outcome=search_outcome(F.bool_or("is_broken"), is_ok),
+        **{name: F.when(is_ok, found) for name, found in {"trip_count": F.sum("trip_count"), **findings}.items()},
     )
+    scrape_time = F.col("fetched_at").alias("api_scrape_time")
+    return searches.select("search_id", *RUN, *ROUTE, scrape_time, "outcome", "page_count", "trip_count", *findings)
 
 
 def route_results(searches: DataFrame) -> DataFrame:
@@ -129,6 +129,23 @@ def lost_routes(runs: DataFrame, cleaned: DataFrame, searches: DataFrame) -> Dat
     return routes.where(~F.col("is_done")).select(*keys, "failed_searches", reason.alias("reason"))
 
 
+def request_budget(pages: DataFrame) -> DataFrame:
+    """Per run: the ``requests`` it spent, those wasted on searches that failed, and the trips it got."""
+    wasted = F.when(F.col("outcome") == "ok", 0).otherwise(F.col("page_count"))
+    return (
+        assemble_search_pages(pages)
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("searches"),
+            F.sum("page_count").alias("requests"),
+            F.sum(wasted).alias("wasted_requests"),
+            F.coalesce(F.sum("trip_count"), F.lit(0)).alias("trips"),
+            F.max("api_scrape_time").alias("finished_at"),
+        )
+        .withColumn("day_requests", F.sum("requests").over(Window.partitionBy("poll_date").orderBy("day_counter")))
+    )
+
+
 def finished_searches(decoded: DataFrame) -> DataFrame:
     """Summarise the searches of which all pages have landed, given distinct decoded pages.
 

@@ -13,7 +13,7 @@ from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import column, drop_copies
 from ridelake.operators.nested import flatten_struct
 from ridelake.operators.places import ROUTE, filter_major_cities
-from ridelake.operators.searches import PAGE_KEY, RUN, decode_pages, search_outcome
+from ridelake.operators.searches import PAGE_FACTS, PAGE_KEY, RUN, decode_pages, search_outcome
 from ridelake.schemas import ANY_JSON, TRIP
 
 # A trip's two ends and their positions among its waypoints. The end is the second waypoint, not the last.
@@ -92,12 +92,9 @@ def _place_pages(pages: DataFrame) -> DataFrame:
     The running total is taken in two steps, over blocks of pages and then within a block, so that no task
     has to sort all the pages of a very long search.
     """
-    facts = decode_pages(pages).select(
-        *PAGE_KEY, *RUN, *ROUTE, "fetched_at", "trip_count", "is_broken", "has_trips"
-    )
+    facts = decode_pages(pages).select(*PAGE_FACTS).distinct()
     blocks = (
-        facts.distinct()
-        .groupBy("search_id", F.floor(F.col("page_no") / _PAGES_PER_BLOCK).alias("block"))
+        facts.groupBy("search_id", F.floor(F.col("page_no") / _PAGES_PER_BLOCK).alias("block"))
         .agg(
             F.collect_list(F.struct("page_no", "trip_count")).alias("pages"),
             F.sum("trip_count").alias("trips"),

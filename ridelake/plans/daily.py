@@ -39,12 +39,12 @@ def run_days(
     roles = check_roles(roles)
     check_tables(spark, landing, "detail_responses", "rating_pages", "asset_files")
     blacklist = scan_blacklist(spark, table_path(landing, "blacklist"))
-    if days is None:
-        days = distinct_values(read_table(spark, landing, "search_pages"), "poll_date")
     outputs = EnrichOutputs(Location(spark, output), as_of)
 
     snapshot_path = (outputs.root / "snapshots").path
     write_snapshots(spark, landing, snapshot_path, days)
+    if days is None:
+        days = distinct_values(read_table(spark, landing, "search_pages"), "poll_date")
     snapshots = scan_snapshots(spark, snapshot_path, days)
 
     enrich_days(snapshots, landing, outputs, days, tie_break=SNAPSHOT_ROW)

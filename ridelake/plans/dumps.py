@@ -16,6 +16,7 @@ from ridelake.operators.rides import (
     flatten_ride,
     settled_records,
     unnest_keyed_records,
+    unreadable_dumps,
 )
 from ridelake.schemas import RIDE
 from ridelake.sources.sinks import sink_parsed_trips, sink_table
@@ -30,7 +31,7 @@ def parse_detail_dumps(dumps: DataFrame, output: str, required: Sequence[str] =
     The files that could not be read are listed under ``<output>/unreadable``.
     """
     records = unnest_keyed_records(dumps, discover_ride_type(dumps, RIDE))
-    sink_table(records.where(F.col("status") == "unreadable").select("file_path"), f"{output}/unreadable")
+    sink_table(unreadable_dumps(dumps), f"{output}/unreadable")
 
     run_date = file_day("file_path").alias("run_date")
     # Many dumps share an output. This row order keeps each dump's records together and in sequence.

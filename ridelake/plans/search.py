@@ -43,18 +43,15 @@ def write_snapshots(
     """
     check_tables(spark, landing, "places", "search_pages")
     pages = read_table(spark, landing, "search_pages")
-    landed = collect_small(landed_runs(pages))
     stored = set(Location(spark, output).partitions(RUN))
-    missing = [
-        run for run in landed if tuple(map(str, run)) not in stored and (days is None or run.poll_date in days)
-    ]
+    landed = collect_small(landed_runs(on_days(pages, "poll_date", days)))
+    missing = [run for run in landed if tuple(map(str, run)) not in stored]
     if not missing:
         return
 
     cleaned = clean_places(read_table(spark, landing, "places"), origin_cities)
-    missing_days = sorted({run.poll_date for run in missing})
-    if len(missing) < len(landed):
-        pages = _whole_searches(pages, missing_days)
+    if stored or days is not None:
+        pages = _whole_searches(pages, sorted({run.poll_date for run in missing}))
     snapshots = build_snapshots(cleaned, pages)
     is_missing = F.concat_ws("/", *RUN).isin([f"{day}/{number}" for day, number in missing])
     sink_snapshots(snapshots.where(is_missing), output, missing)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.lists import filled_length, length
@@ -10,7 +10,7 @@ from ridelake.functions.times import fetch_times, run_stamps
 from ridelake.operators import attempts, ratings
 from ridelake.operators.attempts import TRIP_OF_RUN, attempt_outcomes
 from ridelake.operators.ratings import RATING_SET, flatten_rating_pages
-from ridelake.operators.rides import detail_attempts, union_rides, unnest_keyed_records
+from ridelake.operators.rides import detail_attempts, parse_details, union_rides, unnest_keyed_records
 from ridelake.plans import daily, dumps, enrich, ledgers
 from ridelake.schemas import FLAG, LONG, TEXT, record
 from ridelake.scratch import scratch_path
@@ -33,6 +33,10 @@ def _dumps(spark: SparkSession, landing: str) -> DataFrame:
     return read_table(spark, landing, "detail_dumps")
 
 
+def _list_lengths() -> dict[str, Column]:
+    return {"flag_count": length("flags"), "passenger_count": length("passengers"), "rating_count": length("ratings")}
+
+
 def reconcile_and_enrich(spark: SparkSession, landing: str) -> DataFrame:
     """Run the second stage on every polled day, and say what became of each worklist trip."""
     return enrich.reconcile_and_enrich(spark, landing, scratch_path(spark, "enriched"))
@@ -59,6 +63,12 @@ def write_detail_dump(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def parse_landed_details(spark: SparkSession, landing: str) -> DataFrame:
+    """The flat ride of every trip fetched on each day, even if no snapshot put the trip on a worklist."""
+    rides = parse_details(detail_attempts(_responses(spark, landing), read_table(spark, landing, "rating_pages")))
+    return rides.withColumns(_list_lengths()).drop("flags", "passengers", "ratings")
+
+
 def assemble_rating_pages(spark: SparkSession, landing: str) -> DataFrame:
     """Who rated the driver of each fetch, in order, and whether all announced pages arrived."""
     senders = read_table(spark, landing, "rating_pages").withColumn("ratings", F.col("ratings.sender_uuid"))
@@ -99,9 +109,7 @@ def parse_detail_dumps(spark: SparkSession, landing: str) -> DataFrame:
         "driver_thumbnail",
         "vehicle_make",
         "seats_total",
-        length("flags").alias("flag_count"),
-        length("passengers").alias("passenger_count"),
-        length("ratings").alias("rating_count"),
+        *(count.alias(name) for name, count in _list_lengths().items()),
         "web_scrape_time",
     )
 
@@ -150,6 +158,11 @@ def pending_trips(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def fetch_failure_causes(spark: SparkSession, landing: str) -> DataFrame:
+    """Why detail attempts failed on each day, by cause and HTTP code."""
+    return attempts.failure_causes(_responses(spark, landing))
+
+
 def retry_round_progress(spark: SparkSession, landing: str) -> DataFrame:
     """Per day and retry round, how many attempts settled and how many trips remain."""
     return attempts.progress_counts(attempt_outcomes(_responses(spark, landing)))

@@ -57,6 +57,9 @@ settled AS (
     QUALIFY row_number() OVER (PARTITION BY file_path, trip_key ORDER BY record_no DESC) = 1
 )"""
 
+_CAUSE = """CASE WHEN NOT session_ok THEN 'session' WHEN landing_code IN (403, 502) THEN 'landing'
+                 WHEN ride_code >= 400 THEN 'ride' ELSE 'error' END"""
+
 RECONCILE_AND_ENRICH_SQL = f"""
 WITH {SNAPSHOTS}, {_OUTCOMES}
 SELECT poll_date, num_id, trip_id, attempts, fetch_id, outcome,
@@ -91,6 +94,23 @@ SELECT fetch_id, run_date, trip_id, status, driver_id, coalesce(len(page_nos), 0
 FROM attempts LEFT JOIN rating_sets USING (fetch_id, driver_id)
 """
 
+PARSE_LANDED_DETAILS_SQL = f"""
+WITH {ATTEMPTS}, {RATING_PAGES},
+settled AS (
+    SELECT * FROM attempts WHERE status <> 'retry'
+    QUALIFY fetch_id = max(fetch_id) OVER (PARTITION BY run_date, trip_id)
+)
+SELECT run_date, fetch_id AS seq, ride.multimodal_id.id AS trip_id, ride.comment, driver_id,
+       ride.driver.display_name AS driver_display_name, ride.driver.gender AS driver_gender,
+       ride.driver.thumbnail AS driver_thumbnail, ride.vehicle.make AS vehicle_make,
+       ride.vehicle.model AS vehicle_model, ride.seats.total AS seats_total, ride.seats.free AS seats_free,
+       {half_even("fetched_epoch")} AS web_scrape_time, coalesce(len(ride.flags), 0)::INT AS flag_count,
+       coalesce(len(ride.passengers), 0)::INT AS passenger_count, coalesce(len(ratings), 0)::INT AS rating_count
+FROM settled LEFT JOIN rating_sets USING (fetch_id, driver_id)
+WHERE status = 'ok' AND ride.driver IS NOT NULL AND ride.multimodal_id IS NOT NULL
+  AND ride.vehicle IS NOT NULL AND ride.seats IS NOT NULL
+"""
+
 ASSEMBLE_RATING_PAGES_SQL = f"""
 WITH {RATING_PAGES}
 SELECT f.fetch_id, f.driver_id, coalesce(len(page_nos), 0) AS page_count,
@@ -165,15 +185,19 @@ QUALIFY round_no = max(round_no) OVER trip
 
 PENDING_TRIPS_SQL = f"""
 WITH {ATTEMPTS}
-SELECT run_date, trip_id, fetch_id,
-       CASE WHEN NOT session_ok THEN 'session' WHEN landing_code IN (403, 502) THEN 'landing'
-            WHEN ride_code >= 400 THEN 'ride' ELSE 'error' END AS cause,
-       round_no + 1 AS next_round, count(*) OVER trip AS attempts
+SELECT run_date, trip_id, fetch_id, {_CAUSE} AS cause, round_no + 1 AS next_round, count(*) OVER trip AS attempts
 FROM attempts
 WINDOW trip AS (PARTITION BY run_date, trip_id)
 QUALIFY fetch_id = max(fetch_id) OVER trip AND status = 'retry'
 """
 
+FETCH_FAILURE_CAUSES_SQL = f"""
+WITH {ATTEMPTS}
+SELECT run_date, cause, CASE cause WHEN 'landing' THEN landing_code WHEN 'ride' THEN ride_code END AS http_code,
+       count(*) AS attempts, count(DISTINCT trip_id) AS trips
+FROM (SELECT *, {_CAUSE} AS cause FROM attempts WHERE status = 'retry') GROUP BY ALL
+"""
+
 RETRY_ROUND_PROGRESS_SQL = f"""
 WITH {ATTEMPTS},
 counted AS (

@@ -18,7 +18,7 @@ def _snapshots(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, landing: str) -> DataFrame:
-    return read_table(spark, landing, "parsed_trips")
+    return read_table(spark, landing, "parsed_trips", passengers=["id", "gender"], ratings=["stars"])
 
 
 def fold_stop_names(spark: SparkSession, landing: str) -> DataFrame:
@@ -57,6 +57,11 @@ def run_to_run_changes(spark: SparkSession, landing: str) -> DataFrame:
     return routes.run_to_run_changes(_snapshots(spark, landing))
 
 
+def listing_gaps(spark: SparkSession, landing: str) -> DataFrame:
+    """The trips that went missing from the searches and came back, so that missing need not mean gone."""
+    return routes.listing_gaps(_snapshots(spark, landing))
+
+
 def route_daily_supply(spark: SparkSession, landing: str) -> DataFrame:
     """How many trips were offered per route and departure day, and at what prices."""
     return routes.daily_supply(_snapshots(spark, landing))
@@ -89,6 +94,11 @@ def passenger_order_check(spark: SparkSession, landing: str) -> DataFrame:
     return bookings.passenger_order_check(_parsed(spark, landing))
 
 
+def booking_timeline(spark: SparkSession, landing: str) -> DataFrame:
+    """When each passenger appeared on a trip, and whether they left it again."""
+    return bookings.booking_timeline(_parsed(spark, landing))
+
+
 def trip_research_table(spark: SparkSession, landing: str) -> DataFrame:
     """The analysis table: each fetched trip beside the route and price last listed before the fetch."""
     table = bookings.research_table(_parsed(spark, landing), _snapshots(spark, landing))

@@ -129,6 +129,15 @@ FULL JOIN (SELECT * REPLACE (run + 1 AS run) FROM seen) earlier USING (run, dept
 JOIN runs USING (run) WHERE run > 1 GROUP BY ALL
 """
 
+LISTING_GAPS_SQL = """
+WITH seen AS (
+    SELECT DISTINCT num_id, poll_date, day_counter, dense_rank() OVER (ORDER BY poll_date, day_counter) AS run
+    FROM trip_snapshots
+)
+SELECT num_id, poll_date, day_counter, run - lag(run) OVER (PARTITION BY num_id ORDER BY run) - 1 AS runs_missed
+FROM seen WHERE num_id IS NOT NULL QUALIFY runs_missed > 0
+"""
+
 ROUTE_DAILY_SUPPLY_SQL = f"""
 WITH offers AS (
     SELECT *, CASE WHEN price_currency = 'EUR' AND price_amount > 0 THEN price_amount END AS price
@@ -191,6 +200,19 @@ SELECT seq, previous_seq, trip_id, len(old_ids)::INT AS old_count, len(ids)::INT
 FROM paired WHERE previous_seq IS NOT NULL
 """
 
+BOOKING_TIMELINE_SQL = f"""
+WITH fetches AS (
+    SELECT *, row_number() OVER (trip ORDER BY web_scrape_time, seq) AS fetch_no, count(*) OVER trip AS fetches
+    FROM parsed_trips WHERE trip_id IS NOT NULL
+    WINDOW trip AS (PARTITION BY trip_id)
+)
+SELECT trip_id, person_id, {paris_time("min(web_scrape_time)")} AS first_seen,
+       {paris_time("max(web_scrape_time)")} AS last_seen, min(fetch_no) > 1 AS joined_later,
+       max(fetch_no) < max(fetches) AS has_left
+FROM (SELECT *, unnest(passengers).id AS person_id FROM fetches)
+WHERE person_id IS NOT NULL GROUP BY trip_id, person_id
+"""
+
 TRIP_RESEARCH_TABLE_SQL = f"""
 WITH {NEWEST_RIDES}
 SELECT r.trip_id, fetched_at, driver_id, seats_total, {filled_count("passengers")}::INT AS passenger_count,

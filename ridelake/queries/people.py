@@ -25,8 +25,9 @@ def read_parsed_trip_files(spark: SparkSession, landing: str) -> DataFrame:
         "file_wbs",
         "trip_id",
         "num_id",
-        length("passengers").alias("passenger_count"),
-        length("ratings").alias("rating_count"),
+        # A list is as long as any one of its fields, and the smallest is the cheapest to read.
+        length("passengers.gender").alias("passenger_count"),
+        length("ratings.stars").alias("rating_count"),
     )
 
 
@@ -52,7 +53,7 @@ def distinct_reviewers(spark: SparkSession, landing: str) -> DataFrame:
 
 def driver_activity(spark: SparkSession, landing: str) -> DataFrame:
     """Each driver's trips, passengers, filled seats and current ratings."""
-    return profiles.driver_activity(_parsed(spark, landing))
+    return profiles.driver_activity(read_table(spark, landing, "parsed_trips", passengers=["id"], ratings=["stars"]))
 
 
 def people_directory(spark: SparkSession, landing: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ridelake.operators.assets import (
 from ridelake.operators.keyed import drop_copies
 from ridelake.operators.people import ROLES
 from ridelake.plans import thumbnails
-from ridelake.scratch import materialize, scratch_path
+from ridelake.scratch import scratch_path
 from ridelake.sources.pictures import PictureStore, blacklist_add
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips
 from ridelake.sources.sinks import sink_table
@@ -122,6 +122,6 @@ def audit_stored_images(spark: SparkSession, landing: str) -> DataFrame:
 def thumbnail_coding_sample(spark: SparkSession, landing: str) -> DataFrame:
     """A repeatable sample of stored pictures per role, exported with their bytes for coding by hand."""
     files = _files(spark, landing)
-    drawn = materialize(pictures.coding_sample(_parsed(spark, landing), files))
-    with_bytes = drawn.join(pictures.regular_pictures(files), "person_id")
-    return sink_table(with_bytes, scratch_path(spark, "coding-sample")).select(*drawn.columns)
+    drawn = pictures.coding_sample(_parsed(spark, landing), files)
+    exported = sink_table(pictures.with_pictures(drawn, files), scratch_path(spark, "coding-sample"))
+    return exported.select(*drawn.columns)

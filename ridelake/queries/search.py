@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.functions.ids import num_id_before_dash, num_id_first_digits, trip_id_from_link
 from ridelake.operators import searches
 from ridelake.operators.cursors import follow_cursors
+from ridelake.operators.digests import searches_with_digests
 from ridelake.operators.logs import split_logs, unsaved_trips
 from ridelake.operators.places import clean_places
 from ridelake.operators.searches import RUN, assemble_search_pages, decode_pages, landed_runs, route_results
@@ -48,9 +49,8 @@ def build_snapshots(spark: SparkSession, landing: str) -> DataFrame:
 
 def assemble_searches(spark: SparkSession, landing: str) -> DataFrame:
     """Each search's outcome, with a digest of its ordered links by which equal answers can be recognised."""
-    assembled = assemble_search_pages(read_table(spark, landing, "search_pages"), record(link=TEXT))
-    links_md5 = F.md5(F.array_join("trips.link", " ")).alias("links_md5")
-    return assembled.select("search_id", "outcome", "page_count", "api_scrape_time", "trip_count", links_md5)
+    assembled = searches_with_digests(read_table(spark, landing, "search_pages"))
+    return assembled.select("search_id", "outcome", "page_count", "api_scrape_time", "trip_count", "links_md5")
 
 
 def nest_route_results(spark: SparkSession, landing: str) -> DataFrame:
@@ -91,6 +91,11 @@ def lost_routes(spark: SparkSession, landing: str) -> DataFrame:
     return searches.lost_routes(*_runs_places_searches(spark, landing))
 
 
+def search_request_budget(spark: SparkSession, landing: str) -> DataFrame:
+    """How much of the day's request quota each run used up, and how much of that was wasted."""
+    return searches.request_budget(read_table(spark, landing, "search_pages"))
+
+
 def follow_cursor_chains(spark: SparkSession, landing: str) -> DataFrame:
     """Each page's distance from the start of its search by cursors alone, which exposes gaps and loops."""
     return follow_cursors(read_table(spark, landing, "search_pages"))

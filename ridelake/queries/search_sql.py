@@ -75,6 +75,15 @@ FROM planned LEFT JOIN searches USING (poll_date, day_counter, dept_num, destina
 GROUP BY ALL HAVING count(*) FILTER (outcome = 'ok') = 0
 """
 
+SEARCH_REQUEST_BUDGET_SQL = f"""
+WITH {SEARCHES}
+SELECT poll_date, day_counter, count(*) AS searches, sum(page_count)::BIGINT AS requests,
+       coalesce(sum(page_count) FILTER (outcome <> 'ok'), 0)::BIGINT AS wasted_requests,
+       coalesce(sum(trip_count), 0)::BIGINT AS trips, max(api_scrape_time) AS finished_at,
+       sum(requests) OVER (PARTITION BY poll_date ORDER BY day_counter)::BIGINT AS day_requests
+FROM searches GROUP BY poll_date, day_counter
+"""
+
 FOLLOW_CURSOR_CHAINS_SQL = f"""
 WITH RECURSIVE {DECODED},
 steps AS MATERIALIZED (

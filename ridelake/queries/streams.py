@@ -87,7 +87,7 @@ def stream_ride_ratings(spark: SparkSession, landing: str) -> DataFrame:
     responses, pages = (stream_table(spark, landing, name) for name in ("detail_responses", "rating_pages"))
     job.start(responses, pages).awaitTermination()
     return job.table.read().select(
-        "fetch_id", "page_no", "trip_id", "driver_id", length("ratings").alias("rating_count")
+        "fetch_id", "page_no", "trip_id", "driver_id", length("ratings.stars").alias("rating_count")
     )
 
 

@@ -51,7 +51,8 @@ def read_by_header(
         text = reader.schema(record(**dict.fromkeys(header, TEXT))).load(paths)
         named = [column(h).alias(known.get(_loosely(h), h.replace(".", "_"))) for h in header if h]
         scans.append(text.select(*named, F.col("_metadata.file_path").alias(SOURCE_FILE)))
-    return union_by_name(scans).withColumns({f.name: _typed(F.col(f.name), f.dataType) for f in declared})
+    typed = {entry.name: _typed(F.col(entry.name), entry.dataType) for entry in declared if entry.dataType != TEXT}
+    return union_by_name(scans).withColumns(typed)
 
 
 def read_header(output: Location, file_format: FileFormat) -> tuple[str, ...]:
@@ -73,5 +74,6 @@ def _loosely(name: str) -> str:
 
 def _typed(text: Column, data_type: DataType) -> Column:
     # Tools that keep integers with gaps as floats write them like 69.0.
-    whole = F.regexp_replace(text, r"\.0*\z", "") if isinstance(data_type, IntegralType) else text
-    return whole.try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(data_type)

@@ -61,7 +61,7 @@ def scan_day_snapshots(spark: SparkSession, folder: str, days: Iterable[dt.date]
 
     def from_name(group: int) -> Column:
         pattern = rf"({DATE_PATTERN})[^/]*?(?:_([0-9]+))?\.csv(?:/[^/]*)?\z"
-        return F.nullif(F.regexp_extract(SOURCE_FILE, pattern, group), F.lit(""))
+        return F.nullif(F.regexp_extract(F.substring_index(SOURCE_FILE, "/", -2), pattern, group), F.lit(""))
 
     outputs = (child for child in Location(spark, folder).children() if is_wanted(child.name))
     rows = read_by_header(spark, outputs, TRIP_SNAPSHOTS, FOREIGN_CSV, SHORT_NAMES)

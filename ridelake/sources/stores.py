@@ -9,7 +9,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.operators.bounded import distinct_values, value_range
 from ridelake.operators.keyed import drop_copies
@@ -20,7 +20,7 @@ from ridelake.sources.publishing import NOTE_FILE, publish
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema.toNullable())))).limit(0)
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,13 @@ class _NumberedFolders:
     def _folder(self, partition: Partition, number: int) -> Location:
         return self.root.partition([*self._columns, self.number_name], [*partition, number])
 
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        layout = {"basePath": self.path} if self.partition_by else {"recursiveFileLookup": True}
+        rows = self.file_format.reader(self.spark).schema(self.schema).options(**layout).load(paths)
+        return rows.to(self.schema.toNullable())
+
     def _publish(self, frame: DataFrame, **options) -> None:
         following = {partition: used[-1] + 1 for partition, used in self._numbers().items()}
 
@@ -85,11 +92,7 @@ class VersionedTable(_NumberedFolders):
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. The frame keeps showing them even after later writes."""
-        paths = [folder.path for folder in self.current_folders(partitions)]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.file_format.reader(self.spark).schema(self.schema).option("basePath", self.path)
-        return reader.load(paths).to(self.schema.toNullable())
+        return self._load([folder.path for folder in self.current_folders(partitions)])
 
     def replace(self, frame: DataFrame, partitions: Iterable[object] = (), note: str | None = None) -> None:
         """Replace the partitions that ``frame`` has rows for, and the listed ones even if it has none."""
@@ -121,22 +124,24 @@ class AppendLog(_NumberedFolders):
 
     keys: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """All rows; none if nothing was written yet."""
-        if not self.exists():
-            return empty_frame(self.spark, self.schema)
-        reader = self.file_format.reader(self.spark).option("recursiveFileLookup", not self.partition_by)
-        return reader.schema(self.schema).load(self.path).to(self.schema.toNullable())
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given partition values, or all rows. Other partitions are not even listed."""
+        if partitions is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            folders = (self.root.partition(self._columns, [value]) for value in partitions)
+            paths = [folder.path for folder in folders if folder.exists()]
+        return self._load(paths)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose keys are new. Only the partitions or the key span that they touch is read."""
         new_rows = drop_copies(rows, self.keys)
         if self.exists():
             if self.partition_by:
-                nearby = F.col(self.partition_by).isin(distinct_values(rows, self.partition_by))
+                nearby = self.read(distinct_values(rows, self.partition_by))
             else:
-                nearby = value_range(rows, self.keys[0])
-            new_rows = new_rows.join(self.read().where(nearby), list(self.keys), "left_anti")
+                nearby = self.read().where(value_range(rows, self.keys[0]))
+            new_rows = new_rows.join(nearby, list(self.keys), "left_anti")
         self.append_unchecked(new_rows)
 
     def append_unchecked(self, rows: DataFrame) -> None:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from ridelake.schemas import TABLES, require_schema
+from ridelake.schemas import TABLES, record, require_schema
 from ridelake.sources.folders import Location
 
 
@@ -18,9 +19,16 @@ def table_path(root: str, name: str) -> str:
     return f"{str(root).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a landed table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, **entry_fields: Sequence[str]) -> DataFrame:
+    """Read a landed table with its declared schema.
+
+    Spark reads all fields of a list's entries as soon as a step asks which entries are null. To avoid that,
+    name the ones needed, as in ``ratings=["stars"]``.
+    """
+    types = {field.name: field.dataType for field in TABLES[name]}
+    for column, fields in entry_fields.items():
+        types[column] = ArrayType(StructType([types[column].elementType[field] for field in fields]))
+    return spark.read.schema(record(**types)).parquet(table_path(root, name))
 
 
 def check_tables(spark: SparkSession, root: str, *names: str) -> None:

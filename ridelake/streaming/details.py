@@ -7,21 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructType, TimestampType
 
+from ridelake.functions.times import SECONDS_PER_DAY
 from ridelake.operators.attempts import attempt_outcomes, classify_detail_status, pending_trips, status_count
 from ridelake.operators.bounded import distinct_values, value_range
-from ridelake.operators.keyed import filled, lookup, union_by_name
+from ridelake.operators.keyed import filled, keep_last, lookup, union_by_name
 from ridelake.operators.ratings import RATING_PAGE_KEY, RATING_SET, is_valid_page
 from ridelake.schemas import DATE, DOUBLE, INT, LONG, RATING, TEXT, record
 from ridelake.sources.publishing import write_together
 from ridelake.sources.stores import AppendLog, VersionedTable
-from ridelake.sources.tables import on_days
 from ridelake.streaming.runner import apply_batches, apply_updates
 
 _OUTCOME = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, status=TEXT, cause=TEXT)
 _QUEUED = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, cause=TEXT, attempts=LONG, failures=LONG)
-_HEALTH = record(window_start=LONG, ok_count=LONG, deleted_count=LONG, retry_count=LONG, retry_share=DOUBLE)
+_TIMED = record(fetch_id=LONG, status=TEXT, fetched_at=TimestampType(), epoch_day=LONG)
+_COUNTS = ("ok_count", "deleted_count", "retry_count")
+_HEALTH = record(window_start=LONG, **dict.fromkeys(_COUNTS, LONG), retry_share=DOUBLE)
 _RIDE_KEY = record(fetch_id=LONG, driver_id=TEXT, trip_id=TEXT)
 _PAGE = record(fetch_id=LONG, driver_id=TEXT, page_no=INT, ratings=ArrayType(RATING))
 
@@ -45,7 +47,7 @@ class RetryQueue:
     def _update(self, responses: DataFrame) -> None:
         self.ledger.append(attempt_outcomes(responses))
         days = distinct_values(responses, "run_date")
-        self.table.replace(pending_trips(on_days(self.ledger.read(), "run_date", days)), days)
+        self.table.replace(pending_trips(self.ledger.read(days)), days)
 
 
 class FetchHealth:
@@ -53,31 +55,44 @@ class FetchHealth:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
+        self.ledger = AppendLog(spark, f"{folder}/ledger", _TIMED, partition_by="epoch_day", keys=["fetch_id"])
         self.table = VersionedTable(spark, f"{folder}/table", _HEALTH)
 
     def start(self, responses: DataFrame, lateness: str | None = None, every: str | None = None) -> StreamingQuery:
         """Follow a stream of detail responses.
 
-        The counts and the ids seen live in Spark's state store. A ``lateness`` bounds that state by ignoring
-        attempts further behind than that; without one, every attempt counts.
+        With a ``lateness``, attempts further behind than that are ignored, and the counts of the open windows
+        live in Spark's state store. Without one, the windows that a batch touches are recounted from a ledger.
         """
         attempts = classify_detail_status(responses).select(
-            "fetch_id", "status", F.timestamp_seconds(F.floor("fetched_epoch")).alias("fetched_at")
+            "fetch_id",
+            "status",
+            F.timestamp_seconds(F.floor("fetched_epoch")).alias("fetched_at"),
+            F.floor(F.col("fetched_epoch") / SECONDS_PER_DAY).alias("epoch_day"),
         )
-        counts = (
-            (attempts.withWatermark("fetched_at", lateness) if lateness else attempts)
-            .dropDuplicates(["fetch_id", "fetched_at"])
-            .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
-            .agg(
-                *map(status_count, ("ok", "deleted", "retry")),
-                (F.count_if(F.col("status") == "retry") / F.count("*")).alias("retry_share"),
-            )
-            .withColumn("window_start", F.unix_seconds("window.start"))
-        )
-        return apply_updates(counts.select(*_HEALTH.names), self._upsert, self.folder, every)
+        if lateness is None:
+            return apply_batches(attempts, self._recount, self.folder, every)
+        distinct = attempts.withWatermark("fetched_at", lateness).dropDuplicates(["fetch_id", "fetched_at"])
+        return apply_updates(_window_counts(distinct), self._upsert, self.folder, every)
+
+    def _recount(self, attempts: DataFrame) -> None:
+        self.ledger.append(attempts)
+        # A window can reach across midnight in either direction.
+        days = {day + offset for day in distinct_values(attempts, "epoch_day") for offset in (-1, 0, 1)}
+        counts = _window_counts(self.ledger.read(days))
+        self._upsert(counts.join(_window_counts(attempts), "window_start", "left_semi"))
 
     def _upsert(self, changed: DataFrame) -> None:
-        self.table.merge(changed, lambda stored, new: stored.join(new, "window_start", "left_anti").unionByName(new))
+        # A window's counts only ever grow, so its largest ones are its newest.
+        self.table.merge(changed, lambda *parts: keep_last(union_by_name(parts), ["window_start"], _COUNTS))
+
+
+def _window_counts(attempts: DataFrame) -> DataFrame:
+    counts = attempts.groupBy(F.window("fetched_at", "1 hour", "15 minutes")).agg(
+        *map(status_count, ("ok", "deleted", "retry")),
+        (F.count_if(F.col("status") == "retry") / F.count("*")).alias("retry_share"),
+    )
+    return counts.select(F.unix_seconds("window.start").alias("window_start"), *_COUNTS, "retry_share")
 
 
 class RideRatings:

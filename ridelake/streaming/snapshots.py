@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridelake.functions.times import SECONDS_PER_DAY
 from ridelake.operators.keyed import keep_last, union_by_name
 from ridelake.operators.snapshots import DAY_WINDOW, TRIP_OF_DAY, days_ahead, first_route_match, latest_snapshot
 from ridelake.schemas import FLAG, INT, TRIP_SNAPSHOTS, record
@@ -74,6 +75,7 @@ def _follow(
     """Reduce each batch on its own, or, given a lateness, in a watermarked aggregate over one-day windows."""
     if lateness is None:
         return apply_batches(snapshots, lambda batch: upsert(reduce(batch)), folder, every)
-    timed = snapshots.withColumn("polled_at", F.timestamp_seconds(F.unix_date("poll_date").cast("long") * 86_400))
+    midnight_utc = F.timestamp_seconds(F.unix_date("poll_date").cast("long") * SECONDS_PER_DAY)
+    timed = snapshots.withColumn("polled_at", midnight_utc)
     windowed = timed.withWatermark("polled_at", lateness).withColumn(DAY_WINDOW, F.window("polled_at", "1 day"))
     return apply_updates(reduce(windowed.drop("polled_at")).drop(DAY_WINDOW), upsert, folder, every)

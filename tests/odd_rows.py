@@ -136,7 +136,7 @@ TRIP_SNAPSHOTS = [
     placeholder(9, run=7, destination=None),
     sighting(10, None, trip_id="draft-a", start_city="Nîmes", end_city='a, "b"\r\n c '),
     sighting(11, None, run=1, trip_id="", start_city="Ni\N{COMBINING CIRCUMFLEX ACCENT}mes", destination=None),
-    sighting(12, 4, trip_id=None, price="0"),
+    sighting(12, 4, trip_id=None, price="0", start_city=' x\r\ny\r"z"\\'),
     sighting(13, 5, price="-5", end_city="", start_date_time=None, end_latitude=None),
     sighting(20, 6, price="10"),
     sighting(19, 6, run=2, price="11"),

@@ -26,9 +26,9 @@ def test_wrong_arguments_are_refused_before_spark_starts(wrong):
 
 
 def test_requests_are_planned_from_the_prefecture_file(spark, tmp_path):
-    (tmp_path / "places.csv").write_text("DeptNum;Commune;LatDD;LonDD\n30;Nîmes;43.83;4.36\n75;Paris;48.85;2.35\n")
-    output = str(tmp_path / "requests")
-    main(["plan-requests", str(DAY), "--places", str(tmp_path / "places.csv"), "--output", output, "--origins", "Nimes"])
+    places, output = tmp_path / "places.csv", str(tmp_path / "requests")
+    places.write_text("DeptNum;Commune;LatDD;LonDD\n30;Nîmes;43.83;4.36\n75;Paris;48.85;2.35\n")
+    main(["plan-requests", str(DAY), "--places", str(places), "--output", output, "--origins", "Nimes"])
     requests = spark.read.parquet(output)
     assert rows_of(requests, "start_local_date", "from_coordinate", "destination") == [(DAY, "43.83,4.36", 75)]
 
@@ -37,8 +37,9 @@ def test_dump_files_are_parsed_and_their_people_synced(spark, handmade, tmp_path
     (tmp_path / "dumps").mkdir()
     (tmp_path / "dumps" / f"{DAY}_trips.txt").write_text(json.dumps([dumped("1-a")]))
     main(["parse-dumps", "--dumps", str(tmp_path / "dumps"), "--output", str(tmp_path)])
-    assert values_of(scan_parsed_trips(spark, str(tmp_path / "parsed")), "trip_id") == ["1-a"]
-    main(["thumbnails", "--landing", handmade, "--parsed", str(tmp_path / "parsed"), "--store", str(tmp_path / "store")])
+    parsed = str(tmp_path / "parsed")
+    assert values_of(scan_parsed_trips(spark, parsed), "trip_id") == ["1-a"]
+    main(["thumbnails", "--landing", handmade, "--parsed", parsed, "--store", str(tmp_path / "store")])
     assert "|stored|    2|" in capsys.readouterr().out
 
 

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators import assets, people, places, rides, searches, snapshots, trips
+from ridelake.operators.digests import searches_with_digests
 from ridelake.operators.logs import split_logs
+from ridelake.queries.search_sql import ASSEMBLE_SEARCHES_SQL
 from ridelake.schemas import SchemaError
 from tests.odd_rows import SEARCH_PAGES
 from tests.rows import (
@@ -25,7 +27,7 @@ from tests.rows import (
     trip,
     waypoint,
 )
-from tests.support import frame, rows_of, values_of
+from tests.support import assert_matches_sql, frame, rows_of, values_of
 
 
 @pytest.fixture
@@ -66,6 +68,12 @@ def test_nesting_results_can_be_undone(spark):
     assert rows_of(restored, *results.columns) == rows_of(results)
 
 
+def test_long_searches_get_the_same_digest_without_being_gathered(spark, handmade):
+    streamed = searches_with_digests(frame(spark, "search_pages", SEARCH_PAGES), max_pages_in_row=1)
+    described = streamed.select("search_id", "outcome", "page_count", "api_scrape_time", "trip_count", "links_md5")
+    assert_matches_sql(described, ASSEMBLE_SEARCHES_SQL, handmade)
+
+
 def test_snapshots_carry_unforeseen_fields_and_only_three_of_the_origin(spark, cleaned):
     stops = [{**waypoint(), "platform": 4}, waypoint(city="Dijon"), waypoint(city="Lyon")]
     listed = body(trip("1-a-b", waypoints=stops, vehicle={"engine": {"electric": True}}))
@@ -85,7 +93,8 @@ def test_log_records_keep_their_exact_text(spark):
     # The cut-off ending is made up for the test.
     texts = ['{"trips": [ ], "a": "}\\"ValueError"}', "ValueError", '{"price": 1.50}', '{"trips": [{} ValueError']
     records = split_logs(frame(spark, "search_logs", [text_file("log", " ".join(texts))]))
-    assert rows_of(records, "record_no", "kind", "body") == list(zip((1, 2, 3, 4), ("page", "marker", "page", "torn"), texts))
+    kinds = ("page", "marker", "page", "torn")
+    assert rows_of(records, "record_no", "kind", "body") == list(zip((1, 2, 3, 4), kinds, texts, strict=True))
 
 
 def test_the_latest_sighting_wins_and_remembers_the_first_run(sightings):
@@ -127,10 +136,11 @@ def test_kept_and_rejected_rides_add_up_to_the_settled_ones(spark):
 
 
 def test_drivers_and_senders_can_be_told_apart_across_files(spark):
+    old, new = (rating("r1", sender_display_name=name) for name in ("Old", "New"))
     rows = [
-        parsed_ride(1, "1-a", driver_thumbnail="x", ratings=[rating("r1", sender_display_name="Old")]),
+        parsed_ride(1, "1-a", driver_thumbnail="x", ratings=[old]),
         parsed_ride(2, "2-a", driver_thumbnail="x", file_path="other"),
-        parsed_ride(3, "3-a", driver_thumbnail="y", file_path="other", ratings=[rating("r1", sender_display_name="New")]),
+        parsed_ride(3, "3-a", driver_thumbnail="y", file_path="other", ratings=[new]),
     ]
     parsed = frame(spark, "parsed_trips", rows)
     assert values_of(people.distinct_drivers(parsed), "seq") == [1, 2, 3]

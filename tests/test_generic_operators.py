@@ -127,7 +127,8 @@ def test_fields_that_flatten_to_one_name_are_refused(spark, texts):
 
 
 def test_a_stray_type_does_not_hide_the_fields_beside_it(spark):
-    flat = flatten_json(spark, ['{"price": 5}', '{"price": {"amount": 1, "fee": 2}}'], record(price=record(amount=MONEY)))
+    texts = ['{"price": 5}', '{"price": {"amount": 1, "fee": 2}}']
+    flat = flatten_json(spark, texts, record(price=record(amount=MONEY)))
     assert rows_of(flat, "price_amount", "price_fee") == [(1, 2), (None, None)]
 
 

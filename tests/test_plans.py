@@ -1,7 +1,6 @@
 """The batch jobs: what they write, and that a stopped job ends like an unbroken one."""
 
 import datetime as dt
-import json
 
 import pytest
 from pyspark.sql import functions as F

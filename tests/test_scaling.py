@@ -32,7 +32,8 @@ def as_if_large(spark):
 
 
 def test_the_worklist_is_one_pre_aggregated_shuffle_over_the_chosen_day(spark, generated):
-    plan = physical_plan(snapshots.daily_worklist(on_days(read_table(spark, generated, "trip_snapshots"), "poll_date", [DAY])))
+    one_day = on_days(read_table(spark, generated, "trip_snapshots"), "poll_date", [DAY])
+    plan = physical_plan(snapshots.daily_worklist(one_day))
     assert plan.count("Exchange") == 1
     assert "partial_max_by" in plan
     assert f"EqualTo(poll_date,{DAY})" in plan

@@ -16,7 +16,20 @@ from ridelake.sources import scans, sinks
 from ridelake.sources.pictures import PictureStore, blacklist_add, export_pictures
 from ridelake.sources.stores import VersionedTable
 from ridelake.sources.tables import check_tables
-from tests.rows import DAY, JPEG, NEXT_DAY, at, body, download, dumped, page, parsed_ride, person, picture_file, sighting
+from tests.rows import (
+    DAY,
+    JPEG,
+    NEXT_DAY,
+    at,
+    body,
+    download,
+    dumped,
+    page,
+    parsed_ride,
+    person,
+    picture_file,
+    sighting,
+)
 from tests.support import files_under, frame, rows_of, stop_before_publishing, values_of
 
 
@@ -25,7 +38,8 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=conf, sparkContext=context)
 
-    assert scratch_path(cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"}), "a").startswith("hdfs:///shared/ridelake/a-")
+    configured = cluster({SHARED_FOLDER_SETTING: "hdfs:///shared/"})
+    assert scratch_path(configured, "a").startswith("hdfs:///shared/ridelake/a-")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         scratch_path(cluster({}), "a")
 
@@ -57,25 +71,28 @@ def test_day_files_are_aligned_by_name_and_picked_by_date(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_text(content)
     found = scans.scan_day_snapshots(spark, str(tmp_path), [DAY])
-    assert rows_of(found, "trip_id", "poll_date", "day_counter", "dept_num", "start_city", "price_amount", "car_make") == [
+    columns = ("trip_id", "poll_date", "day_counter", "dept_num", "start_city", "price_amount", "car_make")
+    assert rows_of(found, *columns) == [
         ("1-a", DAY, 0, 75, 'a, "b" ', Decimal("9.50"), None),
         ("2-a", DAY, 3, 69, None, None, "Velmora"),
     ]
 
 
 def test_logs_and_dumps_are_read_from_real_files(spark, tmp_path):
-    (tmp_path / "machine").mkdir()
-    (tmp_path / "machine" / f"{DAY}_JSON.txt").write_text('{"trips":[]}ValueError\n{"trips":[]}')
-    (tmp_path / "machine" / f"{DAY}_trips_1.txt").write_text(json.dumps([dumped("1-a"), dumped("2-a", False)], indent=1))
+    machine = tmp_path / "machine"
+    machine.mkdir()
+    (machine / f"{DAY}_JSON.txt").write_text('{"trips":[]}ValueError\n{"trips":[]}')
+    (machine / f"{DAY}_trips_1.txt").write_text(json.dumps([dumped("1-a"), dumped("2-a", False)], indent=1))
     assert values_of(scans.scan_search_log(spark, str(tmp_path)), "kind") == ["marker", "page", "page"]
-    assert rows_of(scans.scan_detail_dump(spark, str(tmp_path)), "trip_key", "status") == [("1-a", "ok"), ("2-a", "retry")]
+    attempts = scans.scan_detail_dump(spark, str(tmp_path))
+    assert rows_of(attempts, "trip_key", "status") == [("1-a", "ok"), ("2-a", "retry")]
 
 
 def test_snapshot_files_are_shuffled_and_keep_every_value(spark, tmp_path):
     texts = [None, "", " a ", 'a,"b"', "x\ny", "x\r\ny", "\\", 'a\\"', "#x", '""', "e\N{COMBINING ACUTE ACCENT}"]
     rows = [(1, number, DAY, 0, text, at("06:00:00.000001"), [1, 2]) for number, text in enumerate(texts * 3)]
-    shape = "search_id long, trip_no int, poll_date date, day_counter int, trip_id string, api_scrape_time timestamp_ntz"
-    written = frame(spark, f"{shape}, tags array<int>", rows)
+    shape = "search_id long, trip_no int, poll_date date, day_counter int, trip_id string"
+    written = frame(spark, f"{shape}, api_scrape_time timestamp_ntz, tags array<int>", rows)
     sinks.sink_snapshots(written, str(tmp_path), runs=[(DAY, 1)])
     read = scans.scan_snapshots(spark, str(tmp_path))
     assert rows_of(read, *written.columns) == rows_of(written.withColumn("tags", F.lit("[1,2]")))
@@ -143,9 +160,9 @@ def test_parsed_outputs_are_numbered_and_typed_even_when_empty(spark, tmp_path):
     assert spark.read.parquet(empty).schema == spark.read.parquet(first).schema
 
     rides.write.parquet(str(tmp_path / "old_trip_results" / "scratch"))
-    expected = (str(DAY), 7, ["p1", None])
-    assert rows_of(scans.scan_parsed_trips(spark, first), "file_wbs", "num_id", "passengers.id") == [expected]
-    assert rows_of(scans.scan_parsed_trips(spark, str(tmp_path)), "file_wbs", "num_id", "passengers.id") == [expected] * 2
+    for paths, copies in ((first, 1), ([first, second, empty], 2), (str(tmp_path), 2)):
+        read = scans.scan_parsed_trips(spark, paths)
+        assert rows_of(read, "file_wbs", "num_id", "passengers.id") == [(str(DAY), 7, ["p1", None])] * copies
 
 
 def test_the_blacklist_is_created_and_holds_each_id_once(spark, tmp_path):

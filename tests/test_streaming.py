@@ -32,7 +32,9 @@ def feed(spark, job, folder, name, rows, *arguments):
 def test_order_copies_and_restarts_do_not_change_the_final_state(spark, tmp_path, name):
     query, chance = all_queries()[name], random.Random(5)
     landing = write_landing(tmp_path / "in", **{table: ODD_TABLES[table] for table in STATIC_TABLES})
-    shuffled = {table: chance.sample(rows, len(rows)) for table, rows in ODD_TABLES.items() if table not in STATIC_TABLES}
+    shuffled = {
+        table: chance.sample(rows, len(rows)) for table, rows in ODD_TABLES.items() if table not in STATIC_TABLES
+    }
 
     def stop_once_applied(writer, apply):
         def apply_then_stop(batch, batch_id):
@@ -55,8 +57,8 @@ def test_order_copies_and_restarts_do_not_change_the_final_state(spark, tmp_path
 
 def test_a_settled_trip_leaves_the_queue_for_good(spark, tmp_path):
     job = RetryQueue(spark, str(tmp_path / "job"))
-    for attempt, queued in ((response(2, "1-a", 500), ["1-a"]), (response(3, "1-a"), []), (response(1, "1-a", 500), [])):
-        feed(spark, job, tmp_path, "detail_responses", [attempt])
+    for fetch_id, code, queued in ((2, 500, ["1-a"]), (3, 200, []), (1, 500, [])):
+        feed(spark, job, tmp_path, "detail_responses", [response(fetch_id, "1-a", code)])
         assert values_of(job.table.read(), "trip_id") == queued
 
 
