@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.geo import coord_key, great_circle_km, squared_chord, unit_vector
-from ridelake.functions.lists import least_by
+from ridelake.functions.geo import coord_key, great_circle_km, unit_vector
+from ridelake.functions.lists import constant_list
 from ridelake.functions.text import ascii_fold
 from ridelake.functions.times import hours_between
 from ridelake.operators.attempts import GONE
+from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import filled, keep_first, keep_last, lookup, union_by_name
-from ridelake.operators.nested import with_costly_column
+from ridelake.operators.nearest import nearest_index
 from ridelake.operators.ordering import with_previous
-from ridelake.operators.places import ROUTE, filter_mainland_places, place_list
+from ridelake.operators.places import MAINLAND_CODES, ROUTE, filter_mainland_places
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import SIGHTING_ORDER, priced_in_euros
 
@@ -122,17 +123,22 @@ def vanished_trips(snapshots: DataFrame, responses: DataFrame, parsed: DataFrame
 
 def nearest_prefecture(snapshots: DataFrame, places: DataFrame) -> DataFrame:
     """The mainland place nearest to where each listing really ends; ties go to the lowest code."""
-    listing = ("trip_id", "destination")
-    end = ("end_latitude", "end_longitude")
+    mapped = filter_mainland_places(places).dropna(subset=["lat_dd", "lon_dd"])
+    candidates = mapped.select("dept_num", unit_vector("lat_dd", "lon_dd").alias("at"))
+    by_code = sorted(collect_small(candidates, MAINLAND_CODES))
+
+    listing, end = ("trip_id", "destination"), ("end_latitude", "end_longitude")
     located = snapshots.where(filled(*listing, *end)).select(*listing, *end, *SIGHTING_ORDER)
-    ends = with_costly_column(keep_last(located, listing, SIGHTING_ORDER), "end", unit_vector(*end))
-
-    mapped = filter_mainland_places(places).where(filled("lat_dd", "lon_dd"))
-    candidates = place_list(mapped.select("dept_num", unit_vector("lat_dd", "lon_dd").alias("at")))
-    nearest = least_by(candidates, lambda place: squared_chord(place["at"], F.col("end")))
-    return with_costly_column(ends, "nearest", nearest).select(
-        *listing,
-        F.col("nearest.dept_num").alias("nearest_dept"),
-        great_circle_km(F.col("nearest.at"), F.col("end")).alias("distance_km"),
-        (F.col("nearest.dept_num") != F.col("destination")).alias("is_misfiled"),
+    index = nearest_index(["end.x", "end.y", "end.z"], [place.at for place in by_code])
+    return (
+        keep_last(located, listing, SIGHTING_ORDER)
+        .select(*listing, unit_vector(*end).alias("end"))
+        .withColumn("index", index)
+        .withColumn("nearest", F.get(constant_list(by_code, candidates.schema), "index"))
+        .select(
+            *listing,
+            F.col("nearest.dept_num").alias("nearest_dept"),
+            great_circle_km(F.col("nearest.at"), F.col("end")).alias("distance_km"),
+            (F.col("nearest.dept_num") != F.col("destination")).alias("is_misfiled"),
+        )
     )

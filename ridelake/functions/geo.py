@@ -18,7 +18,7 @@ def coord_key(latitude: Column | str, longitude: Column | str) -> Column:
 
 
 def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
-    """A position on the unit sphere. Comparing many positions this way needs no trigonometry."""
+    """A position on the unit sphere. Straight lines between these rank places as great circles do."""
     north, east = F.radians(latitude), F.radians(longitude)
     return F.struct(
         (F.cos(north) * F.cos(east)).alias("x"),
@@ -27,13 +27,8 @@ def unit_vector(latitude: Column | str, longitude: Column | str) -> Column:
     )
 
 
-def squared_chord(one: Column, other: Column) -> Column:
-    """Squared straight line between two unit vectors; it orders pairs as the great circle does."""
-    x, y, z = (one[axis] - other[axis] for axis in "xyz")
-    return x * x + y * y + z * z
-
-
 def great_circle_km(one: Column, other: Column) -> Column:
     """Distance over the Earth's surface between two unit vectors."""
-    half_chord = F.sqrt(squared_chord(one, other)) / 2
+    x, y, z = (one[axis] - other[axis] for axis in "xyz")
+    half_chord = F.sqrt(x * x + y * y + z * z) / 2
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))

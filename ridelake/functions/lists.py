@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 
 def length(items: Column | str) -> Column:
@@ -35,10 +37,7 @@ def collect_in_order(value: Column | str, *order: Column | str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*order, value.alias("value"))))["value"]
 
 
-def least_by(items: Column, cost: Callable[[Column], Column]) -> Column:
-    """The entry with the lowest cost; the first such entry if several tie."""
-    # Wrapping the costs in a one-entry list names them, so that they are computed once and used twice.
-    position = F.transform(
-        F.array(F.transform(items, cost)), lambda costs: F.array_position(costs, F.array_min(costs))
-    )[0]
-    return F.get(items, (position - 1).cast("int"))
+def constant_list(values: Iterable[object], entry_type: DataType) -> Column:
+    """Plain values, dates or rows as a constant list. ``lit`` would make several JVM calls for each entry."""
+    entries = [value.asDict(recursive=True) if isinstance(value, Row) else value for value in values]
+    return F.from_json(F.lit(json.dumps(entries, default=str)), ArrayType(entry_type))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from ridelake.functions.lists import constant_list
 from ridelake.models.features import as_vector
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import filled
+from ridelake.operators.nearest import nearest_index
+from ridelake.schemas import DOUBLE
 from ridelake.scratch import materialize
 
 POINT = ("latitude", "longitude")
 
-Centres = list[tuple[float, float]]
-
 _POINTS_PER_TASK = 500_000
 _MIN_TASKS = 4
 
@@ -28,30 +30,21 @@ def pickup_zones(snapshots: DataFrame, max_zones: int = 20, seed: int = 42) -> D
     )
     point_count = points.count()
     if point_count <= max_zones:
-        centres = points.select(*POINT)
+        centres = sorted(map(tuple, collect_small(points.select(*POINT), max_zones)))
     else:
-        # A centre can end up with no point of its own; leaving it out keeps the zone numbers free of gaps.
         learned = _learn_centres(points, point_count, max_zones, seed)
-        centres = points.select(_nearest(learned)).select("zone.centre.*").distinct()
-    zone = _nearest(sorted(map(tuple, collect_small(centres, max_zones))) or [(0.0, 0.0)])
-    return points.select("*", zone).select(*points.columns, "zone.zone_id", "zone.centre.*")
+        # A centre can end up with no point of its own; leaving it out keeps the zone numbers free of gaps.
+        in_use = collect_small(points.select(nearest_index(POINT, learned)).distinct(), max_zones)
+        centres = sorted(learned[index] for (index,) in in_use)
+    centre = constant_list(centres, ArrayType(DOUBLE))[F.col("zone_id")]
+    zoned = points.withColumn("zone_id", nearest_index(POINT, centres))
+    return zoned.withColumns({f"centre_{axis}": centre[index] for index, axis in enumerate(POINT)})
 
 
-def _learn_centres(points: DataFrame, point_count: int, zones: int, seed: int) -> Centres:
+def _learn_centres(points: DataFrame, point_count: int, zones: int, seed: int) -> list[tuple[float, float]]:
     # K-means draws its start from each partition. Fixing the layout by the data alone makes reruns agree.
     tasks = _MIN_TASKS + point_count // _POINTS_PER_TASK
     laid_out = points.dropna().repartition(tasks, *POINT).sortWithinPartitions(*POINT)
     training = laid_out.withColumn("features", as_vector([F.col(axis) for axis in POINT]))
     model = KMeans(k=zones, seed=seed, weightCol="trips", tol=1e-3).fit(training)
-    return [(round(float(north), 6), round(float(east), 6)) for north, east in model.clusterCenters()]
-
-
-def _nearest(centres: Centres) -> Column:
-    def option(zone_id: int, north: float, east: float) -> Column:
-        return F.struct(
-            F.hypot(F.col("latitude") - north, F.col("longitude") - east).alias("distance"),
-            F.lit(zone_id).alias("zone_id"),
-            F.struct(F.lit(north).alias("centre_latitude"), F.lit(east).alias("centre_longitude")).alias("centre"),
-        )
-
-    return F.array_min(F.array(*(option(zone_id, *centre) for zone_id, centre in enumerate(centres)))).alias("zone")
+    return sorted((round(float(north), 6), round(float(east), 6)) for north, east in model.clusterCenters())

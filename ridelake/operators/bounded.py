@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 # Enough for five runs a day over five centuries, or for one row per task of a very large shuffle.
 MAX_SMALL_ROWS = 1_000_000
@@ -30,13 +29,6 @@ def value_range(frame: DataFrame, name: str) -> Column:
     return F.lit(False) if lowest is None else F.col(name).between(lowest, highest)
 
 
-def as_constant(frame: DataFrame, max_rows: int) -> Column:
-    """A tiny table as one sorted list of structs, which every task can scan or expand without a join."""
-    records = frame.select(F.to_json(F.struct("*")).alias(", ".join(frame.columns)))
-    text = ",".join(row[0] for row in collect_small(records, max_rows))
-    return F.sort_array(F.from_json(F.lit(f"[{text}]"), ArrayType(frame.schema)))
-
-
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast if it proves to have few rows; otherwise leave it to be shuffled."""
     head = frame.limit(max_rows + 1).toArrow()

@@ -7,14 +7,15 @@ even one huge group over all tasks, and then work out where each task's slice be
 from __future__ import annotations
 
 import itertools
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.lists import constant_list
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.keyed import lookup
+from ridelake.schemas import LONG
 from ridelake.scratch import materialize
 
 # monotonically_increasing_id counts a task's rows in this many low bits and holds the task's index above.
@@ -27,7 +28,7 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "
     slice_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(collect_small(stamped.groupBy(slice_no).count()))
     starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    slice_start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[slice_no]
+    slice_start = constant_list(starts, LONG)[slice_no]
     return stamped.withColumn(name, slice_start + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.geo import coord_key
+from ridelake.functions.lists import constant_list
 from ridelake.functions.text import ascii_fold, coerce_code
-from ridelake.operators.bounded import as_constant
+from ridelake.operators.bounded import collect_small
 
 # The cities that searches start from, spelled as their folded names.
 ORIGIN_CITIES = (
@@ -52,20 +53,20 @@ def filter_major_cities(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("is_origin").drop("is_origin")
 
 
-def place_list(places: DataFrame) -> Column:
-    """Mainland places as a constant list, by code. Raises if there are more places than codes."""
-    return as_constant(places, MAINLAND_CODES)
+def _place_list(places: DataFrame) -> Column:
+    """Mainland places as a constant list. Raises if there are more places than codes."""
+    return constant_list(collect_small(places, MAINLAND_CODES), places.schema)
 
 
 def with_origins(frame: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Repeat each row of a calendar for every origin, adding its ``dept_num`` and ``commune``."""
-    origins = place_list(filter_major_cities(cleaned).select("dept_num", "commune"))
+    origins = _place_list(filter_major_cities(cleaned).select("dept_num", "commune"))
     return frame.select("*", F.inline(origins))
 
 
 def route_pairs(frame: DataFrame, cleaned: DataFrame, include_self: bool = False) -> DataFrame:
     """Repeat each row of a calendar for every planned route: from each origin to each other place."""
-    places = place_list(cleaned.select("dept_num", "coord", "is_origin"))
+    places = _place_list(cleaned.select("dept_num", "coord", "is_origin"))
     routes = frame.withColumn("start", F.explode(F.filter(places, lambda place: place["is_origin"])))
     routes = routes.withColumn("end", F.explode(places)).select(
         *frame.columns,

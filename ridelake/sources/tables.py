@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ridelake.schemas import TABLES, record, require_schema
+from ridelake.functions.lists import constant_list
+from ridelake.schemas import DATE, TABLES, record, require_schema
 from ridelake.sources.folders import Location
 
 
@@ -54,5 +54,4 @@ def on_days(frame: DataFrame, day_column: str, days: Iterable[dt.date] | None) -
 
 def day_frame(spark: SparkSession, days: Iterable[dt.date], name: str) -> DataFrame:
     """The given days as a frame with one date column."""
-    listed = F.from_json(F.lit(json.dumps([str(day) for day in days])), "array<date>")
-    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+    return spark.range(1, numPartitions=1).select(F.explode(constant_list(days, DATE)).alias(name))

@@ -109,7 +109,6 @@ def test_list_helpers_treat_null_lists_and_entries_apart(spark):
     assert evaluate(spark, lists.length, "array<int>", numbers) == [3, 1, 0, 0]
     assert evaluate(spark, lists.filled_length, "array<int>", numbers) == [2, 0, 0, 0]
     assert evaluate(spark, lists.mean, "array<int>", numbers) == [4.5, None, None, None]
-    assert evaluate(spark, lambda items: lists.least_by(items, F.abs), "array<int>", [[5, -2, 2], []]) == [-2, None]
 
 
 def test_json_must_be_whole_but_may_hold_wrong_types(spark):

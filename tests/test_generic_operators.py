@@ -8,9 +8,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.bounded import as_constant, broadcast_if_small, collect_small
+from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import drop_copies, keep_first, keep_last, lookup, union_by_name, value_spread
+from ridelake.operators.nearest import nearest_index
 from ridelake.operators.nested import flatten_struct, select_by_prefix
 from ridelake.operators.ordering import number_rows, with_position, with_previous
 from ridelake.schemas import MONEY, SchemaError, record
@@ -90,13 +91,18 @@ def test_no_rows_get_no_positions(spark):
 
 def test_a_frame_that_is_not_small_is_never_cut_short(spark):
     rows = spark.range(5)
-    for gather in (collect_small, as_constant):
-        with pytest.raises(ValueError, match="at most 4 rows"):
-            gather(rows, 4)
+    with pytest.raises(ValueError, match="at most 4 rows"):
+        collect_small(rows, 4)
     assert broadcast_if_small(rows, 4) is rows
     assert "LocalTableScan" in physical_plan(broadcast_if_small(rows, 5))
 
 
+def test_the_nearest_point_is_the_first_of_those_that_tie(spark):
+    points = frame(spark, "x double, y double", [(0.0, 0.0), (4.0, 1.0)])
+    found = points.select("x", nearest_index(["x", "y"], [(5, 0), (-2, 0), (2, 0)]), nearest_index(["x", "y"], []))
+    assert rows_of(found) == [(0.0, 1, None), (4.0, 0, None)]
+
+
 def flatten_json(spark, texts, declared=None):
     variants = frame(spark, "text string", [(text,) for text in texts]).select(F.parse_json("text").alias("v"))
     found = discover_fields(variants, F.col("v"), declared)
