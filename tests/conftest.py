@@ -9,6 +9,7 @@ import pytest
 
 from ridelake.session import build_session
 from tests.odd_rows import ODD_TABLES
+from tests.scrambled_rows import scrambled_tables
 from tests.support import write_landing
 
 
@@ -46,3 +47,9 @@ def generated(data_dir) -> str:
 def handmade(tmp_path_factory) -> str:
     """A landing folder of the awkward rows in :mod:`tests.odd_rows`."""
     return write_landing(tmp_path_factory.mktemp("handmade"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def scrambled(tmp_path_factory) -> str:
+    """A landing folder of random rows from :mod:`tests.scrambled_rows`."""
+    return write_landing(tmp_path_factory.mktemp("scrambled"), **scrambled_tables(seed=1))

@@ -11,11 +11,11 @@ WITH_SQL = {name: query for name, query in all_queries().items() if sql_of(query
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, handmade, generated):
+def comparisons(request, spark, handmade, scrambled, generated):
     """Start the selected comparisons side by side; one small query alone leaves most cores idle."""
 
     def compare(name, tables):
-        landing = handmade if tables == "handmade" else generated
+        landing = {"handmade": handmade, "scrambled": scrambled, "generated": generated}[tables]
         assert_matches_sql(WITH_SQL[name](spark, landing), sql_of(WITH_SQL[name]), landing)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -24,7 +24,7 @@ def comparisons(request, spark, handmade, generated):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["handmade", "generated"])
+@pytest.mark.parametrize("tables", ["handmade", "scrambled", "generated"])
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
