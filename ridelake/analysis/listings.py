@@ -12,7 +12,7 @@ from ridelake.functions.times import hours_between
 from ridelake.operators.attempts import GONE
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import filled, keep_first, keep_last, lookup, union_by_name
-from ridelake.operators.nearest import nearest_index
+from ridelake.operators.nearest import with_nearest
 from ridelake.operators.ordering import with_previous
 from ridelake.operators.places import MAINLAND_CODES, ROUTE, filter_mainland_places
 from ridelake.operators.searches import RUN
@@ -129,16 +129,11 @@ def nearest_prefecture(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 
     listing, end = ("trip_id", "destination"), ("end_latitude", "end_longitude")
     located = snapshots.where(filled(*listing, *end)).select(*listing, *end, *SIGHTING_ORDER)
-    index = nearest_index(["end.x", "end.y", "end.z"], [place.at for place in by_code])
-    return (
-        keep_last(located, listing, SIGHTING_ORDER)
-        .select(*listing, unit_vector(*end).alias("end"))
-        .withColumn("index", index)
-        .withColumn("nearest", F.get(constant_list(by_code, candidates.schema), "index"))
-        .select(
-            *listing,
-            F.col("nearest.dept_num").alias("nearest_dept"),
-            great_circle_km(F.col("nearest.at"), F.col("end")).alias("distance_km"),
-            (F.col("nearest.dept_num") != F.col("destination")).alias("is_misfiled"),
-        )
+    ends = keep_last(located, listing, SIGHTING_ORDER).withColumn("end", unit_vector(*end)).select(*listing, "end.*")
+    nearest = F.get(constant_list(by_code, candidates.schema), "index")
+    return with_nearest(ends, "xyz", [place.at for place in by_code], "index").select(
+        *listing,
+        nearest["dept_num"].alias("nearest_dept"),
+        great_circle_km(nearest["at"], F.struct(*"xyz")).alias("distance_km"),
+        (nearest["dept_num"] != F.col("destination")).alias("is_misfiled"),
     )

@@ -8,17 +8,34 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from ridelake.analysis.pictures import coding_sample, with_pictures
 from ridelake.operators.people import ROLES
 from ridelake.operators.places import ORIGIN_CITIES
 from ridelake.plans import daily, dumps, enrich, search, thumbnails
 from ridelake.queries.catalog import all_queries
 from ridelake.session import build_session
-from ridelake.sources.scans import DUMP_FILES, scan_places, scan_text_files
+from ridelake.sources.pictures import export_pictures
+from ridelake.sources.scans import DUMP_FILES, scan_day_snapshots, scan_places, scan_text_files
 from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
-from ridelake.sources.tables import day_frame, read_table
+from ridelake.sources.tables import day_frame, read_table, stream_table
+from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
+from ridelake.streaming.pictures import LiveManifest, stream_downloads
+from ridelake.streaming.searches import SearchAssembly
+from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots, SnapshotIngest
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job with the landed tables that it follows.
+STREAMS = {
+    "snapshots": (SnapshotIngest, "trip_snapshots"),
+    "latest-snapshots": (LatestSnapshots, "trip_snapshots"),
+    "route-matches": (FirstRouteMatches, "trip_snapshots"),
+    "searches": (SearchAssembly, "search_pages"),
+    "retry-queue": (RetryQueue, "detail_responses"),
+    "fetch-health": (FetchHealth, "detail_responses"),
+    "ride-ratings": (RideRatings, "detail_responses", "rating_pages"),
+}
+
 
 def _plan_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """write each day's search requests from the prefecture file"""
@@ -38,7 +55,8 @@ def _worklist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """second stage: match the worklist to the landed details and save the parsed rides"""
-    outcomes = enrich.reconcile_and_enrich(spark, args.landing, args.output, args.days, args.as_of)
+    snapshots = scan_day_snapshots(spark, args.day_files, args.days) if args.day_files else None
+    outcomes = enrich.reconcile_and_enrich(spark, args.landing, args.output, args.days, args.as_of, snapshots)
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
 
@@ -57,6 +75,38 @@ def _thumbnails(spark: SparkSession, args: argparse.Namespace) -> None:
     states.groupBy("state").count().orderBy("state").show()
 
 
+def _export_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write the stored pictures out as files"""
+    export_pictures(thumbnails.ThumbnailStore(spark, args.store).pictures.read("content"), args.output)
+
+
+def _coding_sample(spark: SparkSession, args: argparse.Namespace) -> None:
+    """draw stored pictures per role for coding by hand, and write them out as files with a list"""
+    files = read_table(spark, args.landing, "asset_files")
+    drawn = coding_sample(read_table(spark, args.landing, "parsed_trips"), files, args.size, args.seed)
+    export_pictures(with_pictures(sink_table(drawn, f"{args.output}/sample"), files), f"{args.output}/pictures")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep a table current as files land"""
+    job, *inputs = STREAMS[args.job]
+    streams = [stream_table(spark, args.landing, name, args.files_per_batch) for name in inputs]
+    job(spark, args.output).start(*streams, every=args.every).awaitTermination()
+
+
+def _stream_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep the picture store and the manifest current as downloads and parsed rides land"""
+    store = thumbnails.ThumbnailStore(spark, args.store)
+    downloads = stream_downloads(stream_table(spark, args.landing, "asset_responses"), store, args.every)
+    if not args.every:
+        downloads.awaitTermination()
+        spark.streams.resetTerminated()
+    parsed = stream_table(spark, args.landing, "parsed_trips")
+    manifest = LiveManifest(spark, args.output)
+    manifest.start(parsed, store.pictures.inventory, store.blacklist_path, args.roles, args.every)
+    spark.streams.awaitAnyTermination()
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """run all stages, from search pages to the picture manifest"""
     counts = daily.run_days(spark, args.landing, args.output, args.days, args.as_of, args.roles)
@@ -104,15 +154,25 @@ def build_parser() -> argparse.ArgumentParser:
         "--horizon-days": {"type": int, "default": 0, "help": "also list trips leaving this many days later"},
         "--roles": {"nargs": "+", "choices": ROLES, "default": ROLES, "help": "whose pictures are wanted"},
         "--adopt": {"action": "store_true", "help": "first take over the landed pictures and blacklist"},
+        "--day-files": {"metavar": "FOLDER", "help": "read snapshots from <date>_trips_<run>.csv files instead"},
+        "--size": {"type": int, "default": 100, "help": "people per role; default %(default)s"},
+        "--seed": {"type": int, "default": 42, "help": "default %(default)s"},
+        "job": {"choices": STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
+        "--every": {"help": "keep running with this interval, as in '5 minutes'; else stop once caught up"},
+        "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result here"},
     }
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "plan-requests": (_plan_requests, ["days", "--places", "--output", "--origins", "--currency"]),
         "snapshots": (_snapshots, ["--landing", "--output", "--days", "--origins"]),
         "worklist": (_worklist, ["--landing", "--output", "--days", "--horizon-days"]),
-        "enrich": (_enrich, ["--landing", "--output", "--days", "--as-of"]),
+        "enrich": (_enrich, ["--landing", "--output", "--days", "--as-of", "--day-files"]),
         "parse-dumps": (_parse_dumps, ["--dumps", "--output"]),
         "thumbnails": (_thumbnails, ["--landing", "--parsed", "--store", "--roles", "--adopt"]),
+        "export-pictures": (_export_pictures, ["--store", "--output"]),
+        "coding-sample": (_coding_sample, ["--landing", "--output", "--size", "--seed"]),
+        "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch"]),
+        "stream-pictures": (_stream_pictures, ["--landing", "--store", "--output", "--roles", "--every"]),
         "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles"]),
         "query": (_query, ["name", "--landing", "--save"]),
     }

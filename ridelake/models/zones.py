@@ -11,7 +11,7 @@ from ridelake.functions.lists import constant_list
 from ridelake.models.features import as_vector
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import filled
-from ridelake.operators.nearest import nearest_index
+from ridelake.operators.nearest import with_nearest
 from ridelake.schemas import DOUBLE
 from ridelake.scratch import materialize
 
@@ -34,10 +34,10 @@ def pickup_zones(snapshots: DataFrame, max_zones: int = 20, seed: int = 42) -> D
     else:
         learned = _learn_centres(points, point_count, max_zones, seed)
         # A centre can end up with no point of its own; leaving it out keeps the zone numbers free of gaps.
-        in_use = collect_small(points.select(nearest_index(POINT, learned)).distinct(), max_zones)
+        in_use = collect_small(with_nearest(points, POINT, learned, "zone_id").select("zone_id").distinct(), max_zones)
         centres = sorted(learned[index] for (index,) in in_use)
     centre = constant_list(centres, ArrayType(DOUBLE))[F.col("zone_id")]
-    zoned = points.withColumn("zone_id", nearest_index(POINT, centres))
+    zoned = with_nearest(points, POINT, centres, "zone_id")
     return zoned.withColumns({f"centre_{axis}": centre[index] for index, axis in enumerate(POINT)})
 
 

@@ -4,27 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.schemas import INT
 
+def with_nearest(frame: DataFrame, axes: Sequence[str], candidates: Sequence[Sequence[float]], name: str) -> DataFrame:
+    """Add the index of the candidate at the least straight-line distance from each row; the lowest on a tie.
 
-def nearest_index(coordinates: Sequence[Column | str], candidates: Sequence[Sequence[float]]) -> Column:
-    """The index of the candidate at the least straight-line distance from each row; the lowest on a tie.
-
-    Each task compares its rows with all candidates in NumPy. That needs no join, and is many times faster
-    than a list expression, which Spark interprets entry by entry.
+    The candidates become constants of the expression, so no join is needed and no row is repeated.
     """
-    if not candidates:
-        return F.lit(None).cast(INT)
-    candidate_axes = np.array(candidates, dtype=float).T
-
-    def nearest(points: pa.Array) -> pa.Array:
-        axes = (axis.to_numpy(zero_copy_only=False) for axis in points.flatten())
-        squares = sum((axis[:, None] - others) ** 2 for axis, others in zip(axes, candidate_axes, strict=True))
-        return pa.array(squares.argmin(axis=1), pa.int32())
 
-    return F.arrow_udf(nearest, INT)(F.struct(*coordinates))
+    def squared_distance(candidate: Sequence[float]) -> str:
+        gaps = (f"({axis} - double('{value}'))" for axis, value in zip(axes, candidate, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = F.expr(f"array({', '.join(map(squared_distance, candidates))})")
+    # Whole-stage code generation would put all distances into one method, too large for the JVM to compile.
+    # This empty list, built with a lambda, makes Spark generate several small methods instead.
+    nothing = F.filter(F.array(axes[0]), lambda _: F.lit(False))
+    index = F.array_position("_distances", F.array_min("_distances")) - 1
+    measured = frame.withColumn("_distances", F.concat(distances, nothing))
+    return measured.withColumn(name, index.cast("int")).drop("_distances")

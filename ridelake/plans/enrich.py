@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -110,10 +110,16 @@ def reconcile_and_enrich(
     output: str,
     days: Sequence[dt.date] | None = None,
     as_of: AsOf = EVENING_RUN,
+    snapshots: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the stage on the landed snapshots of the given days, or of all. Returns the days' outcomes."""
-    check_tables(spark, landing, "trip_snapshots", "detail_responses", "rating_pages")
-    snapshots = read_table(spark, landing, "trip_snapshots")
+    """Run the stage for the given days, or for all, and return the days' outcomes.
+
+    The snapshots are the landed ones, unless others are passed, such as those of a folder of day files.
+    """
+    check_tables(spark, landing, "detail_responses", "rating_pages")
+    if snapshots is None:
+        check_tables(spark, landing, "trip_snapshots")
+        snapshots = read_table(spark, landing, "trip_snapshots")
     days = distinct_values(snapshots, "poll_date") if days is None else days
     outputs = EnrichOutputs(Location(spark, output), as_of)
     enrich_days(snapshots, landing, outputs, days)
@@ -127,37 +133,43 @@ def enrich_days(
     days: Sequence[dt.date],
     tie_break: Sequence[str] = BY_SEQ,
 ) -> None:
-    """Write these outputs for all unfinished days at once.
+    """Write whichever of these outputs the days lack, for all days at once.
 
     * ``route_matches``: each trip's first sighting per route, as CSV
     * ``detail_dumps``: every attempt for a worklist trip, failures included, as JSON Lines
     * ``parsed``: the flat rides, with their passengers and ratings
     * ``next_round``: the trips that are still to be fetched
-    * ``outcomes``: what became of each worklist trip; written last, it marks a day as finished
+    * ``outcomes``: what became of each worklist trip
     """
-    days = outputs.unfinished("outcomes", days)
+    sightings = snapshots.select(*RUN, *tie_break, "num_id", "trip_id", "start_date_time")
+    worklist = daily_worklist(sightings, tie_break=tie_break).select("poll_date", "num_id", "trip_id")
+    write_together(
+        snapshots.sparkSession,
+        partial(outputs.write, "route_matches", first_route_match(snapshots, tie_break), days, CSV),
+        partial(_write_details, worklist, landing, outputs, days),
+    )
+
+
+def _write_details(worklist: DataFrame, landing: str, outputs: EnrichOutputs, days: Sequence[dt.date]) -> None:
+    names = ("detail_dumps", "parsed", "next_round", "outcomes")
+    days = sorted({day for name in names for day in outputs.unfinished(name, days)})
     if not days:
         return
-    spark = snapshots.sparkSession
-    snapshots = on_days(snapshots, "poll_date", days)
-    sightings = snapshots.select(*RUN, *tie_break, "num_id", "trip_id", "start_date_time")
+    spark = worklist.sparkSession
     responses = on_days(read_table(spark, landing, "detail_responses"), "run_date", days)
     # Rating pages carry no date, but fetch ids grow with time, so their span skips the other days' files.
     rating_pages = read_table(spark, landing, "rating_pages").where(value_range(responses, "fetch_id"))
 
-    def writing(name: str, frame: DataFrame, file_format: FileFormat = PARQUET) -> Callable[[], None]:
-        return partial(outputs.write, name, frame.withColumnRenamed("run_date", "poll_date"), days, file_format)
-
     with scratch_tables(spark) as save:
-        worklist = save(daily_worklist(sightings, tie_break=tie_break).select("poll_date", "num_id", "trip_id"))
+        worklist = save(on_days(worklist, "poll_date", days))
         attempts = save(detail_attempts(asked_for(responses, worklist), rating_pages))
         outcomes = worklist_outcomes(worklist, attempts)
         still_open = outcomes.where(F.col("outcome").isin("unfetched", "pending"))
+        by_poll_date = {"run_date": "poll_date"}
         write_together(
             spark,
-            writing("route_matches", first_route_match(snapshots, tie_break), CSV),
-            writing("detail_dumps", attempts, JSON_LINES),
-            writing("parsed", parse_details(attempts)),
-            writing("next_round", still_open.select(*worklist.columns, "attempts", "outcome")),
+            partial(outputs.write, "detail_dumps", attempts.withColumnsRenamed(by_poll_date), days, JSON_LINES),
+            partial(outputs.write, "parsed", parse_details(attempts).withColumnsRenamed(by_poll_date), days),
+            partial(outputs.write, "next_round", still_open.select(*worklist.columns, "attempts", "outcome"), days),
+            partial(outputs.write, "outcomes", outcomes, days),
         )
-        outputs.write("outcomes", outcomes, days)

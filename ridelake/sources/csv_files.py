@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from ridelake.operators.keyed import column, union_by_name
 from ridelake.schemas import TEXT, record
-from ridelake.sources.folders import Location
+from ridelake.sources.folders import Location, map_in_parallel
 from ridelake.sources.formats import FileFormat
 from ridelake.sources.stores import empty_frame
 
@@ -40,8 +40,8 @@ def read_by_header(
     known = {_loosely(name): name for name in declared.names}
     known.update({_loosely(alias): name for alias, name in (aliases or {}).items()})
     groups = defaultdict(list)
-    for output in outputs:
-        if header := read_header(output, file_format):
+    for output, header in map_in_parallel(lambda output: (output, read_header(output, file_format)), outputs):
+        if header:
             groups[header].append(output.path)
 
     scans = [empty_frame(spark, record(**dict.fromkeys([*declared.names, SOURCE_FILE], TEXT)))]

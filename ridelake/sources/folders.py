@@ -6,13 +6,22 @@ import contextlib
 import copy
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 # The values of a partition's columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
+_PARALLEL_CALLS = 8
+
+
+def map_in_parallel(file_operation: Callable, items: Iterable) -> list:
+    """Do a small file operation for many items, a few at a time, since each mostly waits for an answer."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(file_operation, items))
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system API."""

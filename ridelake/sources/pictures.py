@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -60,17 +61,22 @@ def blacklist_add(people: DataFrame, path: str) -> None:
 
 
 def export_pictures(files: DataFrame, folder: str) -> None:
-    """Write ``file_name`` and ``content`` out as real files, for people to look at.
+    """Write ``file_name`` and ``content`` out as real files, leaving any that the folder already has.
 
-    The tasks write them, so ``folder`` is an absolute path or URI that every executor can reach.
+    The tasks write them, so ``folder`` is an absolute path or URI that every executor can reach. A file gets
+    its name only once it is whole.
     """
 
     def write(rows: Iterator[Row]) -> None:
         system, base = fs.FileSystem.from_uri(folder)
         system.create_dir(base)
+        unfinished = f"{base}/_staging-{uuid.uuid4().hex}"
         for name, content in rows:
             # Names come from the data. Quoting keeps one with a slash inside the folder.
-            with system.open_output_stream(f"{base}/{quote(name, safe='')}", compression=None) as stream:
-                stream.write(content)
+            target = f"{base}/{quote(name, safe='')}"
+            if system.get_file_info(target).type == fs.FileType.NotFound:
+                with system.open_output_stream(unfinished) as stream:
+                    stream.write(content)
+                system.move(unfinished, target)
 
     files.select("file_name", "content").foreachPartition(write)

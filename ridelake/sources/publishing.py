@@ -13,13 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.sources.folders import Location, Partition
+from ridelake.sources.folders import Location, Partition, map_in_parallel
 from ridelake.sources.formats import PARQUET, FileFormat
 
 NOTE_FILE = "_NOTE"
 
-_PARALLEL_MOVES = 8
-
 
 def publish(
     frame: DataFrame,
@@ -61,9 +59,8 @@ def publish(
         file_format.writer(frame).partitionBy(list(partition_by)).save(stage.path)
         written = stage.partitions(partition_by) if partition_by else [()]
         partitions = sorted({*written, *(tuple(map(str, values)) for values in expected)})
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            moved = dict(zip(partitions, pool.map(move, partitions), strict=True))
-    return {partition: folder for partition, folder in moved.items() if folder}
+        folders = map_in_parallel(move, partitions)
+    return {partition: folder for partition, folder in zip(partitions, folders, strict=True) if folder}
 
 
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:

@@ -51,7 +51,8 @@ def scan_places(spark: SparkSession, path: str) -> DataFrame:
 def scan_day_snapshots(spark: SparkSession, folder: str, days: Iterable[dt.date] | None = None) -> DataFrame:
     """Read the snapshots ``<date>_trips_<run>.csv`` of the given days, or of all days, from a folder.
 
-    The day and the run come from the name, and each file's columns from its own header.
+    The day and the run come from the name, and each file's columns from its own header. Rows without a
+    ``seq`` get one from their content, so that ties between them are broken the same way every time.
     """
     wanted = None if days is None else set(map(str, days))
 
@@ -69,7 +70,7 @@ def scan_day_snapshots(spark: SparkSession, folder: str, days: Iterable[dt.date]
         "poll_date": from_name(1).try_cast("date"),
         "day_counter": F.coalesce(from_name(2).try_cast("int"), "day_counter"),
     }
-    return rows.withColumns(run).drop(SOURCE_FILE)
+    return rows.withColumns(run).drop(SOURCE_FILE).withColumn("seq", F.coalesce("seq", F.xxhash64("*")))
 
 
 def scan_snapshots(spark: SparkSession, path: str, days: Iterable[dt.date] | None = None) -> DataFrame:

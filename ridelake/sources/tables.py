@@ -39,7 +39,8 @@ def check_tables(spark: SparkSession, root: str, *names: str) -> None:
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a landed table as a stream that sees each of its files once."""
-    reader = spark.readStream.schema(TABLES[name])
+    # By default Spark would pass over a file that is moved in with a date more than a week old.
+    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream needs a folder or a pattern, so a single file is given as a pattern that matches only it.
@@ -49,7 +50,10 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 def on_days(frame: DataFrame, day_column: str, days: Iterable[dt.date] | None) -> DataFrame:
     """Keep the given days, or all days for ``None``. The filter reaches the scan."""
-    return frame if days is None else frame.where(F.col(day_column).isin(list(days)))
+    if days is None:
+        return frame
+    listed = ", ".join(f"DATE '{day:%Y-%m-%d}'" for day in days)
+    return frame.where(f"{day_column} IN ({listed})" if listed else "false")
 
 
 def day_frame(spark: SparkSession, days: Iterable[dt.date], name: str) -> DataFrame:

@@ -26,7 +26,8 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,6 +7,8 @@ import pytest
 
 from ridelake.cli import build_parser, main
 from ridelake.sources.scans import scan_parsed_trips
+from ridelake.streaming.details import RetryQueue
+from ridelake.streaming.pictures import LiveManifest
 from tests.rows import DAY, NEXT_DAY, at, dumped
 from tests.support import rows_of, values_of
 
@@ -46,3 +48,28 @@ def test_dump_files_are_parsed_and_their_people_synced(spark, handmade, tmp_path
 def test_a_query_can_be_saved(spark, handmade, tmp_path):
     main(["query", "gender_mix", "--landing", handmade, "--save", str(tmp_path)])
     assert "share" in spark.read.parquet(str(tmp_path)).columns
+
+
+def test_day_files_can_stand_in_for_the_landed_snapshots(spark, handmade, tmp_path, capsys):
+    (tmp_path / "csv").mkdir()
+    lines = [",DeptNum,trip_id,num_id,start.date_time", f"0,75,3-a-b,3.0,{DAY}T18:00:00", "1,75,,,"]
+    (tmp_path / "csv" / f"{DAY}_trips_0.csv").write_text("\n".join(lines))
+    main(["enrich", "--landing", handmade, "--day-files", str(tmp_path / "csv"), "--output", str(tmp_path / "out")])
+    assert "|deleted|    1|" in capsys.readouterr().out
+
+
+def test_streams_catch_up_and_the_store_can_be_exported(spark, handmade, tmp_path):
+    queue, store, manifest, files = (str(tmp_path / name) for name in ("queue", "store", "manifest", "files"))
+    main(["stream", "retry-queue", "--landing", handmade, "--output", queue])
+    assert "10-a-b" in values_of(RetryQueue(spark, queue).table.read(), "trip_id")
+
+    main(["stream-pictures", "--landing", handmade, "--store", store, "--output", manifest])
+    wanted = set(values_of(LiveManifest(spark, manifest).table.read(), "person_id"))
+    assert wanted & {"d1", "refused", "waiting"} == {"waiting"}
+    main(["export-pictures", "--store", store, "--output", files])
+    assert (tmp_path / "files" / "d1.jpeg").read_bytes() == b"newer"
+
+
+def test_a_coding_sample_is_written_as_files(spark, handmade, tmp_path):
+    main(["coding-sample", "--landing", handmade, "--output", str(tmp_path)])
+    assert sorted(path.name for path in (tmp_path / "pictures").iterdir()) == ["d2.jpeg", "p1.jpeg", "r2.jpeg"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import drop_copies, keep_first, keep_last, lookup, union_by_name, value_spread
-from ridelake.operators.nearest import nearest_index
+from ridelake.operators.nearest import with_nearest
 from ridelake.operators.nested import flatten_struct, select_by_prefix
 from ridelake.operators.ordering import number_rows, with_position, with_previous
 from ridelake.schemas import MONEY, SchemaError, record
@@ -99,8 +99,8 @@ def test_a_frame_that_is_not_small_is_never_cut_short(spark):
 
 def test_the_nearest_point_is_the_first_of_those_that_tie(spark):
     points = frame(spark, "x double, y double", [(0.0, 0.0), (4.0, 1.0)])
-    found = points.select("x", nearest_index(["x", "y"], [(5, 0), (-2, 0), (2, 0)]), nearest_index(["x", "y"], []))
-    assert rows_of(found) == [(0.0, 1, None), (4.0, 0, None)]
+    found = with_nearest(with_nearest(points, "xy", [(5, 0), (-2, 0), (2, 0)], "some"), "xy", [], "none")
+    assert rows_of(found, "x", "some", "none") == [(0.0, 1, None), (4.0, 0, None)]
 
 
 def flatten_json(spark, texts, declared=None):

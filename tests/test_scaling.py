@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridelake.operators import snapshots
 from ridelake.operators.keyed import drop_copies
 from ridelake.operators.logs import response_log_entries
+from ridelake.operators.ordering import with_position
 from ridelake.queries import market, people, search
+from ridelake.sources.sinks import sink_table
 from ridelake.sources.tables import on_days, read_table
 from tests.rows import DAY
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, rows_of, settings
 
 # Thresholds under which a few megabytes are planned like a table that is far too large to broadcast.
 AS_IF_LARGE = {
@@ -75,3 +78,15 @@ def test_only_the_needed_nested_fields_are_read(spark, generated):
 )
 def test_places_need_neither_a_nested_loop_nor_python(spark, generated, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", physical_plan(query(spark, generated)))
+
+
+def test_tasks_that_fail_half_way_neither_lose_nor_double_rows(spark, tmp_path):
+    def fail_on_the_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(200, numPartitions=3).withColumn("day", F.col("id") % 2)
+    flaky = rows.mapInArrow(fail_on_the_first_try, rows.schema)
+    assert rows_of(sink_table(flaky, str(tmp_path))) == rows_of(rows)
+    assert sorted(rows_of(with_position(flaky, ["id"]), "id", "position")) == [(n, n) for n in range(200)]
