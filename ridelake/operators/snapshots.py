@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.keyed import drop_copies, keep_first, keep_last, lookup
+from ridelake.operators.keyed import drop_copies, filled, keep_first, keep_last, lookup
 from ridelake.operators.ordering import number_rows
 from ridelake.operators.places import ROUTE
 from ridelake.operators.searches import RUN
@@ -130,30 +130,29 @@ def quality_report(snapshots: DataFrame) -> DataFrame:
 
 
 def master_rows(snapshots: DataFrame) -> DataFrame:
-    """Each distinct sighting of an identified trip as a master row of its own."""
-    identified = drop_null_trips(snapshots).where(F.col("num_id").isNotNull())
-    state = ("trip_id", "start_date_time", "price_amount")
-    sightings = identified.select("num_id", *SIGHTING_ORDER, *state).distinct()
-    return sightings.select(
+    """One row per identified trip: its first and last run, its last state, and its number of sightings."""
+    sightings = snapshots.where(filled("trip_id", "num_id")).select(
         "num_id",
         F.col("poll_date").alias("first_date"),
         F.col("day_counter").alias("first_run"),
         F.col("poll_date").alias("last_date"),
         F.col("day_counter").alias("last_run"),
         F.col("seq").alias("last_seq"),
-        *state,
-        F.lit(1).cast("long").alias("sightings"),
+        "trip_id",
+        "start_date_time",
+        "price_amount",
     )
+    # Only the count minds copies, so only two numbers per row have to be shuffled to find them.
+    counts = sightings.groupBy("num_id").agg(F.count_distinct("last_seq").alias("sightings"))
+    return _first_to_last(sightings).join(counts, "num_id")
 
 
 def fold_master_rows(rows: DataFrame) -> DataFrame:
-    """Combine master rows that cover different sightings into one row per trip."""
+    """Combine master rows that cover different days into one row per trip."""
+    return _first_to_last(rows, sightings=F.sum("sightings"))
+
+
+def _first_to_last(rows: DataFrame, **totals: Column) -> DataFrame:
     first = F.min(F.struct("first_date", "first_run"))
-    return keep_last(
-        rows,
-        ["num_id"],
-        ["last_date", "last_run", "last_seq"],
-        first_date=first["first_date"],
-        first_run=first["first_run"],
-        sightings=F.sum("sightings"),
-    )
+    order = ["last_date", "last_run", "last_seq"]
+    return keep_last(rows, ["num_id"], order, first_date=first["first_date"], first_run=first["first_run"], **totals)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.paths import base_name, file_date
 from ridelake.operators.assets import asset_inventory, asset_manifest
-from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import union_by_name
 from ridelake.operators.people import ROLES, check_roles
 from ridelake.operators.trips import SNAPSHOT_ROW
-from ridelake.plans.enrich import OUTCOMES, EnrichOutputs, enrich_days
+from ridelake.plans.enrich import OUTCOMES, enrich_days
+from ridelake.plans.outputs import DayOutputs
 from ridelake.plans.search import write_snapshots
 from ridelake.schemas import DATE, TEXT, record
 from ridelake.sources.folders import Location
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips, scan_snapshots
 from ridelake.sources.sinks import EVENING_RUN, AsOf
-from ridelake.sources.tables import check_tables, day_frame, read_table, table_path
+from ridelake.sources.tables import check_tables, day_frame, landed_days, read_table, table_path
 
 
 def run_days(
@@ -31,7 +31,7 @@ def run_days(
     as_of: AsOf = EVENING_RUN,
     roles: Sequence[str] = ROLES,
 ) -> DataFrame:
-    """Run every stage for the given days, or for all landed ones. Returns one row of counts per day.
+    """Run every stage for the landed days, all or those among ``days``. Returns one row of counts per day.
 
     Each stage handles all its days together and reads only what the stage before has published. After a
     stop, call it again with the same arguments: finished outputs are skipped and the rest is redone.
@@ -39,12 +39,11 @@ def run_days(
     roles = check_roles(roles)
     check_tables(spark, landing, "detail_responses", "rating_pages", "asset_files")
     blacklist = scan_blacklist(spark, table_path(landing, "blacklist"))
-    outputs = EnrichOutputs(Location(spark, output), as_of)
+    outputs = DayOutputs(Location(spark, output), as_of)
 
     snapshot_path = (outputs.root / "snapshots").path
     write_snapshots(spark, landing, snapshot_path, days)
-    if days is None:
-        days = distinct_values(read_table(spark, landing, "search_pages"), "poll_date")
+    days = landed_days(read_table(spark, landing, "search_pages"), days)
     snapshots = scan_snapshots(spark, snapshot_path, days)
 
     enrich_days(snapshots, landing, outputs, days, tie_break=SNAPSHOT_ROW)
@@ -59,7 +58,7 @@ def run_days(
     return _day_counts(snapshots, outputs, days)
 
 
-def _day_counts(snapshots: DataFrame, outputs: EnrichOutputs, days: Sequence[dt.date]) -> DataFrame:
+def _day_counts(snapshots: DataFrame, outputs: DayOutputs, days: Sequence[dt.date]) -> DataFrame:
     outcomes = outputs.read("outcomes", days, OUTCOMES)
     counted = {
         "snapshot_rows": snapshots,

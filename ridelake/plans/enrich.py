@@ -4,25 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ridelake.operators.bounded import distinct_values, value_range
+from ridelake.operators.bounded import value_range
 from ridelake.operators.rides import asked_for, detail_attempts, parse_details, worklist_outcomes
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import BY_SEQ, daily_worklist, first_route_match
+from ridelake.plans.outputs import DayOutputs
 from ridelake.schemas import DATE, LONG, TEXT, record
 from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
-from ridelake.sources.formats import CSV, JSON_LINES, PARQUET, FileFormat
-from ridelake.sources.publishing import publish, write_together
-from ridelake.sources.sinks import EVENING_RUN, AsOf, parsed_output_name, sink_table
-from ridelake.sources.stores import empty_frame
-from ridelake.sources.tables import check_tables, on_days, read_table
+from ridelake.sources.formats import CSV, JSON_LINES
+from ridelake.sources.publishing import write_together
+from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
+from ridelake.sources.tables import check_tables, landed_days, on_days, read_table
 
 WORKLIST_COLUMNS = (
     "poll_date",
@@ -58,52 +56,6 @@ def write_worklist(
     return sink_table(worklist, output, partition_by="poll_date", partitions=days or ())
 
 
-@dataclass(frozen=True)
-class EnrichOutputs:
-    """Where one pass over the days leaves its results.
-
-    Every output is filed by day and by the hour of ``as_of``. A restart with the same ``as_of`` completes
-    what is missing, while a later pass adds outputs of its own.
-    """
-
-    root: Location
-    as_of: AsOf = EVENING_RUN
-
-    def folder(self, name: str, day: dt.date) -> Location:
-        """The folder of one output and day."""
-        run_day = self.as_of if isinstance(self.as_of, dt.datetime) else day
-        run_hour = f"{run_day:%Y%m%d}_{self.as_of:%H}"
-        if name == "parsed":
-            return self.root / name / parsed_output_name(day, run_hour)
-        return self.root / name / f"poll_date={day}/run_hour={run_hour}"
-
-    def unfinished(self, name: str, days: Sequence[dt.date]) -> list[dt.date]:
-        """The days for which an output is still missing."""
-        return [day for day in days if not self.folder(name, day).exists()]
-
-    def write(
-        self, name: str, frame: DataFrame, days: Sequence[dt.date], file_format: FileFormat = PARQUET
-    ) -> None:
-        """Write an output for those of the days that lack it, even if a day has no rows."""
-        if missing := self.unfinished(name, days):
-            publish(
-                on_days(frame, "poll_date", missing),
-                self.root / name,
-                ["poll_date"],
-                file_format,
-                target=lambda day: self.folder(name, dt.date.fromisoformat(*day)),
-                expected=[[day] for day in missing],
-            )
-
-    def read(self, name: str, days: Sequence[dt.date], schema: StructType) -> DataFrame:
-        """Read a Parquet output of this pass."""
-        spark = self.root.spark
-        if not days:
-            return empty_frame(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", (self.root / name).path)
-        return reader.parquet(*(self.folder(name, day).path for day in days)).select(*schema.names)
-
-
 def reconcile_and_enrich(
     spark: SparkSession,
     landing: str,
@@ -112,7 +64,7 @@ def reconcile_and_enrich(
     as_of: AsOf = EVENING_RUN,
     snapshots: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the stage for the given days, or for all, and return the days' outcomes.
+    """Run the stage for the polled days, all or those among ``days``, and return their outcomes.
 
     The snapshots are the landed ones, unless others are passed, such as those of a folder of day files.
     """
@@ -120,8 +72,8 @@ def reconcile_and_enrich(
     if snapshots is None:
         check_tables(spark, landing, "trip_snapshots")
         snapshots = read_table(spark, landing, "trip_snapshots")
-    days = distinct_values(snapshots, "poll_date") if days is None else days
-    outputs = EnrichOutputs(Location(spark, output), as_of)
+    days = landed_days(snapshots, days)
+    outputs = DayOutputs(Location(spark, output), as_of)
     enrich_days(snapshots, landing, outputs, days)
     return outputs.read("outcomes", days, OUTCOMES)
 
@@ -129,7 +81,7 @@ def reconcile_and_enrich(
 def enrich_days(
     snapshots: DataFrame,
     landing: str,
-    outputs: EnrichOutputs,
+    outputs: DayOutputs,
     days: Sequence[dt.date],
     tie_break: Sequence[str] = BY_SEQ,
 ) -> None:
@@ -150,7 +102,7 @@ def enrich_days(
     )
 
 
-def _write_details(worklist: DataFrame, landing: str, outputs: EnrichOutputs, days: Sequence[dt.date]) -> None:
+def _write_details(worklist: DataFrame, landing: str, outputs: DayOutputs, days: Sequence[dt.date]) -> None:
     names = ("detail_dumps", "parsed", "next_round", "outcomes")
     days = sorted({day for name in names for day in outputs.unfinished(name, days)})
     if not days:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.functions.lists import constant_list
+from ridelake.operators.bounded import distinct_values
 from ridelake.schemas import DATE, TABLES, record, require_schema
 from ridelake.sources.folders import Location
 
@@ -56,6 +57,11 @@ def on_days(frame: DataFrame, day_column: str, days: Iterable[dt.date] | None) -
     return frame.where(f"{day_column} IN ({listed})" if listed else "false")
 
 
+def landed_days(frame: DataFrame, days: Iterable[dt.date] | None) -> list[dt.date]:
+    """The poll days with rows, among ``days`` if given. A job must not file a day as done before it lands."""
+    return distinct_values(on_days(frame, "poll_date", days), "poll_date")
+
+
 def day_frame(spark: SparkSession, days: Iterable[dt.date], name: str) -> DataFrame:
     """The given days as a frame with one date column."""
     return spark.range(1, numPartitions=1).select(F.explode(constant_list(days, DATE)).alias(name))

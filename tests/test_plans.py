@@ -83,6 +83,13 @@ def test_a_daily_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, han
     assert files_under(tmp_path) == finished
 
 
+def test_a_day_that_has_not_landed_is_not_filed_as_done(spark, handmade, tmp_path):
+    future = [dt.date(2030, 1, 1)]
+    assert daily.run_days(spark, handmade, str(tmp_path), future).collect() == []
+    assert enrich.reconcile_and_enrich(spark, handmade, str(tmp_path), future).collect() == []
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_daily_run_checks_its_inputs_before_writing(spark, tmp_path):
     for name in ("places", "search_pages", "detail_responses", "asset_files"):
         land(tmp_path, name, [])
