@@ -82,11 +82,11 @@ def rider_networks(parsed: DataFrame) -> DataFrame:
     return connected_components(links).toDF("person_id", "network_id", "network_size")
 
 
-def review_standing(parsed: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def review_standing(parsed: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank over who reviewed whom, so that a review by a well-reviewed person counts more."""
     reviews = parsed.select(F.explode("ratings.sender_uuid").alias("source"), F.col("driver_id").alias("target"))
     edges = reviews.where(F.col("source") != F.col("target")).distinct()
-    return page_rank(edges, rounds, damping).toDF("person_id", "reviewers", "score")
+    return page_rank(edges, steps, damping).toDF("person_id", "reviewers", "score")
 
 
 def people_growth(parsed: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def stale_thumbnails(parsed: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def audit_pictures(files: DataFrame) -> DataFrame:
-    """Judge each picture by its first and last bytes, and count the ``copies`` of its content.
+    """Check each picture by its first and last bytes, and count the ``copies`` of its content.
 
     The bytes are read once and never shuffled; equal contents are found by their SHA-256 digests.
     """
@@ -71,10 +71,10 @@ def audit_pictures(files: DataFrame) -> DataFrame:
         .when(~F.endswith(content, F.lit(JPEG_END)), "cut_off")
         .otherwise("whole")
     )
-    digest = F.unhex(F.sha2(content, 256))
-    judged = materialize(regular_pictures(files).select("person_id", verdict.alias("verdict"), digest.alias("digest")))
-    shared = judged.groupBy("digest").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return lookup(judged, shared, ["digest"], "left").fillna({"copies": 1}).drop("digest")
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    assessed = materialize(regular_pictures(files).select("person_id", verdict.alias("verdict"), digest))
+    shared = assessed.groupBy("digest").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return lookup(assessed, shared, ["digest"], "left").fillna({"copies": 1}).drop("digest")
 
 
 def coding_sample(parsed: DataFrame, files: DataFrame, size: int = 100, seed: int = 42) -> DataFrame:

@@ -46,5 +46,5 @@ def coerce_code(code: Column | str) -> Column:
 
 def stated_gender(gender: Column | str) -> Column:
     """``M`` or ``F`` whatever the case and surrounding spaces; ``unknown`` for anything else."""
-    tidy = F.upper(F.trim(gender))
+    tidy = F.translate(F.trim(gender), "mf", "MF")
     return F.when(tidy.isin("M", "F"), tidy).otherwise("unknown")

@@ -18,7 +18,7 @@ def follow_cursors(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN_ROW) -
     that nothing leads to, and a page ``is_dangling`` if its cursor leads nowhere.
 
     A search of ordinary length is walked within one row. Longer ones are never gathered: they get the same
-    answer from rounds of joins.
+    answer from repeated joins.
     """
     links = materialize(decode_pages(pages).select(*PAGE_KEY, "from_cursor", "next_cursor").distinct())
     short, long = split_by_size(links, "search_id", max_pages_in_row)

@@ -1,4 +1,4 @@
-"""Graph algorithms as rounds of joins. Every round is written to the shared folder, so lineage stays short."""
+"""Graph algorithms as repeated joins. Their state is written to the shared folder, so lineage stays short."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
     """Label each ``node`` with its ``component`` (the lowest node in it) and the component's ``size``.
 
     ``links`` are undirected pairs of text ids, ``source`` and ``target``; a node linked to itself may stand
-    alone. Each round merges every node into a randomly ranked neighbour and relabels the links, which
-    shrinks the graph by a constant share, so even a long chain needs only logarithmically many rounds.
+    alone. Each step merges every node into a randomly ranked neighbour and relabels the links, which
+    shrinks the graph by a constant share, so even a long chain needs only logarithmically many steps.
     """
     ends = links.select(F.explode(F.array("source", "target")).alias("node"))
     merges = []
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
 
     members = ends.distinct().withColumn("root", F.col("node"))
     if merges:
-        # Later rounds are smaller, so composing from the last one backwards joins the fewest rows.
+        # Later steps are smaller, so composing from the last one backwards joins the fewest rows.
         roots = merges.pop()
         while merges:
             roots = _follow(merges.pop(), "leader", roots)
@@ -56,9 +56,9 @@ def _follow(frame: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     return lookup(frame, moves, [name], "left").withColumn(name, F.coalesce("_moved_to", name)).drop("_moved_to")
 
 
-def _choose_leaders(links: DataFrame, round_no: int, links_per_chunk: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
     """For each node, the best-ranked node that it reaches within any bounded chunk of the links."""
-    ranks = (F.xxhash64(F.lit(round_no), end).alias(f"{end}_rank") for end in ("source", "target"))
+    ranks = (F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in ("source", "target"))
     offers = links.select("source", "target", *ranks).mapInArrow(
         lambda batches: map(_chunk_leaders, _chunks(batches, links_per_chunk)),
         "node string, leader string, rank long",
@@ -96,17 +96,17 @@ def _chunk_leaders(links: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "leader": nodes.take(leader), "rank": rank[by_rank][leader]})
 
 
-def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each ``node`` with its ``in_degree`` and its ``score`` after a fixed number of rounds.
+def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each ``node`` with its ``in_degree`` and its ``score`` after a fixed number of steps.
 
     ``edges`` are distinct directed pairs of non-null ``source`` and ``target``. Scores start equal and add
     up to 1; a node without outgoing edges shares its score with all nodes.
 
     A score is a floor that all nodes have, plus what arrives over edges. Only those two are iterated, with
-    the floor as one extra node, so the rounds never touch the edges of nodes that nobody points to.
+    the floor as one extra node, so the steps never touch the edges of nodes that nobody points to.
     """
-    if rounds < 1:
-        raise ValueError("rounds must be at least 1")
+    if steps < 1:
+        raise ValueError("steps must be at least 1")
     fan_out = edges.groupBy("source").agg((damping / F.count("*")).alias("weight"))
     weighted = materialize(lookup(edges, fan_out, ["source"]))
     ends = F.array(
@@ -136,13 +136,13 @@ def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
         .union(receivers.select("node", floor, F.col("shared") / count))
         .union(once.select(floor, floor, F.lit(shared / count)))
     )
-    # At the start only the floor holds anything, so the first round needs no join.
+    # At the start only the floor holds anything, so the first step needs no join.
     from_floor = flows.where(F.col("node").isNull())
     held = from_floor.select(F.col("target").alias("node"), (F.col("weight") / count).alias("amount"))
-    for step in range(2, rounds + 1):
+    for step in range(2, steps + 1):
         passed = lookup(flows, held, ["node"]).groupBy(F.col("target").alias("node"))
         held = passed.agg(F.sum(F.col("weight") * F.col("amount")).alias("amount"))
-        if step % _RANK_STEPS_PER_WRITE == 0 or step == rounds:
+        if step % _RANK_STEPS_PER_WRITE == 0 or step == steps:
             held = materialize(held)
 
     final_floor = held.where(F.col("node").isNull()).first()["amount"]
@@ -153,8 +153,8 @@ def page_rank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> Data
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """The lowest ``hops`` of every ``node`` that directed ``edges`` lead to from the ``starts``.
 
-    Each round passes distances along the edges, and lets every edge skip a source that has just one way in.
-    Edges along a chain thus double in length each round, while their number never grows.
+    Each step passes distances along the edges, and lets every edge skip a source that has just one way in.
+    Edges along a chain thus double in length each step, while their number never grows.
     """
     known = materialize(starts.groupBy("node").agg(F.min("hops").alias("hops")))
     edges = edges.withColumn("length", F.lit(1).cast("long"))

@@ -52,9 +52,9 @@ def assemble_rating_pages(pages: DataFrame) -> DataFrame:
 def attach_driver_ratings(attempts: DataFrame, pages: DataFrame) -> DataFrame:
     """Give each distinct attempt ``rating``: the pages that it fetched for its ride's driver, possibly none."""
     sets = usable_rating_sets(pages).select(*RATING_SET, "rating")
-    # Dropping the copies by the join's own keys lets both steps share one shuffle of the rides.
+    # Dropping the copies by the join's own keys leaves both sides partitioned for a merge, with no broadcast.
     distinct = drop_copies(attempts.withColumn("driver_id", F.col("ride.driver.id")), RATING_SET)
-    rated = distinct.join(sets, list(RATING_SET), "left")
+    rated = distinct.join(sets.hint("merge"), list(RATING_SET), "left")
     return rated.select(*attempts.columns, or_empty("rating").alias("rating"))
 
 

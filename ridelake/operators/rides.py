@@ -157,7 +157,7 @@ def worklist_outcomes(worklist: DataFrame, attempts: DataFrame) -> DataFrame:
         .otherwise("parsed")
     )
     is_parsed = F.col("outcome") == "parsed"
-    judged = attempts.withColumn("outcome", outcome).select(
+    assessed = attempts.withColumn("outcome", outcome).select(
         F.col("run_date").alias("poll_date"),
         "trip_id",
         F.when(is_settled(), F.col("fetch_id")).alias("fetch_id"),
@@ -167,5 +167,5 @@ def worklist_outcomes(worklist: DataFrame, attempts: DataFrame) -> DataFrame:
     )
     # Failures have no fetch_id here, so they come before every settled attempt.
     trip = ["poll_date", "trip_id"]
-    decided = keep_last(judged, trip, ["fetch_id"], attempts=F.count("*"))
+    decided = keep_last(assessed, trip, ["fetch_id"], attempts=F.count("*"))
     return lookup(worklist, decided, trip, "left").fillna({"attempts": 0, "outcome": "unfetched"})

@@ -66,7 +66,7 @@ def filter_departure_day(sightings: DataFrame, horizon_days: int = 0) -> DataFra
 def daily_worklist(snapshots: DataFrame, horizon_days: int = 0, tie_break: Sequence[str] = BY_SEQ) -> DataFrame:
     """The trips whose details are to be fetched on each poll day.
 
-    The departure is judged on the latest sighting alone, so a trip that moved to a later day drops out.
+    Only the latest sighting decides the departure, so a trip that moved to a later day drops out.
     """
     return filter_departure_day(latest_snapshot(snapshots, tie_break), horizon_days)
 

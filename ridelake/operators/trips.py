@@ -63,7 +63,8 @@ def build_snapshots(cleaned: DataFrame, pages: DataFrame, trip_type: StructType
     """
     trip_type = trip_type or discover_trip_type(pages, TRIP)
     placed = _place_pages(pages).join(broadcast_if_small(filter_major_cities(cleaned)), "dept_num")
-    bodies = drop_copies(pages.select(*PAGE_KEY, "body"), PAGE_KEY)
+    # JSON compresses so well that Spark, going by file size, might otherwise broadcast the bodies.
+    bodies = drop_copies(pages.select(*PAGE_KEY, "body"), PAGE_KEY).hint("merge")
     # A search without usable trips is represented by its last page, whose body is left unread.
     wanted = bodies.join(placed, list(PAGE_KEY)).withColumn("body", F.when(F.col("has_yield"), F.col("body")))
     trips = explode_trips(decode_pages(wanted, trip_type)).select(
@@ -126,9 +127,8 @@ def _place_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_page_trips(pages: DataFrame) -> DataFrame:
-    """Every trip on every readable page, whatever became of its search, with one column per field found."""
-    trip_type = discover_trip_type(pages)
+def flatten_page_trips(pages: DataFrame, trip_type: StructType) -> DataFrame:
+    """Every trip on every readable page, whatever became of its search, with one column per field of the type."""
     trips = explode_trips(decode_pages(drop_copies(pages, PAGE_KEY), trip_type))
     return flatten_struct(trips.where(F.col("trip").isNotNull()).select(*LISTED_AT, "trip"), "trip")
 

@@ -12,10 +12,11 @@ from ridelake.operators.bounded import collect_small, value_range
 from ridelake.operators.keyed import lookup
 from ridelake.operators.places import ORIGIN_CITIES, build_search_requests, clean_places
 from ridelake.operators.searches import RUN, landed_runs
-from ridelake.operators.trips import build_snapshots
+from ridelake.operators.trips import build_snapshots, discover_trip_type
+from ridelake.schemas import TRIP
 from ridelake.sources.folders import Location
 from ridelake.sources.sinks import sink_snapshots, sink_table
-from ridelake.sources.tables import check_tables, on_days, read_table
+from ridelake.sources.tables import check_tables, on_days, read_table, spread
 
 
 def write_search_requests(
@@ -50,14 +51,12 @@ def write_snapshots(
         return
 
     cleaned = clean_places(read_table(spark, landing, "places"), origin_cities)
+    chosen = pages
     if stored or days is not None:
-        pages = _whole_searches(pages, sorted({run.poll_date for run in missing}))
-    snapshots = build_snapshots(cleaned, pages)
+        # A search is needed whole, even if some of its pages were filed under another day.
+        touched = on_days(pages, "poll_date", {run.poll_date for run in missing}).select("search_id")
+        pages = pages.where(value_range(touched, "search_id"))
+        chosen = lookup(pages, touched.distinct(), ["search_id"], "left_semi")
+    snapshots = build_snapshots(cleaned, chosen, discover_trip_type(spread(pages), TRIP))
     is_missing = F.concat_ws("/", *RUN).isin([f"{day}/{number}" for day, number in missing])
     sink_snapshots(snapshots.where(is_missing), output, missing)
-
-
-def _whole_searches(pages: DataFrame, days: Sequence[dt.date]) -> DataFrame:
-    """All pages of the searches that touch the days, including pages that were filed under another day."""
-    touched = on_days(pages, "poll_date", days).select("search_id")
-    return lookup(pages.where(value_range(touched, "search_id")), touched.distinct(), ["search_id"], "left_semi")

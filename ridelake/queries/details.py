@@ -15,7 +15,7 @@ from ridelake.plans import daily, dumps, enrich, ledgers
 from ridelake.schemas import FLAG, LONG, TEXT, record
 from ridelake.scratch import scratch_path
 from ridelake.sources.sinks import sink_detail_dump, sink_table
-from ridelake.sources.tables import read_table
+from ridelake.sources.tables import read_table, spread
 
 # The fields of the wide ride table that are reported, whether or not any ride has them.
 _DRIFTING_FIELDS = record(
@@ -30,7 +30,7 @@ def _responses(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _dumps(spark: SparkSession, landing: str) -> DataFrame:
-    return read_table(spark, landing, "detail_dumps")
+    return spread(read_table(spark, landing, "detail_dumps"))
 
 
 def _list_lengths() -> dict[str, Column]:

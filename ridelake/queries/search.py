@@ -12,13 +12,13 @@ from ridelake.operators.digests import searches_with_digests
 from ridelake.operators.logs import split_logs, unsaved_trips
 from ridelake.operators.places import clean_places
 from ridelake.operators.searches import RUN, assemble_search_pages, decode_pages, landed_runs, route_results
-from ridelake.operators.trips import field_usage, flatten_page_trips, project_legacy_trip
+from ridelake.operators.trips import discover_trip_type, field_usage, flatten_page_trips, project_legacy_trip
 from ridelake.plans.search import write_search_requests, write_snapshots
 from ridelake.schemas import TEXT, record
 from ridelake.scratch import scratch_path
 from ridelake.sources.scans import scan_snapshots
 from ridelake.sources.sinks import sink_response_log, sink_table
-from ridelake.sources.tables import read_table
+from ridelake.sources.tables import read_table, spread
 
 
 def plan_search_requests(spark: SparkSession, landing: str) -> DataFrame:
@@ -103,7 +103,8 @@ def follow_cursor_chains(spark: SparkSession, landing: str) -> DataFrame:
 
 def flatten_trip_fields(spark: SparkSession, landing: str) -> DataFrame:
     """Flatten all listed trips with whatever fields they have, and report how often each is filled per day."""
-    flat = flatten_page_trips(read_table(spark, landing, "search_pages"))
+    pages = read_table(spark, landing, "search_pages")
+    flat = flatten_page_trips(pages, discover_trip_type(spread(pages)))
     return field_usage(sink_table(flat, scratch_path(spark, "flat-trips")))
 
 
@@ -138,7 +139,7 @@ def append_response_log(spark: SparkSession, landing: str) -> DataFrame:
 
 def split_search_logs(spark: SparkSession, landing: str) -> DataFrame:
     """Split the separator-free logs into records, filing pages, markers and torn ends apart by ``kind``."""
-    records = split_logs(read_table(spark, landing, "search_logs"))
+    records = split_logs(spread(read_table(spark, landing, "search_logs")))
     stored = sink_table(records, scratch_path(spark, "log-records"), partition_by="kind")
     pages = stored.withColumn("body", F.when(F.col("kind") == "page", F.col("body")))
     return decode_pages(pages, record(link=TEXT)).select(
@@ -153,5 +154,6 @@ def split_search_logs(spark: SparkSession, landing: str) -> DataFrame:
 
 def recover_trips_from_logs(spark: SparkSession, landing: str) -> DataFrame:
     """The trips that the response logs hold but that never reached that day's snapshots."""
-    recovered = unsaved_trips(read_table(spark, landing, "search_logs"), read_table(spark, landing, "trip_snapshots"))
+    logs = spread(read_table(spark, landing, "search_logs"))
+    recovered = unsaved_trips(logs, read_table(spark, landing, "trip_snapshots"))
     return sink_table(recovered, scratch_path(spark, "recovered-trips"), partition_by="poll_date")

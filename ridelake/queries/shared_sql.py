@@ -51,6 +51,7 @@ def filled_count(items: str) -> str:
 
 IS_RESULT_FILE = "contains(split_part(file_path, '/', -1), 'trip_results')"
 
+# The names are those of the ten origin cities.
 MAINLAND = f"""
 mainland AS (
     SELECT *, coalesce(commune IN ('Paris', 'Marseille', 'Lyon', 'Toulouse', 'Nice', 'Rennes', 'Lille',

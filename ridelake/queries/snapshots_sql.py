@@ -40,7 +40,7 @@ FROM snapshots WHERE trip_id IS NOT NULL
 """
 
 SNAPSHOT_QUALITY_REPORT_SQL = """
-WITH judged AS (
+WITH marked AS (
     SELECT poll_date, day_counter, copies, link IS NULL AND trip_id IS NULL AS is_blank,
            NOT is_blank AND trip_id IS NULL AS lacks_id,
            trip_id IS NOT NULL AND num_id IS NULL AS lacks_number,
@@ -54,7 +54,7 @@ SELECT poll_date, day_counter, count(*) AS row_count, sum(copies - 1)::BIGINT AS
        count(*) FILTER (lacks_number) AS no_num_id, count(*) FILTER (is_mistimed) AS bad_times,
        count(*) FILTER (is_mispriced) AS bad_price,
        count(*) FILTER (lacks_id OR lacks_number OR is_mistimed OR is_mispriced) AS faulty
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL
 """
 
 MERGE_TRIP_MASTER_SQL = f"""

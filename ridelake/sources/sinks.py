@@ -37,19 +37,21 @@ def sink_table(
 
 def sink_response_log(pages: DataFrame, path: str) -> DataFrame:
     """Append the pages not logged yet to their day's JSON Lines log, and read the log back."""
-    return _append_json(response_log_entries(pages), path, "poll_date", PAGE_KEY)
+    entries = response_log_entries(pages)
+    log = _json_log(entries, path, "poll_date", PAGE_KEY)
+    log.append(entries)
+    return log.read()
 
 
 def sink_detail_dump(attempts: DataFrame, path: str) -> DataFrame:
-    """Save the attempts not dumped yet as a further JSON Lines dump of their day, and read all back."""
-    return _append_json(attempts, path, "run_date", ["fetch_id"])
+    """Save the distinct attempts not dumped yet as a further JSON Lines dump of their day; read all back."""
+    dumps = _json_log(attempts, path, "run_date", ["fetch_id"])
+    dumps.append(attempts, may_repeat=False)
+    return dumps.read()
 
 
-def _append_json(rows: DataFrame, path: str, day_column: str, keys: Sequence[str]) -> DataFrame:
-    spark = rows.sparkSession
-    log = AppendLog(spark, path, rows.schema, partition_by=day_column, file_format=JSON_LINES, keys=keys)
-    log.append(rows)
-    return log.read()
+def _json_log(like: DataFrame, path: str, day_column: str, keys: Sequence[str]) -> AppendLog:
+    return AppendLog(like.sparkSession, path, like.schema, partition_by=day_column, file_format=JSON_LINES, keys=keys)
 
 
 def sink_snapshots(

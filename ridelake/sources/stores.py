@@ -133,9 +133,9 @@ class AppendLog(_NumberedFolders):
             paths = [folder.path for folder in folders if folder.exists()]
         return self._load(paths)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, may_repeat: bool = True) -> None:
         """Add the rows whose keys are new. Only the partitions or the key span that they touch is read."""
-        new_rows = drop_copies(rows, self.keys)
+        new_rows = drop_copies(rows, self.keys) if may_repeat else rows
         if self.exists():
             if self.partition_by:
                 nearby = self.read(distinct_values(rows, self.partition_by))

@@ -49,6 +49,15 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.parquet(table_path(root, f"{{{name}}}" if is_file else name))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if its files would leave most of them idle; a large scan is left alone.
+
+    Worth it before parsing JSON, which compresses so well that a small file holds a lot of work.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def on_days(frame: DataFrame, day_column: str, days: Iterable[dt.date] | None) -> DataFrame:
     """Keep the given days, or all days for ``None``. The filter reaches the scan."""
     if days is None:

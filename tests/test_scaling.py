@@ -10,7 +10,11 @@ from ridelake.operators import snapshots
 from ridelake.operators.keyed import drop_copies
 from ridelake.operators.logs import response_log_entries
 from ridelake.operators.ordering import with_position
+from ridelake.operators.places import clean_places
+from ridelake.operators.rides import detail_attempts
+from ridelake.operators.trips import build_snapshots
 from ridelake.queries import market, people, search
+from ridelake.schemas import TRIP
 from ridelake.sources.sinks import sink_table
 from ridelake.sources.tables import on_days, read_table
 from tests.rows import DAY
@@ -65,6 +69,15 @@ def test_filters_on_a_body_do_not_parse_it_again(spark, generated):
     assert physical_plan(entries).count("from_json(") == 1
 
 
+def test_page_bodies_and_ratings_are_not_broadcast_however_small_their_files(spark, generated):
+    places, pages, responses, ratings = (
+        read_table(spark, generated, name) for name in ("places", "search_pages", "detail_responses", "rating_pages")
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert "SortMergeJoin [search_id" in physical_plan(build_snapshots(clean_places(places), pages, TRIP))
+        assert "Broadcast" not in physical_plan(detail_attempts(responses, ratings))
+
+
 def test_only_the_needed_nested_fields_are_read(spark, generated):
     plan = physical_plan(people.approx_people_growth(spark, generated))
     assert "ratings:array<struct<sender_uuid:string>>" in plan

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.assets import downloaded_files
+from ridelake.operators.rides import detail_attempts
 from ridelake.schemas import TRIP_SNAPSHOTS, SchemaError
 from ridelake.scratch import SHARED_FOLDER_SETTING, scratch_path
 from ridelake.sources import scans, sinks
@@ -28,6 +29,7 @@ from tests.rows import (
     parsed_ride,
     person,
     picture_file,
+    response,
     sighting,
 )
 from tests.support import files_under, frame, rows_of, stop_before_publishing, values_of
@@ -151,6 +153,20 @@ def test_logging_a_run_again_changes_nothing(spark, tmp_path):
     assert before.items() <= files_under(tmp_path).items()
 
 
+def test_a_stopped_dump_keeps_what_it_saved_and_a_later_one_adds_to_it(spark, tmp_path):
+    def dump(*responses):
+        attempts = detail_attempts(frame(spark, "detail_responses", list(responses)), frame(spark, "rating_pages", []))
+        return sinks.sink_detail_dump(attempts, str(tmp_path))
+
+    landed = [response(1, "1-a"), response(1, "1-a"), response(2, "2-a", 500, run_date=NEXT_DAY)]
+    with stop_before_publishing(f"run_date={NEXT_DAY}"):
+        dump(*landed)
+    saved = files_under(tmp_path)
+    assert saved
+    assert values_of(dump(*landed, response(3, "3-a")), "fetch_id") == [1, 2, 3]
+    assert saved.items() < files_under(tmp_path).items()
+
+
 def test_parsed_outputs_are_numbered_and_typed_even_when_empty(spark, tmp_path):
     parsed = frame(spark, "parsed_trips", [parsed_ride(1, "7-a", passengers=[person("p1"), None])])
     rides = parsed.drop("file_path").withColumn("run_date", F.lit(DAY))
