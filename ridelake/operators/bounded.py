@@ -23,10 +23,16 @@ def distinct_values(frame: DataFrame, name: str) -> list:
     return sorted(row[0] for row in collect_small(frame.select(name).dropna().distinct()))
 
 
+def value_span(frame: DataFrame, name: str) -> tuple | None:
+    """The lowest and the highest value of a column, if it has any."""
+    lowest, highest = frame.agg(F.min(name), F.max(name)).first()
+    return None if lowest is None else (lowest, highest)
+
+
 def value_range(frame: DataFrame, name: str) -> Column:
     """A filter for the span that a column covers in ``frame``, with which a scan can skip other files."""
-    lowest, highest = frame.agg(F.min(name), F.max(name)).first()
-    return F.lit(False) if lowest is None else F.col(name).between(lowest, highest)
+    span = value_span(frame, name)
+    return F.col(name).between(*span) if span else F.lit(False)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -13,7 +13,7 @@ from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize
 
 _LINKS_PER_CHUNK = 1_000_000
-_RANK_STEPS_PER_WRITE = 5
+_RANK_STEPS_PER_WRITE = 10
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:

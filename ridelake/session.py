@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small day still use all cores; large shuffles are sized by the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keeps streaming state on disk instead of on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
 from typing import ClassVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from ridelake.operators.bounded import distinct_values, value_range
+from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import drop_copies
 from ridelake.sources.folders import Location, Partition
 from ridelake.sources.formats import PARQUET, FileFormat
@@ -134,16 +134,42 @@ class AppendLog(_NumberedFolders):
         return self._load(paths)
 
     def append(self, rows: DataFrame, may_repeat: bool = True) -> None:
-        """Add the rows whose keys are new. Only the partitions or the key span that they touch is read."""
+        """Add the rows whose keys are new. Only the partitions that they touch are read."""
         new_rows = drop_copies(rows, self.keys) if may_repeat else rows
         if self.exists():
-            if self.partition_by:
-                nearby = self.read(distinct_values(rows, self.partition_by))
-            else:
-                nearby = self.read().where(value_range(rows, self.keys[0]))
-            new_rows = new_rows.join(nearby, list(self.keys), "left_anti")
+            touched = distinct_values(rows, self.partition_by) if self.partition_by else None
+            new_rows = new_rows.join(self.read(touched), list(self.keys), "left_anti")
         self.append_unchecked(new_rows)
 
     def append_unchecked(self, rows: DataFrame) -> None:
         """Add rows that the caller knows to be distinct and new."""
         self._publish(rows.select(*self.schema.names))
+
+
+class SpanLog:
+    """An :class:`AppendLog` for rows that have no day, but whose first key is an id that grows with time.
+
+    Each write is filed under the span of ids that its batch covered. A later batch opens only the folders
+    that overlap its own span, so its cost does not grow with the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
+        self._whole = AppendLog(spark, path, schema, keys=keys)
+
+    def read(self, span: tuple[int, int] | None = None) -> DataFrame:
+        """The rows whose id lies in the span, both ends included, or all rows."""
+        if span is None:
+            return self._whole.read()
+        lowest, highest = span
+        filed = (tuple(map(int, name.split(".."))) for (name,) in self._whole.root.partitions(["ids"]))
+        paths = [self._path((first, last)) for first, last in filed if first <= highest and last >= lowest]
+        return self._whole._load(paths).where(F.col(self._whole.keys[0]).between(lowest, highest))
+
+    def append(self, rows: DataFrame, span: tuple[int, int]) -> None:
+        """Add the rows whose keys are new. All their ids must lie in the span."""
+        keys = list(self._whole.keys)
+        new_rows = drop_copies(rows, keys).join(self.read(span), keys, "left_anti")
+        replace(self._whole, path=self._path(span)).append_unchecked(new_rows)
+
+    def _path(self, span: tuple[int, int]) -> str:
+        return self._whole.root.partition(["ids"], ["{}..{}".format(*span)]).path

@@ -11,12 +11,12 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from ridelake.functions.times import SECONDS_PER_DAY
 from ridelake.operators.attempts import attempt_outcomes, classify_detail_status, pending_trips, status_count
-from ridelake.operators.bounded import distinct_values, value_range
+from ridelake.operators.bounded import distinct_values, value_span
 from ridelake.operators.keyed import filled, keep_last, lookup, union_by_name
 from ridelake.operators.ratings import RATING_PAGE_KEY, RATING_SET, is_valid_page
 from ridelake.schemas import DATE, DOUBLE, INT, LONG, RATING, TEXT, record
 from ridelake.sources.publishing import write_together
-from ridelake.sources.stores import AppendLog, VersionedTable
+from ridelake.sources.stores import AppendLog, SpanLog, VersionedTable
 from ridelake.streaming.runner import apply_batches, apply_updates
 
 _OUTCOME = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, status=TEXT, cause=TEXT)
@@ -104,10 +104,10 @@ class RideRatings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.rides = AppendLog(spark, f"{folder}/rides", _RIDE_KEY, keys=["fetch_id"])
-        self.early_pages = AppendLog(spark, f"{folder}/early_pages", _PAGE, keys=RATING_PAGE_KEY)
+        self.rides = SpanLog(spark, f"{folder}/rides", _RIDE_KEY, keys=["fetch_id"])
+        self.early_pages = SpanLog(spark, f"{folder}/early_pages", _PAGE, keys=RATING_PAGE_KEY)
         pair = StructType([*_PAGE, _RIDE_KEY["trip_id"]])
-        self.table = AppendLog(spark, f"{folder}/table", pair, keys=RATING_PAGE_KEY)
+        self.table = SpanLog(spark, f"{folder}/table", pair, keys=RATING_PAGE_KEY)
 
     def start(self, responses: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of detail responses and a stream of rating pages."""
@@ -116,14 +116,16 @@ class RideRatings:
         return apply_batches(both.where(filled("driver_id")), self._pair, self.folder, every)
 
     def _pair(self, batch: DataFrame) -> None:
+        span = value_span(batch, "fetch_id")
+        if span is None:
+            return
         new_rides = batch.where(~filled("page_no")).select(*_RIDE_KEY.names)
         new_pages = batch.where(filled("page_no")).select(*_PAGE.names)
-        nearby = value_range(batch, "fetch_id")
-        rides = self.rides.read().where(nearby).unionByName(new_rides).distinct()
-        pages = self.early_pages.read().where(nearby).unionByName(new_pages)
+        rides = self.rides.read(span).unionByName(new_rides).distinct()
+        pages = self.early_pages.read(span).unionByName(new_pages)
         write_together(
             batch.sparkSession,
-            partial(self.table.append, lookup(pages, rides, RATING_SET)),
-            partial(self.early_pages.append, lookup(new_pages, rides, RATING_SET, "left_anti")),
-            partial(self.rides.append, new_rides),
+            partial(self.table.append, lookup(pages, rides, RATING_SET), span),
+            partial(self.early_pages.append, lookup(new_pages, rides, RATING_SET, "left_anti"), span),
+            partial(self.rides.append, new_rides, span),
         )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
-from ridelake.operators.bounded import value_range
+from ridelake.operators.bounded import value_span
 from ridelake.operators.keyed import lookup
 from ridelake.operators.searches import PAGE_KEY, decode_pages, finished_searches
 from ridelake.schemas import INT, LONG, SEARCH_PAGES, TEXT, record
 from ridelake.scratch import scratch_tables
 from ridelake.sources.publishing import write_together
-from ridelake.sources.stores import AppendLog
+from ridelake.sources.stores import SpanLog
 from ridelake.streaming.runner import apply_batches
 
 _RELEASED = StructType(
@@ -35,8 +35,8 @@ class SearchAssembly:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.finished = AppendLog(spark, f"{folder}/finished", _RELEASED, keys=PAGE_KEY)
-        self.waiting = AppendLog(spark, f"{folder}/waiting", SEARCH_PAGES, keys=PAGE_KEY)
+        self.finished = SpanLog(spark, f"{folder}/finished", _RELEASED, keys=PAGE_KEY)
+        self.waiting = SpanLog(spark, f"{folder}/waiting", SEARCH_PAGES, keys=PAGE_KEY)
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of search pages."""
@@ -48,10 +48,11 @@ class SearchAssembly:
         return first_pages.select("search_id", "page_count", "outcome", "trip_count")
 
     def _release(self, batch: DataFrame) -> None:
-        pages = batch
-        if self.waiting.exists():
-            nearby = self.waiting.read().where(value_range(batch, "search_id"))
-            pages = batch.unionByName(lookup(nearby, batch.select("search_id").distinct(), ["search_id"], "left_semi"))
+        span = value_span(batch, "search_id")
+        if span is None:
+            return
+        earlier = lookup(self.waiting.read(span), batch.select("search_id").distinct(), ["search_id"], "left_semi")
+        pages = batch.unionByName(earlier)
         facts = decode_pages(pages).select(*PAGE_KEY, "trip_count", "next_cursor", "is_broken", "has_trips")
         with scratch_tables(batch.sparkSession) as save:
             done = save(finished_searches(save(facts.distinct())))
@@ -62,6 +63,6 @@ class SearchAssembly:
             )
             write_together(
                 batch.sparkSession,
-                partial(self.finished.append, released),
-                partial(self.waiting.append, lookup(batch, done, ["search_id"], "left_anti")),
+                partial(self.finished.append, released, span),
+                partial(self.waiting.append, lookup(batch, done, ["search_id"], "left_anti"), span),
             )

@@ -15,7 +15,7 @@ from ridelake.schemas import TRIP_SNAPSHOTS, SchemaError
 from ridelake.scratch import SHARED_FOLDER_SETTING, scratch_path
 from ridelake.sources import scans, sinks
 from ridelake.sources.pictures import PictureStore, blacklist_add, export_pictures
-from ridelake.sources.stores import VersionedTable
+from ridelake.sources.stores import SpanLog, VersionedTable
 from ridelake.sources.tables import check_tables
 from tests.rows import (
     DAY,
@@ -140,6 +140,16 @@ def test_a_table_keeps_its_rows_when_a_write_fails(spark, tmp_path):
     assert [folder.path for folder in table.superseded_folders()] == [f"{tmp_path}/day={DAY}/version=0"]
 
 
+def test_a_span_log_opens_only_the_folders_near_a_batch(spark, tmp_path):
+    log = SpanLog(spark, str(tmp_path), spark.range(1).schema, keys=["id"])
+    for lowest, highest in ((-2, 1), (10, 12), (1, 3), (1, 3)):
+        log.append(spark.range(lowest, highest + 1), (lowest, highest))
+    assert sorted(values_of(log.read(), "id")) == [-2, -1, 0, 1, 2, 3, 10, 11, 12]
+    nearby = log.read((4, 10))
+    assert values_of(nearby, "id") == [10]
+    assert all("ids=10..12" in file for file in nearby.inputFiles())
+
+
 def test_logging_a_run_again_changes_nothing(spark, tmp_path):
     first = frame(spark, "search_pages", [page(1, 1, body()), page(2, 1, None), page(3, 1, "{}")])
     sinks.sink_response_log(first, str(tmp_path))
