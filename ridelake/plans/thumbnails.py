@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.assets import downloaded_files, sync_decisions
+from ridelake.operators.assets import sync_decisions
 from ridelake.operators.keyed import lookup
 from ridelake.operators.people import ROLES, check_roles
 from ridelake.schemas import FLAG, TEXT, record
@@ -46,11 +46,11 @@ class ThumbnailStore:
             partial(blacklist_add, blocked, self.blacklist_path),
         )
 
-    def apply(self, downloads: DataFrame, refused: DataFrame) -> None:
-        """Store downloaded files and block refused people. Doing so twice changes nothing."""
+    def apply(self, served: DataFrame, refused: DataFrame) -> None:
+        """Store the downloads among these responses and block refused people. Doing so twice changes nothing."""
         write_together(
             self.spark,
-            partial(self.pictures.upsert, downloads),
+            partial(self.pictures.upsert, served),
             partial(blacklist_add, refused, self.blacklist_path),
         )
 
@@ -81,5 +81,5 @@ def _carry_out_decisions(store: ThumbnailStore, responses: DataFrame) -> None:
         if not (folder / _APPLIED_MARK).exists():
             decisions = store.decisions.read()
             served = lookup(responses, decisions.where(F.col("state") == "stored"), ["person_id"], "left_semi")
-            store.apply(downloaded_files(served), decisions.where("to_block"))
+            store.apply(served, decisions.where("to_block"))
             (folder / _APPLIED_MARK).write_text("")

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.analysis import pictures
 from ridelake.functions.paths import asset_name, asset_owner
-from ridelake.operators.assets import (
-    asset_inventory,
-    asset_manifest,
-    downloaded_files,
-    refused_people,
-    route_asset_responses,
-)
+from ridelake.operators.assets import asset_inventory, asset_manifest, refused_people, route_asset_responses
 from ridelake.operators.keyed import drop_copies
 from ridelake.operators.people import ROLES
 from ridelake.plans import thumbnails
@@ -76,7 +70,7 @@ def upsert_thumbnails(spark: SparkSession, landing: str) -> DataFrame:
     """The store after all successful downloads were merged, each file ``added``, ``replaced`` or ``kept``."""
     store = PictureStore(spark, scratch_path(spark, "pictures"))
     store.adopt(_files(spark, landing))
-    store.upsert(downloaded_files(_responses(spark, landing)))
+    store.upsert(_responses(spark, landing))
     merged = store.read(
         F.octet_length("content").cast("long").alias("size_bytes"), F.md5("content").alias("content_md5")
     )

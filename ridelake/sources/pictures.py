@@ -10,7 +10,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.assets import asset_inventory, exclude_people
+from ridelake.operators.assets import asset_inventory, downloaded_files, exclude_people
+from ridelake.operators.bounded import value_span
 from ridelake.operators.keyed import keep_last
 from ridelake.schemas import BLACKLIST, BYTES, CLOCK_TIME, LONG, TEXT, record
 from ridelake.sources.scans import scan_blacklist
@@ -46,11 +47,15 @@ class PictureStore:
         unknown = files.join(self._log.read(), "file_name", "left_anti")
         self._log.append_unchecked(unknown.withColumn("seq", F.lit(None).cast(LONG)))
 
-    def upsert(self, downloads: DataFrame) -> None:
-        """Store downloaded files, one per name, unless the store has that download or a newer one."""
-        held = self._log.read().groupBy("file_name").agg(F.max("seq").alias("held_seq"))
-        is_newer = F.col("held_seq").isNull() | (F.col("seq") > F.col("held_seq"))
-        self._log.append_unchecked(downloads.join(held, "file_name", "left").where(is_newer))
+    def upsert(self, responses: DataFrame) -> None:
+        """Store each person's last successful download, unless the store has that one or a newer one."""
+        span = value_span(responses, "seq")
+        if span is None:
+            return
+        # Only downloads at least as new as these can stand in their way, so the scan skips nearly all files.
+        held = self._log.read().where(F.col("seq") >= span[0]).groupBy("file_name").agg(F.max("seq").alias("held"))
+        is_newer = F.col("held").isNull() | (F.col("seq") > F.col("held"))
+        self._log.append_unchecked(downloaded_files(responses).join(held, "file_name", "left").where(is_newer))
 
 
 def blacklist_add(people: DataFrame, path: str) -> None:

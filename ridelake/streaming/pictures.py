@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.paths import file_day
-from ridelake.operators.assets import downloaded_files, exclude_people, refused_people
+from ridelake.operators.assets import exclude_people, refused_people
 from ridelake.operators.keyed import filled, keep_last
 from ridelake.operators.people import ROLES, appearances, result_files_only
 from ridelake.plans.thumbnails import ThumbnailStore
@@ -48,6 +48,4 @@ class LiveManifest:
 
 def stream_downloads(responses: DataFrame, store: ThumbnailStore, every: str | None = None) -> StreamingQuery:
     """Apply a stream of download outcomes to the store. The highest ``seq`` wins even if it arrives first."""
-    return apply_batches(
-        responses, lambda batch: store.apply(downloaded_files(batch), refused_people(batch)), store.path, every
-    )
+    return apply_batches(responses, lambda batch: store.apply(batch, refused_people(batch)), store.path, every)

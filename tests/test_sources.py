@@ -9,7 +9,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.operators.assets import downloaded_files
 from ridelake.operators.rides import detail_attempts
 from ridelake.schemas import TRIP_SNAPSHOTS, SchemaError
 from ridelake.scratch import SHARED_FOLDER_SETTING, scratch_path
@@ -211,7 +210,7 @@ def test_the_newest_download_wins_whenever_it_arrives(spark, tmp_path):
     store = PictureStore(spark, str(tmp_path))
 
     def upsert(*responses):
-        store.upsert(downloaded_files(frame(spark, "asset_responses", list(responses))))
+        store.upsert(frame(spark, "asset_responses", list(responses)))
 
     existing = frame(spark, "asset_files", [picture_file("a.jpeg"), picture_file("b.jpeg")])
     store.adopt(existing)
