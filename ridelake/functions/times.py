@@ -27,9 +27,7 @@ def local_time(epoch: Column | str, zone: str = LISTING_ZONE) -> Column:
 
 def fetch_times(epoch: Column | str, zone: str = LISTING_ZONE) -> Column:
     """The two forms in which a fetch is stamped: ``web_scrape_time`` and ``local_time``."""
-    return F.struct(
-        whole_seconds(epoch).alias("web_scrape_time"), local_time(epoch, zone).alias("local_time")
-    )
+    return F.struct(whole_seconds(epoch).alias("web_scrape_time"), local_time(epoch, zone).alias("local_time"))
 
 
 def hour_label(day: Column | str, hour: Column) -> Column:

@@ -44,9 +44,7 @@ def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHU
 
 
 def _proper_links(links: DataFrame) -> DataFrame:
-    ordered = links.select(
-        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    )
+    ordered = links.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
     return ordered.where(F.col("source") != F.col("target")).distinct()
 
 

@@ -44,9 +44,7 @@ def number_rows(
 def with_previous(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add the group's preceding row as the struct ``previous``; each group's first row is left out."""
     placed = with_position(frame, [*groups, *order], "_position")
-    shifted = placed.select(
-        (F.col("_position") + 1).alias("_position"), F.struct(*frame.columns).alias("previous")
-    )
+    shifted = placed.select((F.col("_position") + 1).alias("_position"), F.struct(*frame.columns).alias("previous"))
     same_group = F.struct(*groups) == F.struct(*(f"previous.{group}" for group in groups))
     return placed.join(shifted, "_position").where(same_group).drop("_position")
 

@@ -11,12 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from ridelake.functions.json_text import read_json
 from ridelake.functions.lists import length
 from ridelake.functions.times import whole_seconds
-from ridelake.operators.attempts import (
-    TRIP_OF_RUN,
-    classify_detail_status,
-    is_settled,
-    latest_settled_detail,
-)
+from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, is_settled, latest_settled_detail
 from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import keep_last, lookup
 from ridelake.operators.nested import flatten_struct, select_by_prefix, with_costly_column
@@ -106,9 +101,7 @@ def missing_parts(required: Sequence[str] = REQUIRED_PARTS) -> Column:
     return F.array_compact(F.array(*lacking).cast("array<string>"))
 
 
-def filter_complete_rides(
-    settled: DataFrame, required: Sequence[str] = REQUIRED_PARTS
-) -> tuple[DataFrame, DataFrame]:
+def filter_complete_rides(settled: DataFrame, required: Sequence[str] = REQUIRED_PARTS) -> tuple[DataFrame, DataFrame]:
     """Split settled attempts into those that can be flattened and the rejects.
 
     Rejects carry a ``reason``, ``deleted`` or ``incomplete``, and their ``missing_fields``.

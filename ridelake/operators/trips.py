@@ -135,9 +135,7 @@ def flatten_page_trips(pages: DataFrame, trip_type: StructType) -> DataFrame:
 
 def field_usage(flat_trips: DataFrame) -> DataFrame:
     """Per day and field: how many trips fill it, and the first day on which any did."""
-    counts = [
-        F.struct(F.lit(name), F.count(column(name))) for name in flat_trips.columns if name not in LISTED_AT
-    ]
+    counts = [F.struct(F.lit(name), F.count(column(name))) for name in flat_trips.columns if name not in LISTED_AT]
     fields = F.array(*counts).cast("array<struct<field_name: string, filled_trips: bigint>>")
     return (
         flat_trips.groupBy("poll_date")

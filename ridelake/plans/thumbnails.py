@@ -69,9 +69,7 @@ def sync_thumbnail_store(
     roles = check_roles(roles)
     _carry_out_decisions(store, responses)
     parsed = scan_parsed_trips(store.spark, parsed_files)
-    store.decisions.replace(
-        sync_decisions(parsed, store.pictures.inventory(), store.blacklist(), responses, roles)
-    )
+    store.decisions.replace(sync_decisions(parsed, store.pictures.inventory(), store.blacklist(), responses, roles))
     _carry_out_decisions(store, responses)
     return store.decisions.read().drop("to_block")
 

@@ -1,13 +1,6 @@
 """The results of :mod:`ridelake.queries.people`, stated in DuckDB SQL."""
 
-from ridelake.queries.shared_sql import (
-    ALL_RIDES,
-    APPEARANCES,
-    IS_RESULT_FILE,
-    NEWEST_RIDES,
-    dash_digits,
-    filled_count,
-)
+from ridelake.queries.shared_sql import ALL_RIDES, APPEARANCES, IS_RESULT_FILE, NEWEST_RIDES, dash_digits, filled_count
 
 _NUM_ID = f"{dash_digits('trip_id')} AS num_id"
 

@@ -21,7 +21,7 @@ from ridelake.sources.folders import Location, map_in_parallel
 from ridelake.sources.formats import FileFormat
 from ridelake.sources.stores import empty_frame
 
-SOURCE_FILE = "source_file"
+SOURCE_FILE = "_source_file"
 
 
 def read_by_header(
@@ -49,7 +49,7 @@ def read_by_header(
         # With enforceSchema off, a file of a folder that has another header fails the read.
         reader = file_format.reader(spark).option("enforceSchema", False)
         text = reader.schema(record(**dict.fromkeys(header, TEXT))).load(paths)
-        named = [column(h).alias(known.get(_loosely(h), h.replace(".", "_"))) for h in header if h]
+        named = [column(heading).alias(_column_name(heading, header, known)) for heading in header if heading]
         scans.append(text.select(*named, F.col("_metadata.file_path").alias(SOURCE_FILE)))
     typed = {entry.name: _typed(F.col(entry.name), entry.dataType) for entry in declared if entry.dataType != TEXT}
     return union_by_name(scans).withColumns(typed)
@@ -68,6 +68,12 @@ def read_header(output: Location, file_format: FileFormat) -> tuple[str, ...]:
     return ()
 
 
+def _column_name(heading: str, header: tuple[str, ...], known: Mapping[str, str]) -> str:
+    """A heading that only resembles a declared column yields to one that spells it exactly."""
+    meant = known.get(_loosely(heading))
+    return meant if meant and meant not in header else heading.replace(".", "_")
+
+
 def _loosely(name: str) -> str:
     return re.sub("[._]", "", name).lower()
 

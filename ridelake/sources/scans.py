@@ -18,16 +18,7 @@ from ridelake.operators.people import result_files_only, with_file_keys
 from ridelake.operators.rides import unnest_keyed_records
 from ridelake.operators.searches import RUN
 from ridelake.operators.trips import SHORT_NAMES
-from ridelake.schemas import (
-    BLACKLIST,
-    INT,
-    LONG,
-    PARSED_TRIPS,
-    PLACES,
-    TRIP_SNAPSHOTS,
-    record,
-    require_schema,
-)
+from ridelake.schemas import BLACKLIST, INT, LONG, PARSED_TRIPS, PLACES, TRIP_SNAPSHOTS, record, require_schema
 from ridelake.sources.csv_files import SOURCE_FILE, read_by_header
 from ridelake.sources.folders import Location
 from ridelake.sources.formats import CSV, FOREIGN_CSV, SEMICOLON_CSV
@@ -110,9 +101,7 @@ def scan_detail_dump(spark: SparkSession, path: str) -> DataFrame:
     return unnest_keyed_records(scan_text_files(spark, path, DUMP_FILES))
 
 
-def scan_parsed_trips(
-    spark: SparkSession, paths: str | Sequence[str], schema: StructType = PARSED_TRIPS
-) -> DataFrame:
+def scan_parsed_trips(spark: SparkSession, paths: str | Sequence[str], schema: StructType = PARSED_TRIPS) -> DataFrame:
     """Read one parsed output, several, or a folder of them, keeping those with a proper name.
 
     Rows that do not say which ``file_path`` they came from get that of the output they lie in.

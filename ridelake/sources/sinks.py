@@ -54,9 +54,7 @@ def _json_log(like: DataFrame, path: str, day_column: str, keys: Sequence[str])
     return AppendLog(like.sparkSession, path, like.schema, partition_by=day_column, file_format=JSON_LINES, keys=keys)
 
 
-def sink_snapshots(
-    snapshots: DataFrame, path: str, runs: Iterable[Sequence[object]] = (), seed: int = 0
-) -> None:
+def sink_snapshots(snapshots: DataFrame, path: str, runs: Iterable[Sequence[object]] = (), seed: int = 0) -> None:
     """Write each run not stored yet as CSV, its rows shuffled. The listed ``runs`` are filed even if empty."""
     root = Location(snapshots.sparkSession, path)
     publish(snapshots, root, RUN, CSV, expected=runs, sort_by=random_order(SNAPSHOT_ROW, seed))

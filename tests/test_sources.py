@@ -79,6 +79,11 @@ def test_day_files_are_aligned_by_name_and_picked_by_date(spark, tmp_path):
     ]
 
 
+def test_a_new_field_that_resembles_a_declared_one_stays_apart(spark, tmp_path):
+    (tmp_path / f"{DAY}_trips_0.csv").write_text("tripId,trip_id\nother,1-a\n")
+    assert rows_of(scans.scan_day_snapshots(spark, str(tmp_path)), "trip_id", "tripId") == [("1-a", "other")]
+
+
 def test_logs_and_dumps_are_read_from_real_files(spark, tmp_path):
     machine = tmp_path / "machine"
     machine.mkdir()

@@ -1,6 +1,7 @@
 """Streams fed out of order, with copies and restarts, end in the state that SQL gives for all the rows."""
 
 import datetime as dt
+import os
 import random
 from unittest import mock
 
@@ -14,7 +15,7 @@ from ridelake.sources.tables import stream_table
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
 from ridelake.streaming.pictures import LiveManifest
 from ridelake.streaming.searches import SearchAssembly
-from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots
+from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots, SnapshotIngest
 from tests.odd_rows import ODD_TABLES
 from tests.rows import DAY, NOON, body, page, parsed_ride, rating_page, response, sighting
 from tests.support import Stopped, assert_matches_sql, frame, land, rows_of, sql_of, values_of, write_landing
@@ -62,6 +63,22 @@ def test_a_settled_trip_leaves_the_queue_for_good(spark, tmp_path):
         assert values_of(job.table.read(), "trip_id") == queued
 
 
+def test_a_running_stream_takes_in_a_file_that_is_dated_long_ago(spark, tmp_path):
+    job = SnapshotIngest(spark, str(tmp_path / "job"))
+    land(tmp_path, "trip_snapshots", [sighting(1, 1)])
+    land(tmp_path / "attic", "trip_snapshots", [sighting(1, 1), sighting(2, 2)])
+    (old_file,) = (tmp_path / "attic" / "trip_snapshots.parquet").iterdir()
+    os.utime(old_file, (NOON, NOON))
+    running = job.start(stream_table(spark, str(tmp_path), "trip_snapshots"), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        os.link(old_file, tmp_path / "trip_snapshots.parquet" / "old.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values_of(job.table.read(), "seq") == [1, 2]
+
+
 def test_a_search_is_released_when_its_last_missing_page_lands(spark, tmp_path):
     job = SearchAssembly(spark, str(tmp_path / "job"))
     feed(spark, job, tmp_path, "search_pages", [page(1, 2, body({"n": 3})), page(1, 3, "ignored")])
