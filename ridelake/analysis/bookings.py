@@ -9,7 +9,7 @@ from ridelake.functions.lists import filled_length, length, or_empty
 from ridelake.functions.paths import dates_in_name
 from ridelake.functions.text import stated_gender
 from ridelake.functions.times import local_time
-from ridelake.operators.keyed import filled, keep_last, lookup
+from ridelake.operators.keyed import filled, keep_last, lookup, salted_lookup
 from ridelake.operators.ordering import with_previous
 from ridelake.operators.people import RIDE_ORDER, newest_rides, result_files_only
 from ridelake.operators.places import ROUTE
@@ -29,7 +29,7 @@ def price_change_after_booking(parsed: DataFrame, snapshots: DataFrame) -> DataF
     sightings = snapshots.where(filled("trip_id", "api_scrape_time") & priced_in_euros())
     is_later = F.col("is_later")
     prices = (
-        lookup(sightings.select("trip_id", "api_scrape_time", "seq", "price_amount"), booked, ["trip_id"])
+        salted_lookup(sightings.select("trip_id", "api_scrape_time", "seq", "price_amount"), booked, ["trip_id"])
         .distinct()
         .groupBy("trip_id", (F.col("api_scrape_time") > F.col("booked_by")).alias("is_later"), "price_amount")
         .agg(F.count("*").alias("sightings"), F.max(F.struct("api_scrape_time", "seq")).alias("last_seen"))
@@ -103,7 +103,7 @@ def research_table(parsed: DataFrame, snapshots: DataFrame) -> DataFrame:
     cut_offs = (
         parsed.where(filled("trip_id")).groupBy("trip_id").agg(local_time(F.max("web_scrape_time")).alias("cut_off"))
     )
-    earlier = lookup(snapshots.where(filled("trip_id")), cut_offs, ["trip_id"]).where(
+    earlier = salted_lookup(snapshots.where(filled("trip_id")), cut_offs, ["trip_id"]).where(
         F.col("api_scrape_time") <= F.col("cut_off")
     )
     listed = earlier.select(

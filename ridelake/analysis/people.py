@@ -77,8 +77,8 @@ def rider_networks(parsed: DataFrame) -> DataFrame:
 
     Linking everyone on a ride to one of its people connects them just as linking all pairs would.
     """
-    rides = parsed.select(F.array_compact(_on_board()).alias("people"))
-    links = rides.select(F.get("people", 0).alias("source"), F.explode("people").alias("target"))
+    rides = parsed.select(F.array_compact(_on_board()).alias("people")).withColumn("source", F.get("people", 0))
+    links = rides.select("source", F.explode("people").alias("target"))
     return connected_components(links).toDF("person_id", "network_id", "network_size")
 
 

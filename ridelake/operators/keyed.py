@@ -72,6 +72,17 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], ways: int = 8) -> DataFrame:
+    """An inner :func:`lookup` that splits every key several ways, for many raw rows and far fewer keys.
+
+    Adaptive execution goes by compressed size, so it is slow to notice a hot key whose rows are all copies.
+    The salt is the number of the task that read the row, which stays the same if that task is rerun.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(ways)))
+    repeated = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return lookup(salted, repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def split_by_size(frame: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that are small enough to gather, and those of the others, if there are any."""
     large = frame.groupBy(key).count().where(F.col("count") > max_rows)

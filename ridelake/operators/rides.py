@@ -131,10 +131,10 @@ def parse_details(attempts: DataFrame) -> DataFrame:
     return flatten_ride(complete.withColumnRenamed("fetch_id", "seq"), ["run_date", "seq"])
 
 
-def asked_for(responses: DataFrame, worklist: DataFrame) -> DataFrame:
-    """Keep the responses for the trips on their day's worklist."""
+def asked_for(attempts: DataFrame, worklist: DataFrame) -> DataFrame:
+    """Keep the attempts for the trips on their day's worklist."""
     wanted = worklist.select(F.col("poll_date").alias("run_date"), "trip_id")
-    return lookup(responses, wanted, TRIP_OF_RUN, "left_semi")
+    return lookup(attempts, wanted, TRIP_OF_RUN, "left_semi")
 
 
 def worklist_outcomes(worklist: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def _write_details(worklist: DataFrame, landing: str, outputs: DayOutputs, days:
 
     with scratch_tables(spark) as save:
         worklist = save(on_days(worklist, "poll_date", days))
-        attempts = save(detail_attempts(asked_for(responses, worklist), rating_pages))
+        attempts = save(asked_for(detail_attempts(responses, rating_pages), worklist))
         outcomes = worklist_outcomes(worklist, attempts)
         still_open = outcomes.where(F.col("outcome").isin("unfetched", "pending"))
         by_poll_date = {"run_date": "poll_date"}

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.assets import sync_decisions
-from ridelake.operators.keyed import lookup
 from ridelake.operators.people import ROLES, check_roles
 from ridelake.schemas import FLAG, TEXT, record
 from ridelake.sources.pictures import PictureStore, blacklist_add
@@ -46,12 +45,12 @@ class ThumbnailStore:
             partial(blacklist_add, blocked, self.blacklist_path),
         )
 
-    def apply(self, served: DataFrame, refused: DataFrame) -> None:
-        """Store the downloads among these responses and block refused people. Doing so twice changes nothing."""
+    def apply(self, responses: DataFrame, to_block: DataFrame, to_store: DataFrame | None = None) -> None:
+        """Store the downloads, of everyone by default, and block people. Doing so twice changes nothing."""
         write_together(
             self.spark,
-            partial(self.pictures.upsert, served),
-            partial(blacklist_add, refused, self.blacklist_path),
+            partial(self.pictures.upsert, responses, to_store),
+            partial(blacklist_add, to_block, self.blacklist_path),
         )
 
 
@@ -78,6 +77,5 @@ def _carry_out_decisions(store: ThumbnailStore, responses: DataFrame) -> None:
     for folder in store.decisions.current_folders():
         if not (folder / _APPLIED_MARK).exists():
             decisions = store.decisions.read()
-            served = lookup(responses, decisions.where(F.col("state") == "stored"), ["person_id"], "left_semi")
-            store.apply(served, decisions.where("to_block"))
+            store.apply(responses, decisions.where("to_block"), decisions.where(F.col("state") == "stored"))
             (folder / _APPLIED_MARK).write_text("")

@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.paths import asset_name
 from ridelake.operators.assets import asset_inventory, downloaded_files, exclude_people
 from ridelake.operators.bounded import value_span
 from ridelake.operators.keyed import keep_last
@@ -47,15 +48,22 @@ class PictureStore:
         unknown = files.join(self._log.read(), "file_name", "left_anti")
         self._log.append_unchecked(unknown.withColumn("seq", F.lit(None).cast(LONG)))
 
-    def upsert(self, responses: DataFrame) -> None:
-        """Store each person's last successful download, unless the store has that one or a newer one."""
+    def upsert(self, responses: DataFrame, people: DataFrame | None = None) -> None:
+        """Store the last successful download of each person, or of the given ``people`` only.
+
+        A download is passed over if the store has that one or a newer one.
+        """
         span = value_span(responses, "seq")
         if span is None:
             return
+        downloads = downloaded_files(responses)
+        if people is not None:
+            names = people.select(asset_name("person_id").alias("file_name"))
+            downloads = downloads.join(names, "file_name", "left_semi")
         # Only downloads at least as new as these can stand in their way, so the scan skips nearly all files.
         held = self._log.read().where(F.col("seq") >= span[0]).groupBy("file_name").agg(F.max("seq").alias("held"))
         is_newer = F.col("held").isNull() | (F.col("seq") > F.col("held"))
-        self._log.append_unchecked(downloaded_files(responses).join(held, "file_name", "left").where(is_newer))
+        self._log.append_unchecked(downloads.join(held, "file_name", "left").where(is_newer))
 
 
 def blacklist_add(people: DataFrame, path: str) -> None:

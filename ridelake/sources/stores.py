@@ -166,9 +166,8 @@ class SpanLog:
         return self._whole._load(paths).where(F.col(self._whole.keys[0]).between(lowest, highest))
 
     def append(self, rows: DataFrame, span: tuple[int, int]) -> None:
-        """Add the rows whose keys are new. All their ids must lie in the span."""
-        keys = list(self._whole.keys)
-        new_rows = drop_copies(rows, keys).join(self.read(span), keys, "left_anti")
+        """Add those of the distinct rows whose keys are new. All their ids must lie in the span."""
+        new_rows = rows.join(self.read(span), list(self._whole.keys), "left_anti")
         replace(self._whole, path=self._path(span)).append_unchecked(new_rows)
 
     def _path(self, span: tuple[int, int]) -> str:

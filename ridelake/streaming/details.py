@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType, TimestampType
 from ridelake.functions.times import SECONDS_PER_DAY
 from ridelake.operators.attempts import attempt_outcomes, classify_detail_status, pending_trips, status_count
 from ridelake.operators.bounded import distinct_values, value_span
-from ridelake.operators.keyed import filled, keep_last, lookup, union_by_name
+from ridelake.operators.keyed import drop_copies, filled, keep_last, lookup, union_by_name
 from ridelake.operators.ratings import RATING_PAGE_KEY, RATING_SET, is_valid_page
 from ridelake.schemas import DATE, DOUBLE, INT, LONG, RATING, TEXT, record
 from ridelake.sources.publishing import write_together
@@ -122,10 +122,10 @@ class RideRatings:
         new_rides = batch.where(~filled("page_no")).select(*_RIDE_KEY.names)
         new_pages = batch.where(filled("page_no")).select(*_PAGE.names)
         rides = self.rides.read(span).unionByName(new_rides).distinct()
-        pages = self.early_pages.read(span).unionByName(new_pages)
+        pages = drop_copies(self.early_pages.read(span).unionByName(new_pages), RATING_PAGE_KEY)
         write_together(
             batch.sparkSession,
             partial(self.table.append, lookup(pages, rides, RATING_SET), span),
-            partial(self.early_pages.append, lookup(new_pages, rides, RATING_SET, "left_anti"), span),
-            partial(self.rides.append, new_rides, span),
+            partial(self.early_pages.append, lookup(pages, rides, RATING_SET, "left_anti"), span),
+            partial(self.rides.append, new_rides.distinct(), span),
         )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.operators.bounded import value_span
-from ridelake.operators.keyed import lookup
+from ridelake.operators.keyed import drop_copies, lookup
 from ridelake.operators.searches import PAGE_KEY, decode_pages, finished_searches
 from ridelake.schemas import INT, LONG, SEARCH_PAGES, TEXT, record
 from ridelake.scratch import scratch_tables
@@ -56,13 +56,14 @@ class SearchAssembly:
         facts = decode_pages(pages).select(*PAGE_KEY, "trip_count", "next_cursor", "is_broken", "has_trips")
         with scratch_tables(batch.sparkSession) as save:
             done = save(finished_searches(save(facts.distinct())))
+            distinct = drop_copies(pages, PAGE_KEY)
             released = (
-                lookup(decode_pages(pages, TEXT).drop("body", "trip_count"), done, ["search_id"])
+                lookup(decode_pages(distinct, TEXT).drop("body", "trip_count"), done, ["search_id"])
                 .where(F.col("page_no").between(1, F.col("page_count")))
                 .withColumn("trips", F.when(F.col("outcome") == "ok", F.col("trips")))
             )
             write_together(
                 batch.sparkSession,
                 partial(self.finished.append, released, span),
-                partial(self.waiting.append, lookup(batch, done, ["search_id"], "left_anti"), span),
+                partial(self.waiting.append, lookup(distinct, done, ["search_id"], "left_anti"), span),
             )

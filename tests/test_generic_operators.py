@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.discovery import discover_fields
-from ridelake.operators.keyed import drop_copies, keep_first, keep_last, lookup, union_by_name, value_spread
+from ridelake.operators.keyed import (
+    drop_copies,
+    keep_first,
+    keep_last,
+    lookup,
+    salted_lookup,
+    union_by_name,
+    value_spread,
+)
 from ridelake.operators.nearest import with_nearest
 from ridelake.operators.nested import flatten_struct, select_by_prefix
 from ridelake.operators.ordering import number_rows, with_position, with_previous
@@ -52,6 +60,12 @@ def test_lookup_matches_null_keys(spark):
     assert rows_of(lookup(rows, names, ["key"], "left")) == [(1, 1, "one"), (2, 3, None), (None, 2, "none")]
 
 
+def test_salting_does_not_change_what_is_looked_up(spark, skewed_rows):
+    rows = frame(spark, "key string, v int", skewed_rows).repartition(5)
+    names = frame(spark, "key string, name string", [("hot", "x"), (None, "y")])
+    assert rows_of(salted_lookup(rows, names, ["key"], ways=3)) == rows_of(lookup(rows, names, ["key"]))
+
+
 def test_frames_are_stacked_by_name_at_any_depth(spark):
     first = frame(spark, "id int, car struct<make: string>", [(1, {"make": "a"})])
     second = frame(spark, "car struct<color: string, make: string>, id int", [({"color": "red", "make": "b"}, 2)])
