@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.keyed import lookup
-from ridelake.scratch import materialize
+from ridelake.scratch import materialize, scratch_tables
 
 _LINKS_PER_CHUNK = 1_000_000
 _RANK_STEPS_PER_WRITE = 10
@@ -19,26 +19,27 @@ _RANK_STEPS_PER_WRITE = 10
 def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
     """Label each ``node`` with its ``component`` (the lowest node in it) and the component's ``size``.
 
-    ``links`` are undirected pairs of text ids, ``source`` and ``target``; a node linked to itself may stand
+    ``links`` are undirected pairs of ids, ``source`` and ``target``; a node linked to itself may stand
     alone. Each step merges every node into a randomly ranked neighbour and relabels the links, which
     shrinks the graph by a constant share, so even a long chain needs only logarithmically many steps.
     """
-    ends = links.select(F.explode(F.array("source", "target")).alias("node"))
-    merges = []
-    remaining = materialize(_proper_links(links))
-    while not remaining.isEmpty():
-        leaders = materialize(_choose_leaders(remaining, len(merges), links_per_chunk))
-        merges.append(leaders)
-        remaining = materialize(_proper_links(_follow(_follow(remaining, "source", leaders), "target", leaders)))
-
-    members = ends.distinct().withColumn("root", F.col("node"))
-    if merges:
-        # Later steps are smaller, so composing from the last one backwards joins the fewest rows.
-        roots = merges.pop()
-        while merges:
-            roots = _follow(merges.pop(), "leader", roots)
-        members = _follow(members, "root", roots)
-    members = materialize(members)
+    with scratch_tables(links.sparkSession) as step_table:
+        merges = []
+        remaining = step_table(_proper_links(links))
+        while not remaining.isEmpty():
+            leaders = step_table(_choose_leaders(remaining, len(merges), links_per_chunk))
+            merges.append(leaders)
+            remaining = step_table(_proper_links(_follow(_follow(remaining, "source", leaders), "target", leaders)))
+
+        ends = links.select(F.explode(F.array("source", "target")).alias("node"))
+        members = ends.distinct().withColumn("root", F.col("node"))
+        if merges:
+            # Later steps are smaller, so composing from the last one backwards joins the fewest rows.
+            roots = merges.pop()
+            while merges:
+                roots = _follow(merges.pop(), "leader", roots)
+            members = _follow(members, "root", roots)
+        members = materialize(members)
     totals = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, totals, ["root"]).drop("root")
 
@@ -57,9 +58,10 @@ def _follow(frame: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
 def _choose_leaders(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
     """For each node, the best-ranked node that it reaches within any bounded chunk of the links."""
     ranks = (F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in ("source", "target"))
+    id_type = links.schema["source"].dataType.simpleString()
     offers = links.select("source", "target", *ranks).mapInArrow(
         lambda batches: map(_chunk_leaders, _chunks(batches, links_per_chunk)),
-        "node string, leader string, rank long",
+        f"node {id_type}, leader {id_type}, rank long",
     )
     return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 

@@ -20,6 +20,8 @@ from ridelake.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that all executors can reach."""
@@ -35,14 +37,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
     """A :func:`materialize` for tables that are needed only inside the block and are removed after it."""
     with Location(spark, _scratch_root(spark)).staging() as folder:
-        yield lambda frame: _write_and_read(frame, (folder / uuid.uuid4().hex).path)
+        yield lambda frame: _write_and_read(frame, (folder / uuid.uuid4().hex).path, compression)
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _write_and_read(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    frame.write.parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

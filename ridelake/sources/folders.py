@@ -44,6 +44,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with which a task can open the path through another file system client."""
+        return self._system.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._new_path(self.path))
 
