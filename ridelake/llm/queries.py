@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from ridelake.llm.jaccard import jaccard_components
 from ridelake.llm.language import identify_languages, train_language_filters
 from ridelake.llm.mixing import MIXTURE_COLUMNS, MixTarget, mix_sources
+from ridelake.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
 from ridelake.llm.substrings import remove_repeated_passages
+from ridelake.llm.surrogates import replace_with_surrogates
 from ridelake.llm.tiling import contamination_report
 from ridelake.llm.token_files import read_token_files, write_token_files
 from ridelake.llm.top_k import quantize, top_k_search
+from ridelake.llm.toxicity import grade_toxicity, train_severity_model
 from ridelake.scratch import scratch_path
 from ridelake.sources.tables import spread, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
+SURROGATE_KEY_SETTING = "spark.ridelake.surrogate.secret"
+# Anyone can recompute surrogates made with this key, so it is good for trials only.
+TRIAL_KEY = "public trial key"
+
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
@@ -32,6 +39,18 @@ def temperature_mixture(spark: SparkSession, tables: str) -> DataFrame:
     return mixture.select("doc_id", "source", *MIXTURE_COLUMNS)
 
 
+def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Each text with its personal data and secrets replaced, under the key in :data:`SURROGATE_KEY_SETTING`."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    return replace_with_surrogates(read_documents(spark, tables), key.encode())
+
+
+def pseudo_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How predictable each document is to a masked model trained on the whole corpus."""
+    docs = read_documents(spark, tables)
+    return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document holds half or more of a benchmark item, in whatever order."""
     return contamination_report(read_documents(spark, tables), spark.read.parquet(table_path(tables, "benchmark")))
@@ -50,6 +69,13 @@ def write_and_index(docs: DataFrame, path: str, tokenizer_dir: str | None = None
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_grades(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's severity from 0 (clean) to 3. The labels say only yes or no; degree is by weight of evidence."""
+    docs = read_documents(spark, tables)
+    labels = spark.read.parquet(table_path(tables, "labels")).select("doc_id", F.col("toxic").alias("grade"))
+    return grade_toxicity(docs, train_severity_model(docs, labels, split_top_grade=3))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's predicted language. A quarter of the ids is held out of training, to measure it by."""
     docs = read_documents(spark, tables)
