@@ -19,29 +19,34 @@ _RANK_STEPS_PER_WRITE = 10
 def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
     """Label each ``node`` with its ``component`` (the lowest node in it) and the component's ``size``.
 
-    ``links`` are undirected pairs of ids, ``source`` and ``target``; a node linked to itself may stand
-    alone. Each step merges every node into a randomly ranked neighbour and relabels the links, which
-    shrinks the graph by a constant share, so even a long chain needs only logarithmically many steps.
+    ``links`` are undirected pairs of ids, ``source`` and ``target``; a node linked to itself may stand alone.
+    """
+    nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    members = _follow(nodes.withColumn("root", F.col("node")), "root", component_leaders(links, links_per_chunk))
+    totals = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, totals, ["root"]).drop("root")
+
+
+def component_leaders(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
+    """For each ``node`` that is linked to another, the ``leader``: some node that stands for its component.
+
+    Each step merges every node into a randomly ranked neighbour and relabels the links, which shrinks the graph
+    by a constant share, so even a long chain needs only logarithmically many steps to fit into one chunk.
     """
     with scratch_tables(links.sparkSession) as step_table:
         merges = []
         remaining = step_table(_proper_links(links))
-        while not remaining.isEmpty():
-            leaders = step_table(_choose_leaders(remaining, len(merges), links_per_chunk))
+        while remaining.count() > links_per_chunk:
+            offers = _offer_leaders(remaining, len(merges), links_per_chunk).groupBy("node")
+            leaders = step_table(offers.agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader")))
             merges.append(leaders)
             remaining = step_table(_proper_links(_follow(_follow(remaining, "source", leaders), "target", leaders)))
 
-        ends = links.select(F.explode(F.array("source", "target")).alias("node"))
-        members = ends.distinct().withColumn("root", F.col("node"))
-        if merges:
-            # Later steps are smaller, so composing from the last one backwards joins the fewest rows.
-            roots = merges.pop()
-            while merges:
-                roots = _follow(merges.pop(), "leader", roots)
-            members = _follow(members, "root", roots)
-        members = materialize(members)
-    totals = members.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, totals, ["root"]).drop("root")
+        leaders = _offer_leaders(remaining.coalesce(1), len(merges), links_per_chunk).drop("rank")
+        # Later steps are smaller, so composing from the last one backwards joins the fewest rows.
+        while merges:
+            leaders = _follow(merges.pop(), "leader", leaders)
+        return materialize(leaders)
 
 
 def _proper_links(links: DataFrame) -> DataFrame:
@@ -55,15 +60,14 @@ def _follow(frame: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     return lookup(frame, moves, [name], "left").withColumn(name, F.coalesce("_moved_to", name)).drop("_moved_to")
 
 
-def _choose_leaders(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
-    """For each node, the best-ranked node that it reaches within any bounded chunk of the links."""
+def _offer_leaders(links: DataFrame, step: int, links_per_chunk: int) -> DataFrame:
+    """For each node and bounded chunk of the links, the best-ranked node that it reaches there."""
     ranks = (F.xxhash64(F.lit(step), end).alias(f"{end}_rank") for end in ("source", "target"))
     id_type = links.schema["source"].dataType.simpleString()
-    offers = links.select("source", "target", *ranks).mapInArrow(
+    return links.select("source", "target", *ranks).mapInArrow(
         lambda batches: map(_chunk_leaders, _chunks(batches, links_per_chunk)),
         f"node {id_type}, leader {id_type}, rank long",
     )
-    return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
