@@ -1,49 +1,53 @@
 """An exact n-gram Jaccard self-join by vertical partitioning (Rong et al., ICDE 2017).
 
-All n-grams are put in one order, rare ones first, and that order is cut into fragments of equal volume. A
-document's set thereby falls into one segment per fragment. The overlap of two sets is counted in each fragment
-separately, and these partial overlaps are summed per pair.
+All n-grams are put in one order, that of their hashes, and the order is cut into equal fragments. A document's
+set thereby falls into one segment per fragment. The overlap of two sets is counted in each fragment separately,
+and these partial overlaps are summed per pair.
 
-Three things keep the number of pairs close to the number of documents without losing a link:
+Four things keep the number of pairs close to the number of documents without losing a link:
 
+* The first fragments are examined alone. Most documents have so many n-grams of their own there that no overlap
+  in the other fragments could make up for it.
 * Documents with equal sets form one class, which takes part once.
 * Similar sets must share some of their rarest n-grams, so only those are indexed.
-* Where many classes share one, each is first tried against a single pivot. Classes that this connects need
-  not be compared with each other; all the remaining pairs are.
+* Each class is first tried against a single pivot. Classes that this connects need not be compared with each
+  other; all the remaining pairs are.
 
 N-grams are compared by 64-bit hashes and sets by 128-bit digests.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import gram_hashes, list_array, offsets_of, owners, ranges, sorted_sets
-from ridelake.llm.summaries import Batches, share, sum_arrays
+from ridelake.llm.summaries import Batches
 from ridelake.llm.text import Words, sliced
 from ridelake.operators.bounded import broadcast_if_small
-from ridelake.operators.graphs import connected_components
-from ridelake.operators.keyed import drop_copies, lookup
+from ridelake.operators.graphs import component_leaders
+from ridelake.operators.keyed import drop_copies, lookup, union_by_name
 from ridelake.scratch import Materialize, materialize, scratch_tables
 
+_ROW_KEY = ["doc_id", "text_hash"]
+# The first fragments hold this many times the share of a set that a similar set may lack.
+_FIRST_FRAGMENTS_MARGIN = 1.75
 # The index is long enough that similar sets meet in it this many times, which chance meetings rarely do.
-_MEETINGS = 3
-# Pivots are tried while the index would give more pairs than this per entry.
-_PAIRS_PER_ENTRY = 4
+_MEETINGS = 2
+# More pivots are tried while the index would give more pairs than this per entry.
+_PAIRS_PER_ENTRY = 8
 _PIVOT_PASSES = 3
 _ENTRIES_PER_BLOCK = 1024
+_GRAMS_PER_TASK = 2_000_000
 
 
-def jaccard_components(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 8, sketch_bits: int = 22
-) -> DataFrame:
+def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 16) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``class_id``.
 
     A text's set holds its distinct runs of ``n`` words, with A-Z lower-cased; fewer words count as one shingle.
@@ -52,97 +56,82 @@ def jaccard_components(
 
     A null, empty or blank text has no shingles and links with nothing. Nor does a row without an id, whose ids
     are null. Texts of any length are taken whole. Repeated rows each get a result, and rows that share an id are
-    judged by their own texts. Other columns are ignored; no rows give no rows. ``fragments`` and
-    ``sketch_bits``, the size of the frequency table, change the cost but never the result.
+    judged by their own texts. Other columns are ignored; no rows give no rows. The number of ``fragments``
+    changes the cost but never the result.
     """
-    return _labelled_rows(docs, n, threshold, fragments, sketch_bits).drop("text_hash")
+    with scratch_tables(docs.sparkSession) as step_table:
+        join = _Join(docs, n, threshold, fragments, step_table)
+        labelled = lookup(join.rows, broadcast_if_small(join.labels()), _ROW_KEY, "left")
+        ids = (F.coalesce(name, "doc_id").alias(name) for name in ("component_id", "class_id"))
+        return materialize(labelled.select("doc_id", F.col("size").alias("n_shingles"), *ids))
 
 
-def drop_near_duplicates(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 8, sketch_bits: int = 22
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 16) -> DataFrame:
     """One whole row of each group of :func:`jaccard_components`: that with the smallest id, once.
 
-    Rows that link with nothing all stay, except that a row repeated with the same id and text stays once.
+    Rows that link with nothing all stay.
     """
-    labelled = _labelled_rows(docs, n, threshold, fragments, sketch_bits)
-    key = ["doc_id", "text_hash"]
-    surplus = broadcast_if_small(labelled.where(F.col("doc_id") != F.col("component_id")).select(*key))
+    with scratch_tables(docs.sparkSession) as step_table:
+        labels = materialize(_Join(docs, n, threshold, fragments, step_table).labels())
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    return drop_copies(rows, key).join(surplus, key, "left_anti").select("row.*")
+    labelled = lookup(rows, broadcast_if_small(labels), _ROW_KEY, "left")
+    first_of_groups = drop_copies(labelled.where(F.col("doc_id") == F.col("component_id")), _ROW_KEY)
+    return labelled.where(F.col("component_id").isNull()).union(first_of_groups).select("row.*")
 
 
-def jaccard_links(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 8, sketch_bits: int = 22
-) -> DataFrame:
+def jaccard_links(docs: DataFrame, n: int = 5, threshold: float = 0.8, fragments: int = 16) -> DataFrame:
     """Every link between two classes of :func:`jaccard_components`: ``class_id``, ``other_id`` and ``jaccard``.
 
     Unlike the components, this result grows with the square of a group of near copies.
     """
     with scratch_tables(docs.sparkSession) as step_table:
-        join = _Join(docs, n, threshold, fragments, sketch_bits, step_table)
-        links = join.links_among(join.open_pairs(join.entries_by_component(None)))
+        join = _Join(docs, n, threshold, fragments, step_table)
+        links = join.links_among(join.open_pairs(join.spanning(join.entries)))
         for end in ("source", "target"):
-            links = links.join(join.classes.select(F.col("node").alias(end), F.col("class_id").alias(f"{end}_id")), end)
+            links = links.join(join.classes.select("node", "class_id").toDF(end, f"{end}_id"), end)
         ids = ("source_id", "target_id")
         return materialize(links.select(F.least(*ids).alias("class_id"), F.greatest(*ids).alias("other_id"), "jaccard"))
 
 
-def _labelled_rows(docs: DataFrame, n: int, threshold: float, fragments: int, sketch_bits: int) -> DataFrame:
-    with scratch_tables(docs.sparkSession) as step_table:
-        join = _Join(docs, n, threshold, fragments, sketch_bits, step_table)
-        classes = join.classes.join(join.components(), "node", "left").select(
-            "digest", "class_id", F.coalesce("component", "node").alias("component")
-        )
-        smallest = classes.groupBy("component").agg(F.min("class_id").alias("component_id"))
-        labelled = lookup(join.rows, lookup(classes, smallest, ["component"]), ["digest"], "left")
-        ids = (F.coalesce(name, "doc_id").alias(name) for name in ("component_id", "class_id"))
-        return materialize(labelled.select("doc_id", F.col("size").alias("n_shingles"), *ids, "text_hash"))
-
-
 class _Join:
     """The tables of one self-join. A ``node`` is a class of documents with the same set."""
 
-    def __init__(
-        self, docs: DataFrame, n: int, threshold: float, fragments: int, sketch_bits: int, step_table: Materialize
-    ) -> None:
+    def __init__(self, docs: DataFrame, n: int, threshold: float, fragments: int, step_table: Materialize) -> None:
         if n < 1 or fragments < 1 or not 0 < threshold <= 1:
             raise ValueError("n and fragments must be positive, and the threshold above 0 and at most 1")
-        self.step_table = step_table
         self.threshold = Fraction(threshold).limit_denominator(10_000)
-        self.docs = docs.select(F.col("doc_id").cast("long"), "text")
-        self.order = share(docs.sparkSession, _gram_order(self.docs, n, fragments, sketch_bits))
-        self.rows = step_table(self._describe_rows())
-        self.classes = step_table(
-            self.rows.where(F.col("digest").isNotNull())
-            .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("class_id"), F.first("rarest").alias("rarest"))
+        self._step_table = step_table
+        sets = _Sets(n, fragments)
+        texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+        self.rows = step_table(texts.mapInArrow(sets.sizes, "doc_id long, text_hash long, size long"))
+
+        hopeful = texts.join(broadcast_if_small(self._hopeful_ids(texts, sets)), "doc_id", "left_semi")
+        self.members = step_table(
+            hopeful.mapInArrow(
+                sets.segments, "doc_id long, text_hash long, size long, digest binary, segments array<array<long>>"
+            )
+        )
+        grams = self.members.agg(F.sum("size")).first()[0] or 0
+        self._tasks = max(docs.sparkSession.sparkContext.defaultParallelism, grams // _GRAMS_PER_TASK)
+        self.classes = self._save(
+            self.members.groupBy("digest", "size")
+            .agg(F.min("doc_id").alias("class_id"), F.first("segments").alias("segments"))
+            .coalesce(self._tasks)
             .withColumn("node", F.monotonically_increasing_id())
         )
-        self.entries = step_table(self._shared_entries())
-
-    def components(self) -> DataFrame:
-        """The ``component`` of every linked ``node``."""
-        links, components = [], None
-        entries = self.entries_by_component(components)
-        while len(links) < _PIVOT_PASSES and _is_crowded(entries):
-            links.append(self.links_among(self._pivot_pairs(entries, len(links))))
-            if links[-1].isEmpty():
-                break
-            components = connected_components(functools.reduce(DataFrame.union, links))
-            entries = self.entries_by_component(components)
-        links.append(self.links_among(self.open_pairs(entries)))
-        if components is None or not links[-1].isEmpty():
-            components = connected_components(functools.reduce(DataFrame.union, links))
-        return components.select("node", "component")
-
-    def entries_by_component(self, components: DataFrame | None) -> DataFrame:
-        """The index entries of the n-grams that span components, marking those in each n-gram's largest one."""
-        entries = self.entries.withColumn("component", F.col("node"))
-        if components is not None:
-            known = self.entries.join(components.select("node", "component"), "node", "left")
-            entries = known.withColumn("component", F.coalesce("component", "node"))
-        spanning = (
+        self.entries = self._save(self._index())
+
+    def labels(self) -> DataFrame:
+        """``class_id`` and ``component_id`` of each distinct row that the first fragments did not rule out."""
+        classes = _with_components(self.classes.select("node", "digest", "class_id"), self._leaders())
+        smallest = classes.groupBy("component").agg(F.min("class_id").alias("component_id"))
+        members = self.members.select(*_ROW_KEY, "digest").distinct()
+        labelled = lookup(members, lookup(classes, smallest, ["component"]), ["digest"])
+        return self._save(labelled.select(*_ROW_KEY, "class_id", "component_id"))
+
+    def spanning(self, entries: DataFrame) -> DataFrame:
+        """The index entries of the n-grams that span components, marking those ``inside`` the largest one."""
+        grams = (
             entries.groupBy("gram", "component")
             .count()
             .groupBy("gram")
@@ -151,70 +140,90 @@ class _Join:
             .where(F.col("outsiders") > 0)
         )
         inside = F.col("component") == F.col("largest.component")
-        return self.step_table(lookup(entries, spanning, ["gram"]).withColumn("inside", inside).drop("largest"))
+        return self._save(lookup(entries, grams, ["gram"]).withColumn("inside", inside).drop("largest"))
 
-    def open_pairs(self, entries: DataFrame) -> DataFrame:
+    def open_pairs(self, spanning: DataFrame) -> DataFrame:
         """All pairs from different components that the index cannot rule out. Long lists are cut into blocks."""
         blocks = F.ceil(F.col("members") / _ENTRIES_PER_BLOCK)
-        outsiders = entries.where(~F.col("inside")).select(
-            "gram", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), _entry().alias("a")
-        )
-        members = entries.select("gram", F.pmod(F.xxhash64("node"), blocks).alias("block"), "inside", _entry().alias("b"))
+        own_block, every_block = F.pmod(F.xxhash64("node"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+        outsiders = spanning.where(~F.col("inside")).select("gram", every_block.alias("block"), _entry().alias("a"))
+        members = spanning.select("gram", own_block.alias("block"), "inside", _entry().alias("b"))
         once = F.col("inside") | (F.col("a.node") < F.col("b.node"))
         return self._candidates(outsiders.join(members, ["gram", "block"]).where(once))
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, counted fragment by fragment, add up to enough."""
-        pairs = self.step_table(pairs)
-        segments = self.step_table(self._segments(pairs.select(F.explode(F.array("source", "target")).alias("node"))))
+        segments = self.classes.select("node", F.posexplode("segments")).where(F.size("col") > 0).hint("merge")
         partial_overlaps = (
             pairs.join(segments.toDF("source", "fragment", "source_grams"), "source")
             .join(segments.toDF("target", "fragment", "target_grams"), ["target", "fragment"])
             .withColumn("overlap", F.size(F.array_intersect("source_grams", "target_grams")))
         )
         overlap, sizes = F.col("overlap"), F.col("sizes")
-        return self.step_table(
+        return self._save(
             partial_overlaps.groupBy("source", "target", "sizes")
             .agg(F.sum(overlap).alias("overlap"))
             .where(self._suffices(overlap, sizes))
             .select("source", "target", (overlap / (sizes - overlap)).alias("jaccard"))
         )
 
+    def _save(self, frame: DataFrame) -> DataFrame:
+        """Only a small part of the corpus gets this far, so its tables need fewer files than the corpus has."""
+        return self._step_table(frame.coalesce(self._tasks))
+
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets with this overlap and this sum of sizes reach the threshold, in whole numbers."""
         above, below = self.threshold.as_integer_ratio()
         return overlap * (above + below) >= sizes * above
 
-    def _describe_rows(self) -> DataFrame:
-        order, (above, below) = self.order, self.threshold.as_integer_ratio()
-
-        def describe(batches: Batches) -> Batches:
-            for batch in sliced(batches):
-                grams, offsets = order.value.sets(batch["text"])
-                sizes = np.diff(offsets)
-                indexed = np.minimum(sizes, sizes * (below - above) // below + _MEETINGS)
-                rarest = list_array(grams[ranges(offsets[:-1], indexed)].view(np.int64), offsets_of(indexed))
-                columns = {"size": sizes, "digest": _digests(grams, offsets), "rarest": rarest}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], **columns})
-
-        rows = self.docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
-            describe, "doc_id long, text_hash long, size long, digest binary, rarest array<long>"
-        )
-        takes_part = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-        return rows.withColumn("digest", F.when(takes_part, F.col("digest")))
-
-    def _shared_entries(self) -> DataFrame:
-        """The index entries that may meet another. ``room`` bounds the overlap of sets that first meet there."""
-        entries = self.classes.select("node", "size", F.posexplode("rarest").alias("place", "gram")).select(
-            "gram", "node", "size", (F.col("size") - F.greatest(F.col("place") - _MEETINGS + 1, F.lit(0))).alias("room")
+    def _hopeful_ids(self, texts: DataFrame, sets: _Sets) -> DataFrame:
+        """The ids that could still link if they shared all but their unique n-grams of the first fragments."""
+        first = math.ceil(sets.fragments * (1 - self.threshold) * _FIRST_FRAGMENTS_MARGIN)
+        unique = (
+            texts.select("doc_id", "text")
+            .mapInArrow(lambda batches: sets.first_grams(batches, first), "gram long, doc_id long")
+            .groupBy("gram")
+            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+            .where(F.col("holders") == 1)
         )
+        shared = F.max("size") - F.count("holders")
+        # The counts of rows that share an id cannot be told apart, so such rows always go on.
+        is_hopeful = self._suffices(shared, F.max("size") + shared) | (F.count("size") > 1)
+        tallied = union_by_name([self.rows.where(F.col("size") > 0), unique]).where(F.col("doc_id").isNotNull())
+        return self._step_table(tallied.groupBy("doc_id").agg(is_hopeful.alias("hopeful")).where("hopeful").drop("hopeful"))
+
+    def _index(self) -> DataFrame:
+        """Each node's rarest shared n-grams. ``room`` bounds the overlap of sets that first meet at the entry."""
+        postings = self.classes.select("node", "size", F.explode(F.flatten("segments")).alias("gram"))
         shared = (
-            entries.groupBy("gram")
-            .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
-            .where(F.col("members") > 1)
+            postings.groupBy("gram")
+            .agg(F.count("*").alias("frequency"), F.min("size").alias("smallest"))
+            .where(F.col("frequency") > 1)
+        )
+        # Counted from the most frequent, an n-gram's number says how many are left from there on.
+        left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), F.desc("gram")))
+        return (
+            lookup(postings, shared, ["gram"])
+            .withColumn("room", F.least("size", left + _MEETINGS - 1))
+            .where(self._suffices(F.col("room"), F.col("size") + F.col("smallest")))
+            .where(self._suffices(F.col("room"), F.col("size") + F.col("room")))
+            .select("gram", "node", "size", "room", F.col("node").alias("component"))
         )
-        hopeful = self._suffices(F.col("room"), F.col("size") + F.col("smallest"))
-        return lookup(entries, shared, ["gram"]).where(hopeful).select(*entries.columns)
+
+    def _leaders(self) -> DataFrame:
+        """The ``leader`` of every linked ``node``'s component."""
+        links = self.links_among(self._pivot_pairs(self.entries, 0))
+        for pass_no in range(1, _PIVOT_PASSES + 1):
+            leaders = component_leaders(links)
+            spanning = self.spanning(_with_components(self.entries, leaders))
+            is_crowded = (spanning.agg(F.avg("outsiders")).first()[0] or 0) > _PAIRS_PER_ENTRY
+            if pass_no == _PIVOT_PASSES or not is_crowded:
+                break
+            if (further := self.links_among(self._pivot_pairs(spanning, pass_no))).isEmpty():
+                break
+            links = links.union(further)
+        remaining = self.links_among(self.open_pairs(spanning))
+        return leaders if remaining.isEmpty() else component_leaders(links.union(remaining))
 
     def _pivot_pairs(self, entries: DataFrame, pass_no: int) -> DataFrame:
         """For each node its likeliest partner among the most central nodes of about its size.
@@ -240,90 +249,57 @@ class _Join:
             .where((F.col("meetings") >= _MEETINGS) | self._suffices(F.col("meetings"), F.col("sizes")))
         )
 
-    def _segments(self, nodes: DataFrame) -> DataFrame:
-        """The ``grams`` of the given nodes in each ``fragment``, worked out anew from one text per node."""
-        order = self.order
-
-        def cut(batches: Batches) -> Batches:
-            for batch in sliced(batches):
-                grams, offsets = order.value.sets(batch["text"])
-                segments = order.value.segments(grams, offsets)
-                yield pa.record_batch({"digest": _digests(grams, offsets), "segments": segments})
-
-        wanted = self.step_table(self.classes.join(nodes, "node", "left_semi").select("digest", "node", "class_id"))
-        ids = broadcast_if_small(wanted.select(F.col("class_id").alias("doc_id")))
-        sets = self.docs.join(ids, "doc_id", "left_semi").mapInArrow(cut, "digest binary, segments array<array<long>>")
-        return (
-            drop_copies(sets, ["digest"])
-            .join(wanted, "digest")
-            .select("node", F.posexplode("segments").alias("fragment", "grams"))
-            .where(F.size("grams") > 0)
-        )
-
 
 def _entry() -> Column:
     return F.struct("node", "size", "room", "component")
 
 
-def _is_crowded(entries: DataFrame) -> bool:
-    return (entries.agg(F.avg("outsiders")).first()[0] or 0) > _PAIRS_PER_ENTRY
+def _with_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
+    known = nodes.join(broadcast_if_small(leaders), "node", "left")
+    return known.withColumn("component", F.coalesce("leader", "node")).drop("leader")
 
 
-class _GramOrder:
-    """The global order of n-grams and the points at which it is cut.
+class _Sets:
+    """What tasks derive from texts. Working a set out again is cheaper than storing all sets."""
 
-    The leading bits of an n-gram's hash name a cell of a frequency table. Replacing them by the cell's rank
-    gives a key that still identifies the n-gram, and that sorts n-grams of rare cells first.
-    """
+    def __init__(self, n: int, fragments: int) -> None:
+        self.n, self.fragments = n, fragments
 
-    def __init__(self, n: int, cell_counts: np.ndarray, fragments: int) -> None:
-        self.n = n
-        self.low_bits = 65 - len(cell_counts).bit_length()
-        by_count = np.argsort(cell_counts, kind="stable")
-        self.cell_ranks = np.empty(len(by_count), np.uint32)
-        self.cell_ranks[by_count] = np.arange(len(by_count), dtype=np.uint32)
-        volume = np.cumsum(cell_counts[by_count])
-        first_ranks = np.searchsorted(volume, volume[-1] * np.arange(1, fragments) / fragments)
-        self.cuts = first_ranks.astype(np.uint64) << self.low_bits
-
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of each text's distinct n-grams in the global order, and their offsets."""
-        hashes, offsets = _shingles(texts, self.n)
-        ranks = self.cell_ranks.take((hashes >> self.low_bits).view(np.int64)).astype(np.uint64)
-        return sorted_sets(ranks << self.low_bits | hashes & ((1 << self.low_bits) - 1), offsets)
-
-    def segments(self, grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """Each set as one list per fragment."""
-        fragments, sets = len(self.cuts) + 1, len(offsets) - 1
-        segment = owners(offsets) * fragments + np.searchsorted(self.cuts, grams, "right")
-        segments = list_array(grams.view(np.int64), offsets_of(np.bincount(segment, minlength=sets * fragments)))
-        return list_array(segments, np.arange(sets + 1) * fragments)
-
-
-def _gram_order(docs: DataFrame, n: int, fragments: int, sketch_bits: int) -> _GramOrder:
-    def count_cells(batches: Batches) -> np.ndarray:
-        counts = np.zeros(1 << sketch_bits, np.float32)
+    def sizes(self, batches: Batches) -> Batches:
         for batch in sliced(batches):
-            np.add.at(counts, (_shingles(batch["text"], n)[0] >> 64 - sketch_bits).view(np.int64), np.float32(1))
-        return counts
-
-    counts = sum_arrays(docs.select("text"), count_cells, 1 << sketch_bits, np.float32)
-    return _GramOrder(n, counts.astype(np.int64), fragments)
-
-
-def _shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's n-grams, repeats included, and their offsets."""
-    words = Words(texts, lower_ascii=True)
-    hashes, lengths = words.hashes(), np.diff(words.offsets)
-    counts = np.maximum(lengths - n + 1, lengths > 0)
-    offsets = offsets_of(counts)
-    shingles = gram_hashes(hashes, n)[ranges(words.offsets[:-1], counts)]
-    for length in range(1, n):
-        short = np.flatnonzero(lengths == length)
-        shingles[offsets[short]] = gram_hashes(hashes[ranges(words.offsets[short], lengths[short])], length)[::length]
-    return shingles, offsets
+            yield batch.select(_ROW_KEY).append_column("size", pa.array(np.diff(self._of(batch["text"])[1])))
 
+    def first_grams(self, batches: Batches, fragments: int) -> Batches:
+        for batch in sliced(batches):
+            grams, offsets = self._of(batch["text"])
+            chosen = self._fragment(grams) < fragments
+            ids = batch["doc_id"].take(owners(offsets)[chosen])
+            yield pa.record_batch({"gram": grams[chosen].view(np.int64), "doc_id": ids})
 
-def _digests(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    cuts = zip(offsets[:-1].tolist(), offsets[1:].tolist())
-    return pa.array([xxhash.xxh3_128_digest(grams[start:end]) for start, end in cuts], pa.binary())
+    def segments(self, batches: Batches) -> Batches:
+        for batch in sliced(batches):
+            grams, offsets = self._of(batch["text"])
+            segment = owners(offsets) * self.fragments + self._fragment(grams)
+            lengths = np.bincount(segment, minlength=len(batch) * self.fragments)
+            segments = list_array(grams.view(np.int64), offsets_of(lengths))
+            columns = {
+                **{name: batch[name] for name in _ROW_KEY},
+                "size": np.diff(offsets),
+                "digest": [xxhash.xxh3_128_digest(each) for each in np.split(grams, offsets[1:-1])],
+                "segments": list_array(segments, np.arange(len(batch) + 1) * self.fragments),
+            }
+            yield pa.record_batch(columns).filter(columns["size"] > 0)
+
+    def _fragment(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> 32).view(np.int64) * self.fragments >> 32
+
+    def _of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of each text in the global order, and their offsets."""
+        words = Words(texts, lower_ascii=True)
+        hashes, lengths = words.hashes(), np.diff(words.offsets)
+        counts = np.maximum(lengths - self.n + 1, lengths > 0)
+        grams, offsets = gram_hashes(hashes, self.n)[ranges(words.offsets[:-1], counts)], offsets_of(counts)
+        for length in range(1, self.n):
+            short = np.flatnonzero(lengths == length)
+            grams[offsets[short]] = gram_hashes(hashes[ranges(words.offsets[short], lengths[short])], length)[::length]
+        return sorted_sets(grams, offsets)

@@ -64,7 +64,7 @@ def edited_corpus(seed):
 def test_components_equal_brute_force(spark, n, threshold, fragments):
     rows = edited_corpus(n)
     rows += [*ODD_ROWS, (9010, "ONE"), (9011, "É"), (9012, "é"), (None, rows[0][1]), (9013, rows[1][1]), (9013, rows[2][1])]
-    found = jaccard_components(documents(spark, rows), n, threshold, fragments, sketch_bits=16)
+    found = jaccard_components(documents(spark, rows), n, threshold, fragments)
     assert rows_of(found) == brute_force(rows, n, threshold)
 
 
@@ -73,16 +73,16 @@ def test_links_equal_brute_force_and_include_a_tie(spark):
     smallest, links = all_links(rows, 3, 0.9)
     expected = [(*sorted([smallest[one], smallest[other]]), float(similarity)) for one, other, similarity in links]
     assert (1000, 1001, 0.9) in expected
-    assert rows_of(jaccard_links(documents(spark, rows), 3, 0.9, sketch_bits=4)) == in_order(expected)
+    assert rows_of(jaccard_links(documents(spark, rows), 3, 0.9)) == in_order(expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = " ".join(random_words(random.Random(0), 100))
     docs = documents(spark, [(3, text), (2, f"{text} more"), (2, f"{text} more"), (4, None), (5, None), (None, text)])
-    kept = drop_near_duplicates(docs, sketch_bits=8)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id") == [(2,), (4,), (5,), (None,)]
 
 
 def test_no_rows_give_no_rows(spark):
-    assert jaccard_components(documents(spark, []), sketch_bits=8).collect() == []
+    assert jaccard_components(documents(spark, [])).collect() == []
