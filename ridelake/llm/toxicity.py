@@ -3,7 +3,7 @@
 A text has one latent score, the weighted sum of its features. All grades share the weights and differ only in
 their ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``.
 
-Features are a text's words and their first four to six bytes, which catch inflections, each worth
+Features are a text's words and their first four to nine bytes, which catch inflections, each worth
 ``log(1 + count)``. Weights cannot be negative, so padding abuse with harmless text does not lower its grade.
 """
 
@@ -24,7 +24,7 @@ from ridelake.llm.text import folded_words, folding_table, sliced
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.scratch import scratch_tables
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 10)
 _FITTING_STEPS = 300
 # What each unit of weight must earn in log-likelihood. It drives the weights of chance features to zero.
 _WEIGHT_COST = 0.5
