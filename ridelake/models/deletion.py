@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.models.features import (
-    TYPICAL_EUR_PER_KM,
+    Scale,
     as_vector,
-    clipped,
     kilometres,
-    log_distance,
+    learn_scales,
+    load_settings,
+    save_settings,
     time_of_day,
     with_prior,
 )
@@ -20,9 +21,6 @@ from ridelake.operators.bounded import value_range
 from ridelake.operators.keyed import keep_last
 from ridelake.operators.snapshots import drop_null_trips
 
-# Short trips cost more per kilometre, as if each trip were this much longer.
-BASE_FARE_KM = 25
-
 
 def daily_listings(snapshots: DataFrame) -> DataFrame:
     """Each ``trip_id`` as last seen on each day, which is all that the model knows about it."""
@@ -47,25 +45,39 @@ def labelled_listings(snapshots: DataFrame, responses: DataFrame) -> DataFrame:
     return daily_listings(answered_days).join(labels, list(TRIP_OF_RUN))
 
 
-def _inputs() -> list[Column]:
-    usual_price = (kilometres() + BASE_FARE_KM) * TYPICAL_EUR_PER_KM
-    dearness = F.log(clipped(F.col("price_amount") / usual_price, 0.6, 1.6))
-    return [dearness, log_distance(), *time_of_day()]
+def _dearness(distance: Scale, slope: float) -> Column:
+    """The logarithm of the price, less what the distance explains of it."""
+    return F.log("price_amount") - slope * (F.log(kilometres()) - distance.usual)
+
+
+def _inputs(distance: Scale, slope: float, dearness: Scale) -> list[Column]:
+    return [dearness.centre(_dearness(distance, slope)), distance.centre(F.log(kilometres())), *time_of_day()]
 
 
 def train_deletion_model(listings: DataFrame, path: str) -> None:
-    """Fit a logistic regression to labelled listings and save it under ``path``, which must be new."""
-    inputs = _inputs()
+    """Fit a logistic regression to labelled listings and save it under ``path``, which must be new.
+
+    The usual fare for a distance, and the range of each input, are learned from the same listings.
+    """
+    log_price, log_distance = F.log("price_amount"), F.log(kilometres())
+    distance, rate = learn_scales(listings, log_distance, log_price - log_distance)
+    plausible = listings.where((log_price - log_distance).between(rate.lowest, rate.highest))
+    slope = round(plausible.agg(F.regr_slope(log_price, log_distance)).first()[0] or 0.0, 6)
+    (dearness,) = learn_scales(listings, _dearness(distance, slope))
+    save_settings(listings.sparkSession, path, distance, slope, dearness)
+
+    inputs = _inputs(distance, slope, dearness)
     examples = listings.withColumns({"label": F.col("was_deleted").cast("double"), "features": as_vector(inputs)})
     training = with_prior(examples, len(inputs), [0.0, 1.0]).persist()
     try:
-        GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(training).save(path)
+        GeneralizedLinearRegression(family="binomial", regParam=0.01).fit(training).save(f"{path}/regression")
     finally:
         training.unpersist()
 
 
 def score_deletion_risk(listings: DataFrame, path: str) -> DataFrame:
     """Add ``risk``, the probability of deletion, from the model saved under ``path``."""
-    model = GeneralizedLinearRegressionModel.load(path)
-    scored = model.transform(listings.withColumn("features", as_vector(_inputs())))
+    distance, slope, dearness = load_settings(listings.sparkSession, path)
+    features = as_vector(_inputs(Scale(*distance), slope, Scale(*dearness)))
+    scored = GeneralizedLinearRegressionModel.load(f"{path}/regression").transform(listings.withColumn("features", features))
     return scored.select(*listings.columns, F.round("prediction", 6).alias("risk"))

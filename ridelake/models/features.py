@@ -2,20 +2,52 @@
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import distinct_values
+from ridelake.sources.folders import Location
 
-# Rough figures around which inputs are centred, and which stand in while there is nothing to learn from.
-TYPICAL_KM = 400
+# A rough fare that stands in while there is nothing to learn from.
 TYPICAL_EUR_PER_KM = 0.06
 
 
+class Scale(NamedTuple):
+    """Where most training values of an input lie. Values beyond Tukey's fences count as lying on them."""
+
+    lowest: float
+    usual: float
+    highest: float
+
+    def centre(self, value: Column) -> Column:
+        """The value against the usual one, pulled in so that an absurd one cannot dominate. Null stays null."""
+        pulled = F.when(value < self.lowest, self.lowest).when(value > self.highest, self.highest).otherwise(value)
+        return pulled - self.usual
+
+
+def learn_scales(training: DataFrame, *logarithms: Column) -> list[Scale]:
+    """The scale of each input. Rounded logarithms take few values, so exact quartiles stay cheap at any size."""
+    found = training.agg(*(F.percentile(F.rint(value * 100) / 100, [0.25, 0.5, 0.75]) for value in logarithms)).first()
+    quartiles = (each or (0.0, 0.0, 0.0) for each in found)
+    return [Scale(low - 1.5 * (high - low), middle, high + 1.5 * (high - low)) for low, middle, high in quartiles]
+
+
+def save_settings(spark: SparkSession, path: str, *settings: object) -> None:
+    """Keep learned numbers beside the model under ``path``."""
+    (Location(spark, path) / "settings.json").write_text(json.dumps(settings))
+
+
+def load_settings(spark: SparkSession, path: str) -> list:
+    """What :func:`save_settings` kept."""
+    with (Location(spark, path) / "settings.json").lines() as lines:
+        return json.loads("".join(lines))
+
+
 def is_among_latest(frame: DataFrame, day_column: str, count: int) -> Column:
     """Whether a row's day is among the ``count`` latest of ``frame``, which are held out from training."""
     return F.col(day_column).isin(distinct_values(frame, day_column)[::-1][:count])
@@ -26,16 +58,6 @@ def kilometres() -> Column:
     return F.when(F.col("distance_in_meters") > 0, F.col("distance_in_meters") / 1000)
 
 
-def clipped(value: Column, lowest: float, highest: float) -> Column:
-    """The value, pulled into a range so that one absurd input cannot dominate. Null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
-
-
-def log_distance() -> Column:
-    """The logarithm of the distance against a typical one."""
-    return F.log(clipped(kilometres(), 2, 2000)) - math.log(TYPICAL_KM)
-
-
 def indicators(value: Column, levels: Iterable[int]) -> list[Column]:
     """One yes-or-no input per level."""
     return [value == level for level in levels]

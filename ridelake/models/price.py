@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from ridelake.models.features import (
     TYPICAL_EUR_PER_KM,
+    Scale,
     as_vector,
     indicators,
     kilometres,
-    log_distance,
+    learn_scales,
+    load_settings,
+    save_settings,
     time_of_day,
     with_prior,
 )
@@ -47,14 +50,16 @@ def first_offers(snapshots: DataFrame) -> DataFrame:
     return keep_first(offers, ["trip_id"], SIGHTING_ORDER)
 
 
-def _inputs() -> list[Column]:
-    weekdays = indicators(F.weekday("start_date_time"), range(1, 7))
-    return [log_distance(), log_distance() ** 2, *weekdays, *time_of_day()]
+def _inputs(distance: Scale) -> list[Column]:
+    log_distance = distance.centre(F.log(kilometres()))
+    return [log_distance, log_distance**2, *indicators(F.weekday("start_date_time"), range(1, 7)), *time_of_day()]
 
 
 def train_price_model(offers: DataFrame, path: str) -> None:
     """Learn from the offers and save the model under ``path``, which must be new."""
-    inputs = _inputs()
+    (distance,) = learn_scales(offers, F.log(kilometres()))
+    save_settings(offers.sparkSession, path, *distance)
+    inputs = _inputs(distance)
     examples = offers.withColumns({"label": F.log(F.col("price_amount") / kilometres()), "features": as_vector(inputs)})
     # Rounded logarithms take few distinct values, which keeps the exact median small at any row count.
     median = examples.agg(F.median(F.rint(F.col("label") * 100)) / 100).first()[0]
@@ -72,6 +77,7 @@ def score_prices(offers: DataFrame, path: str) -> DataFrame:
     """Add ``predicted_price`` from the model saved under ``path``. The offers' own prices are not read."""
     model = LinearRegressionModel.load(f"{path}/regression")
     premiums = offers.sparkSession.read.schema(_PREMIUMS).parquet(f"{path}/route_premiums")
-    scored = model.transform(lookup(offers, premiums, ROUTE, "left").withColumn("features", as_vector(_inputs())))
+    features = as_vector(_inputs(Scale(*load_settings(offers.sparkSession, path))))
+    scored = model.transform(lookup(offers, premiums, ROUTE, "left").withColumn("features", features))
     price = kilometres() * F.exp(F.col("prediction") + F.coalesce("premium", F.lit(0.0)))
     return scored.select(*offers.columns, F.round(price, 2).alias("predicted_price"))

@@ -21,6 +21,13 @@ QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY poll_date, day_counter,
 """
 
 
+def held_out_auc(scored):
+    held_out = scored[scored.held_out]
+    deleted = held_out.was_deleted.sum()
+    mean_rank = held_out.risk.rank()[held_out.was_deleted].mean()
+    return (mean_rank - (deleted + 1) / 2) / (len(held_out) - deleted)
+
+
 def test_prices_beat_a_flat_rate_without_seeing_the_held_out_days(spark, generated, tmp_path):
     scored = models.price_model(spark, generated)
     offers = duck(generated).sql(FIRST_OFFERS).df().merge(scored.toPandas(), how="outer", validate="1:1")
@@ -49,11 +56,17 @@ def test_deleted_trips_get_higher_risks_on_held_out_days(spark, data_dir):
     )
     assert sorted(row[:4] for row in scored.itertuples(index=False)) == sorted(labels.fetchall())
     assert scored.risk.between(0, 1).all()
+    assert held_out_auc(scored) > 0.65
 
-    held_out = scored[scored.held_out]
-    deleted = held_out.was_deleted.sum()
-    mean_rank = held_out.risk.rank()[held_out.was_deleted].mean()
-    assert (mean_rank - (deleted + 1) / 2) / (len(held_out) - deleted) > 0.65
+
+@pytest.mark.parametrize("factor", [3, 1 / 3])
+def test_deletion_risks_do_not_depend_on_the_price_level(spark, data_dir, tmp_path, factor):
+    landing = str(data_dir / "sf0.1")
+    repriced = (F.col("price_amount") * factor).cast("decimal(12,2)")
+    snapshots = read_table(spark, landing, "trip_snapshots").withColumn("price_amount", repriced)
+    snapshots.write.parquet(table_path(str(tmp_path), "trip_snapshots"))
+    (tmp_path / "detail_responses.parquet").symlink_to(table_path(landing, "detail_responses"))
+    assert held_out_auc(models.trip_deletion_model(spark, str(tmp_path)).toPandas()) > 0.65
 
 
 def test_a_saved_model_scores_listings_with_missing_inputs(spark, tmp_path):
