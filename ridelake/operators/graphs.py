@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.operators.keyed import lookup
-from ridelake.scratch import materialize, scratch_tables
+from ridelake.operators.keyed import lookup, union_by_name
+from ridelake.scratch import Materialize, materialize, scratch_tables
 
 _LINKS_PER_CHUNK = 1_000_000
-_RANK_STEPS_PER_WRITE = 10
+_RANK_STEPS_PER_WRITE = 4
 
 
 def connected_components(links: DataFrame, links_per_chunk: int = _LINKS_PER_CHUNK) -> DataFrame:
@@ -106,52 +106,52 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
     ``edges`` are distinct directed pairs of non-null ``source`` and ``target``. Scores start equal and add
     up to 1; a node without outgoing edges shares its score with all nodes.
 
-    A score is a floor that all nodes have, plus what arrives over edges. Only those two are iterated, with
-    the floor as one extra node, so the steps never touch the edges of nodes that nobody points to.
+    A score is a floor that all nodes have, plus what earlier floors have sent over one, two and more edges. Spark
+    follows one unit of floor through those hops, and the floors themselves are a handful of plain numbers.
     """
     if steps < 1:
         raise ValueError("steps must be at least 1")
     fan_out = edges.groupBy("source").agg((damping / F.count("*")).alias("weight"))
-    weighted = materialize(lookup(edges, fan_out, ["source"]))
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.lit(None).cast("double").alias("weight")),
         F.struct(F.col("target").alias("node"), "weight"),
     )
-    nodes = materialize(
-        weighted.select(F.inline(ends))
-        .groupBy("node")
-        .agg(
-            F.count("weight").alias("in_degree"),
-            F.sum("weight").alias("in_weight"),
-            F.when(F.count("*") > F.count("weight"), 1 - damping).otherwise(1.0).alias("shared"),
+    with scratch_tables(edges.sparkSession) as step_table:
+        weighted = step_table(lookup(edges, fan_out, ["source"]))
+        nodes = step_table(
+            weighted.select(F.inline(ends))
+            .groupBy("node")
+            .agg(
+                F.count("weight").alias("in_degree"),
+                F.sum("weight").alias("amount"),
+                F.when(F.count("*") > F.count("weight"), 1 - damping).otherwise(1.0).alias("shared"),
+            )
         )
-    )
-    count, shared = nodes.agg(F.count("*"), F.sum("shared")).first()
-    if count == 0:
-        return nodes.select("node", "in_degree", F.lit(0.0).alias("score"))
-
-    floor = F.lit(None).cast(nodes.schema["node"].dataType)
-    once = edges.sparkSession.range(1, numPartitions=1)
-    receivers = nodes.where(F.col("in_degree") > 0)
-    relayed = lookup(weighted, receivers.select(F.col("node").alias("source")), ["source"], "left_semi")
-    flows = materialize(
-        relayed.select(F.col("source").alias("node"), "target", "weight")
-        .union(receivers.select(floor, "node", "in_weight"))
-        .union(receivers.select("node", floor, F.col("shared") / count))
-        .union(once.select(floor, floor, F.lit(shared / count)))
-    )
-    # At the start only the floor holds anything, so the first step needs no join.
-    from_floor = flows.where(F.col("node").isNull())
-    held = from_floor.select(F.col("target").alias("node"), (F.col("weight") / count).alias("amount"))
-    for step in range(2, steps + 1):
-        passed = lookup(flows, held, ["node"]).groupBy(F.col("target").alias("node"))
+        arrivals = _arrivals(weighted, nodes, steps, step_table)
+        shared = lookup(arrivals, nodes.drop("amount"), ["node"]).groupBy("hops").agg(F.sum(F.col("amount") * F.col("shared")))
+        given_back, count = dict(shared.collect()), max(1, nodes.count())
+        # The newest floor comes first, so that a floor's place in the list is the hops it has had time for.
+        floors = [1 / count]
+        for _ in range(steps):
+            floors.insert(0, sum(floor * given_back.get(hops, 0.0) for hops, floor in enumerate(floors)) / count)
+        scores = arrivals.groupBy("node").agg(F.sum(F.col("amount") * F.lit(floors)[F.col("hops")]).alias("score"))
+        return materialize(nodes.join(scores, "node").select("node", "in_degree", "score"))
+
+
+def _arrivals(weighted: DataFrame, nodes: DataFrame, steps: int, step_table: Materialize) -> DataFrame:
+    """The ``amount`` that each ``node`` has after 0 to ``steps`` ``hops``, if every node starts with 1."""
+    held = nodes.where(F.col("in_degree") > 0).select("node", "amount")
+    # Later hops never use the edges of nodes that nobody points to.
+    relayed = step_table(lookup(weighted.withColumnRenamed("source", "node"), held, ["node"], "left_semi"))
+    finished, recent = [nodes.select("node", F.lit(1.0).alias("amount"), F.lit(0).alias("hops"))], []
+    for hops in range(1, steps + 1):
+        recent.append(held.withColumn("hops", F.lit(hops)))
+        if hops % _RANK_STEPS_PER_WRITE == 0 or hops == steps:
+            finished.append(step_table(union_by_name(recent)))
+            held, recent = finished[-1].where(F.col("hops") == hops).drop("hops"), []
+        passed = lookup(relayed, held, ["node"]).groupBy(F.col("target").alias("node"))
         held = passed.agg(F.sum(F.col("weight") * F.col("amount")).alias("amount"))
-        if step % _RANK_STEPS_PER_WRITE == 0 or step == steps:
-            held = materialize(held)
-
-    final_floor = held.where(F.col("node").isNull()).first()["amount"]
-    score = F.coalesce("amount", F.lit(0.0)) + final_floor
-    return nodes.join(held, "node", "left").select("node", "in_degree", score.alias("score"))
+    return union_by_name(finished)
 
 
 def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -160,23 +160,24 @@ def fewest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     Each step passes distances along the edges, and lets every edge skip a source that has just one way in.
     Edges along a chain thus double in length each step, while their number never grows.
     """
-    known = materialize(starts.groupBy("node").agg(F.min("hops").alias("hops")))
-    edges = edges.withColumn("length", F.lit(1).cast("long"))
-    while True:
-        between = edges.where(F.col("source") != F.col("target"))
-        edges = materialize(between.groupBy("source", "target").agg(F.min("length").alias("length")))
-        offers = lookup(edges, known.withColumnRenamed("node", "source"), ["source"]).select(
-            F.col("target").alias("node"), (F.col("hops") + F.col("length")).alias("offer")
-        )
-        compared = materialize(
-            known.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("hops").alias("before"), F.least(F.min("hops"), F.min("offer")).alias("hops"))
-        )
-        known = compared.select("node", "hops")
-        if compared.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
-            return known
-        edges = _skip_single_entries(edges)
+    with scratch_tables(starts.sparkSession) as step_table:
+        known = step_table(starts.groupBy("node").agg(F.min("hops").alias("hops")))
+        edges = edges.withColumn("length", F.lit(1).cast("long"))
+        while True:
+            between = edges.where(F.col("source") != F.col("target"))
+            edges = step_table(between.groupBy("source", "target").agg(F.min("length").alias("length")))
+            offers = lookup(edges, known.withColumnRenamed("node", "source"), ["source"]).select(
+                F.col("target").alias("node"), (F.col("hops") + F.col("length")).alias("offer")
+            )
+            compared = step_table(
+                known.unionByName(offers, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.min("hops").alias("before"), F.least(F.min("hops"), F.min("offer")).alias("hops"))
+            )
+            known = compared.select("node", "hops")
+            if compared.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+                return materialize(known)
+            edges = _skip_single_entries(edges)
 
 
 def _skip_single_entries(edges: DataFrame) -> DataFrame:

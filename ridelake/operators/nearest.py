@@ -4,24 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.lists import constant_list
+from ridelake.schemas import DOUBLE, record
+
 
 def with_nearest(frame: DataFrame, axes: Sequence[str], candidates: Sequence[Sequence[float]], name: str) -> DataFrame:
     """Add the index of the candidate at the least straight-line distance from each row; the lowest on a tie.
 
     The candidates become constants of the expression, so no join is needed and no row is repeated.
     """
+    point_type = record(**dict.fromkeys(axes, DOUBLE))
+    points = constant_list((dict(zip(axes, map(float, each), strict=True)) for each in candidates), point_type)
 
-    def squared_distance(candidate: Sequence[float]) -> str:
-        gaps = (f"({axis} - double('{value}'))" for axis, value in zip(axes, candidate, strict=True))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    def squared_distance(point: Column) -> Column:
+        return sum((F.col(axis) - point[axis]) * (F.col(axis) - point[axis]) for axis in axes)
 
-    distances = F.expr(f"array({', '.join(map(squared_distance, candidates))})")
-    # Whole-stage code generation would put all distances into one method, too large for the JVM to compile.
-    # This empty list, built with a lambda, makes Spark generate several small methods instead.
-    nothing = F.filter(F.array(axes[0]), lambda _: F.lit(False))
     index = F.array_position("_distances", F.array_min("_distances")) - 1
-    measured = frame.withColumn("_distances", F.concat(distances, nothing))
+    measured = frame.withColumn("_distances", F.transform(points, squared_distance))
     return measured.withColumn(name, index.cast("int")).drop("_distances")
