@@ -77,25 +77,27 @@ def daily_supply(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def exclusive_trips(snapshots: DataFrame) -> DataFrame:
+    """For each route that has any, the number of ``exclusive_trips``: those never seen on another route."""
+    ends = [F.min(name).alias(name) for name in ROUTE]
+    on_one_route = (F.min("dept_num") == F.max("dept_num")) & (F.min("destination") == F.max("destination"))
+    trips = snapshots.where(filled("destination", "num_id")).groupBy("num_id").agg(*ends, on_one_route.alias("alone"))
+    return trips.where("alone").groupBy(*ROUTE).agg(F.count("*").alias("exclusive_trips"))
+
+
 def search_yield(snapshots: DataFrame) -> DataFrame:
     """Rank the routes by the trips that no other route finds; the last are the cheapest to stop searching."""
     routed = snapshots.where(filled("destination"))
     runs = routed.groupBy(*ROUTE, *RUN).agg((F.count("trip_id") == 0).alias("is_empty"))
     found = routed.where(filled("num_id")).select(*ROUTE, "num_id").distinct()
-    exclusive = (
-        found.groupBy("num_id")
-        .agg(*(F.min(name).alias(name) for name in ROUTE), (F.count("*") == 1).alias("is_exclusive"))
-        .where("is_exclusive")
-        .drop("num_id")
-    )
     counts = (
-        union_by_name([runs, found, exclusive])
+        union_by_name([runs, found, exclusive_trips(snapshots)])
         .groupBy(*ROUTE)
         .agg(
             F.count("is_empty").alias("runs_seen"),
             F.count_if("is_empty").alias("empty_runs"),
             F.count("num_id").alias("trips"),
-            F.count_if("is_exclusive").alias("exclusive_trips"),
+            F.coalesce(F.sum("exclusive_trips"), F.lit(0)).alias("exclusive_trips"),
         )
     )
     ranked = with_position(counts, [F.desc("exclusive_trips"), *ROUTE], "yield_rank")

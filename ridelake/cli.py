@@ -11,13 +11,22 @@ from pyspark.sql import SparkSession
 from ridelake.analysis.pictures import coding_sample, with_pictures
 from ridelake.operators.people import ROLES
 from ridelake.operators.places import ORIGIN_CITIES
-from ridelake.plans import daily, dumps, enrich, search, thumbnails
+from ridelake.plans import archive, daily, dumps, enrich, search, thumbnails, worklists
+from ridelake.plans.ride_table import RideTable
 from ridelake.queries.catalog import all_queries
 from ridelake.session import build_session
 from ridelake.sources.pictures import export_pictures
-from ridelake.sources.scans import DUMP_FILES, scan_day_snapshots, scan_places, scan_text_files
+from ridelake.sources.scans import (
+    DUMP_FILES,
+    scan_asset_files,
+    scan_day_snapshots,
+    scan_places,
+    scan_snapshots,
+    scan_text_files,
+)
 from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
 from ridelake.sources.tables import day_frame, read_table, stream_table
+from ridelake.streaming.closing import ClosedDays
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
 from ridelake.streaming.pictures import LiveManifest, stream_downloads
 from ridelake.streaming.searches import SearchAssembly
@@ -37,12 +46,22 @@ STREAMS = {
 }
 
 
+def _import_archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """import the prefecture file and folders of logs, dumps and pictures as landed tables"""
+    archive.import_archive(spark, args.places, args.logs, args.dumps, args.pictures, args.landing)
+
+
 def _plan_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     """write each day's search requests from the prefecture file"""
     dates = day_frame(spark, args.days, "day")
     search.write_search_requests(scan_places(spark, args.places), dates, args.output, args.origins, args.currency)
 
 
+def _retry_requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """write each run's lost routes as requests, the most rewarding first"""
+    search.write_retry_requests(spark, args.landing, args.output, args.days, args.origins, args.currency)
+
+
 def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
     """first stage: flatten the landed search pages into one snapshot per run"""
     search.write_snapshots(spark, args.landing, args.output, args.days, args.origins)
@@ -50,12 +69,19 @@ def _snapshots(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _worklist(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the trips whose details are to be fetched"""
-    enrich.write_worklist(spark, args.landing, args.output, args.days, args.horizon_days)
+    worklists.write_worklist(spark, args.landing, args.output, args.days, args.horizon_days)
+
+
+def _refresh_worklist(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rebuild the worklist from newly written snapshots, and list what each poll changed"""
+    worklists.refresh_worklist(spark, args.snapshots, args.output)
 
 
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """second stage: match the worklist to the landed details and save the parsed rides"""
-    snapshots = scan_day_snapshots(spark, args.day_files, args.days) if args.day_files else None
+    snapshots = scan_snapshots(spark, args.snapshots, args.days) if args.snapshots else None
+    if args.day_files:
+        snapshots = scan_day_snapshots(spark, args.day_files, args.days, args.single_line)
     outcomes = enrich.reconcile_and_enrich(spark, args.landing, args.output, args.days, args.as_of, snapshots)
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
@@ -65,16 +91,35 @@ def _parse_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     dumps.parse_detail_dumps(scan_text_files(spark, args.dumps, DUMP_FILES), args.output)
 
 
-def _thumbnails(spark: SparkSession, args: argparse.Namespace) -> None:
-    """third stage: apply the landed downloads to the picture store and the blacklist"""
+def _grow_rides(spark: SparkSession, args: argparse.Namespace) -> None:
+    """append landed detail responses to the lasting ride table, with whatever fields they have"""
+    for dataset in args.responses:
+        RideTable(spark, args.output).append(dataset)
+
+
+def _open_store(spark: SparkSession, args: argparse.Namespace) -> thumbnails.ThumbnailStore:
     store = thumbnails.ThumbnailStore(spark, args.store)
     if args.adopt:
         store.adopt(args.landing)
+    if args.adopt_folder:
+        store.pictures.adopt(scan_asset_files(spark, args.adopt_folder))
+    return store
+
+
+def _thumbnails(spark: SparkSession, args: argparse.Namespace) -> None:
+    """third stage: apply the landed downloads to the picture store and the blacklist"""
     responses = read_table(spark, args.landing, "asset_responses")
-    states = thumbnails.sync_thumbnail_store(args.parsed, responses, store, args.roles)
+    states = thumbnails.sync_thumbnail_store(args.parsed, responses, _open_store(spark, args), args.roles)
     states.groupBy("state").count().orderBy("state").show()
 
 
+def _thumbnails_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """third stage, day by day: each day wants only the people whom earlier days left unsettled"""
+    responses = read_table(spark, args.landing, "asset_responses")
+    wanted = thumbnails.sync_day_by_day(args.parsed, responses, _open_store(spark, args), args.days, args.roles)
+    wanted.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _export_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the stored pictures out as files"""
     export_pictures(thumbnails.ThumbnailStore(spark, args.store).pictures.read("content"), args.output)
@@ -94,6 +139,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.output).start(*streams, every=args.every).awaitTermination()
 
 
+def _close_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """release each day's final worklist once the lateness has passed, and set late rows aside"""
+    job = ClosedDays(spark, args.output, dt.timedelta(hours=args.lateness_hours))
+    job.start(stream_table(spark, args.landing, "trip_snapshots"), args.every).awaitTermination()
+
+
 def _stream_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep the picture store and the manifest current as downloads and parsed rides land"""
     store = thumbnails.ThumbnailStore(spark, args.store)
@@ -109,7 +160,8 @@ def _stream_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """run all stages, from search pages to the picture manifest"""
-    counts = daily.run_days(spark, args.landing, args.output, args.days, args.as_of, args.roles)
+    store = thumbnails.ThumbnailStore(spark, args.live_store) if args.live_store else None
+    counts = daily.run_days(spark, args.landing, args.output, args.days, args.as_of, args.roles, store)
     counts.orderBy("poll_date", ascending=False).show(31)
 
 
@@ -144,6 +196,15 @@ def build_parser() -> argparse.ArgumentParser:
         "--output": {"required": True, "help": "folder to write to"},
         "--places": {"required": True, "help": "the ;-separated prefecture file"},
         "--dumps": {"required": True, "help": "folder of dump files"},
+        "--logs": {"required": True, "help": "folder of response logs"},
+        "--pictures": {"required": True, "help": "folder of picture files"},
+        "responses": {"nargs": "+", "help": "Parquet datasets of detail responses"},
+        "snapshots": {"help": "the output folder of the snapshots command"},
+        "--snapshots": {"metavar": "FOLDER", "help": "read the output of the snapshots command instead"},
+        "--single-line": {"action": "store_true", "help": "no value in the day files holds a line break; split them"},
+        "--adopt-folder": {"metavar": "FOLDER", "help": "first take over a folder of picture files"},
+        "--live-store": {"metavar": "FOLDER", "help": "do not want the people whom this store holds or blocks"},
+        "--lateness-hours": {"type": float, "default": 6, "help": "after midnight; default %(default)s"},
         "--parsed": {"required": True, "nargs": "+", "help": "parsed outputs, or folders of them"},
         "--store": {"required": True, "help": "folder of the picture store and the blacklist"},
         "days": {"type": day_range, "help": "DAY or FIRST..LAST"},
@@ -162,18 +223,26 @@ def build_parser() -> argparse.ArgumentParser:
         "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result here"},
     }
+    other_snapshots = ["--snapshots", "--day-files", "--single-line"]
+    syncing = ["--landing", "--parsed", "--store", "--roles", "--adopt", "--adopt-folder"]
     commands: dict[str, tuple[Command, Sequence[str]]] = {
+        "import-archive": (_import_archive, ["--places", "--logs", "--dumps", "--pictures", "--landing"]),
         "plan-requests": (_plan_requests, ["days", "--places", "--output", "--origins", "--currency"]),
+        "retry-requests": (_retry_requests, ["--landing", "--output", "--days", "--origins", "--currency"]),
         "snapshots": (_snapshots, ["--landing", "--output", "--days", "--origins"]),
         "worklist": (_worklist, ["--landing", "--output", "--days", "--horizon-days"]),
-        "enrich": (_enrich, ["--landing", "--output", "--days", "--as-of", "--day-files"]),
+        "refresh-worklist": (_refresh_worklist, ["snapshots", "--output"]),
+        "enrich": (_enrich, ["--landing", "--output", "--days", "--as-of", *other_snapshots]),
         "parse-dumps": (_parse_dumps, ["--dumps", "--output"]),
-        "thumbnails": (_thumbnails, ["--landing", "--parsed", "--store", "--roles", "--adopt"]),
+        "grow-rides": (_grow_rides, ["responses", "--output"]),
+        "thumbnails": (_thumbnails, syncing),
+        "thumbnails-by-day": (_thumbnails_by_day, [*syncing, "--days"]),
         "export-pictures": (_export_pictures, ["--store", "--output"]),
         "coding-sample": (_coding_sample, ["--landing", "--output", "--size", "--seed"]),
         "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch"]),
+        "close-days": (_close_days, ["--landing", "--output", "--lateness-hours", "--every"]),
         "stream-pictures": (_stream_pictures, ["--landing", "--store", "--output", "--roles", "--every"]),
-        "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles"]),
+        "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles", "--live-store"]),
         "query": (_query, ["name", "--landing", "--save"]),
     }
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__)

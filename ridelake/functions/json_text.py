@@ -6,34 +6,89 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, MapType, StructType
 
-from ridelake.schemas import FLAG, TEXT, record
+from ridelake.schemas import ANY_JSON, TEXT, record
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def read_json(text: Column | str, data_type: DataType) -> Column:
     """Read text as ``data_type``; null unless the whole text is one JSON value of that kind.
 
-    A nested value of the wrong type becomes null on its own and leaves its neighbours intact. Spark's typed
-    parser is fast but cannot do that, so the few texts that it rejects are read again as variants.
+    Whether a text is JSON does not depend on the type. Scalars are read as text and then cast, so one that
+    cannot be cast is null, as is a list or object of the wrong kind; neither harms its neighbours. A list or
+    object read as text keeps its JSON. Of an object's repeated keys the last counts.
     """
-    # Both parsers stop after the first value. Only text with nothing behind it lets them reach "closed".
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    typed = F.from_json(wrapped, record(value=data_type, closed=FLAG, damaged=TEXT), _STRICT)
-    lenient = F.try_parse_json(wrapped).try_cast(record(value=data_type, closed=FLAG))
-    return F.coalesce(
-        _value_if(typed, lambda parsed: parsed["closed"] & parsed["damaged"].isNull()),
-        _value_if(lenient, lambda parsed: parsed["closed"]),
+    text = F.col(text) if isinstance(text, str) else text
+    as_texts = _map_scalars(data_type, lambda scalar: scalar if scalar == ANY_JSON else TEXT)
+    # One pass is enough unless the text is damaged or holds a list or object of the wrong kind.
+    value = F.coalesce(
+        _read_exactly(text, as_texts)["value"],
+        F.when(_read_exactly(text, TEXT).isNotNull(), _read_by_level(text, as_texts)),
     )
+    # Whole numbers go by way of decimals, since some writers spell them like 69.0.
+    as_decimals = _map_scalars(data_type, lambda each: DecimalType(38) if isinstance(each, IntegralType) else each)
+    return value.try_cast(as_decimals).try_cast(data_type)
 
 
-def is_json_object(variant: Column) -> Column:
-    """Whether a variant holds an object, rather than a list, a scalar or null."""
-    return variant.try_cast(record()).isNotNull()
+def by_position(data_type: StructType) -> StructType:
+    """The type with its own fields renamed ``_0``, ``_1``, ...; Spark cannot tell ``note`` from ``Note``."""
+    return record(**{f"_{place}": field.dataType for place, field in enumerate(data_type)})
 
 
-def _value_if(parsed: Column, accept: Callable[[Column], Column]) -> Column:
-    """Test and unwrap ``parsed`` inside a one-entry list, so that the text is parsed only once."""
-    return F.get(F.filter(F.array(parsed), accept), 0)["value"]
+def _read_exactly(text: Column, data_type: DataType) -> Column:
+    """A struct with the ``value``; null if the parser meets any fault.
+
+    The parser stops after the first value, so the text is put between two keys that it cannot foresee. Only a
+    text that is exactly one value leaves those two alone in one object.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"inner":{"'), seal, F.lit('":'), text, F.lit(',"end'), seal, F.lit('":null}}'))
+    parsed = F.from_json(sealed, record(inner=MapType(TEXT, data_type), damaged=TEXT), _STRICT)
+
+    def is_intact(found: Column) -> Column:
+        return found["damaged"].isNull() & (F.map_keys(found["inner"]) == F.array(seal, F.concat(F.lit("end"), seal)))
+
+    return _once(parsed, lambda found: F.when(is_intact(found), F.struct(F.map_values(found["inner"])[0].alias("value"))))
+
+
+def _read_by_level(text: Column, data_type: DataType) -> Column:
+    """Read valid JSON, parsing the entries of lists and maps one by one, which the parser cannot skip singly."""
+    if data_type == TEXT:
+        return text
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), record(value=_entries_as_text(data_type)))
+    return _once(parsed, lambda found: _read_entries(found["value"], data_type))
+
+
+def _entries_as_text(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return record(**{field.name: _entries_as_text(field.dataType) for field in data_type})
+    return {ArrayType: ArrayType(TEXT), MapType: MapType(TEXT, TEXT)}.get(type(data_type), data_type)
+
+
+def _read_entries(value: Column, data_type: DataType) -> Column:
+    if (shallow := _entries_as_text(data_type)) == data_type:
+        return value
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda entry: _read_by_level(entry, data_type.elementType))
+    if isinstance(data_type, MapType):
+        return F.transform_values(value, lambda _, entry: _read_by_level(entry, data_type.valueType))
+    numbered = value.cast(by_position(shallow))
+    fields = (_read_entries(numbered[f"_{place}"], each.dataType).alias(each.name) for place, each in enumerate(data_type))
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _map_scalars(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:
+    if isinstance(data_type, StructType):
+        return record(**{field.name: _map_scalars(field.dataType, change) for field in data_type})
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_map_scalars(data_type.elementType, change))
+    if isinstance(data_type, MapType):
+        return MapType(TEXT, _map_scalars(data_type.valueType, change))
+    return change(data_type)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value inside a one-entry list, so that it is computed once however often it is needed."""
+    return F.transform(F.array(value), use)[0]

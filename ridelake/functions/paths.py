@@ -25,6 +25,12 @@ def file_day(path: Column | str) -> Column:
     return F.coalesce(file_date(path), F.lit(UNDATED))
 
 
+def file_order(path: str) -> list[Column]:
+    """Sort columns that put files in the order they were written: by day, then by a name's ending ``_<n>``."""
+    number = F.regexp_extract(path, r"_0*([0-9]*)(?:\.[^/.]*)?\z", 1)
+    return [file_day(path), F.length(number), number, F.col(path)]
+
+
 def dates_in_name(path: Column | str) -> Column:
     """Every text shaped like ``YYYY-MM-DD`` in the file's own name, overlapping ones too."""
     return F.regexp_extract_all(base_name(path), F.lit(f"(?=({DATE_PATTERN}))"), 1)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.paths import asset_name, asset_owner
-from ridelake.operators.keyed import keep_last, lookup, union_by_name
+from ridelake.functions.paths import asset_name, asset_owner, file_date
+from ridelake.operators.keyed import filled, keep_last, lookup, union_by_name
 from ridelake.operators.people import (
+    APPEARANCE_ORDER,
     ROLES,
     appearances,
     check_roles,
@@ -79,15 +80,14 @@ def route_asset_responses(responses: DataFrame) -> DataFrame:
 
 
 def downloaded_files(responses: DataFrame) -> DataFrame:
-    """Each person's last successful download as a file, with the ``seq`` of its response."""
+    """Every successful download as a file, with the ``seq`` of its response."""
     successes = route_asset_responses(responses).where(F.col("action") == "store")
-    files = successes.select(
+    return successes.select(
         asset_name("person_id").alias("file_name"),
         F.col("fetched_at").alias("modified_at"),
         F.coalesce("content", F.lit(b"")).alias("content"),
         "seq",
     )
-    return keep_last(files, ["file_name"], ["seq"])
 
 
 def refused_people(responses: DataFrame) -> DataFrame:
@@ -125,3 +125,38 @@ def sync_decisions(
         F.coalesce(unwanted, answered, F.lit("pending")).alias("state"),
         (unwanted.isNull() & F.col("was_refused").eqNullSafe(True)).alias("to_block"),
     )
+
+
+def with_sync_date(parsed: DataFrame) -> DataFrame:
+    """The rides of the files with a valid date in their path, and that date as ``sync_date``."""
+    return parsed.withColumn("sync_date", file_date("file_path").try_cast("date")).where(filled("sync_date"))
+
+
+def daily_sync_decisions(
+    dated: DataFrame, inventory: DataFrame, blacklist: DataFrame, responses: DataFrame, roles: Sequence[str] = ROLES
+) -> DataFrame:
+    """Who is wanted on each ``sync_date`` if the days are synced in order, and what the downloads so far do.
+
+    ``outcome`` is ``stored``, with the ``seq`` of the download, ``blocked`` or ``pending``; ``to_block`` marks
+    everyone who was refused. People do not affect each other, so all days are decided at once, in a window that
+    sees one row per day of a person.
+    """
+    shown = with_sync_date(appearances(dated, roles)).where(filled("thumbnail"))
+    shown = shown.select("sync_date", "person_id", "thumbnail", *APPEARANCE_ORDER)
+    wanted = exclude_people(keep_last(shown, ["sync_date", "person_id"], APPEARANCE_ORDER), inventory, blacklist)
+    answers = route_asset_responses(responses).where(F.col("action").isin("store", "blacklist"))
+    answers = answers.groupBy(F.to_date("fetched_at").alias("sync_date"), "person_id").agg(
+        F.max(F.when(F.col("action") == "store", F.col("seq"))).alias("seq"),
+        F.bool_or(F.col("action") == "blacklist").alias("to_block"),
+    )
+    so_far = Window.partitionBy("person_id").orderBy("sync_date")
+    outcome = F.when(filled("seq"), "stored").when(F.col("to_block"), "blocked").otherwise("pending")
+    return (
+        union_by_name([wanted.drop(*APPEARANCE_ORDER), answers])
+        .withColumns({"seq": F.max("seq").over(so_far), "to_block": F.bool_or("to_block").over(so_far).eqNullSafe(True)})
+        .where(filled("thumbnail"))
+        .withColumn("outcome", outcome)
+        .withColumn("before", F.lag("outcome", default="pending").over(so_far))
+        .where(F.col("before") == "pending")
+        .drop("before")
+    )

@@ -72,10 +72,19 @@ def attempt_outcomes(responses: DataFrame) -> DataFrame:
     return classify_detail_status(responses).select(*columns).distinct()
 
 
+def trip_standings(outcomes: DataFrame) -> DataFrame:
+    """Each trip's newest attempt, with the day's number of ``attempts`` and ``failures``."""
+    return latest_attempts(outcomes, attempts=F.count("*"), failures=F.count_if(~is_settled()))
+
+
+def still_pending(standings: DataFrame) -> DataFrame:
+    """Keep the :func:`trip_standings` whose newest attempt failed."""
+    return standings.where(~is_settled()).drop("status")
+
+
 def pending_trips(outcomes: DataFrame) -> DataFrame:
     """The trips whose newest attempt failed, with the day's number of ``attempts`` and ``failures``."""
-    latest = latest_attempts(outcomes, attempts=F.count("*"), failures=F.count_if(~is_settled()))
-    return latest.where(~is_settled()).drop("status")
+    return still_pending(trip_standings(outcomes))
 
 
 def failure_causes(responses: DataFrame) -> DataFrame:

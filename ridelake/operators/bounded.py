@@ -41,3 +41,14 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The wide rows whose number is in the one-column frame ``ids``.
+
+    Up to a million ids are broadcast, so that the other rows are never shuffled. Beyond that, the ids' span
+    still lets the scan skip older files.
+    """
+    (name,) = ids.columns
+    ids = broadcast_if_small(ids, MAX_SMALL_ROWS)
+    return rows.where(value_range(ids, name)).join(ids, name, "left_semi")

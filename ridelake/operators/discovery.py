@@ -1,102 +1,114 @@
 """Finding the fields that JSON records really have, including those that nobody foresaw.
 
-Spark describes each record's shape, and the distinct shapes are merged here. Its own merge is not used
-because that loses fields: those beside a stray value of another type, and names that differ only in case.
+Each task notes the kinds of value at every path of its own records, and the distinct notes are merged. Spark's
+own inference is not used because it loses fields: those beside a stray value of another type or a repeated key,
+and names that differ only in case.
 """
 
 from __future__ import annotations
 
-import re
+import json
 from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from ridelake.operators.bounded import collect_small
-from ridelake.schemas import ANY_JSON, DOUBLE, FLAG, LONG, TEXT, record
+from ridelake.schemas import DOUBLE, FLAG, LONG, TEXT, record
 
 # More fields than this mean that the JSON uses its keys as data, which no table could hold.
 MAX_FIELDS = 20_000
 
-_FEW_SHAPES = 1_000
+# A step of a path is a field's name, or this for the entries of a list.
+ENTRIES = None
 
-# The parts of a shape such as OBJECT<a: ARRAY<BIGINT>, `b c`: STRING>: a name, a kind or a closing bracket.
-_SHAPE_PART = re.compile(r"((?:`[^`]*`)+|\w+): |([A-Z]+)|>")
+_OBJECTS_NOTE = "objects"
 
 # The narrowest type that holds all values of the given kinds.
-_SCALAR_TYPES = (
-    ({"STRING"}, TEXT),
-    ({"BOOLEAN"}, FLAG),
-    ({"BIGINT"}, LONG),
-    ({"BIGINT", "DECIMAL", "DOUBLE"}, DOUBLE),
-)
+_SCALAR_TYPES = (({"str"}, TEXT), ({"bool"}, FLAG), ({"int"}, LONG), ({"int", "float"}, DOUBLE))
 
 
-@dataclass
 class _Seen:
-    """The kinds of value found at one path. ``below`` holds its fields, and its list entries under ``None``."""
+    """The ``kinds`` of value found at one path, and what lies one step ``below``."""
+
+    def __init__(self) -> None:
+        self.kinds: set[str] = set()
+        self.below: dict[str | None, _Seen] = defaultdict(_Seen)
+
+    def note(self, value: object) -> None:
+        kind = type(value)
+        self.kinds.add("float" if kind is int and value.bit_length() > 63 else kind.__name__)
+        if kind is dict:
+            for name, inner in value.items():
+                self.below[name].note(inner)
+        elif kind is list:
+            for entry in value:
+                self.below[ENTRIES].note(entry)
+
+    def notes(self, path: tuple[str | None, ...] = ()) -> Iterator[str]:
+        yield from (json.dumps([path, kind]) for kind in self.kinds)
+        for step, inner in self.below.items():
+            yield from inner.notes((*path, step))
+
+    def at(self, path: Sequence[str | None]) -> _Seen:
+        return self.below[path[0]].at(path[1:]) if path else self
+
+
+def discover_fields(
+    frame: DataFrame, text: Column | str, declared: StructType | None = None, within: Sequence[str | None] = ()
+) -> StructType:
+    """The struct that holds every field of the JSON objects in a text column, or ``within`` them at a path.
+
+    It takes one full scan. Declared fields come first and keep their types, whether or not they occur. Any other
+    field whose type varies between rows is text; :func:`objects_among` gives the type of its objects.
+    """
+    root = _Seen()
+    for (note,) in collect_small(frame.select(text).mapInArrow(_note_kinds, "note string").distinct(), MAX_FIELDS):
+        path, kind = json.loads(note)
+        root.at(path).kinds.add(kind)
+    return _struct_for(root.at(within), declared or record())
 
-    kinds: set[str] = field(default_factory=set)
-    below: dict[str | None, _Seen] = field(default_factory=lambda: defaultdict(_Seen))
 
+def objects_among(field: StructField) -> StructType | None:
+    """For a discovered text field that holds an object in some rows, the struct of those objects."""
+    return StructType.fromJson(json.loads(field.metadata[_OBJECTS_NOTE])) if _OBJECTS_NOTE in field.metadata else None
 
-def discover_fields(frame: DataFrame, variant: Column, declared: StructType | None = None) -> StructType:
-    """The struct that holds every field of every JSON object in a variant column, found in one full scan.
 
-    Declared fields come first and keep their types, whether or not they occur. Any other field whose type
-    varies between rows stays a variant.
-    """
-    shapes = frame.select(F.schema_of_variant(variant).alias("shape")).distinct()
-    head = shapes.take(_FEW_SHAPES + 1)
-    if len(head) <= _FEW_SHAPES:
-        found = [entry for row in head for entry in _paths_and_kinds(row.shape)]
-    else:
-        in_tasks = F.udf(_paths_and_kinds, ArrayType(record(path=ArrayType(TEXT), kind=TEXT)), useArrow=True)
-        found = collect_small(shapes.select(F.inline(in_tasks("shape"))).distinct(), MAX_FIELDS)
-
-    root = _Seen()
-    for path, kind in found:
-        seen = root
-        for step in path:
-            seen = seen.below[step]
-        seen.kinds.add(kind)
-    return _type_for(root, declared or record())
-
-
-def _paths_and_kinds(shape: str | None) -> list[tuple[list[str | None], str]]:
-    entries, parents, step = [], [], None
-    for name, kind in _SHAPE_PART.findall(shape or ""):
-        if name:
-            step = name[1:-1].replace("``", "`") if name.startswith("`") else name
-        elif kind:
-            entries.append(([*parents, step][1:], kind))
-            if kind in ("OBJECT", "ARRAY"):
-                parents.append(step)
-                step = None
-        else:
-            parents.pop()
-    return entries
+def _note_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # NaN and Infinity are not JSON; int refuses them.
+    root, decoder = _Seen(), json.JSONDecoder(parse_constant=int)
+    for batch in batches:
+        for text in batch[0].drop_null():
+            try:
+                root.note(decoder.decode(text.as_py()))
+            except (ValueError, RecursionError):
+                continue
+    yield pa.record_batch({"note": pa.array(root.notes(), pa.string())})
 
 
 def _type_for(seen: _Seen, declared: DataType | None) -> DataType:
-    kinds = seen.kinds - {"VOID"}
+    kinds = seen.kinds - {"NoneType"}
     if declared is None:
-        if kinds == {"OBJECT"}:
+        if kinds == {"dict"}:
             return _struct_for(seen, record())
-        if kinds == {"ARRAY"}:
-            entry = _type_for(seen.below[None], None)
+        if kinds == {"list"}:
+            entry = _type_for(seen.below[ENTRIES], None)
             return ArrayType(TEXT if entry == record() else entry)
-        return next((data_type for held, data_type in _SCALAR_TYPES if kinds <= held), ANY_JSON)
+        return next((data_type for held, data_type in _SCALAR_TYPES if kinds <= held), TEXT)
     if isinstance(declared, ArrayType):
-        return ArrayType(_type_for(seen.below[None], declared.elementType))
+        return ArrayType(_type_for(seen.below[ENTRIES], declared.elementType))
     return _struct_for(seen, declared) if isinstance(declared, StructType) else declared
 
 
 def _struct_for(seen: _Seen, declared: StructType) -> StructType:
     """Objects that never have a field are left out, since they flatten to nothing."""
     known = {entry.name: entry.dataType for entry in declared}
-    names = [*known, *sorted(set(seen.below) - {None, *known})]
-    types = {name: _type_for(seen.below[name], known.get(name)) for name in names}
-    return record(**{name: data_type for name, data_type in types.items() if data_type != record()})
+    found = StructType()
+    for name in [*known, *sorted(set(seen.below) - {ENTRIES, *known})]:
+        inner = seen.below[name]
+        if (data_type := _type_for(inner, known.get(name))) != record():
+            is_mixed = name not in known and data_type == TEXT and "dict" in inner.kinds
+            found.add(name, data_type, metadata={_OBJECTS_NOTE: _struct_for(inner, record()).json()} if is_mixed else None)
+    return found

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions.json_text import is_json_object
-from ridelake.operators.discovery import discover_fields
+from ridelake.functions.json_text import by_position, read_json
+from ridelake.operators.discovery import objects_among
 from ridelake.operators.keyed import column
-from ridelake.schemas import TEXT, SchemaError
+from ridelake.schemas import SchemaError, record
+
+_CLASH_SUFFIX = re.compile(r"~[0-9]+\Z")
 
 
 def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,41 +28,75 @@ def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def flatten_struct(frame: DataFrame, name: str, prefix: str = "", sep: str = "_") -> DataFrame:
-    """Replace a struct column by one column per field at any depth, names joined by ``sep``.
+def flatten_struct(
+    frame: DataFrame,
+    name: str,
+    prefix: str = "",
+    sep: str = "_",
+    wanted: Callable[[str], bool] = lambda _: True,
+    reserved: Iterable[str] = (),
+) -> DataFrame:
+    """Replace a struct column by one column per ``wanted`` field at any depth, names joined by ``sep``.
 
-    Lists stay whole. Raises :class:`SchemaError` if two columns would end up with one name.
+    Lists stay whole. A field whose name is ``reserved`` or taken by another column, in whatever case, gets a
+    suffix such as ``~1``, which :func:`field_name` takes off again. Raises :class:`SchemaError` if two fields
+    flatten to the very same name.
     """
-    position = frame.columns.index(name)
-    kept = [(other, column(other)) for other in frame.columns]
-    leaves = _leaves(frame, column(name), frame.schema[name].dataType, ())
-    flat = [*kept[:position], *((prefix + sep.join(path), value) for path, value in leaves), *kept[position + 1 :]]
-    _refuse_clashes(frame, [flat_name for flat_name, _ in flat])
-    return frame.select(*(value.alias(flat_name) for flat_name, value in flat))
+    leaves = _leaves(column(name), frame.schema[name], ())
+    leaves = [(flat, value) for path, value in leaves if wanted(flat := prefix + sep.join(path))]
+    if clashes := sorted(flat for flat, uses in Counter(flat for flat, _ in leaves).items() if uses > 1):
+        raise SchemaError(f"several fields flatten to one name: {', '.join(clashes)}")
+    position, others = frame.columns.index(name), [other for other in frame.columns if other != name]
+    names = free_names([flat for flat, _ in leaves], [*others, *reserved])
+    flattened = (value.alias(free) for (_, value), free in zip(leaves, names))
+    return frame.select(*map(column, others[:position]), *flattened, *map(column, others[position:]))
+
+
+def free_names(fields: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """A column name for each field that differs from the others and from the ``taken`` ones in more than case."""
+    used, names = set(map(str.lower, taken)), []
+    for field in fields:
+        tries = itertools.chain([field], (f"{field}~{number}" for number in itertools.count(1)))
+        names.append(next(name for name in tries if name.lower() not in used and field_name(name) == field))
+        used.add(names[-1].lower())
+    return names
+
 
+def field_name(column_name: str) -> str:
+    """The true name of the field that a flattened column holds."""
+    return _CLASH_SUFFIX.sub("", column_name)
 
-def _leaves(
-    frame: DataFrame, value: Column, data_type: T.DataType, path: tuple[str, ...]
-) -> Iterator[tuple[tuple[str, ...], Column]]:
+
+def struct_field(value: Column, data_type: T.StructType, name: str) -> Column:
+    """The field with exactly this name, even beside one that differs only in case; null if there is none."""
+    if name not in data_type.names:
+        return F.lit(None)
+    if [other.lower() for other in data_type.names].count(name.lower()) == 1:
+        return value[name]
+    return value.cast(by_position(data_type))[f"_{data_type.names.index(name)}"]
+
+
+def _leaves(value: Column, field: T.StructField, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], Column]]:
+    data_type = field.dataType
     if isinstance(data_type, T.StructType):
-        _refuse_clashes(frame, data_type.names)
-        for field in data_type:
-            yield from _leaves(frame, value[field.name], field.dataType, (*path, field.name))
-    elif isinstance(data_type, T.VariantType):
+        for inner in data_type:
+            yield from _leaves(struct_field(value, data_type, inner.name), inner, (*path, inner.name))
+    elif (objects := objects_among(field)) is not None:
         # The field's type varies: its objects are expanded and its other values are kept as text.
-        yield path, F.when(~is_json_object(value), value).try_cast(TEXT)
-        objects = discover_fields(frame, value)
-        yield from _leaves(frame, value.try_cast(objects), objects, path)
+        parsed = read_json(value, objects)
+        yield path, F.when(parsed.isNull(), value)
+        yield from _leaves(parsed, T.StructField(field.name, objects), path)
     else:
-        yield path, value
+        yield path, value if (storable := _storable(data_type)) == data_type else value.cast(storable)
 
 
-def _refuse_clashes(frame: DataFrame, names: Sequence[str]) -> None:
-    case_matters = frame.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
-    uses = Counter(names if case_matters else map(str.lower, names))
-    clashes = sorted(name for name, count in uses.items() if count > 1)
-    if clashes:
-        raise SchemaError(f"several fields flatten to one name: {', '.join(clashes)}")
+def _storable(data_type: T.DataType) -> T.DataType:
+    """The type with the fields inside its lists told apart in more than case, as files require."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_storable(data_type.elementType), data_type.containsNull)
+    if isinstance(data_type, T.StructType):
+        return record(**{name: _storable(each.dataType) for name, each in zip(free_names(data_type.names), data_type)})
+    return data_type
 
 
 def select_by_prefix(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from ridelake.functions.json_text import read_json
-from ridelake.functions.lists import length
+from ridelake.functions.lists import length, or_empty
 from ridelake.functions.times import whole_seconds
 from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, is_settled, latest_settled_detail
 from ridelake.operators.discovery import discover_fields
-from ridelake.operators.keyed import keep_last, lookup
-from ridelake.operators.nested import flatten_struct, select_by_prefix, with_costly_column
+from ridelake.operators.keyed import lookup
+from ridelake.operators.nested import flatten_struct, select_by_prefix, struct_field, with_costly_column
 from ridelake.operators.ratings import attach_driver_ratings, flatten_rating_pages
 from ridelake.schemas import ANY_JSON, LONG, RATING, RIDE, TEXT, record
 
@@ -24,80 +24,102 @@ REQUIRED_PARTS = ("driver", "multimodal_id", "vehicle", "seats")
 # Besides the trip id, comment and flags, the ride table keeps the columns that start like this.
 RIDE_PREFIXES = ("passengers", "driver_", "vehicle_", "seats_", "ratings", "web_scrape")
 
-TRIP_OF_DUMP = ("file_path", "trip_key")
+_NAMED_RIDE_FIELDS = ("multimodal_id_id", "comment", "flags")
 
+# A record of a dump, its ride and its rating pages still as JSON text.
+_DUMPED = record(ride=TEXT, rating=ArrayType(TEXT), status=ANY_JSON, web_scrape_time=LONG)
 
-def detail_attempts(responses: DataFrame, rating_pages: DataFrame) -> DataFrame:
+
+def detail_attempts(responses: DataFrame, rating_pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every distinct attempt as it is dumped: its status, its whole ride and its ordered rating pages."""
-    attempts = classify_detail_status(responses).select(
+    return attach_driver_ratings(stamped_attempts(responses, carry), rating_pages)
+
+
+def stamped_attempts(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The responses with their ``status`` and, if that is ``ok``, their ``web_scrape_time``."""
+    return classify_detail_status(responses).select(
         "fetch_id",
         *TRIP_OF_RUN,
         "round_no",
         "status",
         F.when(F.col("status") == "ok", whole_seconds("fetched_epoch")).alias("web_scrape_time"),
         "ride",
+        *carry,
     )
-    return attach_driver_ratings(attempts, rating_pages)
 
 
-def unnest_keyed_records(dumps: DataFrame, ride_type: DataType = RIDE) -> DataFrame:
+def dump_records(dumps: DataFrame, last_settled: bool = False, with_json: bool = False) -> DataFrame:
     """Read dump files, each a JSON list of ``{trip id: record}`` objects, into one row per record.
 
-    ``record_no`` counts a file's elements from 1. In ``rating``, whatever is not a page is null, such as the
-    text that stands for no ratings. A file that is not a whole JSON list gives a single row with
-    ``record_no`` 0 and the status ``unreadable``.
+    ``record_no`` counts a file's elements from 1, and ``row_no`` its rows from 0. ``ride`` and the pages of
+    ``rating`` stay JSON text until :func:`typed_records` reads them. A file that is not a whole JSON list gives
+    a single row with ``record_no`` 0 and the status ``unreadable``.
+
+    With ``last_settled``, only each trip's last settled record is kept, which takes no shuffle. ``with_json``
+    adds each record as it was written, as ``record_json``.
     """
-    dumped = record(ride=ride_type, rating=ArrayType(ANY_JSON), status=ANY_JSON, web_scrape_time=LONG)
-    files = with_costly_column(dumps, "elements", read_json("content", ArrayType(MapType(TEXT, dumped))))
-    records = (
-        files.select("file_path", F.col("elements").isNull().alias("is_unreadable"), "elements")
-        .select("file_path", "is_unreadable", F.posexplode_outer("elements").alias("position", "element"))
-        .select("*", F.explode_outer("element").alias("trip_key", "record"))
+    files = with_costly_column(dumps, "records", _records_in("content", _DUMPED))
+    files = files.withColumn("is_unreadable", F.col("records").isNull())
+    if with_json:
+        files = with_costly_column(files, "raw", _records_in("content", TEXT))
+
+    def describe(entry: Column, row_no: Column) -> Column:
+        written = F.to_json(entry["value"]["status"])
+        return F.struct(
+            entry["key"].alias("trip_key"),
+            row_no.alias("row_no"),
+            entry["record_no"].alias("record_no"),
+            F.when(written == "true", "ok").when(written == '"Deleted"', "deleted").otherwise("retry").alias("status"),
+            *(entry["value"][name].alias(name) for name in ("web_scrape_time", "ride", "rating")),
+            *([F.get("raw", row_no)["value"].alias("record_json")] if with_json else []),
+        )
+
+    def is_last_of_trip(each: Column, place: Column) -> Column:
+        return ~each["trip_key"].eqNullSafe(F.get("by_trip", place + 1)["trip_key"])
+
+    chosen = F.transform("records", describe)
+    if last_settled:
+        settled = F.filter(chosen, lambda each: each["status"] != "retry")
+        files, chosen = with_costly_column(files, "by_trip", F.sort_array(settled)), F.filter("by_trip", is_last_of_trip)
+    return (
+        files.select("file_path", "is_unreadable", F.inline_outer(chosen))
         .where(F.col("is_unreadable") | F.col("trip_key").isNotNull())
-    )
-    written = F.to_json("record.status")
-    status = (
-        F.when(F.col("is_unreadable"), "unreadable")
-        .when(written == "true", "ok")
-        .when(written == '"Deleted"', "deleted")
-        .otherwise("retry")
-    )
-    return records.select(
-        "file_path",
-        F.coalesce(F.col("position") + 1, F.lit(0)).alias("record_no"),
-        "trip_key",
-        status.alias("status"),
-        "record.web_scrape_time",
-        "record.ride",
-        F.transform("record.rating", lambda page: page.try_cast(ArrayType(RATING))).alias("rating"),
+        .fillna({"record_no": 0, "status": "unreadable"})
+        .drop("is_unreadable")
     )
 
 
-def unreadable_dumps(dumps: DataFrame) -> DataFrame:
-    """The paths of the dump files that are not a whole JSON list."""
-    return dumps.where(read_json("content", ArrayType(record())).isNull()).select("file_path")
+def _records_in(content: str, record_type: DataType) -> Column:
+    """A file's records as one list of ``key``, ``value`` and ``record_no``; null if the file is unreadable."""
 
+    def entries(element: Column, place: Column) -> Column:
+        return F.transform(or_empty(F.map_entries(element)), lambda entry: entry.withField("record_no", place + 1))
 
-def discover_ride_type(dumps: DataFrame, declared: StructType | None = None) -> StructType:
-    """The struct that holds every field of every fetched ride in the dump files."""
-    fetched = unnest_keyed_records(dumps, ANY_JSON).where(F.col("status") == "ok")
-    return discover_fields(fetched, F.col("ride"), declared)
+    return F.flatten(F.transform(read_json(content, ArrayType(MapType(TEXT, record_type))), entries))
 
 
-def union_rides(dumps: DataFrame, declared: StructType | None = None) -> DataFrame:
-    """All fetched rides as one wide table, with a column for every field that is declared or that any has."""
-    fetched = unnest_keyed_records(dumps, discover_ride_type(dumps, declared)).where(F.col("status") == "ok")
-    return flatten_struct(fetched.select("file_path", "record_no", "trip_key", "ride"), "ride")
+def typed_records(records: DataFrame, ride_type: DataType = RIDE) -> DataFrame:
+    """Read the ``ride`` and ``rating`` of :func:`dump_records`. Whatever is not a page of ratings becomes null."""
+    pages = F.transform("rating", lambda page: read_json(F.when(page.startswith("["), page), ArrayType(RATING)))
+    return with_costly_column(records, "ride", read_json("ride", ride_type)).withColumn("rating", pages)
+
+
+def unnest_keyed_records(dumps: DataFrame, ride_type: DataType = RIDE) -> DataFrame:
+    """All :func:`dump_records`, typed."""
+    return typed_records(dump_records(dumps), ride_type)
 
 
-def settled_records(records: DataFrame) -> DataFrame:
-    """The last settled record of each trip in each dump file."""
-    return latest_settled_detail(records, TRIP_OF_DUMP, ["record_no"])
+def union_rides(dumps: DataFrame, declared: StructType | None = None) -> DataFrame:
+    """All fetched rides as one wide table, with a column for every field that is declared or that any has."""
+    fetched = dump_records(dumps).where(F.col("status") == "ok")
+    typed = typed_records(fetched, discover_fields(fetched, "ride", declared))
+    return flatten_struct(typed.select("file_path", "record_no", "trip_key", "ride"), "ride")
 
 
-def missing_parts(required: Sequence[str] = REQUIRED_PARTS) -> Column:
+def missing_parts(attempts: DataFrame, required: Sequence[str] = REQUIRED_PARTS) -> Column:
     """The names of the required parts that ``ride`` lacks, in the order given."""
-    lacking = (F.when(F.col("ride")[part].isNull(), part) for part in required)
+    ride_type = attempts.schema["ride"].dataType
+    lacking = (F.when(struct_field(F.col("ride"), ride_type, part).isNull(), part) for part in required)
     return F.array_compact(F.array(*lacking).cast("array<string>"))
 
 
@@ -106,7 +128,7 @@ def filter_complete_rides(settled: DataFrame, required: Sequence[str] = REQUIRED
 
     Rejects carry a ``reason``, ``deleted`` or ``incomplete``, and their ``missing_fields``.
     """
-    missing = missing_parts(required)
+    missing = missing_parts(settled, required)
     reason = F.when(F.col("status") == "deleted", "deleted").otherwise("incomplete")
     rejected = settled.where(length(missing) > 0).withColumns(
         {"reason": reason, "missing_fields": F.array_join(missing, ",")}
@@ -116,10 +138,14 @@ def filter_complete_rides(settled: DataFrame, required: Sequence[str] = REQUIRED
 
 def flatten_ride(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ride table: ``keys``, then each ride's flat fields with its passengers and ratings as lists."""
-    nested = attempts.select(*keys, "ride", flatten_rating_pages("rating").alias("ratings"), "web_scrape_time")
+
+    def is_kept(name: str) -> bool:
+        return name in _NAMED_RIDE_FIELDS or name.startswith(RIDE_PREFIXES)
+
+    ratings = [flatten_rating_pages("rating").alias("ratings")] if "rating" in attempts.columns else []
     return select_by_prefix(
-        flatten_struct(nested, "ride"),
-        keep=[*keys, "multimodal_id_id", "comment", "flags"],
+        flatten_struct(attempts.select(*keys, "ride", *ratings, "web_scrape_time"), "ride", wanted=is_kept),
+        keep=[*keys, *_NAMED_RIDE_FIELDS],
         prefixes=RIDE_PREFIXES,
         rename={"multimodal_id_id": "trip_id"},
     )
@@ -127,38 +153,52 @@ def flatten_ride(attempts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def parse_details(attempts: DataFrame) -> DataFrame:
     """The ride table of each ``run_date``, from each trip's last settled attempt; ``seq`` is its fetch."""
-    complete, _ = filter_complete_rides(latest_settled_detail(attempts).where(F.col("status") == "ok"))
+    return parse_final_attempts(latest_settled_detail(attempts))
+
+
+def parse_final_attempts(attempts: DataFrame) -> DataFrame:
+    """:func:`parse_details` for attempts that are each known to be their trip's last settled one."""
+    complete, _ = filter_complete_rides(attempts.where(F.col("status") == "ok"))
     return flatten_ride(complete.withColumnRenamed("fetch_id", "seq"), ["run_date", "seq"])
 
 
-def asked_for(attempts: DataFrame, worklist: DataFrame) -> DataFrame:
-    """Keep the attempts for the trips on their day's worklist."""
-    wanted = worklist.select(F.col("poll_date").alias("run_date"), "trip_id")
-    return lookup(attempts, wanted, TRIP_OF_RUN, "left_semi")
+def with_attempt_counts(worklist: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each worklist trip's number of ``attempts`` and the ``fetch_id`` of its last settled one."""
+    tried = (
+        classify_detail_status(responses)
+        .groupBy(F.col("run_date").alias("poll_date"), "trip_id")
+        .agg(F.count_distinct("fetch_id").alias("attempts"), F.max(F.when(is_settled(), F.col("fetch_id"))).alias("fetch_id"))
+    )
+    return lookup(worklist, tried, ["poll_date", "trip_id"], "left").fillna({"attempts": 0})
+
+
+def asked_for(responses: DataFrame, counted_worklist: DataFrame) -> DataFrame:
+    """Keep the responses for the trips on their day's worklist, and mark whether each ``is_final``."""
+    finals = counted_worklist.select(F.col("poll_date").alias("run_date"), "trip_id", F.col("fetch_id").alias("final"))
+    asked = lookup(responses, finals, TRIP_OF_RUN)
+    return asked.withColumn("is_final", F.col("fetch_id").eqNullSafe(F.col("final"))).drop("final")
 
 
-def worklist_outcomes(worklist: DataFrame, attempts: DataFrame) -> DataFrame:
+def open_outcome() -> Column:
+    """What a trip without a settled attempt is called."""
+    return F.when(F.col("attempts") == 0, "unfetched").otherwise("pending")
+
+
+def worklist_outcomes(counted_worklist: DataFrame, final_attempts: DataFrame) -> DataFrame:
     """Say what became of each worklist trip.
 
     ``outcome`` is ``unfetched`` without attempts and ``pending`` with only failures. Otherwise the last
     settled attempt decides between ``deleted``, ``incomplete`` and ``parsed``.
     """
-    outcome = (
-        F.when(~is_settled(), "pending")
-        .when(F.col("status") == "deleted", "deleted")
-        .when(length(missing_parts()) > 0, "incomplete")
-        .otherwise("parsed")
-    )
+    is_incomplete = length(missing_parts(final_attempts)) > 0
+    outcome = F.when(F.col("status") == "deleted", "deleted").when(is_incomplete, "incomplete").otherwise("parsed")
     is_parsed = F.col("outcome") == "parsed"
-    assessed = attempts.withColumn("outcome", outcome).select(
+    decided = final_attempts.withColumn("outcome", outcome).select(
         F.col("run_date").alias("poll_date"),
         "trip_id",
-        F.when(is_settled(), F.col("fetch_id")).alias("fetch_id"),
         "outcome",
         F.when(is_parsed, F.col("ride.driver.id")).alias("driver_id"),
         F.when(is_parsed, length(flatten_rating_pages("rating"))).cast("long").alias("rating_count"),
     )
-    # Failures have no fetch_id here, so they come before every settled attempt.
-    trip = ["poll_date", "trip_id"]
-    decided = keep_last(assessed, trip, ["fetch_id"], attempts=F.count("*"))
-    return lookup(worklist, decided, trip, "left").fillna({"attempts": 0, "outcome": "unfetched"})
+    outcomes = lookup(counted_worklist, decided, ["poll_date", "trip_id"], "left")
+    return outcomes.withColumn("outcome", F.coalesce("outcome", open_outcome()))

@@ -16,6 +16,7 @@ from ridelake.operators.keyed import keep_first, keep_last, lookup
 from ridelake.operators.nested import with_costly_column
 from ridelake.operators.places import ROUTE, route_pairs, with_origins
 from ridelake.schemas import TEXT, record
+from ridelake.scratch import materialize
 
 RUN = ("poll_date", "day_counter")
 PAGE_KEY = ("search_id", "page_no")
@@ -100,7 +101,7 @@ def attach_route_results(runs: DataFrame, cleaned: DataFrame, results: DataFrame
     An outer join could not split an origin with very many results, so the two cases are joined separately.
     """
     origin = [*RUN, "dept_num"]
-    origins = with_origins(runs, cleaned)
+    origins, results = with_origins(runs, cleaned), materialize(results)
     unanswered = lookup(origins, results.select(*origin).distinct(), origin, "left_anti")
     return unanswered.unionByName(lookup(results, origins, origin), allowMissingColumns=True)
 
@@ -123,10 +124,9 @@ def pending_origins(runs: DataFrame, cleaned: DataFrame, searches: DataFrame) ->
 
 def lost_routes(runs: DataFrame, cleaned: DataFrame, searches: DataFrame) -> DataFrame:
     """The planned routes without a good search in a run, either ``unsearched`` or ``failed``."""
-    keys = [*RUN, *ROUTE]
-    routes = _with_search_counts(route_pairs(runs, cleaned).select(*keys), searches, keys)
+    routes = _with_search_counts(route_pairs(runs, cleaned), searches, [*RUN, *ROUTE])
     reason = F.when(F.col("failed_searches") == 0, "unsearched").otherwise("failed")
-    return routes.where(~F.col("is_done")).select(*keys, "failed_searches", reason.alias("reason"))
+    return routes.where(~F.col("is_done")).drop("is_done").withColumn("reason", reason)
 
 
 def request_budget(pages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.keyed import drop_copies, filled, keep_first, keep_last, lookup
@@ -71,6 +71,24 @@ def daily_worklist(snapshots: DataFrame, horizon_days: int = 0, tie_break: Seque
     return filter_departure_day(latest_snapshot(snapshots, tie_break), horizon_days)
 
 
+def worklist_changes(snapshots: DataFrame, tie_break: Sequence[str] = BY_SEQ) -> DataFrame:
+    """One row per run and trip whose worklist entry the run ``added``, ``updated`` or ``removed``.
+
+    An entry is the trip's id, start and price; a removed one shows its last values. A trip that is merely missing
+    from a run stays listed, and each day starts with an empty list.
+    """
+    shown = ("trip_id", "start_date_time", "price_amount")
+    sightings = drop_null_trips(snapshots).select(*RUN, "num_id", *tie_break, *shown)
+    entry = F.when(days_ahead() == 0, F.struct(*shown))
+    # The window sees one row per run of a day.
+    before = F.lag(entry).over(Window.partitionBy(*TRIP_OF_DAY).orderBy("day_counter"))
+    compared = keep_last(sightings, [*RUN, "num_id"], tie_break).withColumns({"new": entry, "old": before})
+    new, old = F.col("new"), F.col("old")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("updated")
+    changed = compared.where(~new.eqNullSafe(old)).withColumn("entry", F.coalesce(new, old))
+    return changed.select(*RUN, "num_id", change.alias("change"), "entry.*")
+
+
 def first_route_match(snapshots: DataFrame, tie_break: Sequence[str] = BY_SEQ) -> DataFrame:
     """Each day's first sighting of every trip on every route, whenever the trip leaves."""
     keys = _with_day_window(snapshots, [*TRIP_OF_DAY, *ROUTE])

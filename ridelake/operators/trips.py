@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 from ridelake.functions.ids import num_id_first_digits, trip_id_from_link
 from ridelake.functions.times import parse_trip_time
 from ridelake.operators.bounded import broadcast_if_small
-from ridelake.operators.discovery import discover_fields
+from ridelake.operators.discovery import ENTRIES, discover_fields
 from ridelake.operators.keyed import column, drop_copies
-from ridelake.operators.nested import flatten_struct
+from ridelake.operators.nested import field_name, flatten_struct
 from ridelake.operators.places import ROUTE, filter_major_cities
 from ridelake.operators.searches import PAGE_FACTS, PAGE_KEY, RUN, decode_pages, search_outcome
-from ridelake.schemas import ANY_JSON, TRIP
+from ridelake.schemas import TRIP
 
 # A trip's two ends and their positions among its waypoints. The end is the second waypoint, not the last.
 TRIP_ENDS = {"start": 0, "end": 1}
@@ -37,8 +37,7 @@ _PAGES_PER_BLOCK = 4096
 
 def discover_trip_type(pages: DataFrame, declared: StructType | None = None) -> StructType:
     """The struct that holds every field of every trip on the pages."""
-    trips = decode_pages(pages, ANY_JSON).select(F.explode("trips").alias("trip"))
-    return discover_fields(trips, F.col("trip"), declared)
+    return discover_fields(pages, "body", declared, within=["trips", ENTRIES])
 
 
 def explode_trips(frame: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def explode_trips(frame: DataFrame) -> DataFrame:
 def split_waypoints(frame: DataFrame) -> DataFrame:
     """Replace ``waypoints`` by ``start_`` and ``end_`` columns; a missing waypoint gives nulls."""
     for end, position in TRIP_ENDS.items():
-        frame = flatten_struct(frame.withColumn("_stop", F.get("waypoints", position)), "_stop", f"{end}_")
+        stops = frame.withColumn("_stop", F.get("waypoints", position))
+        frame = flatten_struct(stops, "_stop", f"{end}_", reserved=SHORT_NAMES.values())
         frame = frame.withColumn(f"{end}_date_time", parse_trip_time(F.col(f"{end}_date_time")))
     return frame.drop("waypoints").withColumnsRenamed(SHORT_NAMES)
 
@@ -61,13 +61,17 @@ def build_snapshots(cleaned: DataFrame, pages: DataFrame, trip_type: StructType
     leaves nothing. Every field of the trips becomes a column. Passing a ``trip_type`` saves the scan that
     looks for unforeseen fields.
     """
-    trip_type = trip_type or discover_trip_type(pages, TRIP)
-    placed = _place_pages(pages).join(broadcast_if_small(filter_major_cities(cleaned)), "dept_num")
-    # JSON compresses so well that Spark, going by file size, might otherwise broadcast the bodies.
-    bodies = drop_copies(pages.select(*PAGE_KEY, "body"), PAGE_KEY).hint("merge")
-    # A search without usable trips is represented by its last page, whose body is left unread.
-    wanted = bodies.join(placed, list(PAGE_KEY)).withColumn("body", F.when(F.col("has_yield"), F.col("body")))
-    trips = explode_trips(decode_pages(wanted, trip_type)).select(
+    return snapshots_of_decoded(cleaned, decode_pages(pages, trip_type or discover_trip_type(pages, TRIP)))
+
+
+def snapshots_of_decoded(cleaned: DataFrame, decoded: DataFrame) -> DataFrame:
+    """:func:`build_snapshots` for decoded pages. They are read twice, the first time without their trips."""
+    placed = _place_pages(decoded).join(broadcast_if_small(filter_major_cities(cleaned)), "dept_num")
+    # Trips compress so well that Spark, going by file size, might otherwise broadcast them.
+    listed = drop_copies(decoded.select(*PAGE_KEY, "trips"), PAGE_KEY).hint("merge")
+    # A search without usable trips is represented by its last page.
+    wanted = listed.join(placed, list(PAGE_KEY)).withColumn("trips", F.when(F.col("has_yield"), F.col("trips")))
+    trips = explode_trips(wanted).select(
         "search_id",
         F.coalesce(F.col("trips_before") + F.col("trip_pos") + 1, F.lit(0)).cast("int").alias("trip_no"),
         *RUN,
@@ -83,17 +87,19 @@ def build_snapshots(cleaned: DataFrame, pages: DataFrame, trip_type: StructType
 
 def finalize_snapshot(trips: DataFrame) -> DataFrame:
     """Replace the struct ``trip`` by its ids and its flat fields."""
-    keyed = trips.withColumn("trip_id", trip_id_from_link("trip.link"))
-    return split_waypoints(flatten_struct(keyed.withColumn("num_id", num_id_first_digits("trip_id")), "trip"))
+    stops = split_waypoints(flatten_struct(trips.select("trip"), "trip").select("waypoints"))
+    flat = flatten_struct(trips, "trip", reserved=["trip_id", "num_id", "seq", *SHORT_NAMES, *stops.columns])
+    keyed = flat.withColumn("trip_id", trip_id_from_link("link")).withColumn("num_id", num_id_first_digits("trip_id"))
+    return split_waypoints(keyed)
 
 
-def _place_pages(pages: DataFrame) -> DataFrame:
+def _place_pages(decoded: DataFrame) -> DataFrame:
     """For each page that yields snapshot rows: its search's run and route, and the trips on earlier pages.
 
     The running total is taken in two steps, over blocks of pages and then within a block, so that no task
     has to sort all the pages of a very long search.
     """
-    facts = decode_pages(pages).select(*PAGE_FACTS).distinct()
+    facts = decoded.select(*PAGE_FACTS).distinct()
     blocks = (
         facts.groupBy("search_id", F.floor(F.col("page_no") / _PAGES_PER_BLOCK).alias("block"))
         .agg(
@@ -135,7 +141,8 @@ def flatten_page_trips(pages: DataFrame, trip_type: StructType) -> DataFrame:
 
 def field_usage(flat_trips: DataFrame) -> DataFrame:
     """Per day and field: how many trips fill it, and the first day on which any did."""
-    counts = [F.struct(F.lit(name), F.count(column(name))) for name in flat_trips.columns if name not in LISTED_AT]
+    names = [name for name in flat_trips.columns if name not in LISTED_AT]
+    counts = [F.struct(F.lit(field_name(name)), F.count(column(name))) for name in names]
     fields = F.array(*counts).cast("array<struct<field_name: string, filled_trips: bigint>>")
     return (
         flat_trips.groupBy("poll_date")

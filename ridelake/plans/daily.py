@@ -16,7 +16,9 @@ from ridelake.operators.trips import SNAPSHOT_ROW
 from ridelake.plans.enrich import OUTCOMES, enrich_days
 from ridelake.plans.outputs import DayOutputs
 from ridelake.plans.search import write_snapshots
+from ridelake.plans.thumbnails import ThumbnailStore
 from ridelake.schemas import DATE, TEXT, record
+from ridelake.scratch import materialize, scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips, scan_snapshots
 from ridelake.sources.sinks import EVENING_RUN, AsOf
@@ -30,32 +32,38 @@ def run_days(
     days: Sequence[dt.date] | None = None,
     as_of: AsOf = EVENING_RUN,
     roles: Sequence[str] = ROLES,
+    store: ThumbnailStore | None = None,
 ) -> DataFrame:
     """Run every stage for the landed days, all or those among ``days``. Returns one row of counts per day.
 
     Each stage handles all its days together and reads only what the stage before has published. After a
-    stop, call it again with the same arguments: finished outputs are skipped and the rest is redone.
+    stop, call it again with the same arguments: finished outputs are skipped and the rest is redone. A day with
+    a new poll is done again. With a ``store``, the people whom it holds or blocks are not wanted either.
     """
     roles = check_roles(roles)
     check_tables(spark, landing, "detail_responses", "rating_pages", "asset_files")
     blacklist = scan_blacklist(spark, table_path(landing, "blacklist"))
+    inventory = asset_inventory(read_table(spark, landing, "asset_files")).select("person_id")
+    if store:
+        blacklist = blacklist.union(store.blacklist())
+        inventory = inventory.union(store.pictures.inventory().select("person_id"))
     outputs = DayOutputs(Location(spark, output), as_of)
 
     snapshot_path = (outputs.root / "snapshots").path
     write_snapshots(spark, landing, snapshot_path, days)
     days = landed_days(read_table(spark, landing, "search_pages"), days)
-    snapshots = scan_snapshots(spark, snapshot_path, days)
+    with scratch_tables(spark) as save:
+        snapshots = save(scan_snapshots(spark, snapshot_path, days))
+        outputs.begin(snapshots, days)
+        enrich_days(snapshots, landing, outputs, days, tie_break=SNAPSHOT_ROW)
 
-    enrich_days(snapshots, landing, outputs, days, tie_break=SNAPSHOT_ROW)
+        if unlisted_days := outputs.unfinished("manifest", days):
+            parsed = scan_parsed_trips(spark, [outputs.folder("parsed", day).path for day in unlisted_days])
+            manifest = asset_manifest(parsed, inventory, blacklist, roles)
+            dated = manifest.withColumn("poll_date", file_date(base_name("file_path")).cast(DATE))
+            outputs.write("manifest", dated, unlisted_days)
 
-    if unlisted_days := outputs.unfinished("manifest", days):
-        parsed = scan_parsed_trips(spark, [outputs.folder("parsed", day).path for day in unlisted_days])
-        inventory = asset_inventory(read_table(spark, landing, "asset_files"))
-        manifest = asset_manifest(parsed, inventory, blacklist, roles)
-        dated = manifest.withColumn("poll_date", file_date(base_name("file_path")).cast(DATE))
-        outputs.write("manifest", dated, unlisted_days)
-
-    return _day_counts(snapshots, outputs, days)
+        return materialize(_day_counts(snapshots, outputs, days))
 
 
 def _day_counts(snapshots: DataFrame, outputs: DayOutputs, days: Sequence[dt.date]) -> DataFrame:

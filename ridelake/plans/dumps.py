@@ -7,47 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.paths import UNDATED, file_day
-from ridelake.operators.bounded import distinct_values
-from ridelake.operators.rides import (
-    REQUIRED_PARTS,
-    discover_ride_type,
-    filter_complete_rides,
-    flatten_ride,
-    settled_records,
-    unnest_keyed_records,
-    unreadable_dumps,
-)
-from ridelake.schemas import RIDE
+from ridelake.functions.paths import UNDATED, file_day, file_order
+from ridelake.operators.attempts import filter_settled_details
+from ridelake.operators.bounded import broadcast_if_small, distinct_values
+from ridelake.operators.discovery import discover_fields
+from ridelake.operators.ordering import with_position
+from ridelake.operators.rides import REQUIRED_PARTS, dump_records, filter_complete_rides, flatten_ride, typed_records
+from ridelake.schemas import RIDE, TEXT, record, widened
+from ridelake.scratch import scratch_tables
 from ridelake.sources.sinks import sink_parsed_trips, sink_table
 
-_RECORD_BITS = 24
+# A file's records are one list, and no list in Spark is longer than this.
+_ROWS_PER_DUMP = 1 << 31
 
 
 def parse_detail_dumps(dumps: DataFrame, output: str, required: Sequence[str] = REQUIRED_PARTS) -> DataFrame:
     """Flatten each trip's last settled record per dump, and read the rides of this run back.
 
-    Each date in the dumps' paths gets a new output under ``<output>/parsed``, even if no ride survives.
-    The files that could not be read are listed under ``<output>/unreadable``.
+    Each date in the dumps' paths gets a new output under ``<output>/parsed``, even if no ride survives. ``seq``
+    is unique and follows the order of the dumps and of their records. The files that could not be read are listed
+    under ``<output>/unreadable``.
     """
-    records = unnest_keyed_records(dumps, discover_ride_type(dumps, RIDE))
-    sink_table(unreadable_dumps(dumps), f"{output}/unreadable")
-
     run_date = file_day("file_path").alias("run_date")
-    # Many dumps share an output. This row order keeps each dump's records together and in sequence.
-    dump_no = F.shiftleft(F.shiftrightunsigned(F.xxhash64("file_path"), _RECORD_BITS + 2), _RECORD_BITS)
-    complete, _ = filter_complete_rides(settled_records(records), required)
-    keyed = complete.select(
-        "*", run_date, (dump_no + F.col("record_no")).alias("seq"), F.col("file_path").alias("dump_path")
-    )
-    rides = flatten_ride(keyed, ["run_date", "seq", "dump_path", "trip_key"])
-    days = distinct_values(dumps.select(run_date), "run_date") or [UNDATED]
-    written = sink_parsed_trips(rides, f"{output}/parsed", days)
+    files = with_position(dumps.select("file_path"), file_order("file_path"), "dump_no")
+    with scratch_tables(dumps.sparkSession) as save:
+        records = save(dump_records(dumps, last_settled=True))
+        is_unreadable = F.col("status") == "unreadable"
+        sink_table(records.where(is_unreadable).select("file_path"), f"{output}/unreadable")
+
+        typed = typed_records(records.where(~is_unreadable), discover_fields(records, "ride", RIDE))
+        complete, _ = filter_complete_rides(typed, required)
+        seq = F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")
+        keyed = complete.join(broadcast_if_small(files), "file_path").select("*", run_date, seq.alias("seq"))
+        rides = flatten_ride(keyed.withColumnRenamed("file_path", "dump_path"), ["run_date", "seq", "dump_path", "trip_key"])
+        days = distinct_values(files.select(run_date), "run_date") or [UNDATED]
+        written = sink_parsed_trips(rides, f"{output}/parsed", days)
     return dumps.sparkSession.read.schema(rides.drop("run_date").schema).parquet(*written)
 
 
 def quarantine_rides(dumps: DataFrame, output: str, required: Sequence[str] = REQUIRED_PARTS) -> DataFrame:
-    """Save the settled records that :func:`parse_detail_dumps` leaves out, whole and with the reason."""
-    ride_type = RIDE if set(required) <= set(RIDE.names) else discover_ride_type(dumps, RIDE)
-    _, rejected = filter_complete_rides(settled_records(unnest_keyed_records(dumps, ride_type)), required)
-    return sink_table(rejected, output)
+    """Save the settled records that :func:`parse_detail_dumps` leaves out, as written and with the reason."""
+    ride_type = widened(RIDE, record(**dict.fromkeys(required, TEXT)))
+    settled = filter_settled_details(dump_records(dumps, last_settled=True, with_json=True))
+    _, rejected = filter_complete_rides(typed_records(settled, ride_type), required)
+    return sink_table(rejected.drop("row_no", "ride", "rating"), output)

@@ -10,30 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import value_range
-from ridelake.operators.rides import asked_for, detail_attempts, parse_details, worklist_outcomes
+from ridelake.operators.rides import (
+    asked_for,
+    detail_attempts,
+    open_outcome,
+    parse_final_attempts,
+    with_attempt_counts,
+    worklist_outcomes,
+)
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import BY_SEQ, daily_worklist, first_route_match
+from ridelake.operators.trips import SNAPSHOT_ROW
 from ridelake.plans.outputs import DayOutputs
 from ridelake.schemas import DATE, LONG, TEXT, record
 from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.formats import CSV, JSON_LINES
 from ridelake.sources.publishing import write_together
-from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
-from ridelake.sources.tables import check_tables, landed_days, on_days, read_table
+from ridelake.sources.sinks import EVENING_RUN, AsOf
+from ridelake.sources.tables import check_tables, on_days, read_detail_responses, read_table
 
-WORKLIST_COLUMNS = (
-    "poll_date",
-    "num_id",
-    "seq",
-    "trip_id",
-    "day_counter",
-    "iter_found",
-    "dept_num",
-    "destination",
-    "start_date_time",
-    "price_amount",
-)
 OUTCOMES = record(
     poll_date=DATE,
     num_id=LONG,
@@ -46,16 +42,6 @@ OUTCOMES = record(
 )
 
 
-def write_worklist(
-    spark: SparkSession, landing: str, output: str, days: Sequence[dt.date] | None = None, horizon_days: int = 0
-) -> DataFrame:
-    """Write the worklist of the given days, or of all, and read the table back. Other days stay as they are."""
-    snapshots = on_days(read_table(spark, landing, "trip_snapshots"), "poll_date", days)
-    needed = snapshots.select(*(name for name in WORKLIST_COLUMNS if name in snapshots.columns))
-    worklist = daily_worklist(needed, horizon_days).select(*WORKLIST_COLUMNS)
-    return sink_table(worklist, output, partition_by="poll_date", partitions=days or ())
-
-
 def reconcile_and_enrich(
     spark: SparkSession,
     landing: str,
@@ -66,15 +52,16 @@ def reconcile_and_enrich(
 ) -> DataFrame:
     """Run the stage for the polled days, all or those among ``days``, and return their outcomes.
 
-    The snapshots are the landed ones, unless others are passed, such as those of a folder of day files.
+    The snapshots are the landed ones, unless others are passed, such as those that the first stage wrote.
+    A day that has gained snapshots since an earlier pass with the same ``as_of`` is done again.
     """
     check_tables(spark, landing, "detail_responses", "rating_pages")
     if snapshots is None:
         check_tables(spark, landing, "trip_snapshots")
         snapshots = read_table(spark, landing, "trip_snapshots")
-    days = landed_days(snapshots, days)
     outputs = DayOutputs(Location(spark, output), as_of)
-    enrich_days(snapshots, landing, outputs, days)
+    days = outputs.begin(on_days(snapshots, "poll_date", days))
+    enrich_days(snapshots, landing, outputs, days, BY_SEQ if "seq" in snapshots.columns else SNAPSHOT_ROW)
     return outputs.read("outcomes", days, OUTCOMES)
 
 
@@ -108,20 +95,21 @@ def _write_details(worklist: DataFrame, landing: str, outputs: DayOutputs, days:
     if not days:
         return
     spark = worklist.sparkSession
-    responses = on_days(read_table(spark, landing, "detail_responses"), "run_date", days)
+    responses = on_days(read_detail_responses(spark, landing), "run_date", days)
     # Rating pages carry no date, but fetch ids grow with time, so their span skips the other days' files.
     rating_pages = read_table(spark, landing, "rating_pages").where(value_range(responses, "fetch_id"))
 
     with scratch_tables(spark) as save:
-        worklist = save(on_days(worklist, "poll_date", days))
-        attempts = save(asked_for(detail_attempts(responses, rating_pages), worklist))
-        outcomes = worklist_outcomes(worklist, attempts)
-        still_open = outcomes.where(F.col("outcome").isin("unfetched", "pending"))
-        by_poll_date = {"run_date": "poll_date"}
+        worklist = save(with_attempt_counts(on_days(worklist, "poll_date", days), responses))
+        # Ratings are attached last, so that they are shuffled only to be assembled.
+        attempts = save(detail_attempts(asked_for(responses, worklist), rating_pages, carry=["is_final"]))
+        finals, by_poll_date = attempts.where("is_final"), {"run_date": "poll_date"}
+        still_open = worklist.where(F.col("fetch_id").isNull()).drop("fetch_id").withColumn("outcome", open_outcome())
+        dumped = attempts.drop("is_final").withColumnsRenamed(by_poll_date)
         write_together(
             spark,
-            partial(outputs.write, "detail_dumps", attempts.withColumnsRenamed(by_poll_date), days, JSON_LINES),
-            partial(outputs.write, "parsed", parse_details(attempts).withColumnsRenamed(by_poll_date), days),
-            partial(outputs.write, "next_round", still_open.select(*worklist.columns, "attempts", "outcome"), days),
-            partial(outputs.write, "outcomes", outcomes, days),
+            partial(outputs.write, "detail_dumps", dumped, days, JSON_LINES),
+            partial(outputs.write, "parsed", parse_final_attempts(finals).withColumnsRenamed(by_poll_date), days),
+            partial(outputs.write, "next_round", still_open, days),
+            partial(outputs.write, "outcomes", worklist_outcomes(worklist, finals), days),
         )

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ridelake.sources.folders import Location
+from ridelake.operators.bounded import collect_small
+from ridelake.operators.searches import RUN
+from ridelake.sources.folders import Location, map_in_parallel
 from ridelake.sources.formats import PARQUET, FileFormat
 from ridelake.sources.publishing import publish
-from ridelake.sources.sinks import EVENING_RUN, AsOf, parsed_output_name
+from ridelake.sources.sinks import EVENING_RUN, AsOf, parsed_output_name, run_hour
 from ridelake.sources.stores import empty_frame
 from ridelake.sources.tables import on_days
 
+OUTPUT_NAMES = ("manifest", "outcomes", "next_round", "parsed", "detail_dumps", "route_matches")
+
 
 @dataclass(frozen=True)
 class DayOutputs:
@@ -30,11 +36,32 @@ class DayOutputs:
 
     def folder(self, name: str, day: dt.date) -> Location:
         """The folder of one output and day."""
-        run_day = self.as_of if isinstance(self.as_of, dt.datetime) else day
-        run_hour = f"{run_day:%Y%m%d}_{self.as_of:%H}"
+        hour = run_hour(self.as_of, day)
         if name == "parsed":
-            return self.root / name / parsed_output_name(day, run_hour)
-        return self.root / name / f"poll_date={day}/run_hour={run_hour}"
+            return self.root / name / parsed_output_name(day, hour)
+        return self.root / name / f"poll_date={day}/run_hour={hour}"
+
+    def begin(self, snapshots: DataFrame, days: Sequence[dt.date] = ()) -> list[dt.date]:
+        """Note which runs, with how many rows, each day's outputs are to cover. Returns the days.
+
+        ``days`` names those that count even without snapshots.
+        Outputs that were made from other runs are retired first, so that they count as missing again.
+        """
+        covered = defaultdict(list, {day: [] for day in days})
+        for day, *run in sorted(collect_small(snapshots.groupBy(*RUN).count())):
+            covered[day].append(run)
+
+        def note(day: dt.date) -> None:
+            mark = self.folder("_covered", day) / hashlib.sha256(repr(covered[day]).encode()).hexdigest()
+            if not mark.exists():
+                if self.folder("_covered", day).exists():
+                    for folder in (self.folder(name, day) for name in (*OUTPUT_NAMES, "_covered")):
+                        if folder.exists():
+                            folder.retire(self.root)
+                mark.make_folder()
+
+        map_in_parallel(note, covered)
+        return sorted(covered)
 
     def unfinished(self, name: str, days: Sequence[dt.date]) -> list[dt.date]:
         """The days for which an output is still missing."""

@@ -5,15 +5,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelake.analysis.routes import exclusive_trips
 from ridelake.operators.bounded import collect_small, value_range
 from ridelake.operators.keyed import lookup
-from ridelake.operators.places import ORIGIN_CITIES, build_search_requests, clean_places
-from ridelake.operators.searches import RUN, landed_runs
-from ridelake.operators.trips import build_snapshots, discover_trip_type
+from ridelake.operators.places import ORIGIN_CITIES, ROUTE, build_search_requests, clean_places
+from ridelake.operators.searches import PAGE_FACTS, RUN, assemble_search_pages, decode_pages, landed_runs, lost_routes
+from ridelake.operators.trips import discover_trip_type, snapshots_of_decoded
 from ridelake.schemas import TRIP
+from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.sinks import sink_snapshots, sink_table
 from ridelake.sources.tables import check_tables, on_days, read_table, spread
@@ -51,12 +53,52 @@ def write_snapshots(
         return
 
     cleaned = clean_places(read_table(spark, landing, "places"), origin_cities)
-    chosen = pages
+    chosen = spread(pages)
     if stored or days is not None:
         # A search is needed whole, even if some of its pages were filed under another day.
         touched = on_days(pages, "poll_date", {run.poll_date for run in missing}).select("search_id")
         pages = pages.where(value_range(touched, "search_id"))
         chosen = lookup(pages, touched.distinct(), ["search_id"], "left_semi")
-    snapshots = build_snapshots(cleaned, chosen, discover_trip_type(spread(pages), TRIP))
+    trip_type = discover_trip_type(spread(pages), TRIP)
     is_missing = F.concat_ws("/", *RUN).isin([f"{day}/{number}" for day, number in missing])
-    sink_snapshots(snapshots.where(is_missing), output, missing)
+    with scratch_tables(spark) as save:
+        decoded = save(decode_pages(chosen, trip_type).select(*PAGE_FACTS, "trips"))
+        sink_snapshots(snapshots_of_decoded(cleaned, decoded).where(is_missing), output, missing)
+
+
+def write_retry_requests(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    days: Sequence[dt.date] | None = None,
+    origin_cities: Sequence[str] = ORIGIN_CITIES,
+    currency: str = "EUR",
+) -> DataFrame:
+    """Write the lost routes of each run on the given days, or all, as requests; read the request table back.
+
+    ``send_order`` puts first the routes with the most ``exclusive_trips``, which no other route has ever found.
+    Requests are filed by ``run``, and a rerun replaces those of a run even if none are left.
+    """
+    check_tables(spark, landing, "places", "search_pages", "trip_snapshots")
+    pages = read_table(spark, landing, "search_pages")
+    of_days = on_days(pages, "poll_date", days)
+    runs, cleaned = landed_runs(of_days), clean_places(read_table(spark, landing, "places"), origin_cities)
+    lost = lost_routes(runs, cleaned, assemble_search_pages(pages.where(value_range(of_days, "search_id"))))
+    yields = exclusive_trips(read_table(spark, landing, "trip_snapshots"))
+    # A run has fewer than 100 by 100 routes, so one task can order them.
+    by_yield = Window.partitionBy(*RUN).orderBy(F.desc("exclusive_trips"), *ROUTE)
+    requests = lookup(lost, yields, ROUTE, "left").fillna(0, ["exclusive_trips"])
+    requests = requests.select(
+        *RUN,
+        *ROUTE,
+        "reason",
+        F.col("poll_date").alias("start_local_date"),
+        "from_coordinate",
+        "to_coordinate",
+        F.lit(currency).alias("currency"),
+        "exclusive_trips",
+        F.row_number().over(by_yield).alias("send_order"),
+        F.concat_ws("_", *RUN).alias("run"),
+    )
+    labels = [f"{day}_{number}" for day, number in collect_small(runs)]
+    return sink_table(requests, output, partition_by="run", partitions=labels).drop("run")

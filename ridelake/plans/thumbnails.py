@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.assets import sync_decisions
+from ridelake.operators.assets import daily_sync_decisions, sync_decisions, with_sync_date
+from ridelake.operators.bounded import distinct_values, rows_with_ids
 from ridelake.operators.people import ROLES, check_roles
-from ridelake.schemas import FLAG, TEXT, record
+from ridelake.schemas import DATE, FLAG, LONG, TEXT, record
+from ridelake.sources.folders import Location
 from ridelake.sources.pictures import PictureStore, blacklist_add
-from ridelake.sources.publishing import write_together
+from ridelake.sources.publishing import publish, write_together
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips
-from ridelake.sources.stores import VersionedTable
-from ridelake.sources.tables import read_table, table_path
+from ridelake.sources.stores import VersionedTable, read_partitions
+from ridelake.sources.tables import on_days, read_table, table_path
 
 DECISIONS = record(person_id=TEXT, state=TEXT, to_block=FLAG)
+DAILY_DECISIONS = record(sync_date=DATE, person_id=TEXT, thumbnail=TEXT, seq=LONG, to_block=FLAG, outcome=TEXT)
 
 _APPLIED_MARK = "_APPLIED"
 
@@ -31,6 +35,8 @@ class ThumbnailStore:
         self.pictures = PictureStore(spark, f"{path}/pictures")
         self.blacklist_path = f"{path}/blacklist"
         self.decisions = VersionedTable(spark, f"{path}/decisions", DECISIONS)
+        self.daily_decisions = VersionedTable(spark, f"{path}/daily_decisions", DAILY_DECISIONS)
+        self.manifests = Location(spark, path) / "manifests"
 
     def blacklist(self) -> DataFrame:
         """The ids that are blocked now."""
@@ -79,3 +85,37 @@ def _carry_out_decisions(store: ThumbnailStore, responses: DataFrame) -> None:
             decisions = store.decisions.read()
             store.apply(responses, decisions.where("to_block"), decisions.where(F.col("state") == "stored"))
             (folder / _APPLIED_MARK).write_text("")
+
+
+def sync_day_by_day(
+    parsed_files: str | Sequence[str],
+    responses: DataFrame,
+    store: ThumbnailStore,
+    days: Sequence[dt.date] | None = None,
+    roles: Sequence[str] = ROLES,
+) -> DataFrame:
+    """Sync the parsed days in order, all or those among ``days``, and return their manifests.
+
+    Each day wants only the people whom earlier days left unsettled, and sees only the downloads up to its own
+    date. A day that has a manifest is not synced again. As in :func:`sync_thumbnail_store`, the decisions are
+    saved before anything changes, and those of a stopped call are carried out first.
+    """
+    roles = check_roles(roles)
+    _carry_out_days(store, responses)
+    parsed = on_days(with_sync_date(scan_parsed_trips(store.spark, parsed_files)), "sync_date", days)
+    synced = set(store.manifests.partitions(["sync_date"]))
+    if due := [day for day in distinct_values(parsed, "sync_date") if (str(day),) not in synced]:
+        known = (store.pictures.inventory(), store.blacklist())
+        decisions = daily_sync_decisions(on_days(parsed, "sync_date", due), *known, responses, roles)
+        store.daily_decisions.replace(decisions, note=" ".join(map(str, due)))
+        _carry_out_days(store, responses)
+    return on_days(read_partitions(store.manifests, DAILY_DECISIONS), "sync_date", days)
+
+
+def _carry_out_days(store: ThumbnailStore, responses: DataFrame) -> None:
+    for folder in store.daily_decisions.current_folders():
+        if not (folder / _APPLIED_MARK).exists():
+            decisions, days = store.daily_decisions.read(), store.daily_decisions.note().split()
+            store.apply(rows_with_ids(responses, decisions.select("seq").dropna()), decisions.where("to_block"))
+            publish(decisions, store.manifests, ["sync_date"], expected=[[day] for day in days])
+            (folder / _APPLIED_MARK).write_text("")

@@ -97,6 +97,16 @@ def sync_thumbnail_store(spark: SparkSession, landing: str) -> DataFrame:
     return states.join(added, "person_id", "left")
 
 
+def sync_thumbnails_day_by_day(spark: SparkSession, landing: str) -> DataFrame:
+    """Sync the parsed days in order: who was wanted on each, what became of them, and the digest of a new picture."""
+    store = thumbnails.ThumbnailStore(spark, scratch_path(spark, "thumbnails"))
+    store.adopt(landing)
+    wanted = thumbnails.sync_day_by_day(table_path(landing, "parsed_trips"), _responses(spark, landing), store)
+    digests = store.pictures.read(F.when(F.col("seq").isNotNull(), F.md5("content")).alias("content_md5"))
+    described = wanted.withColumn("file_name", asset_name("person_id")).join(digests, ["file_name", "seq"], "left")
+    return described.select("sync_date", "person_id", "outcome", "content_md5")
+
+
 def thumbnail_coverage(spark: SparkSession, landing: str) -> DataFrame:
     """Per parsed file and role, how many people are stored, blocked, without a picture or still wanted."""
     inventory = asset_inventory(_files(spark, landing))

@@ -92,3 +92,21 @@ SELECT left(file_name, length(file_name) - 5) AS person_id,
        count(*) OVER (PARTITION BY content) AS copies
 FROM asset_files WHERE ends_with(file_name, '.jpeg')
 """
+
+SYNC_THUMBNAILS_DAY_BY_DAY_SQL = f"""
+WITH {RESULT_RIDES}, {APPEARANCES}, {KNOWN_PEOPLE},
+shown AS (
+    SELECT DISTINCT try_cast(regexp_extract(file_path, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS sync_date, person_id
+    FROM appearances WHERE sync_date IS NOT NULL AND thumbnail IS NOT NULL AND NOT {IS_STORED} AND NOT {IS_BLOCKED}
+),
+answered AS (
+    SELECT sync_date, shown.person_id,
+           CASE min(status_code) WHEN 200 THEN 'stored' WHEN 403 THEN 'blocked' ELSE 'pending' END AS outcome,
+           arg_max(md5(coalesce(content, ''::BLOB)), seq) FILTER (status_code = 200) AS content_md5
+    FROM shown LEFT JOIN asset_responses r
+      ON r.person_id = shown.person_id AND fetched_at::DATE <= sync_date AND status_code IN (200, 403)
+    GROUP BY sync_date, shown.person_id
+)
+SELECT * FROM answered
+QUALIFY coalesce(sync_date <= min(sync_date) FILTER (outcome <> 'pending') OVER (PARTITION BY person_id), true)
+"""

@@ -13,7 +13,7 @@ from ridelake.operators.logs import split_logs, unsaved_trips
 from ridelake.operators.places import clean_places
 from ridelake.operators.searches import RUN, assemble_search_pages, decode_pages, landed_runs, route_results
 from ridelake.operators.trips import discover_trip_type, field_usage, flatten_page_trips, project_legacy_trip
-from ridelake.plans.search import write_search_requests, write_snapshots
+from ridelake.plans.search import write_retry_requests, write_search_requests, write_snapshots
 from ridelake.schemas import TEXT, record
 from ridelake.scratch import scratch_path
 from ridelake.sources.scans import scan_snapshots
@@ -88,7 +88,12 @@ def pending_origins(spark: SparkSession, landing: str) -> DataFrame:
 
 def lost_routes(spark: SparkSession, landing: str) -> DataFrame:
     """The planned routes that a run never searched or lost to errors, to be requested again."""
-    return searches.lost_routes(*_runs_places_searches(spark, landing))
+    return searches.lost_routes(*_runs_places_searches(spark, landing)).drop("from_coordinate", "to_coordinate")
+
+
+def retry_search_requests(spark: SparkSession, landing: str) -> DataFrame:
+    """Each run's lost routes as requests ready to send, those that alone find the most trips first."""
+    return write_retry_requests(spark, landing, scratch_path(spark, "retry-requests"))
 
 
 def search_request_budget(spark: SparkSession, landing: str) -> DataFrame:

@@ -75,6 +75,22 @@ FROM planned LEFT JOIN searches USING (poll_date, day_counter, dept_num, destina
 GROUP BY ALL HAVING count(*) FILTER (outcome = 'ok') = 0
 """
 
+RETRY_SEARCH_REQUESTS_SQL = f"""
+WITH {MAINLAND},
+yields AS (
+    SELECT dept_num, destination, count(*) AS trips FROM (
+        SELECT dept_num, destination FROM trip_snapshots WHERE destination IS NOT NULL AND num_id IS NOT NULL
+        GROUP BY dept_num, destination, num_id QUALIFY count(*) OVER (PARTITION BY num_id) = 1
+    ) GROUP BY ALL
+)
+SELECT poll_date, day_counter, lost.dept_num, destination, reason, poll_date AS start_local_date,
+       o.coord AS from_coordinate, d.coord AS to_coordinate, 'EUR' AS currency, coalesce(trips, 0) AS exclusive_trips,
+       (row_number() OVER (PARTITION BY poll_date, day_counter
+                           ORDER BY exclusive_trips DESC, lost.dept_num, destination))::INT AS send_order
+FROM ({LOST_ROUTES_SQL}) lost LEFT JOIN yields USING (dept_num, destination)
+JOIN mainland o ON o.dept_num = lost.dept_num JOIN mainland d ON d.dept_num = destination
+"""
+
 SEARCH_REQUEST_BUDGET_SQL = f"""
 WITH {SEARCHES}
 SELECT poll_date, day_counter, count(*) AS searches, sum(page_count)::BIGINT AS requests,

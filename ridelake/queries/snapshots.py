@@ -11,11 +11,12 @@ from ridelake.operators.places import ROUTE
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import SIGHTING_ORDER, TRIP_OF_DAY
 from ridelake.plans import ledgers
-from ridelake.plans.enrich import write_worklist
+from ridelake.plans.search import write_snapshots
+from ridelake.plans.worklists import refresh_worklist, write_worklist
 from ridelake.scratch import scratch_path
 from ridelake.sources.scans import scan_route_matches
 from ridelake.sources.sinks import sink_route_matches, sink_table
-from ridelake.sources.tables import check_tables, read_table
+from ridelake.sources.tables import check_tables, landed_days, read_table
 
 
 def _snapshots(spark: SparkSession, landing: str) -> DataFrame:
@@ -27,6 +28,13 @@ def daily_worklist(spark: SparkSession, landing: str) -> DataFrame:
     return write_worklist(spark, landing, scratch_path(spark, "worklist"))
 
 
+def refresh_worklist_per_poll(spark: SparkSession, landing: str) -> DataFrame:
+    """What each poll added to its day's worklist, changed on it or took off it, going by the written snapshots."""
+    written = scratch_path(spark, "snapshots")
+    write_snapshots(spark, landing, written)
+    return refresh_worklist(spark, written, scratch_path(spark, "worklist"))
+
+
 def two_day_worklist(spark: SparkSession, landing: str, horizon_days: int = 1) -> DataFrame:
     """The trips to fetch when tomorrow's departures are wanted as well as today's."""
     sightings = _snapshots(spark, landing).select(*SIGHTING_ORDER, "num_id", "trip_id", "start_date_time")
@@ -37,8 +45,8 @@ def two_day_worklist(spark: SparkSession, landing: str, horizon_days: int = 1) -
 
 def export_route_matches(spark: SparkSession, landing: str) -> DataFrame:
     """Each day's first sighting per trip and route, read back from the evening's CSV export."""
-    output = scratch_path(spark, "route-matches")
-    sink_route_matches(snapshots.first_route_match(_snapshots(spark, landing)), output)
+    landed, output = _snapshots(spark, landing), scratch_path(spark, "route-matches")
+    sink_route_matches(snapshots.first_route_match(landed), output, days=landed_days(landed, None))
     return scan_route_matches(spark, output).select(
         "run_hour",
         *TRIP_OF_DAY,

@@ -1,6 +1,6 @@
 """The results of :mod:`ridelake.queries.snapshots`, stated in DuckDB SQL."""
 
-from ridelake.queries.shared_sql import FIRST_MATCHES, LATEST, SNAPSHOTS
+from ridelake.queries.shared_sql import BUILT_SNAPSHOTS, FIRST_MATCHES, LATEST, SNAPSHOTS
 
 DAILY_WORKLIST_SQL = f"""
 WITH {SNAPSHOTS}, {LATEST}
@@ -9,6 +9,32 @@ SELECT poll_date, num_id, seq, trip_id, day_counter, iter_found, dept_num, desti
 FROM worklist
 """
 
+REFRESH_WORKLIST_PER_POLL_SQL = f"""
+WITH {BUILT_SNAPSHOTS},
+polls AS (
+    SELECT poll_date, day_counter, row_number() OVER (PARTITION BY poll_date ORDER BY day_counter) AS poll_no
+    FROM search_pages GROUP BY poll_date, day_counter
+),
+lists AS (
+    SELECT p.poll_date, poll_no, num_id, struct_pack(trip_id, start_date_time, price_amount) AS entry
+    FROM polls p JOIN built b ON b.poll_date = p.poll_date AND b.day_counter <= p.day_counter
+    WHERE trip_id IS NOT NULL
+    QUALIFY start_date_time::DATE = p.poll_date AND row_number() OVER (
+        PARTITION BY p.poll_date, poll_no, num_id ORDER BY b.day_counter DESC, search_id DESC, trip_no DESC) = 1
+),
+compared AS (
+    SELECT poll_date, poll_no, num_id, any_value(new) AS new, any_value(old) AS old
+    FROM (SELECT * EXCLUDE (entry), entry AS new FROM lists
+          UNION ALL BY NAME
+          SELECT poll_date, poll_no + 1 AS poll_no, num_id, entry AS old FROM lists)
+    GROUP BY ALL
+)
+SELECT poll_date, day_counter, num_id,
+       CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'updated' END AS change,
+       unnest(coalesce(new, old))
+FROM compared JOIN polls USING (poll_date, poll_no) WHERE new IS DISTINCT FROM old
+"""
+
 TWO_DAY_WORKLIST_SQL = f"""
 WITH {SNAPSHOTS}, {LATEST}
 SELECT poll_date, num_id, trip_id, start_date_time, (start_date_time::DATE - poll_date)::INT AS days_ahead

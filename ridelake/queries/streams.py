@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from ridelake.functions.lists import length
 from ridelake.functions.paths import asset_name
 from ridelake.operators.assets import asset_inventory
 from ridelake.operators.attempts import TRIP_OF_RUN
+from ridelake.operators.keyed import union_by_name
 from ridelake.operators.places import ROUTE
 from ridelake.operators.searches import RUN
 from ridelake.operators.snapshots import TRIP_OF_DAY
 from ridelake.plans.thumbnails import ThumbnailStore
 from ridelake.scratch import scratch_path
 from ridelake.sources.tables import read_table, stream_table, table_path
+from ridelake.streaming.closing import ClosedDays
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
 from ridelake.streaming.pictures import LiveManifest, stream_downloads
 from ridelake.streaming.searches import SearchAssembly
@@ -60,6 +64,26 @@ def stream_first_route_match(spark: SparkSession, landing: str) -> DataFrame:
     return job.table.read().select(*TRIP_OF_DAY, *ROUTE, "seq", "day_counter", "trip_id", "price_amount")
 
 
+def stream_closed_days(spark: SparkSession, landing: str, lateness: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """The final worklist of each day that has closed, and the rows that came too late for it."""
+    job = ClosedDays(spark, scratch_path(spark, "closed-days"), lateness)
+    job.start(stream_table(spark, landing, "trip_snapshots")).awaitTermination()
+    kinds = {"worklist": job.worklists(), "late": job.late.read()}
+    return union_by_name(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()).select(
+        "poll_date",
+        "seq",
+        "kind",
+        "closed_by",
+        "num_id",
+        "trip_id",
+        "day_counter",
+        "iter_found",
+        *ROUTE,
+        "start_date_time",
+        "price_amount",
+    )
+
+
 def stream_search_assembly(spark: SparkSession, landing: str) -> DataFrame:
     """The searches of which all pages have landed."""
     job = SearchAssembly(spark, scratch_path(spark, "searches"))
@@ -71,7 +95,7 @@ def stream_retry_queue(spark: SparkSession, landing: str) -> DataFrame:
     """The trips whose details must be fetched again."""
     job = RetryQueue(spark, scratch_path(spark, "retry-queue"))
     job.start(stream_table(spark, landing, "detail_responses")).awaitTermination()
-    return job.table.read().select(*TRIP_OF_RUN, "fetch_id", "round_no", "failures")
+    return job.read().select(*TRIP_OF_RUN, "fetch_id", "round_no", "failures")
 
 
 def stream_fetch_health(spark: SparkSession, landing: str) -> DataFrame:

@@ -82,3 +82,16 @@ SELECT person_id, md5(coalesce(d.content, f.content)) AS content_md5,
 FROM (SELECT DISTINCT person_id FROM asset_responses WHERE person_id IS NOT NULL)
 LEFT JOIN downloads d USING (person_id) LEFT JOIN asset_files f ON f.file_name = person_id || '.jpeg'
 """
+
+STREAM_CLOSED_DAYS_SQL = f"""
+WITH closings AS (
+    SELECT poll_date, (SELECT min(seq) FROM trip_snapshots
+                       WHERE api_scrape_time >= days.poll_date + INTERVAL 30 HOUR) AS closed_by
+    FROM (SELECT DISTINCT poll_date FROM trip_snapshots) days
+),
+closed AS (SELECT DISTINCT * FROM trip_snapshots JOIN closings USING (poll_date)),
+snapshots AS (SELECT * FROM closed WHERE seq <= closed_by), {LATEST}
+SELECT poll_date, seq, kind, closed_by, num_id, trip_id, day_counter, iter_found, dept_num, destination,
+       start_date_time, price_amount
+FROM (SELECT *, 'worklist' AS kind FROM worklist UNION ALL BY NAME SELECT *, 'late' AS kind FROM closed WHERE seq > closed_by)
+"""

@@ -174,6 +174,17 @@ def require_schema(frame: DataFrame, declared: T.StructType, what: str) -> None:
         raise SchemaError(f"{what}: {'; '.join(faults)}")
 
 
+def widened(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """The declared type, followed at every depth by the further fields that ``found`` has."""
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(widened(declared.elementType, found.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
+        return declared
+    further = {field.name: field.dataType for field in found}
+    known = {field.name: widened(field.dataType, further.pop(field.name, field.dataType)) for field in declared}
+    return record(**known, **further)
+
+
 def _faults(found: T.DataType, declared: T.DataType, path: tuple[str, ...]) -> Iterator[str]:
     def both(kind) -> bool:
         return isinstance(found, kind) and isinstance(declared, kind)

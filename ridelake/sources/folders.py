@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 # The values of a partition's columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
+SUPERSEDED = "_superseded"
+
 _PARALLEL_CALLS = 8
 
 
@@ -82,6 +84,10 @@ class Location:
         if not self._system.rename(self._new_path(self.path), destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def retire(self, root: Location) -> None:
+        """Take a replaced folder out of readers' sight. It is kept under ``<root>/_superseded``."""
+        self.move_to(root / SUPERSEDED / f"{self.path.removeprefix(root.path).lstrip('/')}-{uuid.uuid4().hex}")
+
     def write_text(self, text: str) -> None:
         """Create a small file, which must not exist."""
         with contextlib.closing(self._system.create(self._new_path(self.path), False)) as stream:
@@ -101,7 +107,11 @@ class Location:
         try:
             yield own_folder
         finally:
-            self._system.delete(self._new_path(own_folder.path), True)
+            own_folder.remove()
+
+    def remove(self) -> None:
+        """Remove a folder with all that is in it. Only for a folder that the caller itself has made."""
+        self._system.delete(self._new_path(self.path), True)
 
     def _paths(self, statuses) -> list[str]:
         """The paths of a listing, joined in the JVM so that they cross to Python in one call."""

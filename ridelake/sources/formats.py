@@ -46,8 +46,10 @@ JSON_LINES = FileFormat("json", _MICROSECONDS)
 
 # Null is written as nothing and empty text as "". The reader tells them apart only while its own null
 # token is something else, so it gets a code point that Unicode keeps out of text.
-CSV = FileFormat("csv", {**_QUOTED, **_MICROSECONDS, "lineSep": "\n"}, {"nullValue": "\uffff"}, is_flat=True)
+_KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
+CSV = FileFormat("csv", {**_QUOTED, **_MICROSECONDS, "lineSep": "\n"}, _KEEP_EMPTY_TEXT, is_flat=True)
+SEMICOLON_CSV = FileFormat("csv", {**_QUOTED, "sep": ";"}, _KEEP_EMPTY_TEXT, is_flat=True)
 
 # CSV from other tools: any line ending, and no difference between null and empty text.
 FOREIGN_CSV = FileFormat("csv", {**_QUOTED, **_MICROSECONDS}, is_flat=True)
-SEMICOLON_CSV = FileFormat("csv", {**_QUOTED, "sep": ";"}, is_flat=True)
+SINGLE_LINE_CSV = FileFormat("csv", {**FOREIGN_CSV.options, "multiLine": "false"}, is_flat=True)

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
-
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.paths import asset_name
 from ridelake.operators.assets import asset_inventory, downloaded_files, exclude_people
-from ridelake.operators.bounded import value_span
-from ridelake.operators.keyed import keep_last
+from ridelake.operators.bounded import rows_with_ids, value_span
+from ridelake.operators.keyed import drop_copies, keep_last
 from ridelake.schemas import BLACKLIST, BYTES, CLOCK_TIME, LONG, TEXT, record
+from ridelake.sources.plain_files import write_files
 from ridelake.sources.scans import scan_blacklist
 from ridelake.sources.stores import AppendLog
 
@@ -56,14 +52,15 @@ class PictureStore:
         span = value_span(responses, "seq")
         if span is None:
             return
-        downloads = downloaded_files(responses)
+        newest = downloaded_files(responses).groupBy("file_name").agg(F.max("seq").alias("seq"))
         if people is not None:
-            names = people.select(asset_name("person_id").alias("file_name"))
-            downloads = downloads.join(names, "file_name", "left_semi")
+            newest = newest.join(people.select(asset_name("person_id").alias("file_name")), "file_name", "left_semi")
         # Only downloads at least as new as these can stand in their way, so the scan skips nearly all files.
         held = self._log.read().where(F.col("seq") >= span[0]).groupBy("file_name").agg(F.max("seq").alias("held"))
         is_newer = F.col("held").isNull() | (F.col("seq") > F.col("held"))
-        self._log.append_unchecked(downloads.join(held, "file_name", "left").where(is_newer))
+        # The winners are chosen without their bytes, and only theirs are then read on.
+        winners = newest.join(held, "file_name", "left").where(is_newer).select("seq")
+        self._log.append_unchecked(drop_copies(rows_with_ids(downloaded_files(responses), winners), ["seq"]))
 
 
 def blacklist_add(people: DataFrame, path: str) -> None:
@@ -74,22 +71,5 @@ def blacklist_add(people: DataFrame, path: str) -> None:
 
 
 def export_pictures(files: DataFrame, folder: str) -> None:
-    """Write ``file_name`` and ``content`` out as real files, leaving any that the folder already has.
-
-    The tasks write them, so ``folder`` is an absolute path or URI that every executor can reach. A file gets
-    its name only once it is whole.
-    """
-
-    def write(rows: Iterator[Row]) -> None:
-        system, base = fs.FileSystem.from_uri(folder)
-        system.create_dir(base)
-        unfinished = f"{base}/_staging-{uuid.uuid4().hex}"
-        for name, content in rows:
-            # Names come from the data. Quoting keeps one with a slash inside the folder.
-            target = f"{base}/{quote(name, safe='')}"
-            if system.get_file_info(target).type == fs.FileType.NotFound:
-                with system.open_output_stream(unfinished) as stream:
-                    stream.write(content)
-                system.move(unfinished, target)
-
-    files.select("file_name", "content").foreachPartition(write)
+    """Write ``file_name`` and ``content`` out as real files into a folder that every executor can reach."""
+    write_files(files, folder, "file_name")

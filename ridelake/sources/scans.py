@@ -21,7 +21,8 @@ from ridelake.operators.trips import SHORT_NAMES
 from ridelake.schemas import BLACKLIST, INT, LONG, PARSED_TRIPS, PLACES, TRIP_SNAPSHOTS, record, require_schema
 from ridelake.sources.csv_files import SOURCE_FILE, read_by_header
 from ridelake.sources.folders import Location
-from ridelake.sources.formats import CSV, FOREIGN_CSV, SEMICOLON_CSV
+from ridelake.sources.formats import CSV, FOREIGN_CSV, SEMICOLON_CSV, SINGLE_LINE_CSV
+from ridelake.sources.plain_files import list_files, read_files
 from ridelake.sources.stores import VersionedTable, empty_frame
 
 # The names of response logs and of dump files.
@@ -39,11 +40,16 @@ def scan_places(spark: SparkSession, path: str) -> DataFrame:
     return read_by_header(spark, [Location(spark, path)], PLACES, SEMICOLON_CSV).select(*PLACES.names)
 
 
-def scan_day_snapshots(spark: SparkSession, folder: str, days: Iterable[dt.date] | None = None) -> DataFrame:
+def scan_day_snapshots(
+    spark: SparkSession, folder: str, days: Iterable[dt.date] | None = None, single_line: bool = False
+) -> DataFrame:
     """Read the snapshots ``<date>_trips_<run>.csv`` of the given days, or of all days, from a folder.
 
     The day and the run come from the name, and each file's columns from its own header. Rows without a
     ``seq`` get one from their content, so that ties between them are broken the same way every time.
+
+    Each file is one task, unless ``single_line`` promises that no value holds a line break; then a large file is
+    split over many.
     """
     wanted = None if days is None else set(map(str, days))
 
@@ -56,7 +62,7 @@ def scan_day_snapshots(spark: SparkSession, folder: str, days: Iterable[dt.date]
         return F.nullif(F.regexp_extract(F.substring_index(SOURCE_FILE, "/", -2), pattern, group), F.lit(""))
 
     outputs = (child for child in Location(spark, folder).children() if is_wanted(child.name))
-    rows = read_by_header(spark, outputs, TRIP_SNAPSHOTS, FOREIGN_CSV, SHORT_NAMES)
+    rows = read_by_header(spark, outputs, TRIP_SNAPSHOTS, SINGLE_LINE_CSV if single_line else FOREIGN_CSV, SHORT_NAMES)
     run = {
         "poll_date": from_name(1).try_cast("date"),
         "day_counter": F.coalesce(from_name(2).try_cast("int"), "day_counter"),
@@ -115,21 +121,13 @@ def scan_parsed_trips(spark: SparkSession, paths: str | Sequence[str], schema: S
 
 
 def scan_asset_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A picture folder in the shape of the ``asset_files`` table. Spark does not list empty files."""
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            local_time(F.unix_seconds("modificationTime")).alias("modified_at"),
-            "content",
-        )
-    )
+    """A picture folder in the shape of the ``asset_files`` table, empty and hidden files included."""
+    return read_files(list_files(spark, folder), folder).withColumnRenamed("name", "file_name")
 
 
 def scan_asset_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Whose pictures a folder holds. Only names are listed; no file is opened."""
-    return asset_inventory(scan_asset_files(spark, folder).select("file_name"))
+    return asset_inventory(list_files(spark, folder).select(F.col("name").alias("file_name")))
 
 
 def scan_blacklist(spark: SparkSession, path: str) -> DataFrame:

@@ -32,6 +32,7 @@ def sink_table(
     """Save a result as Parquet and read the table back. A rerun replaces only the partitions it covers."""
     table = VersionedTable(frame.sparkSession, path, frame.schema, partition_by=partition_by)
     table.replace(frame, partitions)
+    table.retire_superseded()
     return table.read()
 
 
@@ -74,12 +75,22 @@ def sink_versioned(batch: DataFrame, path: str, file_format: FileFormat = PARQUE
     return {dt.date.fromisoformat(day): int(run.name.partition("=")[2]) for (day,), run in saved.items()}
 
 
-def sink_route_matches(matches: DataFrame, path: str, as_of: AsOf = EVENING_RUN) -> None:
-    """Export matches as CSV under their ``run_hour``. A rerun within an hour replaces that hour only."""
-    day = F.lit(as_of.date()) if isinstance(as_of, dt.datetime) else F.col("poll_date")
+def sink_route_matches(matches: DataFrame, path: str, as_of: AsOf = EVENING_RUN, days: Iterable[dt.date] = ()) -> None:
+    """Export matches as CSV under their ``run_hour``. A rerun within an hour replaces that hour only.
+
+    The hour of a moment, or that of each of the ``days``, is replaced even if it has no matches.
+    """
+    is_moment = isinstance(as_of, dt.datetime)
+    day = F.lit(as_of.date()) if is_moment else F.col("poll_date")
     stamped = matches.withColumn("run_hour", hour_label(day, F.lit(as_of.hour)))
-    spark = matches.sparkSession
-    VersionedTable(spark, path, stamped.schema, partition_by="run_hour", file_format=CSV).replace(stamped)
+    exports = VersionedTable(matches.sparkSession, path, stamped.schema, partition_by="run_hour", file_format=CSV)
+    exports.replace(stamped, [run_hour(as_of, day) for day in ([as_of] if is_moment else days)])
+    exports.retire_superseded()
+
+
+def run_hour(as_of: AsOf, day: dt.date) -> str:
+    """The label of the hour in which a poll day is processed."""
+    return f"{as_of if isinstance(as_of, dt.datetime) else day:%Y%m%d}_{as_of:%H}"
 
 
 def parsed_output_name(day: object, suffix: object) -> str:

@@ -1,28 +1,38 @@
-"""Tables that jobs keep adding to. Each write is a new numbered folder; nothing is changed or removed."""
+"""Tables that jobs keep adding to. Each write is a new numbered folder, and no file is ever changed."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import KW_ONLY, dataclass, replace
+from dataclasses import KW_ONLY, dataclass, field
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import drop_copies
-from ridelake.sources.folders import Location, Partition
+from ridelake.sources.folders import Location, Partition, map_in_parallel
 from ridelake.sources.formats import PARQUET, FileFormat
 from ridelake.sources.publishing import NOTE_FILE, publish
 
+_BATCHES_PER_FOLD = 8
+_BUCKET_BITS = 20
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema.toNullable())))).limit(0)
 
 
+def read_partitions(root: Location, schema: StructType) -> DataFrame:
+    """A Parquet table whose partitions are each written once; empty if none is written yet."""
+    if not any(root.children()):
+        return empty_frame(root.spark, schema)
+    return root.spark.read.schema(schema).parquet(root.path).select(*schema.names)
+
+
 @dataclass(frozen=True)
 class _NumberedFolders:
     """Data under ``path/[<partition_by>=<value>/]<number_name>=<n>``. Partition values are never null."""
@@ -35,6 +45,7 @@ class _NumberedFolders:
     _: KW_ONLY
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
+    _written: dict[Partition, list[int]] = field(default_factory=dict, init=False, compare=False)
 
     @cached_property
     def root(self) -> Location:
@@ -48,13 +59,20 @@ class _NumberedFolders:
     def _columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _numbers(self) -> dict[Partition, list[int]]:
-        """The numbers that each partition has used, in order."""
+    def _numbers(self, partitions: Iterable[object] | None = None) -> dict[Partition, list[int]]:
+        """The numbers that each of the given partition values, or each partition, has used, in order."""
+        if partitions is not None:
+            wanted = [(str(value),) for value in partitions]
+            return {partition: used for partition, used in zip(wanted, map_in_parallel(self._used, wanted)) if used}
         numbers = {}
         for *partition, number in self.root.partitions([*self._columns, self.number_name]):
             numbers.setdefault(tuple(partition), []).append(int(number))
         return {partition: sorted(used) for partition, used in numbers.items()}
 
+    def _used(self, partition: Partition) -> list[int]:
+        folder = self.root.partition(self._columns, partition)
+        return sorted(int(number) for (number,) in folder.partitions([self.number_name]))
+
     def _folder(self, partition: Partition, number: int) -> Location:
         return self.root.partition([*self._columns, self.number_name], [*partition, number])
 
@@ -66,12 +84,20 @@ class _NumberedFolders:
         return rows.to(self.schema.toNullable())
 
     def _publish(self, frame: DataFrame, **options) -> None:
-        following = {partition: used[-1] + 1 for partition, used in self._numbers().items()}
+        is_new = not self.root.exists()
 
         def next_folder(partition: Partition) -> Location:
-            return self._folder(partition, following.get(partition, 0))
+            return self._folder(partition, 0 if is_new else max(self._used(partition), default=-1) + 1)
+
+        published = publish(frame, self.root, self._columns, self.file_format, target=next_folder, **options)
+        for partition, folder in published.items():
+            self._written.setdefault(partition, []).append(int(folder.name.partition("=")[2]))
 
-        publish(frame, self.root, self._columns, self.file_format, target=next_folder, **options)
+    def _expire_own(self, keep: int) -> None:
+        """Remove the folders that this very object wrote, but for the last few of each partition."""
+        for partition, numbers in self._written.items():
+            while len(numbers) > keep:
+                self._folder(partition, numbers.pop(0)).remove()
 
 
 @dataclass(frozen=True)
@@ -82,16 +108,22 @@ class VersionedTable(_NumberedFolders):
 
     def current_folders(self, partitions: Iterable[object] | None = None) -> list[Location]:
         """Where the current data of the given partition values lies; all of it by default."""
-        wanted = None if partitions is None else {(str(value),) for value in partitions}
-        numbers = self._numbers().items()
-        return [self._folder(part, used[-1]) for part, used in numbers if wanted is None or part in wanted]
+        return [self._folder(partition, used[-1]) for partition, used in self._numbers(partitions).items()]
 
     def superseded_folders(self) -> list[Location]:
         """The versions that new readers no longer use, for a retention job to expire."""
         return [self._folder(part, number) for part, used in self._numbers().items() for number in used[:-1]]
 
+    def retire_superseded(self) -> None:
+        """Leave only the current versions in sight, so that any reader of the folder sees each row once."""
+        map_in_parallel(lambda folder: folder.retire(self.root), self.superseded_folders())
+
+    def expire_own_versions(self) -> None:
+        """Remove what this object wrote and has since replaced twice. A long-running job calls this as it goes."""
+        self._expire_own(keep=2)
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The current rows. The frame keeps showing them even after later writes."""
+        """The current rows. The frame keeps showing them until their version is retired or expired."""
         return self._load([folder.path for folder in self.current_folders(partitions)])
 
     def replace(self, frame: DataFrame, partitions: Iterable[object] = (), note: str | None = None) -> None:
@@ -107,6 +139,7 @@ class VersionedTable(_NumberedFolders):
         touched = distinct_values(batch, self.partition_by) if self.partition_by and self.exists() else None
         if touched != []:
             self.replace(combine(self.read(touched), batch), touched or ())
+            self.expire_own_versions()
 
     def note(self) -> str:
         """The note that the current version of an unpartitioned table was written with."""
@@ -136,7 +169,7 @@ class AppendLog(_NumberedFolders):
     def append(self, rows: DataFrame, may_repeat: bool = True) -> None:
         """Add the rows whose keys are new. Only the partitions that they touch are read."""
         new_rows = drop_copies(rows, self.keys) if may_repeat else rows
-        if self.exists():
+        if self.root.exists():
             touched = distinct_values(rows, self.partition_by) if self.partition_by else None
             new_rows = new_rows.join(self.read(touched), list(self.keys), "left_anti")
         self.append_unchecked(new_rows)
@@ -146,29 +179,39 @@ class AppendLog(_NumberedFolders):
         self._publish(rows.select(*self.schema.names))
 
 
-class SpanLog:
-    """An :class:`AppendLog` for rows that have no day, but whose first key is an id that grows with time.
+@dataclass(frozen=True, kw_only=True)
+class UpsertTable(_NumberedFolders):
+    """A partitioned table to which each batch adds only its own rows; ``combine`` keeps the current one per key.
 
-    Each write is filed under the span of ids that its batch covered. A later batch opens only the folders
-    that overlap its own span, so its cost does not grow with the history.
+    Every few batches a partition is folded: that ``change`` holds all its current rows and replaces the earlier
+    ones, which bounds both the work of a read and the space taken.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> None:
-        self._whole = AppendLog(spark, path, schema, keys=keys)
-
-    def read(self, span: tuple[int, int] | None = None) -> DataFrame:
-        """The rows whose id lies in the span, both ends included, or all rows."""
-        if span is None:
-            return self._whole.read()
-        lowest, highest = span
-        filed = (tuple(map(int, name.split(".."))) for (name,) in self._whole.root.partitions(["ids"]))
-        paths = [self._path((first, last)) for first, last in filed if first <= highest and last >= lowest]
-        return self._whole._load(paths).where(F.col(self._whole.keys[0]).between(lowest, highest))
-
-    def append(self, rows: DataFrame, span: tuple[int, int]) -> None:
-        """Add those of the distinct rows whose keys are new. All their ids must lie in the span."""
-        new_rows = rows.join(self.read(span), list(self._whole.keys), "left_anti")
-        replace(self._whole, path=self._path(span)).append_unchecked(new_rows)
-
-    def _path(self, span: tuple[int, int]) -> str:
-        return self._whole.root.partition(["ids"], ["{}..{}".format(*span)]).path
+    number_name = "change"
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The current rows of the given partition values, or all of them."""
+        numbers = self._numbers(partitions)
+        paths = [
+            self._folder(partition, number).path
+            for partition, (*_, last) in numbers.items()
+            for number in range(last - last % _BATCHES_PER_FOLD, last + 1)
+        ]
+        return self._load(paths) if len(paths) == len(numbers) else self.combine(self._load(paths))
+
+    def upsert(self, changed: DataFrame) -> None:
+        """Add rows that are already combined among themselves. Adding them twice changes no result."""
+        rows = changed.select(*self.schema.names)
+        if self.root.exists():
+            numbers = self._numbers(distinct_values(changed, self.partition_by))
+            if due := [value for (value,), used in numbers.items() if (used[-1] + 1) % _BATCHES_PER_FOLD == 0]:
+                rows = self.combine(self.read(due).unionByName(rows))
+        self._publish(rows)
+        self._expire_own(keep=_BATCHES_PER_FOLD + 1)
+
+
+def id_bucket(id_name: str) -> Column:
+    """The fixed range in which an id lies. Rows without a day are filed by it, since ids grow with time."""
+    return F.shiftright(id_name, _BUCKET_BITS)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.functions.lists import constant_list
 from ridelake.operators.bounded import distinct_values
-from ridelake.schemas import DATE, TABLES, record, require_schema
+from ridelake.schemas import DATE, TABLES, record, require_schema, widened
 from ridelake.sources.folders import Location
 
 
@@ -29,7 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str, **entry_fields: Sequen
     types = {field.name: field.dataType for field in TABLES[name]}
     for column, fields in entry_fields.items():
         types[column] = ArrayType(StructType([types[column].elementType[field] for field in fields]))
-    return spark.read.schema(record(**types)).parquet(table_path(root, name))
+    return spark.read.schema(record(**types)).parquet(table_path(root, name)).select(*types)
+
+
+def read_detail_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The landed detail responses, their rides with every field that any of the files has."""
+    path, declared = table_path(root, "detail_responses"), TABLES["detail_responses"]
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    return spark.read.schema(widened(declared, found)).parquet(path).select(*declared.names)
 
 
 def check_tables(spark: SparkSession, root: str, *names: str) -> None:
@@ -46,7 +53,7 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream needs a folder or a pattern, so a single file is given as a pattern that matches only it.
     is_file = Location(spark, table_path(root, name)).is_file()
-    return reader.parquet(table_path(root, f"{{{name}}}" if is_file else name))
+    return reader.parquet(table_path(root, f"{{{name}}}" if is_file else name)).select(*TABLES[name].names)
 
 
 def spread(scan: DataFrame) -> DataFrame:

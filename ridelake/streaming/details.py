@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +12,58 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
 from ridelake.functions.times import SECONDS_PER_DAY
-from ridelake.operators.attempts import attempt_outcomes, classify_detail_status, pending_trips, status_count
-from ridelake.operators.bounded import distinct_values, value_span
+from ridelake.operators.attempts import (
+    TRIP_OF_RUN,
+    attempt_outcomes,
+    classify_detail_status,
+    status_count,
+    still_pending,
+    trip_standings,
+)
+from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import drop_copies, filled, keep_last, lookup, union_by_name
 from ridelake.operators.ratings import RATING_PAGE_KEY, RATING_SET, is_valid_page
 from ridelake.schemas import DATE, DOUBLE, INT, LONG, RATING, TEXT, record
 from ridelake.sources.publishing import write_together
-from ridelake.sources.stores import AppendLog, SpanLog, VersionedTable
+from ridelake.sources.stores import AppendLog, UpsertTable, VersionedTable, id_bucket
 from ridelake.streaming.runner import apply_batches, apply_updates
 
 _OUTCOME = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, status=TEXT, cause=TEXT)
-_QUEUED = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, cause=TEXT, attempts=LONG, failures=LONG)
+_STANDING = StructType([*_OUTCOME, *record(attempts=LONG, failures=LONG)])
 _TIMED = record(fetch_id=LONG, status=TEXT, fetched_at=TimestampType(), epoch_day=LONG)
 _COUNTS = ("ok_count", "deleted_count", "retry_count")
 _HEALTH = record(window_start=LONG, **dict.fromkeys(_COUNTS, LONG), retry_share=DOUBLE)
-_RIDE_KEY = record(fetch_id=LONG, driver_id=TEXT, trip_id=TEXT)
-_PAGE = record(fetch_id=LONG, driver_id=TEXT, page_no=INT, ratings=ArrayType(RATING))
+_RIDE_KEY = record(bucket=LONG, fetch_id=LONG, driver_id=TEXT, trip_id=TEXT)
+_PAGE = record(bucket=LONG, fetch_id=LONG, driver_id=TEXT, page_no=INT, ratings=ArrayType(RATING))
 
 
 class RetryQueue:
     """The trips whose newest attempt failed, by ``run_date``.
 
     A slim ledger of all attempts is kept beside the queue, so that neither a copy nor a late, older failure
-    can put a settled trip back.
+    can put a settled trip back. A batch writes the new standing of its own trips only.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.ledger = AppendLog(spark, f"{folder}/ledger", _OUTCOME, partition_by="run_date", keys=["fetch_id"])
-        self.table = VersionedTable(spark, f"{folder}/table", _QUEUED, partition_by="run_date")
+        # A trip's number of attempts only ever grows, so the standing with the most is its newest.
+        newest = partial(keep_last, keys=TRIP_OF_RUN, order=["attempts"])
+        self.standings = UpsertTable(spark, f"{folder}/standings", _STANDING, partition_by="run_date", combine=newest)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of detail responses."""
         return apply_batches(responses.drop("ride"), self._update, self.folder, every)
 
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The queue of the given days, or of all."""
+        return still_pending(self.standings.read(days))
+
     def _update(self, responses: DataFrame) -> None:
         self.ledger.append(attempt_outcomes(responses))
-        days = distinct_values(responses, "run_date")
-        self.table.replace(pending_trips(self.ledger.read(days)), days)
+        of_days = self.ledger.read(distinct_values(responses, "run_date"))
+        touched = lookup(of_days, responses.select(*TRIP_OF_RUN).distinct(), TRIP_OF_RUN, "left_semi")
+        self.standings.upsert(trip_standings(touched))
 
 
 class FetchHealth:
@@ -99,33 +115,36 @@ class RideRatings:
     """Each valid rating page, paired once with the ride that it was fetched for.
 
     A join of two streams without a time limit would hold every page in state for good. Here only the keys
-    of the rides are kept, and the pages that arrived ahead of their ride.
+    of the rides are kept, and the pages that are still ahead of their ride. A batch opens only the buckets of
+    its own fetch ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.rides = SpanLog(spark, f"{folder}/rides", _RIDE_KEY, keys=["fetch_id"])
-        self.early_pages = SpanLog(spark, f"{folder}/early_pages", _PAGE, keys=RATING_PAGE_KEY)
+        self.rides = AppendLog(spark, f"{folder}/rides", _RIDE_KEY, partition_by="bucket", keys=["fetch_id"])
+        self.early_pages = VersionedTable(spark, f"{folder}/early_pages", _PAGE, partition_by="bucket")
         pair = StructType([*_PAGE, _RIDE_KEY["trip_id"]])
-        self.table = SpanLog(spark, f"{folder}/table", pair, keys=RATING_PAGE_KEY)
+        self.table = AppendLog(spark, f"{folder}/table", pair, partition_by="bucket", keys=RATING_PAGE_KEY)
 
     def start(self, responses: DataFrame, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of detail responses and a stream of rating pages."""
-        rides = responses.withColumn("driver_id", F.col("ride.driver.id")).select(*_RIDE_KEY.names)
-        both = union_by_name([rides, pages.where(is_valid_page()).select(*_PAGE.names)])
-        return apply_batches(both.where(filled("driver_id")), self._pair, self.folder, every)
+        rides = responses.select("fetch_id", F.col("ride.driver.id").alias("driver_id"), "trip_id")
+        both = union_by_name([rides, pages.where(is_valid_page()).select(*RATING_SET, "page_no", "ratings")])
+        filed = both.where(filled("driver_id")).withColumn("bucket", id_bucket("fetch_id"))
+        return apply_batches(filed, self._pair, self.folder, every)
 
     def _pair(self, batch: DataFrame) -> None:
-        span = value_span(batch, "fetch_id")
-        if span is None:
+        if not (buckets := distinct_values(batch, "bucket")):
             return
         new_rides = batch.where(~filled("page_no")).select(*_RIDE_KEY.names)
         new_pages = batch.where(filled("page_no")).select(*_PAGE.names)
-        rides = self.rides.read(span).unionByName(new_rides).distinct()
-        pages = drop_copies(self.early_pages.read(span).unionByName(new_pages), RATING_PAGE_KEY)
+        rides = self.rides.read(buckets).unionByName(new_rides).drop("bucket").distinct()
+        pages = drop_copies(self.early_pages.read(buckets).unionByName(new_pages), RATING_PAGE_KEY)
         write_together(
             batch.sparkSession,
-            partial(self.table.append, lookup(pages, rides, RATING_SET), span),
-            partial(self.early_pages.append, lookup(pages, rides, RATING_SET, "left_anti"), span),
-            partial(self.rides.append, new_rides.distinct(), span),
+            partial(self.table.append, lookup(pages, rides, RATING_SET), may_repeat=False),
+            partial(self.rides.append, new_rides),
         )
+        # Only once they are safely paired may pages leave the waiting room.
+        self.early_pages.replace(lookup(pages, rides, RATING_SET, "left_anti"), buckets)
+        self.early_pages.expire_own_versions()

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
-from ridelake.operators.bounded import value_span
+from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import drop_copies, lookup
 from ridelake.operators.searches import PAGE_KEY, decode_pages, finished_searches
 from ridelake.schemas import INT, LONG, SEARCH_PAGES, TEXT, record
 from ridelake.scratch import scratch_tables
-from ridelake.sources.publishing import write_together
-from ridelake.sources.stores import SpanLog
+from ridelake.sources.stores import AppendLog, VersionedTable, id_bucket
 from ridelake.streaming.runner import apply_batches
 
+_WAITING = StructType([*SEARCH_PAGES, *record(bucket=LONG)])
 _RELEASED = StructType(
     [
-        *(field for field in SEARCH_PAGES if field.name != "body"),
+        *(field for field in _WAITING if field.name != "body"),
         *record(page_count=INT, outcome=TEXT, trip_count=LONG, trips=ArrayType(TEXT)),
     ]
 )
@@ -31,16 +29,17 @@ class SearchAssembly:
 
     A ``finished`` search is one row per page, so that no search has to fit into a single row. Each row has
     the search's ``page_count``, ``outcome`` and ``trip_count``, and the page's ``trips`` as JSON texts.
+    A batch opens only the buckets of its own search ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.finished = SpanLog(spark, f"{folder}/finished", _RELEASED, keys=PAGE_KEY)
-        self.waiting = SpanLog(spark, f"{folder}/waiting", SEARCH_PAGES, keys=PAGE_KEY)
+        self.finished = AppendLog(spark, f"{folder}/finished", _RELEASED, partition_by="bucket", keys=PAGE_KEY)
+        self.waiting = VersionedTable(spark, f"{folder}/waiting", _WAITING, partition_by="bucket")
 
     def start(self, pages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of search pages."""
-        return apply_batches(pages, self._release, self.folder, every)
+        return apply_batches(pages.withColumn("bucket", id_bucket("search_id")), self._release, self.folder, every)
 
     def searches(self) -> DataFrame:
         """One row per finished search."""
@@ -48,11 +47,10 @@ class SearchAssembly:
         return first_pages.select("search_id", "page_count", "outcome", "trip_count")
 
     def _release(self, batch: DataFrame) -> None:
-        span = value_span(batch, "search_id")
-        if span is None:
+        if not (buckets := distinct_values(batch, "bucket")):
             return
-        earlier = lookup(self.waiting.read(span), batch.select("search_id").distinct(), ["search_id"], "left_semi")
-        pages = batch.unionByName(earlier)
+        earlier = self.finished.read(buckets).where(F.col("page_no") == 1).select("search_id")
+        pages = lookup(batch.unionByName(self.waiting.read(buckets)), earlier, ["search_id"], "left_anti")
         facts = decode_pages(pages).select(*PAGE_KEY, "trip_count", "next_cursor", "is_broken", "has_trips")
         with scratch_tables(batch.sparkSession) as save:
             done = save(finished_searches(save(facts.distinct())))
@@ -62,8 +60,7 @@ class SearchAssembly:
                 .where(F.col("page_no").between(1, F.col("page_count")))
                 .withColumn("trips", F.when(F.col("outcome") == "ok", F.col("trips")))
             )
-            write_together(
-                batch.sparkSession,
-                partial(self.finished.append, released, span),
-                partial(self.waiting.append, lookup(distinct, done, ["search_id"], "left_anti"), span),
-            )
+            self.finished.append_unchecked(released)
+            # Only once their search is safely written may pages stop waiting.
+            self.waiting.replace(lookup(distinct, done, ["search_id"], "left_anti"), buckets)
+        self.waiting.expire_own_versions()

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridelake.functions.times import SECONDS_PER_DAY
-from ridelake.operators.keyed import keep_last, union_by_name
+from ridelake.operators.keyed import keep_last
 from ridelake.operators.snapshots import DAY_WINDOW, TRIP_OF_DAY, days_ahead, first_route_match, latest_snapshot
 from ridelake.schemas import FLAG, INT, TRIP_SNAPSHOTS, record
-from ridelake.sources.stores import AppendLog, VersionedTable
+from ridelake.sources.stores import AppendLog, UpsertTable
 from ridelake.streaming.runner import apply_batches, apply_updates
 
 
@@ -35,18 +35,18 @@ class LatestSnapshots:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = StructType([*TRIP_SNAPSHOTS, *record(iter_found=INT, departs_today=FLAG)])
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", schema, partition_by="poll_date")
+        self.table = UpsertTable(spark, f"{folder}/table", schema, partition_by="poll_date", combine=self._combine)
 
     def start(self, snapshots: DataFrame, lateness: str | None = None, every: str | None = None) -> StreamingQuery:
         """Follow a stream of snapshots. With a ``lateness``, days further behind than that are closed."""
         return _follow(snapshots, latest_snapshot, self._upsert, self.folder, lateness, every)
 
     def _upsert(self, latest: DataFrame) -> None:
-        def combine(*parts: DataFrame) -> DataFrame:
-            rows = keep_last(union_by_name(parts), TRIP_OF_DAY, ["day_counter", "seq"], iter_found=F.min("iter_found"))
-            return rows.withColumn("departs_today", days_ahead().eqNullSafe(0))
+        self.table.upsert(latest.withColumn("departs_today", days_ahead().eqNullSafe(0)))
 
-        self.table.merge(latest, combine)
+    @staticmethod
+    def _combine(states: DataFrame) -> DataFrame:
+        return keep_last(states, TRIP_OF_DAY, ["day_counter", "seq"], iter_found=F.min("iter_found"))
 
 
 class FirstRouteMatches:
@@ -54,14 +54,13 @@ class FirstRouteMatches:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", TRIP_SNAPSHOTS, partition_by="poll_date")
+        self.table = UpsertTable(
+            spark, f"{folder}/table", TRIP_SNAPSHOTS, partition_by="poll_date", combine=first_route_match
+        )
 
     def start(self, snapshots: DataFrame, lateness: str | None = None, every: str | None = None) -> StreamingQuery:
         """Follow a stream of snapshots. With a ``lateness``, days further behind than that are closed."""
-        return _follow(snapshots, first_route_match, self._upsert, self.folder, lateness, every)
-
-    def _upsert(self, matches: DataFrame) -> None:
-        self.table.merge(matches, lambda stored, batch: first_route_match(stored.unionByName(batch)))
+        return _follow(snapshots, first_route_match, self.table.upsert, self.folder, lateness, every)
 
 
 def _follow(

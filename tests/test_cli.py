@@ -61,7 +61,7 @@ def test_day_files_can_stand_in_for_the_landed_snapshots(spark, handmade, tmp_pa
 def test_streams_catch_up_and_the_store_can_be_exported(spark, handmade, tmp_path):
     queue, store, manifest, files = (str(tmp_path / name) for name in ("queue", "store", "manifest", "files"))
     main(["stream", "retry-queue", "--landing", handmade, "--output", queue])
-    assert "10-a-b" in values_of(RetryQueue(spark, queue).table.read(), "trip_id")
+    assert "10-a-b" in values_of(RetryQueue(spark, queue).read(), "trip_id")
 
     main(["stream-pictures", "--landing", handmade, "--store", store, "--output", manifest])
     wanted = set(values_of(LiveManifest(spark, manifest).table.read(), "person_id"))
@@ -73,3 +73,23 @@ def test_streams_catch_up_and_the_store_can_be_exported(spark, handmade, tmp_pat
 def test_a_coding_sample_is_written_as_files(spark, handmade, tmp_path):
     main(["coding-sample", "--landing", handmade, "--output", str(tmp_path)])
     assert sorted(path.name for path in (tmp_path / "pictures").iterdir()) == ["d2.jpeg", "p1.jpeg", "r2.jpeg"]
+
+
+def test_single_steps_run_in_a_row_like_the_daily_run(spark, handmade, tmp_path):
+    snapshots, worklist, steps, daily = (str(tmp_path / name) for name in ("snapshots", "worklist", "steps", "daily"))
+    main(["snapshots", "--landing", handmade, "--output", snapshots])
+    main(["refresh-worklist", snapshots, "--output", worklist])
+    main(["enrich", "--landing", handmade, "--snapshots", snapshots, "--output", steps])
+    main(["daily", "--landing", handmade, "--output", daily])
+    outcomes = spark.read.parquet(f"{steps}/outcomes")
+    assert rows_of(outcomes) == rows_of(spark.read.parquet(f"{daily}/outcomes")) != []
+    assert values_of(spark.read.parquet(f"{worklist}/worklist"), "trip_id") == values_of(outcomes, "trip_id")
+
+
+def test_a_real_picture_folder_counts_as_stored(spark, handmade, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "d1.jpeg").touch()
+    options = ["--landing", handmade, "--parsed", f"{handmade}/parsed_trips.parquet", "--store", str(tmp_path / "store")]
+    main(["thumbnails-by-day", *options, "--adopt-folder", str(tmp_path / "files")])
+    wanted = values_of(spark.read.parquet(str(tmp_path / "store" / "manifests")), "person_id")
+    assert "d2" in wanted and "d1" not in wanted

@@ -83,10 +83,20 @@ def test_snapshots_carry_unforeseen_fields_and_only_three_of_the_origin(spark, c
     assert not {"lat_dd", "nom", "waypoints"} & set(row.asDict())
 
 
-def test_a_trip_field_may_not_shadow_a_snapshot_column(spark, cleaned):
-    pages = frame(spark, "search_pages", [page(1, 1, body(trip("1-a-b", destination="Lyon")))])
-    with pytest.raises(SchemaError, match="destination"):
-        trips.build_snapshots(cleaned, pages)
+def test_trip_fields_named_like_snapshot_columns_are_kept_beside_them(spark, cleaned):
+    unforeseen = {"destination": "Lyon", "trip_id": "own", "Link": "other", "start": {"city": "Evry"}, "seq": 9}
+    pages = frame(spark, "search_pages", [page(1, 1, body(trip("1-a-b") | unforeseen))])
+    row = trips.build_snapshots(cleaned, pages).first()
+    assert (row.destination, row.trip_id, row.start_city) == (69, "1-a-b", "Paris")
+    assert [row[f"{name}~1"] for name in ("destination", "trip_id", "Link", "start_city", "seq")] == [
+        "Lyon",
+        "own",
+        "other",
+        "Evry",
+        9,
+    ]
+    usage = trips.field_usage(trips.flatten_page_trips(pages, trips.discover_trip_type(pages)))
+    assert {"destination", "link", "Link", "start_city"} < set(values_of(usage, "field_name"))
 
 
 def test_log_records_keep_their_exact_text(spark):
@@ -127,7 +137,8 @@ def test_kept_and_rejected_rides_add_up_to_the_settled_ones(spark):
         dumped("on-foot", ride=ride("on-foot", vehicle=None)),
         dumped("unrated", rating=["No Ratings"]),
     ]
-    settled = rides.settled_records(rides.unnest_keyed_records(frame(spark, "detail_dumps", [text_file("f", dump)])))
+    files = frame(spark, "detail_dumps", [text_file("f", dump)])
+    settled = rides.typed_records(rides.dump_records(files, last_settled=True))
     kept, rejected = rides.filter_complete_rides(settled)
     flat = rides.flatten_ride(kept, [])
     assert rows_of(flat, "trip_id", "ratings.sender_uuid") == [("retried", ["r1", "r2", "r3"]), ("unrated", [])]

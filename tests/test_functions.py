@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from ridelake.functions import geo, ids, lists, paths, text, times
 from ridelake.functions.json_text import read_json
-from ridelake.schemas import INT, TEXT, record
+from ridelake.schemas import INT, MONEY, TEXT, record
 from tests.rows import NEXT_DAY, NOON, at
 from tests.support import frame
 
@@ -118,7 +118,17 @@ def test_json_must_be_whole_but_may_hold_wrong_types(spark):
         ' {"name": "a"} ': '{"name":"a"}',
         '{"items": [1, {"n": "x"}, {"n": 2}], "name": "a"}': '{"items":[null,{},{"n":2}],"name":"a"}',
         '{"items": 5, "name": "a"}': '{"name":"a"}',
+        '{"name": "x", "items": [5, {"n": 1, "n": 2.0}], "name": "a"}': '{"items":[null,{"n":2}],"name":"a"}',
+        **dict.fromkeys(['{"items":[]},"name":"a"', '{}},"x":{"y":1', '{"other": NaN}', '{"items": [1], "x": NaN}']),
         **dict.fromkeys(['{"name": "a"', "{} {}", "{}}", "[{}]", "5", "null", "{'name': 'a'}", "", None]),
     }
     found = evaluate(spark, lambda value: F.to_json(read_json(value, shape)), "string", list(cases))
     assert found == list(cases.values())
+
+
+def test_a_value_is_read_the_same_whatever_its_neighbours_hold(spark):
+    amounts = {'"12,50"': None, "true": None, '"12.5"': "12.50", "12.5": "12.50", "1e2": "100.00", "1e20": None, "{}": None}
+    texts = [f'[{{"amount": {amount}}}, {neighbour}]' for neighbour in ("{}", "5") for amount in amounts]
+    shape = ArrayType(record(amount=MONEY))
+    found = evaluate(spark, lambda value: read_json(value, shape)[0]["amount"].cast("string"), "string", texts)
+    assert found == [*amounts.values()] * 2

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.functions.json_text import read_json
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.discovery import discover_fields
 from ridelake.operators.keyed import (
@@ -20,7 +21,7 @@ from ridelake.operators.keyed import (
     value_spread,
 )
 from ridelake.operators.nearest import with_nearest
-from ridelake.operators.nested import flatten_struct, select_by_prefix
+from ridelake.operators.nested import field_name, flatten_struct, select_by_prefix
 from ridelake.operators.ordering import number_rows, with_position, with_previous
 from ridelake.schemas import MONEY, SchemaError, record
 from tests.support import frame, physical_plan, rows_of, settings
@@ -118,9 +119,8 @@ def test_the_nearest_point_is_the_first_of_those_that_tie(spark):
 
 
 def flatten_json(spark, texts, declared=None):
-    variants = frame(spark, "text string", [(text,) for text in texts]).select(F.parse_json("text").alias("v"))
-    found = discover_fields(variants, F.col("v"), declared)
-    return flatten_struct(variants.select(F.col("v").try_cast(found).alias("v")), "v")
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return flatten_struct(rows.select(read_json("text", discover_fields(rows, "text", declared)).alias("v")), "v")
 
 
 def test_every_field_found_becomes_a_column(spark):
@@ -138,12 +138,9 @@ def test_every_field_found_becomes_a_column(spark):
     assert filled == [{"a_B.c": 1.5, "a_OBJECT<": [1], "mixed": "5"}, {"mixed_x`y": True}, {}]
 
 
-@pytest.mark.parametrize(
-    "texts", [['{"a_b": 1}', '{"a": {"b": 2}}'], ['{"note": 1}', '{"Note": 2}'], ['{"note": 1, "Note": 2}']]
-)
-def test_fields_that_flatten_to_one_name_are_refused(spark, texts):
+def test_fields_that_flatten_to_one_name_are_refused(spark):
     with pytest.raises(SchemaError, match="one name"):
-        flatten_json(spark, texts)
+        flatten_json(spark, ['{"a_b": 1}', '{"a": {"b": 2}}'])
 
 
 def test_a_stray_type_does_not_hide_the_fields_beside_it(spark):
@@ -157,9 +154,11 @@ def test_thousands_of_field_combinations_are_merged(spark):
     assert flatten_json(spark, texts).dtypes == [(f"f{bit:02}", "bigint") for bit in range(11)]
 
 
-def test_a_case_sensitive_session_keeps_both_spellings(spark):
-    with settings(spark, {"spark.sql.caseSensitive": "true"}):
-        assert rows_of(flatten_json(spark, ['{"note": 1}', '{"Note": 2}']), "note", "Note") == [(1, None), (None, 2)]
+def test_names_that_differ_only_in_case_are_stored_apart_and_can_be_told_again(spark, tmp_path):
+    flat = flatten_json(spark, ['{"note": 1, "Note": 2, "note~1": 3, "list": [{"a": 1, "A": 2}]}', '{"note": 4, "note": 5}'])
+    assert list(map(field_name, flat.columns)) == ["Note", "list", "note", "note~1"]
+    flat.write.parquet(str(tmp_path / "flat"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "flat"))) == [(2, [(2, 1)], 1, 3), (None, None, 5, None)]
 
 
 def test_flattening_takes_a_prefix_and_a_separator(spark):
@@ -167,5 +166,4 @@ def test_flattening_takes_a_prefix_and_a_separator(spark):
     flat = flatten_struct(nested, "stop", prefix="start.", sep=".")
     assert flat.columns == ["id", "start.id", "start.place.city"]
     assert select_by_prefix(flat, ["id"], ["start.p"], {"id": "trip_id"}).columns == ["trip_id", "start.place.city"]
-    with pytest.raises(SchemaError):
-        flatten_struct(nested, "stop")
+    assert flatten_struct(nested, "stop").columns == ["id", "id~1", "place_city"]

@@ -1,19 +1,41 @@
 """The batch jobs: what they write, and that a stopped job ends like an unbroken one."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.plans import daily, dumps, enrich, ledgers, search
-from ridelake.plans.thumbnails import ThumbnailStore, sync_thumbnail_store
+from ridelake.operators.people import distinct_reviewers
+from ridelake.plans import daily, dumps, enrich, ledgers, search, worklists
+from ridelake.plans.thumbnails import ThumbnailStore, sync_day_by_day, sync_thumbnail_store
 from ridelake.queries.details_sql import DAILY_RUN_END_TO_END_SQL, SETTLE_RETRY_ROUNDS_SQL, UPSERT_TRIP_STATUS_SQL
 from ridelake.queries.search_sql import BUILD_SNAPSHOTS_SQL
 from ridelake.queries.snapshots_sql import MERGE_TRIP_MASTER_SQL
 from ridelake.schemas import SchemaError
 from ridelake.sources.scans import scan_parsed_trips, scan_snapshots
 from ridelake.sources.tables import read_table, table_path
-from tests.rows import DAY, JPEG, NEXT_DAY, at, dumped, rating_page, response, sighting, text_file
+from tests.rows import (
+    DAY,
+    JPEG,
+    NEXT_DAY,
+    at,
+    body,
+    download,
+    dumped,
+    page,
+    parsed_ride,
+    person,
+    place,
+    rating,
+    rating_page,
+    response,
+    ride,
+    sighting,
+    text_file,
+    trip,
+    waypoint,
+)
 from tests.support import (
     assert_matches_sql,
     duck,
@@ -40,10 +62,56 @@ def test_snapshots_built_day_by_day_equal_those_built_at_once(spark, handmade, t
 def test_rerunning_a_day_replaces_only_its_worklist(spark, tmp_path):
     tomorrow = sighting(2, 2, poll_date=NEXT_DAY, start_date_time=at("09:00", NEXT_DAY))
     landing = write_landing(tmp_path / "in", trip_snapshots=[sighting(1, 1), tomorrow])
-    assert values_of(enrich.write_worklist(spark, landing, str(tmp_path / "out")), "seq") == [1, 2]
+    assert values_of(worklists.write_worklist(spark, landing, str(tmp_path / "out")), "seq") == [1, 2]
     postponed = sighting(3, 1, run=1, start_date_time=at("09:00", NEXT_DAY))
     land(tmp_path / "in", "trip_snapshots", [postponed, {**tomorrow, "seq": 4}])
-    assert values_of(enrich.write_worklist(spark, landing, str(tmp_path / "out"), [DAY]), "seq") == [2]
+    assert values_of(worklists.write_worklist(spark, landing, str(tmp_path / "out"), [DAY]), "seq") == [2]
+
+
+def test_a_rerun_of_all_days_empties_a_day_and_leaves_each_row_in_sight_once(spark, tmp_path):
+    tomorrow = sighting(2, 2, poll_date=NEXT_DAY, start_date_time=at("09:00", NEXT_DAY))
+    landing, out = write_landing(tmp_path / "in", trip_snapshots=[sighting(1, 1), tomorrow]), str(tmp_path / "out")
+    worklists.write_worklist(spark, landing, out)
+    land(tmp_path / "in", "trip_snapshots", [sighting(3, 1, run=1, start_date_time=at("09:00", NEXT_DAY))])
+    assert values_of(worklists.write_worklist(spark, landing, out), "seq") == [2]
+    assert values_of(spark.read.parquet(out), "seq") == [2]
+
+
+def test_polls_taken_in_singly_or_together_list_the_same_changes(spark, tmp_path):
+    postponed = {"waypoints": [waypoint(day=NEXT_DAY)]}
+    polls = [
+        body(trip("1-a"), trip("2-a")),
+        body(trip("1-a", price={"amount": 9}), trip("2-a", distance_in_meters=1)),
+        body(trip("1-a", **postponed), trip("2-a", **postponed)),
+    ]
+    landing, snapshots = write_landing(tmp_path / "in", places=[place("75", "Paris")]), str(tmp_path / "snapshots")
+    for run, listed in enumerate(polls):
+        land(tmp_path / "in", "search_pages", [page(run, 1, listed, day_counter=run)])
+        search.write_snapshots(spark, landing, snapshots)
+        singly = worklists.refresh_worklist(spark, snapshots, str(tmp_path / "singly"))
+        assert spark.read.schema("num_id long").parquet(str(tmp_path / "singly" / "worklist")).count() == (2, 2, 0)[run]
+    assert rows_of(singly, "day_counter", "num_id", "change", "price_amount") == [
+        (0, 1, "added", 30.5),
+        (0, 2, "added", 30.5),
+        (1, 1, "updated", 9),
+        (2, 1, "removed", 9),
+        (2, 2, "removed", 30.5),
+    ]
+    for _ in range(2):
+        assert rows_of(worklists.refresh_worklist(spark, snapshots, str(tmp_path / "together"))) == rows_of(singly)
+
+
+def test_retry_requests_go_by_yield_and_vanish_once_answered(spark, tmp_path):
+    places = [place("75", "Paris"), place("21", "Dijon", None), place("30", "Nîmes", 43.83, 4.36)]
+    seen = [sighting(1, 1, destination=30), sighting(2, 2, destination=21), sighting(3, 2, destination=30)]
+    landing = write_landing(tmp_path, places=places, trip_snapshots=seen, search_pages=[page(1, 1, "{}", destination=21)])
+    requests = search.write_retry_requests(spark, landing, str(tmp_path / "out"))
+    assert rows_of(requests, "send_order", "destination", "reason", "to_coordinate", "exclusive_trips") == [
+        (1, 30, "unsearched", "43.83,4.36", 1),
+        (2, 21, "failed", None, 0),
+    ]
+    land(tmp_path, "search_pages", [page(2, 1, body(), destination=21), page(3, 1, body(), destination=30)])
+    assert search.write_retry_requests(spark, landing, str(tmp_path / "out"), [DAY]).collect() == []
 
 
 def test_enriching_writes_every_output_and_a_later_pass_adds_its_own(spark, tmp_path):
@@ -83,6 +151,29 @@ def test_a_daily_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, han
     assert files_under(tmp_path) == finished
 
 
+def test_a_second_poll_redoes_the_day_and_synced_people_are_not_wanted_again(spark, tmp_path):
+    landing, out = tmp_path / "in", str(tmp_path / "out")
+    fetched = [response(1, "1-a"), response(2, "2-a", ride=ride("2-a", "d2"))]
+    write_landing(landing, places=[place("75", "Paris")], search_pages=[page(1, 1, body(trip("1-a")))], detail_responses=fetched)
+    store = ThumbnailStore(spark, str(tmp_path / "store"))
+    assert rows_of(daily.run_days(spark, str(landing), out, store=store)) == [(DAY, 1, 1, 1, 2)]
+
+    sync_thumbnail_store(f"{out}/parsed", frame(spark, "asset_responses", [download(1, "d1"), download(2, "p1", 403)]), store)
+    land(landing, "search_pages", [page(2, 1, body(trip("2-a")), day_counter=1)])
+    assert rows_of(daily.run_days(spark, str(landing), out, store=store)) == [(DAY, 2, 2, 2, 1)]
+    assert values_of(scan_parsed_trips(spark, f"{out}/parsed"), "trip_id") == ["1-a", "2-a"]
+
+
+def test_new_fields_of_landed_rides_reach_the_parsed_rides(spark, tmp_path):
+    landing = write_landing(tmp_path, trip_snapshots=[sighting(1, 1)])
+    coloured = F.col("ride").withField("vehicle.color", F.lit("red"))
+    responses = frame(spark, "detail_responses", [response(1, "1-a-b")]).withColumn("ride", coloured)
+    responses.write.mode("append").parquet(table_path(landing, "detail_responses"))
+    enrich.reconcile_and_enrich(spark, landing, str(tmp_path / "out"))
+    parsed = spark.read.parquet(str(tmp_path / "out" / "parsed"), recursiveFileLookup=True)
+    assert rows_of(parsed, "vehicle_make", "vehicle_color") == [("Velmora", "red")]
+
+
 def test_a_day_that_has_not_landed_is_not_filed_as_done(spark, handmade, tmp_path):
     future = [dt.date(2030, 1, 1)]
     assert daily.run_days(spark, handmade, str(tmp_path), future).collect() == []
@@ -108,6 +199,32 @@ def test_parsing_dumps_reports_unreadable_files_and_keeps_drifting_fields(spark,
     assert scan_parsed_trips(spark, str(tmp_path / "parsed")).select("seq").distinct().count() == rides.count()
 
 
+def test_rides_are_numbered_in_the_order_of_their_dumps(spark, tmp_path):
+    paths = [f"dumps/m1458740/{DAY}_trips.txt", *(f"dumps/m803929/{DAY}_trips{n}.txt" for n in ("", "_1", "_2", "_10"))]
+    files = [text_file(path, [dumped("1-a", rating=[[rating("r1", sender_display_name=path)]]) | dumped("2-a")]) for path in paths]
+    rides = dumps.parse_detail_dumps(frame(spark, "detail_dumps", files[::-1]), str(tmp_path))
+    ordered = rides.orderBy("seq").collect()
+    assert [(row.dump_path, row.trip_key) for row in ordered] == [(path, key) for path in paths for key in ("1-a", "2-a")]
+    assert len({row.seq for row in ordered}) == 10
+    newest = distinct_reviewers(scan_parsed_trips(spark, str(tmp_path / "parsed")))
+    assert values_of(newest, "sender_display_name") == paths[-1:]
+
+
+def test_repeated_keys_and_awkward_ride_fields_do_not_cost_a_dump(spark, tmp_path):
+    awkward = ride("1-a", seq=5, Comment="other", Driver=1, a_b=1, a={"b": 2})
+    # The repeated key is made up for the test.
+    content = json.dumps([dumped("1-a", ride=awkward, rating=[[rating("r1")]])]).replace('"stars"', '"stars": 1, "stars"')
+    rides = dumps.parse_detail_dumps(frame(spark, "detail_dumps", [text_file("f", content)]), str(tmp_path))
+    assert rows_of(rides, "seq", "comment", "ratings.stars") == [(0, "No pets", [4])]
+    assert spark.read.parquet(str(tmp_path / "unreadable")).collect() == []
+
+
+def test_quarantined_records_keep_every_field(spark, tmp_path):
+    rejected = dumped("1-a", ride=ride("1-a", vehicle=None, booking_mode="auto"), note="as written")
+    kept = dumps.quarantine_rides(frame(spark, "detail_dumps", [text_file("f", [dumped("2-a"), rejected])]), str(tmp_path))
+    assert list(map(json.loads, values_of(kept, "record_json"))) == [rejected["1-a"]]
+
+
 def test_parsing_dumps_without_a_ride_writes_an_empty_typed_table(spark, tmp_path):
     only_deleted = frame(spark, "detail_dumps", [text_file(f"{DAY}_trips.txt", [dumped("1-a", "Deleted")])])
     assert dumps.parse_detail_dumps(only_deleted, str(tmp_path)).collect() == []
@@ -163,3 +280,28 @@ def test_a_sync_creates_the_store_and_heeds_the_roles(spark, handmade, tmp_path)
     sync_thumbnail_store(*arguments, roles=["passengers"])
     assert values_of(store.pictures.inventory(), "person_id") == ["both", "p1"]
     assert values_of(store.blacklist(), "person_id") == ["both"]
+
+
+@pytest.mark.parametrize("calls", [[None], [[DAY], [NEXT_DAY], None]], ids=["together", "singly"])
+def test_days_synced_in_order_want_only_those_left_pending(spark, tmp_path, calls):
+    people = [person(name) for name in ("early", "late", "refused", "never")]
+    files = (f"parsed/{day}_parsed_trip_results" for day in (DAY, NEXT_DAY))
+    landing = write_landing(tmp_path, parsed_trips=[parsed_ride(n, "1-a", None, passengers=people, file_path=f) for n, f in enumerate(files)])
+    tomorrow = {"fetched_at": at("08:00", NEXT_DAY), "content": b"tomorrow"}
+    answers = [download(1, "early"), download(2, "early", **tomorrow), download(3, "late", **tomorrow), download(4, "refused", 403)]
+    store = ThumbnailStore(spark, str(tmp_path / "store"))
+    arguments = (table_path(landing, "parsed_trips"), frame(spark, "asset_responses", answers), store)
+    with stop_before_publishing("/blacklist/"):
+        sync_day_by_day(*arguments, calls[0])
+    for days in calls:
+        wanted = sync_day_by_day(*arguments, days)
+    assert rows_of(wanted, "sync_date", "person_id", "outcome") == [
+        (DAY, "early", "stored"),
+        (DAY, "late", "pending"),
+        (DAY, "never", "pending"),
+        (DAY, "refused", "blocked"),
+        (NEXT_DAY, "late", "stored"),
+        (NEXT_DAY, "never", "pending"),
+    ]
+    assert rows_of(store.pictures.read("content"), "file_name", "content") == [("early.jpeg", JPEG), ("late.jpeg", b"tomorrow")]
+    assert values_of(store.blacklist(), "person_id") == ["refused"]

@@ -7,11 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridelake.operators import snapshots
+from ridelake.operators.bounded import rows_with_ids
 from ridelake.operators.keyed import drop_copies
 from ridelake.operators.logs import response_log_entries
 from ridelake.operators.ordering import with_position
 from ridelake.operators.places import clean_places
-from ridelake.operators.rides import detail_attempts
+from ridelake.operators.rides import asked_for, detail_attempts, dump_records, parse_final_attempts, with_attempt_counts
 from ridelake.operators.trips import build_snapshots
 from ridelake.queries import market, people, search
 from ridelake.schemas import TRIP
@@ -38,6 +39,11 @@ def as_if_large(spark):
         yield
 
 
+def parses(result):
+    """The steps of the plan that parse JSON. Within a step, only a faulty text is read more than once."""
+    return sum("from_json(" in step for step in physical_plan(result).splitlines())
+
+
 def test_the_worklist_is_one_pre_aggregated_shuffle_over_the_chosen_day(spark, generated):
     one_day = on_days(read_table(spark, generated, "trip_snapshots"), "poll_date", [DAY])
     plan = physical_plan(snapshots.daily_worklist(one_day))
@@ -66,7 +72,27 @@ def test_a_trip_with_a_third_of_all_sightings_is_split_over_tasks(spark):
 
 def test_filters_on_a_body_do_not_parse_it_again(spark, generated):
     entries = response_log_entries(read_table(spark, generated, "search_pages")).where("kind = 'page'")
-    assert physical_plan(entries).count("from_json(") == 1
+    assert parses(entries) == 1
+
+
+def test_a_dump_is_parsed_once_and_settled_without_a_shuffle(spark, generated):
+    settled = dump_records(read_table(spark, generated, "detail_dumps"), last_settled=True)
+    assert parses(settled) == 1
+    assert "Exchange" not in physical_plan(settled)
+
+
+def test_ratings_are_attached_only_after_the_worklist_has_chosen_the_attempts(spark, generated):
+    responses, ratings = (read_table(spark, generated, name) for name in ("detail_responses", "rating_pages"))
+    worklist = with_attempt_counts(snapshots.daily_worklist(read_table(spark, generated, "trip_snapshots")), responses)
+    attempts = detail_attempts(asked_for(responses, worklist), ratings, carry=["is_final"])
+    above_the_join = physical_plan(parse_final_attempts(attempts.where("is_final"))).partition("SortMergeJoin [fetch_id")[0]
+    assert not re.search("Exchange|Join", above_the_join)
+
+
+def test_only_the_bytes_of_wanted_downloads_reach_a_shuffle(spark, generated):
+    chosen = rows_with_ids(read_table(spark, generated, "asset_responses"), spark.range(5, 9).toDF("seq"))
+    assert "hashpartitioning" not in physical_plan(chosen)
+    assert "GreaterThanOrEqual(seq,5)" in physical_plan(chosen)
 
 
 def test_page_bodies_and_ratings_are_not_broadcast_however_small_their_files(spark, generated):

@@ -9,12 +9,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.operators.keyed import keep_last
 from ridelake.operators.rides import detail_attempts
 from ridelake.schemas import TRIP_SNAPSHOTS, SchemaError
 from ridelake.scratch import SHARED_FOLDER_SETTING, scratch_path
 from ridelake.sources import scans, sinks
 from ridelake.sources.pictures import PictureStore, blacklist_add, export_pictures
-from ridelake.sources.stores import SpanLog, VersionedTable
+from ridelake.sources.stores import UpsertTable, VersionedTable
 from ridelake.sources.tables import check_tables
 from tests.rows import (
     DAY,
@@ -31,7 +32,7 @@ from tests.rows import (
     response,
     sighting,
 )
-from tests.support import files_under, frame, rows_of, stop_before_publishing, values_of
+from tests.support import files_under, frame, rows_of, settings, stop_before_publishing, values_of
 
 
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
@@ -54,10 +55,12 @@ def test_tables_with_missing_or_mistyped_fields_are_refused(spark, tmp_path):
 
 def test_the_places_file_is_read_by_its_headings(spark, tmp_path):
     lines = ["Commune;DeptNum;Phone;Nom;LatDD;LonDD", 'Nîmes ;06;1;"Aile; ""B""";43.5;', "Ajaccio;2A;2;;x;8.7"]
+    lines.append('"";3;3;;;')
     (tmp_path / "places.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     assert rows_of(scans.scan_places(spark, str(tmp_path / "places.csv"))) == [
         ("06", None, 'Aile; "B"', "Nîmes ", 43.5, None),
         ("2A", None, None, "Ajaccio", None, 8.7),
+        ("3", None, None, "", None, None),
     ]
 
 
@@ -129,6 +132,9 @@ def test_an_export_replaces_its_own_hour_only(spark, tmp_path):
         ("20231028_09", 0),
         ("20231028_21", 2),
     ]
+    assert values_of(spark.read.csv(str(tmp_path), header=True), "seq") == ["0", "2"]
+    sinks.sink_route_matches(frame(spark, "trip_snapshots", []), str(tmp_path), dt.time(21), [DAY])
+    assert values_of(spark.read.csv(str(tmp_path), header=True), "seq") == ["0"]
 
 
 def test_a_table_keeps_its_rows_when_a_write_fails(spark, tmp_path):
@@ -144,14 +150,21 @@ def test_a_table_keeps_its_rows_when_a_write_fails(spark, tmp_path):
     assert [folder.path for folder in table.superseded_folders()] == [f"{tmp_path}/day={DAY}/version=0"]
 
 
-def test_a_span_log_opens_only_the_folders_near_a_batch(spark, tmp_path):
-    log = SpanLog(spark, str(tmp_path), spark.range(1).schema, keys=["id"])
-    for lowest, highest in ((-2, 1), (10, 12), (1, 3), (1, 3)):
-        log.append(spark.range(lowest, highest + 1), (lowest, highest))
-    assert sorted(values_of(log.read(), "id")) == [-2, -1, 0, 1, 2, 3, 10, 11, 12]
-    nearby = log.read((4, 10))
-    assert values_of(nearby, "id") == [10]
-    assert all("ids=10..12" in file for file in nearby.inputFiles())
+def test_an_upsert_table_writes_only_changes_and_stays_small(spark, tmp_path):
+    def states(*rows):
+        return frame(spark, "day date, key int, n int", list(rows))
+
+    table = UpsertTable(
+        spark, str(tmp_path), states().schema, partition_by="day", combine=lambda rows: keep_last(rows, ["day", "key"], ["n"])
+    )
+    table.upsert(states((NEXT_DAY, 0, 0), *((DAY, key, 0) for key in range(5))))
+    untouched = files_under(tmp_path / f"day={NEXT_DAY}")
+    for n in range(1, 21):
+        table.upsert(states((DAY, n % 2, n)))
+    assert rows_of(table.read([DAY]), "key", "n") == [(0, 20), (1, 19), (2, 0), (3, 0), (4, 0)]
+    assert spark.read.parquet(str(tmp_path / f"day={DAY}" / "change=20")).count() == 1
+    assert len(list((tmp_path / f"day={DAY}").iterdir())) < 10
+    assert files_under(tmp_path / f"day={NEXT_DAY}") == untouched
 
 
 def test_logging_a_run_again_changes_nothing(spark, tmp_path):
@@ -233,10 +246,19 @@ def test_the_newest_download_wins_whenever_it_arrives(spark, tmp_path):
 
 def test_exported_pictures_stay_inside_their_folder_and_can_be_listed(spark, tmp_path):
     folder = tmp_path / "export"
-    names = ("a.jpeg", "up/../../b.jpeg", "c.png")
-    export_pictures(frame(spark, "asset_files", [picture_file(name) for name in names]), str(folder))
-    assert [path.parent for path in tmp_path.rglob("*.*")] == [folder] * 3
+    people = ["a", "é 1", "_u", ".h", "up/../../b", "50%2F", "nul\0", "e", "長" * 200]
+    contents = {**{f"{name}.jpeg": JPEG for name in people}, "e.jpeg": b"", "c.gz": JPEG, "..": JPEG, "": JPEG}
+    export_pictures(frame(spark, "asset_files", [picture_file(*file) for file in contents.items()]), str(folder))
+    assert list(tmp_path.iterdir()) == [folder] and (folder / "é 1.jpeg").exists()
     files = scans.scan_asset_files(spark, str(folder))
-    assert values_of(files, "content") == [JPEG] * 3
+    assert dict(rows_of(files, "file_name", "content")) == contents
     assert isinstance(files.first().modified_at, dt.datetime)
-    assert scans.scan_asset_inventory(spark, str(folder)).count() == 2
+    assert sorted(values_of(scans.scan_asset_inventory(spark, str(folder)), "person_id")) == sorted(people)
+
+
+def test_a_day_file_without_line_breaks_can_be_split_over_tasks(spark, tmp_path):
+    (tmp_path / f"{DAY}_trips_0.csv").write_text("seq,trip_id\n" + "".join(f"{n},{n}-a\n" for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        split = scans.scan_day_snapshots(spark, str(tmp_path), single_line=True)
+        assert split.select(F.spark_partition_id()).distinct().count() > 1
+        assert rows_of(split, "seq", "trip_id") == rows_of(scans.scan_day_snapshots(spark, str(tmp_path)), "seq", "trip_id")

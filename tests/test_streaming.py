@@ -12,15 +12,18 @@ from ridelake.queries import streams
 from ridelake.queries.catalog import all_queries
 from ridelake.sources.pictures import blacklist_add
 from ridelake.sources.tables import stream_table
+from ridelake.streaming.closing import ClosedDays
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
 from ridelake.streaming.pictures import LiveManifest
 from ridelake.streaming.searches import SearchAssembly
 from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots, SnapshotIngest
 from tests.odd_rows import ODD_TABLES
-from tests.rows import DAY, NOON, body, page, parsed_ride, rating_page, response, sighting
+from tests.rows import DAY, NEXT_DAY, NOON, at, body, page, parsed_ride, rating_page, response, sighting
 from tests.support import Stopped, assert_matches_sql, frame, land, rows_of, sql_of, values_of, write_landing
 
 STATIC_TABLES = ("asset_files", "blacklist")
+# Which rows are late for a closed day depends on their order by definition.
+IN_ANY_ORDER = [name for name in all_queries() if name.startswith("stream_") and name != "stream_closed_days"]
 
 
 def feed(spark, job, folder, name, rows, *arguments):
@@ -29,7 +32,7 @@ def feed(spark, job, folder, name, rows, *arguments):
     job.start(stream_table(spark, str(folder), name), *arguments).awaitTermination()
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+@pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_order_copies_and_restarts_do_not_change_the_final_state(spark, tmp_path, name):
     query, chance = all_queries()[name], random.Random(5)
     landing = write_landing(tmp_path / "in", **{table: ODD_TABLES[table] for table in STATIC_TABLES})
@@ -60,7 +63,7 @@ def test_a_settled_trip_leaves_the_queue_for_good(spark, tmp_path):
     job = RetryQueue(spark, str(tmp_path / "job"))
     for fetch_id, code, queued in ((2, 500, ["1-a"]), (3, 200, []), (1, 500, [])):
         feed(spark, job, tmp_path, "detail_responses", [response(fetch_id, "1-a", code)])
-        assert values_of(job.table.read(), "trip_id") == queued
+        assert values_of(job.read(), "trip_id") == queued
 
 
 def test_a_running_stream_takes_in_a_file_that_is_dated_long_ago(spark, tmp_path):
@@ -120,3 +123,39 @@ def test_a_lateness_bounds_which_attempts_count(spark, tmp_path):
     late = [response(2, "2-a", 500), response(3, "3-a", fetched_epoch=NOON - 86_400.0)]
     feed(spark, job, tmp_path, "detail_responses", late, "2 hours")
     assert rows_of(job.table.read()) == [(NOON - 900 * back, 1, 0, 1, 0.5) for back in (3, 2, 1, 0)]
+
+
+@pytest.mark.parametrize("rows_per_batch", [2, 7])
+def test_a_day_closes_at_the_same_row_whatever_the_batches(spark, tmp_path, rows_per_batch):
+    def tomorrow(seq, clock):
+        return sighting(seq, 9, poll_date=NEXT_DAY, api_scrape_time=at(clock, NEXT_DAY))
+
+    day_before = DAY - dt.timedelta(days=1)
+    rows = [sighting(1, 1), tomorrow(2, "01:59"), sighting(3, 1, run=1), tomorrow(4, "02:00"), sighting(5, 1, run=2)]
+    rows += [sighting(1, 1), sighting(6, 2, poll_date=day_before)]
+    for first in range(0, len(rows), rows_per_batch):
+        job = ClosedDays(spark, str(tmp_path / "job"), dt.timedelta(hours=2))
+        feed(spark, job, tmp_path, "trip_snapshots", rows[first : first + rows_per_batch][::-1])
+    assert rows_of(job.worklists(), "poll_date", "seq", "iter_found", "closed_by") == [(DAY, 3, 0, 4)]
+    assert rows_of(job.late.read(), "poll_date", "seq", "closed_by") == [(day_before, 6, 1), (DAY, 5, 4)]
+
+
+def test_a_stop_while_a_day_closes_neither_loses_nor_doubles_rows(spark, tmp_path):
+    job, rows = ClosedDays(spark, str(tmp_path / "job")), [sighting(1, 1), sighting(2, 2, poll_date=NEXT_DAY), sighting(3, 3)]
+    with stop_before_publishing("worklists"):
+        feed(spark, job, tmp_path, "trip_snapshots", rows)
+    feed(spark, job, tmp_path, "trip_snapshots", [])
+    assert (values_of(job.worklists(), "seq"), values_of(job.late.read(), "seq")) == ([1], [3])
+
+
+def test_a_very_late_page_opens_no_bucket_in_between_and_stops_waiting(spark, tmp_path):
+    job, bucket = SearchAssembly(spark, str(tmp_path / "job")), 1 << 20
+    feed(spark, job, tmp_path, "search_pages", [page(1, 2, body()), *(page(n * bucket, 1, body()) for n in range(1, 20))])
+    # Damage that is made up for the test: any read of these files would fail.
+    for file in (tmp_path / "job" / "finished").rglob("*.parquet"):
+        file.write_bytes(b"unreadable")
+    for search_id in range(20 * bucket, 20 * bucket + 3):
+        feed(spark, job, tmp_path, "search_pages", [page(1, 1, body(cursor="a")), page(search_id, 1, body())])
+    assert job.finished.read([0, 20]).count() == 5
+    assert job.waiting.read().collect() == []
+    assert len(job.waiting.superseded_folders()) == 2
