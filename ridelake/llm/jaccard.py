@@ -4,12 +4,13 @@ All n-grams are put in one order, that of their hashes, and the order is cut int
 set thereby falls into one segment per fragment. The overlap of two sets is counted in each fragment separately,
 and these partial overlaps are summed per pair.
 
-Four things keep the number of pairs close to the number of documents without losing a link:
+Five things keep the number of pairs close to the number of documents without losing a link:
 
 * The first fragments are examined alone. Most documents have so many n-grams of their own there that no overlap
   in the other fragments could make up for it.
 * Documents with equal sets form one class, which takes part once.
 * Similar sets must share some of their rarest n-grams, so only those are indexed.
+* Each segment has 64 parity bits, in which two segments cannot differ more than they do in n-grams.
 * Each class is first tried against a single pivot. Classes that this connects need not be compared with each
   other; all the remaining pairs are.
 
@@ -36,6 +37,8 @@ from ridelake.operators.keyed import drop_copies, lookup, union_by_name
 from ridelake.scratch import Materialize, materialize, scratch_tables
 
 _ROW_KEY = ["doc_id", "text_hash"]
+_SIZED = "doc_id long, text_hash long, size long"
+_ENTRY = ["node", "size", "room", "parities", "component"]
 # The first fragments hold this many times the share of a set that a similar set may lack.
 _FIRST_FRAGMENTS_MARGIN = 1.75
 # The index is long enough that similar sets meet in it this many times, which chance meetings rarely do.
@@ -100,22 +103,20 @@ class _Join:
         if n < 1 or fragments < 1 or not 0 < threshold <= 1:
             raise ValueError("n and fragments must be positive, and the threshold above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(10_000)
-        self._step_table = step_table
+        self._fragments, self._step_table = fragments, step_table
         sets = _Sets(n, fragments)
         texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-        self.rows = step_table(texts.mapInArrow(sets.sizes, "doc_id long, text_hash long, size long"))
+        self.rows = step_table(texts.mapInArrow(sets.sizes, _SIZED))
 
         hopeful = texts.join(broadcast_if_small(self._hopeful_ids(texts, sets)), "doc_id", "left_semi")
         self.members = step_table(
-            hopeful.mapInArrow(
-                sets.segments, "doc_id long, text_hash long, size long, digest binary, segments array<array<long>>"
-            )
+            hopeful.mapInArrow(sets.segments, f"{_SIZED}, digest binary, segments array<array<long>>, parities array<long>")
         )
         grams = self.members.agg(F.sum("size")).first()[0] or 0
         self._tasks = max(docs.sparkSession.sparkContext.defaultParallelism, grams // _GRAMS_PER_TASK)
         self.classes = self._save(
             self.members.groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("class_id"), F.first("segments").alias("segments"))
+            .agg(F.min("doc_id").alias("class_id"), *(F.first(name).alias(name) for name in ("segments", "parities")))
             .coalesce(self._tasks)
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -153,7 +154,10 @@ class _Join:
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, counted fragment by fragment, add up to enough."""
-        segments = self.classes.select("node", F.posexplode("segments")).where(F.size("col") > 0).hint("merge")
+        pairs = self._save(pairs)
+        nodes = broadcast_if_small(pairs.select(F.explode(F.array("source", "target")).alias("node")))
+        paired = self.classes.join(nodes, "node", "left_semi")
+        segments = paired.select("node", F.posexplode("segments")).where(F.size("col") > 0).hint("merge")
         partial_overlaps = (
             pairs.join(segments.toDF("source", "fragment", "source_grams"), "source")
             .join(segments.toDF("target", "fragment", "target_grams"), ["target", "fragment"])
@@ -207,15 +211,17 @@ class _Join:
             .withColumn("room", F.least("size", left + _MEETINGS - 1))
             .where(self._suffices(F.col("room"), F.col("size") + F.col("smallest")))
             .where(self._suffices(F.col("room"), F.col("size") + F.col("room")))
-            .select("gram", "node", "size", "room", F.col("node").alias("component"))
+            .join(self.classes.select("node", "parities", F.col("node").alias("component")), "node")
+            .select("gram", *_ENTRY)
         )
 
     def _leaders(self) -> DataFrame:
         """The ``leader`` of every linked ``node``'s component."""
-        links = self.links_among(self._pivot_pairs(self.entries, 0))
+        spanning = self.entries
+        links = self.links_among(self._pivot_pairs(spanning, 0))
         for pass_no in range(1, _PIVOT_PASSES + 1):
             leaders = component_leaders(links)
-            spanning = self.spanning(_with_components(self.entries, leaders))
+            spanning = self.spanning(self._save(_with_components(spanning.select("gram", *_ENTRY), leaders)))
             is_crowded = (spanning.agg(F.avg("outsiders")).first()[0] or 0) > _PAIRS_PER_ENTRY
             if pass_no == _PIVOT_PASSES or not is_crowded:
                 break
@@ -239,11 +245,13 @@ class _Join:
         return best.select("source", "best.*")
 
     def _candidates(self, met: DataFrame) -> DataFrame:
-        """The pairs among meetings of entries ``a`` and ``b`` that met early and often enough."""
+        """The pairs among meetings of entries ``a`` and ``b`` that met early and often enough, and look alike."""
         sizes = F.col("a.size") + F.col("b.size")
         early = self._suffices(F.least("a.room", "b.room"), sizes)
+        differing = F.expr(" + ".join(f"bit_count(a.parities[{n}] ^ b.parities[{n}])" for n in range(self._fragments)))
+        alike = self._suffices(F.shiftright(sizes - differing, 1), sizes)
         return (
-            met.where(early & (F.col("a.component") != F.col("b.component")))
+            met.where(early & (F.col("a.component") != F.col("b.component")) & alike)
             .groupBy(F.col("a.node").alias("source"), F.col("b.node").alias("target"), sizes.alias("sizes"))
             .agg(F.count("*").alias("meetings"))
             .where((F.col("meetings") >= _MEETINGS) | self._suffices(F.col("meetings"), F.col("sizes")))
@@ -251,7 +259,7 @@ class _Join:
 
 
 def _entry() -> Column:
-    return F.struct("node", "size", "room", "component")
+    return F.struct(*_ENTRY)
 
 
 def _with_components(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -282,11 +290,14 @@ class _Sets:
             segment = owners(offsets) * self.fragments + self._fragment(grams)
             lengths = np.bincount(segment, minlength=len(batch) * self.fragments)
             segments = list_array(grams.view(np.int64), offsets_of(lengths))
+            parities, set_offsets = np.zeros(len(lengths), np.uint64), np.arange(len(batch) + 1) * self.fragments
+            np.bitwise_xor.at(parities, segment, 1 << (grams & 63))
             columns = {
                 **{name: batch[name] for name in _ROW_KEY},
                 "size": np.diff(offsets),
                 "digest": [xxhash.xxh3_128_digest(each) for each in np.split(grams, offsets[1:-1])],
-                "segments": list_array(segments, np.arange(len(batch) + 1) * self.fragments),
+                "segments": list_array(segments, set_offsets),
+                "parities": list_array(parities.view(np.int64), set_offsets),
             }
             yield pa.record_batch(columns).filter(columns["size"] > 0)
 
