@@ -3,8 +3,9 @@
 A text has one latent score, the weighted sum of its features. All grades share the weights and differ only in
 their ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``.
 
-Features are a text's words and their first four to nine bytes, which catch inflections, each worth
-``log(1 + count)``. Weights cannot be negative, so padding abuse with harmless text does not lower its grade.
+Features are a text's words and their first four to nine bytes, which catch inflections. Each is worth
+``log(1 + count + count per 100 words)``, so an insult weighs more in a short text. Weights cannot be negative, so
+no amount of harmless padding can outweigh abuse.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ class Features:
         known, width = np.flatnonzero(feature >= 0), max(1, len(self.index))
         row = np.searchsorted(offsets, known, "right") - 1
         cells, counts = np.unique(row * width + feature[known], return_counts=True)
-        return *np.divmod(cells, width), np.log1p(counts)
+        row, feature = np.divmod(cells, width)
+        n_words = np.diff(offsets)[row] / (1 + len(_STEM_BYTES))
+        return row, feature, np.log1p(counts + 100 * counts / n_words)
 
 
 @dataclass(frozen=True)
