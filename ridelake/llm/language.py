@@ -20,6 +20,7 @@ from ridelake.llm.arrays import gram_hashes, list_sums, offsets_of, owners, rang
 from ridelake.llm.summaries import Batches, share
 from ridelake.llm.text import folded_points, folding_table, sliced, slices
 from ridelake.operators.bounded import collect_small
+from ridelake.scratch import scratch_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -98,23 +99,29 @@ def train_language_filters(
                     yield pa.record_batch({"bit": pa.repeat(language, len(grams)), "gram": grams, "count": times})
 
     sample = examples.where(drawn).select(bit.alias("bit"), "text").distinct()
-    frequencies = sample.mapInArrow(count_grams, "bit int, gram long, count long").groupBy("bit", "gram").sum("count")
-    of_language, count = Window.partitionBy("bit"), F.col("sum(count)")
-    members = (
-        frequencies.withColumn("rate", count / F.sum(count).over(of_language))
-        .withColumn("rank", F.row_number().over(of_language.orderBy(count.desc(), "gram")))
-        .where(F.col("rank") <= grams_per_language)
-        .withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
-        .where(F.col("rate") >= _AT_HOME * F.col("top_rate"))
-        .select("bit", "gram")
-        .toArrow()
-    )
+    counted = sample.mapInArrow(count_grams, "bit int, gram long, count long").groupBy("bit", "gram")
+    with scratch_tables(labelled.sparkSession) as step_table:
+        members = _at_home(step_table(counted.agg(F.sum("count").alias("times"))), len(languages), grams_per_language)
     plane_no, place = np.divmod(members["bit"].to_numpy(), 8)
     for probe in _cells(members["gram"].to_numpy().view(np.uint64)):
         np.bitwise_or.at(planes, (plane_no, probe), (1 << place).astype(np.uint8))
     return LanguageFilters(languages, planes, orders, table)
 
 
+def _at_home(frequencies: DataFrame, n_languages: int, limit: int) -> pa.Table:
+    """Each language's ``bit`` with at most ``limit`` of its most frequent n-grams; ties go together."""
+    totals, listed, least = ([0] * n_languages for _ in range(3))
+    for bit, times, grams in sorted(collect_small(frequencies.groupBy("bit", "times").count()), reverse=True):
+        totals[bit] += times * grams
+        listed[bit] += grams
+        if listed[bit] > limit:
+            least[bit] = max(least[bit], times + 1)
+    frequent = frequencies.where(F.col("times") >= F.lit(least)[F.col("bit")])
+    rate = F.col("times") / F.lit(totals)[F.col("bit")]
+    is_at_home = rate >= _AT_HOME * F.max(rate).over(Window.partitionBy("gram"))
+    return frequent.withColumn("is_at_home", is_at_home).where("is_at_home").select("bit", "gram").toArrow()
+
+
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score``, from the whole text and nothing else.
 
