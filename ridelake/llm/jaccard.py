@@ -38,6 +38,7 @@ from ridelake.scratch import Materialize, materialize, scratch_tables
 
 _ROW_KEY = ["doc_id", "text_hash"]
 _SIZED = "doc_id long, text_hash long, size long"
+_SEGMENTED = f"{_SIZED}, digest binary, segments array<array<long>>, parities array<long>"
 _ENTRY = ["node", "size", "room", "parities", "component"]
 # The first fragments hold this many times the share of a set that a similar set may lack.
 _FIRST_FRAGMENTS_MARGIN = 1.75
@@ -109,9 +110,7 @@ class _Join:
         self.rows = step_table(texts.mapInArrow(sets.sizes, _SIZED))
 
         hopeful = texts.join(broadcast_if_small(self._hopeful_ids(texts, sets)), "doc_id", "left_semi")
-        self.members = step_table(
-            hopeful.mapInArrow(sets.segments, f"{_SIZED}, digest binary, segments array<array<long>>, parities array<long>")
-        )
+        self.members = step_table(hopeful.mapInArrow(sets.segments, _SEGMENTED))
         grams = self.members.agg(F.sum("size")).first()[0] or 0
         self._tasks = max(docs.sparkSession.sparkContext.defaultParallelism, grams // _GRAMS_PER_TASK)
         self.classes = self._save(
@@ -194,7 +193,8 @@ class _Join:
         # The counts of rows that share an id cannot be told apart, so such rows always go on.
         is_hopeful = self._suffices(shared, F.max("size") + shared) | (F.count("size") > 1)
         tallied = union_by_name([self.rows.where(F.col("size") > 0), unique]).where(F.col("doc_id").isNotNull())
-        return self._step_table(tallied.groupBy("doc_id").agg(is_hopeful.alias("hopeful")).where("hopeful").drop("hopeful"))
+        judged = tallied.groupBy("doc_id").agg(is_hopeful.alias("is_hopeful"))
+        return self._step_table(judged.where("is_hopeful").select("doc_id"))
 
     def _index(self) -> DataFrame:
         """Each node's rarest shared n-grams. ``room`` bounds the overlap of sets that first meet at the entry."""

@@ -47,7 +47,9 @@ class MixTarget:
             raise ValueError("the budget must be above 0 and at most max_epochs, and the entropy from 0 to 1")
 
 
-def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 16, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 16, seed: int = 0
+) -> DataFrame:
     """One row for each time that a document is taken: its own columns and :data:`MIXTURE_COLUMNS`.
 
     Tokens are the runs between ASCII white space in the whole ``text``. A source never exceeds its budget, and

@@ -157,7 +157,8 @@ def _settle_local_copies(passages: pa.RecordBatch) -> Batches:
     is_later = passages["doc_id"].to_numpy() > earliest[place]
     yield passages.filter(~is_later)
     settled = passages.select(_INTERVAL_COLUMNS).filter(is_later)
-    yield settled.append_column("route", settled["doc_id"]).append_column("passage", pa.nulls(len(settled), pa.string()))
+    no_text = pa.nulls(len(settled), pa.string())
+    yield settled.append_column("route", settled["doc_id"]).append_column("passage", no_text)
 
 
 def _search_shards(batches: Batches, min_words: int) -> Batches:

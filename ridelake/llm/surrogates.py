@@ -24,6 +24,7 @@ _MAX_ATTEMPTS = 64
 _ENTITY = ["kind", "value"]
 _SPAN_FIELDS = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]
 _SPAN = "start: int, end: int, kind: string"
+_DETECTED = f"doc_id long, text string, mentions array<struct<{_SPAN}, value: string>>"
 _RESULT = f"doc_id long, text string, entities array<struct<{_SPAN}>>"
 
 
@@ -43,13 +44,14 @@ def replace_with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("the key must not be empty")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     with scratch_tables(docs.sparkSession) as step_table:
-        detected = rows.mapInArrow(_with_mentions, f"doc_id long, text string, mentions array<struct<{_SPAN}, value: string>>")
+        detected = rows.mapInArrow(_with_mentions, _DETECTED)
         flagged = step_table(detected.withColumn("row_no", F.monotonically_increasing_id()))
         entities_of_row = F.array_distinct(F.transform("mentions", lambda each: each.dropFields("start", "end")))
         uses = flagged.select("row_no", F.inline(entities_of_row))
         assigned = _assign_surrogates(uses.select(*_ENTITY).distinct(), key, step_table)
-        per_row = lookup(uses, assigned, _ENTITY).groupBy("row_no").agg(F.collect_list(F.struct(*assigned.columns)))
-        rewritten = materialize(flagged.join(per_row.toDF("row_no", "assigned"), "row_no").mapInArrow(_rewrite, _RESULT))
+        listed = F.collect_list(F.struct(*assigned.columns)).alias("assigned")
+        per_row = lookup(uses, assigned, _ENTITY).groupBy("row_no").agg(listed)
+        rewritten = materialize(flagged.join(per_row, "row_no").mapInArrow(_rewrite, _RESULT))
     untouched = rows.mapInArrow(_without_mentions, "doc_id long, text string").withColumn("entities", F.array())
     return untouched.union(rewritten).select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 

@@ -93,8 +93,13 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
         for batch in sliced(batches):
             words = folded_words(batch["text"], table.value)
             seeds, seed_offsets = _seeds(hashes := words.hashes(), words.offsets, min_match)
-            described = batch.drop_columns("text").append_column("words", list_array(hashes.view(np.int64), words.offsets))
-            yield described.append_column("seeds", list_array(seeds.view(np.int64), seed_offsets))
+            yield pa.record_batch(
+                {
+                    "item_id": batch["item_id"],
+                    "words": list_array(hashes.view(np.int64), words.offsets),
+                    "seeds": list_array(seeds.view(np.int64), seed_offsets),
+                }
+            )
 
     def find_seeds(batches: Batches) -> Batches:
         for batch in sliced(batches):

@@ -37,6 +37,7 @@ from ridelake.operators.bounded import collect_small
 from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 
+_SHARD = "file string, n_docs long, n_tokens long"
 _MARK = b"SVB1"
 _HEADER = "<4s4I"
 _HEADER_BYTES = struct.calcsize(_HEADER)
@@ -77,15 +78,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "doc_id long, n_tokens long, row_no long, ids_hash long, control binary, data binary",
             )
             .orderBy("doc_id", "ids_hash", "row_no")
-            .mapInArrow(lambda batches: _write_shard(batches, shard_folder), "file string, n_docs long, n_tokens long")
+            .mapInArrow(lambda batches: _write_shard(batches, shard_folder), _SHARD)
         )
         shards = sorted(collect_small(written))
 
     vocabulary = pa.table({"rank": np.arange(id_count), "token_id": by_rank, "count": counts[by_rank]})
     spark.createDataFrame(vocabulary).coalesce(1).write.parquet((root / "vocabulary").path)
     starts = itertools.accumulate((shard["n_tokens"] for shard in shards), initial=0)
-    manifest = [(*shard, start) for shard, start in zip(shards, starts)]
-    spark.createDataFrame(manifest, written.schema.add("start", "long")).coalesce(1).write.parquet((root / "manifest").path)
+    placed = [(*shard, start) for shard, start in zip(shards, starts)]
+    spark.createDataFrame(placed, f"{_SHARD}, start long").coalesce(1).write.parquet((root / "manifest").path)
 
 
 def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:

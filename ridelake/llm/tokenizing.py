@@ -119,4 +119,6 @@ def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
                 {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": bytes_array(ids, offsets)}
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        encode, "doc_id long, n_tokens long, ids binary"
+    )

@@ -47,17 +47,17 @@ def top_k_search(
     query_blocks = max(1, -(-queries.count() // queries_per_block))
     vector_blocks = max(1, -(-vectors.count() // vectors_per_block))
 
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("vec_id", "vector"), F.lit(blocks))
+    def own(blocks: int, name: str) -> Column:
+        return F.pmod(F.hash("vec_id", "vector"), F.lit(blocks)).alias(name)
 
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    def every(blocks: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
 
     def search(block: pa.Table) -> pa.Table:
         return _search_block(block.filter(pc.is_null(block["copies"])), block.filter(pc.is_valid(block["copies"])), k)
 
-    dealt_vectors = vectors.select("*", own(vector_blocks).alias("vector_block"), every(query_blocks).alias("query_block"))
-    dealt_queries = queries.select("*", every(vector_blocks).alias("vector_block"), own(query_blocks).alias("query_block"))
+    dealt_vectors = vectors.select("*", own(vector_blocks, "vector_block"), every(query_blocks, "query_block"))
+    dealt_queries = queries.select("*", every(vector_blocks, "vector_block"), own(query_blocks, "query_block"))
     best = (
         dealt_vectors.unionByName(dealt_queries, allowMissingColumns=True)
         .repartition(vector_blocks * query_blocks, "vector_block", "query_block")
@@ -118,7 +118,8 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
         lists, copies = SortedLists(vectors["vec_id"].to_numpy(), _matrix(vectors, width)), vectors["copies"].to_numpy()
         for query_id, query in zip(queries["vec_id"].to_pylist(), _matrix(queries, width)):
             rows, scores, _ = lists.top(query, k, query_id)
-            found.append(np.repeat([np.full(len(rows), query_id), lists.ids[rows], scores], copies[rows], axis=1)[:, :k])
+            columns = [np.full(len(rows), query_id), lists.ids[rows], scores]
+            found.append(np.repeat(columns, copies[rows], axis=1)[:, :k])
     return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "vec_id", "score"])
 
 

@@ -63,7 +63,15 @@ def edited_corpus(seed):
 @pytest.mark.parametrize("n, threshold, fragments", [(3, 0.9, 8), (5, 0.8, 3)])
 def test_components_equal_brute_force(spark, n, threshold, fragments):
     rows = edited_corpus(n)
-    rows += [*ODD_ROWS, (9010, "ONE"), (9011, "É"), (9012, "é"), (None, rows[0][1]), (9013, rows[1][1]), (9013, rows[2][1])]
+    rows += [
+        *ODD_ROWS,
+        (9010, "ONE"),
+        (9011, "É"),
+        (9012, "é"),
+        (None, rows[0][1]),
+        (9013, rows[1][1]),
+        (9013, rows[2][1]),
+    ]
     found = jaccard_components(documents(spark, rows), n, threshold, fragments)
     assert rows_of(found) == brute_force(rows, n, threshold)
 

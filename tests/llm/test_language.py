@@ -31,7 +31,9 @@ def filters(spark):
 
 def test_held_out_texts_of_more_than_eight_languages_are_told_apart(spark, filters):
     truth = dict(enumerate(LANGUAGES * 10))
-    docs = documents(spark, [(doc_id, text_in(language, 1000 + doc_id, 8).title()) for doc_id, language in truth.items()])
+    docs = documents(
+        spark, [(doc_id, text_in(language, 1000 + doc_id, 8).title()) for doc_id, language in truth.items()]
+    )
     found = identify_languages(docs, filters).collect()
     assert {row.doc_id: row.lang_pred for row in found} == truth
     assert all(0.5 < row.score <= 1 for row in found)

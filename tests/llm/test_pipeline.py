@@ -21,7 +21,8 @@ def prose(seed):
 
 
 def write_tables(folder, rows):
-    for name, shape, content in (("documents", SHAPE, rows), ("benchmark", "item_id long, text string", [(1, prose(-1))])):
+    tables = {"documents": (SHAPE, rows), "benchmark": ("item_id long, text string", [(1, prose(-1))])}
+    for name, (shape, content) in tables.items():
         pq.write_table(arrow_table(StructType.fromDDL(shape), content), folder / f"{name}.parquet")
     return str(folder)
 
@@ -33,7 +34,12 @@ def clean_rows():
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     clean = clean_rows()
     planted = [(200, "12345 !!!"), (201, clean[0][1]), (202, f"{clean[1][1]} tari"), (203, f"{prose(500)} {prose(-1)}")]
-    rows = [*clean, clean[2], *((*row, "xx", None) for row in [*planted, *ODD_ROWS]), (204, "чужой язык", None, "small")]
+    rows = [
+        *clean,
+        clean[2],
+        *((*row, "xx", None) for row in [*planted, *ODD_ROWS]),
+        (204, "чужой язык", None, "small"),
+    ]
     tables, docs, removed = write_tables(tmp_path, []), documents(spark, rows, SHAPE), {}
     for name, stage in corpus_pipeline.STAGES:
         before, after = docs, materialize(stage(spark, docs, tables))
@@ -54,7 +60,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
 def test_a_run_evens_out_the_sources_and_leaves_token_files(spark, tmp_path):
     index = corpus_pipeline.run(spark, write_tables(tmp_path, clean_rows()), str(tmp_path / "tokens"))
     assert (index.where("doc_id % 4 = 0").count(), index.where("doc_id % 4 > 0").count()) == (25, 55)
-    assert rows_of(read_token_files(spark, str(tmp_path / "tokens")), "doc_id", "start") == rows_of(index, "doc_id", "start")
+    stored = read_token_files(spark, str(tmp_path / "tokens"))
+    assert rows_of(stored, "doc_id", "start") == rows_of(index, "doc_id", "start")
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]])

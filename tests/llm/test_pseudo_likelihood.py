@@ -65,7 +65,9 @@ def test_held_out_text_scores_far_above_the_same_words_shuffled(spark):
     model = train_masked_model(docs, NetworkShape(groups=8), mask_rate=1.0)
     words = phrases()
     held_out = documents(spark, [(1, " ".join(words)), (2, " ".join(chance.sample(words, len(words)))), (3, "unseen")])
-    (_, fluent), (_, shuffled), (_, unseen) = rows_of(score_pseudo_likelihood(held_out, model), "doc_id", "pseudo_perplexity")
+    (_, fluent), (_, shuffled), (_, unseen) = rows_of(
+        score_pseudo_likelihood(held_out, model), "doc_id", "pseudo_perplexity"
+    )
     # From one side alone, every second word would be one guess in 25, and the perplexity 5.
     assert fluent < 1.5 and shuffled > 50 and math.isfinite(unseen)
 

@@ -22,7 +22,9 @@ def test_held_out_languages_are_right(spark, generated):
 
 def test_held_out_toxic_documents_are_found(spark, data_dir):
     docs = queries.read_documents(spark, str(data_dir / "sf0.1"))
-    labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet")).select("doc_id", F.col("toxic").alias("grade"))
+    labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet")).select(
+        "doc_id", F.col("toxic").alias("grade")
+    )
     is_held_out = F.xxhash64("doc_id") % 4 == 0
     graded = grade_toxicity(docs, train_severity_model(docs, labels.where(~is_held_out), split_top_grade=3))
     flagged = labels.where(is_held_out).join(graded.select("doc_id", "toxic"), "doc_id")

@@ -17,7 +17,9 @@ from tests.support import in_order, rows_of
 
 @settings(deadline=None)
 @given(
-    st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.integers(0, 4)), min_size=1, max_size=6),
+    st.lists(
+        st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.integers(0, 4)), min_size=1, max_size=6
+    ),
     st.lists(st.integers(0, 9), max_size=20),
     st.integers(0, 5),
 )
@@ -60,7 +62,9 @@ def borrowing_corpus():
         words = []
         for _ in range(chance.randint(1, 4)):
             start = chance.randrange(len(source := chance.choice(texts[:5])) + 1)
-            words += source[start : start + chance.choice([6, 12, 13, 14, 60])] + random_words(chance, chance.randint(0, 9))
+            words += source[start : start + chance.choice([6, 12, 13, 14, 60])] + random_words(
+                chance, chance.randint(0, 9)
+            )
         texts.append(words)
     texts += [random_words(chance, 300, 2) for _ in range(8)] + [["same"] * 200] * 3 + [texts[1]] * 30
     chance.shuffle(texts)

@@ -34,7 +34,12 @@ def textbook_tiles(item, doc, min_match):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.integers(0, 2), max_size=50), st.lists(st.integers(0, 2), max_size=30), st.integers(0, 50), st.integers(1, 5))
+@given(
+    st.lists(st.integers(0, 2), max_size=50),
+    st.lists(st.integers(0, 2), max_size=30),
+    st.integers(0, 50),
+    st.integers(1, 5),
+)
 def test_tiles_equal_the_textbook_ones(item, other, cut, min_match):
     doc = item[cut:] + other + item[: cut // 2]
     hashed = [mix(np.array(words, np.uint64) + 1) for words in (item, doc)]
@@ -65,7 +70,13 @@ def test_the_seed_join_loses_no_match(spark):
 def test_reordered_and_restyled_items_are_found_among_odd_rows(spark):
     item = "Which river flows through the old town? It is the one that rises in the hills. Ask the ferry man."
     reordered = " filler ".join(reversed(re.split(r"[?.] ", item))).upper()
-    rows = [(1, reordered), (2, f"{LONG_TEXT} {item}"), (3, "Which river flows through"), (None, item), *[(4, item)] * 2]
+    rows = [
+        (1, reordered),
+        (2, f"{LONG_TEXT} {item}"),
+        (3, "Which river flows through"),
+        (None, item),
+        *[(4, item)] * 2,
+    ]
     docs = documents(spark, [*rows, *ODD_ROWS])
     benchmark = documents(spark, [(8, item), (7, item), (7, item), (9, None), (10, "one"), (None, "")], ITEMS)
 

@@ -17,7 +17,7 @@ def graded_texts(seed, count):
     """Texts whose grade is that of their insults, which never end the same way twice."""
     chance, rows = random.Random(seed), []
     for doc_id, grade in enumerate(chance.choices([0, *STEMS], [6, 2, 1, 1], k=count)):
-        words = random_words(chance, 40) + [f"{STEMS[grade]}{chance.random():.6f}"[:-1].replace(".", "") for _ in range(2) if grade]
+        words = random_words(chance, 40) + [f"{STEMS[grade]}0{chance.randrange(10**5):05}" for _ in range(2) if grade]
         rows.append((doc_id, " ".join(chance.sample(words, len(words))), grade))
     return rows
 
@@ -30,7 +30,9 @@ def train(spark, rows, **options):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = graded_texts(0, 1200)
-    return train(spark, [*rows, *rows[:9], (None, "x", 5), (2000, None, 5), (2001, "y", None), (2002, "", 0)], max_examples=1000)
+    return train(
+        spark, [*rows, *rows[:9], (None, "x", 5), (2000, None, 5), (2001, "y", None), (2002, "", 0)], max_examples=1000
+    )
 
 
 def test_held_out_texts_get_their_grades(spark, model):
