@@ -47,10 +47,11 @@ def _read_exactly(text: Column, data_type: DataType) -> Column:
     sealed = F.concat(F.lit('{"inner":{"'), seal, F.lit('":'), text, F.lit(',"end'), seal, F.lit('":null}}'))
     parsed = F.from_json(sealed, record(inner=MapType(TEXT, data_type), damaged=TEXT), _STRICT)
 
-    def is_intact(found: Column) -> Column:
-        return found["damaged"].isNull() & (F.map_keys(found["inner"]) == F.array(seal, F.concat(F.lit("end"), seal)))
+    def unseal(found: Column) -> Column:
+        is_sealed = F.map_keys(found["inner"]) == F.array(seal, F.concat(F.lit("end"), seal))
+        return F.when(found["damaged"].isNull() & is_sealed, F.struct(F.map_values(found["inner"])[0].alias("value")))
 
-    return _once(parsed, lambda found: F.when(is_intact(found), F.struct(F.map_values(found["inner"])[0].alias("value"))))
+    return _once(parsed, unseal)
 
 
 def _read_by_level(text: Column, data_type: DataType) -> Column:
@@ -75,8 +76,8 @@ def _read_entries(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, MapType):
         return F.transform_values(value, lambda _, entry: _read_by_level(entry, data_type.valueType))
     numbered = value.cast(by_position(shallow))
-    fields = (_read_entries(numbered[f"_{place}"], each.dataType).alias(each.name) for place, each in enumerate(data_type))
-    return F.when(value.isNotNull(), F.struct(*fields))
+    fields = (_read_entries(numbered[f"_{place}"], field.dataType) for place, field in enumerate(data_type))
+    return F.when(value.isNotNull(), F.struct(*(field.alias(name) for field, name in zip(fields, data_type.names))))
 
 
 def _map_scalars(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:

@@ -79,5 +79,6 @@ def score_deletion_risk(listings: DataFrame, path: str) -> DataFrame:
     """Add ``risk``, the probability of deletion, from the model saved under ``path``."""
     distance, slope, dearness = load_settings(listings.sparkSession, path)
     features = as_vector(_inputs(Scale(*distance), slope, Scale(*dearness)))
-    scored = GeneralizedLinearRegressionModel.load(f"{path}/regression").transform(listings.withColumn("features", features))
+    model = GeneralizedLinearRegressionModel.load(f"{path}/regression")
+    scored = model.transform(listings.withColumn("features", features))
     return scored.select(*listings.columns, F.round("prediction", 6).alias("risk"))

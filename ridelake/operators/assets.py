@@ -153,7 +153,8 @@ def daily_sync_decisions(
     outcome = F.when(filled("seq"), "stored").when(F.col("to_block"), "blocked").otherwise("pending")
     return (
         union_by_name([wanted.drop(*APPEARANCE_ORDER), answers])
-        .withColumns({"seq": F.max("seq").over(so_far), "to_block": F.bool_or("to_block").over(so_far).eqNullSafe(True)})
+        .withColumn("seq", F.max("seq").over(so_far))
+        .withColumn("to_block", F.bool_or("to_block").over(so_far).eqNullSafe(True))
         .where(filled("thumbnail"))
         .withColumn("outcome", outcome)
         .withColumn("before", F.lag("outcome", default="pending").over(so_far))

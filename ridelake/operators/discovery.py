@@ -110,5 +110,6 @@ def _struct_for(seen: _Seen, declared: StructType) -> StructType:
         inner = seen.below[name]
         if (data_type := _type_for(inner, known.get(name))) != record():
             is_mixed = name not in known and data_type == TEXT and "dict" in inner.kinds
-            found.add(name, data_type, metadata={_OBJECTS_NOTE: _struct_for(inner, record()).json()} if is_mixed else None)
+            notes = {_OBJECTS_NOTE: _struct_for(inner, record()).json()} if is_mixed else None
+            found.add(name, data_type, metadata=notes)
     return found

@@ -128,8 +128,8 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
             )
         )
         arrivals = _arrivals(weighted, nodes, steps, step_table)
-        shared = lookup(arrivals, nodes.drop("amount"), ["node"]).groupBy("hops").agg(F.sum(F.col("amount") * F.col("shared")))
-        given_back, count = dict(shared.collect()), max(1, nodes.count())
+        by_hops = lookup(arrivals, nodes.drop("amount"), ["node"]).groupBy("hops")
+        given_back, count = dict(by_hops.agg(F.sum(F.col("amount") * F.col("shared"))).collect()), max(1, nodes.count())
         # The newest floor comes first, so that a floor's place in the list is the hops it has had time for.
         floors = [1 / count]
         for _ in range(steps):

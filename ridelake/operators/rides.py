@@ -80,7 +80,8 @@ def dump_records(dumps: DataFrame, last_settled: bool = False, with_json: bool =
     chosen = F.transform("records", describe)
     if last_settled:
         settled = F.filter(chosen, lambda each: each["status"] != "retry")
-        files, chosen = with_costly_column(files, "by_trip", F.sort_array(settled)), F.filter("by_trip", is_last_of_trip)
+        files = with_costly_column(files, "by_trip", F.sort_array(settled))
+        chosen = F.filter("by_trip", is_last_of_trip)
     return (
         files.select("file_path", "is_unreadable", F.inline_outer(chosen))
         .where(F.col("is_unreadable") | F.col("trip_key").isNotNull())
@@ -164,10 +165,11 @@ def parse_final_attempts(attempts: DataFrame) -> DataFrame:
 
 def with_attempt_counts(worklist: DataFrame, responses: DataFrame) -> DataFrame:
     """Add each worklist trip's number of ``attempts`` and the ``fetch_id`` of its last settled one."""
+    last_settled = F.max(F.when(is_settled(), F.col("fetch_id")))
     tried = (
         classify_detail_status(responses)
         .groupBy(F.col("run_date").alias("poll_date"), "trip_id")
-        .agg(F.count_distinct("fetch_id").alias("attempts"), F.max(F.when(is_settled(), F.col("fetch_id"))).alias("fetch_id"))
+        .agg(F.count_distinct("fetch_id").alias("attempts"), last_settled.alias("fetch_id"))
     )
     return lookup(worklist, tried, ["poll_date", "trip_id"], "left").fillna({"attempts": 0})
 

@@ -37,9 +37,10 @@ def parse_detail_dumps(dumps: DataFrame, output: str, required: Sequence[str] =
 
         typed = typed_records(records.where(~is_unreadable), discover_fields(records, "ride", RIDE))
         complete, _ = filter_complete_rides(typed, required)
-        seq = F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")
-        keyed = complete.join(broadcast_if_small(files), "file_path").select("*", run_date, seq.alias("seq"))
-        rides = flatten_ride(keyed.withColumnRenamed("file_path", "dump_path"), ["run_date", "seq", "dump_path", "trip_key"])
+        seq = (F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")).alias("seq")
+        numbered = complete.join(broadcast_if_small(files), "file_path")
+        keyed = numbered.select("*", run_date, seq, F.col("file_path").alias("dump_path"))
+        rides = flatten_ride(keyed, ["run_date", "seq", "dump_path", "trip_key"])
         days = distinct_values(files.select(run_date), "run_date") or [UNDATED]
         written = sink_parsed_trips(rides, f"{output}/parsed", days)
     return dumps.sparkSession.read.schema(rides.drop("run_date").schema).parquet(*written)

@@ -65,15 +65,15 @@ class RideTable:
 def column_usage(rides: DataFrame) -> DataFrame:
     """Per day and driver, vehicle or seats column in use: the day's rides, those that fill it, and its values."""
     growing = [field for field in rides.schema if field.name.startswith(GROWING_PREFIXES)]
-    cells = (F.struct(F.lit(field_name(field.name)), _as_text(field.name, field.dataType)) for field in growing)
-    values = (
-        rides.select("run_date", F.inline(F.array(*(cell.cast("struct<column_name: string, value: string>") for cell in cells))))
+    names = F.lit([field_name(field.name) for field in growing]).alias("column_name")
+    values = F.array(*(_as_text(field.name, field.dataType) for field in growing)).alias("value")
+    totals = (F.sum(name).alias(name) for name in ("rides", "filled_rides"))
+    return (
+        rides.select("run_date", F.inline(F.arrays_zip(names, values)))
         .groupBy("run_date", "column_name", "value")
         .agg(F.count("*").alias("rides"), F.count("value").alias("filled_rides"))
-    )
-    return (
-        values.groupBy("run_date", "column_name")
-        .agg(*(F.sum(name).alias(name) for name in ("rides", "filled_rides")), F.count("value").alias("distinct_values"))
+        .groupBy("run_date", "column_name")
+        .agg(*totals, F.count("value").alias("distinct_values"))
         .withColumn("in_use", F.max("filled_rides").over(Window.partitionBy("column_name")) > 0)
         .where("in_use")
         .drop("in_use")

@@ -65,4 +65,4 @@ def refresh_worklist(spark: SparkSession, snapshots: str, output: str) -> DataFr
 
 
 def _needed(snapshots: DataFrame, tie_break: Sequence[str]) -> DataFrame:
-    return snapshots.select(*(name for name in dict.fromkeys([*WORKLIST_COLUMNS, *tie_break]) if name in snapshots.columns))
+    return snapshots.select(*(name for name in snapshots.columns if name in (*WORKLIST_COLUMNS, *tie_break)))

@@ -96,7 +96,8 @@ FROM asset_files WHERE ends_with(file_name, '.jpeg')
 SYNC_THUMBNAILS_DAY_BY_DAY_SQL = f"""
 WITH {RESULT_RIDES}, {APPEARANCES}, {KNOWN_PEOPLE},
 shown AS (
-    SELECT DISTINCT try_cast(regexp_extract(file_path, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS sync_date, person_id
+    SELECT DISTINCT try_cast(regexp_extract(file_path, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) AS sync_date,
+           person_id
     FROM appearances WHERE sync_date IS NOT NULL AND thumbnail IS NOT NULL AND NOT {IS_STORED} AND NOT {IS_BLOCKED}
 ),
 answered AS (

@@ -93,5 +93,7 @@ closed AS (SELECT DISTINCT * FROM trip_snapshots JOIN closings USING (poll_date)
 snapshots AS (SELECT * FROM closed WHERE seq <= closed_by), {LATEST}
 SELECT poll_date, seq, kind, closed_by, num_id, trip_id, day_counter, iter_found, dept_num, destination,
        start_date_time, price_amount
-FROM (SELECT *, 'worklist' AS kind FROM worklist UNION ALL BY NAME SELECT *, 'late' AS kind FROM closed WHERE seq > closed_by)
+FROM (SELECT *, 'worklist' AS kind FROM worklist
+      UNION ALL BY NAME
+      SELECT *, 'late' AS kind FROM closed WHERE seq > closed_by)
 """

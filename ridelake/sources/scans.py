@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelake.functions.paths import DATE_PATTERN
-from ridelake.functions.times import local_time
 from ridelake.operators.assets import asset_inventory
 from ridelake.operators.logs import split_logs
 from ridelake.operators.people import result_files_only, with_file_keys

@@ -17,9 +17,12 @@ def test_every_file_is_imported_once_and_a_stopped_import_changes_nothing(spark,
             (tmp_path / "archive" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "archive" / name).write_bytes(content)
 
-    add({"places.csv": b'DeptNum;Commune\n"06";"Nice"\n"2A";""\n', "logs/m1/a é.txt": "é{".encode(), "logs/_empty": b""})
+    add(
+        {"places.csv": b'DeptNum;Commune\n"06";"Nice"\n"2A";""\n', "logs/m1/a é.txt": "é{".encode(), "logs/_empty": b""}
+    )
     add({"dumps/.hidden/d.txt": b"[]", "pictures/p1.jpeg": JPEG})
-    sources, landing = [str(tmp_path / "archive" / name) for name in ("places.csv", "logs", "dumps", "pictures")], str(tmp_path)
+    sources = [str(tmp_path / "archive" / name) for name in ("places.csv", "logs", "dumps", "pictures")]
+    landing = str(tmp_path)
     import_archive(spark, *sources, landing)
 
     add({"pictures/p2.jpeg": JPEG})
@@ -48,14 +51,23 @@ def landed(spark, path, rows, **vehicle_fields):
 def test_the_ride_table_gains_columns_without_rewriting_earlier_days(spark, tmp_path):
     table = RideTable(spark, str(tmp_path / "rides"))
     assert column_usage(table.read()).collect() == []
-    first = [response(1, "1-a"), response(1, "1-a"), response(2, "1-a"), response(3, "2-a", ride=ride("2-a", seats=None))]
+    first = [
+        response(1, "1-a"),
+        response(1, "1-a"),
+        response(2, "1-a"),
+        response(3, "2-a", ride=ride("2-a", seats=None)),
+    ]
     table.append(landed(spark, tmp_path / "first", first, doors=4))
     before = files_under(tmp_path / "rides")
     table.append(landed(spark, tmp_path / "second", [response(4, "3-a", run_date=NEXT_DAY)], doors="two", color=""))
     table.append(str(tmp_path / "first"))
 
     assert before.items() < files_under(tmp_path / "rides").items()
-    assert rows_of(table.read(), "fetch_id", "vehicle_doors", "vehicle_color") == [(1, "4", None), (2, "4", None), (4, "two", "")]
+    assert rows_of(table.read(), "fetch_id", "vehicle_doors", "vehicle_color") == [
+        (1, "4", None),
+        (2, "4", None),
+        (4, "two", ""),
+    ]
     assert rows_of(column_usage(table.read()).where("column_name IN ('vehicle_color', 'seats_free')")) == [
         (DAY, "seats_free", 2, 2, 1),
         (DAY, "vehicle_color", 2, 0, 0),

@@ -89,7 +89,14 @@ def test_single_steps_run_in_a_row_like_the_daily_run(spark, handmade, tmp_path)
 def test_a_real_picture_folder_counts_as_stored(spark, handmade, tmp_path):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "d1.jpeg").touch()
-    options = ["--landing", handmade, "--parsed", f"{handmade}/parsed_trips.parquet", "--store", str(tmp_path / "store")]
+    options = [
+        "--landing",
+        handmade,
+        "--parsed",
+        f"{handmade}/parsed_trips.parquet",
+        "--store",
+        str(tmp_path / "store"),
+    ]
     main(["thumbnails-by-day", *options, "--adopt-folder", str(tmp_path / "files")])
     wanted = values_of(spark.read.parquet(str(tmp_path / "store" / "manifests")), "person_id")
     assert "d2" in wanted and "d1" not in wanted

@@ -127,7 +127,15 @@ def test_json_must_be_whole_but_may_hold_wrong_types(spark):
 
 
 def test_a_value_is_read_the_same_whatever_its_neighbours_hold(spark):
-    amounts = {'"12,50"': None, "true": None, '"12.5"': "12.50", "12.5": "12.50", "1e2": "100.00", "1e20": None, "{}": None}
+    amounts = {
+        '"12,50"': None,
+        "true": None,
+        '"12.5"': "12.50",
+        "12.5": "12.50",
+        "1e2": "100.00",
+        "1e20": None,
+        "{}": None,
+    }
     texts = [f'[{{"amount": {amount}}}, {neighbour}]' for neighbour in ("{}", "5") for amount in amounts]
     shape = ArrayType(record(amount=MONEY))
     found = evaluate(spark, lambda value: read_json(value, shape)[0]["amount"].cast("string"), "string", texts)

@@ -155,7 +155,9 @@ def test_thousands_of_field_combinations_are_merged(spark):
 
 
 def test_names_that_differ_only_in_case_are_stored_apart_and_can_be_told_again(spark, tmp_path):
-    flat = flatten_json(spark, ['{"note": 1, "Note": 2, "note~1": 3, "list": [{"a": 1, "A": 2}]}', '{"note": 4, "note": 5}'])
+    flat = flatten_json(
+        spark, ['{"note": 1, "Note": 2, "note~1": 3, "list": [{"a": 1, "A": 2}]}', '{"note": 4, "note": 5}']
+    )
     assert list(map(field_name, flat.columns)) == ["Note", "list", "note", "note~1"]
     flat.write.parquet(str(tmp_path / "flat"))
     assert rows_of(spark.read.parquet(str(tmp_path / "flat"))) == [(2, [(2, 1)], 1, 3), (None, None, 5, None)]

@@ -104,7 +104,9 @@ def test_polls_taken_in_singly_or_together_list_the_same_changes(spark, tmp_path
 def test_retry_requests_go_by_yield_and_vanish_once_answered(spark, tmp_path):
     places = [place("75", "Paris"), place("21", "Dijon", None), place("30", "Nîmes", 43.83, 4.36)]
     seen = [sighting(1, 1, destination=30), sighting(2, 2, destination=21), sighting(3, 2, destination=30)]
-    landing = write_landing(tmp_path, places=places, trip_snapshots=seen, search_pages=[page(1, 1, "{}", destination=21)])
+    landing = write_landing(
+        tmp_path, places=places, trip_snapshots=seen, search_pages=[page(1, 1, "{}", destination=21)]
+    )
     requests = search.write_retry_requests(spark, landing, str(tmp_path / "out"))
     assert rows_of(requests, "send_order", "destination", "reason", "to_coordinate", "exclusive_trips") == [
         (1, 30, "unsearched", "43.83,4.36", 1),
@@ -154,11 +156,15 @@ def test_a_daily_run_stopped_in_every_stage_ends_like_an_unbroken_one(spark, han
 def test_a_second_poll_redoes_the_day_and_synced_people_are_not_wanted_again(spark, tmp_path):
     landing, out = tmp_path / "in", str(tmp_path / "out")
     fetched = [response(1, "1-a"), response(2, "2-a", ride=ride("2-a", "d2"))]
-    write_landing(landing, places=[place("75", "Paris")], search_pages=[page(1, 1, body(trip("1-a")))], detail_responses=fetched)
+    write_landing(
+        landing, places=[place("75", "Paris")], search_pages=[page(1, 1, body(trip("1-a")))], detail_responses=fetched
+    )
     store = ThumbnailStore(spark, str(tmp_path / "store"))
     assert rows_of(daily.run_days(spark, str(landing), out, store=store)) == [(DAY, 1, 1, 1, 2)]
 
-    sync_thumbnail_store(f"{out}/parsed", frame(spark, "asset_responses", [download(1, "d1"), download(2, "p1", 403)]), store)
+    sync_thumbnail_store(
+        f"{out}/parsed", frame(spark, "asset_responses", [download(1, "d1"), download(2, "p1", 403)]), store
+    )
     land(landing, "search_pages", [page(2, 1, body(trip("2-a")), day_counter=1)])
     assert rows_of(daily.run_days(spark, str(landing), out, store=store)) == [(DAY, 2, 2, 2, 1)]
     assert values_of(scan_parsed_trips(spark, f"{out}/parsed"), "trip_id") == ["1-a", "2-a"]
@@ -201,10 +207,13 @@ def test_parsing_dumps_reports_unreadable_files_and_keeps_drifting_fields(spark,
 
 def test_rides_are_numbered_in_the_order_of_their_dumps(spark, tmp_path):
     paths = [f"dumps/m1458740/{DAY}_trips.txt", *(f"dumps/m803929/{DAY}_trips{n}.txt" for n in ("", "_1", "_2", "_10"))]
-    files = [text_file(path, [dumped("1-a", rating=[[rating("r1", sender_display_name=path)]]) | dumped("2-a")]) for path in paths]
+    rated = {path: dumped("1-a", rating=[[rating("r1", sender_display_name=path)]]) for path in paths}
+    files = [text_file(path, [rated[path] | dumped("2-a")]) for path in paths]
     rides = dumps.parse_detail_dumps(frame(spark, "detail_dumps", files[::-1]), str(tmp_path))
     ordered = rides.orderBy("seq").collect()
-    assert [(row.dump_path, row.trip_key) for row in ordered] == [(path, key) for path in paths for key in ("1-a", "2-a")]
+    assert [(row.dump_path, row.trip_key) for row in ordered] == [
+        (path, key) for path in paths for key in ("1-a", "2-a")
+    ]
     assert len({row.seq for row in ordered}) == 10
     newest = distinct_reviewers(scan_parsed_trips(spark, str(tmp_path / "parsed")))
     assert values_of(newest, "sender_display_name") == paths[-1:]
@@ -213,7 +222,9 @@ def test_rides_are_numbered_in_the_order_of_their_dumps(spark, tmp_path):
 def test_repeated_keys_and_awkward_ride_fields_do_not_cost_a_dump(spark, tmp_path):
     awkward = ride("1-a", seq=5, Comment="other", Driver=1, a_b=1, a={"b": 2})
     # The repeated key is made up for the test.
-    content = json.dumps([dumped("1-a", ride=awkward, rating=[[rating("r1")]])]).replace('"stars"', '"stars": 1, "stars"')
+    content = json.dumps([dumped("1-a", ride=awkward, rating=[[rating("r1")]])]).replace(
+        '"stars"', '"stars": 1, "stars"'
+    )
     rides = dumps.parse_detail_dumps(frame(spark, "detail_dumps", [text_file("f", content)]), str(tmp_path))
     assert rows_of(rides, "seq", "comment", "ratings.stars") == [(0, "No pets", [4])]
     assert spark.read.parquet(str(tmp_path / "unreadable")).collect() == []
@@ -221,7 +232,9 @@ def test_repeated_keys_and_awkward_ride_fields_do_not_cost_a_dump(spark, tmp_pat
 
 def test_quarantined_records_keep_every_field(spark, tmp_path):
     rejected = dumped("1-a", ride=ride("1-a", vehicle=None, booking_mode="auto"), note="as written")
-    kept = dumps.quarantine_rides(frame(spark, "detail_dumps", [text_file("f", [dumped("2-a"), rejected])]), str(tmp_path))
+    kept = dumps.quarantine_rides(
+        frame(spark, "detail_dumps", [text_file("f", [dumped("2-a"), rejected])]), str(tmp_path)
+    )
     assert list(map(json.loads, values_of(kept, "record_json"))) == [rejected["1-a"]]
 
 
@@ -286,9 +299,17 @@ def test_a_sync_creates_the_store_and_heeds_the_roles(spark, handmade, tmp_path)
 def test_days_synced_in_order_want_only_those_left_pending(spark, tmp_path, calls):
     people = [person(name) for name in ("early", "late", "refused", "never")]
     files = (f"parsed/{day}_parsed_trip_results" for day in (DAY, NEXT_DAY))
-    landing = write_landing(tmp_path, parsed_trips=[parsed_ride(n, "1-a", None, passengers=people, file_path=f) for n, f in enumerate(files)])
+    landing = write_landing(
+        tmp_path,
+        parsed_trips=[parsed_ride(n, "1-a", None, passengers=people, file_path=f) for n, f in enumerate(files)],
+    )
     tomorrow = {"fetched_at": at("08:00", NEXT_DAY), "content": b"tomorrow"}
-    answers = [download(1, "early"), download(2, "early", **tomorrow), download(3, "late", **tomorrow), download(4, "refused", 403)]
+    answers = [
+        download(1, "early"),
+        download(2, "early", **tomorrow),
+        download(3, "late", **tomorrow),
+        download(4, "refused", 403),
+    ]
     store = ThumbnailStore(spark, str(tmp_path / "store"))
     arguments = (table_path(landing, "parsed_trips"), frame(spark, "asset_responses", answers), store)
     with stop_before_publishing("/blacklist/"):
@@ -303,5 +324,8 @@ def test_days_synced_in_order_want_only_those_left_pending(spark, tmp_path, call
         (NEXT_DAY, "late", "stored"),
         (NEXT_DAY, "never", "pending"),
     ]
-    assert rows_of(store.pictures.read("content"), "file_name", "content") == [("early.jpeg", JPEG), ("late.jpeg", b"tomorrow")]
+    assert rows_of(store.pictures.read("content"), "file_name", "content") == [
+        ("early.jpeg", JPEG),
+        ("late.jpeg", b"tomorrow"),
+    ]
     assert values_of(store.blacklist(), "person_id") == ["refused"]

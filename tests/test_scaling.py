@@ -85,7 +85,8 @@ def test_ratings_are_attached_only_after_the_worklist_has_chosen_the_attempts(sp
     responses, ratings = (read_table(spark, generated, name) for name in ("detail_responses", "rating_pages"))
     worklist = with_attempt_counts(snapshots.daily_worklist(read_table(spark, generated, "trip_snapshots")), responses)
     attempts = detail_attempts(asked_for(responses, worklist), ratings, carry=["is_final"])
-    above_the_join = physical_plan(parse_final_attempts(attempts.where("is_final"))).partition("SortMergeJoin [fetch_id")[0]
+    plan = physical_plan(parse_final_attempts(attempts.where("is_final")))
+    above_the_join = plan.partition("SortMergeJoin [fetch_id")[0]
     assert not re.search("Exchange|Join", above_the_join)
 
 

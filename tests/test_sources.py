@@ -154,9 +154,10 @@ def test_an_upsert_table_writes_only_changes_and_stays_small(spark, tmp_path):
     def states(*rows):
         return frame(spark, "day date, key int, n int", list(rows))
 
-    table = UpsertTable(
-        spark, str(tmp_path), states().schema, partition_by="day", combine=lambda rows: keep_last(rows, ["day", "key"], ["n"])
-    )
+    def newest(rows):
+        return keep_last(rows, ["day", "key"], ["n"])
+
+    table = UpsertTable(spark, str(tmp_path), states().schema, partition_by="day", combine=newest)
     table.upsert(states((NEXT_DAY, 0, 0), *((DAY, key, 0) for key in range(5))))
     untouched = files_under(tmp_path / f"day={NEXT_DAY}")
     for n in range(1, 21):
@@ -261,4 +262,4 @@ def test_a_day_file_without_line_breaks_can_be_split_over_tasks(spark, tmp_path)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
         split = scans.scan_day_snapshots(spark, str(tmp_path), single_line=True)
         assert split.select(F.spark_partition_id()).distinct().count() > 1
-        assert rows_of(split, "seq", "trip_id") == rows_of(scans.scan_day_snapshots(spark, str(tmp_path)), "seq", "trip_id")
+        assert rows_of(split) == rows_of(scans.scan_day_snapshots(spark, str(tmp_path)))

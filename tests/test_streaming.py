@@ -141,7 +141,8 @@ def test_a_day_closes_at_the_same_row_whatever_the_batches(spark, tmp_path, rows
 
 
 def test_a_stop_while_a_day_closes_neither_loses_nor_doubles_rows(spark, tmp_path):
-    job, rows = ClosedDays(spark, str(tmp_path / "job")), [sighting(1, 1), sighting(2, 2, poll_date=NEXT_DAY), sighting(3, 3)]
+    job = ClosedDays(spark, str(tmp_path / "job"))
+    rows = [sighting(1, 1), sighting(2, 2, poll_date=NEXT_DAY), sighting(3, 3)]
     with stop_before_publishing("worklists"):
         feed(spark, job, tmp_path, "trip_snapshots", rows)
     feed(spark, job, tmp_path, "trip_snapshots", [])
@@ -150,7 +151,9 @@ def test_a_stop_while_a_day_closes_neither_loses_nor_doubles_rows(spark, tmp_pat
 
 def test_a_very_late_page_opens_no_bucket_in_between_and_stops_waiting(spark, tmp_path):
     job, bucket = SearchAssembly(spark, str(tmp_path / "job")), 1 << 20
-    feed(spark, job, tmp_path, "search_pages", [page(1, 2, body()), *(page(n * bucket, 1, body()) for n in range(1, 20))])
+    feed(
+        spark, job, tmp_path, "search_pages", [page(1, 2, body()), *(page(n * bucket, 1, body()) for n in range(1, 20))]
+    )
     # Damage that is made up for the test: any read of these files would fail.
     for file in (tmp_path / "job" / "finished").rglob("*.parquet"):
         file.write_bytes(b"unreadable")

@@ -94,7 +94,9 @@ TABLES = {
 
 # For each query, the columns to look at and all its rows.
 EXPECTED = {
-    "flatten_legacy_trips": ("seq url car_comfort car_maker distance", [(1, "u", "3", None, 465), (2, None, "", "", None)]),
+    "flatten_legacy_trips": (
+        "seq url car_comfort car_maker distance", [(1, "u", "3", None, 465), (2, None, "", "", None)]
+    ),
     "route_thumbnail_responses": (
         "seq action file_name size_bytes",
         [
@@ -138,7 +140,13 @@ EXPECTED = {
     "search_lead_times": ("lead_hours sightings first_sightings", [(12, 3, 2), (9, 2, 1), (6, 1, 0), (2, 1, 1)]),
     "relabel_trip_variants": (
         "trip_id sightings label",
-        [("10-a-b", 3, "main"), ("9-a-b", 1, "main"), ("9-a-c", 1, "approximate"), ("3-a-b", 1, "main"), ("4-a-b", 1, "main")],
+        [
+            ("10-a-b", 3, "main"),
+            ("9-a-b", 1, "main"),
+            ("9-a-c", 1, "approximate"),
+            ("3-a-b", 1, "main"),
+            ("4-a-b", 1, "main"),
+        ],
     ),
     "passenger_order_check": ("seq old_count new_count verdict", [(2, 1, 2, "appended")]),
     "price_change_after_booking": (
