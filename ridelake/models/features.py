@@ -18,7 +18,7 @@ TYPICAL_EUR_PER_KM = 0.06
 
 
 class Scale(NamedTuple):
-    """Where most training values of an input lie. Values beyond Tukey's fences count as lying on them."""
+    """Where most training values of an input lie. Values beyond Tukey's outer fences count as lying on them."""
 
     lowest: float
     usual: float
@@ -34,7 +34,7 @@ def learn_scales(training: DataFrame, *logarithms: Column) -> list[Scale]:
     """The scale of each input. Rounded logarithms take few values, so exact quartiles stay cheap at any size."""
     found = training.agg(*(F.percentile(F.rint(value * 100) / 100, [0.25, 0.5, 0.75]) for value in logarithms)).first()
     quartiles = (each or (0.0, 0.0, 0.0) for each in found)
-    return [Scale(low - 1.5 * (high - low), middle, high + 1.5 * (high - low)) for low, middle, high in quartiles]
+    return [Scale(low - 3 * (high - low), middle, high + 3 * (high - low)) for low, middle, high in quartiles]
 
 
 def save_settings(spark: SparkSession, path: str, *settings: object) -> None:

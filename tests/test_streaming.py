@@ -19,7 +19,17 @@ from ridelake.streaming.searches import SearchAssembly
 from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots, SnapshotIngest
 from tests.odd_rows import ODD_TABLES
 from tests.rows import DAY, NEXT_DAY, NOON, at, body, page, parsed_ride, rating_page, response, sighting
-from tests.support import Stopped, assert_matches_sql, frame, land, rows_of, sql_of, values_of, write_landing
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    frame,
+    land,
+    rows_of,
+    sql_of,
+    stop_before_publishing,
+    values_of,
+    write_landing,
+)
 
 STATIC_TABLES = ("asset_files", "blacklist")
 # Which rows are late for a closed day depends on their order by definition.
