@@ -33,7 +33,6 @@ from ridelake.llm.arrays import bytes_array, flat_bytes, list_array, list_sums,
 from ridelake.llm.summaries import Batches, sum_arrays
 from ridelake.llm.text import sliced
 from ridelake.llm.tokenizing import Encoder, tokenize
-from ridelake.operators.bounded import collect_small
 from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 
@@ -80,7 +79,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             .orderBy("doc_id", "ids_hash", "row_no")
             .mapInArrow(lambda batches: _write_shard(batches, shard_folder), _SHARD)
         )
-        shards = sorted(collect_small(written))
+        # Each task reports one row.
+        shards = sorted(written.collect())
 
     vocabulary = pa.table({"rank": np.arange(id_count), "token_id": by_rank, "count": counts[by_rank]})
     spark.createDataFrame(vocabulary).coalesce(1).write.parquet((root / "vocabulary").path)
