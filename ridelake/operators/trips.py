@@ -88,7 +88,7 @@ def snapshots_of_decoded(cleaned: DataFrame, decoded: DataFrame) -> DataFrame:
 def finalize_snapshot(trips: DataFrame) -> DataFrame:
     """Replace the struct ``trip`` by its ids and its flat fields."""
     stops = split_waypoints(flatten_struct(trips.select("trip"), "trip").select("waypoints"))
-    flat = flatten_struct(trips, "trip", reserved=["trip_id", "num_id", "seq", *SHORT_NAMES, *stops.columns])
+    flat = flatten_struct(trips, "trip", reserved=["trip_id", "num_id", "seq", "_stop", *SHORT_NAMES, *stops.columns])
     keyed = flat.withColumn("trip_id", trip_id_from_link("link")).withColumn("num_id", num_id_first_digits("trip_id"))
     return split_waypoints(keyed)
 

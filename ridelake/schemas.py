@@ -180,9 +180,9 @@ def widened(declared: T.DataType, found: T.DataType) -> T.DataType:
         return T.ArrayType(widened(declared.elementType, found.elementType))
     if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
         return declared
-    further = {field.name: field.dataType for field in found}
-    known = {field.name: widened(field.dataType, further.pop(field.name, field.dataType)) for field in declared}
-    return record(**known, **further)
+    further = {field.name: field for field in found}
+    known = {field.name: widened(field.dataType, further.pop(field.name, field).dataType) for field in declared}
+    return T.StructType([*record(**known), *further.values()])
 
 
 def _faults(found: T.DataType, declared: T.DataType, path: tuple[str, ...]) -> Iterator[str]:
