@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import itertools
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,8 +18,8 @@ from ridelake.llm.arrays import bytes_array, flat_bytes, offsets_of
 from ridelake.llm.summaries import Batches, share
 from ridelake.llm.text import sliced
 
-_REMEMBERED_PIECES = 1_200_000
-_REMEMBERED_BYTES = 32
+_MEMO_BYTES = 32 << 20
+_MEMO_SLOTS = 1 << 22
 _PIECES_PER_CALL = 2048
 _SLICE_BYTES = 2 << 20
 
@@ -44,6 +46,26 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cuts.view(bool)
 
 
+class _Memo:
+    """The ids of the pieces seen first, in flat arrays of bounded size. A slot points at the piece hashed to it."""
+
+    def __init__(self) -> None:
+        self.slots = np.zeros(_MEMO_SLOTS, np.int32)
+        self.pieces = self.ids = pa.array([b""])
+
+    def ids_of(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        slot = np.fromiter(map(hash, pieces.to_numpy(zero_copy_only=False)), np.int64) % _MEMO_SLOTS
+        entry = self.slots[slot]
+        is_new = np.asarray(pc.not_equal(self.pieces.take(entry), pieces))
+        ids = pc.replace_with_mask(self.ids.take(entry), is_new, encode(pieces.filter(is_new)))
+        if self.pieces.nbytes + self.ids.nbytes < _MEMO_BYTES:
+            kept = np.flatnonzero(entry == 0)
+            self.slots[slot[kept]] = len(self.pieces) + np.arange(len(kept))
+            self.pieces = pa.concat_arrays([self.pieces, pieces.take(kept)])
+            self.ids = pa.concat_arrays([self.ids, ids.take(kept)])
+        return ids
+
+
 class Encoder:
     """A tokenizer that encodes each distinct piece of text once, and gives the same ids as the plain one.
 
@@ -57,40 +79,31 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         self.may_cut = self._tokens_end_at_cuts(json.loads(self.definition))
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        self._memo: _Memo | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets."""
+        if self._tokenizer is None:
+            self._tokenizer, self._memo = Tokenizer.from_str(self.definition), _Memo()
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
         data, text_offsets = flat_bytes(texts.fill_null(""))
         cuts = _cuts(data) if self.may_cut else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
         piece_offsets = np.flatnonzero(cuts)
         pieces = bytes_array(data, piece_offsets).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(encoded, pa.binary()).take(pieces.indices), self.dtype)
+        encoded = self._memo.ids_of(pieces.dictionary, self._tokenize)
+        ids, id_offsets = flat_bytes(encoded.take(pieces.indices), self.dtype)
         offsets = id_offsets[np.searchsorted(piece_offsets, text_offsets)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            places = new[first : first + _PIECES_PER_CALL]
-            for place, ids in zip(places, self._tokenize([pieces[place].decode() for place in places])):
-                encoded[place] = ids
-                if len(pieces[place]) <= _REMEMBERED_BYTES and len(self._known) < _REMEMBERED_PIECES:
-                    self._known[pieces[place]] = ids
-        return encoded
-
-    def _tokenize(self, pieces: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        ids = [each.ids for each in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        texts, ids = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(texts), _PIECES_PER_CALL):
+            some = texts[first : first + _PIECES_PER_CALL]
+            ids += [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         flat = np.fromiter(itertools.chain.from_iterable(ids), self.dtype)
-        packed = bytes_array(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
-        return packed.to_numpy(zero_copy_only=False).tolist()
+        return bytes_array(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
 
     @staticmethod
     def _tokens_end_at_cuts(definition: dict) -> bool:
