@@ -11,20 +11,18 @@ texts are not sorted, and no task ever holds a whole source.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.bounded import broadcast_if_small, collect_small
+from ridelake.operators.bounded import MAX_BROADCAST_ROWS
 from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize, scratch_tables
 
 MIXTURE_COLUMNS = ("n_tokens", "epoch", "block", "block_order", "weight", "exponent")
 
-_BISECTION_STEPS = 60
+_BISECTION_JOBS, _HALVINGS_PER_JOB = 5, 8
 # A larger source gets larger blocks, so that its blocks can always be ordered in one task.
 _MAX_BLOCKS = 1 << 16
 
@@ -72,35 +70,30 @@ def resample_sources(
     return _taken(docs, target, block_tokens, seed).select("row.*")
 
 
-def solve_exponent(sizes: np.ndarray, sources: np.ndarray, target: MixTarget) -> float:
-    """The exponent for a corpus in which ``sources[i]`` sources have ``sizes[i]`` tokens each.
+def solve_exponent(sizes: DataFrame, target: MixTarget) -> float:
+    """The exponent for sources with the given token totals, one ``size`` per row.
 
     It is the largest that reaches the target entropy, raised if need be to the smallest that keeps within the
-    repetition limit. Entropy and repetition both fall as the exponent grows.
+    repetition limit. Entropy and repetition both fall as the exponent grows, so it can be bisected. To save jobs,
+    each one judges all the midpoints that the next several halvings could ask for.
     """
-    sizes, sources = np.asarray(sizes, float), np.asarray(sources, float)
-    slack = 1e-12
-
-    def weights(exponent: float) -> np.ndarray:
-        return sizes**exponent / (sources @ sizes**exponent)
-
-    def is_too_peaked(exponent: float) -> bool:
-        shares = weights(exponent)
-        return -sources @ (shares * np.log(shares)) < target.entropy * np.log(sources.sum()) - slack
-
-    def repeats_little(exponent: float) -> bool:
-        epochs = weights(exponent) * target.budget * (sources @ sizes) / sizes
-        return epochs.max() <= target.max_epochs + slack
-
-    return max(_first_true(is_too_peaked), _first_true(repeats_little)) if len(sizes) else 1.0
-
-
-def _first_true(holds: Callable[[float], bool]) -> float:
-    """The smallest exponent from 0 to 1 at which a condition begins to hold; 1 if it never does."""
-    low, high = 0.0, 0.0 if holds(0.0) else 1.0
-    for _ in range(_BISECTION_STEPS):
-        middle = (low + high) / 2
-        low, high = (low, middle) if holds(middle) else (middle, high)
+    histogram, slack = sizes.groupBy("size").agg(F.count("*").alias("sources")), 1e-12
+    sources, size, exponent = F.col("sources"), F.col("size"), F.col("exponent")
+    mass = sources * F.pow(size, exponent)
+    entropy = F.log(F.sum(mass)) - exponent * F.sum(mass * F.log(size)) / F.sum(mass)
+    most_epochs = F.pow(F.min(size), exponent - 1) / F.sum(mass) * F.sum(sources * size) * target.budget
+    is_too_peaked = entropy < target.entropy * F.log(F.sum(sources)) - slack
+    is_high_enough = (is_too_peaked & (most_epochs <= target.max_epochs + slack)).alias("is_high_enough")
+
+    low, high = 0.0, 1.0
+    for _ in range(_BISECTION_JOBS):
+        step = (high - low) / 2**_HALVINGS_PER_JOB
+        midpoints = F.transform(F.sequence(F.lit(1), F.lit(2**_HALVINGS_PER_JOB)), lambda number: low + number * step)
+        judged = histogram.withColumn("exponent", F.explode(midpoints)).groupBy("exponent").agg(is_high_enough)
+        lowest = judged.where("is_high_enough").agg(F.min("exponent")).first()[0]
+        if lowest is None:
+            break
+        low, high = lowest - step, lowest
     return high
 
 
@@ -111,7 +104,7 @@ def _taken(docs: DataFrame, target: MixTarget, block_tokens: int, seed: int) ->
         F.regexp_count("text", F.lit(r"\S+")).cast("long").alias("n_tokens"),
         F.struct("*").alias("row"),
     )
-    plan = broadcast_if_small(_plan(rows.drop("row"), target, block_tokens, seed))
+    plan = _plan(rows.drop("row"), target, block_tokens, seed)
     is_early = F.struct(_block_order("full_epochs", seed).alias("block_order"), "place") < F.col("stop")
     times = F.col("full_epochs") + is_early.cast("int")
     return (
@@ -127,26 +120,29 @@ def _plan(rows: DataFrame, target: MixTarget, block_tokens: int, seed: int) -> D
     with scratch_tables(rows.sparkSession) as step_table:
         rows = step_table(rows)
         sizes = step_table(rows.groupBy("source").agg(F.sum("n_tokens").alias("size")))
+        are_few = sizes.count() <= MAX_BROADCAST_ROWS
+
+        def per_source(table: DataFrame) -> DataFrame:
+            return F.broadcast(table) if are_few else table
+
         budgets = _budgets(sizes, target, block_tokens)
         placed = (
-            lookup(rows, broadcast_if_small(budgets), ["source"])
+            lookup(rows, per_source(budgets), ["source"])
             .withColumn("block", _block())
             .withColumn("block_order", _block_order("full_epochs", seed))
         )
-        last_blocks = broadcast_if_small(_first_over_budget(placed, ["block_order"]))
+        last_blocks = per_source(_first_over_budget(placed, ["block_order"]))
         in_last_blocks = lookup(placed.drop("left"), last_blocks, ["source", "block_order"])
         stops = _first_over_budget(in_last_blocks, ["block_order", "place"])
         stops = stops.select("source", F.struct("block_order", "place").alias("stop"))
-        return materialize(lookup(budgets, stops, ["source"]).drop("left"))
+        return per_source(materialize(lookup(budgets, per_source(stops), ["source"]).drop("left")))
 
 
 def _budgets(sizes: DataFrame, target: MixTarget, block_tokens: int) -> DataFrame:
-    # However many sources there are, T tokens allow fewer than sqrt(2 T) different sizes.
-    histogram = sorted(collect_small(sizes.groupBy("size").count()))
-    size, sources = np.array(histogram, float).reshape(-1, 2).T
-    exponent = solve_exponent(size, sources, target)
-    weight = F.pow("size", exponent) / float(sources @ size**exponent)
-    wanted = F.round(weight * target.budget * float(sources @ size))
+    exponent = solve_exponent(sizes, target)
+    mass, tokens = sizes.agg(F.sum(F.pow("size", exponent)), F.sum("size")).first()
+    weight = F.pow("size", exponent) / mass
+    wanted = F.round(weight * target.budget * tokens)
     return sizes.withColumn("budget", F.floor(F.least(wanted, F.col("size") * target.max_epochs))).select(
         "source",
         weight.alias("weight"),

@@ -35,7 +35,8 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def temperature_mixture(spark: SparkSession, tables: str) -> DataFrame:
     """A nearly even mixture of the sources, half as large again as the corpus, with four epochs at most."""
-    mixture = mix_sources(read_documents(spark, tables), MixTarget(budget=1.5, entropy=0.98, max_epochs=4))
+    docs = spark.read.parquet(table_path(tables, "documents"))
+    mixture = mix_sources(docs, MixTarget(budget=1.5, entropy=0.98, max_epochs=4))
     return mixture.select("doc_id", "source", *MIXTURE_COLUMNS)
 
 

@@ -8,28 +8,32 @@ import pytest
 
 from ridelake.llm.mixing import MixTarget, mix_sources, resample_sources, solve_exponent
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, words_of
-from tests.support import in_order, physical_plan, rows_of
+from tests.support import frame, in_order, physical_plan, rows_of
 
 SHAPE = "doc_id long, text string, source string"
-SIZES, ONCE = np.array([9000.0, 900.0, 100.0]), np.ones(3)
+SIZES = np.array([9000, 900, 100])
 
 
 def weights(sizes, exponent):
     return sizes**exponent / (sizes**exponent).sum()
 
 
-def test_the_exponent_meets_the_target_entropy():
-    shares = weights(SIZES, solve_exponent(SIZES, ONCE, MixTarget(entropy=0.8, max_epochs=100)))
+def solved(spark, target):
+    return solve_exponent(frame(spark, "size long", SIZES[:, None].tolist()), target)
+
+
+def test_the_exponent_meets_the_target_entropy(spark):
+    shares = weights(SIZES, solved(spark, MixTarget(entropy=0.8, max_epochs=100)))
     assert -(shares * np.log(shares)).sum() / np.log(3) == pytest.approx(0.8)
 
 
-def test_the_repetition_limit_wins_over_the_entropy():
-    shares = weights(SIZES, solve_exponent(SIZES, ONCE, MixTarget(budget=2, entropy=1, max_epochs=5)))
+def test_the_repetition_limit_wins_over_the_entropy(spark):
+    shares = weights(SIZES, solved(spark, MixTarget(budget=2, entropy=1, max_epochs=5)))
     assert (shares * 20_000 / SIZES).max() == pytest.approx(5)
 
 
-def test_a_mixture_that_is_even_enough_stays_natural():
-    assert solve_exponent(SIZES, ONCE, MixTarget(entropy=0.1)) == 1
+def test_a_mixture_that_is_even_enough_stays_natural(spark):
+    assert solved(spark, MixTarget(entropy=0.1)) == 1
 
 
 def test_an_impossible_budget_is_refused():
