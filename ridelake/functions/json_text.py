@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, Ma
 
 from ridelake.schemas import ANY_JSON, TEXT, record
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
 
 
 def read_json(text: Column | str, data_type: DataType) -> Column:
@@ -20,13 +20,11 @@ def read_json(text: Column | str, data_type: DataType) -> Column:
     cannot be cast is null, as is a list or object of the wrong kind; neither harms its neighbours. A list or
     object read as text keeps its JSON. Of an object's repeated keys the last counts.
     """
-    text = F.col(text) if isinstance(text, str) else text
     as_texts = _map_scalars(data_type, lambda scalar: scalar if scalar == ANY_JSON else TEXT)
     # One pass is enough unless the text is damaged or holds a list or object of the wrong kind.
-    value = F.coalesce(
-        _read_exactly(text, as_texts)["value"],
-        F.when(_read_exactly(text, TEXT).isNotNull(), _read_by_level(text, as_texts)),
-    )
+    in_one_pass = f"{_read_exactly('source', as_texts)}.value"
+    by_level = f"if({_read_exactly('source', TEXT)} IS NULL, NULL, {_read_by_level('source', as_texts)})"
+    value = F.coalesce(*(_apply(sql, text).cast(as_texts) for sql in (in_one_pass, by_level)))
     # Whole numbers go by way of decimals, since some writers spell them like 69.0.
     as_decimals = _map_scalars(data_type, lambda each: DecimalType(38) if isinstance(each, IntegralType) else each)
     return value.try_cast(as_decimals).try_cast(data_type)
@@ -37,29 +35,37 @@ def by_position(data_type: StructType) -> StructType:
     return record(**{f"_{place}": field.dataType for place, field in enumerate(data_type)})
 
 
-def _read_exactly(text: Column, data_type: DataType) -> Column:
-    """A struct with the ``value``; null if the parser meets any fault.
+def _apply(sql: str, source: Column | str) -> Column:
+    """An SQL expression in ``source``. Built from column calls, a deep one would take thousands of trips to the JVM."""
+    return F.call_function("transform", F.array(source), F.expr(f"source -> {sql}"))[0]
+
+
+def _read_exactly(text: str, data_type: DataType) -> str:
+    """SQL for a struct with the ``value``; null if the parser meets any fault.
 
     The parser stops after the first value, so the text is put between two keys that it cannot foresee. Only a
     text that is exactly one value leaves those two alone in one object.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"inner":{"'), seal, F.lit('":'), text, F.lit(',"end'), seal, F.lit('":null}}'))
-    parsed = F.from_json(sealed, record(inner=MapType(TEXT, data_type), damaged=TEXT), _STRICT)
-
-    def unseal(found: Column) -> Column:
-        is_sealed = F.map_keys(found["inner"]) == F.array(seal, F.concat(F.lit("end"), seal))
-        return F.when(found["damaged"].isNull() & is_sealed, F.struct(F.map_values(found["inner"])[0].alias("value")))
+    first, last = f"concat('a', xxhash64({text}))", f"concat('z', xxhash64({text}))"
+    sealed = f"""concat('{{"sealed":{{"', {first}, '":', {text}, ',"', {last}, '":null}}}}')"""
+    is_intact = f"parsed.damaged IS NULL AND map_keys(parsed.sealed) = array({first}, {last})"
+    value = f"if({is_intact}, named_struct('value', map_values(parsed.sealed)[0]), NULL)"
+    return _with_parsed(sealed, record(sealed=MapType(TEXT, data_type), damaged=TEXT), value)
 
-    return _once(parsed, unseal)
 
-
-def _read_by_level(text: Column, data_type: DataType) -> Column:
-    """Read valid JSON, parsing the entries of lists and maps one by one, which the parser cannot skip singly."""
+def _read_by_level(text: str, data_type: DataType) -> str:
+    """SQL that reads valid JSON, the entries of lists and maps one by one, since the parser cannot skip just one."""
     if data_type == TEXT:
         return text
-    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), record(value=_entries_as_text(data_type)))
-    return _once(parsed, lambda found: _read_entries(found["value"], data_type))
+    wrapped = f"""concat('{{"value":', {text}, '}}')"""
+    return _with_parsed(wrapped, record(value=_entries_as_text(data_type)), _read_entries("parsed.value", data_type))
+
+
+def _with_parsed(text: str, data_type: StructType, use: str) -> str:
+    """SQL that parses a text inside a one-entry list, and so only once however often ``use`` names ``parsed``."""
+    # Field names come from the data, so they enter the SQL only as a binary literal.
+    schema = f"string(x'{data_type.json().encode().hex()}')"
+    return f"transform(array(from_json({text}, {schema}, {_STRICT})), parsed -> {use})[0]"
 
 
 def _entries_as_text(data_type: DataType) -> DataType:
@@ -68,16 +74,22 @@ def _entries_as_text(data_type: DataType) -> DataType:
     return {ArrayType: ArrayType(TEXT), MapType: MapType(TEXT, TEXT)}.get(type(data_type), data_type)
 
 
-def _read_entries(value: Column, data_type: DataType) -> Column:
+def _read_entries(value: str, data_type: DataType) -> str:
     if (shallow := _entries_as_text(data_type)) == data_type:
         return value
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda entry: _read_by_level(entry, data_type.elementType))
+        return f"transform({value}, entry -> {_read_by_level('entry', data_type.elementType)})"
     if isinstance(data_type, MapType):
-        return F.transform_values(value, lambda _, entry: _read_by_level(entry, data_type.valueType))
-    numbered = value.cast(by_position(shallow))
-    fields = (_read_entries(numbered[f"_{place}"], field.dataType) for place, field in enumerate(data_type))
-    return F.when(value.isNotNull(), F.struct(*(field.alias(name) for field, name in zip(fields, data_type.names))))
+        return f"transform_values({value}, (name, entry) -> {_read_by_level('entry', data_type.valueType)})"
+    numbered = f"cast({value} AS {_numbered_throughout(shallow).simpleString()})"
+    fields = (_read_entries(f"{numbered}._{place}", field.dataType) for place, field in enumerate(data_type))
+    return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
+
+
+def _numbered_throughout(data_type: DataType) -> DataType:
+    if not isinstance(data_type, StructType):
+        return data_type
+    return record(**{field.name: _numbered_throughout(field.dataType) for field in by_position(data_type)})
 
 
 def _map_scalars(data_type: DataType, change: Callable[[DataType], DataType]) -> DataType:
@@ -88,8 +100,3 @@ def _map_scalars(data_type: DataType, change: Callable[[DataType], DataType]) ->
     if isinstance(data_type, MapType):
         return MapType(TEXT, _map_scalars(data_type.valueType, change))
     return change(data_type)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Use a value inside a one-entry list, so that it is computed once however often it is needed."""
-    return F.transform(F.array(value), use)[0]

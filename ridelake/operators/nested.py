@@ -52,6 +52,15 @@ def flatten_struct(
     return frame.select(*map(column, others[:position]), *flattened, *map(column, others[position:]))
 
 
+def flat_names(data_type: T.StructType) -> Iterator[str]:
+    """The joined names of a struct's innermost fields."""
+    for field in data_type:
+        if isinstance(field.dataType, T.StructType):
+            yield from (f"{field.name}_{inner}" for inner in flat_names(field.dataType))
+        else:
+            yield field.name
+
+
 def free_names(fields: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """A column name for each field that differs from the others and from the ``taken`` ones in more than case."""
     used, names = set(map(str.lower, taken)), []

@@ -11,7 +11,7 @@ from ridelake.functions.times import parse_trip_time
 from ridelake.operators.bounded import broadcast_if_small
 from ridelake.operators.discovery import ENTRIES, discover_fields
 from ridelake.operators.keyed import column, drop_copies
-from ridelake.operators.nested import field_name, flatten_struct
+from ridelake.operators.nested import field_name, flat_names, flatten_struct
 from ridelake.operators.places import ROUTE, filter_major_cities
 from ridelake.operators.searches import PAGE_FACTS, PAGE_KEY, RUN, decode_pages, search_outcome
 from ridelake.schemas import TRIP
@@ -87,8 +87,10 @@ def snapshots_of_decoded(cleaned: DataFrame, decoded: DataFrame) -> DataFrame:
 
 def finalize_snapshot(trips: DataFrame) -> DataFrame:
     """Replace the struct ``trip`` by its ids and its flat fields."""
-    stops = split_waypoints(flatten_struct(trips.select("trip"), "trip").select("waypoints"))
-    flat = flatten_struct(trips, "trip", reserved=["trip_id", "num_id", "seq", "_stop", *SHORT_NAMES, *stops.columns])
+    stop = trips.schema["trip"].dataType["waypoints"].dataType.elementType
+    stop_names = [f"{end}_{name}" for end in TRIP_ENDS for name in flat_names(stop)]
+    own_names = ["trip_id", "num_id", "seq", "_stop", *stop_names, *SHORT_NAMES.values()]
+    flat = flatten_struct(trips, "trip", reserved=own_names)
     keyed = flat.withColumn("trip_id", trip_id_from_link("link")).withColumn("num_id", num_id_first_digits("trip_id"))
     return split_waypoints(keyed)
 

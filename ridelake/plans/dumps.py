@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ridelake.operators.ordering import with_position
 from ridelake.operators.rides import REQUIRED_PARTS, dump_records, filter_complete_rides, flatten_ride, typed_records
 from ridelake.schemas import RIDE, TEXT, record, widened
 from ridelake.scratch import scratch_tables
+from ridelake.sources.publishing import write_together
 from ridelake.sources.sinks import sink_parsed_trips, sink_table
 
 # A file's records are one list, and no list in Spark is longer than this.
@@ -28,22 +30,30 @@ def parse_detail_dumps(dumps: DataFrame, output: str, required: Sequence[str] =
     is unique and follows the order of the dumps and of their records. The files that could not be read are listed
     under ``<output>/unreadable``.
     """
-    run_date = file_day("file_path").alias("run_date")
-    files = with_position(dumps.select("file_path"), file_order("file_path"), "dump_no")
-    with scratch_tables(dumps.sparkSession) as save:
-        records = save(dump_records(dumps, last_settled=True))
-        is_unreadable = F.col("status") == "unreadable"
-        sink_table(records.where(is_unreadable).select("file_path"), f"{output}/unreadable")
-
-        typed = typed_records(records.where(~is_unreadable), discover_fields(records, "ride", RIDE))
-        complete, _ = filter_complete_rides(typed, required)
-        seq = (F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")).alias("seq")
-        numbered = complete.join(broadcast_if_small(files), "file_path")
-        keyed = numbered.select("*", run_date, seq, F.col("file_path").alias("dump_path"))
-        rides = flatten_ride(keyed, ["run_date", "seq", "dump_path", "trip_key"])
-        days = distinct_values(files.select(run_date), "run_date") or [UNDATED]
-        written = sink_parsed_trips(rides, f"{output}/parsed", days)
-    return dumps.sparkSession.read.schema(rides.drop("run_date").schema).parquet(*written)
+    spark = dumps.sparkSession
+    with scratch_tables(spark) as save:
+        records, (files, days) = write_together(
+            spark, lambda: save(dump_records(dumps, last_settled=True)), partial(_number_files, dumps)
+        )
+        unreadable = records.where(F.col("status") == "unreadable").select("file_path")
+
+        def write_rides() -> DataFrame:
+            typed = typed_records(filter_settled_details(records), discover_fields(records, "ride", RIDE))
+            seq = (F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")).alias("seq")
+            numbered = filter_complete_rides(typed, required)[0].join(files, "file_path")
+            keyed = numbered.select("*", seq, F.col("file_path").alias("dump_path"))
+            rides = flatten_ride(keyed, ["run_date", "seq", "dump_path", "trip_key"])
+            written = sink_parsed_trips(rides, f"{output}/parsed", days)
+            return spark.read.schema(rides.drop("run_date").schema).parquet(*written)
+
+        return write_together(spark, write_rides, partial(sink_table, unreadable, f"{output}/unreadable"))[0]
+
+
+def _number_files(dumps: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Each file's ``run_date`` and its ``dump_no`` in the order of writing, and the distinct dates."""
+    dated = dumps.select("file_path", file_day("file_path").alias("run_date"))
+    files = broadcast_if_small(with_position(dated, file_order("file_path"), "dump_no"))
+    return files, distinct_values(files, "run_date") or [UNDATED]
 
 
 def quarantine_rides(dumps: DataFrame, output: str, required: Sequence[str] = REQUIRED_PARTS) -> DataFrame:

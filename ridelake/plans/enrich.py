@@ -95,12 +95,16 @@ def _write_details(worklist: DataFrame, landing: str, outputs: DayOutputs, days:
     if not days:
         return
     spark = worklist.sparkSession
-    responses = on_days(read_detail_responses(spark, landing), "run_date", days)
-    # Rating pages carry no date, but fetch ids grow with time, so their span skips the other days' files.
-    rating_pages = read_table(spark, landing, "rating_pages").where(value_range(responses, "fetch_id"))
+    statuses = on_days(read_table(spark, landing, "detail_responses"), "run_date", days)
 
     with scratch_tables(spark) as save:
-        worklist = save(with_attempt_counts(on_days(worklist, "poll_date", days), responses))
+        worklist, responses, rating_pages = write_together(
+            spark,
+            partial(save, with_attempt_counts(on_days(worklist, "poll_date", days), statuses)),
+            lambda: on_days(read_detail_responses(spark, landing), "run_date", days),
+            # Rating pages carry no date, but fetch ids grow with time, so their span skips the other days' files.
+            lambda: read_table(spark, landing, "rating_pages").where(value_range(statuses, "fetch_id")),
+        )
         # Ratings are attached last, so that they are shuffled only to be assembled.
         attempts = save(detail_attempts(asked_for(responses, worklist), rating_pages, carry=["is_final"]))
         finals, by_poll_date = attempts.where("is_final"), {"run_date": "poll_date"}

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.sources.folders import Location
+from ridelake.sources.folders import NO_SUCCESS_FILE, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +44,7 @@ def scratch_tables(spark: SparkSession, compression: str | None = None) -> Itera
 
 
 def _write_and_read(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
-    frame.write.parquet(path, compression=compression)
+    frame.write.options(**NO_SUCCESS_FILE).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

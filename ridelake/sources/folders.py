@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import copy
+import functools
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +17,9 @@ Partition = tuple[str, ...]
 
 SUPERSEDED = "_superseded"
 
+# A write option. Folders here come into sight only once they are whole, so they need no file that says so.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _PARALLEL_CALLS = 8
 
 
@@ -32,11 +36,12 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._new_path = self._java("org.apache.hadoop.fs.Path")
-        self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._java_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         child = copy.copy(self)
         child.path = f"{self.path}/{name}".rstrip("/")
+        vars(child).pop("_java_path", None)
         return child
 
     def __repr__(self) -> str:
@@ -49,17 +54,17 @@ class Location:
     @property
     def uri(self) -> str:
         """The full address, with which a task can open the path through another file system client."""
-        return self._system.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+        return self._system.makeQualified(self._java_path).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        return self._system.exists(self._new_path(self.path))
+        return self._system.exists(self._java_path)
 
     def is_file(self) -> bool:
-        return self._system.getFileStatus(self._new_path(self.path)).isFile()
+        return self._system.getFileStatus(self._java_path).isFile()
 
     def children(self) -> list[Location]:
         """The entries that Spark does not treat as hidden; none if the folder is absent."""
-        listed = self._paths(self._system.listStatus(self._new_path(self.path))) if self.exists() else []
+        listed = self._paths(self._system.listStatus(self._java_path)) if self.exists() else []
         names = (path.rpartition("/")[2] for path in listed)
         return [self / name for name in names if not name.startswith(("_", "."))]
 
@@ -75,13 +80,13 @@ class Location:
         return [tuple(level.partition("=")[2] for level in path.split("/")[-len(columns) :]) for path in found]
 
     def make_folder(self) -> None:
-        self._system.mkdirs(self._new_path(self.path))
+        self._system.mkdirs(self._java_path)
 
     def move_to(self, target: Location) -> None:
         """Rename in one step. ``target`` must not exist."""
-        destination = self._new_path(target.path)
+        destination = target._java_path
         self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._new_path(self.path), destination):
+        if not self._system.rename(self._java_path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def retire(self, root: Location) -> None:
@@ -90,13 +95,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file, which must not exist."""
-        with contextlib.closing(self._system.create(self._new_path(self.path), False)) as stream:
+        with contextlib.closing(self._system.create(self._java_path, False)) as stream:
             stream.write(text.encode())
 
     @contextlib.contextmanager
     def lines(self) -> Iterator[Iterator[str]]:
         """Open a UTF-8 file to read a few lines, such as a header."""
-        stream = self._java("java.io.InputStreamReader")(self._system.open(self._new_path(self.path)), "UTF-8")
+        stream = self._java("java.io.InputStreamReader")(self._system.open(self._java_path), "UTF-8")
         with contextlib.closing(self._java("java.io.BufferedReader")(stream)) as reader:
             yield iter(reader.readLine, None)
 
@@ -111,7 +116,11 @@ class Location:
 
     def remove(self) -> None:
         """Remove a folder with all that is in it. Only for a folder that the caller itself has made."""
-        self._system.delete(self._new_path(self.path), True)
+        self._system.delete(self._java_path, True)
+
+    @functools.cached_property
+    def _java_path(self):
+        return self._new_path(self.path)
 
     def _paths(self, statuses) -> list[str]:
         """The paths of a listing, joined in the JVM so that they cross to Python in one call."""

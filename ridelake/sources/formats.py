@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.operators.keyed import column
+from ridelake.sources.folders import NO_SUCCESS_FILE
 
 _NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -38,7 +39,7 @@ class FileFormat:
         nested = [entry.name for entry in frame.schema if isinstance(entry.dataType, _NESTED)]
         if self.is_flat and nested:
             frame = frame.withColumns({name: F.to_json(column(name)) for name in nested})
-        return frame.write.format(self.source).options(**self.options)
+        return frame.write.format(self.source).options(**self.options, **NO_SUCCESS_FILE)
 
 
 PARQUET = FileFormat("parquet")

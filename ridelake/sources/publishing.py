@@ -50,21 +50,22 @@ def publish(
             if folder.exists():
                 return None
             staged = stage.partition(partition_by, partition)
-            staged.make_folder()
+            if partition not in written:
+                staged.make_folder()
             if note is not None:
                 (staged / NOTE_FILE).write_text(note)
             staged.move_to(folder)
             return folder
 
         file_format.writer(frame).partitionBy(list(partition_by)).save(stage.path)
-        written = stage.partitions(partition_by) if partition_by else [()]
+        written = set(stage.partitions(partition_by) if partition_by else [()])
         partitions = sorted({*written, *(tuple(map(str, values)) for values in expected)})
         folders = map_in_parallel(move, partitions)
     return {partition: folder for partition, folder in zip(partitions, folders, strict=True) if folder}
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], object]) -> None:
-    """Run independent writes side by side, so that one's last tasks do not leave the cluster idle."""
+def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
+    """Run independent jobs side by side, so that one's last tasks do not leave the cluster idle; list their results."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            running.result()
+        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        return [each.result() for each in running]

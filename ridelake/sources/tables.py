@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from ridelake.functions.lists import constant_list
 from ridelake.operators.bounded import distinct_values
 from ridelake.schemas import DATE, TABLES, record, require_schema, widened
-from ridelake.sources.folders import Location
+from ridelake.sources.folders import Location, map_in_parallel
 
 
 def table_path(root: str, name: str) -> str:
@@ -41,8 +41,7 @@ def read_detail_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def check_tables(spark: SparkSession, root: str, *names: str) -> None:
     """Raise unless the files have the declared fields; a read would silently fill missing ones with null."""
-    for name in names:
-        require_schema(spark.read.parquet(table_path(root, name)), TABLES[name], name)
+    map_in_parallel(lambda name: require_schema(spark.read.parquet(table_path(root, name)), TABLES[name], name), names)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ridelake.functions.json_text import read_json
 from ridelake.operators.bounded import broadcast_if_small, collect_small
@@ -143,6 +144,14 @@ def test_fields_that_flatten_to_one_name_are_refused(spark):
         flatten_json(spark, ['{"a_b": 1}', '{"a": {"b": 2}}'])
 
 
+def test_quotes_and_backslashes_in_names_survive_a_faulty_neighbour(spark):
+    names = ["it's", "a\\b", '"', "${x}", "é"]
+    flat = flatten_json(
+        spark, [json.dumps({**dict.fromkeys(names, 1), "list": [5]})], record(list=ArrayType(record(n=MONEY)))
+    )
+    assert flat.first().asDict() == {"list": [None], **dict.fromkeys(names, 1)}
+
+
 def test_a_stray_type_does_not_hide_the_fields_beside_it(spark):
     texts = ['{"price": 5}', '{"price": {"amount": 1, "fee": 2}}']
     flat = flatten_json(spark, texts, record(price=record(amount=MONEY)))
