@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import list_array, offsets_of, owners, sorted_sets
 from ridelake.llm.optimisers import minimise
-from ridelake.llm.summaries import Batches, share
+from ridelake.llm.summaries import Batches, share, sum_arrays
 from ridelake.llm.text import folded_words, folding_table, sliced
-from ridelake.operators.bounded import broadcast_if_small, collect_small
+from ridelake.operators.bounded import broadcast_if_small
 from ridelake.scratch import scratch_tables
 
 _STEM_BYTES = range(4, 10)
+_SHORTLISTED_FEATURES = 1 << 18
+_VOTES_PER_EXAMPLE = 16
 _FITTING_STEPS = 300
 # What each unit of weight must earn in log-likelihood. It drives the weights of chance features to zero.
 _WEIGHT_COST = 0.5
@@ -83,7 +85,9 @@ def train_severity_model(
         one_text = examples.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("text_hash"))
         examples = examples.withColumn("text_hash", F.xxhash64("text"))
         examples = examples.join(broadcast_if_small(one_text), ["doc_id", "text_hash"]).select("text", "grade")
-        features = Features(_telling_features(examples, table, max_features), table)
+        examples = examples.withColumn("is_toxic", F.col("grade") > examples.agg(F.min("grade")).first()[0])
+        shortlist = Features(_telling_features(examples, table, _SHORTLISTED_FEATURES), table)
+        features = Features(_most_voted(examples, shortlist, max_features), table)
         grades, matrix = _collect_matrix(examples, features)
 
     weights, thresholds = _fit(*matrix, grades, len(features.index))
@@ -132,27 +136,41 @@ def _feature_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _telling_features(examples: DataFrame, table: np.ndarray, limit: int) -> np.ndarray:
-    """The features whose examples rank the most standard errors above the middle: the model's own score test."""
-    grades, sizes = np.array(sorted(collect_small(examples.groupBy("grade").count()))).reshape(-1, 2).T
-    centred_ranks = (np.cumsum(sizes) - sizes / 2) / max(sizes.sum(), 1) - 0.5
+    """The features whose examples are toxic most clearly more often than the others, the clearest first."""
 
     def tally(batches: Batches) -> Batches:
         for batch in sliced(batches, max_bytes=2 << 20):
             hashes, offsets = sorted_sets(*_feature_hashes(batch["text"], table))
             place, distinct = pd.factorize(hashes)
-            ranks = centred_ranks[np.searchsorted(grades, batch["grade"].to_numpy())]
-            rank_sums = np.bincount(place, ranks[owners(offsets)]).astype(float)
-            yield pa.record_batch({"feature": distinct, "examples": np.bincount(place), "rank_sum": rank_sums})
+            toxic = np.bincount(place[np.asarray(batch["is_toxic"])[owners(offsets)]], minlength=len(distinct))
+            yield pa.record_batch({"feature": distinct, "examples": np.bincount(place), "toxic": toxic})
 
+    usual_share = examples.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0]
     count = F.sum("examples")
     ranked = (
-        examples.mapInArrow(tally, "feature long, examples long, rank_sum double")
+        examples.mapInArrow(tally, "feature long, examples long, toxic long")
         .groupBy("feature")
-        .agg(count.alias("examples"), (F.sum("rank_sum") / F.sqrt(count)).cast("float").alias("excess"))
+        .agg(count.alias("examples"), ((F.sum("toxic") - count * usual_share) / F.sqrt(count)).alias("excess"))
         .where((F.col("examples") > 1) & (F.col("excess") > 0))
         .orderBy(F.desc("excess"), "feature")
     )
-    return np.array([row["feature"] for row in ranked.take(limit)], np.int64)
+    shortlist = ranked.limit(limit).toArrow().sort_by([("excess", "descending"), ("feature", "ascending")])
+    return shortlist["feature"].to_numpy()
+
+
+def _most_voted(examples: DataFrame, shortlist: Features, limit: int) -> np.ndarray:
+    """Each toxic example votes for its few best features, so that near copies of one text cannot take all places."""
+    shared, size = share(examples.sparkSession, shortlist), len(shortlist.index)
+
+    def count_votes(batches: Batches) -> np.ndarray:
+        votes = np.zeros(size, np.int64)
+        for batch in sliced(batches):
+            row, feature, _ = shared.value.matrix(batch["text"])
+            np.add.at(votes, feature[np.arange(len(row)) - np.searchsorted(row, row) < _VOTES_PER_EXAMPLE], 1)
+        return votes
+
+    votes = sum_arrays(examples.where("is_toxic"), count_votes, size, np.int64)
+    return shortlist.index.to_numpy()[np.argsort(-votes, kind="stable")[: min(limit, np.count_nonzero(votes))]]
 
 
 def _collect_matrix(examples: DataFrame, features: Features) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:

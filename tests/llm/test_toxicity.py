@@ -51,6 +51,14 @@ def test_odd_rows_are_clean_and_padding_hides_nothing(spark, model):
     assert rows_of(found.where("toxic"), "doc_id", "grade") == [(1, 5)]
 
 
+def test_a_large_group_of_near_copies_does_not_crowd_out_other_insults(spark):
+    rant = " ".join(f"{number}rant" for number in range(600))
+    copies = [(5000 + number, f"{rant} grokk01 grokk02 copy{number}", 5) for number in range(400)]
+    crowded, rows = train(spark, [*graded_texts(0, 800), *copies]), graded_texts(1, 200)
+    found = grade_toxicity(documents(spark, [row[:2] for row in rows]), crowded).orderBy("doc_id").collect()
+    assert [row.toxic for row in found] == [grade > 0 for *_, grade in rows]
+
+
 def test_yes_or_no_labels_can_be_refined_by_weight_of_evidence(spark):
     chance = random.Random(2)
     insults = chance.choices([0, 1, 2, 3, 5, 8, 20], [18, 1, 1, 1, 1, 1, 1], k=900)
