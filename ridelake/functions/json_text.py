@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, IntegralType, MapType, StructType
 
-from ridelake.schemas import ANY_JSON, TEXT, record
+from ridelake.schemas import ANY_JSON, DOUBLE, FLAG, TEXT, record
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
 
@@ -16,18 +16,20 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 def read_json(text: Column | str, data_type: DataType) -> Column:
     """Read text as ``data_type``; null unless the whole text is one JSON value of that kind.
 
-    Whether a text is JSON does not depend on the type. Scalars are read as text and then cast, so one that
-    cannot be cast is null, as is a list or object of the wrong kind; neither harms its neighbours. A list or
+    Whether a text is JSON does not depend on the type. A scalar of another kind is cast from its text, and
+    is null if that fails, as is a list or object of the wrong kind; neither harms its neighbours. A list or
     object read as text keeps its JSON. Of an object's repeated keys the last counts.
     """
+    # One pass is enough unless the text is damaged or holds a value of the wrong kind.
+    as_written = _map_scalars(data_type, lambda scalar: scalar if _is_read_strictly(scalar) else TEXT)
+    in_one_pass = _apply(f"{_read_exactly('source', as_written)}.value", text)
+
     as_texts = _map_scalars(data_type, lambda scalar: scalar if scalar == ANY_JSON else TEXT)
-    # One pass is enough unless the text is damaged or holds a list or object of the wrong kind.
-    in_one_pass = f"{_read_exactly('source', as_texts)}.value"
-    by_level = f"if({_read_exactly('source', TEXT)} IS NULL, NULL, {_read_by_level('source', as_texts)})"
-    value = F.coalesce(*(_apply(sql, text).cast(as_texts) for sql in (in_one_pass, by_level)))
+    by_level = _apply(f"if({_read_exactly('source', TEXT)} IS NULL, NULL, {_read_by_level('source', as_texts)})", text)
     # Whole numbers go by way of decimals, since some writers spell them like 69.0.
     as_decimals = _map_scalars(data_type, lambda each: DecimalType(38) if isinstance(each, IntegralType) else each)
-    return value.try_cast(as_decimals).try_cast(data_type)
+    readings = (in_one_pass, by_level.cast(as_texts).try_cast(as_decimals))
+    return F.coalesce(*(value.try_cast(data_type) for value in readings))
 
 
 def by_position(data_type: StructType) -> StructType:
@@ -35,6 +37,11 @@ def by_position(data_type: StructType) -> StructType:
     return record(**{f"_{place}": field.dataType for place, field in enumerate(data_type)})
 
 
+def _is_read_strictly(scalar: DataType) -> bool:
+    """Whether the parser refuses values of another kind. For a decimal it does not: it takes "12,50" for 1250."""
+    return isinstance(scalar, IntegralType) or scalar in (DOUBLE, FLAG, ANY_JSON)
+
+
 def _apply(sql: str, source: Column | str) -> Column:
     """An SQL expression in ``source``. Built from column calls, a deep one would take thousands of trips to the JVM."""
     return F.call_function("transform", F.array(source), F.expr(f"source -> {sql}"))[0]

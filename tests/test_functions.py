@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from ridelake.functions import geo, ids, lists, paths, text, times
 from ridelake.functions.json_text import read_json
-from ridelake.schemas import INT, MONEY, TEXT, record
+from ridelake.schemas import DOUBLE, FLAG, INT, LONG, MONEY, TEXT, record
 from tests.rows import NEXT_DAY, NOON, at
 from tests.support import frame
 
@@ -140,3 +140,17 @@ def test_a_value_is_read_the_same_whatever_its_neighbours_hold(spark):
     shape = ArrayType(record(amount=MONEY))
     found = evaluate(spark, lambda value: read_json(value, shape)[0]["amount"].cast("string"), "string", texts)
     assert found == [*amounts.values()] * 2
+
+
+@pytest.mark.parametrize(
+    "scalar, cases",
+    [
+        (LONG, {"69": 69, "69.0": 69, '"69"': 69, "1e2": 100, "9" * 19: None, '""': None, "true": None, "[1]": None}),
+        (DOUBLE, {"2": 2.0, "48.85": 48.85, '"48.85"': 48.85, '"48,85"': None, "1e400": float("inf"), "true": None}),
+        (FLAG, {"true": True, "false": False, '"true"': True, '"maybe"': None, "2": None, "null": None}),
+    ],
+)
+def test_numbers_and_flags_are_the_same_in_one_pass_and_entry_by_entry(spark, scalar, cases):
+    texts = [f'[{{"x": {written}}}, {neighbour}]' for neighbour in ("{}", "5", '{"x": "?"}') for written in cases]
+    found = evaluate(spark, lambda value: read_json(value, ArrayType(record(x=scalar)))[0]["x"], "string", texts)
+    assert found == [*cases.values()] * 3
