@@ -49,7 +49,7 @@ def build_snapshots(spark: SparkSession, landing: str) -> DataFrame:
 
 def assemble_searches(spark: SparkSession, landing: str) -> DataFrame:
     """Each search's outcome, with a digest of its ordered links by which equal answers can be recognised."""
-    assembled = searches_with_digests(read_table(spark, landing, "search_pages"))
+    assembled = searches_with_digests(spread(read_table(spark, landing, "search_pages")))
     return assembled.select("search_id", "outcome", "page_count", "api_scrape_time", "trip_count", "links_md5")
 
 
@@ -72,7 +72,7 @@ def nest_route_results(spark: SparkSession, landing: str) -> DataFrame:
 
 def _runs_places_searches(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     pages = read_table(spark, landing, "search_pages")
-    return landed_runs(pages), clean_places(read_table(spark, landing, "places")), assemble_search_pages(pages)
+    return landed_runs(pages), clean_places(read_table(spark, landing, "places")), assemble_search_pages(spread(pages))
 
 
 def explode_route_results(spark: SparkSession, landing: str) -> DataFrame:
