@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import GOLDEN, gram_hashes, list_array, offsets_of, ranges
@@ -25,6 +25,8 @@ from ridelake.scratch import materialize, scratch_tables
 
 _ROW_KEY = ["doc_id", "text_hash"]
 _FIRST_SEARCH_LENGTH = 32
+# A seed that more items than this have is common. The number changes the cost but never the result.
+_ITEMS_PER_SEED = 16
 _INVERSE_BASE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 
 
@@ -127,15 +129,14 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
             .mapInArrow(describe_items, "item_id long, words array<long>, seeds array<long>")
             .withColumn("item_no", F.monotonically_increasing_id())
         )
-        item_seeds = items.select("item_no", F.size("words").alias("n_words"), F.explode("seeds").alias("key"))
-        known_seeds = share(spark, key_filter(item_seeds, keys_per_word=0.25))
-        places = broadcast_if_small(item_seeds.groupBy("key", "item_no", "n_words").count())
+        index = step_table(seed_index(items, min_match, min_coverage))
+        known_seeds, places = share(spark, key_filter(index, keys_per_word=0.25)), broadcast_if_small(index)
         # Every tiled word lies in a shared seed, so the seeds bound the coverage from above.
         candidates = step_table(
             lookup(rows.mapInArrow(find_seeds, "text_hash long, key long").distinct(), places, ["key"])
-            .groupBy("text_hash", "item_no", "n_words")
+            .groupBy("text_hash", "item_no", "n_words", "conceded")
             .agg(F.sum("count").alias("shared"))
-            .where(F.col("shared") * min_match / F.col("n_words") >= min_coverage)
+            .where((F.col("conceded") + F.col("shared") * min_match) / F.col("n_words") >= min_coverage)
             .select("text_hash", "item_no")
         )
         pairs = rows.join(broadcast_if_small(candidates), "text_hash").join(items.drop("seeds"), "item_no")
@@ -147,6 +148,32 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
         return materialize(tiled.where(F.col("coverage") >= min_coverage).distinct())
 
 
+def seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The seeds that documents are joined on: ``key``, ``item_no``, ``n_words``, ``count`` and ``conceded``.
+
+    A phrase that many items have, such as a prompt, would pair all of them with every document that has it too.
+    Such common seeds are left out, and the words under them are ``conceded`` to every document. No match is lost,
+    because those words alone never reach the coverage: where they would, only the commonest seeds are left out,
+    up to half of it.
+    """
+    seeds = items.select("item_no", F.size("words").alias("n_words"), F.posexplode("seeds").alias("start", "key"))
+    places = seeds.groupBy("key", "item_no", "n_words").count()
+    common = places.groupBy("key").agg(F.count("*").alias("holders")).where(F.col("holders") > _ITEMS_PER_SEED)
+
+    item, commonest_first = Window.partitionBy("item_no"), (F.desc("holders"), "key")
+    left_out = (
+        lookup(seeds, common, ["key"])
+        .withColumn("word", F.explode(F.sequence("start", F.col("start") + min_match - 1)))
+        .withColumn("is_new", F.row_number().over(Window.partitionBy("item_no", "word").orderBy(*commonest_first)) == 1)
+        .withColumn("words_so_far", F.count_if("is_new").over(item.orderBy(*commonest_first)))
+        .withColumn("words_in_all", F.count_if("is_new").over(item))
+        .where(F.least("words_in_all", 2 * F.col("words_so_far")) / F.col("n_words") < min_coverage)
+    )
+    conceded = left_out.groupBy("item_no").agg(F.max("words_so_far").alias("conceded"))
+    kept = places.join(left_out, ["key", "item_no"], "left_anti")
+    return kept.join(conceded, "item_no", "left").fillna(0, ["conceded"])
+
+
 def _seeds(hashes: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(np.diff(offsets) - length + 1, 0)
     return gram_hashes(hashes, length)[ranges(offsets[:-1], counts)], offsets_of(counts)

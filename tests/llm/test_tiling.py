@@ -10,9 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridelake.llm.arrays import mix
-from ridelake.llm.tiling import benchmark_matches, contamination_report, drop_contaminated, greedy_tiles
+from ridelake.llm.tiling import benchmark_matches, contamination_report, drop_contaminated, greedy_tiles, seed_index
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, random_words
-from tests.support import in_order, rows_of
+from tests.support import frame, in_order, rows_of
 
 ITEMS = "item_id long, text string"
 
@@ -33,6 +33,18 @@ def textbook_tiles(item, doc, min_match):
         item[i : i + length], doc[j : j + length] = [-1] * length, [-2] * length
 
 
+def assert_equals_tiling_all_pairs(spark, texts, items):
+    expected = [
+        (doc_id, item_id, coverage)
+        for (doc_id, words), (item_id, item) in itertools.product(enumerate(texts), enumerate(items))
+        if (coverage := sum(tile[2] for tile in textbook_tiles(item, words, 4)) / len(item)) >= 0.5
+    ]
+    docs, benchmark = (list(enumerate(map(" ".join, lists))) for lists in (texts, items))
+    found = benchmark_matches(documents(spark, docs), documents(spark, benchmark, ITEMS))
+    assert len(expected) > 15
+    assert rows_of(found, "doc_id", "item_id", "coverage") == in_order(expected)
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.integers(0, 2), max_size=50),
@@ -56,15 +68,23 @@ def test_the_seed_join_loses_no_match(spark):
             start = chance.randrange(len(item))
             words += item[start : start + chance.randint(3, 9)] + random_words(chance, 2)
         texts.append(words)
-    expected = [
-        (doc_id, item_id, coverage)
-        for (doc_id, words), (item_id, item) in itertools.product(enumerate(texts), enumerate(items))
-        if (coverage := sum(tile[2] for tile in textbook_tiles(item, words, 4)) / len(item)) >= 0.5
-    ]
-    docs, benchmark = (list(enumerate(map(" ".join, lists))) for lists in (texts, items))
-    found = benchmark_matches(documents(spark, docs), documents(spark, benchmark, ITEMS))
-    assert len(expected) > 15
-    assert rows_of(found, "doc_id", "item_id", "coverage") == in_order(expected)
+    assert_equals_tiling_all_pairs(spark, texts, items)
+
+
+def test_a_prompt_that_all_items_share_still_counts_towards_coverage(spark):
+    chance = random.Random(1)
+    prompt, ending = random_words(chance, 9), random_words(chance, 4)
+    questions = [random_words(chance, length) for length in range(2, 42)]
+    items = [prompt + question + ending * (number % 2) for number, question in enumerate(questions)]
+    texts = [question[: chance.randint(3, 12)] + ["gap"] + prompt[chance.randint(0, 4) :] for question in questions]
+    assert_equals_tiling_all_pairs(spark, [*texts, prompt, ending + prompt, *questions[::4]], items)
+
+
+def test_a_prompt_that_all_items_share_is_not_joined_on(spark):
+    prompt_seeds = [-1, -2, -3, -4, -5]
+    rows = [(number, [0] * 20, [*prompt_seeds, *range(12 * number, 12 * number + 12)]) for number in range(50)]
+    index = seed_index(frame(spark, "item_no long, words array<long>, seeds array<long>", rows), 4, 0.5)
+    assert rows_of(index, "key", "conceded") == in_order((key, 8) for key in range(600))
 
 
 def test_reordered_and_restyled_items_are_found_among_odd_rows(spark):
