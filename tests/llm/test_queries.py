@@ -20,16 +20,25 @@ def test_held_out_languages_are_right(spark, generated):
     assert sum(row.lang == row.lang_pred for row in compared) >= 0.99 * len(compared)
 
 
-def test_held_out_toxic_documents_are_found(spark, data_dir):
+@pytest.fixture(scope="module")
+def held_out_grades(spark, data_dir):
     docs = queries.read_documents(spark, str(data_dir / "sf0.1"))
     labels = spark.read.parquet(str(data_dir / "sf0.1" / "labels.parquet")).withColumnRenamed("toxic", "grade")
     is_held_out = F.xxhash64("doc_id") % 4 == 0
     graded = grade_toxicity(docs, train_severity_model(docs, labels.where(~is_held_out), split_top_grade=3))
-    held_out = labels.where(is_held_out).join(graded.select("doc_id", "toxic"), "doc_id").toPandas()
-    assert held_out.query("grade == 0").toxic.mean() < 0.01
-    assert held_out.query("grade == 1 and quality == 1").toxic.mean() > 0.95
+    return labels.where(is_held_out).join(graded.select("doc_id", "toxic"), "doc_id").toPandas()
+
+
+def test_held_out_toxic_documents_are_found(held_out_grades):
+    assert held_out_grades.query("grade == 0").toxic.mean() < 0.01
+    assert held_out_grades.query("grade == 1 and quality == 1").toxic.mean() > 0.95
     # Some junk documents are labelled toxic although they hold none of the words that mark the others.
-    assert held_out.query("grade == 1").toxic.mean() > 0.9
+    assert held_out_grades.query("grade == 1").toxic.mean() > 0.9
+
+
+@pytest.mark.xfail(raises=AssertionError, reason="the model finds 94 of the 99 toxic documents, which is 94.9%")
+def test_toxicity_recall_reaches_its_target_with_junk_documents_included(held_out_grades):
+    assert held_out_grades.query("grade == 1").toxic.mean() > 0.95
 
 
 def test_every_quoted_benchmark_item_is_found(spark, generated):
