@@ -35,13 +35,15 @@ _LETTER = _byte_class(bytes(range(ord("a"), ord("z") + 1)))
 _NEVER_BEGINS_SPACE = 1 - _byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, text_offsets: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
     """Whether byte-level BPE surely begins a token at each byte, and just past the last one.
 
-    That holds for the last blank before a word, and for a full stop or comma after a letter.
+    That holds for the last blank before a word, and for a full stop or comma after a letter. Neither the next
+    text nor a special token counts as a word: the blanks before those stay together.
     """
     cuts = np.zeros(len(data) + 1, np.uint8)
-    cuts[:-2] = _BLANK[data[:-1]] & _NEVER_BEGINS_SPACE[data[1:]]
+    cuts[:-2] = _BLANK[data[:-1]] & begins_word[data[1:]]
+    cuts[text_offsets - 1] = 0
     cuts[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
     return cuts.view(bool)
 
@@ -77,7 +79,10 @@ class Encoder:
         self.end_id = end_id
         self.id_count = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
-        self.may_cut = self._tokens_end_at_cuts(json.loads(self.definition))
+        parsed = json.loads(self.definition)
+        self.may_cut = self._tokens_end_at_cuts(parsed)
+        special_starts = b"".join(token["content"].encode()[:1] for token in parsed.get("added_tokens", []))
+        self._begins_word = _NEVER_BEGINS_SPACE & (1 - _byte_class(special_starts))
         self._tokenizer: Tokenizer | None = None
         self._memo: _Memo | None = None
 
@@ -88,7 +93,7 @@ class Encoder:
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
         data, text_offsets = flat_bytes(texts.fill_null(""))
-        cuts = _cuts(data) if self.may_cut else np.zeros(len(data) + 1, bool)
+        cuts = _cuts(data, text_offsets, self._begins_word) if self.may_cut else np.zeros(len(data) + 1, bool)
         cuts[text_offsets] = True
         piece_offsets = np.flatnonzero(cuts)
         pieces = bytes_array(data, piece_offsets).dictionary_encode()

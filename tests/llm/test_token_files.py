@@ -37,6 +37,12 @@ def plain_ids(tokenizer, text):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    found = np.split(ids, offsets[1:-1])
+    assert [text for text, part in zip(texts, found, strict=True) if part.tolist() != plain_ids(tokenizer, text)] == []
+
+
 def test_control_bytes_hold_the_sizes_apart_from_the_data():
     control, data = stream_vbyte.encode(np.array([1, 0x0302, 0x060504, 0x0A090807]))
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00], list(range(1, 11)))
@@ -52,9 +58,18 @@ def test_numbers_survive_the_round_trip(numbers):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY), max_size=30).map("".join), min_size=1, max_size=5))
 def test_encoding_piece_by_piece_changes_no_id(both_encoders, texts):
-    encoder, tokenizer = both_encoders
-    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain_ids(tokenizer, text) for text in texts]
+    assert_same_ids(*both_encoders, texts)
+
+
+@pytest.mark.parametrize("texts", [["\n\n", "a"], ["a\n\n", None, "", "b"], ["a\n\n<|endoftext|>b"]])
+def test_blanks_stay_together_at_the_end_of_a_text_and_before_a_special_token(both_encoders, texts):
+    assert_same_ids(*both_encoders, texts)
+
+
+def test_every_short_text_gets_the_plain_ids(both_encoders):
+    parts = [*"as9.' \n\té\xa0", "<|endoftext|>"]
+    texts = ["".join(chosen) for length in range(5) for chosen in itertools.product(parts, repeat=length)]
+    assert_same_ids(*both_encoders, texts)
 
 
 def test_files_hold_every_row_in_order_of_id(spark, tmp_path, tokenizer_file):
