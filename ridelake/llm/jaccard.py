@@ -149,7 +149,10 @@ class _Join:
         outsiders = spanning.where(~F.col("inside")).select("gram", every_block.alias("block"), _entry().alias("a"))
         members = spanning.select("gram", own_block.alias("block"), "inside", _entry().alias("b"))
         once = F.col("inside") | (F.col("a.node") < F.col("b.node"))
-        return self._candidates(outsiders.join(members, ["gram", "block"]).where(once))
+        # Which node is the outsider differs from n-gram to n-gram, so a pair's meetings are counted without direction.
+        ends = ("a.node", "b.node")
+        met = outsiders.join(members, ["gram", "block"]).where(once)
+        return self._candidates(met, F.least(*ends), F.greatest(*ends))
 
     def links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps, counted fragment by fragment, add up to enough."""
@@ -240,11 +243,12 @@ class _Join:
         banded = entries.withColumn("band", F.floor(F.log("size") / band_width + pass_no / _PIVOT_PASSES))
         off_centre = F.struct(F.col("size") - F.col("room"), F.xxhash64("node", F.lit(pass_no)))
         pivots = banded.groupBy("gram", "band").agg(F.min_by(_entry(), off_centre).alias("b"))
-        pairs = self._candidates(lookup(banded.withColumn("a", _entry()), pivots, ["gram", "band"]))
+        met = lookup(banded.withColumn("a", _entry()), pivots, ["gram", "band"])
+        pairs = self._candidates(met, F.col("a.node"), F.col("b.node"))
         best = pairs.groupBy("source").agg(F.max(F.struct("meetings", "target", "sizes")).alias("best"))
         return best.select("source", "best.*")
 
-    def _candidates(self, met: DataFrame) -> DataFrame:
+    def _candidates(self, met: DataFrame, source: Column, target: Column) -> DataFrame:
         """The pairs among meetings of entries ``a`` and ``b`` that met early and often enough, and look alike."""
         sizes = F.col("a.size") + F.col("b.size")
         early = self._suffices(F.least("a.room", "b.room"), sizes)
@@ -252,7 +256,7 @@ class _Join:
         alike = self._suffices(F.shiftright(sizes - differing, 1), sizes)
         return (
             met.where(early & (F.col("a.component") != F.col("b.component")) & alike)
-            .groupBy(F.col("a.node").alias("source"), F.col("b.node").alias("target"), sizes.alias("sizes"))
+            .groupBy(source.alias("source"), target.alias("target"), sizes.alias("sizes"))
             .agg(F.count("*").alias("meetings"))
             .where((F.col("meetings") >= _MEETINGS) | self._suffices(F.col("meetings"), F.col("sizes")))
         )

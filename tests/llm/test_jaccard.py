@@ -76,6 +76,23 @@ def test_components_equal_brute_force(spark, n, threshold, fragments):
     assert rows_of(found) == brute_force(rows, n, threshold)
 
 
+@pytest.mark.parametrize("n, threshold, length", [(3, 0.9, 65), (5, 0.8, 49)])
+def test_a_link_with_the_least_sufficient_overlap_joins_its_component(spark, n, threshold, length):
+    """Each text has one copy that barely links with it, and a closer one that does not link with that copy."""
+    rows, expected = [], []
+    for group in range(600):
+        words = [f"g{group}w{place}" for place in range(length)]
+        texts = (words, [*words[:30], f"g{group}middle", *words[31:]], [*words[:-1], f"g{group}last"])
+        members = [(3 * group + number, " ".join(text)) for number, text in enumerate(texts)]
+        rows += members
+        # Groups share no word, so each can be judged alone.
+        expected += brute_force(members, n, threshold)
+    assert len({component for _, _, component, _ in expected}) == 600
+    docs = documents(spark, rows)
+    assert rows_of(jaccard_components(docs, n, threshold)) == in_order(expected)
+    assert drop_near_duplicates(docs, n, threshold).count() == 600
+
+
 def test_links_equal_brute_force_and_include_a_tie(spark):
     rows = [*edited_corpus(1), (1000, "a b c d e f g h i j k l"), (1001, "a b c d e f g h i j k")]
     smallest, links = all_links(rows, 3, 0.9)
