@@ -1,15 +1,15 @@
 """Scoring documents by masked pseudo-log-likelihood (Salazar et al., 2020) under a model of the corpus itself.
 
 Every word is hidden in turn and predicted from both sides by a :mod:`~ridelake.llm.window_network`. The most
-frequent words have outputs of their own. All others share the output *rare*, whose probability is divided among
-them by their exact counts in the corpus, so the prediction is a proper distribution over all its words.
+frequent words have half of its ids to themselves. All others are dealt over the other half, into classes that
+each have an embedding and an output. A class's probability is divided among its words by their exact counts in
+the corpus, so the prediction is a proper distribution over all its words.
 
 Words are the runs between ASCII white space with A-Z lower-cased, told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +29,6 @@ from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize, scratch_tables
 
-_RARE = 0
 _TRAINING_BATCH = 2048
 _SCORING_BATCH = 4096
 _TRAINING_SLICE_BYTES = 4 << 20
@@ -37,22 +36,28 @@ _LEARNING_RATE = 0.01
 
 
 class Vocabulary:
-    """The part of the word counts that is broadcast: the most frequent words, in descending order."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, corpus_words: int, shape: NetworkShape) -> None:
-        self.index, self.shape = pd.Index(hashes), shape
-        own = min(len(counts), shape.vocabulary - 1)
-        # Both tables have one more entry, which the place -1 of an unlisted word finds.
-        self.ids = np.full(len(counts) + 1, _RARE)
-        self.ids[:own] = np.arange(own) + 1
+    """The part of the word counts that is broadcast: the most frequent words, in descending order.
+
+    ``unlisted`` holds, for each class, the total count of its words that are not in that list.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, unlisted: np.ndarray, shape: NetworkShape) -> None:
+        self.index, self.shape, self.classes = pd.Index(hashes), shape, len(unlisted)
+        # One more entry, which the place -1 of an unlisted word finds.
         self.log_counts = np.append(np.log(counts), 0)
-        self.id_counts = np.zeros(shape.vocabulary)
-        self.id_counts[: own + 1] = corpus_words - counts[:own].sum(), *counts[:own]
+        listed = np.bincount(self.ids(hashes, np.arange(len(counts))), counts, shape.vocabulary)
+        self.id_counts = listed + np.pad(unlisted, (shape.vocabulary - self.classes, 0))
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the list, or -1."""
         return self.index.get_indexer(hashes.view(np.int64))
 
+    def ids(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Each word's id. Listed words take the classes in turn, which keeps frequent ones apart; others go by hash."""
+        own = self.shape.vocabulary - self.classes
+        in_turn = np.where(places < own, places, own + (places - own) % self.classes)
+        return np.where(places < 0, own + hashes.view(np.int64) % self.classes, in_turn)
+
     def contexts(self, ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
         """The ids around the chosen words; beyond the ends of a text stands the edge."""
         reach = self.shape.reach
@@ -97,7 +102,10 @@ def train_masked_model(
     times, words = np.array(histogram, np.int64).reshape(-1, 2).T
     is_listed = F.col("count") > int(times[np.cumsum(words) > listed_words].max(initial=0))
     listed = counts.where(is_listed).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    vocabulary = Vocabulary(listed["key"].to_numpy(), listed["count"].to_numpy(), int(times @ words), shape)
+    unlisted = np.zeros(shape.vocabulary - shape.vocabulary // 2)
+    for number, total in counts.where(~is_listed).groupBy(F.pmod("key", F.lit(len(unlisted)))).sum("count").collect():
+        unlisted[number] = total
+    vocabulary = Vocabulary(listed["key"].to_numpy(), listed["count"].to_numpy(), unlisted, shape)
 
     network = WindowNetwork.from_counts(shape, vocabulary.id_counts, seed)
     shared_vocabulary = share(spark, vocabulary)
@@ -127,7 +135,8 @@ def _train_copy(
     optimiser, gradient, examples = Adam(network.weights), np.empty_like(network.weights), 0
     for batch in sliced(batches, max_bytes=_TRAINING_SLICE_BYTES):
         words = Words(batch["text"], lower_ascii=True)
-        ids = vocabulary.ids[vocabulary.places(words.hashes())]
+        hashes = words.hashes()
+        ids = vocabulary.ids(hashes, vocabulary.places(hashes))
         masked = chance.permutation(np.flatnonzero(chance.random(len(ids)) < mask_rate))
         contexts, targets = vocabulary.contexts(ids, words.offsets, masked), ids[masked]
         for first in range(0, len(masked), _TRAINING_BATCH):
@@ -167,9 +176,9 @@ def _score_batch(batch: pa.RecordBatch, network: WindowNetwork, vocabulary: Voca
     words = Words(batch["text"], lower_ascii=True)
     hashes = words.hashes()
     places = vocabulary.places(hashes)
-    ids = vocabulary.ids[places]
+    ids = vocabulary.ids(hashes, places)
     contexts = vocabulary.contexts(ids, words.offsets, slice(None))
-    scores = (ids == _RARE) * (vocabulary.log_counts[places] - math.log(max(vocabulary.id_counts[_RARE], 1)))
+    scores = vocabulary.log_counts[places] - np.log(np.maximum(vocabulary.id_counts, 1))[ids]
     for first in range(0, len(ids), _SCORING_BATCH):
         rows = slice(first, first + _SCORING_BATCH)
         scores[rows] += network.log_probabilities(contexts[rows], ids[rows])

@@ -18,7 +18,7 @@ import numpy as np
 class NetworkShape:
     """``reach`` words on either side are seen. Ids below ``vocabulary`` are words; that id itself is the edge."""
 
-    groups: int = 64
+    groups: int = 96
     reach: int = 2
     embedding: int = 16
     hidden: int = 32

@@ -72,6 +72,18 @@ def test_held_out_text_scores_far_above_the_same_words_shuffled(spark):
     assert fluent < 1.5 and shuffled > 50 and math.isfinite(unseen)
 
 
+@pytest.mark.parametrize("listed_words", [70, 1 << 19])
+def test_words_without_an_id_of_their_own_are_still_judged_by_their_context(spark, listed_words):
+    chance = random.Random(0)
+    frequent = [" ".join(random_words(chance, 300, 70)) for _ in range(1500)]
+    rarer = [f"open{number} close{number}" for number in range(4)] * 4000
+    docs = documents(spark, list(enumerate(frequent + rarer)))
+    model = train_masked_model(docs, NetworkShape(groups=8), mask_rate=1.0, listed_words=listed_words)
+    held_out = documents(spark, [(1, "open0 close0"), (2, "close0 open0")])
+    (_, fluent), (_, exchanged) = rows_of(score_pseudo_likelihood(held_out, model), "doc_id", "log_likelihood")
+    assert fluent > exchanged + 1
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert score_pseudo_likelihood(docs, train_masked_model(docs, SMALL)).collect() == []
