@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hmac
+import itertools
 import random
 import re
 import string
 import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 # Common given names, one line per script and gender.
@@ -24,17 +27,16 @@ GIVEN_NAMES = {
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Mme", "Mlle", "Herr", "Frau", "Sr", "Sra")
 GENDERED_ENDINGS = ("ova", "ov", "ska", "ski", "ова", "ева", "ина", "ая", "ов", "ев", "ин", "ий", "ου", "ος", "ης")
 
-_NAME_POOLS = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
-_GIVEN = "|".join(name.capitalize() for name in _NAME_POOLS)
+_COMMON_NAMES = [(name, gender) for (_, gender), names in GIVEN_NAMES.items() for name in names.split()]
 _TITLE = "|".join(TITLES)
-_FAMILY = r"[A-ZÀ-ÖØ-ÞΆ-ΩЁА-Я][^\W\d_]*(?:['-][^\W\d_]{2,})*(?<=[^\W\d_]{2})"
+_CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΩЁА-Я]"
+_FAMILY = _CAPITAL + r"[^\W\d_]*(?:['-][^\W\d_]{2,})*(?<=[^\W\d_]{2})"
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NUMBER_END = r"(?!\w|[.-]\d)"
 
 # The first pattern that fits wins. A group's name, without any trailing underscore, is the kind of entity.
-_ENTITY = re.compile(
-    r"(?<!\w)(?:"
+_FORMATTED = (
     r"(?<![.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)"
     rf"|(?P<secret>(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}})"
     r"""|(?i:(?:[a-z]++_)*(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?["']?(?P<secret_>[\w/+-]{8,})"""
@@ -45,12 +47,7 @@ _ENTITY = re.compile(
     rf"|(?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_NUMBER_END}"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}"
     rf"|(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}|0\d(?:[ .]\d\d){{4}}){_NUMBER_END}"
-    rf"|(?:(?:{_TITLE})\.? )?(?P<given_name>{_GIVEN}) (?!(?P=given_name)\b)(?P<family_name>{_FAMILY})"
-    rf"|(?:{_TITLE})\.? (?!(?:{_TITLE})\b)(?P<family_name_>{_FAMILY})"
-    r")"
 )
-# Every text with an entity matches this; it is simple enough for Arrow to run over whole batches.
-HINT_PATTERN = rf"[\p{{Nd}}@=:]|{_KEY_PREFIX}|(?:{_GIVEN}|{_TITLE})\.? "
 
 _NUMBERS = ("card", "iban", "national_id", "phone")
 # Letters that stand in for each other: the vowels and the consonants of each script.
@@ -69,18 +66,62 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str) -> list[Mention]:
+class Lexicon:
+    """The patterns of all entities, for the common given names and any further pairs of name and gender.
+
+    ``pools`` leads from a given name to those of its script and gender. Names of several genders stand in for
+    each other.
+    """
+
+    def __init__(self, given_names: Iterable[tuple[str, str | None]] = ()) -> None:
+        further = [(name.strip(), gender) for name, gender in given_names if name and name.strip()]
+        genders, spellings = defaultdict(set), set()
+        for name, gender in [*_COMMON_NAMES, *further]:
+            for spelling in (name[0].upper() + name[1:], name.capitalize(), name.title()):
+                spellings.add(spelling)
+                genders[spelling.lower()].update((gender or "").strip().lower()[:1])
+        alike, self.pools = defaultdict(list), {}
+        for name in sorted(genders):
+            script = unicodedata.name(name[0], "").partition(" ")[0]
+            self.pools[name] = alike[script, frozenset(genders[name])]
+            self.pools[name].append(name)
+
+        given = _any_of(sorted(spellings))
+        self.entity = re.compile(
+            rf"(?<!\w)(?:{_FORMATTED}"
+            rf"|(?:(?:{_TITLE})\.? )?(?P<given_name>{given}) (?!(?P=given_name)\b)(?P<family_name>{_FAMILY})"
+            rf"|(?:{_TITLE})\.? (?!(?:{_TITLE})\b)(?P<family_name_>{_FAMILY}))"
+        )
+        self.lone_name = re.compile(rf"(?<!\w)(?:{given}(?!\w|['-][^\W\d_]{{2}})|{_FAMILY})")
+        # Every text with an entity matches this; it is simple enough for Arrow to run over whole batches.
+        person = f" {_CAPITAL}" if further else rf"(?:{given}|{_TITLE})\.? "
+        self.hint = rf"[\p{{Nd}}@=:]|{_KEY_PREFIX}|{person}"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for sorted, distinct words that branches letter by letter, so that a long list stays fast."""
+    branches = [
+        re.escape(first) + _any_of([word[1:] for word in group]) if first else ""
+        for first, group in itertools.groupby(words, lambda word: word[:1])
+    ]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(reversed(branches))})"
+
+
+_COMMON = Lexicon()
+
+
+def find_mentions(text: str, lexicon: Lexicon = _COMMON) -> list[Mention]:
     """All mentions in order. Once a full name or a title shows a word to be a name, it is one all through."""
     found = [
         Mention(*match.span(group), kind := group.rstrip("_"), _canonical(kind, written))
-        for match in _ENTITY.finditer(text)
+        for match in lexicon.entity.finditer(text)
         for group, written in match.groupdict().items()
         if written and any(map(str.isalnum, written))
     ]
     names = {mention.value: mention.kind for mention in found if mention.kind.endswith("_name")}
     if names:
         covered = {place for mention in found for place in range(mention.start, mention.end)}
-        for match in re.finditer(rf"(?<!\w){_FAMILY}", text):
+        for match in lexicon.lone_name.finditer(text):
             if (value := match[0].lower()) in names and covered.isdisjoint(range(*match.span())):
                 found.append(Mention(*match.span(), names[value], value))
     return sorted(found)
@@ -92,7 +133,7 @@ def _canonical(kind: str, written: str) -> str:
     return written if kind == "secret" else written.lower()
 
 
-def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
+def propose(key: bytes, kind: str, value: str, attempt: int, lexicon: Lexicon = _COMMON) -> str:
     """A surrogate for a value, in the same canonical form. Without the key it cannot be recomputed."""
     chance = random.Random(hmac.digest(key, f"{kind}\0{attempt}\0{value}".encode(), "sha256"))
     extra = max(0, attempt - _ATTEMPTS_IN_FORMAT + 1)
@@ -105,8 +146,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
 
     match kind:
         case "given_name":
-            name = chance.choice(_NAME_POOLS[value])
-            return name if attempt < _ATTEMPTS_FROM_POOL else redraw(keep_back=2, model=name)
+            name = chance.choice(lexicon.pools[value])
+            return name if attempt < _ATTEMPTS_FROM_POOL else redraw(keep_back=min(2, len(name) - 1), model=name)
         case "family_name":
             endings = (len(each) for each in GENDERED_ENDINGS if value[2:].endswith(each))
             return redraw(keep_back=next(endings, 0))

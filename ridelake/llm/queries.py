@@ -26,6 +26,8 @@ END_OF_DOCUMENT = 2
 SURROGATE_KEY_SETTING = "spark.ridelake.surrogate.secret"
 # Anyone can recompute surrogates made with this key, so it is good for trials only.
 TRIAL_KEY = "public trial key"
+# The path of a Parquet table of further given names to look for, with the columns ``name`` and ``gender``.
+GIVEN_NAMES_SETTING = "spark.ridelake.surrogate.givenNames"
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,7 +45,9 @@ def temperature_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Each text with its personal data and secrets replaced, under the key in :data:`SURROGATE_KEY_SETTING`."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
-    return replace_with_surrogates(read_documents(spark, tables), key.encode())
+    names_path = spark.conf.get(GIVEN_NAMES_SETTING, None)
+    given_names = spark.read.parquet(names_path).select("name", "gender").distinct().collect() if names_path else ()
+    return replace_with_surrogates(read_documents(spark, tables), key.encode(), given_names)
 
 
 def pseudo_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

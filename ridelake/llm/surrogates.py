@@ -8,14 +8,16 @@ of one entity stay one entity, and different entities stay different. Only docum
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.entities import HINT_PATTERN, find_mentions, propose, written_like
-from ridelake.llm.summaries import Batches
+from ridelake.llm.entities import Lexicon, find_mentions, propose, written_like
+from ridelake.llm.summaries import Batches, share
 from ridelake.llm.text import sliced
 from ridelake.operators.keyed import lookup
 from ridelake.scratch import Materialize, materialize, scratch_tables
@@ -28,7 +30,9 @@ _DETECTED = f"doc_id long, text string, mentions array<struct<{_SPAN}, value: st
 _RESULT = f"doc_id long, text string, entities array<struct<{_SPAN}>>"
 
 
-def replace_with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_with_surrogates(
+    docs: DataFrame, key: bytes, given_names: Iterable[tuple[str, str | None]] = ()
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the rewritten ``text``, ``n_entities`` and the ``entities`` in that text.
 
     Found are e-mail and IP addresses, phone, card, bank account and national id numbers, keys and passwords,
@@ -37,31 +41,36 @@ def replace_with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     length. Only if a format runs out of free values does a surrogate get longer. The result depends only on the
     key and the corpus; of entities that draw the same surrogate, the first in alphabetical order gets it.
 
+    Only a few common given names are built in. ``given_names`` adds any number of pairs of a name and its gender,
+    of which the first letter counts: ``F`` and ``female`` are the same. They are broadcast.
+
     Texts without entities, null and empty ones too, come back unchanged, and texts of any length are taken whole.
     Null ids and repeated rows pass through. Other columns are ignored; no rows give no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
+    lexicon = share(docs.sparkSession, Lexicon(given_names))
     with scratch_tables(docs.sparkSession) as step_table:
-        detected = rows.mapInArrow(_with_mentions, _DETECTED)
+        detected = rows.mapInArrow(lambda batches: _with_mentions(batches, lexicon.value), _DETECTED)
         flagged = step_table(detected.withColumn("row_no", F.monotonically_increasing_id()))
         entities_of_row = F.array_distinct(F.transform("mentions", lambda each: each.dropFields("start", "end")))
         uses = flagged.select("row_no", F.inline(entities_of_row))
-        assigned = _assign_surrogates(uses.select(*_ENTITY).distinct(), key, step_table)
+        assigned = _assign_surrogates(uses.select(*_ENTITY).distinct(), key, lexicon, step_table)
         listed = F.collect_list(F.struct(*assigned.columns)).alias("assigned")
         per_row = lookup(uses, assigned, _ENTITY).groupBy("row_no").agg(listed)
         rewritten = materialize(flagged.join(per_row, "row_no").mapInArrow(_rewrite, _RESULT))
-    untouched = rows.mapInArrow(_without_mentions, "doc_id long, text string").withColumn("entities", F.array())
+    plain = rows.mapInArrow(lambda batches: _without_mentions(batches, lexicon.value), "doc_id long, text string")
+    untouched = plain.withColumn("entities", F.array())
     return untouched.union(rewritten).select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 
 
-def _assign_surrogates(entities: DataFrame, key: bytes, step_table: Materialize) -> DataFrame:
+def _assign_surrogates(entities: DataFrame, key: bytes, lexicon: Broadcast, step_table: Materialize) -> DataFrame:
     """``kind``, ``value`` and a ``surrogate`` that no other entity has or is."""
 
     def proposals(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
         columns = (column.to_pylist() for column in (kinds, values, attempts))
-        return pa.array(map(functools.partial(propose, key), *columns), pa.string())
+        return pa.array(map(functools.partial(propose, key, lexicon=lexicon.value), *columns), pa.string())
 
     waiting = step_table(entities)
     taken, accepted = waiting.toDF("kind", "surrogate"), []
@@ -76,21 +85,21 @@ def _assign_surrogates(entities: DataFrame, key: bytes, step_table: Materialize)
     raise RuntimeError(f"some entities found no free surrogate in {_MAX_ATTEMPTS} attempts")
 
 
-def _mentions_of(texts: pa.Array) -> pa.Array:
+def _mentions_of(texts: pa.Array, lexicon: Lexicon) -> pa.Array:
     found: list[list | None] = [None] * len(texts)
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, HINT_PATTERN)).to_pylist():
-        found[row] = find_mentions(texts[row].as_py()) or None
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, lexicon.hint)).to_pylist():
+        found[row] = find_mentions(texts[row].as_py(), lexicon) or None
     return pa.array(found, pa.list_(pa.struct([*_SPAN_FIELDS, ("value", pa.string())])))
 
 
-def _with_mentions(batches: Batches) -> Batches:
+def _with_mentions(batches: Batches, lexicon: Lexicon) -> Batches:
     for batch in sliced(batches):
-        mentions = _mentions_of(batch["text"])
+        mentions = _mentions_of(batch["text"], lexicon)
         yield batch.append_column("mentions", mentions).filter(mentions.is_valid())
 
 
-def _without_mentions(batches: Batches) -> Batches:
-    return (batch.filter(_mentions_of(batch["text"]).is_null()) for batch in sliced(batches))
+def _without_mentions(batches: Batches, lexicon: Lexicon) -> Batches:
+    return (batch.filter(_mentions_of(batch["text"], lexicon).is_null()) for batch in sliced(batches))
 
 
 def _rewrite(batches: Batches) -> Batches:
