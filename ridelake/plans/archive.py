@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,23 @@ from ridelake.sources.stores import AppendLog
 from ridelake.sources.tables import table_path
 
 
-def import_archive(spark: SparkSession, places: str, logs: str, dumps: str, pictures: str, landing: str) -> None:
+def import_archive(
+    spark: SparkSession,
+    places: str,
+    logs: str,
+    dumps: str,
+    pictures: str,
+    landing: str,
+    paths: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Fill ``places``, ``search_logs``, ``detail_dumps`` and ``asset_files`` in a landing folder.
 
     The sources are the ``;``-separated prefecture file and three folders, which are only read. Every file counts,
     whatever its name or content, under its path below its folder. A later import opens only the files that the
     tables lack, and each table gains its new rows at once or not at all.
+
+    ``paths`` may give, by table name, the ``stored`` paths of the files to import, so that their folder need not
+    be listed.
     """
 
     def table(name: str) -> AppendLog:
@@ -34,8 +46,8 @@ def import_archive(spark: SparkSession, places: str, logs: str, dumps: str, pict
         if not log.exists() or not new_places.isEmpty():
             log.append_unchecked(new_places)
 
-    def import_folder(log: AppendLog, folder: str) -> None:
-        new_files = unknown(list_files(spark, folder), "name", log)
+    def import_folder(log: AppendLog, folder: str, listed: DataFrame | None) -> None:
+        new_files = unknown(list_files(spark, folder, listed), "name", log)
         if not log.exists() or not new_files.isEmpty():
             files = read_files(new_files, folder).withColumnRenamed("name", *log.keys)
             log.append_unchecked(files.withColumn("content", F.col("content").cast(log.schema["content"].dataType)))
@@ -44,5 +56,5 @@ def import_archive(spark: SparkSession, places: str, logs: str, dumps: str, pict
     write_together(
         spark,
         partial(import_places, table("places")),
-        *(partial(import_folder, table(name), folder) for name, folder in folders.items()),
+        *(partial(import_folder, table(name), folder, (paths or {}).get(name)) for name, folder in folders.items()),
     )

@@ -10,12 +10,14 @@ goes on in a sub-folder after ``%/``.
 
 from __future__ import annotations
 
+import itertools
+import os
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,12 @@ from ridelake.scratch import materialize
 from ridelake.sources.folders import Location
 
 _UNFINISHED = "%unfinished-"
+_LISTED = "stored string, name string, size long, ns long"
 # At up to four bytes each, this many characters stay within the usual limit of 255 bytes for a name.
 _CHARACTERS_PER_NAME = 63
 _BYTES_PER_TASK = 64 << 20
 _BYTES_PER_BATCH = 8 << 20
+_ENTRIES_PER_BATCH = 4096
 # Opening a file takes about as long as reading this many bytes.
 _OPENING_COST = 16 << 10
 
@@ -48,28 +52,61 @@ def true_name(stored: str) -> str:
     return re.sub("%(?:(25|2F|2E|00)|[-/])", lambda match: chr(int(match[1], 16)) if match[1] else "", stored)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder: its true ``name`` below the folder, ``modified_at``, ``size`` and ``stored`` path."""
-    uri = Location(spark, folder).uri
+def list_files(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
+    """Every file under a folder: its true ``name`` below the folder, ``modified_at``, ``size`` and ``stored`` path.
+
+    Each folder is listed by one task: as a stream if it is local or mounted, and otherwise in one answer. For a huge
+    flat folder, give the files' ``stored`` paths below it as the table ``paths``. Nothing is listed then; all tasks
+    share in looking those files up, and a missing one is an error.
+    """
+    uri, tasks = Location(spark, folder).uri, spark.sparkContext.defaultParallelism
+    find = _folder_entries if paths is None else _file_entry
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
-        for parent in (each for batch in batches for each in batch["stored"].to_pylist()):
-            if found := system.get_file_info(FileSelector(f"{base}/{parent}")):
-                stored = [parent + entry.base_name + "/" * (entry.type == FileType.Directory) for entry in found]
-                facts = {"size": [entry.size or 0 for entry in found], "ns": [entry.mtime_ns or 0 for entry in found]}
-                yield pa.record_batch({"stored": stored, "name": list(map(true_name, stored)), **facts})
+        wanted = (each for batch in batches for each in batch["stored"].to_pylist())
+        return _in_batches(entry for stored in wanted for entry in find(system, base, stored))
 
     levels, is_folder = [], F.col("stored").endswith("/")
-    parents = spark.range(1, numPartitions=1).select(F.lit("").alias("stored"))
-    while count := parents.count():
-        dealt = parents.repartition(min(count, spark.sparkContext.defaultParallelism))
-        levels.append(materialize(dealt.mapInArrow(list_folders, "stored string, name string, size long, ns long")))
-        parents = levels[-1].where(is_folder).select("stored")
+    if paths is None:
+        parents = spark.range(1, numPartitions=1).select(F.lit("").alias("stored"))
+        while count := parents.count():
+            levels.append(materialize(parents.repartition(min(count, tasks)).mapInArrow(describe, _LISTED)))
+            parents = levels[-1].where(is_folder).select("stored")
+    else:
+        levels.append(materialize(paths.select("stored").distinct().repartition(tasks).mapInArrow(describe, _LISTED)))
     files = union_by_name(levels).where(~is_folder & ~F.col("stored").startswith(_UNFINISHED))
     return files.select("name", local_time(F.expr("ns div 1000000000")).alias("modified_at"), "size", "stored")
 
 
+def _folder_entries(system: FileSystem, base: str, parent: str) -> Iterator[tuple[str, FileInfo]]:
+    for entry in _scan(system, f"{base}/{parent}"):
+        if entry.type != FileType.NotFound:
+            yield parent + entry.base_name + "/" * (entry.type == FileType.Directory), entry
+
+
+def _scan(system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """PyArrow returns a listing only as a whole, so the operating system is asked where it can be."""
+    if isinstance(system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from system.get_file_info(FileSelector(folder))
+
+
+def _file_entry(system: FileSystem, base: str, stored: str) -> Iterator[tuple[str, FileInfo]]:
+    if not stored or ".." in stored.split("/") or not (entry := system.get_file_info(f"{base}/{stored}")).is_file:
+        raise FileNotFoundError(f"{stored!r} is not a file under {base}")
+    yield stored, entry
+
+
+def _in_batches(entries: Iterator[tuple[str, FileInfo]]) -> Iterator[pa.RecordBatch]:
+    while some := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+        stored, found = map(list, zip(*some))
+        facts = {"size": [entry.size or 0 for entry in found], "ns": [entry.mtime_ns or 0 for entry in found]}
+        yield pa.record_batch({"stored": stored, "name": list(map(true_name, stored)), **facts})
+
+
 def read_files(listed: DataFrame, folder: str) -> DataFrame:
     """``name``, ``modified_at`` and the bytes, as ``content``, of files that :func:`list_files` found."""
     spark = listed.sparkSession

@@ -6,11 +6,46 @@ from pyspark.sql import functions as F
 from ridelake.plans.archive import import_archive
 from ridelake.plans.ride_table import RideTable, column_usage
 from ridelake.schemas import SchemaError
+from ridelake.sources.plain_files import list_files
 from ridelake.sources.tables import check_tables, read_table
 from tests.rows import DAY, JPEG, NEXT_DAY, response, ride
 from tests.support import files_under, frame, rows_of, stop_before_publishing, values_of
 
 
+def test_a_flat_folder_is_listed_whole_in_bounded_batches(spark, tmp_path, monkeypatch):
+    names = sorted(f"p{number}.jpeg" for number in range(10_000))
+    for name in names:
+        (tmp_path / name).touch()
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def bounded(batch):
+        if len(batch) > 4096:
+            raise ValueError(f"a batch of {len(batch)} entries")
+        return batch
+
+    def map_bounded(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: map(bounded, function(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", map_bounded)
+    assert sorted(values_of(list_files(spark, str(tmp_path)), "name")) == names
+
+
+def test_a_table_of_paths_takes_the_place_of_a_listing(spark, tmp_path):
+    for folder in ("empty", "pictures"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "places.csv").write_text("DeptNum;Commune\n06;Nice\n")
+    for name in ("a.jpeg", "b%2Fc.jpeg", "other.jpeg"):
+        (tmp_path / "pictures" / name).write_bytes(JPEG)
+    sources = [str(tmp_path / name) for name in ("places.csv", "empty", "empty", "pictures")]
+    paths = frame(spark, "stored string", [("a.jpeg",), ("a.jpeg",), ("b%2Fc.jpeg",)])
+    import_archive(spark, *sources, str(tmp_path), paths={"asset_files": paths})
+    imported = read_table(spark, str(tmp_path), "asset_files")
+    assert rows_of(imported, "file_name", "content") == [("a.jpeg", JPEG), ("b/c.jpeg", JPEG)]
+    with pytest.raises(Exception, match="is not a file under"):
+        list_files(spark, sources[1], paths)
+
+
 def test_every_file_is_imported_once_and_a_stopped_import_changes_nothing(spark, tmp_path):
     def add(files):
         for name, content in files.items():
