@@ -60,3 +60,60 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_remo
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+INFILLING_EXAMPLES_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units, len(units) AS n,
+           list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(sha256('42:' || doc_id), i, 8))::BIGINT) AS h
+    FROM documents
+), parts AS (
+    SELECT doc_id, whole, n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS cuts,
+           coalesce(array_to_string(units[1:cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(units[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(units[cuts[2] + 1:], ''), '') AS suffix,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+), used AS MATERIALIZED (
+    SELECT doc_id, lang, source, unnest(regexp_extract_all({_LOWER_ASCII}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*)::HUGEINT AS times FROM used GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10
+), of_language AS (
+    SELECT lang, term, 1 + 1000000000 * (times + 2) // sum(times + 2) OVER (PARTITION BY lang) AS q FROM kept
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counted AS (
+    SELECT lang, source, term, q, count(doc_id)::HUGEINT AS times
+    FROM sources JOIN of_language USING (lang) LEFT JOIN used USING (lang, source, term) GROUP BY ALL
+), of_source AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (times + 2) // sum(times + 2) OVER (PARTITION BY lang, source) AS p FROM counted
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM of_source a JOIN of_source b USING (lang, term) GROUP BY ALL
+), listed AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang))
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM of_source WHERE times > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, encode(item)))::INT AS rank
+FROM listed QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -8,7 +8,16 @@ from ridelake.llm.toxicity import grade_toxicity, train_severity_model
 from tests.support import assert_matches_sql, sql_of
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.nearest_vectors, queries.repeated_passages])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicate_groups,
+        queries.nearest_vectors,
+        queries.repeated_passages,
+        queries.infilling_examples,
+        queries.source_divergences,
+    ],
+)
 def test_query_matches_its_sql(spark, generated, query):
     assert_matches_sql(query(spark, generated), sql_of(query), generated)
 
