@@ -36,10 +36,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write_and_read(frame, scratch_path(frame.sparkSession, "step"))
 
 
+def scratch_folder(spark: SparkSession) -> contextlib.AbstractContextManager[Location]:
+    """A new folder that all executors can reach, and that is removed after the block."""
+    return Location(spark, _scratch_root(spark)).staging()
+
+
 @contextlib.contextmanager
 def scratch_tables(spark: SparkSession, compression: str | None = None) -> Iterator[Materialize]:
     """A :func:`materialize` for tables that are needed only inside the block and are removed after it."""
-    with Location(spark, _scratch_root(spark)).staging() as folder:
+    with scratch_folder(spark) as folder:
         yield lambda frame: _write_and_read(frame, (folder / uuid.uuid4().hex).path, compression)
 
 
