@@ -8,16 +8,15 @@ ids, and put back into the gaps that they left in their documents. Which way a w
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import itertools
-from collections import Counter
 from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from ridelake.llm import stream_vbyte
 from ridelake.llm.arrays import bytes_array, flat_bytes, list_array, list_sums, offsets_of, owners, ranges
 from ridelake.llm.pretokens import character_classes, split_words
 from ridelake.llm.summaries import Batches, share
-from ridelake.llm.text import sliced
+from ridelake.llm.text import sliced, slices
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize
@@ -39,9 +38,9 @@ _ID = np.dtype("<i4")
 _DOCUMENT = ("doc_id", "text_hash")
 
 # What a word costs in memory beside its own bytes, and the longest one that is ever broadcast.
-_ENTRY_BYTES = 100
+_ENTRY_BYTES = 20
 _LONGEST_BROADCAST = 1024
-_COUNTER_BYTES = 96 << 20
+_COUNTER_BYTES = 20 << 20
 _BANDS_PER_DOUBLING = 8
 
 
@@ -51,7 +50,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 128 << 20) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text, as tiktoken gives them.
 
     The frequent words take at most ``broadcast_bytes`` of memory in a worker. A null or empty text has no ids, and
@@ -62,12 +61,11 @@ def encode_texts(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 128 << 20
         raise ValueError(f"the ranks lack a token for the byte {missing[0]}")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     vocabulary = materialize(encode_words(count_words(texts), ranks))
-    frequent, rare = _split_vocabulary(vocabulary, broadcast_bytes)
-    shared = share(docs.sparkSession, frequent)
+    shared = share(docs.sparkSession, _most_frequent(vocabulary, broadcast_bytes))
 
     keyed = texts.withColumn("text_hash", F.xxhash64("text"))
     # Both joins grow with the corpus on both sides, so neither may become a broadcast.
-    placed = lookup(_rare_words(keyed, shared), rare.hint("merge"), ["word"])
+    placed = lookup(_rare_words(keyed, shared), vocabulary.drop("count").hint("merge"), ["word"])
     fillings = placed.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("gaps"))
     return _reassemble(lookup(_outlines(keyed, shared), fillings.hint("merge"), _DOCUMENT, "left"), shared)
 
@@ -82,42 +80,44 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     # The last entry is null, and stands for every id that is not in the table.
     shared = share(encoded.sparkSession, pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary()))
 
-    def decode(lists: pa.Array) -> pa.Array:
-        table, (ids, offsets) = shared.value, _flat_ids(lists)
-        joined = table.take(np.minimum(ids.view(np.uint32), len(table) - 1))
-        is_unknown = list_sums(np.asarray(joined.is_null()), offsets) > 0
+    def decode_some(packed: pa.Array) -> pa.Array:
+        table, (ids, offsets) = shared.value, flat_bytes(packed, np.uint32)
+        joined = table.take(np.minimum(ids, len(table) - 1))
         data, byte_offsets = flat_bytes(joined.fill_null(b""))
-        return pc.if_else(pc.or_(lists.is_null(), is_unknown), None, bytes_array(data, byte_offsets[offsets]))
+        is_unknown = list_sums(np.asarray(joined.is_null()), offsets) > 0
+        return pc.if_else(is_unknown, None, bytes_array(data, byte_offsets[offsets]))
+
+    def decode(lists: pa.Array) -> pa.Array:
+        packed = _pack(lists)
+        return pc.if_else(lists.is_null(), None, pa.concat_arrays([decode_some(packed[i]) for i in slices(packed)]))
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>")))
 
 
 def packed_ids(ids: Column | str) -> Column:
     """A list of ids as little-endian 32-bit integers, the form in which trainers read them."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return bytes_array(*_flat_ids(lists))
-
-    return F.arrow_udf(pack, "binary")(ids)
+    return F.arrow_udf(_pack, "binary")(ids)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Every distinct pre-token of the column ``text``, as the bytes ``word``, with its ``count``."""
     classes = share(texts.sparkSession, character_classes())
 
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        return pa.record_batch({"word": pa.array(counts, pa.binary()), "count": pa.array(counts.values(), pa.int64())})
+    def added(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"})
 
     def count_in_task(batches: Batches) -> Batches:
-        counts, word_bytes = Counter(), 0
+        held = []
         for batch in sliced(batches):
-            words, times = split_words(batch["text"], classes.value)[0].value_counts().flatten()
-            counts.update(dict(zip(_as_bytes(words), times.to_numpy().tolist())))
-            word_bytes += words.nbytes
-            if word_bytes + len(counts) * _ENTRY_BYTES > _COUNTER_BYTES:
-                yield as_batch(counts)
-                counts, word_bytes = Counter(), 0
-        yield as_batch(counts)
+            words, _ = split_words(batch["text"], classes.value)
+            held.append(pa.table(words.value_counts().flatten(), ["word", "count"]))
+            if sum(part.nbytes for part in held) > _COUNTER_BYTES:
+                held = [added(held)]
+                if held[0].nbytes > _COUNTER_BYTES // 2:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from added(held).to_batches()
 
     counted = texts.select("text").mapInArrow(count_in_task, "word binary, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
@@ -162,31 +162,30 @@ class _FrequentWords:
 
     def __init__(self, table: pa.Table) -> None:
         ordered = table.sort_by([("count", "descending")])
-        self.words = ordered["word"].combine_chunks()
-        self.ids = pa.concat_arrays([pa.array([b""], ordered["ids"].type), *ordered["ids"].chunks])
-        self.classes = character_classes()
-
-    @functools.cached_property
-    def _codes(self) -> dict[bytes, int]:
-        return dict(zip(_as_bytes(self.words), itertools.count(1)))
+        self.words, self.ids = (
+            pa.concat_arrays([pa.array([b""]), *ordered[name].cast(pa.binary()).chunks]) for name in ("word", "ids")
+        )
+        self.hashes, codes = np.unique(_hashes(self.words), return_index=True)
+        self.codes, self.classes = codes.astype(np.uint32), character_classes()
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The words of the texts, their codes, and each text's offset among them."""
         words, offsets = split_words(texts, self.classes)
         distinct = words.dictionary_encode()
-        codes = np.fromiter(map(self._codes.get, _as_bytes(distinct.dictionary), itertools.repeat(0)), np.uint32)
+        codes = self.codes.take(np.searchsorted(self.hashes, _hashes(distinct.dictionary)), mode="clip")
+        codes *= np.asarray(pc.equal(self.words.take(codes), distinct.dictionary))
         return words, codes.take(distinct.indices.to_numpy()), offsets
 
 
-def _split_vocabulary(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[_FrequentWords, DataFrame]:
-    """The most frequent bands of repeated words that together fit the bound, and the table of all other words."""
+def _most_frequent(vocabulary: DataFrame, broadcast_bytes: int) -> _FrequentWords:
+    """The most frequent bands of repeated words that together fit the bound."""
     may_broadcast = (F.col("count") > 1) & (F.length("word") <= _LONGEST_BROADCAST)
     band = F.when(may_broadcast, F.ceil(F.log2("count") * _BANDS_PER_DOUBLING)).otherwise(0)
     cost = F.sum(F.length("word") + F.length("ids") + _ENTRY_BYTES)
     bands = sorted(collect_small(vocabulary.where(may_broadcast).groupBy(band).agg(cost)), reverse=True)
     totals = itertools.accumulate(size for _, size in bands)
     is_frequent = band > next((number for (number, _), total in zip(bands, totals) if total > broadcast_bytes), 0)
-    return _FrequentWords(vocabulary.where(is_frequent).toArrow()), vocabulary.where(~is_frequent).drop("count")
+    return _FrequentWords(vocabulary.where(is_frequent).toArrow())
 
 
 def _rare_words(keyed: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -239,9 +238,15 @@ def _as_bytes(words: pa.Array) -> list[bytes]:
     return words.to_numpy(zero_copy_only=False).tolist()
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, _as_bytes(words)), np.uint64, len(words))
+
+
 def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
 
 
-def _flat_ids(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().fill_null(-1).to_numpy().astype(_ID, copy=False), _list_offsets(lists)
+def _pack(lists: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    filled = ids.fill_null(-1) if ids.null_count else ids
+    return bytes_array(filled.to_numpy().astype(_ID, copy=False), _list_offsets(lists))
