@@ -7,43 +7,20 @@ Only the terms that two sources share are ever joined; all others are settled fr
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import inheritable_thread_target
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import bytes_array, flat_bytes, offsets_of, owners, ranges, run_starts
-from ridelake.llm.summaries import Batches
-from ridelake.llm.text import Words, sliced
-from ridelake.operators.bounded import collect_small
+from ridelake.llm.term_counts import write_term_counts
 from ridelake.operators.keyed import lookup
-from ridelake.schemas import INT, LONG, TEXT, record
-from ridelake.scratch import materialize, scratch_path, scratch_tables
-from ridelake.sources.folders import Location
-from ridelake.sources.stores import empty_frame
+from ridelake.scratch import materialize, scratch_folder, scratch_tables
 
 # Probabilities are whole numbers of billionths.
 SCALE = 1_000_000_000
-MAX_LANGUAGES = 100_000
 
 GROUP = ("lang", "source")
-TERM_COUNTS = record(lang=TEXT, source=TEXT, term=TEXT, count=LONG)
 
-_UNLIMITED_VOCABULARY = 2**31 - 1
-# The size of a vocabulary is forecast from one in this many of its terms.
-_FORECAST_STEP = 64
-_VECTORIZERS_AT_ONCE = 3
 _SOURCES_PER_BLOCK = 64
 
-# Each byte as it counts in a term: A-Z in lower case, and a blank for all other ASCII but a-z.
-_FOLDED = np.frombuffer(bytes(n if n > 0x7F or chr(n).isalpha() else 0x20 for n in range(256)).lower(), np.uint8)
-
 
 def source_divergence(
     docs: DataFrame,
@@ -60,22 +37,21 @@ def source_divergence(
 
     A term is a run of ASCII letters, in lower case, and other than ASCII characters. A language keeps the ``V`` terms
     that ``min_documents`` of its rows have. Among ``N`` kept occurrences, a term with ``count`` has the probability
-    ``1 + floor(SCALE * (count + smoothing) / (N + smoothing * V))``.
+    ``1 + floor(SCALE * (count + smoothing) / (N + smoothing * V))``. ``terms_per_vectorizer`` only splits the work.
 
     A null text, language or source counts as empty text. Texts count whole, and a repeated row each time. A source
     without terms is still compared, and without kept terms all values are 0. Ties go to the item that is first in
     UTF-8 order. Other columns, the id too, are ignored; no rows give no rows.
     """
-    with scratch_tables(docs.sparkSession) as save:
-        groups = save(_labelled(docs).select(*GROUP).distinct())
-        counts = term_counts(docs, min_documents, terms_per_vectorizer)
-        of_language = save(counts.groupBy("lang", "term").agg(F.sum("count").alias("lang_count")))
-        profiles = save(_profiles(groups, counts, of_language, smoothing))
-        p = _probability("count", "total", smoothing)
-        present = save(lookup(counts, profiles, GROUP).withColumn("p", p))
+    labelled = docs.select(*(F.coalesce(name, F.lit("")).alias(name) for name in (*GROUP, "text")))
+    with scratch_tables(docs.sparkSession) as save, scratch_folder(docs.sparkSession) as folder:
+        counts = write_term_counts(labelled, folder, min_documents, terms_per_vectorizer)
+        of_language = save(counts.groupBy("lang", "term_no").agg(F.sum("count").alias("lang_count")))
+        profiles = save(_profiles(labelled.select(*GROUP).distinct(), counts, of_language, smoothing))
+        present = lookup(counts, profiles, GROUP).withColumn("p", _probability("count", "total", smoothing))
 
         overused = (
-            lookup(present, of_language.hint("merge"), ["lang", "term"])
+            lookup(present, of_language.drop("lang"), ["term_no"])
             .withColumn("q", _probability("lang_count", "lang_total", smoothing))
             .where(F.col("p") > F.col("q"))
             .select(*GROUP, F.col("term").alias("item"), _discrimination("p", "q").alias("value"))
@@ -84,127 +60,14 @@ def source_divergence(
         return materialize(_ranked(_pair_values(profiles, present), "pair").unionByName(terms))
 
 
-def term_counts(docs: DataFrame, min_documents: int = 10, terms_per_vectorizer: int = 250_000) -> DataFrame:
-    """How often each source uses each kept term of its language; zero counts are left out.
-
-    A vectorizer holds its vocabulary in one process and broadcasts it. So a language with more than about
-    ``terms_per_vectorizer`` kept terms is dealt by term over several vectorizers, which changes no count.
-    """
-    if min_documents < 1:
-        raise ValueError("min_documents must be at least 1")
-    spark, labelled = docs.sparkSession, _labelled(docs)
-    languages = _vectorizer_languages(labelled, min_documents, terms_per_vectorizer)
-    if not languages:
-        return empty_frame(spark, TERM_COUNTS)
-
-    output = scratch_path(spark, "term-counts")
-    with Location(spark, output).staging() as folder:
-        # Filed by vectorizer, the corpus is read twice in all, however many languages it has.
-        dealt = _deal_terms(labelled, languages)
-        dealt.write.partitionBy("vectorizer").parquet(folder.path, compression="zstd")
-        stored = spark.read.schema(dealt.schema).parquet(folder.path)
-
-        def count(number: int) -> None:
-            documents = stored.where(F.col("vectorizer") == number).withColumn("terms", F.split(F.rtrim("terms"), " "))
-            sums = _source_sums(documents, min_documents)
-            sums.withColumn("lang", F.lit(languages[number])).write.parquet(f"{output}/{number}")
-
-        with ThreadPoolExecutor(_VECTORIZERS_AT_ONCE) as pool:
-            running = [pool.submit(inheritable_thread_target(spark)(count), n) for n in range(len(languages))]
-            for each in running:
-                each.result()
-    return spark.read.schema(TERM_COUNTS).parquet(output, recursiveFileLookup=True)
-
-
-def _source_sums(documents: DataFrame, min_documents: int) -> DataFrame:
-    """Vectorize the documents and add the vectors up per source.
-
-    ``Summarizer.sum`` would keep a dense vector per source and task, and derive the sum from a floating-point mean.
-    The same partial aggregation over the non-zero entries stays sparse and exact.
-    """
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=_UNLIMITED_VOCABULARY
-    ).fit(documents)
-    terms = pa.array(vectorizer.vocabulary, pa.string())
-    vocabulary = documents.sparkSession.createDataFrame(
-        pa.table({"index": np.arange(len(terms), dtype=np.int32), "term": terms}), record(index=INT, term=TEXT)
-    )
-    sums = (
-        vectorizer.transform(documents)
-        .select("source", F.unwrap_udt("vector").alias("vector"))
-        .select("source", F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "count"))
-        .groupBy("source", "index")
-        .agg(F.sum(F.col("count").cast("long")).alias("count"))
-    )
-    return sums.join(F.broadcast(vocabulary), "index").drop("index")
-
-
-def _labelled(docs: DataFrame) -> DataFrame:
-    return docs.select(*(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in (*GROUP, "text")))
-
-
-def _terms(texts: pa.Array) -> Words:
-    data, offsets = flat_bytes(texts)
-    return Words(bytes_array(_FOLDED.take(data), offsets, pa.string()))
-
-
-def _vectorizer_languages(labelled: DataFrame, min_documents: int, terms_per_vectorizer: int) -> list[str]:
-    """The language of each vectorizer. A language with too few documents to keep a term needs none."""
-
-    def draw(batches: Batches) -> Batches:
-        for batch in sliced(batches):
-            terms = _terms(batch["text"])
-            hashes = terms.hashes()
-            drawn = np.flatnonzero(hashes < 2**64 // _FORECAST_STEP)
-            found = pa.table({"row": owners(terms.offsets)[drawn], "term": hashes[drawn].view(np.int64)})
-            rows, hashes = (each.combine_chunks() for each in found.group_by(found.column_names).aggregate([]))
-            yield pa.record_batch({"lang": batch["lang"].take(rows), "term": hashes})
-
-    def frequent(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).count().where(F.col("count") >= min_documents).drop("count")
-
-    drawn = frequent(labelled.select("lang", "text").mapInArrow(draw, "lang string, term long"))
-    forecast = dict(collect_small(drawn.groupBy("lang").agg(F.count("*") * _FORECAST_STEP), MAX_LANGUAGES))
-    return [
-        lang
-        for (lang,) in sorted(collect_small(frequent(labelled.select("lang")), MAX_LANGUAGES))
-        for _ in range(math.ceil(forecast.get(lang, 1) / terms_per_vectorizer))
-    ]
-
-
-def _deal_terms(labelled: DataFrame, languages: list[str]) -> DataFrame:
-    """Per document and ``vectorizer`` of its language: its ``source``, and its ``terms``, each followed by a blank."""
-    names, first, shares = np.unique(np.array(languages, object), return_index=True, return_counts=True)
-    names = pa.array(names, pa.string())
-
-    def deal(batches: Batches) -> Batches:
-        for batch in sliced(each.filter(pc.is_in(each["lang"], names)) for each in batches):
-            language, terms = pc.index_in(batch["lang"], names).to_numpy(), _terms(batch["text"])
-            row = owners(terms.offsets)
-            number = first[language][row] + terms.hashes().view(np.int64) % shares[language][row]
-            order = np.argsort(row * len(languages) + number, kind="stable")
-            number, sizes = number[order], (terms.ends - terms.starts)[order] + 1
-            heads = np.flatnonzero(run_starts(row, number))
-            listed = terms.data.take(ranges(terms.starts[order], sizes))
-            yield pa.record_batch(
-                {
-                    "source": batch["source"].take(row[heads]),
-                    "terms": bytes_array(listed, offsets_of(sizes)[np.append(heads, len(row))], pa.string()),
-                    "vectorizer": number[heads],
-                }
-            )
-
-    return labelled.mapInArrow(deal, "source string, terms string, vectorizer long")
-
-
 def _profiles(groups: DataFrame, counts: DataFrame, of_language: DataFrame, smoothing: int) -> DataFrame:
-    """Per group: its ``total``, its language's sizes, and the probability ``absent`` of a term that it lacks."""
+    """Per group: a ``number``, its ``total``, its language's sizes, and its probability of an ``absent`` term."""
     totals = counts.groupBy(*GROUP).agg(F.sum("count").alias("total"))
     sizes = of_language.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_count").alias("lang_total"))
     blocks = groups.groupBy("lang").agg(F.ceil(F.count("*") / _SOURCES_PER_BLOCK).alias("blocks"))
-    languages = blocks.join(sizes, "lang", "left")
-    sized = lookup(groups.join(totals, list(GROUP), "left"), languages, ["lang"]).fillna(0)
-    return sized.withColumn("absent", _probability("0", "total", smoothing))
+    sized = lookup(groups.join(totals, list(GROUP), "left"), blocks.join(sizes, "lang", "left"), ["lang"]).fillna(0)
+    absent = _probability("0", "total", smoothing)
+    return sized.withColumns({"number": F.monotonically_increasing_id(), "absent": absent})
 
 
 def _pair_values(profiles: DataFrame, present: DataFrame) -> DataFrame:
@@ -218,40 +81,41 @@ def _pair_values(profiles: DataFrame, present: DataFrame) -> DataFrame:
         return _discrimination("p", against) - _discrimination("absent", against)
 
     def part(pairs: DataFrame, value: Column) -> DataFrame:
-        return pairs.select(*GROUP, F.col("other_source").alias("item"), value.alias("value"))
+        ends = ("number", "other_number")
+        return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"), value.alias("value"))
 
-    sources = profiles.select(*GROUP, "blocks", "absent")
+    sources = profiles.select("lang", "blocks", "number", "absent")
     histogram = present.groupBy(*sources.columns, "p").agg(F.count("*").alias("terms"))
-    postings = present.select(*sources.columns, "term", "p")
-    once = F.col("source") < F.col("other_source")
-    shared = _with_partners(postings, postings, ["lang", "term"]).where(once)
-    neither = F.col("vocabulary") * _discrimination("absent", "other_absent")
-    halves = (
-        part(_with_partners(profiles, sources, ["lang"]).where(once), neither)
-        .union(part(_with_partners(histogram, sources, ["lang"]), F.col("terms") * gain("other_absent")))
-        .union(part(shared, gain("other_p") - gain("other_absent")))
-        .groupBy("lang", F.sort_array(F.array("source", "item")).alias("pair"))
+    postings = present.select("term_no", "blocks", "number", "absent", "p")
+    once = F.col("number") < F.col("other_number")
+    all_absent = F.col("vocabulary") * _discrimination("absent", "other_absent")
+    sums = (
+        part(_with_partners(profiles, sources, "lang").where(once), all_absent)
+        .union(part(_with_partners(histogram, sources, "lang"), F.col("terms") * gain("other_absent")))
+        .union(part(_with_partners(postings, postings, "term_no").where(once), gain("other_p") - gain("other_absent")))
+        .groupBy("low", "high")
         .agg(F.sum("value").alias("value"))
     )
-    both_ways = halves.select("lang", "value", F.explode(F.array("pair", F.reverse("pair"))).alias("pair"))
-    return both_ways.select("lang", F.col("pair")[0].alias("source"), F.col("pair")[1].alias("item"), "value")
+    both_ways = sums.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("number", "other"), "value")
+    items = profiles.select(F.col("number").alias("other"), F.col("source").alias("item"))
+    return both_ways.join(items, "other").join(profiles, "number")
 
 
-def _with_partners(rows: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
-    """Join each row to the other sources' rows with its keys, whose further columns are named ``other_...``.
+def _with_partners(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """Join each row to the other groups' rows with its key, whose further columns are named ``other_...``.
 
     A key is split by block of partners, so that a language with very many sources is not one task's work.
     """
-    others = (F.col(name).alias(f"other_{name}") for name in partners.columns if name not in (*keys, "blocks"))
-    blocked = partners.select(*keys, F.pmod(F.xxhash64("source"), "blocks").alias("block"), *others)
+    others = (F.col(name).alias(f"other_{name}") for name in partners.columns if name not in (key, "blocks"))
+    blocked = partners.select(key, F.pmod(F.xxhash64("number"), "blocks").alias("block"), *others)
     repeated = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return lookup(repeated, blocked.hint("merge"), [*keys, "block"]).where(F.col("source") != F.col("other_source"))
+    return repeated.join(blocked.hint("merge"), [key, "block"]).where(F.col("number") != F.col("other_number"))
 
 
 def _probability(count: str, total: str, smoothing: int) -> Column:
-    # Decimals, because a count above nine billion times the scale no longer fits 64 bits.
-    occurrences = f"greatest({total} + {smoothing:d} * vocabulary, 1)"
-    return F.expr(f"1 + cast({count} + {smoothing:d} AS decimal(20)) * {SCALE} div {occurrences}")
+    # A count above nine billion times the scale no longer fits 64 bits, and takes the slower decimals.
+    scaled = (f"try_multiply(cast({count} + {smoothing:d} AS {kind}), {SCALE})" for kind in ("bigint", "decimal(20)"))
+    return 1 + F.coalesce(*(F.expr(f"{each} div greatest({total} + {smoothing:d} * vocabulary, 1)") for each in scaled))
 
 
 def _discrimination(p: str, q: str) -> Column:

@@ -8,8 +8,9 @@ from unittest import mock
 import pytest
 from pyspark.ml.feature import CountVectorizer
 
-from ridelake.llm import divergence
-from ridelake.llm.divergence import source_divergence, term_counts
+from ridelake.llm import divergence, term_counts
+from ridelake.llm.divergence import source_divergence
+from ridelake.sources.folders import Location
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import frame, in_order, rows_of
 
@@ -67,7 +68,8 @@ def test_sparse_sums_equal_dense_ones(spark, rows):
 def test_splitting_vocabularies_and_sources_changes_nothing(spark, rows):
     english, fit = [row for row in rows if row[2] == "en"], CountVectorizer.fit
     with (
-        mock.patch.multiple(divergence, _SOURCES_PER_BLOCK=2, _FORECAST_STEP=2),
+        mock.patch.object(divergence, "_SOURCES_PER_BLOCK", 2),
+        mock.patch.object(term_counts, "_FORECAST_STEP", 2),
         mock.patch.object(CountVectorizer, "fit", autospec=True, side_effect=fit) as fits,
     ):
         found = source_divergence(documents(spark, english, SHAPE), 1, 1, top_terms=3, terms_per_vectorizer=90)
@@ -75,9 +77,10 @@ def test_splitting_vocabularies_and_sources_changes_nothing(spark, rows):
     assert rows_of(found) == in_order(dense_divergences(english, 1, 1, top_terms=3))
 
 
-def test_a_term_is_kept_by_its_documents_and_counted_by_its_occurrences(spark):
+def test_a_term_is_kept_by_its_documents_and_counted_by_its_occurrences(spark, tmp_path):
     texts = [(1, "Often often OFTEN both", "en", "a"), (2, "both both", "en", "b"), (3, "often", "fr", "a")]
-    assert rows_of(term_counts(documents(spark, texts, SHAPE), 2)) == [("en", "a", "both", 1), ("en", "b", "both", 2)]
+    counts = term_counts.write_term_counts(documents(spark, texts, SHAPE), Location(spark, tmp_path), 2, 1000)
+    assert rows_of(counts.drop("term_no")) == [("en", "a", "both", 1), ("en", "b", "both", 2)]
 
 
 def test_probabilities_stay_exact_for_trillions_of_occurrences(spark):
