@@ -12,13 +12,19 @@ from ridelake.schemas import ANY_JSON, DOUBLE, FLAG, TEXT, record
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
 
+# A JSON string; a key or else a string value; and all up to the next digits that are too few to overflow.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_KEY_OR_STRING = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
+_UP_TO_DIGITS = rf'\G(?<before>(?:[^"0-9]++|{_STRING}|[0-9]{{19,}}+)*+)[0-9]++'
+
 
 def read_json(text: Column | str, data_type: DataType) -> Column:
     """Read text as ``data_type``; null unless the whole text is one JSON value of that kind.
 
     Whether a text is JSON does not depend on the type. A scalar of another kind is cast from its text, and
     is null if that fails, as is a list or object of the wrong kind; neither harms its neighbours. A list or
-    object read as text keeps its JSON. Of an object's repeated keys the last counts.
+    object read as text keeps its JSON, but a string is never taken for the list or object that it spells.
+    Of an object's repeated keys the last counts.
     """
     # One pass is enough unless the text is damaged or holds a value of the wrong kind.
     as_written = _map_scalars(data_type, lambda scalar: scalar if _is_read_strictly(scalar) else TEXT)
@@ -32,6 +38,16 @@ def read_json(text: Column | str, data_type: DataType) -> Column:
     return F.coalesce(*(value.try_cast(data_type) for value in readings))
 
 
+def json_shape(text: Column | str) -> Column:
+    """A JSON object with its strings emptied and its numbers made zero; null for any other text.
+
+    Keys, the kinds of all values, and numbers that might not fit 64 bits stay as they are.
+    """
+    emptied = _without_strings("btrim(source, ' \\t\\r\\n')")
+    shape = f"regexp_replace({emptied}, {_literal(_UP_TO_DIGITS)}, {_literal('${before}0')})"
+    return _apply(f"if({_read_exactly('source', record())}.value IS NULL, NULL, {shape})", text)
+
+
 def by_position(data_type: StructType) -> StructType:
     """The type with its own fields renamed ``_0``, ``_1``, ...; Spark cannot tell ``note`` from ``Note``."""
     return record(**{f"_{place}": field.dataType for place, field in enumerate(data_type)})
@@ -61,18 +77,31 @@ def _read_exactly(text: str, data_type: DataType) -> str:
 
 
 def _read_by_level(text: str, data_type: DataType) -> str:
-    """SQL that reads valid JSON, the entries of lists and maps one by one, since the parser cannot skip just one."""
+    """SQL that reads valid JSON, the entries of lists and maps one by one, since the parser cannot skip just one.
+
+    Read as text, an object looks like a string that spells one. A second copy without its strings tells them apart.
+    """
     if data_type == TEXT:
         return text
-    wrapped = f"""concat('{{"value":', {text}, '}}')"""
-    return _with_parsed(wrapped, record(value=_entries_as_text(data_type)), _read_entries("parsed.value", data_type))
+    if (shallow := _entries_as_text(data_type)) == data_type:
+        return _with_parsed(f"""concat('{{"value":', {text}, '}}')""", record(value=shallow), "parsed.value")
+    both = f"""concat('{{"value":', {text}, ',"shape":', {_without_strings(text)}, '}}')"""
+    entries = _read_entries("parsed.value", "parsed.shape", data_type)
+    return _with_parsed(both, record(value=shallow, shape=shallow), entries)
+
+
+def _without_strings(text: str) -> str:
+    return f"regexp_replace({text}, {_literal(_KEY_OR_STRING)}, '$1$2$2')"
 
 
 def _with_parsed(text: str, data_type: StructType, use: str) -> str:
     """SQL that parses a text inside a one-entry list, and so only once however often ``use`` names ``parsed``."""
-    # Field names come from the data, so they enter the SQL only as a binary literal.
-    schema = f"string(x'{data_type.json().encode().hex()}')"
-    return f"transform(array(from_json({text}, {schema}, {_STRICT})), parsed -> {use})[0]"
+    return f"transform(array(from_json({text}, {_literal(data_type.json())}, {_STRICT})), parsed -> {use})[0]"
+
+
+def _literal(text: str) -> str:
+    """Field names come from the data, so they enter the SQL only as a binary literal, which needs no escaping."""
+    return f"string(x'{text.encode().hex()}')"
 
 
 def _entries_as_text(data_type: DataType) -> DataType:
@@ -81,15 +110,22 @@ def _entries_as_text(data_type: DataType) -> DataType:
     return {ArrayType: ArrayType(TEXT), MapType: MapType(TEXT, TEXT)}.get(type(data_type), data_type)
 
 
-def _read_entries(value: str, data_type: DataType) -> str:
+def _read_entries(value: str, shape: str, data_type: DataType) -> str:
     if (shallow := _entries_as_text(data_type)) == data_type:
         return value
     if isinstance(data_type, ArrayType):
-        return f"transform({value}, entry -> {_read_by_level('entry', data_type.elementType)})"
+        entry = _read_by_level("entry", data_type.elementType)
+        return f"zip_with({value}, {shape}, (entry, outline) -> if(outline = '', NULL, {entry}))"
     if isinstance(data_type, MapType):
-        return f"transform_values({value}, (name, entry) -> {_read_by_level('entry', data_type.valueType)})"
-    numbered = f"cast({value} AS {_numbered_throughout(shallow).simpleString()})"
-    fields = (_read_entries(f"{numbered}._{place}", field.dataType) for place, field in enumerate(data_type))
+        entry = _read_by_level("entry", data_type.valueType)
+        is_no_string = f"each.key = name AND each.value = {_without_strings('entry')}"
+        is_real = f"NOT array_contains(map_values({shape}), '') OR exists(map_entries({shape}), each -> {is_no_string})"
+        return f"transform_values({value}, (name, entry) -> if({is_real}, {entry}, NULL))"
+    numbered = [f"cast({each} AS {_numbered_throughout(shallow).simpleString()})" for each in (value, shape)]
+    fields = (
+        _read_entries(*(f"{each}._{place}" for each in numbered), field.dataType)
+        for place, field in enumerate(data_type)
+    )
     return f"if({value} IS NULL, NULL, struct({', '.join(fields)}))"
 
 

@@ -1,22 +1,27 @@
 """Finding the fields that JSON records really have, including those that nobody foresaw.
 
-Each task notes the kinds of value at every path of its own records, and the distinct notes are merged. Spark's
-own inference is not used because it loses fields: those beside a stray value of another type or a repeated key,
-and names that differ only in case.
+Each record is reduced to its *shape*: the same JSON with every string emptied and every number made zero. Records
+have far fewer shapes than values, so each task keeps only its distinct ones. Those are then opened level by level,
+down to the kinds of value at every path. All of this runs in the JVM.
+
+Spark's own inference is not used because it loses fields: those beside a stray value of another type or a repeated
+key, and names that differ only in case.
 """
 
 from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from ridelake.functions.json_text import json_shape
 from ridelake.operators.bounded import collect_small
 from ridelake.schemas import DOUBLE, FLAG, LONG, TEXT, record
+from ridelake.scratch import materialize
 
 # More fields than this mean that the JSON uses its keys as data, which no table could hold.
 MAX_FIELDS = 20_000
@@ -27,7 +32,34 @@ ENTRIES = None
 _OBJECTS_NOTE = "objects"
 
 # The narrowest type that holds all values of the given kinds.
-_SCALAR_TYPES = (({"str"}, TEXT), ({"bool"}, FLAG), ({"int"}, LONG), ({"int", "float"}, DOUBLE))
+_SCALAR_TYPES = (({"text"}, TEXT), ({"flag"}, FLAG), ({"whole"}, LONG), ({"whole", "fraction"}, DOUBLE))
+
+# One job opens this many levels. Whatever lies deeper goes on to the next job.
+_LEVELS_PER_JOB = 4
+
+_IS_UNOPENED = "left(shape, 1) IN ('{', '[') AND length(shape) > 2"
+
+# Of an object's repeated keys the last counts.
+_FIELDS = """
+transform(array(from_json(shape, 'map<string, string>')), fields ->
+    if(size(array_distinct(map_keys(fields))) = size(fields), map_entries(fields),
+       filter(map_entries(fields), (each, place) ->
+           NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), each.key))))[0]
+"""
+
+_NEXT_LEVEL = f"""
+inline(CASE WHEN ({_IS_UNOPENED}) IS NOT TRUE THEN array(struct(path, shape))
+            WHEN startswith(shape, '{{')
+            THEN transform({_FIELDS}, each -> struct(array_append(path, each.key) AS path, each.value AS shape))
+            ELSE transform(array_distinct(from_json(shape, 'array<string>')),
+                           entry -> struct(array_append(path, NULL) AS path, entry AS shape)) END)
+"""
+
+_KIND = """
+CASE WHEN shape IS NULL THEN 'null' WHEN shape = '' THEN 'text' WHEN shape IN ('true', 'false') THEN 'flag'
+     WHEN startswith(shape, '{') THEN 'object' WHEN startswith(shape, '[') THEN 'list'
+     WHEN try_cast(shape AS bigint) IS NULL THEN 'fraction' ELSE 'whole' END
+"""
 
 
 class _Seen:
@@ -37,23 +69,12 @@ class _Seen:
         self.kinds: set[str] = set()
         self.below: dict[str | None, _Seen] = defaultdict(_Seen)
 
-    def note(self, value: object) -> None:
-        kind = type(value)
-        self.kinds.add("float" if kind is int and value.bit_length() > 63 else kind.__name__)
-        if kind is dict:
-            for name, inner in value.items():
-                self.below[name].note(inner)
-        elif kind is list:
-            for entry in value:
-                self.below[ENTRIES].note(entry)
-
-    def notes(self, path: tuple[str | None, ...] = ()) -> Iterator[str]:
-        yield from (json.dumps([path, kind]) for kind in self.kinds)
-        for step, inner in self.below.items():
-            yield from inner.notes((*path, step))
-
-    def at(self, path: Sequence[str | None]) -> _Seen:
-        return self.below[path[0]].at(path[1:]) if path else self
+    def note(self, path: Sequence[str | None], kind: str) -> None:
+        seen = self
+        for step in path:
+            seen.kinds.add("list" if step is ENTRIES else "object")
+            seen = seen.below[step]
+        seen.kinds.add(kind)
 
 
 def discover_fields(
@@ -61,14 +82,21 @@ def discover_fields(
 ) -> StructType:
     """The struct that holds every field of the JSON objects in a text column, or ``within`` them at a path.
 
-    It takes one full scan. Declared fields come first and keep their types, whether or not they occur. Any other
-    field whose type varies between rows is text; :func:`objects_among` gives the type of its objects.
+    It takes one full scan, and one more only if the values nest unusually deep. Declared fields come first and keep
+    their types, whether or not they occur. Any other field whose type varies between rows is text;
+    :func:`objects_among` gives the type of its objects.
     """
-    root = _Seen()
-    for (note,) in collect_small(frame.select(text).mapInArrow(_note_kinds, "note string").distinct(), MAX_FIELDS):
-        path, kind = json.loads(note)
-        root.at(path).kinds.add(kind)
-    return _struct_for(root.at(within), declared or record())
+    root, shapes = _Seen(), _shapes_within(frame, text, within)
+    while True:
+        shapes = shapes.distinct()
+        for _ in range(_LEVELS_PER_JOB):
+            shapes = shapes.selectExpr(_NEXT_LEVEL)
+        notes = collect_small(shapes.selectExpr("path", _KIND, _IS_UNOPENED).distinct(), MAX_FIELDS)
+        for path, kind, _ in notes:
+            root.note(path, kind)
+        if not any(is_unopened for *_, is_unopened in notes):
+            return _struct_for(root, declared or record())
+        shapes = materialize(shapes.where(_IS_UNOPENED))
 
 
 def objects_among(field: StructField) -> StructType | None:
@@ -76,22 +104,21 @@ def objects_among(field: StructField) -> StructType | None:
     return StructType.fromJson(json.loads(field.metadata[_OBJECTS_NOTE])) if _OBJECTS_NOTE in field.metadata else None
 
 
-def _note_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # NaN and Infinity are not JSON; int refuses them.
-    root, decoder = _Seen(), json.JSONDecoder(parse_constant=int)
-    for batch in batches:
-        for text in batch[0].drop_null():
-            try:
-                root.note(decoder.decode(text.as_py()))
-            except (ValueError, RecursionError):
-                continue
-    yield pa.record_batch({"note": pa.array(root.notes(), pa.string())})
+def _shapes_within(frame: DataFrame, text: Column | str, within: Sequence[str | None]) -> DataFrame:
+    shapes, shape = frame.select(F.explode(F.array(json_shape(text))).alias("shape")), F.col("shape")
+    for step in within:
+        if step is ENTRIES:
+            below = F.explode(F.array_distinct(F.from_json(F.when(shape.startswith("["), shape), ArrayType(TEXT))))
+        else:
+            below = F.from_json(F.when(shape.startswith("{"), shape), record(**{step: TEXT}))[step]
+        shapes = shapes.select(below.alias("shape"))
+    return shapes.selectExpr("cast(array() AS array<string>) AS path", "shape")
 
 
 def _type_for(seen: _Seen, declared: DataType | None) -> DataType:
-    kinds = seen.kinds - {"NoneType"}
+    kinds = seen.kinds - {"null"}
     if declared is None:
-        if kinds == {"dict"}:
+        if kinds == {"object"}:
             return _struct_for(seen, record())
         if kinds == {"list"}:
             entry = _type_for(seen.below[ENTRIES], None)
@@ -109,7 +136,7 @@ def _struct_for(seen: _Seen, declared: StructType) -> StructType:
     for name in [*known, *sorted(set(seen.below) - {ENTRIES, *known})]:
         inner = seen.below[name]
         if (data_type := _type_for(inner, known.get(name))) != record():
-            is_mixed = name not in known and data_type == TEXT and "dict" in inner.kinds
+            is_mixed = name not in known and data_type == TEXT and "object" in inner.kinds
             notes = {_OBJECTS_NOTE: _struct_for(inner, record()).json()} if is_mixed else None
             found.add(name, data_type, metadata=notes)
     return found

@@ -57,12 +57,10 @@ def write_snapshots(
     if stored or days is not None:
         # A search is needed whole, even if some of its pages were filed under another day.
         touched = on_days(pages, "poll_date", {run.poll_date for run in missing}).select("search_id")
-        pages = pages.where(value_range(touched, "search_id"))
-        chosen = lookup(pages, touched.distinct(), ["search_id"], "left_semi")
-    trip_type = discover_trip_type(spread(pages), TRIP)
+        chosen = lookup(pages.where(value_range(touched, "search_id")), touched.distinct(), ["search_id"], "left_semi")
     is_missing = F.concat_ws("/", *RUN).isin([f"{day}/{number}" for day, number in missing])
     with scratch_tables(spark) as save:
-        decoded = save(decode_pages(chosen, trip_type).select(*PAGE_FACTS, "trips"))
+        decoded = save(decode_pages(chosen, discover_trip_type(chosen, TRIP)).select(*PAGE_FACTS, "trips"))
         sink_snapshots(snapshots_of_decoded(cleaned, decoded).where(is_missing), output, missing)
 
 
