@@ -1,4 +1,9 @@
-"""Paths on whichever file system Spark itself reads."""
+"""Paths on whichever file system Spark itself reads, and folders that come into sight whole.
+
+Where a folder can be renamed in one step, that is how it is published. Elsewhere, as on most object stores, it gets
+the marker ``_STARTED`` first, then its files one by one, and ``_COMMITTED`` last. A folder with only the first marker
+is *unfinished*: readers pass over it, and the next write takes its place.
+"""
 
 from __future__ import annotations
 
@@ -9,13 +14,24 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 # The values of a partition's columns, as they are spelled in folder names.
 Partition = tuple[str, ...]
 
 SUPERSEDED = "_superseded"
+STARTED = "_STARTED"
+COMMITTED = "_COMMITTED"
+
+# "true" or "false". If unset, folders are renamed on the file systems that are known to do so in one step.
+RENAME_SETTING = "spark.ridelake.renameFolders"
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs")
+
+# Where, below a table's folder, its published folders lie.
+_TABLE_LEVELS = ("", "*/", "*/*/", "*/*/*/")
 
 # A write option. Folders here come into sight only once they are whole, so they need no file that says so.
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -29,6 +45,33 @@ def map_in_parallel(file_operation: Callable, items: Iterable) -> list:
         return list(pool.map(file_operation, items))
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches only this path, for the readers that take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_published(spark: SparkSession, paths: list[str], load: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """What ``load`` reads under the paths, but for the files in unfinished folders."""
+
+    def marked(marker: str) -> set[str]:
+        pattern = "{" + ",".join(level + marker for level in _TABLE_LEVELS) + "}"
+        found = map_in_parallel(lambda path: Location(spark, path).glob(pattern), paths)
+        return {path.removesuffix(marker) for some in found for path in some}
+
+    rows = load(paths)
+    if not marked(STARTED):
+        return rows
+    # Only a folder that was committed before the files were listed is sure to be listed whole.
+    committed, files = marked(COMMITTED), load(paths).inputFiles()
+    unfinished = tuple(_bare_path(Location(spark, path).uri) + "/" for path in marked(STARTED) - committed)
+    whole = [literal_path(unquote(uri)) for uri in files if not _bare_path(uri).startswith(unfinished)]
+    return load(whole) if whole else rows.where("false")
+
+
+def _bare_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
 class Location:
     """A file or folder, reached through Hadoop's file system API."""
 
@@ -56,48 +99,91 @@ class Location:
         """The full address, with which a task can open the path through another file system client."""
         return self._system.makeQualified(self._java_path).toUri().toASCIIString()
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which does not depend on any working folder."""
+        return self._system.makeQualified(self._java_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._java_path)
 
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._java_path).isFile()
 
+    def is_complete(self) -> bool:
+        """Whether the folder exists and is not unfinished."""
+        return self.exists() and not self._is_unfinished()
+
+    def has_data(self) -> bool:
+        """Whether any entry is neither hidden nor unfinished."""
+        return not all(child._is_unfinished() for child in self.children())
+
     def children(self) -> list[Location]:
         """The entries that Spark does not treat as hidden; none if the folder is absent."""
-        listed = self._paths(self._system.listStatus(self._java_path)) if self.exists() else []
-        names = (path.rpartition("/")[2] for path in listed)
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return [entry for entry in self._entries() if not entry.name.startswith(("_", "."))]
+
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths that match a pattern below this folder."""
+        return self._paths(self._system.globStatus(self._new_path(f"{literal_path(self.path)}/{pattern}")))
 
     def partition(self, columns: Sequence[str], values: Sequence[object]) -> Location:
         """The sub-folder ``<column>=<value>/...``."""
         return self / "/".join(f"{name}={value}" for name, value in zip(columns, values, strict=True))
 
     def partitions(self, columns: Sequence[str]) -> list[Partition]:
-        """The values of all sub-folders ``<column>=<value>/...`` that exist."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        pattern = "/".join([literal, *(f"{name}=*" for name in columns)])
-        found = self._paths(self._system.globStatus(self._new_path(pattern)))
+        """The values of all complete sub-folders ``<column>=<value>/...``."""
+        pattern = "/".join(f"{name}=*" for name in columns)
+
+        def marked(marker: str) -> set[str]:
+            return {path.rpartition("/")[0] for path in self.glob(f"{pattern}/{marker}")}
+
+        if (found := self.glob(pattern)) and (started := marked(STARTED)):
+            found = sorted(set(found) - (started - marked(COMMITTED)))
         return [tuple(level.partition("=")[2] for level in path.split("/")[-len(columns) :]) for path in found]
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._java_path)
 
     def move_to(self, target: Location) -> None:
-        """Rename in one step. ``target`` must not exist."""
-        destination = target._java_path
-        self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._java_path, destination):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        """Publish this folder's files as ``target``, all or none. ``target`` must be absent or unfinished."""
+        if target.exists():
+            if not target._is_unfinished():
+                raise FileExistsError(f"{target.path} is already published")
+            target._move_files(target / SUPERSEDED / uuid.uuid4().hex)
+        elif self._rename_folder(target):
+            return
+        else:
+            (target / STARTED).write_text("")
+        self._move_files(target)
+        (target / COMMITTED).write_text("")
 
     def retire(self, root: Location) -> None:
-        """Take a replaced folder out of readers' sight. It is kept under ``<root>/_superseded``."""
-        self.move_to(root / SUPERSEDED / f"{self.path.removeprefix(root.path).lstrip('/')}-{uuid.uuid4().hex}")
+        """Take a replaced folder out of readers' sight. Its files are kept under ``<root>/_superseded``."""
+        kept = root / SUPERSEDED / f"{self.path.removeprefix(root.path).lstrip('/')}-{uuid.uuid4().hex}"
+        if self._rename_folder(kept):
+            return
+        if not (self / STARTED).exists():
+            (self / STARTED).write_text("")
+        if (self / COMMITTED).exists():
+            (self / COMMITTED).rename(kept / COMMITTED)
+        self._move_files(kept)
+
+    def rename(self, target: Location) -> None:
+        """Ask the file system for a rename. ``target`` must not exist."""
+        self._system.mkdirs(target._java_path.getParent())
+        if not self._system.rename(self._java_path, target._java_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def write_text(self, text: str) -> None:
         """Create a small file, which must not exist."""
         with contextlib.closing(self._system.create(self._java_path, False)) as stream:
             stream.write(text.encode())
 
+    def read_text(self) -> str:
+        """All of a small UTF-8 file."""
+        with contextlib.closing(self._system.open(self._java_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     @contextlib.contextmanager
     def lines(self) -> Iterator[Iterator[str]]:
         """Open a UTF-8 file to read a few lines, such as a header."""
@@ -118,6 +204,32 @@ class Location:
         """Remove a folder with all that is in it. Only for a folder that the caller itself has made."""
         self._system.delete(self._java_path, True)
 
+    def _is_unfinished(self) -> bool:
+        return (self / STARTED).exists() and not (self / COMMITTED).exists()
+
+    def _entries(self) -> list[Location]:
+        listed = self._paths(self._system.listStatus(self._java_path)) if self.exists() else []
+        return [self / path.rpartition("/")[2] for path in listed]
+
+    def _rename_folder(self, target: Location) -> bool:
+        """Whether the folder could be renamed in one step. A refusal that changed nothing is no error."""
+        by_scheme = self._system.getUri().getScheme() in _RENAMING_SCHEMES
+        if self.spark.conf.get(RENAME_SETTING, str(by_scheme)).lower() != "true":
+            return False
+        try:
+            self.rename(target)
+        except (OSError, Py4JJavaError):
+            if target.exists() or not self.exists():
+                raise
+            return False
+        return True
+
+    def _move_files(self, target: Location) -> None:
+        def move(entry: Location) -> None:
+            (entry.rename if entry.is_file() else entry._move_files)(target / entry.name)
+
+        map_in_parallel(move, (entry for entry in self._entries() if entry.name not in (STARTED, SUPERSEDED)))
+
     @functools.cached_property
     def _java_path(self):
         return self._new_path(self.path)

@@ -1,13 +1,13 @@
 """All-or-nothing writes.
 
-Spark writes into a hidden folder, and each partition is then renamed into place. A folder that exists is
-therefore complete, which is how restarted jobs recognise finished work. This needs one writer per table and
-a file system with atomic renames.
+Spark writes into a hidden folder, and each partition is then moved into place: by one rename, or file by file
+with a marker written last. A folder that readers see is therefore complete, which is how restarted jobs recognise
+finished work. This needs one writer per table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -18,6 +18,9 @@ from ridelake.sources.formats import PARQUET, FileFormat
 
 NOTE_FILE = "_NOTE"
 
+# One text for all folders, or a function from the folder of the rows just written to each partition's text.
+Note = str | Callable[[Location], Mapping[Partition, str]]
+
 
 def publish(
     frame: DataFrame,
@@ -28,11 +31,11 @@ def publish(
     target: Callable[[Partition], Location] | None = None,
     expected: Iterable[Sequence[object]] = (),
     sort_by: Sequence[Column | str] = (),
-    note: str | None = None,
+    note: Note | None = None,
 ) -> dict[Partition, Location]:
     """Write all partitions in one Spark job, then move each into place. Returns where they went.
 
-    ``target`` names a partition's folder under ``root``; a folder that already exists is left untouched.
+    ``target`` names a partition's folder under ``root``; a folder that is already complete is left untouched.
     Without partition columns, the whole frame is the one partition ``()``. The ``expected`` partitions get a
     folder even if they have no rows. ``sort_by`` orders the rows of each file, and ``note`` is a text that
     appears in each folder together with its data.
@@ -47,23 +50,29 @@ def publish(
 
         def move(partition: Partition) -> Location | None:
             folder = target(partition) if target else root.partition(partition_by, partition)
-            if folder.exists():
+            if folder.is_complete():
                 return None
             staged = stage.partition(partition_by, partition)
             if partition not in written:
                 staged.make_folder()
-            if note is not None:
-                (staged / NOTE_FILE).write_text(note)
+            if notes.get(partition) is not None:
+                (staged / NOTE_FILE).write_text(notes[partition])
             staged.move_to(folder)
             return folder
 
         file_format.writer(frame).partitionBy(list(partition_by)).save(stage.path)
         written = set(stage.partitions(partition_by) if partition_by else [()])
         partitions = sorted({*written, *(tuple(map(str, values)) for values in expected)})
+        notes = note(stage) if callable(note) else dict.fromkeys(partitions, note)
         folders = map_in_parallel(move, partitions)
     return {partition: folder for partition, folder in zip(partitions, folders, strict=True) if folder}
 
 
+def read_note(folder: Location) -> str:
+    """The note that a folder was published with; empty if it has none."""
+    return (folder / NOTE_FILE).read_text() if (folder / NOTE_FILE).exists() else ""
+
+
 def write_together(spark: SparkSession, *writes: Callable[[], object]) -> list:
     """Run independent jobs side by side, so that one's last tasks do not leave the cluster idle; list their results."""
     with ThreadPoolExecutor(len(writes)) as pool:

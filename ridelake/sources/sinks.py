@@ -118,4 +118,4 @@ def sink_parsed_trips(rides: DataFrame, path: str, days: Iterable[object] = ())
 
 
 def _first_free(numbered: Callable[[int], Location]) -> Location:
-    return next(folder for folder in map(numbered, itertools.count()) if not folder.exists())
+    return next(folder for folder in map(numbered, itertools.count()) if not folder.is_complete())

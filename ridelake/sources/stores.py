@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass, field
 from functools import cached_property
@@ -9,17 +10,25 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
-from ridelake.operators.bounded import distinct_values
+from ridelake.functions.lists import constant_list
+from ridelake.operators.bounded import collect_small, distinct_values
 from ridelake.operators.keyed import drop_copies
-from ridelake.sources.folders import Location, Partition, map_in_parallel
+from ridelake.schemas import INT, LONG, TEXT, record
+from ridelake.sources.folders import Location, Partition, map_in_parallel, read_published
 from ridelake.sources.formats import PARQUET, FileFormat
-from ridelake.sources.publishing import NOTE_FILE, publish
+from ridelake.sources.publishing import publish, read_note
 
 _BATCHES_PER_FOLD = 8
 _BUCKET_BITS = 20
 
+# A numbered folder of a partition.
+Numbered = tuple[Partition, int]
+
+_KEY_SPAN = record(number=INT, lowest=LONG, highest=LONG)
+_ANY_KEY = (-(2**63), 2**63 - 1)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -30,7 +39,8 @@ def read_partitions(root: Location, schema: StructType) -> DataFrame:
     """A Parquet table whose partitions are each written once; empty if none is written yet."""
     if not any(root.children()):
         return empty_frame(root.spark, schema)
-    return root.spark.read.schema(schema).parquet(root.path).select(*schema.names)
+    reader = PARQUET.reader(root.spark).schema(schema).option("basePath", root.path)
+    return read_published(root.spark, [root.path], reader.load).select(*schema.names)
 
 
 @dataclass(frozen=True)
@@ -45,7 +55,7 @@ class _NumberedFolders:
     _: KW_ONLY
     partition_by: str | None = None
     file_format: FileFormat = PARQUET
-    _written: dict[Partition, list[int]] = field(default_factory=dict, init=False, compare=False)
+    _written: set[Numbered] = field(default_factory=set, init=False, compare=False)
 
     @cached_property
     def root(self) -> Location:
@@ -53,13 +63,13 @@ class _NumberedFolders:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(self.root.children())
+        return bool(self.numbers())
 
     @property
     def _columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _numbers(self, partitions: Iterable[object] | None = None) -> dict[Partition, list[int]]:
+    def numbers(self, partitions: Iterable[object] | None = None) -> dict[Partition, list[int]]:
         """The numbers that each of the given partition values, or each partition, has used, in order."""
         if partitions is not None:
             wanted = [(str(value),) for value in partitions]
@@ -83,21 +93,36 @@ class _NumberedFolders:
         rows = self.file_format.reader(self.spark).schema(self.schema).options(**layout).load(paths)
         return rows.to(self.schema.toNullable())
 
-    def _publish(self, frame: DataFrame, **options) -> None:
+    def _read(self, folders: Iterable[Numbered]) -> DataFrame:
+        return self._load([self._folder(*each).path for each in folders])
+
+    def _touched(self, rows: DataFrame) -> list | None:
+        return distinct_values(rows, self.partition_by) if self.partition_by else None
+
+    def _publish(self, frame: DataFrame, number: Callable[[Partition], int] | None = None, **options) -> None:
         is_new = not self.root.exists()
 
-        def next_folder(partition: Partition) -> Location:
-            return self._folder(partition, 0 if is_new else max(self._used(partition), default=-1) + 1)
+        def next_number(partition: Partition) -> int:
+            return 0 if is_new else max(self._used(partition), default=-1) + 1
+
+        def folder_of(partition: Partition) -> Location:
+            return self._folder(partition, (number or next_number)(partition))
+
+        published = publish(frame, self.root, self._columns, self.file_format, target=folder_of, **options)
+        self._written.update((partition, int(folder.name.partition("=")[2])) for partition, folder in published.items())
 
-        published = publish(frame, self.root, self._columns, self.file_format, target=next_folder, **options)
-        for partition, folder in published.items():
-            self._written.setdefault(partition, []).append(int(folder.name.partition("=")[2]))
+    def remove_own(self, folders: Iterable[Numbered]) -> list[Location]:
+        """Remove those of the folders that this very object wrote, and return the others."""
+        folders = set(folders)
+        own = folders & self._written
+        map_in_parallel(lambda each: self._folder(*each).remove(), own)
+        self._written.difference_update(own)
+        return [self._folder(*each) for each in sorted(folders - own)]
 
-    def _expire_own(self, keep: int) -> None:
-        """Remove the folders that this very object wrote, but for the last few of each partition."""
-        for partition, numbers in self._written.items():
-            while len(numbers) > keep:
-                self._folder(partition, numbers.pop(0)).remove()
+    def _expire_own(self, in_use: Callable[[int], Iterable[int]]) -> None:
+        """Remove the own folders that are not ``in_use`` beside the newest that this object wrote to a partition."""
+        newest = dict(sorted(self._written))
+        self.remove_own((part, number) for part, number in self._written if number not in in_use(newest[part]))
 
 
 @dataclass(frozen=True)
@@ -108,11 +133,15 @@ class VersionedTable(_NumberedFolders):
 
     def current_folders(self, partitions: Iterable[object] | None = None) -> list[Location]:
         """Where the current data of the given partition values lies; all of it by default."""
-        return [self._folder(partition, used[-1]) for partition, used in self._numbers(partitions).items()]
+        return [self._folder(partition, used[-1]) for partition, used in self.numbers(partitions).items()]
+
+    def superseded(self) -> list[Numbered]:
+        """The versions that new readers no longer use."""
+        return [(partition, number) for partition, used in self.numbers().items() for number in used[:-1]]
 
     def superseded_folders(self) -> list[Location]:
-        """The versions that new readers no longer use, for a retention job to expire."""
-        return [self._folder(part, number) for part, used in self._numbers().items() for number in used[:-1]]
+        """Where the :meth:`superseded` versions lie, for a retention job to expire."""
+        return [self._folder(*each) for each in self.superseded()]
 
     def retire_superseded(self) -> None:
         """Leave only the current versions in sight, so that any reader of the folder sees each row once."""
@@ -120,15 +149,24 @@ class VersionedTable(_NumberedFolders):
 
     def expire_own_versions(self) -> None:
         """Remove what this object wrote and has since replaced twice. A long-running job calls this as it goes."""
-        self._expire_own(keep=2)
+        self._expire_own(lambda newest: (newest - 1, newest))
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows. The frame keeps showing them until their version is retired or expired."""
         return self._load([folder.path for folder in self.current_folders(partitions)])
 
-    def replace(self, frame: DataFrame, partitions: Iterable[object] = (), note: str | None = None) -> None:
-        """Replace the partitions that ``frame`` has rows for, and the listed ones even if it has none."""
-        self._publish(frame, expected=[[value] for value in partitions], note=note)
+    def replace(
+        self,
+        frame: DataFrame,
+        partitions: Iterable[object] = (),
+        note: str | None = None,
+        version: Callable[[Partition], int] | None = None,
+    ) -> None:
+        """Replace the partitions that ``frame`` has rows for, and the listed ones even if it has none.
+
+        ``version`` may give each partition's new, higher number, such as that of the last input that it covers.
+        """
+        self._publish(frame, version, expected=[[value] for value in partitions], note=note)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that ``batch`` touches by ``combine(their rows, batch)``.
@@ -136,55 +174,86 @@ class VersionedTable(_NumberedFolders):
         Partitions switch over one by one. If a stop falls in between, merge the batch again: ``combine``
         must give the same result when it sees a batch twice.
         """
-        touched = distinct_values(batch, self.partition_by) if self.partition_by and self.exists() else None
+        touched = self._touched(batch) if self.root.exists() else None
         if touched != []:
             self.replace(combine(self.read(touched), batch), touched or ())
             self.expire_own_versions()
 
     def note(self) -> str:
-        """The note that the current version of an unpartitioned table was written with."""
-        for folder in self.current_folders():
-            with (folder / NOTE_FILE).lines() as lines:
-                return "\n".join(lines)
-        return ""
+        """The note that the current version was written with; that of the first partition if there are several."""
+        return "".join(map(read_note, self.current_folders()[:1]))
 
 
 @dataclass(frozen=True, kw_only=True)
 class AppendLog(_NumberedFolders):
-    """A table that only grows, one ``part`` per write. Rows with equal, non-null ``keys`` are copies."""
+    """A table that only grows, one ``part`` per write. Rows with equal, non-null ``keys`` are copies.
+
+    If the first key is a number, :meth:`append` notes its lowest and highest value beside each part. Such numbers
+    grow with time, so a batch of new rows is checked for copies without opening any stored part.
+    """
 
     number_name = "part"
 
     keys: Sequence[str]
+    _spans: dict[Numbered, tuple[int, ...]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partition values, or all rows. Other partitions are not even listed."""
-        if partitions is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            folders = (self.root.partition(self._columns, [value]) for value in partitions)
-            paths = [folder.path for folder in folders if folder.exists()]
-        return self._load(paths)
+        folders = [self.root] if partitions is None else [self.root.partition(self._columns, [v]) for v in partitions]
+        return read_published(self.spark, [folder.path for folder in folders if any(folder.children())], self._load)
+
+    def read_parts(self, parts: Iterable[Numbered]) -> DataFrame:
+        """The rows of some of the parts that :meth:`numbers` lists."""
+        return self._read(parts)
 
     def append(self, rows: DataFrame, may_repeat: bool = True) -> None:
-        """Add the rows whose keys are new. Only the partitions that they touch are read."""
+        """Add the rows whose keys are new. Only the parts that may hold one of their keys are read."""
         new_rows = drop_copies(rows, self.keys) if may_repeat else rows
         if self.root.exists():
-            touched = distinct_values(rows, self.partition_by) if self.partition_by else None
-            new_rows = new_rows.join(self.read(touched), list(self.keys), "left_anti")
-        self.append_unchecked(new_rows)
+            new_rows = new_rows.join(self._read(self.parts_that_may_hold(rows)), list(self.keys), "left_anti")
+        self._publish(new_rows.select(*self.schema.names), note=self._note_spans if self._has_spans else None)
+
+    def append_unchecked(self, rows: DataFrame, part: int | None = None) -> None:
+        """Add rows that the caller knows to be distinct and new, as the next part or a given, unused one."""
+        self._publish(rows.select(*self.schema.names), None if part is None else lambda _: part)
+
+    def parts_that_may_hold(self, rows: DataFrame) -> list[Numbered]:
+        """The parts of the rows' partitions, but for those whose span holds the first key of none of the rows."""
+        parts = [(partition, n) for partition, used in self.numbers(self._touched(rows)).items() for n in used]
+        if not (parts and self._has_spans):
+            return parts
+        spans = zip(parts, map_in_parallel(self._span, parts))
+        entries = [
+            {"label": "".join(partition), "spans": [dict(zip(_KEY_SPAN.names, (n, *span))) for (_, n), span in some]}
+            for partition, some in itertools.groupby(spans, key=lambda each: each[0][0])
+        ]
+        by_label = F.map_from_entries(constant_list(entries, record(label=TEXT, spans=ArrayType(_KEY_SPAN))))
+        key, label = F.col(self.keys[0]), F.concat_ws("", *self._columns)
+        holding = F.filter(F.try_element_at(by_label, label), lambda span: key.between(span["lowest"], span["highest"]))
+        found = collect_small(rows.select(*self._columns, F.explode(holding["number"])).distinct())
+        return sorted((tuple(map(str, partition)), number) for *partition, number in found)
+
+    @property
+    def _has_spans(self) -> bool:
+        return isinstance(self.schema[self.keys[0]].dataType, IntegralType)
+
+    def _span(self, part: Numbered) -> tuple[int, ...]:
+        if part not in self._spans:
+            self._spans[part] = tuple(map(int, read_note(self._folder(*part)).split())) or _ANY_KEY
+        return self._spans[part]
 
-    def append_unchecked(self, rows: DataFrame) -> None:
-        """Add rows that the caller knows to be distinct and new."""
-        self._publish(rows.select(*self.schema.names))
+    def _note_spans(self, staged: Location) -> dict[Partition, str]:
+        written = self.file_format.reader(self.spark).schema(self.schema).load(staged.path)
+        spans = collect_small(written.groupBy(*self._columns).agg(F.min(self.keys[0]), F.max(self.keys[0])).dropna())
+        return {tuple(map(str, partition)): f"{lowest} {highest}" for *partition, lowest, highest in spans}
 
 
 @dataclass(frozen=True, kw_only=True)
 class UpsertTable(_NumberedFolders):
-    """A partitioned table to which each batch adds only its own rows; ``combine`` keeps the current one per key.
+    """A table to which each batch adds only its own rows; ``combine`` reduces those of a key to the current one.
 
-    Every few batches a partition is folded: that ``change`` holds all its current rows and replaces the earlier
-    ones, which bounds both the work of a read and the space taken.
+    Every eighth ``change`` of a partition takes in the seven before it, every 64th the 63 before it, and so on. A
+    row is thus rewritten only a logarithmic number of times, and a read opens only logarithmically many changes.
     """
 
     number_name = "change"
@@ -193,23 +262,42 @@ class UpsertTable(_NumberedFolders):
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows of the given partition values, or all of them."""
-        numbers = self._numbers(partitions)
-        paths = [
-            self._folder(partition, number).path
-            for partition, (*_, last) in numbers.items()
-            for number in range(last - last % _BATCHES_PER_FOLD, last + 1)
-        ]
-        return self._load(paths) if len(paths) == len(numbers) else self.combine(self._load(paths))
+        changes = self._live_changes(partitions)
+        return self._read(changes) if len(changes) == len(dict(changes)) else self.combine(self._read(changes))
+
+    def note(self) -> str:
+        """The note of the newest change to an unpartitioned table."""
+        return "".join(read_note(self._folder(*change)) for change in self._live_changes()[:1])
 
-    def upsert(self, changed: DataFrame) -> None:
-        """Add rows that are already combined among themselves. Adding them twice changes no result."""
+    def upsert(self, changed: DataFrame, note: str | None = None) -> None:
+        """Add rows that are already combined among themselves.
+
+        Partitions take them in one by one. If a stop may fall in between, ``combine`` must give the same result when
+        it sees the rows twice.
+        """
         rows = changed.select(*self.schema.names)
         if self.root.exists():
-            numbers = self._numbers(distinct_values(changed, self.partition_by))
-            if due := [value for (value,), used in numbers.items() if (used[-1] + 1) % _BATCHES_PER_FOLD == 0]:
-                rows = self.combine(self.read(due).unionByName(rows))
-        self._publish(rows)
-        self._expire_own(keep=_BATCHES_PER_FOLD + 1)
+            before = self._live_changes(self._touched(changed))
+            newest = dict(sorted(before))
+            if folded := [(part, number) for part, number in before if number not in _live_with(newest[part] + 1)]:
+                rows = self.combine(self._read(folded).unionByName(rows))
+        self._publish(rows, note=note)
+        self._expire_own(lambda newest: [*_live_with(newest), *_live_with(newest - 1)])
+
+    def _live_changes(self, partitions: Iterable[object] | None = None) -> list[Numbered]:
+        return [(part, number) for part, used in self.numbers(partitions).items() for number in _live_with(used[-1])]
+
+
+def _live_with(newest: int) -> list[int]:
+    """The changes, newest first, that together hold all batches up to ``newest``, each once."""
+    live = []
+    while newest >= 0:
+        live.append(newest)
+        batches = 1
+        while (newest + 1) % (batches * _BATCHES_PER_FOLD) == 0:
+            batches *= _BATCHES_PER_FOLD
+        newest -= batches
+    return live
 
 
 def id_bucket(id_name: str) -> Column:

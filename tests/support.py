@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import importlib
 import importlib.util
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from unittest import mock
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from ridelake.queries.catalog import Query
 from ridelake.schemas import TABLES
 from ridelake.sources.folders import Location
+from ridelake.sources.tables import stream_table
 
 
 def arrow_table(schema: StructType, rows: list) -> pa.Table:
@@ -40,6 +42,12 @@ def land(folder: Path, name: str, rows: list) -> None:
     pq.write_table(arrow_table(TABLES[name], rows), table / f"{len(list(table.iterdir())):03}.parquet")
 
 
+def feed(spark: SparkSession, job, folder: Path, name: str, rows: list, *arguments) -> None:
+    """Land one more file, then let a streaming job catch up and stop."""
+    land(folder, name, rows)
+    job.start(stream_table(spark, str(folder), name), *arguments).awaitTermination()
+
+
 def write_landing(folder: Path, **tables: list) -> str:
     """A landing folder with all tables; those that are not given are empty."""
     for name in TABLES:
@@ -131,3 +139,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def make_unreadable(folder: Path) -> None:
+    """Damage the Parquet files under a test's own folder, so that any step that still reads them fails."""
+    for file in Path(folder).rglob("*.parquet"):
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
