@@ -2,47 +2,63 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridelake.functions.paths import asset_name
 from ridelake.operators.assets import asset_inventory, downloaded_files, exclude_people
-from ridelake.operators.bounded import rows_with_ids, value_span
-from ridelake.operators.keyed import drop_copies, keep_last
-from ridelake.schemas import BLACKLIST, BYTES, CLOCK_TIME, LONG, TEXT, record
+from ridelake.operators.bounded import distinct_values, rows_with_ids, value_span
+from ridelake.operators.keyed import drop_copies, keep_last, lookup, union_by_name
+from ridelake.schemas import BLACKLIST, BYTES, CLOCK_TIME, INT, LONG, TEXT, record
+from ridelake.sources.folders import Location
 from ridelake.sources.plain_files import write_files
 from ridelake.sources.scans import scan_blacklist
-from ridelake.sources.stores import AppendLog
+from ridelake.sources.stores import AppendLog, VersionedTable
+
+NAME_BUCKETS = 64
 
 # seq is that of the download, and null for a file that was there before any download.
 _STORED_FILES = record(file_name=TEXT, modified_at=CLOCK_TIME, content=BYTES, seq=LONG)
+_DROPPED = record(dropped_versions=LONG, dropped_bytes=LONG)
+_COMPACTED_FILES = StructType([*_STORED_FILES, *_DROPPED, *record(bucket=INT)])
 
 
 class PictureStore:
     """Picture files as rows of a table, because billions of tiny files would overwhelm a file system.
 
-    A newer download of a name is appended and hides the older one, so stored bytes are never rewritten.
+    A newer download of a name is appended as a ``part`` and hides the older one, so a sync never rewrites stored
+    bytes. :meth:`compact` later folds the parts into buckets of names, which hold only the current files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._log = AppendLog(spark, path, _STORED_FILES, keys=("file_name", "seq"))
+        # A bucket's version is the last part that it has taken in, and its note the number of buckets.
+        self._buckets = VersionedTable(spark, f"{path}/compacted", _COMPACTED_FILES, partition_by="bucket")
+        self._finished = Location(spark, path) / "_compactions"
 
     def read(self, *columns: Column | str) -> DataFrame:
         """``file_name``, ``seq`` and the given columns of each current file, and how many ``versions`` it had.
 
         The columns are computed before the shuffle, so asking for a digest does not move the bytes.
         """
-        every = self._log.read().select("file_name", "seq", *columns)
-        return keep_last(every, ["file_name"], ["seq"], versions=F.count("*"))
+        every = self._every().select("file_name", "seq", *columns, (F.col("dropped_versions") + 1).alias("versions"))
+        return keep_last(every, ["file_name"], ["seq"], versions=F.sum("versions"))
+
+    def compacted(self) -> DataFrame:
+        """The files as of the last compaction, with the ``dropped_versions`` and ``dropped_bytes`` of each name."""
+        return self._buckets.read().drop("bucket")
 
     def inventory(self) -> DataFrame:
-        """The people who have a picture here, possibly with repeats."""
-        return asset_inventory(self._log.read().select("file_name"))
+        """The people who have a picture here, possibly with repeats. All tasks list them; none reads bytes."""
+        return asset_inventory(self._every().select("file_name"))
 
     def adopt(self, files: DataFrame) -> None:
         """Take over the files of an existing picture folder, except for names that the store has."""
-        unknown = files.join(self._log.read(), "file_name", "left_anti")
-        self._log.append_unchecked(unknown.withColumn("seq", F.lit(None).cast(LONG)))
+        unknown = files.join(self._every(), "file_name", "left_anti")
+        self._append(unknown.withColumn("seq", F.lit(None).cast(LONG)))
 
     def upsert(self, responses: DataFrame, people: DataFrame | None = None) -> None:
         """Store the last successful download of each person, or of the given ``people`` only.
@@ -55,12 +71,78 @@ class PictureStore:
         newest = downloaded_files(responses).groupBy("file_name").agg(F.max("seq").alias("seq"))
         if people is not None:
             newest = newest.join(people.select(asset_name("person_id").alias("file_name")), "file_name", "left_semi")
-        # Only downloads at least as new as these can stand in their way, so the scan skips nearly all files.
-        held = self._log.read().where(F.col("seq") >= span[0]).groupBy("file_name").agg(F.max("seq").alias("held"))
-        is_newer = F.col("held").isNull() | (F.col("seq") > F.col("held"))
         # The winners are chosen without their bytes, and only theirs are then read on.
-        winners = newest.join(held, "file_name", "left").where(is_newer).select("seq")
-        self._log.append_unchecked(drop_copies(rows_with_ids(downloaded_files(responses), winners), ["seq"]))
+        winners = newest.join(self._held_since(span[0]), "file_name", "left").where(_is_newer()).select("seq")
+        self._append(drop_copies(rows_with_ids(downloaded_files(responses), winners), ["seq"]))
+
+    def add_versions(self, responses: DataFrame) -> None:
+        """Like :meth:`upsert`, but keep each of a person's new downloads until a compaction counts and drops it."""
+        if span := value_span(responses, "seq"):
+            downloads = drop_copies(downloaded_files(responses), ["seq"])
+            self._append(lookup(downloads, self._held_since(span[0]), ["file_name"], "left").where(_is_newer()))
+
+    def compact(self, buckets: int = NAME_BUCKETS) -> list[Location]:
+        """Keep only the current file of each name, rewriting only the buckets that have gained files.
+
+        The first compaction fixes the number of ``buckets``. They switch over one by one, and after a stop every
+        picture is still read exactly once. The folders that are then no longer needed are removed if this object
+        wrote them, so frames that were read before are void. Those of earlier runs are returned, for a retention job.
+        """
+        if parts := self._open_parts():
+            buckets = self._bucket_count() or buckets
+            recent = self._recent(parts).withColumn("bucket", _bucket(buckets))
+            every = self._buckets.read(distinct_values(recent, "bucket")).unionByName(recent)
+            size = F.octet_length("content")
+            current = keep_last(
+                every,
+                ["bucket", "file_name"],
+                ["seq"],
+                dropped_versions=F.sum(F.col("dropped_versions") + 1) - 1,
+                dropped_bytes=F.sum(F.col("dropped_bytes") + size),
+            ).withColumn("dropped_bytes", F.col("dropped_bytes") - size)
+            self._buckets.replace(current, note=str(buckets), version=lambda _: parts[-1])
+            self._finished.partition(["through"], parts[-1:]).write_text("")
+        folded = [((), part) for part in set(self._log.numbers().get((), [])).difference(self._open_parts())]
+        return [*self._log.remove_own(folded), *self._buckets.remove_own(self._buckets.superseded())]
+
+    def _append(self, files: DataFrame) -> None:
+        self._log.append_unchecked(files, part=max(self._open_parts(), default=self._compacted_through()) + 1)
+
+    def _every(self) -> DataFrame:
+        recent = self._recent(self._open_parts())
+        return recent.unionByName(self.compacted()) if self._buckets.root.exists() else recent
+
+    def _held_since(self, seq: int) -> DataFrame:
+        """Each name's newest download as ``held``. Those before ``seq`` do not matter, so most files are skipped."""
+        return self._every().where(F.col("seq") >= seq).groupBy("file_name").agg(F.max("seq").alias("held"))
+
+    def _recent(self, parts: list[int]) -> DataFrame:
+        """The files of the parts, but for those that a compaction took in before it was stopped."""
+        versions = {int(bucket): used[-1] for (bucket,), used in self._buckets.numbers().items()}
+        found = []
+        for taken, some in itertools.groupby(parts, lambda part: [b for b, last in versions.items() if last >= part]):
+            files = self._log.read_parts(((), part) for part in some)
+            found.append(files.where(~_bucket(self._bucket_count()).isin(taken)) if taken else files)
+        files = union_by_name(found or [self._log.read_parts([])])
+        return files.withColumns(dict.fromkeys(_DROPPED.names, F.lit(0)))
+
+    def _open_parts(self) -> list[int]:
+        through = self._compacted_through()
+        return [part for part in self._log.numbers().get((), []) if part > through]
+
+    def _compacted_through(self) -> int:
+        return max((int(part) for (part,) in self._finished.partitions(["through"])), default=-1)
+
+    def _bucket_count(self) -> int:
+        return int(self._buckets.note() or 0)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(buckets)).cast("int")
+
+
+def _is_newer() -> Column:
+    return F.col("held").isNull() | (F.col("seq") > F.col("held"))
 
 
 def blacklist_add(people: DataFrame, path: str) -> None:
@@ -70,6 +152,9 @@ def blacklist_add(people: DataFrame, path: str) -> None:
     AppendLog(spark, path, BLACKLIST, keys=BLACKLIST.names).append_unchecked(unlisted)
 
 
-def export_pictures(files: DataFrame, folder: str) -> None:
-    """Write ``file_name`` and ``content`` out as real files into a folder that every executor can reach."""
-    write_files(files, folder, "file_name")
+def export_pictures(files: DataFrame, folder: str, shards: int | None = None) -> None:
+    """Write ``file_name`` and ``content`` out as real files into a folder that every executor can reach.
+
+    A flat folder is listed by a single task. For more than some millions of pictures, give a number of ``shards``.
+    """
+    write_files(files, folder, "file_name", shards=shards)

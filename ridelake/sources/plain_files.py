@@ -3,9 +3,10 @@
 Spark's own readers pass over empty files and names that begin with ``_`` or ``.``, and gather every path in one
 process. Here each folder is listed by a task, and the files are then dealt out to all tasks.
 
-A name that a file system cannot hold is stored in a reversible form: ``%``, a slash that is not meant to make a
-folder, NUL and the dots of ``.`` and ``..`` are percent-encoded, an empty name is ``%-``, and a very long name
-goes on in a sub-folder after ``%/``.
+Names are taken literally, with one exception: those under the sub-folder ``_escaped_names``, which only this module
+writes. It takes the names that a file system cannot hold, and all names of a sharded folder. There, ``%``, a slash,
+NUL and the dots of ``.`` and ``..`` are percent-encoded, an empty name is ``%-``, and a very long name goes on in a
+sub-folder after ``%/``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import itertools
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,9 +28,12 @@ from ridelake.operators.keyed import union_by_name
 from ridelake.scratch import materialize
 from ridelake.sources.folders import Location
 
-_UNFINISHED = "%unfinished-"
+ESCAPED_FOLDER = "_escaped_names"
+UNFINISHED = f"{ESCAPED_FOLDER}/unfinished-"
+
 _LISTED = "stored string, name string, size long, ns long"
-# At up to four bytes each, this many characters stay within the usual limit of 255 bytes for a name.
+# The usual limit for one name, and how many characters of up to four bytes stay within it.
+_BYTES_PER_NAME = 255
 _CHARACTERS_PER_NAME = 63
 _BYTES_PER_TASK = 64 << 20
 _BYTES_PER_BATCH = 8 << 20
@@ -37,19 +42,22 @@ _ENTRIES_PER_BATCH = 4096
 _OPENING_COST = 16 << 10
 
 
-def stored_name(name: str) -> str:
-    """The form in which one name is stored."""
+def escaped_name(name: str) -> str:
+    """The form that a name takes under :data:`ESCAPED_FOLDER`."""
     if name in ("", ".", ".."):
         return name.replace(".", "%2E") or "%-"
     escaped = re.sub("[%/\0]", lambda match: f"%{ord(match[0]):02X}", name)
-    if len(escaped.encode()) <= 255:
+    if len(escaped.encode()) <= _BYTES_PER_NAME:
         return escaped
-    return f"{stored_name(name[:_CHARACTERS_PER_NAME])}%/{stored_name(name[_CHARACTERS_PER_NAME:])}"
+    return f"{escaped_name(name[:_CHARACTERS_PER_NAME])}%/{escaped_name(name[_CHARACTERS_PER_NAME:])}"
 
 
 def true_name(stored: str) -> str:
-    """The inverse of :func:`stored_name`, also for a path of such names."""
-    return re.sub("%(?:(25|2F|2E|00)|[-/])", lambda match: chr(int(match[1], 16)) if match[1] else "", stored)
+    """The name of the file at a path below a folder."""
+    if not stored.startswith(f"{ESCAPED_FOLDER}/"):
+        return stored
+    escaped = stored.split("/", 2)[-1]
+    return re.sub("%(?:(25|2F|2E|00)|[-/])", lambda match: chr(int(match[1], 16)) if match[1] else "", escaped)
 
 
 def list_files(spark: SparkSession, folder: str, paths: DataFrame | None = None) -> DataFrame:
@@ -75,7 +83,7 @@ def list_files(spark: SparkSession, folder: str, paths: DataFrame | None = None)
             parents = levels[-1].where(is_folder).select("stored")
     else:
         levels.append(materialize(paths.select("stored").distinct().repartition(tasks).mapInArrow(describe, _LISTED)))
-    files = union_by_name(levels).where(~is_folder & ~F.col("stored").startswith(_UNFINISHED))
+    files = union_by_name(levels).where(~is_folder & ~F.col("stored").startswith(UNFINISHED))
     return files.select("name", local_time(F.expr("ns div 1000000000")).alias("modified_at"), "size", "stored")
 
 
@@ -125,30 +133,57 @@ def read_files(listed: DataFrame, folder: str) -> DataFrame:
                     yield described.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    volume = listed.agg(F.sum(F.col("size") + _OPENING_COST)).first()[0] or 0
-    tasks = max(volume // _BYTES_PER_TASK, min(spark.sparkContext.defaultParallelism, 1 + volume // _BYTES_PER_BATCH))
+    tasks = tasks_for(spark, *listed.agg(F.count("*"), F.sum("size")).first())
     return listed.repartition(tasks).mapInArrow(read, "name string, modified_at timestamp_ntz, content binary")
 
 
-def write_files(files: DataFrame, folder: str, name: Column | str, make_folders: bool = False) -> None:
+def tasks_for(spark: SparkSession, reads: int, size: int | None) -> int:
+    """How many tasks should share so many reads of this size in all."""
+    volume = (size or 0) + reads * _OPENING_COST
+    return max(1, min(reads, max(volume // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)))
+
+
+def write_files(
+    files: DataFrame, folder: str, name: Column | str, make_folders: bool = False, shards: int | None = None
+) -> None:
     """Write each row's ``content`` as a file, leaving any that the folder already has.
 
     A file gets its name only once it is whole. Slashes in a name make sub-folders only if ``make_folders`` says
     so; either way, no name can lead out of the folder.
+
+    With ``shards``, the files are dealt by their names over that many sub-folders, which can then be listed by as
+    many tasks. The number must stay the same for a folder.
     """
     root = Location(files.sparkSession, folder)
-    root.make_folder()
+    (root / ESCAPED_FOLDER).make_folder()
     uri = root.uri
 
     def write(rows: Iterator[Row]) -> None:
         system, base = FileSystem.from_uri(uri)
-        unfinished = f"{base}/{_UNFINISHED}{uuid.uuid4().hex}"
+        unfinished = f"{base}/{UNFINISHED}{uuid.uuid4().hex}"
+
+        def finish(target: str) -> None:
+            system.create_dir(target.rpartition("/")[0])
+            system.move(unfinished, target)
+
         for path, content in rows:
-            target = "/".join([base, *map(stored_name, path.split("/") if make_folders else [path])])
-            if system.get_file_info(target).type != FileType.File:
+            escaped = f"{base}/{ESCAPED_FOLDER}/{zlib.crc32(path.encode()) % (shards or 1)}/{escaped_name(path)}"
+            wanted = f"{base}/{path}" if not shards and _can_hold(path, make_folders) else escaped
+            if not any(entry.is_file for entry in system.get_file_info([wanted, escaped])):
                 with system.open_output_stream(unfinished) as stream:
                     stream.write(content)
-                system.create_dir(target.rpartition("/")[0])
-                system.move(unfinished, target)
+                try:
+                    finish(wanted)
+                except (FileExistsError, IsADirectoryError, NotADirectoryError):
+                    # The same path cannot be a file and the folder of another.
+                    finish(escaped)
 
     files.select(name, F.col("content").cast("binary")).foreachPartition(write)
+
+
+def _can_hold(path: str, make_folders: bool) -> bool:
+    names = path.split("/") if make_folders else [path]
+    return not any(
+        name in ("", ".", "..", ESCAPED_FOLDER) or re.search("[/\0]", name) or len(name.encode()) > _BYTES_PER_NAME
+        for name in names
+    )

@@ -41,7 +41,7 @@ def test_a_table_of_paths_takes_the_place_of_a_listing(spark, tmp_path):
     paths = frame(spark, "stored string", [("a.jpeg",), ("a.jpeg",), ("b%2Fc.jpeg",)])
     import_archive(spark, *sources, str(tmp_path), paths={"asset_files": paths})
     imported = read_table(spark, str(tmp_path), "asset_files")
-    assert rows_of(imported, "file_name", "content") == [("a.jpeg", JPEG), ("b/c.jpeg", JPEG)]
+    assert rows_of(imported, "file_name", "content") == [("a.jpeg", JPEG), ("b%2Fc.jpeg", JPEG)]
     with pytest.raises(Exception, match="is not a file under"):
         list_files(spark, sources[1], paths)
 
