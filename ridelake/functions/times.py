@@ -19,6 +19,11 @@ def whole_seconds(epoch: Column | str) -> Column:
     return F.rint(epoch).try_cast("long")
 
 
+def day_start(day: Column | str) -> Column:
+    """A date's midnight in UTC, as the instant that a watermark needs."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
+
+
 def local_time(epoch: Column | str, zone: str = LISTING_ZONE) -> Column:
     """The clock time in ``zone`` at an epoch, rounded down to whole seconds."""
     utc = F.timestamp_add("SECOND", F.floor(epoch), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -57,13 +57,13 @@ def latest_settled_detail(
     return keep_last(filter_settled_details(attempts), keys, order)
 
 
-def latest_attempts(attempts: DataFrame, /, **totals: Column) -> DataFrame:
+def latest_attempts(attempts: DataFrame) -> DataFrame:
     """Each trip's newest attempt of a day, whatever its status.
 
     Applied to a stored result together with new attempts, it upserts them, in any order and any number of
     times.
     """
-    return keep_last(attempts, TRIP_OF_RUN, ["fetch_id"], **totals)
+    return keep_last(attempts, TRIP_OF_RUN, ["fetch_id"])
 
 
 def attempt_outcomes(responses: DataFrame) -> DataFrame:
@@ -72,9 +72,9 @@ def attempt_outcomes(responses: DataFrame) -> DataFrame:
     return classify_detail_status(responses).select(*columns).distinct()
 
 
-def trip_standings(outcomes: DataFrame) -> DataFrame:
+def trip_standings(outcomes: DataFrame, keys: Sequence[str] = TRIP_OF_RUN) -> DataFrame:
     """Each trip's newest attempt, with the day's number of ``attempts`` and ``failures``."""
-    return latest_attempts(outcomes, attempts=F.count("*"), failures=F.count_if(~is_settled()))
+    return keep_last(outcomes, keys, ["fetch_id"], attempts=F.count("*"), failures=F.count_if(~is_settled()))
 
 
 def still_pending(standings: DataFrame) -> DataFrame:

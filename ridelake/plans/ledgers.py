@@ -8,38 +8,47 @@ from pyspark.sql import DataFrame
 
 from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, latest_attempts, settle_rounds
 from ridelake.operators.bounded import distinct_values
+from ridelake.operators.keyed import filled
 from ridelake.operators.snapshots import fold_master_rows, master_rows
 from ridelake.schemas import DATE, INT, LONG, TEXT, record
-from ridelake.sources.stores import VersionedTable
+from ridelake.sources.stores import AppendLog, UpsertTable, VersionedTable
 from ridelake.sources.tables import on_days
 
+TRIP_STATUS = record(run_date=DATE, trip_id=TEXT, fetch_id=LONG, round_no=INT, status=TEXT)
 ROUND_STATE = record(run_date=DATE, trip_id=TEXT, status=TEXT, round_no=INT, fetch_id=LONG, rounds_used=LONG)
 
 
 def merge_trip_master(snapshots: DataFrame, path: str) -> DataFrame:
     """Fold the poll days that the master table has not seen into it, and read it back.
 
-    Each version of the table notes the days that it covers, so a day is never counted twice, and the scan
-    skips covered days. Pass only days whose polls are over: later rows of a covered day are not merged.
+    A merge writes only the trips of its own days, together with a note of all days covered. So a day is never
+    counted twice, and the scan skips covered days. Pass only days whose polls are over: later rows of a covered day
+    are not merged.
     """
-    master = VersionedTable(snapshots.sparkSession, path, master_rows(snapshots).schema)
+    master = UpsertTable(snapshots.sparkSession, path, master_rows(snapshots).schema, combine=fold_master_rows)
     covered = [dt.date.fromisoformat(day) for day in master.note().split()]
     new_days = distinct_values(snapshots.where(~snapshots["poll_date"].isin(covered)), "poll_date")
     if new_days:
-        rows = master.read().unionByName(master_rows(on_days(snapshots, "poll_date", new_days)))
-        master.replace(fold_master_rows(rows), note=" ".join(map(str, sorted(covered + new_days))))
+        rows = master_rows(on_days(snapshots, "poll_date", new_days))
+        master.upsert(fold_master_rows(rows), note=" ".join(map(str, sorted(covered + new_days))))
     return master.read()
 
 
 def upsert_attempts(responses: DataFrame, path: str) -> DataFrame:
     """Merge attempts into the stored status and ride of each trip and day, and read the table back.
 
-    The newest attempt wins whatever its status. Only the days that the attempts belong to are rewritten.
+    The newest attempt wins whatever its status. A merge adds one narrow row for each of its own trips to
+    ``<path>/status``. The rides lie under ``<path>/rides``, where each is written once and never again.
     """
-    attempts = classify_detail_status(responses).select(*TRIP_OF_RUN, "fetch_id", "round_no", "status", "ride")
-    table = VersionedTable(responses.sparkSession, path, attempts.schema, partition_by="run_date")
-    table.merge(attempts, lambda stored, batch: latest_attempts(stored.unionByName(batch)))
-    return table.read()
+    spark = responses.sparkSession
+    statuses = UpsertTable(spark, f"{path}/status", TRIP_STATUS, partition_by="run_date", combine=latest_attempts)
+    fetched = responses.where(filled("ride")).select("fetch_id", "run_date", "ride")
+    rides = AppendLog(spark, f"{path}/rides", fetched.schema, partition_by="run_date", keys=["fetch_id"])
+    # A status may name a ride only once that is stored.
+    rides.append(fetched)
+    statuses.upsert(latest_attempts(classify_detail_status(responses).select(*TRIP_STATUS.names)))
+    current = statuses.read().join(rides.read().hint("merge"), ["run_date", "fetch_id"], "left")
+    return current.select(*TRIP_STATUS.names, "ride")
 
 
 def settle_retry_rounds(responses: DataFrame, path: str) -> DataFrame:

@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType, TimestampType
 
-from ridelake.functions.times import SECONDS_PER_DAY
-from ridelake.operators.attempts import (
-    TRIP_OF_RUN,
-    attempt_outcomes,
-    classify_detail_status,
-    status_count,
-    still_pending,
-    trip_standings,
-)
+from ridelake.functions.times import SECONDS_PER_DAY, day_start
+from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, status_count, still_pending, trip_standings
 from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import drop_copies, filled, keep_last, lookup, union_by_name
 from ridelake.operators.ratings import RATING_PAGE_KEY, RATING_SET, is_valid_page
@@ -40,31 +33,32 @@ _PAGE = record(bucket=LONG, fetch_id=LONG, driver_id=TEXT, page_no=INT, ratings=
 class RetryQueue:
     """The trips whose newest attempt failed, by ``run_date``.
 
-    A slim ledger of all attempts is kept beside the queue, so that neither a copy nor a late, older failure
-    can put a settled trip back. A batch writes the new standing of its own trips only.
+    Spark's state store keeps the id of each attempt and one narrow row per trip, so that neither a copy nor a late,
+    older failure can put a settled trip back. A batch looks up and writes the standings of its own trips only.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.ledger = AppendLog(spark, f"{folder}/ledger", _OUTCOME, partition_by="run_date", keys=["fetch_id"])
         # A trip's number of attempts only ever grows, so the standing with the most is its newest.
         newest = partial(keep_last, keys=TRIP_OF_RUN, order=["attempts"])
         self.standings = UpsertTable(spark, f"{folder}/standings", _STANDING, partition_by="run_date", combine=newest)
 
-    def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Follow a stream of detail responses."""
-        return apply_batches(responses.drop("ride"), self._update, self.folder, every)
+    def start(self, responses: DataFrame, lateness: str | None = None, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of detail responses.
+
+        Without a ``lateness`` no attempt is too late, and the state grows with them. With one, the days further behind
+        than that are closed and their state is freed.
+        """
+        outcomes = classify_detail_status(responses).select(*_OUTCOME.names, day_start("run_date").alias("day"))
+        if lateness is not None:
+            outcomes = outcomes.withWatermark("day", lateness)
+        standings = trip_standings(outcomes.dropDuplicates(["fetch_id", "day"]), [*TRIP_OF_RUN, "day"])
+        return apply_updates(standings.drop("day"), self.standings.upsert, self.folder, every)
 
     def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The queue of the given days, or of all."""
         return still_pending(self.standings.read(days))
 
-    def _update(self, responses: DataFrame) -> None:
-        self.ledger.append(attempt_outcomes(responses))
-        of_days = self.ledger.read(distinct_values(responses, "run_date"))
-        touched = lookup(of_days, responses.select(*TRIP_OF_RUN).distinct(), TRIP_OF_RUN, "left_semi")
-        self.standings.upsert(trip_standings(touched))
-
 
 class FetchHealth:
     """Attempts by status in windows of an hour that start every quarter of an hour."""

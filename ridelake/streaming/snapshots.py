@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridelake.functions.times import SECONDS_PER_DAY
+from ridelake.functions.times import day_start
 from ridelake.operators.keyed import keep_last
 from ridelake.operators.snapshots import DAY_WINDOW, TRIP_OF_DAY, days_ahead, first_route_match, latest_snapshot
 from ridelake.schemas import FLAG, INT, TRIP_SNAPSHOTS, record
@@ -18,7 +18,10 @@ from ridelake.streaming.runner import apply_batches, apply_updates
 
 
 class SnapshotIngest:
-    """Every distinct snapshot row exactly once, by ``poll_date``."""
+    """Every distinct snapshot row exactly once, by ``poll_date``.
+
+    A batch is checked for copies only against the stored parts whose span of ``seq`` holds one of its rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
@@ -74,7 +77,6 @@ def _follow(
     """Reduce each batch on its own, or, given a lateness, in a watermarked aggregate over one-day windows."""
     if lateness is None:
         return apply_batches(snapshots, lambda batch: upsert(reduce(batch)), folder, every)
-    midnight_utc = F.timestamp_seconds(F.unix_date("poll_date").cast("long") * SECONDS_PER_DAY)
-    timed = snapshots.withColumn("polled_at", midnight_utc)
+    timed = snapshots.withColumn("polled_at", day_start("poll_date"))
     windowed = timed.withWatermark("polled_at", lateness).withColumn(DAY_WINDOW, F.window("polled_at", "1 day"))
     return apply_updates(reduce(windowed.drop("polled_at")).drop(DAY_WINDOW), upsert, folder, every)

@@ -247,7 +247,7 @@ def test_parsing_dumps_without_a_ride_writes_an_empty_typed_table(spark, tmp_pat
 def test_days_can_be_merged_into_the_master_in_any_order_and_twice(spark, handmade, tmp_path):
     snapshots = read_table(spark, handmade, "trip_snapshots")
     ledgers.merge_trip_master(snapshots.where(F.col("poll_date") == NEXT_DAY), str(tmp_path))
-    with stop_before_publishing("version=1"):
+    with stop_before_publishing("change=1"):
         ledgers.merge_trip_master(snapshots, str(tmp_path))
     ledgers.merge_trip_master(snapshots, str(tmp_path))
     merged = files_under(tmp_path)
