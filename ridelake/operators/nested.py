@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from ridelake.functions.json_text import by_position, read_json
 from ridelake.operators.discovery import objects_among
 from ridelake.operators.keyed import column
-from ridelake.schemas import SchemaError, record
+from ridelake.schemas import SchemaError
 
 _CLASH_SUFFIX = re.compile(r"~[0-9]+\Z")
 
@@ -96,16 +96,31 @@ def _leaves(value: Column, field: T.StructField, path: tuple[str, ...]) -> Itera
         yield path, F.when(parsed.isNull(), value)
         yield from _leaves(parsed, T.StructField(field.name, objects), path)
     else:
-        yield path, value if (storable := _storable(data_type)) == data_type else value.cast(storable)
+        yield path, with_stored_names(value, data_type)
 
 
-def _storable(data_type: T.DataType) -> T.DataType:
-    """The type with the fields inside its lists told apart in more than case, as files require."""
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_storable(data_type.elementType), data_type.containsNull)
-    if isinstance(data_type, T.StructType):
-        return record(**{name: _storable(each.dataType) for name, each in zip(free_names(data_type.names), data_type)})
-    return data_type
+def with_stored_names(value: Column, data_type: T.DataType) -> Column:
+    """A value whose fields, at any depth, are told apart in more than case, as files require."""
+    return _renamed(value, data_type, free_names)
+
+
+def with_true_names(value: Column, data_type: T.DataType) -> Column:
+    """The inverse of :func:`with_stored_names`."""
+    return _renamed(value, data_type, lambda names: map(field_name, names))
+
+
+def _renamed(value: Column, data_type: T.DataType, rename: Callable[[list[str]], Iterable[str]]) -> Column:
+    def renamed(inner: T.DataType) -> T.DataType:
+        if isinstance(inner, T.ArrayType):
+            return T.ArrayType(renamed(inner.elementType), inner.containsNull)
+        if isinstance(inner, T.StructType):
+            found = T.StructType()
+            for name, field in zip(rename(inner.names), inner):
+                found.add(name, renamed(field.dataType), field.nullable, field.metadata)
+            return found
+        return inner
+
+    return value if (new_type := renamed(data_type)) == data_type else value.cast(new_type)
 
 
 def select_by_prefix(

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, DataType, NumericType
 
 from ridelake.operators.attempts import TRIP_OF_RUN
 from ridelake.operators.keyed import column, drop_copies, union_by_name
-from ridelake.operators.nested import field_name, free_names
+from ridelake.operators.nested import field_name, free_names, with_true_names
 from ridelake.operators.rides import filter_complete_rides, flatten_ride, stamped_attempts
 from ridelake.schemas import DATE, DETAIL_RESPONSES, widened
 from ridelake.sources.folders import Location, map_in_parallel
@@ -29,10 +29,12 @@ class RideTable:
     def append(self, responses: str) -> None:
         """Add every complete ride in a Parquet dataset of detail responses, except for days that the table has.
 
-        Raises if two of the rides' fields flatten to one name.
+        Parquet cannot hold ``note`` beside ``Note``; land such a field as ``note~1``, and it is reported under its true
+        name. Raises if two of the rides' fields flatten to one name.
         """
         found = self.spark.read.parquet(responses, mergeSchema=True).schema
         landed = self.spark.read.schema(widened(DETAIL_RESPONSES, found)).parquet(responses)
+        landed = landed.withColumn("ride", with_true_names(F.col("ride"), landed.schema["ride"].dataType))
         is_new = ~F.col("run_date").isin([day for (day,) in self.root.partitions(["run_date"])])
         fetched = stamped_attempts(landed.where(is_new)).where(F.col("status") == "ok")
         publish(_flat(drop_copies(fetched, [*TRIP_OF_RUN, "fetch_id"])), self.root, ["run_date"])
