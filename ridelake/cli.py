@@ -6,29 +6,25 @@ import argparse
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.analysis.pictures import coding_sample, with_pictures
 from ridelake.operators.people import ROLES
 from ridelake.operators.places import ORIGIN_CITIES
-from ridelake.plans import archive, daily, dumps, enrich, search, thumbnails, worklists
+from ridelake.plans import archive, daily, dumps, enrich, history, retry_loop, search, thumbnails, worklists
 from ridelake.plans.ride_table import RideTable
 from ridelake.queries.catalog import all_queries
+from ridelake.schemas import FINISH_MARKS
 from ridelake.session import build_session
-from ridelake.sources.pictures import export_pictures
-from ridelake.sources.scans import (
-    DUMP_FILES,
-    scan_asset_files,
-    scan_day_snapshots,
-    scan_places,
-    scan_snapshots,
-    scan_text_files,
-)
+from ridelake.sources.pictures import NAME_BUCKETS, export_pictures
+from ridelake.sources.scans import scan_asset_files, scan_day_snapshots, scan_places, scan_snapshots
 from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
-from ridelake.sources.tables import day_frame, read_table, stream_table
+from ridelake.sources.tables import BYTES_PER_BATCH, day_frame, read_table, stream_files, stream_table
 from ridelake.streaming.closing import ClosedDays
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
+from ridelake.streaming.logs import GrowingLogs
 from ridelake.streaming.pictures import LiveManifest, stream_downloads
+from ridelake.streaming.runs import FinishedRuns
 from ridelake.streaming.searches import SearchAssembly
 from ridelake.streaming.snapshots import FirstRouteMatches, LatestSnapshots, SnapshotIngest
 
@@ -77,18 +73,61 @@ def _refresh_worklist(spark: SparkSession, args: argparse.Namespace) -> None:
     worklists.refresh_worklist(spark, args.snapshots, args.output)
 
 
+def _publish_runs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """publish each run's snapshot once its finish mark and all its pages have landed"""
+    streams = stream_table(spark, args.landing, "search_pages"), stream_files(spark, args.marks, FINISH_MARKS)
+    places = read_table(spark, args.landing, "places")
+    FinishedRuns(spark, args.output).start(places, *streams, args.origins, args.every).awaitTermination()
+
+
+def _other_snapshots(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.day_files:
+        return scan_day_snapshots(spark, args.day_files, args.days, args.single_line)
+    return scan_snapshots(spark, args.snapshots, args.days) if args.snapshots else None
+
+
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """second stage: match the worklist to the landed details and save the parsed rides"""
-    snapshots = scan_snapshots(spark, args.snapshots, args.days) if args.snapshots else None
-    if args.day_files:
-        snapshots = scan_day_snapshots(spark, args.day_files, args.days, args.single_line)
+    snapshots = _other_snapshots(spark, args)
     outcomes = enrich.reconcile_and_enrich(spark, args.landing, args.output, args.days, args.as_of, snapshots)
     outcomes.groupBy("outcome").count().orderBy("outcome").show()
 
 
+def _retry_loop(spark: SparkSession, args: argparse.Namespace) -> None:
+    """second stage, after each retry round: take it in and list the trips that are still open"""
+    snapshots = _other_snapshots(spark, args)
+    states = retry_loop.close_retry_loop(spark, args.landing, args.output, args.days, args.as_of, snapshots)
+    states.groupBy("poll_date").min("open_trips").orderBy("poll_date", ascending=False).show(31)
+
+
 def _parse_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """parse a folder of dump files into dated ride tables"""
-    dumps.parse_detail_dumps(scan_text_files(spark, args.dumps, DUMP_FILES), args.output)
+    dumps.parse_dump_folder(spark, args.dumps, args.output)
+
+
+def _salvage_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """recover every whole record from a folder of dump files, and report the damaged files"""
+    _, damaged = dumps.salvage_dumps(spark, args.dumps, args.output)
+    damaged.orderBy("byte_length", ascending=False).show(truncate=False)
+
+
+def _follow_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """take each page of the response logs once, while they are still being appended to"""
+    job = GrowingLogs(spark, args.output)
+    job.start(args.logs, args.every).awaitTermination()
+    job.held().orderBy("byte_length", ascending=False).show(truncate=False)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge the rides of parsed files, dumps and landed responses into one history"""
+    readers = {
+        "parsed": (history.parsed_rides, "parsed_trips"),
+        "dump": (history.dumped_rides, "detail_dumps"),
+        "landed": (history.landed_rides, "detail_responses", "rating_pages"),
+    }
+    chosen = map(readers.get, args.sources)
+    sources = (rides(*(read_table(spark, args.landing, name) for name in tables)) for rides, *tables in chosen)
+    history.RideHistory(spark, args.output).load(*sources)
 
 
 def _grow_rides(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,9 +159,20 @@ def _thumbnails_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
     wanted.groupBy("outcome").count().orderBy("outcome").show()
 
 
+def _adopt_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """take a folder of picture files over into the store, under their own names"""
+    thumbnails.ThumbnailStore(spark, args.store).pictures.adopt(scan_asset_files(spark, args.pictures))
+
+
+def _compact_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """keep only each name's current picture, and print the folders that the store no longer needs"""
+    for folder in thumbnails.ThumbnailStore(spark, args.store).pictures.compact(args.buckets):
+        print(folder.path)
+
+
 def _export_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
     """write the stored pictures out as files"""
-    export_pictures(thumbnails.ThumbnailStore(spark, args.store).pictures.read("content"), args.output)
+    export_pictures(thumbnails.ThumbnailStore(spark, args.store).pictures.read("content"), args.output, args.shards)
 
 
 def _coding_sample(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +185,8 @@ def _coding_sample(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep a table current as files land"""
     job, *inputs = STREAMS[args.job]
-    streams = [stream_table(spark, args.landing, name, args.files_per_batch) for name in inputs]
+    batch_size = {"files_per_batch": args.files_per_batch, "bytes_per_batch": args.bytes_per_batch}
+    streams = [stream_table(spark, args.landing, name, **batch_size) for name in inputs]
     job(spark, args.output).start(*streams, every=args.every).awaitTermination()
 
 
@@ -154,7 +205,7 @@ def _stream_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
         spark.streams.resetTerminated()
     parsed = stream_table(spark, args.landing, "parsed_trips")
     manifest = LiveManifest(spark, args.output)
-    manifest.start(parsed, store.pictures.inventory, store.blacklist_path, args.roles, args.every)
+    manifest.start(parsed, store.pictures_path, store.blacklist_path, args.roles, args.every)
     spark.streams.awaitAnyTermination()
 
 
@@ -221,6 +272,11 @@ def build_parser() -> argparse.ArgumentParser:
         "job": {"choices": STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
         "--every": {"help": "keep running with this interval, as in '5 minutes'; else stop once caught up"},
         "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
+        "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH, "help": "or else so many; default %(default)s"},
+        "--marks": {"required": True, "help": "folder of finish marks: poll_date, day_counter and page_count"},
+        "--sources": {"nargs": "+", "choices": history.SOURCES, "default": history.SOURCES, "help": "default: all"},
+        "--buckets": {"type": int, "default": NAME_BUCKETS, "help": "fixed by the first run; default %(default)s"},
+        "--shards": {"type": int, "help": "deal the files over this many sub-folders, to be listed in parallel"},
         "--save": {"metavar": "FOLDER", "help": "save the whole result here"},
     }
     other_snapshots = ["--snapshots", "--day-files", "--single-line"]
@@ -233,13 +289,20 @@ def build_parser() -> argparse.ArgumentParser:
         "worklist": (_worklist, ["--landing", "--output", "--days", "--horizon-days"]),
         "refresh-worklist": (_refresh_worklist, ["snapshots", "--output"]),
         "enrich": (_enrich, ["--landing", "--output", "--days", "--as-of", *other_snapshots]),
+        "retry-loop": (_retry_loop, ["--landing", "--output", "--days", "--as-of", *other_snapshots]),
         "parse-dumps": (_parse_dumps, ["--dumps", "--output"]),
+        "salvage-dumps": (_salvage_dumps, ["--dumps", "--output"]),
+        "backfill": (_backfill, ["--landing", "--output", "--sources"]),
         "grow-rides": (_grow_rides, ["responses", "--output"]),
         "thumbnails": (_thumbnails, syncing),
         "thumbnails-by-day": (_thumbnails_by_day, [*syncing, "--days"]),
-        "export-pictures": (_export_pictures, ["--store", "--output"]),
+        "adopt-pictures": (_adopt_pictures, ["--pictures", "--store"]),
+        "compact-pictures": (_compact_pictures, ["--store", "--buckets"]),
+        "export-pictures": (_export_pictures, ["--store", "--output", "--shards"]),
         "coding-sample": (_coding_sample, ["--landing", "--output", "--size", "--seed"]),
-        "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch"]),
+        "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch", "--bytes-per-batch"]),
+        "follow-logs": (_follow_logs, ["--logs", "--output", "--every"]),
+        "publish-runs": (_publish_runs, ["--landing", "--marks", "--output", "--origins", "--every"]),
         "close-days": (_close_days, ["--landing", "--output", "--lateness-hours", "--every"]),
         "stream-pictures": (_stream_pictures, ["--landing", "--store", "--output", "--roles", "--every"]),
         "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles", "--live-store"]),

@@ -71,7 +71,8 @@ def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _records(content: str) -> Iterator[tuple[str, str]]:
     """Only a JSON parser can tell where a page ends, and Spark's do not report how far they have read."""
-    decoder = json.JSONDecoder()
+    # NaN and Infinity are not JSON; int refuses them.
+    decoder = json.JSONDecoder(object_pairs_hook=len, parse_int=len, parse_constant=int)
     end = 0
     while (start := _BLANKS.match(content, end).end()) < len(content):
         kind, end = "torn", len(content)
@@ -85,6 +86,17 @@ def _records(content: str) -> Iterator[tuple[str, str]]:
         yield kind, content[start:end]
 
 
+def page_facts(records: DataFrame) -> DataFrame:
+    """Add each logged page's ``trip_count``, ``first_link`` and ``next_cursor``; other records get nulls."""
+    pages = records.withColumn("body", F.when(F.col("kind") == "page", F.col("body")))
+    return decode_pages(pages, record(link=TEXT)).select(
+        *records.columns,
+        F.array_size("trips").alias("trip_count"),
+        F.get("trips", 0)["link"].alias("first_link"),
+        "next_cursor",
+    )
+
+
 def unsaved_trips(logs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The trips that a day's logs mention but its snapshots lack. A log's day is the date in its path."""
     poll_date = file_date("file_path").try_cast("date")

@@ -16,15 +16,17 @@ from ridelake.functions.lists import constant_list
 from ridelake.operators.bounded import broadcast_if_small, collect_small
 from ridelake.operators.keyed import lookup
 from ridelake.schemas import LONG
-from ridelake.scratch import materialize
+from ridelake.scratch import Materialize, materialize
 
 # monotonically_increasing_id counts a task's rows in this many low bits and holds the task's index above.
 _ROW_BITS = 33
 
 
-def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Add each row's position, from 0, in the given total order."""
-    stamped = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+def with_position(
+    frame: DataFrame, order: Sequence[Column | str], name: str = "position", save: Materialize = materialize
+) -> DataFrame:
+    """Add each row's position, from 0, in the given total order. ``save`` stores the sorted rows."""
+    stamped = save(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     slice_no = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(collect_small(stamped.groupBy(slice_no).count()))
     starts = itertools.accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
@@ -33,10 +35,14 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str = "
 
 
 def number_rows(
-    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "row_no"
+    frame: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "row_no",
+    save: Materialize = materialize,
 ) -> DataFrame:
     """Number each group's rows from 1 in the given total order."""
-    placed = with_position(frame, [*groups, *order], name)
+    placed = with_position(frame, [*groups, *order], name, save)
     starts = broadcast_if_small(placed.groupBy(*groups).agg(F.min(name).alias("_start")))
     return lookup(placed, starts, groups).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 

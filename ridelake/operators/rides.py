@@ -48,7 +48,9 @@ def stamped_attempts(responses: DataFrame, carry: Sequence[str] = ()) -> DataFra
     )
 
 
-def dump_records(dumps: DataFrame, last_settled: bool = False, with_json: bool = False) -> DataFrame:
+def dump_records(
+    dumps: DataFrame, last_settled: bool = False, with_json: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """Read dump files, each a JSON list of ``{trip id: record}`` objects, into one row per record.
 
     ``record_no`` counts a file's elements from 1, and ``row_no`` its rows from 0. ``ride`` and the pages of
@@ -83,13 +85,24 @@ def dump_records(dumps: DataFrame, last_settled: bool = False, with_json: bool =
         files = with_costly_column(files, "by_trip", F.sort_array(settled))
         chosen = F.filter("by_trip", is_last_of_trip)
     return (
-        files.select("file_path", "is_unreadable", F.inline_outer(chosen))
+        files.select("file_path", *carry, "is_unreadable", F.inline_outer(chosen))
         .where(F.col("is_unreadable") | F.col("trip_key").isNotNull())
         .fillna({"record_no": 0, "status": "unreadable"})
         .drop("is_unreadable")
     )
 
 
+def element_records(elements: DataFrame, with_json: bool = False) -> DataFrame:
+    """:func:`dump_records` for dumps that are already cut into their elements, whose byte ranges are kept."""
+    listed = F.concat(F.lit("["), "body", F.lit("]"))
+    singly = elements.withColumn("content", listed).withColumnRenamed("record_no", "element_no")
+    return (
+        dump_records(singly, with_json=with_json, carry=["element_no", "keys_before", "byte_offset", "byte_length"])
+        .withColumns({"record_no": F.col("element_no").cast("int"), "row_no": F.col("keys_before") + F.col("row_no")})
+        .drop("element_no", "keys_before")
+    )
+
+
 def _records_in(content: str, record_type: DataType) -> Column:
     """A file's records as one list of ``key``, ``value`` and ``record_no``; null if the file is unreadable."""
 
@@ -186,21 +199,25 @@ def open_outcome() -> Column:
     return F.when(F.col("attempts") == 0, "unfetched").otherwise("pending")
 
 
-def worklist_outcomes(counted_worklist: DataFrame, final_attempts: DataFrame) -> DataFrame:
-    """Say what became of each worklist trip.
-
-    ``outcome`` is ``unfetched`` without attempts and ``pending`` with only failures. Otherwise the last
-    settled attempt decides between ``deleted``, ``incomplete`` and ``parsed``.
-    """
-    is_incomplete = length(missing_parts(final_attempts)) > 0
+def settled_outcomes(settled: DataFrame, *keys: Column | str) -> DataFrame:
+    """The ``keys`` of settled attempts with their ``outcome``, and a parsed ride's driver and number of ratings."""
+    is_incomplete = length(missing_parts(settled)) > 0
     outcome = F.when(F.col("status") == "deleted", "deleted").when(is_incomplete, "incomplete").otherwise("parsed")
     is_parsed = F.col("outcome") == "parsed"
-    decided = final_attempts.withColumn("outcome", outcome).select(
-        F.col("run_date").alias("poll_date"),
-        "trip_id",
+    return settled.withColumn("outcome", outcome).select(
+        *keys,
         "outcome",
         F.when(is_parsed, F.col("ride.driver.id")).alias("driver_id"),
         F.when(is_parsed, length(flatten_rating_pages("rating"))).cast("long").alias("rating_count"),
     )
+
+
+def worklist_outcomes(counted_worklist: DataFrame, final_attempts: DataFrame) -> DataFrame:
+    """Say what became of each worklist trip.
+
+    ``outcome`` is ``unfetched`` without attempts and ``pending`` with only failures. Otherwise the last
+    settled attempt decides between ``deleted``, ``incomplete`` and ``parsed``.
+    """
+    decided = settled_outcomes(final_attempts, F.col("run_date").alias("poll_date"), "trip_id")
     outcomes = lookup(counted_worklist, decided, ["poll_date", "trip_id"], "left")
     return outcomes.withColumn("outcome", F.coalesce("outcome", open_outcome()))

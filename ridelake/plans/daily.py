@@ -13,7 +13,7 @@ from ridelake.operators.assets import asset_inventory, asset_manifest
 from ridelake.operators.keyed import union_by_name
 from ridelake.operators.people import ROLES, check_roles
 from ridelake.operators.trips import SNAPSHOT_ROW
-from ridelake.plans.enrich import OUTCOMES, enrich_days
+from ridelake.plans.enrich import OUTCOMES, enrich_days, landed_details
 from ridelake.plans.outputs import DayOutputs
 from ridelake.plans.search import write_snapshots
 from ridelake.plans.thumbnails import ThumbnailStore
@@ -51,10 +51,11 @@ def run_days(
 
     snapshot_path = (outputs.root / "snapshots").path
     write_snapshots(spark, landing, snapshot_path, days)
+    details = landed_details(spark, landing, days)
     days = landed_days(read_table(spark, landing, "search_pages"), days)
     with scratch_tables(spark) as save:
         snapshots = save(scan_snapshots(spark, snapshot_path, days))
-        outputs.begin(snapshots, days)
+        outputs.begin(snapshots, details, days)
         enrich_days(snapshots, landing, outputs, days, tie_break=SNAPSHOT_ROW)
 
         if unlisted_days := outputs.unfinished("manifest", days):

@@ -1,25 +1,35 @@
-"""Parsing dump files of detail attempts into dated ride tables."""
+"""Parsing dump files of detail attempts into dated ride tables, and rescuing what damaged ones hold."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.paths import UNDATED, file_day, file_order
 from ridelake.operators.attempts import filter_settled_details
 from ridelake.operators.bounded import broadcast_if_small, distinct_values
 from ridelake.operators.discovery import discover_fields
+from ridelake.operators.keyed import filled, keep_last
 from ridelake.operators.ordering import with_position
-from ridelake.operators.rides import REQUIRED_PARTS, dump_records, filter_complete_rides, flatten_ride, typed_records
+from ridelake.operators.rides import (
+    REQUIRED_PARTS,
+    dump_records,
+    element_records,
+    filter_complete_rides,
+    flatten_ride,
+    typed_records,
+)
 from ridelake.schemas import RIDE, TEXT, record, widened
 from ridelake.scratch import scratch_tables
+from ridelake.sources.json_scanner import JSON_LIST, OBJECT, TORN
 from ridelake.sources.publishing import write_together
+from ridelake.sources.scans import DUMP_FILES, locate_files, whole_dump_records
 from ridelake.sources.sinks import sink_parsed_trips, sink_table
 
-# A file's records are one list, and no list in Spark is longer than this.
+# A file's records are numbered by 32-bit integers.
 _ROWS_PER_DUMP = 1 << 31
 
 
@@ -30,16 +40,52 @@ def parse_detail_dumps(dumps: DataFrame, output: str, required: Sequence[str] =
     is unique and follows the order of the dumps and of their records. The files that could not be read are listed
     under ``<output>/unreadable``.
     """
+    return _write_rides(dump_records(dumps, last_settled=True), dumps, output, required)
+
+
+def parse_dump_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    required: Sequence[str] = REQUIRED_PARTS,
+    range_bytes: int | None = None,
+) -> DataFrame:
+    """:func:`parse_detail_dumps` for the real dump files under a folder, which may be of any size."""
+    dumps = locate_files(spark, folder, JSON_LIST, DUMP_FILES, range_bytes)
+    records = whole_dump_records(dumps).where(F.col("status") != "retry")
+    return _write_rides(keep_last(records, ["file_path", "trip_key"], ["row_no"]), dumps.summaries(), output, required)
+
+
+def salvage_dumps(
+    spark: SparkSession, folder: str, output: str, range_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Recover every whole record of every file under a folder, up to a file's first damage. Returns two tables.
+
+    ``<output>/records`` has one row per record, as it was written, with the byte range of its element.
+    ``<output>/damaged`` lists each file that is ``empty`` or ``torn``, with the byte range after its last object.
+    """
+    dumps = locate_files(spark, folder, JSON_LIST, range_bytes=range_bytes)
+    records = element_records(dumps.records().where(F.col("kind") == OBJECT), with_json=True)
+    lost_from = F.coalesce("objects_end", F.lit(0))
+    damaged = dumps.summaries().where(filled("torn_at")).select(
+        "file_path",
+        F.when(F.col("size") == 0, "empty").otherwise(TORN).alias("status"),
+        lost_from.alias("byte_offset"),
+        (F.col("size") - lost_from).alias("byte_length"),
+    )
+    tables = {"records": records.drop("row_no", "ride", "rating"), "damaged": damaged}
+    return tuple(write_together(spark, *(partial(sink_table, tables[name], f"{output}/{name}") for name in tables)))
+
+
+def _write_rides(last_settled: DataFrame, dumps: DataFrame, output: str, required: Sequence[str]) -> DataFrame:
     spark = dumps.sparkSession
     with scratch_tables(spark) as save:
-        records, (files, days) = write_together(
-            spark, lambda: save(dump_records(dumps, last_settled=True)), partial(_number_files, dumps)
-        )
+        records, (files, days) = write_together(spark, partial(save, last_settled), partial(_number_files, dumps))
         unreadable = records.where(F.col("status") == "unreadable").select("file_path")
 
         def write_rides() -> DataFrame:
             typed = typed_records(filter_settled_details(records), discover_fields(records, "ride", RIDE))
-            seq = (F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no")).alias("seq")
+            seq = (F.col("dump_no") * _ROWS_PER_DUMP + F.col("row_no").cast("int")).alias("seq")
             numbered = filter_complete_rides(typed, required)[0].join(files, "file_path")
             keyed = numbered.select("*", seq, F.col("file_path").alias("dump_path"))
             rides = flatten_ride(keyed, ["run_date", "seq", "dump_path", "trip_key"])

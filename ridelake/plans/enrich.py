@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import value_range
+from ridelake.operators.keyed import union_by_name
 from ridelake.operators.rides import (
     asked_for,
     detail_attempts,
@@ -53,16 +54,34 @@ def reconcile_and_enrich(
     """Run the stage for the polled days, all or those among ``days``, and return their outcomes.
 
     The snapshots are the landed ones, unless others are passed, such as those that the first stage wrote.
-    A day that has gained snapshots since an earlier pass with the same ``as_of`` is done again.
+    A day that has gained snapshots, attempts or rating pages since a pass with the same ``as_of`` is done again.
     """
-    check_tables(spark, landing, "detail_responses", "rating_pages")
+    outputs = DayOutputs(Location(spark, output), as_of)
+    return outputs.read("outcomes", enrich_landed(landing, outputs, days, snapshots), OUTCOMES)
+
+
+def enrich_landed(
+    landing: str, outputs: DayOutputs, days: Sequence[dt.date] | None, snapshots: DataFrame | None
+) -> list[dt.date]:
+    """Check the inputs and bring the outputs up to date with them. Returns the polled days."""
+    spark = outputs.root.spark
+    check_tables(spark, landing, "detail_responses", "rating_pages", *["trip_snapshots"] * (snapshots is None))
     if snapshots is None:
-        check_tables(spark, landing, "trip_snapshots")
         snapshots = read_table(spark, landing, "trip_snapshots")
-    outputs = DayOutputs(Location(spark, output), as_of)
-    days = outputs.begin(on_days(snapshots, "poll_date", days))
+    days = outputs.begin(on_days(snapshots, "poll_date", days), landed_details(spark, landing, days))
     enrich_days(snapshots, landing, outputs, days, BY_SEQ if "seq" in snapshots.columns else SNAPSHOT_ROW)
-    return outputs.read("outcomes", days, OUTCOMES)
+    return days
+
+
+def landed_details(spark: SparkSession, landing: str, days: Sequence[dt.date] | None) -> DataFrame:
+    """Per ``run_date``, how many distinct attempts and rating pages have landed. Only their keys are read."""
+    attempts = on_days(read_table(spark, landing, "detail_responses"), "run_date", days).select("fetch_id", "run_date")
+    pages = read_table(spark, landing, "rating_pages").select("fetch_id", "page_no")
+    if days is not None:
+        pages = pages.where(value_range(attempts, "fetch_id"))
+    per_fetch = union_by_name([attempts, pages]).groupBy("fetch_id")
+    per_fetch = per_fetch.agg(F.max("run_date").alias("run_date"), F.size(F.collect_set("page_no")).alias("pages"))
+    return per_fetch.groupBy("run_date").agg(F.count("*"), F.sum("pages"))
 
 
 def enrich_days(

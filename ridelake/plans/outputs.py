@@ -7,6 +7,7 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -15,12 +16,12 @@ from ridelake.operators.bounded import collect_small
 from ridelake.operators.searches import RUN
 from ridelake.sources.folders import Location, map_in_parallel
 from ridelake.sources.formats import PARQUET, FileFormat
-from ridelake.sources.publishing import publish
+from ridelake.sources.publishing import publish, write_together
 from ridelake.sources.sinks import EVENING_RUN, AsOf, parsed_output_name, run_hour
 from ridelake.sources.stores import empty_frame
 from ridelake.sources.tables import on_days
 
-OUTPUT_NAMES = ("manifest", "outcomes", "next_round", "parsed", "detail_dumps", "route_matches")
+OUTPUT_NAMES = ("manifest", "round_states", "outcomes", "next_round", "parsed", "detail_dumps", "route_matches")
 
 
 @dataclass(frozen=True)
@@ -41,31 +42,40 @@ class DayOutputs:
             return self.root / name / parsed_output_name(day, hour)
         return self.root / name / f"poll_date={day}/run_hour={hour}"
 
-    def begin(self, snapshots: DataFrame, days: Sequence[dt.date] = ()) -> list[dt.date]:
-        """Note which runs, with how many rows, each day's outputs are to cover. Returns the days.
+    def begin(self, snapshots: DataFrame, details: DataFrame, days: Sequence[dt.date] = ()) -> list[dt.date]:
+        """Note which inputs each polled day's outputs are to cover, and return those days.
 
-        ``days`` names those that count even without snapshots.
-        Outputs that were made from other runs are retired first, so that they count as missing again.
+        The inputs are the day's runs with their numbers of rows, and its counts in ``details``, whose first column is
+        the day. ``days`` names those that count even without snapshots. Outputs that were made from other inputs are
+        retired first, so that they count as missing again.
         """
+        counted = (partial(collect_small, rows) for rows in (snapshots.groupBy(*RUN).count(), details))
+        runs, detail_counts = write_together(self.root.spark, *counted)
         covered = defaultdict(list, {day: [] for day in days})
-        for day, *run in sorted(collect_small(snapshots.groupBy(*RUN).count())):
+        for day, *run in sorted(runs):
             covered[day].append(run)
+        for day, *counts in detail_counts:
+            covered.get(day, []).append(counts)
 
         def note(day: dt.date) -> None:
-            mark = self.folder("_covered", day) / hashlib.sha256(repr(covered[day]).encode()).hexdigest()
+            marks = self.folder("_covered", day)
+            mark = marks / hashlib.sha256(repr(covered[day]).encode()).hexdigest()
             if not mark.exists():
-                if self.folder("_covered", day).exists():
-                    for folder in (self.folder(name, day) for name in (*OUTPUT_NAMES, "_covered")):
-                        if folder.exists():
+                if any(marks.children()):
+                    for folder in (self.folder(name, day) for name in OUTPUT_NAMES):
+                        if folder.is_complete():
                             folder.retire(self.root)
-                mark.make_folder()
+                    marks.retire(self.root)
+                mark.write_text("")
 
         map_in_parallel(note, covered)
         return sorted(covered)
 
     def unfinished(self, name: str, days: Sequence[dt.date]) -> list[dt.date]:
         """The days for which an output is still missing."""
-        return [day for day in days if not self.folder(name, day).exists()]
+        if not (self.root / name).exists():
+            return list(days)
+        return [day for day in days if not self.folder(name, day).is_complete()]
 
     def write(self, name: str, frame: DataFrame, days: Sequence[dt.date], file_format: FileFormat = PARQUET) -> None:
         """Write an output for those of the days that lack it, even if a day has no rows."""
@@ -79,10 +89,12 @@ class DayOutputs:
                 expected=[[day] for day in missing],
             )
 
-    def read(self, name: str, days: Sequence[dt.date], schema: StructType) -> DataFrame:
-        """Read a Parquet output of this pass."""
+    def read(
+        self, name: str, days: Sequence[dt.date], schema: StructType, file_format: FileFormat = PARQUET
+    ) -> DataFrame:
+        """Read an output that this pass has finished."""
         spark = self.root.spark
         if not days:
             return empty_frame(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", (self.root / name).path)
-        return reader.parquet(*(self.folder(name, day).path for day in days)).select(*schema.names)
+        reader = file_format.reader(spark).schema(schema).option("basePath", (self.root / name).path)
+        return reader.load([self.folder(name, day).path for day in days]).select(*schema.names)

@@ -32,8 +32,8 @@ class ThumbnailStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.pictures = PictureStore(spark, f"{path}/pictures")
-        self.blacklist_path = f"{path}/blacklist"
+        self.pictures_path, self.blacklist_path = f"{path}/pictures", f"{path}/blacklist"
+        self.pictures = PictureStore(spark, self.pictures_path)
         self.decisions = VersionedTable(spark, f"{path}/decisions", DECISIONS)
         self.daily_decisions = VersionedTable(spark, f"{path}/daily_decisions", DAILY_DECISIONS)
         self.manifests = Location(spark, path) / "manifests"

@@ -11,7 +11,7 @@ from ridelake.operators import attempts, ratings
 from ridelake.operators.attempts import TRIP_OF_RUN, attempt_outcomes
 from ridelake.operators.ratings import RATING_SET, flatten_rating_pages
 from ridelake.operators.rides import detail_attempts, parse_details, union_rides, unnest_keyed_records
-from ridelake.plans import daily, dumps, enrich, ledgers
+from ridelake.plans import daily, dumps, enrich, history, ledgers
 from ridelake.schemas import FLAG, LONG, TEXT, record
 from ridelake.scratch import scratch_path
 from ridelake.sources.sinks import sink_detail_dump, sink_table
@@ -136,6 +136,20 @@ def union_drifting_rides(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
+def backfill_ride_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Every version of every trip's ride, merged from the parsed files, the dumps and the landed responses."""
+    rides = history.RideHistory(spark, scratch_path(spark, "ride-history"))
+    rides.load(
+        history.parsed_rides(read_table(spark, landing, "parsed_trips")),
+        history.dumped_rides(_dumps(spark, landing)),
+        history.landed_rides(_responses(spark, landing), read_table(spark, landing, "rating_pages")),
+    )
+    shown = ("source", "copies", "driver_id", "seats_free")
+    counts = {name: _list_lengths()[name] for name in ("passenger_count", "rating_count")}
+    versions = rides.versions(*shown, *(count.alias(name) for name, count in counts.items()))
+    return versions.select(*history.VERSION, F.col("version_no").cast("int"), "is_latest", *shown, *counts)
+
+
 def upsert_trip_status(spark: SparkSession, landing: str) -> DataFrame:
     """Each trip's newest attempt per day: the first tries are stored, and the retries merged into them."""
     responses, state = _responses(spark, landing), scratch_path(spark, "trip-status")

@@ -142,6 +142,32 @@ SELECT file_path, trip_key, ride ->> '$.multimodal_id.id' AS trip_id, ride ->> '
 FROM settled WHERE len(missing) = 0
 """
 
+BACKFILL_RIDE_HISTORY_SQL = f"""
+WITH {_DUMP_RECORDS}, {ATTEMPTS}, {RATING_PAGES},
+rides AS (
+    SELECT trip_id, web_scrape_time, 'parsed' AS source, (1, seq, '', '') AS place, driver_id, seats_free,
+           len(passengers) AS passengers, len(ratings) AS ratings
+    FROM parsed_trips
+    UNION ALL
+    SELECT ride ->> '$.multimodal_id.id', web_scrape_time, 'dump', (2, 0, file_path, trip_key), ride ->> '$.driver.id',
+           try_cast(ride ->> '$.seats.free' AS INT), json_array_length(ride, '$.passengers'),
+           list_sum([json_array_length(p) FOR p IN rating])
+    FROM settled WHERE len(missing) = 0
+    UNION ALL
+    SELECT ride.multimodal_id.id, {half_even("fetched_epoch")}, 'landed', (3, fetch_id, '', ''), driver_id,
+           ride.seats.free, len(ride.passengers), len(ratings)
+    FROM attempts LEFT JOIN rating_sets USING (fetch_id, driver_id)
+    WHERE status = 'ok' AND ride.driver IS NOT NULL AND ride.vehicle IS NOT NULL AND ride.seats IS NOT NULL
+), firsts AS (
+    SELECT *, count(*) OVER same AS copies FROM rides WHERE trip_id IS NOT NULL AND web_scrape_time IS NOT NULL
+    WINDOW same AS (PARTITION BY trip_id, web_scrape_time) QUALIFY place = min(place) OVER same
+)
+SELECT trip_id, web_scrape_time, (row_number() OVER trip)::INT AS version_no,
+       lead(web_scrape_time) OVER trip IS NULL AS is_latest, source, copies, driver_id, seats_free,
+       coalesce(passengers, 0)::INT AS passenger_count, coalesce(ratings, 0)::INT AS rating_count
+FROM firsts WINDOW trip AS (PARTITION BY trip_id ORDER BY web_scrape_time)
+"""
+
 REJECTED_RIDES_SQL = f"""
 WITH {_DUMP_RECORDS}
 SELECT file_path, trip_key, record_no,

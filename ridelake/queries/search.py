@@ -9,12 +9,11 @@ from ridelake.functions.ids import num_id_before_dash, num_id_first_digits, trip
 from ridelake.operators import searches
 from ridelake.operators.cursors import follow_cursors
 from ridelake.operators.digests import searches_with_digests
-from ridelake.operators.logs import split_logs, unsaved_trips
+from ridelake.operators.logs import page_facts, split_logs, unsaved_trips
 from ridelake.operators.places import clean_places
 from ridelake.operators.searches import RUN, assemble_search_pages, decode_pages, landed_runs, route_results
 from ridelake.operators.trips import discover_trip_type, field_usage, flatten_page_trips, project_legacy_trip
 from ridelake.plans.search import write_retry_requests, write_search_requests, write_snapshots
-from ridelake.schemas import TEXT, record
 from ridelake.scratch import scratch_path
 from ridelake.sources.scans import scan_snapshots
 from ridelake.sources.sinks import sink_response_log, sink_table
@@ -146,15 +145,7 @@ def split_search_logs(spark: SparkSession, landing: str) -> DataFrame:
     """Split the separator-free logs into records, filing pages, markers and torn ends apart by ``kind``."""
     records = split_logs(spread(read_table(spark, landing, "search_logs")))
     stored = sink_table(records, scratch_path(spark, "log-records"), partition_by="kind")
-    pages = stored.withColumn("body", F.when(F.col("kind") == "page", F.col("body")))
-    return decode_pages(pages, record(link=TEXT)).select(
-        "file_path",
-        "record_no",
-        "kind",
-        F.array_size("trips").alias("trip_count"),
-        F.get("trips", 0)["link"].alias("first_link"),
-        "next_cursor",
-    )
+    return page_facts(stored).select("file_path", "record_no", "kind", "trip_count", "first_link", "next_cursor")
 
 
 def recover_trips_from_logs(spark: SparkSession, landing: str) -> DataFrame:

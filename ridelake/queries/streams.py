@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.lists import length
 from ridelake.functions.paths import asset_name
-from ridelake.operators.assets import asset_inventory
 from ridelake.operators.attempts import TRIP_OF_RUN
 from ridelake.operators.keyed import union_by_name
 from ridelake.operators.places import ROUTE
@@ -120,7 +119,7 @@ def stream_thumbnail_manifest(spark: SparkSession, landing: str) -> DataFrame:
     job = LiveManifest(spark, scratch_path(spark, "live-manifest"))
     job.start(
         stream_table(spark, landing, "parsed_trips"),
-        read_inventory=lambda: asset_inventory(read_table(spark, landing, "asset_files")),
+        pictures_path=table_path(landing, "asset_files"),
         blacklist_path=table_path(landing, "blacklist"),
     ).awaitTermination()
     return job.table.read().select("file_path", "role", "person_id", "thumbnail")

@@ -137,6 +137,9 @@ ASSET_RESPONSES = record(
 ASSET_FILES = record(file_name=TEXT, modified_at=CLOCK_TIME, content=BYTES)
 BLACKLIST = record(person_id=TEXT)
 
+# What a collector lands when it has finished a run: how many distinct pages the run has.
+FINISH_MARKS = record(poll_date=DATE, day_counter=INT, page_count=LONG)
+
 TABLES = {
     "places": PLACES,
     "search_pages": SEARCH_PAGES,

@@ -10,23 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelake.functions.paths import DATE_PATTERN
+from ridelake.functions.paths import DATE_PATTERN, base_name
 from ridelake.operators.assets import asset_inventory
-from ridelake.operators.logs import split_logs
+from ridelake.operators.keyed import filled, union_by_name
 from ridelake.operators.people import result_files_only, with_file_keys
-from ridelake.operators.rides import unnest_keyed_records
+from ridelake.operators.rides import element_records, typed_records
 from ridelake.operators.searches import RUN
 from ridelake.operators.trips import SHORT_NAMES
 from ridelake.schemas import BLACKLIST, INT, LONG, PARSED_TRIPS, PLACES, TRIP_SNAPSHOTS, record, require_schema
 from ridelake.sources.csv_files import SOURCE_FILE, read_by_header
-from ridelake.sources.folders import Location
-from ridelake.sources.formats import CSV, FOREIGN_CSV, SEMICOLON_CSV, SINGLE_LINE_CSV
+from ridelake.sources.folders import Location, read_published
+from ridelake.sources.formats import CSV, FOREIGN_CSV, PARQUET, SEMICOLON_CSV, SINGLE_LINE_CSV
+from ridelake.sources.json_scanner import JSON_LIST, OBJECT, RESPONSE_LOG, TORN, Layout
 from ridelake.sources.plain_files import list_files, read_files
+from ridelake.sources.record_files import RecordFiles, locate_records
 from ridelake.sources.stores import VersionedTable, empty_frame
 
-# The names of response logs and of dump files.
-LOG_FILES = "*_JSON.txt"
-DUMP_FILES = "*_trips*.txt"
+# How the names of response logs and of dump files end.
+LOG_FILES = r"_JSON\.txt\z"
+DUMP_FILES = r"_trips.*\.txt\z"
 
 # Snapshots built from search pages are keyed by search and trip number instead of a landing number.
 BUILT_SNAPSHOTS = StructType(
@@ -90,20 +92,45 @@ def _folder_value(name: str) -> Column:
     return F.substring_index(F.substring_index(SOURCE_FILE, f"/{name}=", -1), "/", 1)
 
 
-def scan_text_files(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
-    """Each file under ``path`` whose name matches the pattern, as ``file_path`` and ``content``."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names)
-    return files.select(F.col("_metadata.file_path"), F.col("value").alias("content"))
+def locate_files(
+    spark: SparkSession, folder: str, layout: Layout, names: str = "", range_bytes: int | None = None
+) -> RecordFiles:
+    """Locate the records of the files under a folder, empty ones too, in whose own names a pattern is found."""
+    return locate_records(list_files(spark, folder).where(base_name("name").rlike(names)), folder, layout, range_bytes)
 
 
-def scan_search_log(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the separator-free response logs ``<date>_JSON.txt`` under a folder."""
-    return split_logs(scan_text_files(spark, path, LOG_FILES))
+def log_records(logs: RecordFiles) -> DataFrame:
+    """The whole records of response logs, each a ``page`` or a ``marker``."""
+    return logs.records().drop("keys_before").replace(OBJECT, "page", "kind")
 
 
-def scan_detail_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The attempts in the dump files ``<date>_trips[_<n>].txt`` under a folder."""
-    return unnest_keyed_records(scan_text_files(spark, path, DUMP_FILES))
+def scan_search_log(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+    """The records of the separator-free response logs ``<date>_JSON.txt`` under a folder, whatever their size.
+
+    Whatever follows a log's last whole record is one more, of the kind ``torn``. It is located but has no ``body``.
+    """
+    logs = locate_files(spark, path, RESPONSE_LOG, LOG_FILES, range_bytes)
+    torn_ends = logs.summaries().where(filled("torn_at")).select(
+        "file_path",
+        (F.col("records") + 1).alias("record_no"),
+        F.lit(TORN).alias("kind"),
+        F.col("torn_at").alias("byte_offset"),
+        (F.col("size") - F.col("torn_at")).alias("byte_length"),
+    )
+    return union_by_name([log_records(logs), torn_ends])
+
+
+def whole_dump_records(dumps: RecordFiles) -> DataFrame:
+    """The untyped records of the dumps that are whole lists, and one ``unreadable`` row for each other file."""
+    unreadable = dumps.summaries().where(filled("torn_at")).select("file_path")
+    elements = dumps.without(unreadable).records().where(F.col("kind") == OBJECT)
+    reported = unreadable.withColumns({"record_no": F.lit(0), "status": F.lit("unreadable")})
+    return union_by_name([element_records(elements), reported])
+
+
+def scan_detail_dump(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+    """The attempts in the dump files ``<date>_trips[_<n>].txt`` under a folder, whatever their size."""
+    return typed_records(whole_dump_records(locate_files(spark, path, JSON_LIST, DUMP_FILES, range_bytes)))
 
 
 def scan_parsed_trips(spark: SparkSession, paths: str | Sequence[str], schema: StructType = PARSED_TRIPS) -> DataFrame:
@@ -114,7 +141,7 @@ def scan_parsed_trips(spark: SparkSession, paths: str | Sequence[str], schema: S
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         return with_file_keys(empty_frame(spark, schema))
-    rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    rows = read_published(spark, paths, PARQUET.reader(spark).schema(schema).option("recursiveFileLookup", True).load)
     output = F.regexp_replace("_metadata.file_path", r"/part-[^/]*\z", "")
     return with_file_keys(result_files_only(rows.withColumn("file_path", F.coalesce("file_path", output))))
 
@@ -125,14 +152,18 @@ def scan_asset_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_asset_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """Whose pictures a folder holds. Only names are listed; no file is opened."""
+    """Whose pictures a folder holds. Only names are listed, by one task per sub-folder; no file is opened."""
     return asset_inventory(list_files(spark, folder).select(F.col("name").alias("file_name")))
 
 
 def scan_blacklist(spark: SparkSession, path: str) -> DataFrame:
     """The blocked ids. An absent list blocks nobody, but one with the wrong columns is refused."""
-    if not any(Location(spark, path).children()):
+    if not Location(spark, path).has_data():
         return empty_frame(spark, BLACKLIST)
-    stored = spark.read.parquet(path, recursiveFileLookup=True)
+    return blocked_ids(read_published(spark, [path], PARQUET.reader(spark).option("recursiveFileLookup", True).load))
+
+
+def blocked_ids(stored: DataFrame) -> DataFrame:
+    """The ids in the rows of a blacklist, whose shape is checked."""
     require_schema(stored, BLACKLIST, "blacklist")
     return stored.select(*BLACKLIST.names)

@@ -12,7 +12,13 @@ from pyspark.sql.types import ArrayType, StructType
 from ridelake.functions.lists import constant_list
 from ridelake.operators.bounded import distinct_values
 from ridelake.schemas import DATE, TABLES, record, require_schema, widened
-from ridelake.sources.folders import Location, map_in_parallel
+from ridelake.sources.folders import Location, map_in_parallel, read_published
+
+# The landed tables that an import of plain files may be adding to.
+IMPORTED_TABLES = ("places", "search_logs", "detail_dumps", "asset_files")
+
+# However long a stream was down, one batch takes in no more than this, unless a single file is larger.
+BYTES_PER_BATCH = 64 << 30
 
 
 def table_path(root: str, name: str) -> str:
@@ -29,7 +35,8 @@ def read_table(spark: SparkSession, root: str, name: str, **entry_fields: Sequen
     types = {field.name: field.dataType for field in TABLES[name]}
     for column, fields in entry_fields.items():
         types[column] = ArrayType(StructType([types[column].elementType[field] for field in fields]))
-    return spark.read.schema(record(**types)).parquet(table_path(root, name)).select(*types)
+    load, paths = spark.read.format("parquet").schema(record(**types)).load, [table_path(root, name)]
+    return (read_published(spark, paths, load) if name in IMPORTED_TABLES else load(paths)).select(*types)
 
 
 def read_detail_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -44,15 +51,28 @@ def check_tables(spark: SparkSession, root: str, *names: str) -> None:
     map_in_parallel(lambda name: require_schema(spark.read.parquet(table_path(root, name)), TABLES[name], name), names)
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a landed table as a stream that sees each of its files once."""
-    # By default Spark would pass over a file that is moved in with a date more than a week old.
-    reader = spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, root: str, name: str, **batch_size: int | None) -> DataFrame:
+    """Follow a landed table as a stream; see :func:`stream_files`."""
     # A file stream needs a folder or a pattern, so a single file is given as a pattern that matches only it.
     is_file = Location(spark, table_path(root, name)).is_file()
-    return reader.parquet(table_path(root, f"{{{name}}}" if is_file else name)).select(*TABLES[name].names)
+    return stream_files(spark, table_path(root, f"{{{name}}}" if is_file else name), TABLES[name], **batch_size)
+
+
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """A stream that sees each Parquet file of a folder once.
+
+    A backlog arrives in several batches, bounded by their bytes or, if that is given, by their number of files.
+    """
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark would pass over a file that is moved in with a date more than a week old.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d").option(*bound)
+    return reader.parquet(folder).select(*schema.names)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -2,48 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.paths import file_day
-from ridelake.operators.assets import exclude_people, refused_people
+from ridelake.operators.assets import asset_inventory, refused_people
 from ridelake.operators.keyed import filled, keep_last
 from ridelake.operators.people import ROLES, appearances, result_files_only
 from ridelake.plans.thumbnails import ThumbnailStore
 from ridelake.schemas import INT, LONG, TEXT, record
-from ridelake.sources.scans import scan_blacklist
-from ridelake.sources.stores import VersionedTable
+from ridelake.scratch import scratch_tables
+from ridelake.sources.id_index import IdIndex
+from ridelake.sources.scans import blocked_ids
+from ridelake.sources.stores import UpsertTable
 from ridelake.streaming.runner import apply_batches
 
 _WANTED = record(file_day=TEXT, file_path=TEXT, role=TEXT, person_id=TEXT, thumbnail=TEXT, seq=LONG, pos=INT)
 
 
 class LiveManifest:
-    """Per parsed file and role, the people who lack a picture, with the last URL that the file shows."""
+    """Per parsed file and role, the people who lacked a picture when it landed, with the last URL that it shows.
+
+    The stored and the blocked people are kept in a bucketed index that takes in only their tables' new files. A batch
+    is shuffled to that index, never the other way round, and writes only its own rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
-        self.table = VersionedTable(spark, f"{folder}/table", _WANTED, partition_by="file_day")
+        self.table = UpsertTable(spark, f"{folder}/table", _WANTED, partition_by="file_day", combine=_last_shown)
+        self.settled = IdIndex(spark, f"{folder}/settled", "person_id")
 
     def start(
         self,
         parsed: DataFrame,
-        read_inventory: Callable[[], DataFrame],
+        pictures_path: str,
         blacklist_path: str,
         roles: Sequence[str] = ROLES,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Follow a stream of parsed rides. The inventory and the blacklist are read afresh for each batch."""
+        """Follow a stream of parsed rides, checking each batch against the pictures and the blacklist as they are then.
+
+        ``pictures_path`` is a picture store, or any Parquet table with a ``file_name``. Either table may be absent.
+        """
 
-        def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            shown = keep_last(stored.unionByName(batch), ["file_day", "file_path", "role", "person_id"], ["seq", "pos"])
-            return exclude_people(shown, read_inventory(), scan_blacklist(batch.sparkSession, blacklist_path))
+        def add_wanted(shown: DataFrame) -> None:
+            self.settled.follow({pictures_path: asset_inventory, blacklist_path: blocked_ids})
+            with scratch_tables(shown.sparkSession) as save:
+                self.table.upsert(save(self.settled.exclude(_last_shown(shown))))
 
         shown = appearances(result_files_only(parsed), roles).where(filled("thumbnail"))
         candidates = shown.withColumn("file_day", file_day("file_path")).select(*_WANTED.names)
-        return apply_batches(candidates, lambda batch: self.table.merge(batch, combine), self.folder, every)
+        return apply_batches(candidates, add_wanted, self.folder, every)
+
+    def still_wanted(self) -> DataFrame:
+        """The manifest less the people who had been stored or blocked by the time of the last batch."""
+        return self.settled.exclude(self.table.read())
+
+
+def _last_shown(shown: DataFrame) -> DataFrame:
+    return keep_last(shown, ["file_day", "file_path", "role", "person_id"], ["seq", "pos"])
 
 
 def stream_downloads(responses: DataFrame, store: ThumbnailStore, every: str | None = None) -> StreamingQuery:

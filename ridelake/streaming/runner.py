@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.scratch import scratch_tables
+from ridelake.sources.folders import Location
 
 
 def apply_batches(
@@ -33,3 +34,10 @@ def apply_updates(
             apply(save(changed))
 
     return apply_batches(aggregate, apply_saved, folder, every)
+
+
+def has_unfinished_batch(spark: SparkSession, folder: str) -> bool:
+    """Whether the stream that keeps its progress under ``folder`` was stopped in the middle of a batch."""
+    logs = (Location(spark, f"{folder}/checkpoint/{name}") for name in ("offsets", "commits"))
+    begun, finished = (max((int(f.name) for f in log.children() if f.name.isdigit()), default=-1) for log in logs)
+    return begun > finished

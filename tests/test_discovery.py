@@ -93,7 +93,8 @@ def test_a_string_that_spells_an_object_is_no_trip_and_no_waypoint(spark):
     usage = field_usage(flatten_page_trips(pages, discover_trip_type(pages)))
     assert set(rows_of(usage, "filled_trips", "day_trips")) == {(1, 1)} and usage.count() == 5
     snapshots = build_snapshots(clean_places(frame(spark, "places", [place("75", "Paris")])), pages)
-    assert rows_of(snapshots, "trip_no", "trip_id", "start_city") == [(1, None, None), (2, "8-a", None), (3, None, None)]
+    found = rows_of(snapshots, "trip_no", "trip_id", "start_city")
+    assert found == [(1, None, None), (2, "8-a", None), (3, None, None)]
 
 
 def test_a_string_that_spells_a_record_is_no_attempt(spark):

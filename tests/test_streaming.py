@@ -22,6 +22,7 @@ from tests.rows import DAY, NEXT_DAY, NOON, at, body, page, parsed_ride, rating_
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    feed,
     frame,
     land,
     rows_of,
@@ -36,12 +37,6 @@ STATIC_TABLES = ("asset_files", "blacklist")
 IN_ANY_ORDER = [name for name in all_queries() if name.startswith("stream_") and name != "stream_closed_days"]
 
 
-def feed(spark, job, folder, name, rows, *arguments):
-    """Land one more file, then let the job catch up and stop."""
-    land(folder, name, rows)
-    job.start(stream_table(spark, str(folder), name), *arguments).awaitTermination()
-
-
 @pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_order_copies_and_restarts_do_not_change_the_final_state(spark, tmp_path, name):
     query, chance = all_queries()[name], random.Random(5)
@@ -112,7 +107,7 @@ def test_rides_and_pages_meet_whichever_lands_first(spark, tmp_path):
 
 def test_the_manifest_sees_the_blacklist_as_it_is_for_each_batch(spark, tmp_path):
     job, blacklist = LiveManifest(spark, str(tmp_path / "job")), str(tmp_path / "blacklist")
-    known = (lambda: frame(spark, "blacklist", []), blacklist)
+    known = (str(tmp_path / "pictures"), blacklist)
     feed(spark, job, tmp_path, "parsed_trips", [parsed_ride(1, "1-a", "d1")], *known)
     blacklist_add(frame(spark, "blacklist", [("d2",)]), blacklist)
     feed(spark, job, tmp_path, "parsed_trips", [parsed_ride(2, "2-a", "d2"), parsed_ride(3, "3-a", "d3")], *known)
