@@ -16,6 +16,16 @@ from ridelake.llm.arrays import GOLDEN, flat_bytes, mix, offsets_of, ranges
 # Working arrays take some tens of bytes per byte of text, so tasks go through their rows in slices.
 SLICE_BYTES = 1 << 20
 
+# Unicode blocks: Chinese characters and the Japanese and Yi syllabaries; Thai, Lao, Burmese and Khmer; and Korean.
+IDEOGRAPHIC = (range(0x3005, 0x3100), range(0x3400, 0xA4D0), range(0xF900, 0xFB00), range(0x20000, 0x40000))
+SOUTH_EAST_ASIAN = (range(0x0E00, 0x0F00), range(0x1000, 0x10A0), range(0x1780, 0x1800))
+HANGUL = (range(0xAC00, 0xD7B0),)
+# The scripts that put no spaces between words.
+UNSPACED = (*IDEOGRAPHIC, *SOUTH_EAST_ASIAN)
+
+# In a folding table, this bit marks a character that is a word by itself.
+_ALONE = np.uint32(1 << 31)
+
 _CHUNK = 8
 _CHUNK_MASKS = np.array([(1 << 8 * size) - 1 for size in range(_CHUNK + 1)], np.uint64)
 
@@ -71,18 +81,28 @@ class Words:
 
 
 @functools.cache
-def folding_table(categories: str) -> np.ndarray:
-    """For each code point its lower case if its Unicode category begins with one of these letters, else a blank."""
+def folding_table(categories: str, alone: tuple[range, ...] = ()) -> np.ndarray:
+    """For each code point its lower case if its Unicode category begins with one of these letters, else a blank.
+
+    In the blocks that are to stand ``alone``, each character is set between blanks.
+    """
     characters = map(chr, range(sys.maxunicode + 1))
     folded = "".join(each.lower()[0] if unicodedata.category(each)[0] in categories else " " for each in characters)
-    return np.frombuffer(folded.encode("utf-32-le"), "<u4")
+    table = np.frombuffer(folded.encode("utf-32-le"), "<u4").copy()
+    for block in alone:
+        table[block.start : block.stop] |= _ALONE
+    return table
 
 
 def folded_points(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text between two blanks, as code points passed through a :func:`folding_table`, and their offsets."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    return table.take(points), offsets_of(np.fromiter(map(len, padded), np.int64))
+    points = table.take(np.frombuffer("".join(padded).encode("utf-32-le"), "<u4"))
+    offsets = offsets_of(np.fromiter(map(len, padded), np.int64))
+    if len(alone := np.flatnonzero(points >= _ALONE)):
+        points = np.insert(points & ~_ALONE, np.concatenate([alone, alone + 1]), ord(" "))
+        offsets += 2 * np.searchsorted(alone, offsets)
+    return points, offsets
 
 
 def folded_words(texts: pa.Array, table: np.ndarray) -> Words:

@@ -1,15 +1,18 @@
-"""Grading toxicity by cumulative-link ordinal regression (McCullagh, 1980) on sparse text features.
+"""Grading toxicity by cumulative-link ordinal regression on sparse text features.
 
-A text has one latent score, the weighted sum of its features. All grades share the weights and differ only in
-their ordered thresholds: ``P(grade > k) = sigmoid(score - threshold[k])``.
+A text has one latent score. All grades share the weights behind it and differ only in their ordered thresholds.
 
-Features are a text's words and their first four to nine bytes, which catch inflections, each worth
-``log(1 + count)``. Weights cannot be negative, so padding abuse with harmless text does not lower its grade.
+Features are words and their first four to nine bytes, which catch inflections. The score is the weighted sum of
+the features in the text's worst passage of a fixed length, wherever that lies. Weights cannot be negative. So
+harmless text neither hides abuse nor, however long, adds up to it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,40 +20,75 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import list_array, offsets_of, owners, sorted_sets
-from ridelake.llm.optimisers import minimise
-from ridelake.llm.summaries import Batches, share, sum_arrays
-from ridelake.llm.text import folded_words, folding_table, sliced
+from ridelake.llm.arrays import bytes_array, flat_bytes, owners, ranges, run_starts, sorted_sets
+from ridelake.llm.ordinal import calibrate, exceedance, loss_and_slopes
+from ridelake.llm.summaries import Batches, share
+from ridelake.llm.text import UNSPACED, folded_words, folding_table, sliced
 from ridelake.operators.bounded import broadcast_if_small
-from ridelake.scratch import scratch_tables
+from ridelake.scratch import Materialize, scratch_tables
+
+PASSAGE_WORDS = 64
 
 _STEM_BYTES = range(4, 10)
-_SHORTLISTED_FEATURES = 1 << 18
-_VOTES_PER_EXAMPLE = 16
-_FITTING_STEPS = 300
+_FEATURES_PER_WORD = 1 + len(_STEM_BYTES)
 # What each unit of weight must earn in log-likelihood. It drives the weights of chance features to zero.
 _WEIGHT_COST = 0.5
+_PASSES = 50
+_ENTRIES_PER_TASK = 2_000_000
+_MAX_TRAINING_TASKS = 32
+
+# From weights, thresholds and the examples' levels: the examples' scores and the gradient by the weights.
+_Pass = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+class Occurrences(NamedTuple):
+    """Where features occur: text ``t`` has the entries ``offsets[t]`` to ``offsets[t + 1]``, in order of ``word``."""
+
+    feature: np.ndarray
+    word: np.ndarray
+    offsets: np.ndarray
+
+    def worst_passages(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: its score, and the first entry and the number of entries of the passage that has it."""
+        text = owners(self.offsets)
+        place = (text << 32) + self.word
+        ends = np.searchsorted(place, place + PASSAGE_WORDS)
+        running = np.cumulative_sum(weights[self.feature], dtype=np.float64, include_initial=True)
+        sums = running[ends] - running[:-1]
+        scores, firsts, sizes = np.zeros(len(self.offsets) - 1), *np.zeros((2, len(self.offsets) - 1), np.int64)
+        np.maximum.at(scores, text, sums)
+        best = np.flatnonzero(sums == scores[text])
+        best = best[run_starts(text[best])]
+        firsts[text[best]], sizes[text[best]] = best, ends[best] - best
+        return scores, firsts, sizes
+
+    def scores_and_gradient(
+        self, weights: np.ndarray, thresholds: np.ndarray, levels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' scores, and the gradient of their negated log-likelihood by the weights."""
+        scores, firsts, sizes = self.worst_passages(weights)
+        _, by_score, _ = loss_and_slopes(scores, levels, thresholds)
+        return scores, np.bincount(self.feature[ranges(firsts, sizes)], np.repeat(by_score, sizes), len(weights))
 
 
 class Features:
-    """The chosen features, by their hashes."""
+    """Some features, numbered in the order of their ``hashes``."""
 
-    def __init__(self, hashes: np.ndarray, table: np.ndarray) -> None:
-        self.index, self.table = pd.Index(hashes), table
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.index, self.table = pd.Index(hashes), folding_table("LMN", UNSPACED)
 
-    def matrix(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The non-zero entries, in order of row: their rows, features and values."""
+    def find(self, texts: pa.Array) -> Occurrences:
         hashes, offsets = _feature_hashes(texts, self.table)
         feature = self.index.get_indexer(hashes)
-        known, width = np.flatnonzero(feature >= 0), max(1, len(self.index))
-        row = np.searchsorted(offsets, known, "right") - 1
-        cells, counts = np.unique(row * width + feature[known], return_counts=True)
-        return *np.divmod(cells, width), np.log1p(counts)
+        known = np.flatnonzero(feature >= 0)
+        entry_offsets = np.searchsorted(known, offsets)
+        word = (known - offsets[owners(entry_offsets)]) // _FEATURES_PER_WORD
+        return Occurrences(feature[known].astype(np.int32), word.astype(np.int32), entry_offsets)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The ``grades`` in ascending order, the ``thresholds`` between them, and one weight per feature."""
+    """The ``grades`` in ascending order, the ``thresholds`` between them, and the features that have a weight."""
 
     features: Features
     weights: np.ndarray
@@ -59,54 +97,40 @@ class SeverityModel:
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """Per text, the probability of lying above each threshold."""
-        row, feature, value = self.features.matrix(texts)
-        return _sigmoid(np.bincount(row, self.weights[feature] * value, len(texts))[:, None] - self.thresholds)
+        return exceedance(self.features.find(texts).worst_passages(self.weights)[0], self.thresholds)
 
 
 def train_severity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_features: int = 1024, split_top_grade: int = 1
+    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, split_top_grade: int = 1
 ) -> SeverityModel:
     """Fit a model to the texts of ``docs`` and the integer ``grade`` that ``labels`` gives their ``doc_id``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash. Spark picks the ``max_features`` features that
-    go most clearly with high grades, and only that bounded matrix is collected for fitting. Rows with a null id,
-    grade or text teach nothing. Of several grades for one id or text the highest counts, and copies count once.
+    At most ``max_examples`` labelled ids are used, chosen by hash. The number of features has no limit. The examples
+    stay on the executors, which sum the gradient in each pass. Rows with a null id, grade or text teach nothing. Of
+    several grades for one id or text the highest counts, and copies count once.
 
     Yes-or-no labels say nothing about degree. With ``split_top_grade`` above 1, the examples of the highest grade
-    are ranked by a first fit and cut into that many equally large grades, to which the model is then fitted.
+    are ranked by a first fit and cut into that many equally large grades, whose thresholds are then fitted.
     """
-    table = folding_table("LMN")
-    graded = labels.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id").max("grade")
     with scratch_tables(docs.sparkSession) as step_table:
-        chosen = step_table(graded.toDF("doc_id", "grade").orderBy(F.xxhash64("doc_id")).limit(max_examples))
-        texts = docs.select("doc_id", "text").dropna().join(broadcast_if_small(chosen), "doc_id")
-        examples = step_table(texts.groupBy("text").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("doc_id")))
-        # An id with several texts contributes one of them, so that the bound holds for any input.
-        one_text = examples.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("text_hash"))
-        examples = examples.withColumn("text_hash", F.xxhash64("text"))
-        examples = examples.join(broadcast_if_small(one_text), ["doc_id", "text_hash"]).select("text", "grade")
-        examples = examples.withColumn("is_toxic", F.col("grade") > examples.agg(F.min("grade")).first()[0])
-        shortlist = Features(_telling_features(examples, table, _SHORTLISTED_FEATURES), table)
-        features = Features(_most_voted(examples, shortlist, max_features), table)
-        grades, matrix = _collect_matrix(examples, features)
-
-    weights, thresholds = _fit(*matrix, grades, len(features.index))
-    if split_top_grade > 1 and len(thresholds):
-        row, feature, value = matrix
-        is_top = grades == grades.max()
-        scores = np.bincount(row, weights[feature] * value, len(grades))[is_top]
-        grades[is_top] += np.searchsorted(np.quantile(scores, np.arange(1, split_top_grade) / split_top_grade), scores)
-        weights, thresholds = _fit(*matrix, grades, len(features.index))
-    return SeverityModel(features, weights, thresholds, np.unique(grades) if len(grades) else np.array([0]))
+        examples = _choose_examples(docs, labels, max_examples, step_table)
+        ids, grades = np.array(sorted(examples.select("doc_id", "grade").collect()), np.int64).reshape(-1, 2).T
+        if len(set(grades)) < 2:
+            return SeverityModel(Features(ids[:0]), np.empty(0), np.empty(0), np.append(grades, 0)[:1])
+        features = Features(_features_of_toxicity(examples, int(grades.min())))
+        one_pass = partial(_training_pass, _store_occurrences(examples, features, step_table), ids)
+        weights, thresholds, grades = _fit_grades(one_pass, len(features.index), grades, split_top_grade)
+    used = np.flatnonzero(weights)
+    return SeverityModel(Features(features.index[used]), weights[used], thresholds, np.unique(grades))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``expected_severity``, the median ``grade``, ``p_toxic`` and ``toxic``.
 
     ``p_toxic`` is the probability of any grade above the lowest, and ``toxic`` says that it exceeds a half; an
-    exact tie gives the lower grade. Texts of any length are taken whole. A null or empty text has no features and
-    gets the lowest possible score. A model that saw one grade, or none, gives that grade, or 0, to every text.
-    Null ids and repeated rows pass through. Other columns are ignored; no rows give no rows.
+    exact tie gives the lower grade. Every passage of a text of any length is weighed. A null or empty text has no
+    features and gets the lowest possible score. A model that saw one grade, or none, gives that grade, or 0, to every
+    text. Null ids and repeated rows pass through. Other columns are ignored; no rows give no rows.
     """
     shared, grades = share(docs.sparkSession, model), model.grades
 
@@ -129,97 +153,103 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     )
 
 
+def _choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int, step_table: Materialize) -> DataFrame:
+    graded = labels.select(F.col("doc_id").cast("long"), F.col("grade").cast("int")).dropna().groupBy("doc_id")
+    chosen = step_table(graded.agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id")).limit(max_examples))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().join(broadcast_if_small(chosen), "doc_id")
+    examples = step_table(texts.groupBy("text").agg(F.max("grade").alias("grade"), F.min("doc_id").alias("doc_id")))
+    # An id with several texts contributes one of them, so that the bound holds for any input.
+    one_text = examples.groupBy("doc_id").agg(F.min(F.xxhash64("text")).alias("text_hash"))
+    hashed = examples.withColumn("text_hash", F.xxhash64("text"))
+    return hashed.join(broadcast_if_small(one_text), ["doc_id", "text_hash"]).drop("text_hash")
+
+
 def _feature_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = folded_words(texts, table)
     kinds = [words.hashes(), *(words.hashes(size) + np.uint64(size) for size in _STEM_BYTES)]
-    return np.stack(kinds, axis=1).ravel().view(np.int64), words.offsets * len(kinds)
+    return np.stack(kinds, axis=1).ravel().view(np.int64), words.offsets * _FEATURES_PER_WORD
 
 
-def _telling_features(examples: DataFrame, table: np.ndarray, limit: int) -> np.ndarray:
-    """The features whose examples are toxic most clearly more often than the others, the clearest first."""
+def _features_of_toxicity(examples: DataFrame, lowest_grade: int) -> np.ndarray:
+    """All features that can speak for toxicity: those of several toxic examples, and of twice their share of clean.
+
+    Any other feature would need a negative weight, or would only learn one example by heart.
+    """
+    table = folding_table("LMN", UNSPACED)
 
     def tally(batches: Batches) -> Batches:
         for batch in sliced(batches, max_bytes=2 << 20):
             hashes, offsets = sorted_sets(*_feature_hashes(batch["text"], table))
             place, distinct = pd.factorize(hashes)
-            toxic = np.bincount(place[np.asarray(batch["is_toxic"])[owners(offsets)]], minlength=len(distinct))
-            yield pa.record_batch({"feature": distinct, "examples": np.bincount(place), "toxic": toxic})
-
-    usual_share = examples.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0]
-    count = F.sum("examples")
-    ranked = (
-        examples.mapInArrow(tally, "feature long, examples long, toxic long")
-        .groupBy("feature")
-        .agg(count.alias("examples"), ((F.sum("toxic") - count * usual_share) / F.sqrt(count)).alias("excess"))
-        .where((F.col("examples") > 1) & (F.col("excess") > 0))
-        .orderBy(F.desc("excess"), "feature")
-    )
-    shortlist = ranked.limit(limit).toArrow().sort_by([("excess", "descending"), ("feature", "ascending")])
-    return shortlist["feature"].to_numpy()
-
+            is_toxic = np.asarray(batch["is_toxic"])[owners(offsets)]
+            toxic, clean = (np.bincount(place[chosen], minlength=len(distinct)) for chosen in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"feature": distinct, "toxic": toxic, "clean": clean})
 
-def _most_voted(examples: DataFrame, shortlist: Features, limit: int) -> np.ndarray:
-    """Each toxic example votes for its few best features, so that near copies of one text cannot take all places."""
-    shared, size = share(examples.sparkSession, shortlist), len(shortlist.index)
+    judged = examples.select("text", (F.col("grade") > lowest_grade).alias("is_toxic"))
+    sizes = dict(judged.groupBy("is_toxic").count().collect())
+    counted = judged.mapInArrow(tally, "feature long, toxic long, clean long").groupBy("feature")
+    speaks = (F.sum("toxic") > 1) & (F.sum("toxic") / sizes[True] >= 2 * F.sum("clean") / sizes[False])
+    return np.sort(counted.agg(speaks.alias("speaks")).where("speaks").select("feature").toArrow()["feature"])
 
-    def count_votes(batches: Batches) -> np.ndarray:
-        votes = np.zeros(size, np.int64)
-        for batch in sliced(batches):
-            row, feature, _ = shared.value.matrix(batch["text"])
-            np.add.at(votes, feature[np.arange(len(row)) - np.searchsorted(row, row) < _VOTES_PER_EXAMPLE], 1)
-        return votes
 
-    votes = sum_arrays(examples.where("is_toxic"), count_votes, size, np.int64)
-    return shortlist.index.to_numpy()[np.argsort(-votes, kind="stable")[: min(limit, np.count_nonzero(votes))]]
+def _store_occurrences(examples: DataFrame, features: Features, step_table: Materialize) -> DataFrame:
+    shared = share(examples.sparkSession, features)
 
-
-def _collect_matrix(examples: DataFrame, features: Features) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
     def describe(batches: Batches) -> Batches:
         for batch in sliced(batches):
-            row, feature, value = features.matrix(batch["text"])
-            offsets = offsets_of(np.bincount(row, minlength=len(batch)))
-            lists = (list_array(feature.astype(np.int32), offsets), list_array(value.astype(np.float32), offsets))
-            yield pa.record_batch([batch["grade"], *lists], names=["grade", "features", "values"])
+            feature, word, offsets = shared.value.find(batch["text"])
+            columns = [batch["doc_id"], bytes_array(feature, offsets), bytes_array(word, offsets), np.diff(offsets)]
+            yield pa.record_batch(columns, ["doc_id", "feature", "word", "entries"])
 
-    rows = examples.mapInArrow(describe, "grade int, features array<int>, values array<float>").toArrow()
-    feature, value = (rows[name].combine_chunks() for name in ("features", "values"))
-    row = owners(offsets_of(feature.value_lengths().to_numpy()))
-    return rows["grade"].to_numpy().astype(np.int64), (row, feature.flatten().to_numpy(), value.flatten().to_numpy())
+    schema = "doc_id long, feature binary, word binary, entries long"
+    stored = step_table(examples.select("doc_id", "text").mapInArrow(describe, schema))
+    tasks = 1 + stored.agg(F.sum("entries")).first()[0] // _ENTRIES_PER_TASK
+    return stored.coalesce(min(tasks, _MAX_TRAINING_TASKS))
 
 
-def _fit(
-    row: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.ndarray, width: int
+def _training_pass(
+    stored: DataFrame, ids: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, levels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of greatest penalised likelihood.
-
-    The weights and the gaps between thresholds are fitted as squares, so that none can turn negative.
+    def add_up(batches: Batches) -> Batches:
+        scores, gradient = np.zeros(len(ids)), np.zeros(len(weights))
+        for batch in sliced(batches, "feature"):
+            (feature, offsets), (word, _) = (flat_bytes(batch[name], np.int32) for name in ("feature", "word"))
+            rows, found = np.searchsorted(ids, batch["doc_id"]), Occurrences(feature, word, offsets)
+            scores[rows], slopes = found.scores_and_gradient(weights, thresholds, levels[rows])
+            gradient += slopes
+        cells = np.flatnonzero(both := np.concatenate([scores, gradient]))
+        yield pa.record_batch({"cells": [cells.astype(np.int32).tobytes()], "sums": [both[cells].tobytes()]})
+
+    total = np.zeros(len(ids) + len(weights))
+    for cells, sums in stored.mapInArrow(add_up, "cells binary, sums binary").collect():
+        total[np.frombuffer(cells, np.int32)] += np.frombuffer(sums)
+    return total[: len(ids)], total[len(ids) :]
+
+
+def _fit_grades(
+    one_pass: _Pass, width: int, grades: np.ndarray, split_top_grade: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weights and thresholds of great penalised likelihood, and the examples' grades after the split.
+
+    Each weight has a step of its own, which grows while its slope keeps its sign (Riedmiller and Braun, 1993), so
+    rare words are learned as quickly as common ones. The thresholds and the overall scale are solved after each pass.
     """
-    _, level, sizes = np.unique(grades, return_inverse=True, return_counts=True)
-    if len(sizes) < 2:
-        return np.zeros(width), np.empty(0)
-
-    def unpack(roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return roots[:width] ** 2, np.cumsum([roots[width], *roots[width + 1 :] ** 2])
-
-    def loss_and_gradient(roots: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, thresholds = unpack(roots)
-        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        score = np.bincount(row, weights[feature] * value, len(grades))
-        # A grade's probability is the product of sigmoid(-over), sigmoid(-under) and its breadth.
-        over, under, breadth = score - edges[level + 1], edges[level] - score, -np.expm1(-np.diff(edges))
-        loss = np.logaddexp(0, over).sum() + np.logaddexp(0, under).sum() - sizes @ np.log(breadth)
-
-        too_high, too_low, squeeze = _sigmoid(over), _sigmoid(under), sizes * (1 / breadth - 1)
-        by_weight = np.bincount(feature, (too_high - too_low)[row] * value, width) + _WEIGHT_COST
-        by_threshold = (np.bincount(level, too_low) + squeeze)[1:] - (np.bincount(level, too_high) + squeeze)[:-1]
-        by_square = np.concatenate([by_weight, np.cumsum(by_threshold[::-1])[::-1]])
-        return loss + _WEIGHT_COST * weights.sum(), by_square * np.where(np.arange(len(roots)) == width, 1, 2 * roots)
-
-    below = np.cumsum(sizes)[:-1] / len(grades)
-    log_odds = np.log(below / (1 - below))
-    start = np.concatenate([np.full(width, 0.1), log_odds[:1], np.sqrt(np.diff(log_odds))])
-    return unpack(minimise(loss_and_gradient, start, _FITTING_STEPS))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+    levels = np.unique(grades, return_inverse=True)[1]
+    weights, steps, last_signs = np.full(width, 0.01), np.full(width, 0.05), np.zeros(width)
+    scores, gradient = one_pass(weights, calibrate(np.zeros(len(levels)), levels, 0)[1], levels)
+    for _ in range(_PASSES):
+        factor, thresholds = calibrate(scores, levels, _WEIGHT_COST * weights.sum())
+        signs = np.sign(gradient + _WEIGHT_COST)
+        signs[(weights == 0) & (signs > 0)] = 0
+        agreement = signs * last_signs
+        steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
+        last_signs = np.where(agreement < 0, 0, signs)
+        weights = np.maximum(factor * weights - steps * last_signs, 0)
+        scores, gradient = one_pass(weights, thresholds, levels)
+
+    is_top = grades == grades.max()
+    cuts = np.quantile(scores[is_top], np.arange(1, split_top_grade) / split_top_grade)
+    # Scores that differ only by rounding stay in one grade.
+    grades = grades + is_top * np.searchsorted(cuts + 1e-6, scores)
+    factor, thresholds = calibrate(scores, np.unique(grades, return_inverse=True)[1], _WEIGHT_COST * weights.sum())
+    return factor * weights, thresholds, grades

@@ -1,11 +1,16 @@
 """Ordinal regression on held-out texts. The insults are nonsense words made up for the tests."""
 
+import dataclasses
+import math
 import random
+import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ridelake.llm.toxicity import grade_toxicity, train_severity_model
+from ridelake.llm.ordinal import loss_and_slopes
+from ridelake.llm.toxicity import PASSAGE_WORDS, Occurrences, grade_toxicity, train_severity_model
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, random_words
 from tests.support import rows_of
 
@@ -73,3 +78,56 @@ def test_without_two_grades_every_text_gets_the_same(spark, rows, grade):
     constant = train(spark, rows)
     assert rows_of(grade_toxicity(documents(spark, [(1, "any")]), constant)) == [(1, grade, grade, 0.0, False)]
     assert grade_toxicity(documents(spark, []), constant).collect() == []
+
+
+def test_thousands_of_insults_are_learned_from_ten_examples_each_and_length_adds_nothing(spark):
+    chance = random.Random(3)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(2000)]
+
+    def rows(count):
+        texts = ([*random_words(chance, 20), *chance.sample(insults, number % 2)] for number in range(count))
+        return [(number, " ".join(chance.sample(words, len(words))), number % 2) for number, words in enumerate(texts)]
+
+    learned, held_out = train(spark, rows(40_000)), [text for _, text, _ in rows(6000)]
+    is_toxic = learned.exceedance(pa.array(held_out))[:, 0] > 0.5
+    assert is_toxic[1::2].mean() > 0.95 and is_toxic[::2].mean() < 0.01
+    clean = " ".join(held_out[::2])
+    assert (learned.exceedance(pa.array([clean, f"{clean} {held_out[1]} {clean}"])) > 0.5).tolist() == [[False], [True]]
+
+
+def worst_passage(words_and_weights):
+    return max(
+        sum(weight for word, weight in words_and_weights if start <= word < start + PASSAGE_WORDS) for start in range(400)
+    )
+
+
+def grade_probabilities(score, thresholds):
+    return np.diff([0, *(1 / (1 + math.exp(score - threshold)) for threshold in thresholds), 1])
+
+
+def test_likelihood_and_gradient_equal_brute_force():
+    chance, thresholds = np.random.default_rng(0), np.array([1.0, 2.5, 4.0])
+    texts = [sorted(zip(chance.integers(0, 400, size), chance.integers(0, 6, size))) for size in (0, 1, 9, 20, 0, 30)]
+    weights, levels = chance.random(6), np.array([0, 1, 2, 3, 1, 2])
+
+    def loss(weights, thresholds):
+        scores = (worst_passage([(word, weights[feature]) for word, feature in text]) for text in texts)
+        return -sum(math.log(grade_probabilities(score, thresholds)[level]) for score, level in zip(scores, levels))
+
+    word, feature = np.array([entry for text in texts for entry in text]).T
+    found = Occurrences(feature, word, np.cumsum([0, *map(len, texts)]))
+    scores, by_weight = found.scores_and_gradient(weights, thresholds, levels)
+    value, _, by_threshold = loss_and_slopes(scores, levels, thresholds)
+    assert value == pytest.approx(loss(weights, thresholds))
+    nudged = [(loss(weights + nudge[:6], thresholds + nudge[6:]) - value) / 1e-6 for nudge in np.eye(9) * 1e-6]
+    assert [*by_weight, *by_threshold] == pytest.approx(nudged, abs=1e-4)
+
+
+def test_expected_severity_equals_brute_force_and_a_tie_gives_the_lower_grade(spark, model):
+    text = f"snarf01 {'calm ' * 70} blurg01 snarf02 {'calm ' * 70} blurg02"
+    found = model.features.find(pa.array([text]))
+    score = worst_passage(list(zip(found.word, model.weights[found.feature])))
+    (graded,) = grade_toxicity(documents(spark, [(1, text)]), model).collect()
+    assert graded.expected_severity == pytest.approx(grade_probabilities(score, model.thresholds) @ model.grades)
+    tied = dataclasses.replace(model, thresholds=np.array([0.0, 1, 2]))
+    assert rows_of(grade_toxicity(documents(spark, [(1, "")]), tied), "grade", "p_toxic", "toxic") == [(0, 0.5, False)]
