@@ -3,7 +3,7 @@
 Each language has a Bloom filter of the n-grams that are at home in it. The filters share their hash functions
 and lie side by side, one bit per language in every cell, so one lookup returns the mask of all languages that
 contain an n-gram. A text's masks are counted per language, and the hits that each filter would give by chance
-are taken off.
+are taken off. In scripts with thousands of characters each counts as a word, since longer runs hardly ever recur.
 """
 
 from __future__ import annotations
@@ -16,36 +16,55 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.lists import constant_list
 from ridelake.llm.arrays import gram_hashes, list_sums, offsets_of, owners, ranges
 from ridelake.llm.summaries import Batches, share
-from ridelake.llm.text import folded_points, folding_table, sliced, slices
+from ridelake.llm.text import HANGUL, IDEOGRAPHIC, folded_points, folding_table, sliced, slices
 from ridelake.operators.bounded import collect_small
+from ridelake.schemas import DOUBLE, TEXT, record
 from ridelake.scratch import scratch_tables
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
-# An n-gram's hash is cut into this many cell numbers of this many bits.
-_PROBES, _CELL_BITS = 3, 20
+_PROBES = 3
+# This many cells for each n-gram of the richest language keep false positives near one in a hundred.
+_CELLS_PER_GRAM = 12
+_LEAST_CELLS = 1 << 20
+# The bound on the broadcast. Filters that would be larger still hold every n-gram, with more false positives.
+_MAX_FILTER_BYTES = 256 << 20
+_CELLS_PER_ROW = 1 << 16
 # An n-gram is at home in a language where it is at least this frequent, relative to where it is most frequent.
 _AT_HOME = 0.3
+_BAR = record(lang=TEXT, bar=DOUBLE)
 _SLICE_BYTES = 1 << 17
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
 class LanguageFilters:
-    """The filters of all ``languages``: language ``i`` is bit ``i % 8`` of the cells in ``planes[i // 8]``."""
+    """The filters of all ``languages``: language ``i`` is bit ``i % 8`` of the cells in ``planes[i // 8]``.
 
-    def __init__(self, languages: Sequence[str], planes: np.ndarray, orders: Sequence[int], table: np.ndarray) -> None:
+    ``usual_scores`` says what an unseen text of each language can expect to score; 1 by default.
+    """
+
+    def __init__(
+        self,
+        languages: Sequence[str],
+        planes: np.ndarray,
+        orders: Sequence[int],
+        table: np.ndarray,
+        usual_scores: Sequence[float] | None = None,
+    ) -> None:
+        self.usual_scores = dict(zip(languages, usual_scores or [1.0] * len(languages)))
         self.languages, self.planes, self.orders, self.table = list(languages), planes, tuple(orders), table
-        set_bits = np.concatenate([np.bincount(plane, minlength=256) @ _BITS_OF_BYTE for plane in planes])
+        set_bits = np.concatenate([[np.count_nonzero(plane & 1 << bit) for bit in range(8)] for plane in planes])
         self.false_positive_rates = (set_bits / (planes.shape[1] + 1)) ** _PROBES
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Per text and bit, an unbiased estimate of the share of its n-grams that the language contains."""
         hits, totals = np.zeros((len(texts), len(self.planes), 8)), np.zeros((len(texts), 1))
         for grams, offsets in _letter_grams(texts, self.orders, self.table):
-            cells, first_bin = _cells(grams), owners(offsets) << 8
+            cells, first_bin = _cells(grams, self.planes.shape[1]), owners(offsets) << 8
             totals[:, 0] += np.diff(offsets)
             for plane_no, plane in enumerate(self.planes):
                 masks = np.bitwise_and.reduce([plane.take(probe) for probe in cells])
@@ -68,23 +87,19 @@ class LanguageFilters:
 
 
 def train_language_filters(
-    labelled: DataFrame,
-    orders: Sequence[int] = (3, 4),
-    texts_per_language: int = 5_000,
-    grams_per_language: int = 100_000,
+    labelled: DataFrame, orders: Sequence[int] = (3, 4), texts_per_language: int = 5_000
 ) -> LanguageFilters:
     """Learn filters from ``text`` and ``lang``. Rows where either is null teach nothing; copies count once.
 
     Of a language with more than ``texts_per_language`` rows, about that many are drawn by a hash of the text.
-    A filter holds the ``grams_per_language`` most frequent n-grams of the given ``orders`` that are at home in
-    the language. More than :data:`MAX_LANGUAGES` labels raise.
+    A filter holds every n-gram of the given ``orders`` in those that is at home in the language, and is sized by
+    their number. More than :data:`MAX_LANGUAGES` labels raise.
     """
-    table = folding_table("LM")
+    table = folding_table("LM", (*IDEOGRAPHIC, *HANGUL))
     examples = labelled.select("lang", "text").dropna()
     sizes = sorted(collect_small(examples.groupBy("lang").count(), MAX_LANGUAGES), key=lambda row: (-row[1], row[0]))
-    planes = np.zeros((max(1, -(-len(sizes) // 8)), 1 << _CELL_BITS), np.uint8)
     if not sizes:
-        return LanguageFilters([], planes, orders, table)
+        return LanguageFilters([], np.zeros((1, 1), np.uint8), orders, table)
 
     languages, counts = map(list, zip(*sizes))
     bit = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
@@ -101,25 +116,51 @@ def train_language_filters(
     sample = examples.where(drawn).select(bit.alias("bit"), "text").distinct()
     counted = sample.mapInArrow(count_grams, "bit int, gram long, count long").groupBy("bit", "gram")
     with scratch_tables(labelled.sparkSession) as step_table:
-        members = _at_home(step_table(counted.agg(F.sum("count").alias("times"))), len(languages), grams_per_language)
-    plane_no, place = np.divmod(members["bit"].to_numpy(), 8)
-    for probe in _cells(members["gram"].to_numpy().view(np.uint64)):
-        np.bitwise_or.at(planes, (plane_no, probe), (1 << place).astype(np.uint8))
-    return LanguageFilters(languages, planes, orders, table)
-
-
-def _at_home(frequencies: DataFrame, n_languages: int, limit: int) -> pa.Table:
-    """Each language's ``bit`` with at most ``limit`` of its most frequent n-grams; ties go together."""
-    totals, listed, least = ([0] * n_languages for _ in range(3))
-    for bit, times, grams in sorted(collect_small(frequencies.groupBy("bit", "times").count()), reverse=True):
-        totals[bit] += times * grams
-        listed[bit] += grams
-        if listed[bit] > limit:
-            least[bit] = max(least[bit], times + 1)
-    frequent = frequencies.where(F.col("times") >= F.lit(least)[F.col("bit")])
-    rate = F.col("times") / F.lit(totals)[F.col("bit")]
-    is_at_home = rate >= _AT_HOME * F.max(rate).over(Window.partitionBy("gram"))
-    return frequent.withColumn("is_at_home", is_at_home).where("is_at_home").select("bit", "gram").toArrow()
+        frequencies = step_table(counted.agg(F.sum("count").alias("times")))
+        members = step_table(_at_home(frequencies, len(languages)))
+        # By the Good-Turing rule, an n-gram of a new text is as likely to be known as one here is to be repeated.
+        usual_score = F.sum(F.when(F.col("times") > 1, F.col("rate")).otherwise(0.0))
+        grams, usual_scores = _per_language(members, len(languages), F.count("*"), usual_score)
+        return LanguageFilters(languages, _set_bits(members, len(languages), max(grams)), orders, table, usual_scores)
+
+
+def _per_language(rows: DataFrame, n_languages: int, *totals: Column) -> list[list]:
+    found = {bit: values for bit, *values in collect_small(rows.groupBy("bit").agg(*totals), MAX_LANGUAGES)}
+    return list(map(list, zip(*(found.get(bit, [0] * len(totals)) for bit in range(n_languages)))))
+
+
+def _at_home(frequencies: DataFrame, n_languages: int) -> DataFrame:
+    """The n-grams that belong in each language's filter, with their ``rate`` there."""
+    (totals,) = _per_language(frequencies, n_languages, F.sum("times"))
+    rated = frequencies.withColumn("rate", F.col("times") / F.lit(totals)[F.col("bit")])
+    highest = F.max("rate").over(Window.partitionBy("gram"))
+    return rated.withColumn("highest", highest).where(F.col("rate") >= _AT_HOME * F.col("highest")).drop("highest")
+
+
+def _set_bits(members: DataFrame, n_languages: int, most_grams: int) -> np.ndarray:
+    """The planes. Their cells are filled by the executors, a stretch at a time; no n-gram is collected."""
+    n_planes = -(-n_languages // 8)
+    wanted = max(_LEAST_CELLS, 1 << (most_grams * _CELLS_PER_GRAM).bit_length())
+    width = min(wanted, 1 << (_MAX_FILTER_BYTES // n_planes).bit_length() - 1)
+    low, high = F.col("gram").bitwiseAND(width - 1), F.shiftrightunsigned("gram", 32)
+    cell = F.explode(F.array(*((low + probe * high) % width for probe in range(_PROBES))))
+    stretches = (
+        members.select("bit", cell.alias("cell"))
+        .groupBy((F.shiftright("bit", 3) * width + F.col("cell")).alias("cell"))
+        .agg(F.expr("bit_or(shiftleft(1, bit % 8))").alias("mask"))
+        .withColumn("first", F.col("cell") - F.col("cell") % _CELLS_PER_ROW)
+        .groupBy("first")
+    )
+
+    def fill(key: tuple[pa.Scalar], cells: pa.Table) -> pa.Table:
+        masks = np.zeros(_CELLS_PER_ROW, np.uint8)
+        masks[cells["cell"].to_numpy() % _CELLS_PER_ROW] = cells["mask"].to_numpy()
+        return pa.table({"first": list(key), "masks": [masks.tobytes()]})
+
+    planes = np.zeros(n_planes * width, np.uint8)
+    for first, masks in stretches.applyInArrow(fill, "first long, masks binary").collect():
+        planes[first : first + _CELLS_PER_ROW] = np.frombuffer(masks, np.uint8)
+    return planes.reshape(n_planes, width)
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -136,10 +177,17 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_known_languages(
     docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows whose text scores at least ``min_score`` for one of ``languages`` (default: any learned)."""
-    wanted = filters.languages if languages is None else list(languages)
+    """The unchanged rows whose whole text reads like one of ``languages`` (default: any learned).
+
+    The bar is ``min_score`` times the language's usual score, ties included, so a language whose n-grams are too
+    many for its sample is not punished for it. Null texts and those without a letter go. Null ids and repeated rows
+    are judged like any other; no rows give no rows.
+    """
+    wanted = [name for name in filters.languages if languages is None or name in languages]
+    bars = constant_list([{"lang": name, "bar": min_score * filters.usual_scores[name]} for name in wanted], _BAR)
     judged = docs.select(F.struct("*").alias("row"), _prediction(docs, filters).alias("found"))
-    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
+    bar = F.try_element_at(F.map_from_entries(bars), "found.lang_pred")
+    return judged.where(F.col("found.score") >= bar).select("row.*")
 
 
 def _prediction(docs: DataFrame, filters: LanguageFilters) -> Column:
@@ -163,5 +211,6 @@ def _letter_grams(texts: pa.Array, orders: Sequence[int], table: np.ndarray) ->
         yield gram_hashes(points, order).take(ranges(offsets_of(lengths)[:-1], counts)), offsets_of(counts)
 
 
-def _cells(grams: np.ndarray) -> list[np.ndarray]:
-    return [(grams >> probe * _CELL_BITS).view(np.int64) & (1 << _CELL_BITS) - 1 for probe in range(_PROBES)]
+def _cells(grams: np.ndarray, width: int) -> list[np.ndarray]:
+    """Each n-gram's cells in a filter whose width is a power of two, by double hashing."""
+    return [(grams + probe * (grams >> 32)).view(np.int64) & width - 1 for probe in range(_PROBES)]

@@ -1,6 +1,7 @@
 """Language filters on held-out texts of made-up languages."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -74,3 +75,31 @@ def test_empty_tables(spark):
     untrained = train_language_filters(documents(spark, [], LABELLED))
     assert rows_of(identify_languages(documents(spark, [(1, "words")]), untrained)) == [(1, "und", 0)]
     assert identify_languages(documents(spark, []), untrained).collect() == []
+
+
+def test_scores_equal_the_shares_of_exact_sets(spark):
+    def grams(text):
+        return [f" {text} "[start : start + order] for order in (3, 4) for start in range(len(text) + 3 - order)]
+
+    rows = [(language, text_in(language, seed)) for language in LANGUAGES[:3] for seed in range(9)]
+    counts = {name: Counter(g for lang, text in rows if lang == name for g in grams(text)) for name in LANGUAGES[:3]}
+
+    def is_at_home(gram, language):
+        rates = {name: counted[gram] / counted.total() for name, counted in counts.items()}
+        return rates[language] > 0 and rates[language] >= 0.3 * max(rates.values())
+
+    learned = train_language_filters(documents(spark, rows, LABELLED))
+    texts = [text_in(language, 99) for language in LANGUAGES[:5]]
+    expected = [[np.mean([is_at_home(gram, name) for gram in grams(text)]) for name in counts] for text in texts]
+    assert learned.shares(pa.array(texts))[:, :3] == pytest.approx(np.array(expected), abs=1e-4)
+
+
+def test_a_language_with_thousands_of_characters_is_kept_even_beyond_its_sample(spark):
+    chance = random.Random(1)
+    characters = [chr(0x4E00 + number) for number in range(5000)]
+    rows = [("han", "".join(chance.choices(characters, k=600))) for _ in range(600)]
+    rows += [("l00", text_in("l00", seed)) for seed in range(600)]
+    docs = documents(spark, [*rows, (None, "совсем другой язык")], LABELLED)
+    learned = train_language_filters(docs, texts_per_language=300)
+    assert learned.planes.shape[1] > 1 << 20 and learned.false_positive_rates.max() < 0.02
+    assert dict(keep_known_languages(docs, learned).groupBy("lang").count().collect()) == {"han": 600, "l00": 600}
