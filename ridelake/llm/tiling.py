@@ -7,20 +7,25 @@ words, and so on. Tiles may lie in any order, so an item is found even if its pa
 
 from __future__ import annotations
 
+import functools
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType
 
 from ridelake.llm.arrays import GOLDEN, gram_hashes, list_array, offsets_of, ranges
 from ridelake.llm.summaries import Batches, key_filter, share
-from ridelake.llm.text import folded_words, folding_table, sliced
-from ridelake.operators.bounded import broadcast_if_small
+from ridelake.llm.text import IDEOGRAPHIC, SOUTH_EAST_ASIAN, UNSPACED, folded_words, folding_table, sliced
+from ridelake.operators.bounded import broadcast_if_small, distinct_values
 from ridelake.operators.keyed import lookup
+from ridelake.schemas import LONG, record
 from ridelake.scratch import materialize, scratch_tables
 
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -28,6 +33,12 @@ _FIRST_SEARCH_LENGTH = 32
 # A seed that more items than this have is common. The number changes the cost but never the result.
 _ITEMS_PER_SEED = 16
 _INVERSE_BASE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+# A document is copied once for each so many words of the items that it might hold.
+_ITEM_WORDS_PER_GROUP = 1 << 17
+# An item of at most this many words turns up in any long text by chance.
+_TINY_ITEM_WORDS = 2
+# The usual length of a word in the scripts without spaces.
+_CHARACTERS_PER_WORD = {IDEOGRAPHIC: 2, SOUTH_EAST_ASIAN: 4}
 
 
 class Tile(NamedTuple):
@@ -38,15 +49,21 @@ class Tile(NamedTuple):
     length: int
 
 
+_TILES = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
+_TILED = pa.struct([("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", _TILES)])
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
 ) -> DataFrame:
     """One row per document and item that it covers: ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``.
 
     Coverage is the share of the item's words under tiles of at least ``min_match`` words, and must be at least
-    ``min_coverage``. Words are runs of letters and digits in lower case; positions count such words.
+    ``min_coverage``. Words are runs of letters and digits in lower case; positions count such words. In
+    scripts without spaces they count characters, and tiles must be as many times longer as a word has characters.
 
-    Texts of any length are taken whole. A text or item that is null or has fewer than ``min_match`` words matches
+    An item with fewer than ``min_match`` words must occur whole. One of one or two words must also make up
+    ``min_coverage`` of the document. Texts of any length are taken whole. A text or item without words matches
     nothing. Null ids are reported as they are, and repeated rows count once. Of equally long runs, the one that
     comes first in the item, then in the document, is marked first. Other columns are ignored; if either table is
     empty, so is the result.
@@ -88,82 +105,125 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
     spark = docs.sparkSession
-    table = share(spark, folding_table("LMN"))
+    table = share(spark, folding_table("LMN", UNSPACED))
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
     def describe_items(batches: Batches) -> Batches:
         for batch in sliced(batches):
             words = folded_words(batch["text"], table.value)
-            seeds, seed_offsets = _seeds(hashes := words.hashes(), words.offsets, min_match)
-            yield pa.record_batch(
-                {
+            hashes, sizes = words.hashes(), np.diff(words.offsets)
+            per_word = _characters_per_word(batch["text"], sizes)
+            runs = np.minimum(sizes, min_match * per_word)
+            for run in np.unique(runs[runs > 0]).tolist():
+                seeds, seed_offsets = _seeds(hashes, words.offsets, run)
+                columns = {
                     "item_id": batch["item_id"],
                     "words": list_array(hashes.view(np.int64), words.offsets),
                     "seeds": list_array(seeds.view(np.int64), seed_offsets),
+                    "run": runs.astype(np.int32),
+                    "is_tiny": sizes <= _TINY_ITEM_WORDS * per_word,
                 }
-            )
+                yield pa.record_batch(columns).filter(runs == run)
 
     def find_seeds(batches: Batches) -> Batches:
         for batch in sliced(batches):
             words = folded_words(batch["text"], table.value)
-            seeds, offsets = _seeds(words.hashes(), words.offsets, min_match)
-            hit = np.flatnonzero(known_seeds.value.may_contain(seeds))
-            row = np.searchsorted(offsets, hit, "right") - 1
-            yield pa.record_batch({"text_hash": batch["text_hash"].take(row), "key": seeds[hit].view(np.int64)})
-
-    def tile_pairs(batches: Batches) -> Batches:
-        tile_list = pa.list_(pa.struct([(name, pa.int32()) for name in Tile._fields]))
+            hashes = words.hashes()
+            sized = batch.select(["text_hash"]).append_column("doc_words", pa.array(np.diff(words.offsets)))
+            for run in seed_lengths:
+                seeds, offsets = _seeds(hashes, words.offsets, run)
+                hit = np.flatnonzero(known_seeds.value.may_contain(seeds))
+                row = np.searchsorted(offsets, hit, "right") - 1
+                yield sized.take(row).append_column("key", pa.array(seeds[hit].view(np.int64)))
+
+    def tile_groups(batches: Batches) -> Batches:
         for batch in sliced(batches):
             words = folded_words(batch["text"], table.value)
             texts = np.split(words.hashes(), words.offsets[1:-1])
-            items = [item.values.to_numpy().view(np.uint64) for item in batch["words"]]
-            tiles = [greedy_tiles(item, text, min_match) for item, text in zip(items, texts)]
-            coverage = [sum(tile.length for tile in found) / len(item) for found, item in zip(tiles, items)]
-            pairs = batch.select([*_ROW_KEY, "item_id"]).append_column("coverage", pa.array(coverage))
-            yield pairs.append_column("tiles", pa.array(tiles, tile_list))
+            found = [list(_tile_items(text, items.values)) for text, items in zip(texts, batch["items"])]
+            yield batch.select(_ROW_KEY).append_column("found", pa.array(found, pa.list_(_TILED)))
 
     with scratch_tables(spark) as step_table:
         items = step_table(
             benchmark.select(F.col("item_id").cast("long"), "text")
             .distinct()
-            .mapInArrow(describe_items, "item_id long, words array<long>, seeds array<long>")
+            .mapInArrow(describe_items, "item_id long, words array<long>, seeds array<long>, run int, is_tiny boolean")
             .withColumn("item_no", F.monotonically_increasing_id())
         )
-        index = step_table(seed_index(items, min_match, min_coverage))
-        known_seeds, places = share(spark, key_filter(index, keys_per_word=0.25)), broadcast_if_small(index)
+        index = step_table(seed_index(items, F.col("run"), min_coverage, carry=["is_tiny"]))
+        seed_lengths, places = distinct_values(items, "run"), broadcast_if_small(index)
+        known_seeds = share(spark, key_filter(index, keys_per_word=0.25))
         # Every tiled word lies in a shared seed, so the seeds bound the coverage from above.
         candidates = step_table(
-            lookup(rows.mapInArrow(find_seeds, "text_hash long, key long").distinct(), places, ["key"])
-            .groupBy("text_hash", "item_no", "n_words", "conceded")
+            lookup(rows.mapInArrow(find_seeds, "text_hash long, doc_words long, key long").distinct(), places, ["key"])
+            .where(~F.col("is_tiny") | (F.col("n_words") / F.col("doc_words") >= min_coverage))
+            .groupBy("text_hash", "item_no", "n_words", "run", "conceded")
             .agg(F.sum("count").alias("shared"))
-            .where((F.col("conceded") + F.col("shared") * min_match) / F.col("n_words") >= min_coverage)
-            .select("text_hash", "item_no")
+            .where((F.col("conceded") + F.col("shared") * F.col("run")) / F.col("n_words") >= min_coverage)
+            .select("text_hash", "item_no", "n_words")
         )
-        pairs = rows.join(broadcast_if_small(candidates), "text_hash").join(items.drop("seeds"), "item_no")
-        tiled = pairs.hint("rebalance").mapInArrow(
-            tile_pairs,
-            "doc_id long, text_hash long, item_id long, coverage double, "
-            "tiles array<struct<item_start: int, doc_start: int, length: int>>",
+        groups = F.ceil(F.sum("n_words") / _ITEM_WORDS_PER_GROUP).alias("groups")
+        suspects = broadcast_if_small(candidates.groupBy("text_hash").agg(groups))
+        grouped = (
+            lookup(candidates, suspects, ["text_hash"])
+            .join(items, "item_no")
+            .groupBy("text_hash", F.pmod(F.xxhash64("item_no"), "groups"))
+            .agg(F.collect_list(F.struct("item_id", "words", "run")).alias("items"))
+            .select("text_hash", "items")
         )
-        return materialize(tiled.where(F.col("coverage") >= min_coverage).distinct())
+        tiled = lookup(rows.join(suspects, "text_hash", "left_semi"), grouped, ["text_hash"]).mapInArrow(
+            tile_groups, record(doc_id=LONG, text_hash=LONG, found=ArrayType(from_arrow_type(_TILED)))
+        )
+        matches = tiled.select(*_ROW_KEY, F.inline("found"))
+        return materialize(matches.where(F.col("coverage") >= min_coverage).distinct())
+
+
+def _characters_per_word(texts: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """How many of each text's ``sizes`` units make one word: 1 unless it is mostly in an unspaced script."""
+    per_word = np.ones(len(texts), np.int64)
+    for blocks, characters in _CHARACTERS_PER_WORD.items():
+        pattern = "[" + "".join(rf"\x{{{block[0]:x}}}-\x{{{block[-1]:x}}}" for block in blocks) + "]"
+        per_word[2 * pc.count_substring_regex(texts, pattern).fill_null(0).to_numpy() > sizes] = characters
+    return per_word
+
+
+def _tile_items(doc: np.ndarray, items: pa.StructArray) -> Iterator[tuple[int | None, float, list[Tile]]]:
+    """Each item's id, coverage and tiles. The document is indexed once, and an item meets only its shared seeds."""
+
+    @functools.cache
+    def indexed(run: int) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.argsort(seeds := _seeds(doc, np.array([0, len(doc)]), run)[0])
+        return seeds[starts], starts
+
+    for item in items:
+        words, run = item["words"].values.to_numpy().view(np.uint64), item["run"].as_py()
+        (seeds, starts), own = indexed(run), np.unique(_seeds(words, np.array([0, len(words)]), run)[0])
+        low, high = (np.searchsorted(seeds, own, side) for side in ("left", "right"))
+        places = np.unique(starts[ranges(low, high - low), None] + np.arange(run))
+        # A word that no text has stands for each stretch that is left out.
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        tiles, places = greedy_tiles(words, np.insert(doc[places], gaps, 0), run), np.insert(places, gaps, -1)
+        coverage = sum(tile.length for tile in tiles) / len(words)
+        yield item["item_id"].as_py(), coverage, [tile._replace(doc_start=places[tile.doc_start]) for tile in tiles]
 
 
-def seed_index(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """The seeds that documents are joined on: ``key``, ``item_no``, ``n_words``, ``count`` and ``conceded``.
+def seed_index(items: DataFrame, min_match: int | Column, min_coverage: float, carry: Sequence[str] = ()) -> DataFrame:
+    """The seeds that documents are joined on: ``key``, ``item_no``, ``n_words``, ``run``, ``count`` and ``conceded``.
 
     A phrase that many items have, such as a prompt, would pair all of them with every document that has it too.
     Such common seeds are left out, and the words under them are ``conceded`` to every document. No match is lost,
     because those words alone never reach the coverage: where they would, only the commonest seeds are left out,
     up to half of it.
     """
-    seeds = items.select("item_no", F.size("words").alias("n_words"), F.posexplode("seeds").alias("start", "key"))
-    places = seeds.groupBy("key", "item_no", "n_words").count()
+    sized = items.withColumns({"n_words": F.size("words"), "run": F.lit(min_match)})
+    seeds = sized.select("item_no", "n_words", "run", *carry, F.posexplode("seeds").alias("start", "key"))
+    places = seeds.groupBy("key", "item_no", "n_words", "run", *carry).count()
     common = places.groupBy("key").agg(F.count("*").alias("holders")).where(F.col("holders") > _ITEMS_PER_SEED)
 
     item, commonest_first = Window.partitionBy("item_no"), (F.desc("holders"), "key")
     left_out = (
         lookup(seeds, common, ["key"])
-        .withColumn("word", F.explode(F.sequence("start", F.col("start") + min_match - 1)))
+        .withColumn("word", F.explode(F.sequence("start", F.col("start") + F.col("run") - 1)))
         .withColumn("is_new", F.row_number().over(Window.partitionBy("item_no", "word").orderBy(*commonest_first)) == 1)
         .withColumn("words_so_far", F.count_if("is_new").over(item.orderBy(*commonest_first)))
         .withColumn("words_in_all", F.count_if("is_new").over(item))

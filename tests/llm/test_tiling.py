@@ -3,12 +3,14 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridelake.llm import tiling
 from ridelake.llm.arrays import mix
 from ridelake.llm.tiling import benchmark_matches, contamination_report, drop_contaminated, greedy_tiles, seed_index
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, random_words
@@ -98,7 +100,7 @@ def test_reordered_and_restyled_items_are_found_among_odd_rows(spark):
         *[(4, item)] * 2,
     ]
     docs = documents(spark, [*rows, *ODD_ROWS])
-    benchmark = documents(spark, [(8, item), (7, item), (7, item), (9, None), (10, "one"), (None, "")], ITEMS)
+    benchmark = documents(spark, [(8, item), (7, item), (7, item), (9, None), (10, "row"), (None, "")], ITEMS)
 
     report = contamination_report(docs, benchmark)
     assert report.count() == docs.count()
@@ -118,3 +120,32 @@ def test_reordered_and_restyled_items_are_found_among_odd_rows(spark):
 def test_empty_tables(spark, rows, items):
     report = contamination_report(documents(spark, rows), documents(spark, items, ITEMS))
     assert rows_of(report) == [(1, False, 0, None, 0.0, 0)] * len(rows)
+
+
+def test_short_items_and_items_without_spaces_are_found(spark):
+    chance = random.Random(2)
+    han, other_han = ("".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(size)) for size in (40, 500))
+    thai, other_thai = ("".join(chr(0x0E01 + chance.randrange(9)) for _ in range(size)) for size in (60, 20_000))
+    texts = {
+        "What is photosynthesis?": 1,
+        "She asked: what is Photosynthesis, and why does it matter?": 1,
+        "Photosynthesis is what plants do, and yes indeed it matters.": None,
+        "Yes, indeed!": 2,
+        han: 3,
+        f"{other_han}{han[20:]}。{other_han}{han[:20]}": 3,
+        other_han: None,
+        other_thai + thai: 4,
+        other_thai: None,
+    }
+    benchmark = documents(spark, [(1, "What is photosynthesis?"), (2, "yes indeed"), (3, han), (4, thai)], ITEMS)
+    report = contamination_report(documents(spark, list(enumerate(texts))), benchmark)
+    assert rows_of(report, "doc_id", "item_id") == list(enumerate(texts.values()))
+
+
+def test_a_page_that_quotes_many_items_is_tiled_in_groups(spark):
+    items = [[f"item{number}word{place}" for place in range(30)] for number in range(600)]
+    page = documents(spark, [(1, " ".join(word for item in items for word in item[10:] + item[:10]))])
+    with mock.patch.object(tiling, "_ITEM_WORDS_PER_GROUP", 5000):
+        found = benchmark_matches(page, documents(spark, list(enumerate(map(" ".join, items))), ITEMS))
+    expected = [(number, [(10, 30 * number, 20), (0, 30 * number + 20, 10)]) for number in range(600)]
+    assert rows_of(found, "item_id", "tiles") == in_order(expected)
