@@ -23,8 +23,8 @@ from ridelake.scratch import materialize, scratch_tables
 MIXTURE_COLUMNS = ("n_tokens", "epoch", "block", "block_order", "weight", "exponent")
 
 _BISECTION_JOBS, _HALVINGS_PER_JOB = 5, 8
-# A larger source gets larger blocks, so that its blocks can always be ordered in one task.
-_MAX_BLOCKS = 1 << 16
+# A source's order of blocks is searched band by band first, so that no task has to sort all its blocks.
+_BAND_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -64,10 +64,20 @@ def mix_sources(
 
 
 def resample_sources(
-    docs: DataFrame, target: MixTarget = MixTarget(), block_tokens: int = 1 << 16, seed: int = 0
+    docs: DataFrame,
+    target: MixTarget = MixTarget(),
+    block_tokens: int = 1 << 16,
+    seed: int = 0,
+    order_path: str | None = None,
 ) -> DataFrame:
-    """The rows of :func:`mix_sources` exactly as they came in, without added columns."""
-    return _taken(docs, target, block_tokens, seed).select("row.*")
+    """The rows of :func:`mix_sources` exactly as they came in, without added columns.
+
+    At ``order_path``, a new table gets each row's ``doc_id``, ``epoch`` and ``block_order``.
+    """
+    taken = _taken(docs, target, block_tokens, seed)
+    if order_path:
+        taken.select("row.doc_id", "epoch", "block_order").write.parquet(order_path)
+    return taken.select("row.*")
 
 
 def solve_exponent(sizes: DataFrame, target: MixTarget) -> float:
@@ -130,10 +140,13 @@ def _plan(rows: DataFrame, target: MixTarget, block_tokens: int, seed: int) -> D
             lookup(rows, per_source(budgets), ["source"])
             .withColumn("block", _block())
             .withColumn("block_order", _block_order("full_epochs", seed))
+            .withColumn("band", F.shiftright("block_order", 64 - _BAND_BITS))
         )
-        last_blocks = per_source(_first_over_budget(placed, ["block_order"]))
-        in_last_blocks = lookup(placed.drop("left"), last_blocks, ["source", "block_order"])
-        stops = _first_over_budget(in_last_blocks, ["block_order", "place"])
+        narrowed = placed
+        for level in ("band", "block_order"):
+            last = per_source(_first_over_budget(narrowed, [level]))
+            narrowed = lookup(placed.drop("left"), last, ["source", level])
+        stops = _first_over_budget(narrowed, ["block_order", "place"])
         stops = stops.select("source", F.struct("block_order", "place").alias("stop"))
         return per_source(materialize(lookup(budgets, per_source(stops), ["source"]).drop("left")))
 
@@ -147,7 +160,7 @@ def _budgets(sizes: DataFrame, target: MixTarget, block_tokens: int) -> DataFram
         "source",
         weight.alias("weight"),
         F.lit(exponent).alias("exponent"),
-        F.least(F.ceil(F.col("size") / block_tokens), F.lit(_MAX_BLOCKS)).alias("blocks"),
+        F.ceil(F.col("size") / block_tokens).alias("blocks"),
         F.expr("int(budget div size)").alias("full_epochs"),
         (F.col("budget") % F.col("size")).alias("left"),
     )

@@ -1,5 +1,6 @@
 """Temperature mixing: the exponent, the budgets and the order of blocks."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -82,3 +83,15 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(documents(spark, [], SHAPE)).collect() == []
+
+
+def test_the_rows_taken_are_those_of_a_walk_through_more_blocks_than_bands(spark):
+    rows = [(doc_id, "word " * (150 + doc_id), "web") for doc_id in range(300)]
+    docs, tokens = documents(spark, rows, SHAPE), sum(len(words_of(text)) for _, text, _ in rows)
+    placed = docs.selectExpr("doc_id", "source", "xxhash64(0, doc_id, octet_length(text)) AS place")
+    walk = sorted(placed.selectExpr(f"xxhash64(0, source, 1, int(pmod(place, {tokens})))", "place", "doc_id").collect())
+    spent = itertools.accumulate(150 + row.doc_id for row in walk)
+    again = [(row.doc_id, 1) for row, total in zip(walk, spent) if tokens + total <= round(1.4 * tokens)]
+    mixture = mix_sources(docs, MixTarget(budget=1.4), block_tokens=1)
+    assert tokens > 1 << 16
+    assert rows_of(mixture, "doc_id", "epoch") == in_order([*((doc_id, 0) for doc_id in range(300)), *again])
