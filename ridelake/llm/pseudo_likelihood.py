@@ -10,29 +10,32 @@ Words are the runs between ASCII white space with A-Z lower-cased, told apart by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import list_array, list_sums, offsets_of, owners
+from ridelake.llm.arrays import bytes_array, flat_bytes, list_array, list_sums, mix, offsets_of, owners
 from ridelake.llm.optimisers import Adam
 from ridelake.llm.summaries import Batches, count_keys, share, sum_arrays
 from ridelake.llm.text import Words, sliced
 from ridelake.llm.window_network import NetworkShape, WindowNetwork
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import lookup
-from ridelake.scratch import materialize, scratch_tables
+from ridelake.scratch import materialize, scratch_folder, scratch_tables
 
 _TRAINING_BATCH = 2048
 _SCORING_BATCH = 4096
 _TRAINING_SLICE_BYTES = 4 << 20
 _LEARNING_RATE = 0.01
+_EXAMPLES_PER_SHARD = 1 << 17
+_MOST_AVERAGINGS = 128
 
 
 class Vocabulary:
@@ -53,10 +56,9 @@ class Vocabulary:
         return self.index.get_indexer(hashes.view(np.int64))
 
     def ids(self, hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Each word's id. Listed words take the classes in turn, which keeps frequent ones apart; others go by hash."""
+        """Each word's id: its place if it is frequent enough to have its own, and else a class by its hash."""
         own = self.shape.vocabulary - self.classes
-        in_turn = np.where(places < own, places, own + (places - own) % self.classes)
-        return np.where(places < 0, own + hashes.view(np.int64) % self.classes, in_turn)
+        return np.where((0 <= places) & (places < own), places, own + hashes.view(np.int64) % self.classes)
 
     def contexts(self, ids: np.ndarray, offsets: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
         """The ids around the chosen words; beyond the ends of a text stands the edge."""
@@ -80,15 +82,17 @@ def train_masked_model(
     docs: DataFrame,
     shape: NetworkShape = NetworkShape(),
     mask_rate: float = 0.15,
-    averagings: int = 3,
+    averagings: int | None = None,
     listed_words: int = 1 << 19,
     seed: int = 0,
 ) -> MaskedModel:
     """Count the words of all texts, then train for one epoch over all of them.
 
-    As usual for masked models, each text has a random ``mask_rate`` of its words predicted. The epoch has
-    ``averagings`` parts; in each, every task trains a copy of the network on its own rows, and the copies are
-    averaged by the number of words seen. The weights therefore depend on how the rows are partitioned.
+    As usual for masked models, each text has ``mask_rate`` of its words predicted, drawn by its id and content. The
+    same hash deals the texts into shards of a fixed size. The epoch has ``averagings`` parts, by default more for a
+    larger corpus. In each, every shard trains a copy of the network, and the copies are averaged by their numbers of
+    examples. So the weights depend on the rows and the seed, but not on how the rows are partitioned.
+
     At most ``listed_words`` counts are broadcast; the rest stay in a table.
     """
     spark, texts = docs.sparkSession, docs.select("text")
@@ -108,43 +112,60 @@ def train_masked_model(
     vocabulary = Vocabulary(listed["key"].to_numpy(), listed["count"].to_numpy(), unlisted, shape)
 
     network = WindowNetwork.from_counts(shape, vocabulary.id_counts, seed)
-    shared_vocabulary = share(spark, vocabulary)
-    for part in range(averagings):
-
-        def train(batches: Batches, start: WindowNetwork = network, part: int = part) -> np.ndarray:
-            chance = np.random.default_rng([seed, part, TaskContext.get().partitionId()])
-            return _train_copy(batches, start, shared_vocabulary.value, mask_rate, _LEARNING_RATE / (1 + part), chance)
-
-        in_part = texts.where(F.pmod(F.xxhash64("text"), F.lit(averagings)) == part)
-        summed = sum_arrays(in_part, train, len(network.weights) + 1, np.float32)
-        if summed[-1]:
-            network = WindowNetwork(shape, summed[:-1] / summed[-1])
+    shards = math.ceil(mask_rate * vocabulary.id_counts.sum() / _EXAMPLES_PER_SHARD)
+    if averagings is None:
+        averagings = min(shards, 2 * math.isqrt(shards), _MOST_AVERAGINGS)
+    if shards and averagings:
+        copies = math.ceil(shards / averagings)
+        keyed = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), "text")
+        examples = _masked_examples(keyed, share(spark, vocabulary), mask_rate)
+        dealt = examples.withColumn("part", F.pmod(F.shiftright("key", 32), F.lit(averagings)))
+        with scratch_folder(spark) as folder:
+            dealt.write.partitionBy("part").parquet(folder.path)
+            stored = spark.read.schema(dealt.schema).parquet(folder.path)
+            for part in range(averagings):
+                rate = _LEARNING_RATE * (1 - part / averagings)
+                network = _train_part(stored.where(F.col("part") == part), network, copies, rate)
     return MaskedModel(network, vocabulary, counts.where(~is_listed))
 
 
-def _train_copy(
-    batches: Batches,
-    start: WindowNetwork,
-    vocabulary: Vocabulary,
-    mask_rate: float,
-    rate: float,
-    chance: np.random.Generator,
-) -> np.ndarray:
-    """The trained weights followed by a 1, all multiplied by the number of examples."""
-    network = WindowNetwork(start.shape, start.weights.copy())
-    optimiser, gradient, examples = Adam(network.weights), np.empty_like(network.weights), 0
-    for batch in sliced(batches, max_bytes=_TRAINING_SLICE_BYTES):
-        words = Words(batch["text"], lower_ascii=True)
-        hashes = words.hashes()
-        ids = vocabulary.ids(hashes, vocabulary.places(hashes))
-        masked = chance.permutation(np.flatnonzero(chance.random(len(ids)) < mask_rate))
-        contexts, targets = vocabulary.contexts(ids, words.offsets, masked), ids[masked]
-        for first in range(0, len(masked), _TRAINING_BATCH):
-            rows = slice(first, first + _TRAINING_BATCH)
-            network.log_probabilities(contexts[rows], targets[rows], gradient)
-            optimiser.step(gradient * (len(targets[rows]) / _TRAINING_BATCH), rate)
-        examples += len(masked)
-    return np.append(network.weights, 1) * examples
+def _masked_examples(keyed: DataFrame, vocabulary: Broadcast, mask_rate: float) -> DataFrame:
+    """Per text: its ``key``, and as ``examples`` the packed ids of each masked word's context and of the word."""
+
+    def mask(batches: Batches) -> Batches:
+        known = vocabulary.value
+        for batch in sliced(batches):
+            words = Words(batch["text"], lower_ascii=True)
+            ids, text = known.ids(hashes := words.hashes(), known.places(hashes)), owners(words.offsets)
+            draws = mix((batch["key"].to_numpy()[text] + np.arange(len(ids)) - words.offsets[text]).view(np.uint64))
+            masked = np.flatnonzero(draws <= mask_rate * 2.0**64)
+            rows = np.column_stack([known.contexts(ids, words.offsets, masked), ids[masked]])
+            offsets = np.searchsorted(masked, words.offsets) * rows.shape[1]
+            packed = bytes_array(rows.astype(known.shape.id_type).ravel(), offsets)
+            yield pa.record_batch({"key": batch["key"], "examples": packed})
+
+    return keyed.mapInArrow(mask, "key long, examples binary")
+
+
+def _train_part(examples: DataFrame, start: WindowNetwork, copies: int, rate: float) -> WindowNetwork:
+    """The average of so many copies of the network, each trained in one task on its shard of the examples."""
+
+    def train(batches: Batches) -> np.ndarray:
+        network, chance = WindowNetwork(start.shape, start.weights.copy()), np.random.default_rng(0)
+        optimiser, gradient, seen = Adam(network.weights), np.empty_like(network.weights), 0
+        for batch in sliced(batches, "examples", _TRAINING_SLICE_BYTES):
+            rows = flat_bytes(batch["examples"], start.shape.id_type)[0].reshape(-1, 2 * start.shape.reach + 1)
+            order = chance.permutation(len(rows))
+            for first in range(0, len(rows), _TRAINING_BATCH):
+                some = rows[order[first : first + _TRAINING_BATCH]].astype(np.int64)
+                network.log_probabilities(some[:, :-1], some[:, -1], gradient)
+                optimiser.step(gradient * (len(some) / _TRAINING_BATCH), rate)
+            seen += len(rows)
+        return np.append(network.weights.astype(np.float64), 1) * seen
+
+    shards = examples.repartitionById(copies, F.pmod("key", F.lit(copies)).cast("int")).sortWithinPartitions("key")
+    summed = sum_arrays(shards.select("examples"), train, len(start.weights) + 1, np.float64, tasks=copies)
+    return WindowNetwork(start.shape, (summed[:-1] / summed[-1]).astype(np.float32)) if summed[-1] else start
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:

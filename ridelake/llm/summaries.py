@@ -16,6 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _KEYS_PER_FLUSH = 2_000_000
 _CELLS_PER_ROW = 1 << 16
+_ARRAYS_PER_SUM = 4
 
 # A key sets the bits of one 64-bit word that these fields of its hash name.
 _BIT_FIELDS = (0, 6, 12, 18)
@@ -57,8 +58,13 @@ def count_keys(frame: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarra
     return frame.mapInArrow(count_in_task, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def sum_arrays(frame: DataFrame, array_of: Callable[[Batches], np.ndarray], size: int, dtype: np.dtype) -> np.ndarray:
-    """The sum of one array per task. Executors add them up slice by slice; only the total is collected."""
+def sum_arrays(
+    frame: DataFrame, array_of: Callable[[Batches], np.ndarray], size: int, dtype: np.dtype, tasks: int
+) -> np.ndarray:
+    """The sum of one array from each of the frame's ``tasks``.
+
+    Executors add them up slice by slice in a tree, until so few are left that they can be collected.
+    """
     schema = "first_cell long, cells binary"
 
     def as_batch(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -77,9 +83,13 @@ def sum_arrays(frame: DataFrame, array_of: Callable[[Batches], np.ndarray], size
                 totals[first] = totals.get(first, 0) + np.frombuffer(cells.as_buffer(), dtype)
         yield as_batch(totals)
 
-    total = np.zeros(size, dtype)
-    for first, cells in frame.mapInArrow(cut, schema).repartition("first_cell").mapInArrow(add, schema).collect():
-        total[first : first + _CELLS_PER_ROW] = np.frombuffer(cells, dtype)
+    parts, total = frame.mapInArrow(cut, schema), np.zeros(size, dtype)
+    while tasks > _ARRAYS_PER_SUM:
+        tasks = -(-tasks // _ARRAYS_PER_SUM)
+        parts = parts.withColumn("branch", F.spark_partition_id() % tasks).repartitionById(tasks, "branch")
+        parts = parts.mapInArrow(add, schema)
+    for first, cells in parts.collect():
+        total[first : first + _CELLS_PER_ROW] += np.frombuffer(cells, dtype)
     return total
 
 

@@ -27,6 +27,10 @@ class NetworkShape:
     def vocabulary(self) -> int:
         return self.groups**2
 
+    @property
+    def id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.vocabulary)
+
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
         return {

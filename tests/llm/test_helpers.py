@@ -45,7 +45,8 @@ def test_counts_and_sums_cover_every_task(spark):
     def cells(batches):
         return sum(np.bincount(batch["id"].to_numpy() * 100, minlength=100_000) for batch in batches)
 
-    assert np.flatnonzero(sum_arrays(numbers, cells, 100_000, np.int64)).tolist() == list(range(0, 100_000, 100))
+    summed = sum_arrays(numbers, cells, 100_000, np.int64, tasks=5)
+    assert np.flatnonzero(summed).tolist() == list(range(0, 100_000, 100))
 
 
 def test_a_key_filter_passes_all_its_keys_and_few_others(spark):

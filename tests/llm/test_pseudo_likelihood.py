@@ -5,9 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from ridelake.llm.text import Words
 from ridelake.llm.window_network import NetworkShape, WindowNetwork
 from tests.llm.corpora import ODD_ROWS, documents, random_words, words_of
 from tests.support import in_order, rows_of
@@ -87,3 +89,31 @@ def test_words_without_an_id_of_their_own_are_still_judged_by_their_context(spar
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert score_pseudo_likelihood(docs, train_masked_model(docs, SMALL)).collect() == []
+
+
+def word_by_word(model, counts, text):
+    shape, layers = model.network.shape, model.network.shape.split(model.network.weights.astype(float))
+    hashes = Words(pa.array([" ".join(counts)])).hashes()
+    id_of = dict(zip(counts, model.vocabulary.ids(hashes, model.vocabulary.places(hashes))))
+    edge = [shape.vocabulary] * shape.reach
+    ids, total = [*edge, *map(id_of.get, text.split()), *edge], 0
+    for place, word in enumerate(text.split(), start=shape.reach):
+        around = ids[place - shape.reach : place] + ids[place + 1 : place + 1 + shape.reach]
+        hidden = np.tanh(layers["hidden"] @ layers["embeddings"][around].ravel() + layers["hidden_bias"][:, 0])
+        group, member = divmod(ids[place], shape.groups)
+        of_groups = np.exp(layers["group"] @ hidden + layers["group_bias"][:, 0])
+        of_members = np.exp(layers["member"][group] @ hidden + layers["member_bias"][group, :, 0])
+        in_class = counts[word] / sum(counts[other] for other in counts if id_of[other] == ids[place])
+        total += math.log(of_groups[group] / of_groups.sum() * of_members[member] / of_members.sum() * in_class)
+    return total
+
+
+def test_trained_scores_equal_a_pass_word_by_word_however_the_rows_were_partitioned(spark):
+    chance = random.Random(1)
+    texts = [" ".join(f"open{number} close{number}" for number in chance.choices(range(30), k=100)) for _ in range(3000)]
+    docs, counts = documents(spark, list(enumerate(texts))), Counter(" ".join(texts).split())
+    few, many = (train_masked_model(docs.repartition(parts), NetworkShape(groups=6), 1.0) for parts in (2, 24))
+    found = rows_of(score_pseudo_likelihood(docs.where("doc_id < 3"), many), "doc_id", "log_likelihood")
+    assert found == [(doc_id, pytest.approx(word_by_word(few, counts, texts[doc_id]), rel=1e-4)) for doc_id in range(3)]
+    by_counts_alone = 200 * math.log(1 / 60)
+    assert all(total > by_counts_alone + 200 for _, total in found)
