@@ -9,50 +9,68 @@ import re
 import string
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # Common given names, one line per script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): "alice anna camille carmen charlotte emma isabel jane julia laura lucía maria marie mary "
-    "olivia sabine sarah sophie susan ursula",
-    ("latin", "male"): "andreas antonio carlos daniel david françois hans james javier john josé klaus michael "
-    "nicolas paul peter pierre robert thomas william",
+    ("latin", "female"): "aisha alice amanda amy anna ashley barbara camille carmen catherine charlotte claire "
+    "elena elizabeth emily emma fatima hannah helen isabel jane jennifer jessica julia karen laura linda lisa lucía "
+    "margaret maria marie mary michelle nancy nicole olivia patricia priya rachel rebecca sabine sandra sarah "
+    "sophie susan ursula victoria",
+    ("latin", "male"): "ahmed alexander andreas andrew anthony antonio benjamin brian carlos charles christopher "
+    "daniel david edward eric françois george hans henry jacob james jason javier john joseph josé juan kevin klaus "
+    "luis matthew michael nicolas omar paul peter pierre richard robert samuel steven thomas william",
     ("cyrillic", "female"): "анна елена ирина мария наталья ольга светлана татьяна",
     ("cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил сергей",
     ("greek", "female"): "γεωργία δήμητρα ελένη κατερίνα μαρία σοφία",
     ("greek", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος πέτρος",
 }
-# Forms of address, and the endings that show the gender of a family name.
+# Forms of address, the particles of family names, and the endings that show the gender of a family name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Mme", "Mlle", "Herr", "Frau", "Sr", "Sra")
+PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "dos", "du", "la", "le", "ten", "van", "von", "zu")
 GENDERED_ENDINGS = ("ova", "ov", "ska", "ski", "ова", "ева", "ина", "ая", "ов", "ев", "ин", "ий", "ου", "ος", "ης")
+# Words that show the capitalised words after them, or before them, to be a person's name.
+CUES_BEFORE = ("name is", "name:", "dear", "signed by", "written by", "regards,", "sincerely,")
+CUES_AFTER = ("said", "says", "wrote", "told", "replied", "was born")
 
 _COMMON_NAMES = [(name, gender) for (_, gender), names in GIVEN_NAMES.items() for name in names.split()]
-_TITLE = "|".join(TITLES)
+_TITLE = "|".join([*TITLES, *(f"{title.upper()}[.]" for title in TITLES)])
 _CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΩЁА-Я]"
 _FAMILY = _CAPITAL + r"[^\W\d_]*(?:['-][^\W\d_]{2,})*(?<=[^\W\d_]{2})"
-_KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NEXT_PART = rf"(?:{_CAPITAL}\. ?){{0,3}}{_PARTICLES}(?!(?:{_TITLE})(?!\w)){_FAMILY}"
+_NAME_PART = re.compile(rf"{_FAMILY}|{_CAPITAL}")
+_KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-(?:[a-z]{3,8}-)?"
+_PASSWORD_CUE = r"""(?i:(?:[a-z]++_)*(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?"""
+_HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _NUMBER_END = r"(?!\w|[.-]\d)"
 
 # The first pattern that fits wins. A group's name, without any trailing underscore, is the kind of entity.
 _FORMATTED = (
     r"(?<![.%+-])(?P<email>[\w.%+-]++@[\w-]++(?:\.[\w-]++)++)"
-    rf"|(?P<secret>(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}})"
-    r"""|(?i:(?:[a-z]++_)*(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?["']?(?P<secret_>[\w/+-]{8,})"""
+    rf"|(?P<secret>(?:{_KEY_PREFIX})[A-Za-z0-9_-]{{16,}})"
+    rf"""|{_PASSWORD_CUE}["'](?P<secret_>[^"'\n]{{6,200}})["']"""
+    rf"""|{_PASSWORD_CUE}["']?(?P<secret__>[^\s"'<>]{{7,}}[^\s"'<>.,;)])"""
     r"|(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4})(?: ?[0-9]{4})(?: ?[A-Z0-9]{4}){1,5}(?: ?[0-9]{1,3})?)(?!\w)"
-    r"|(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4})(?!\w)"
+    r"|(?P<ipv6>(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    rf"|(?=[23Ff][0-9A-Fa-f]{{3}}:)(?=[A-Fa-f:]*[0-9]){_HEX_GROUPS}::(?:{_HEX_GROUPS})?)(?!\w)"
     rf"|(?<!\d\.)(?P<ipv4>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)"
-    rf"|(?<![.+])(?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}){_NUMBER_END}"
+    rf"|(?<![.+])(?P<card>[0-9]{{13,19}}|[0-9]{{4}}(?:(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}))"
+    rf"{_NUMBER_END}"
     rf"|(?P<national_id>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_NUMBER_END}"
     r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}"
-    rf"|(?:\(\d{{3}}\) ?|\d{{3}}[.-])\d{{3}}[.-]\d{{4}}|0\d(?:[ .]\d\d){{4}}){_NUMBER_END}"
+    rf"|(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|0\d(?:[ .]\d\d){{4}}){_NUMBER_END}"
 )
 
+# These are exchanged among themselves by a permutation, so their surrogates cannot collide.
+PERMUTED_KINDS = ("given_name", "initial")
+
 _NUMBERS = ("card", "iban", "national_id", "phone")
 # Letters that stand in for each other: the vowels and the consonants of each script.
 _LETTER_CLASSES = ("aeiou", "bcdfghjklmnprstvwzqxy", "аеиоуыэюя", "бвгдзклмнпрстфхчш", "αεηιουω", "βγδθκλμνπρτφχ")
-_ATTEMPTS_FROM_POOL = 3
+_PASSWORD_SYMBOLS = "!#$%&*?@^~"
 # After this many collisions a format is taken to be nearly full, and surrogates get longer.
 _ATTEMPTS_IN_FORMAT = 8
 
@@ -86,17 +104,31 @@ class Lexicon:
             self.pools[name] = alike[script, frozenset(genders[name])]
             self.pools[name].append(name)
 
-        given = _any_of(sorted(spellings))
+        self._cycles: dict[tuple[bytes, str], str] = {}
+        given = _any_of(sorted({*spellings, *map(str.upper, spellings)}))
+        cue_before, cue_after = (f"(?i:{'|'.join(cues)})" for cues in (CUES_BEFORE, CUES_AFTER))
         self.entity = re.compile(
             rf"(?<!\w)(?:{_FORMATTED}"
-            rf"|(?:(?:{_TITLE})\.? )?(?P<given_name>{given}) (?!(?P=given_name)\b)(?P<family_name>{_FAMILY})"
-            rf"|(?:{_TITLE})\.? (?!(?:{_TITLE})\b)(?P<family_name_>{_FAMILY}))"
+            rf"|(?:{_TITLE})\.? (?P<name>{_NEXT_PART}(?: {_NEXT_PART}){{0,3}})"
+            rf"|(?P<name_>{given}(?: {_NEXT_PART}){{1,3}})"
+            rf"|{cue_before}\s(?P<name__>{_NEXT_PART}(?: {_NEXT_PART}){{1,3}})"
+            rf"|(?P<name___>{_FAMILY} {_NEXT_PART})(?= {cue_after}\b))"
         )
         self.lone_name = re.compile(rf"(?<!\w)(?:{given}(?!\w|['-][^\W\d_]{{2}})|{_FAMILY})")
         # Every text with an entity matches this; it is simple enough for Arrow to run over whole batches.
-        person = f" {_CAPITAL}" if further else rf"(?:{given}|{_TITLE})\.? "
+        person = f" {_CAPITAL}" if further else rf"(?:{given}|{_TITLE})\.? |{cue_before}| {cue_after}"
         self.hint = rf"[\p{{Nd}}@=:]|{_KEY_PREFIX}|{person}"
 
+    def stand_in(self, key: bytes, name: str) -> str | None:
+        """The name after this one in a cycle through its pool, which the key orders; ``None`` without a pool.
+
+        No name gets itself and no two get the same, even if a corpus uses the whole pool.
+        """
+        if (key, name) not in self._cycles and len(pool := self.pools.get(name, ())) > 1:
+            cycle = sorted(pool, key=lambda each: hmac.digest(key, each.encode(), "sha256"))
+            self._cycles.update(((key, each), after) for each, after in itertools.pairwise([*cycle, cycle[0]]))
+        return self._cycles.get((key, name))
+
 
 def _any_of(words: list[str]) -> str:
     """A pattern for sorted, distinct words that branches letter by letter, so that a long list stays fast."""
@@ -112,12 +144,13 @@ _COMMON = Lexicon()
 
 def find_mentions(text: str, lexicon: Lexicon = _COMMON) -> list[Mention]:
     """All mentions in order. Once a full name or a title shows a word to be a name, it is one all through."""
-    found = [
-        Mention(*match.span(group), kind := group.rstrip("_"), _canonical(kind, written))
-        for match in lexicon.entity.finditer(text)
-        for group, written in match.groupdict().items()
-        if written and any(map(str.isalnum, written))
-    ]
+    found = []
+    for match in lexicon.entity.finditer(text):
+        kind, written = match.lastgroup.rstrip("_"), match[match.lastgroup]
+        if kind == "name":
+            found += _name_parts(list(_NAME_PART.finditer(text, *match.span(match.lastgroup))), lexicon)
+        elif any(map(str.isalnum, written)):
+            found.append(Mention(*match.span(match.lastgroup), kind, _canonical(kind, written)))
     names = {mention.value: mention.kind for mention in found if mention.kind.endswith("_name")}
     if names:
         covered = {place for mention in found for place in range(mention.start, mention.end)}
@@ -127,6 +160,21 @@ def find_mentions(text: str, lexicon: Lexicon = _COMMON) -> list[Mention]:
     return sorted(found)
 
 
+def _name_parts(parts: list[re.Match], lexicon: Lexicon) -> Iterator[Mention]:
+    """The mentions within one person's name. A word that is merely doubled is no name."""
+    values = [part[0].lower() for part in parts]
+    if len(values) > 1 and len(set(values)) == 1:
+        return
+    for place, (part, value) in enumerate(zip(parts, values)):
+        if len(value) == 1:
+            kind = "initial"
+        elif place < len(parts) - 1 and len(lexicon.pools.get(value, ())) > 1:
+            kind = "given_name"
+        else:
+            kind = "unlisted_name" if place == 0 and len(parts) > 1 else "family_name"
+        yield Mention(*part.span(), kind, value)
+
+
 def _canonical(kind: str, written: str) -> str:
     if kind in _NUMBERS:
         return re.sub(r"[^\w+]", "", written)
@@ -138,16 +186,21 @@ def propose(key: bytes, kind: str, value: str, attempt: int, lexicon: Lexicon =
     chance = random.Random(hmac.digest(key, f"{kind}\0{attempt}\0{value}".encode(), "sha256"))
     extra = max(0, attempt - _ATTEMPTS_IN_FORMAT + 1)
 
-    def redraw(keep_front: int = 0, keep_back: int = 0, model: str = value, is_hex: bool = False) -> str:
-        end = len(model) - keep_back
-        middle = model[keep_front:end]
+    def redraw(keep_front: int = 0, keep_back: int = 0, is_hex: bool = False) -> str:
+        end = len(value) - keep_back
+        middle = value[keep_front:end]
         middle += "".join(filter(str.isalnum, middle))[-1:] * extra
-        return model[:keep_front] + "".join(chance.choice(_peers(each, is_hex)) for each in middle) + model[end:]
+        return value[:keep_front] + "".join(chance.choice(_peers(each, is_hex)) for each in middle) + value[end:]
 
     match kind:
         case "given_name":
-            name = chance.choice(lexicon.pools[value])
-            return name if attempt < _ATTEMPTS_FROM_POOL else redraw(keep_back=min(2, len(name) - 1), model=name)
+            return lexicon.stand_in(key, value)
+        case "unlisted_name":
+            # The ending is what most often shows the gender.
+            return redraw(keep_back=min(2, len(value) - 2))
+        case "initial":
+            cycle = sorted(_peers(value, False), key=lambda each: hmac.digest(key, each.encode(), "sha256"))
+            return cycle[cycle.index(value) - 1]
         case "family_name":
             endings = (len(each) for each in GENDERED_ENDINGS if value[2:].endswith(each))
             return redraw(keep_back=next(endings, 0))
@@ -166,7 +219,8 @@ def propose(key: bytes, kind: str, value: str, attempt: int, lexicon: Lexicon =
             return ".".join(str(chance.choice(range(256) if extra else octets[len(each)])) for each in value.split("."))
         case "secret":
             prefix = re.match(f"{_KEY_PREFIX}|", value)[0] if len(value) > 16 else ""
-            return redraw(keep_front=len(prefix), is_hex=set(value) <= set(string.hexdigits))
+            drawn = redraw(keep_front=len(prefix), is_hex=set(value) <= set(string.hexdigits))
+            return "".join(chance.choice(_PASSWORD_SYMBOLS) if each in _PASSWORD_SYMBOLS else each for each in drawn)
         case _:
             return redraw(is_hex=kind == "ipv6")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ridelake.llm.tiling import contamination_report
 from ridelake.llm.token_files import read_token_files, write_token_files
 from ridelake.llm.top_k import quantize, top_k_search
 from ridelake.llm.toxicity import grade_toxicity, train_severity_model
+from ridelake.operators.bounded import collect_small
 from ridelake.scratch import scratch_path
 from ridelake.sources.tables import spread, table_path
 
@@ -49,8 +51,10 @@ def temperature_mixture(spark: SparkSession, tables: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Each text with its personal data and secrets replaced, under the key in :data:`SURROGATE_KEY_SETTING`."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"anyone can undo these surrogates; set {SURROGATE_KEY_SETTING} to a secret", stacklevel=2)
     names_path = spark.conf.get(GIVEN_NAMES_SETTING, None)
-    given_names = spark.read.parquet(names_path).select("name", "gender").distinct().collect() if names_path else ()
+    given_names = collect_small(spark.read.parquet(names_path).select("name", "gender")) if names_path else ()
     return replace_with_surrogates(read_documents(spark, tables), key.encode(), given_names)
 
 

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.entities import Lexicon, find_mentions, propose, written_like
+from ridelake.llm.entities import PERMUTED_KINDS, Lexicon, find_mentions, propose, written_like
 from ridelake.llm.summaries import Batches, share
 from ridelake.llm.text import sliced
 from ridelake.operators.keyed import lookup
@@ -36,10 +36,11 @@ def replace_with_surrogates(
     """Per row of ``docs``: ``doc_id``, the rewritten ``text``, ``n_entities`` and the ``entities`` in that text.
 
     Found are e-mail and IP addresses, phone, card, bank account and national id numbers, keys and passwords,
-    and names that begin with a known given name or a title. A surrogate keeps the script, capitals, punctuation
-    and length of what it replaces, and has valid check digits; given names keep their gender instead of their
-    length. Only if a format runs out of free values does a surrogate get longer. The result depends only on the
-    key and the corpus; of entities that draw the same surrogate, the first in alphabetical order gets it.
+    and whole names that begin with a known given name, follow a title, or stand beside a cue such as "said". A
+    surrogate keeps the script, capitals, punctuation and length of what it replaces, and has valid check digits. Only
+    if a format runs out of free values does it get longer. Known given names are permuted within their script and
+    gender; the family name beside them is never a real one, so neither is the full name. The result depends only on
+    the key and the corpus; of entities that draw the same surrogate, the first in alphabetical order gets it.
 
     Only a few common given names are built in. ``given_names`` adds any number of pairs of a name and its gender,
     of which the first letter counts: ``F`` and ``female`` are the same. They are broadcast.
@@ -73,7 +74,7 @@ def _assign_surrogates(entities: DataFrame, key: bytes, lexicon: Broadcast, step
         return pa.array(map(functools.partial(propose, key, lexicon=lexicon.value), *columns), pa.string())
 
     waiting = step_table(entities)
-    taken, accepted = waiting.toDF("kind", "surrogate"), []
+    taken, accepted = waiting.where(~F.col("kind").isin(*PERMUTED_KINDS)).toDF("kind", "surrogate"), []
     for attempt in range(_MAX_ATTEMPTS):
         proposed = waiting.withColumn("surrogate", F.arrow_udf(proposals, "string")(*_ENTITY, F.lit(attempt)))
         free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
