@@ -9,11 +9,12 @@ written to the shared scratch folder and read back by the next, so a lost execut
 from __future__ import annotations
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.llm.jaccard import drop_near_duplicates
-from ridelake.llm.language import keep_known_languages, train_language_filters
+from ridelake.llm.language import LanguageFilters, keep_known_languages, train_language_filters
 from ridelake.llm.mixing import MixTarget, resample_sources
 from ridelake.llm.queries import read_documents, write_and_index
 from ridelake.llm.tiling import drop_contaminated
@@ -22,34 +23,45 @@ from ridelake.session import build_session
 from ridelake.sources.tables import table_path
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read like one of the languages labelled in the corpus.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, filters: LanguageFilters | None = None
+) -> DataFrame:
+    """Keep the documents that read like one of the languages of ``filters``, or else of those labelled in the corpus.
 
-    Null texts and texts without a letter go; a null ``lang`` or id does not matter. Without any label, no
-    language is known and nothing stays.
+    Null texts and texts without a letter go; a null ``lang`` or id does not matter. Long texts are judged whole, and
+    repeated rows alike. If no language is known at all, none can be told apart: a warning says so, and all texts with
+    a letter stay.
     """
-    return keep_known_languages(docs, train_language_filters(docs))
+    filters = filters or train_language_filters(docs)
+    if not filters.languages:
+        warnings.warn("no document has a language label, so none is rejected for its language", stacklevel=2)
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return keep_known_languages(docs, filters)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80% alike, and a repeated row once.
 
-    Rows without words or without an id belong to no group and stay.
+    Long texts are compared whole. Rows without words or without an id belong to no group and stay.
     """
     return drop_near_duplicates(docs, n=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that cover half or more of a benchmark item. Null and empty texts cover nothing."""
+    """Drop the documents that cover half or more of a benchmark item, wherever in a long text that is.
+
+    Null and empty texts cover nothing. Repeated rows go or stay together, and a null id does not matter.
+    """
     return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take 80% of the tokens, with the sources as even as they can be without bringing copies back.
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, budget: float = 0.8, order: str | None = None) -> DataFrame:
+    """Take a ``budget`` of the tokens, with the sources as even as they can be without bringing copies back.
 
-    A null source is one more source. Rows without words are not taken.
+    A null source is one more source. Rows without words are not taken; long texts and repeated rows count in full. At
+    the path ``order``, each ``doc_id`` is listed with its ``block_order``, by which a trainer interleaves the sources.
     """
-    return resample_sources(docs, MixTarget(budget=0.8, entropy=1.0, max_epochs=1))
+    return resample_sources(docs, MixTarget(budget=budget, entropy=1.0, max_epochs=1), order_path=order)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -66,16 +78,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, budget: float = 0.8) -> DataFrame:
     """Apply all stages to ``documents``; the token files go to ``output``, or else to the scratch folder.
 
-    Every stage but the last hands on whole rows with whatever columns they have, and all accept an empty table.
+    With an ``output``, the order in which to read the documents is written beside it, as ``<output>_order``. Every
+    stage but the last hands on whole rows with whatever columns they have, and all accept an empty table.
     """
     *filters, (_, last_stage) = STAGES
+    options = {mix: {"budget": budget, "order": output and f"{output.rstrip('/')}_order"}}
     docs = read_documents(spark, sf_dir)
     with scratch_tables(spark) as stage_table:
         for _, stage in filters:
-            docs = stage_table(stage(spark, docs, sf_dir))
+            docs = stage_table(stage(spark, docs, sf_dir, **options.get(stage, {})))
         return materialize(last_stage(spark, docs, sf_dir, output))
 
 
@@ -83,8 +97,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a table of documents into token files for training.")
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token files")
+    parser.add_argument("--budget", type=float, default=0.8, help="share of the tokens to take; default %(default)s")
     arguments = parser.parse_args()
-    print(f"{run(build_session(), arguments.tables, arguments.output).count()} documents written")
+    print(f"{run(build_session(), arguments.tables, arguments.output, arguments.budget).count()} documents written")
 
 
 if __name__ == "__main__":
