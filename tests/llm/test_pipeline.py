@@ -62,6 +62,13 @@ def test_a_run_evens_out_the_sources_and_leaves_token_files(spark, tmp_path):
     assert (index.where("doc_id % 4 = 0").count(), index.where("doc_id % 4 > 0").count()) == (25, 55)
     stored = read_token_files(spark, str(tmp_path / "tokens"))
     assert rows_of(stored, "doc_id", "start") == rows_of(index, "doc_id", "start")
+    assert rows_of(spark.read.parquet(str(tmp_path / "tokens_order")), "doc_id") == rows_of(index, "doc_id")
+
+
+def test_a_corpus_without_language_labels_is_not_emptied(spark):
+    docs = documents(spark, [(1, prose(1), None, "web"), (2, "123", None, "web")], SHAPE)
+    with pytest.warns(UserWarning, match="language label"):
+        assert rows_of(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(1,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None)]])
