@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.sources.folders import NO_SUCCESS_FILE, Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -49,17 +48,6 @@ def scratch_tables(spark: SparkSession, compression: str | None = None) -> Itera
         yield lambda frame: _write_and_read(frame, (folder / uuid.uuid4().hex).path, compression)
 
 
-@contextlib.contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the block's jobs as each ends, not at some later garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
-
-
 def _write_and_read(frame: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     frame.write.options(**NO_SUCCESS_FILE).parquet(path, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
