@@ -16,7 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _KEYS_PER_FLUSH = 2_000_000
 _CELLS_PER_ROW = 1 << 16
-_ARRAYS_PER_SUM = 4
+_ARRAYS_PER_SUM, _ARRAYS_COLLECTED = 32, 4
 
 # A key sets the bits of one 64-bit word that these fields of its hash name.
 _BIT_FIELDS = (0, 6, 12, 18)
@@ -59,9 +59,9 @@ def count_keys(frame: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarra
 
 
 def sum_arrays(
-    frame: DataFrame, array_of: Callable[[Batches], np.ndarray], size: int, dtype: np.dtype, tasks: int
+    frame: DataFrame, array_of: Callable[[Batches], np.ndarray], size: int, dtype: np.dtype, tasks: int | None = None
 ) -> np.ndarray:
-    """The sum of one array from each of the frame's ``tasks``.
+    """The sum of one array from each of the frame's ``tasks``. Give their number unless the frame is a plain scan.
 
     Executors add them up slice by slice in a tree, until so few are left that they can be collected.
     """
@@ -84,7 +84,8 @@ def sum_arrays(
         yield as_batch(totals)
 
     parts, total = frame.mapInArrow(cut, schema), np.zeros(size, dtype)
-    while tasks > _ARRAYS_PER_SUM:
+    tasks = tasks or frame.rdd.getNumPartitions()
+    while tasks > _ARRAYS_COLLECTED:
         tasks = -(-tasks // _ARRAYS_PER_SUM)
         parts = parts.withColumn("branch", F.spark_partition_id() % tasks).repartitionById(tasks, "branch")
         parts = parts.mapInArrow(add, schema)
