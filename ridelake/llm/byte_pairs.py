@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ridelake.llm import stream_vbyte
 from ridelake.llm.arrays import bytes_array, flat_bytes, list_array, list_sums, offsets_of, owners, ranges
@@ -28,14 +29,15 @@ from ridelake.llm.summaries import Batches, share
 from ridelake.llm.text import sliced, slices
 from ridelake.operators.bounded import collect_small
 from ridelake.operators.keyed import lookup
+from ridelake.schemas import BYTES, INT, LONG, record
 from ridelake.scratch import materialize
 
 # Every token's bytes with its id. Of two pairs that could merge, the one whose token has the lower id goes first.
 Ranks = Mapping[bytes, int]
 
 _ID = np.dtype("<i4")
-# Rows that share an id but not their text are told apart by the text's hash.
-_DOCUMENT = ("doc_id", "text_hash")
+# A row's id, or 0 without one. Rows that share this but not their text are told apart by the text's hash.
+_DOCUMENT = ("number", "text_hash")
 
 # What a word costs in memory beside its own bytes, and the longest one that is ever broadcast.
 _ENTRY_BYTES = 20
@@ -50,24 +52,33 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 << 20) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: Ranks, broadcast_bytes: int = 32 << 20, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_tokens`` and the ``ids`` of its whole text, as tiktoken gives them.
 
-    The frequent words take at most ``broadcast_bytes`` of memory in a worker. A null or empty text has no ids, and
-    the name of a special token is ordinary text. Of equal pairs in a word the leftmost merges first; a word may be
-    of any length. Null ids and repeated rows pass through, other columns are ignored, and no rows give no rows.
+    The frequent words take at most ``broadcast_bytes`` of memory in a worker. ``packed`` gives the ids as little-endian
+    32-bit integers instead of a list. ``round_trip`` adds what :func:`decode_ids` would, within the same tasks.
+
+    A null or empty text has no ids, and the name of a special token is ordinary text. Of equal pairs in a word the
+    leftmost merges first; a word may be of any length. Null ids and repeated rows pass through, other columns are
+    ignored, and no rows give no rows.
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"the ranks lack a token for the byte {missing[0]}")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     vocabulary = materialize(encode_words(count_words(texts), ranks))
-    shared = share(docs.sparkSession, _most_frequent(vocabulary, broadcast_bytes))
+    frequent, rare = _split_vocabulary(vocabulary, broadcast_bytes)
+    shared = share(docs.sparkSession, frequent)
 
-    keyed = texts.withColumn("text_hash", F.xxhash64("text"))
+    keyed = texts.withColumns({"number": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")})
     # Both joins grow with the corpus on both sides, so neither may become a broadcast.
-    placed = lookup(_rare_words(keyed, shared), vocabulary.drop("count").hint("merge"), ["word"])
-    fillings = placed.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("gaps"))
-    return _reassemble(lookup(_outlines(keyed, shared), fillings.hint("merge"), _DOCUMENT, "left"), shared)
+    placed = lookup(_rare_words(keyed, shared), rare.hint("merge"), ["word"])
+    # A document's rare words lie in different tasks, so gathering them ahead of the shuffle would only add bytes.
+    gaps = F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("gaps")
+    fillings = placed.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(gaps)
+    outlines = _outlines(keyed, shared).join(fillings.hint("merge"), list(_DOCUMENT), "left")
+    return _reassemble(outlines, shared, packed, share(docs.sparkSession, _TokenBytes(ranks)) if round_trip else None)
 
 
 def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -76,29 +87,16 @@ def decode_ids(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     The ids are joined to the broadcast table of token bytes inside each task, so nothing is shuffled. The result is
     null for a null list and for one that holds a null or unknown id. It need not be valid UTF-8.
     """
-    tokens = dict(zip(ranks.values(), ranks))
-    # The last entry is null, and stands for every id that is not in the table.
-    shared = share(encoded.sparkSession, pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary()))
-
-    def decode_some(packed: pa.Array) -> pa.Array:
-        table, (ids, offsets) = shared.value, flat_bytes(packed, np.uint32)
-        joined = table.take(np.minimum(ids, len(table) - 1))
-        data, byte_offsets = flat_bytes(joined.fill_null(b""))
-        is_unknown = list_sums(np.asarray(joined.is_null()), offsets) > 0
-        return pc.if_else(is_unknown, None, bytes_array(data, byte_offsets[offsets]))
+    tokens = share(encoded.sparkSession, _TokenBytes(ranks))
 
     def decode(lists: pa.Array) -> pa.Array:
-        packed = _pack(lists)
-        return pc.if_else(lists.is_null(), None, pa.concat_arrays([decode_some(packed[i]) for i in slices(packed)]))
+        packed = bytes_array(lists.flatten().fill_null(-1).to_numpy().astype(_ID), _list_offsets(lists))
+        texts = [tokens.value.join(*flat_bytes(packed[rows], _ID)) for rows in slices(packed)]
+        return pc.if_else(lists.is_null(), None, pa.concat_arrays(texts))
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")(F.col("ids").cast("array<int>")))
 
 
-def packed_ids(ids: Column | str) -> Column:
-    """A list of ids as little-endian 32-bit integers, the form in which trainers read them."""
-    return F.arrow_udf(_pack, "binary")(ids)
-
-
 def count_words(texts: DataFrame) -> DataFrame:
     """Every distinct pre-token of the column ``text``, as the bytes ``word``, with its ``count``."""
     classes = share(texts.sparkSession, character_classes())
@@ -107,6 +105,11 @@ def count_words(texts: DataFrame) -> DataFrame:
         sums = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
         return sums.rename_columns({"count_sum": "count"})
 
+    def in_order(counts: pa.Table) -> list[pa.RecordBatch]:
+        """Rows that look alike are put side by side, where the shuffle compresses them best."""
+        keys = pa.table([counts["count"], pc.binary_length(counts["word"]), counts["word"]], ["count", "size", "word"])
+        return counts.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])).to_batches()
+
     def count_in_task(batches: Batches) -> Batches:
         held = []
         for batch in sliced(batches):
@@ -115,9 +118,9 @@ def count_words(texts: DataFrame) -> DataFrame:
             if sum(part.nbytes for part in held) > _COUNTER_BYTES:
                 held = [added(held)]
                 if held[0].nbytes > _COUNTER_BYTES // 2:
-                    yield from held.pop().to_batches()
+                    yield from in_order(held.pop())
         if held:
-            yield from added(held).to_batches()
+            yield from in_order(added(held))
 
     counted = texts.select("text").mapInArrow(count_in_task, "word binary, count long")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
@@ -157,6 +160,21 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
+class _TokenBytes:
+    """The table of every token's bytes, by id. Its last entry is null, and stands for all ids that it lacks."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        tokens = dict(zip(ranks.values(), ranks))
+        self.table = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+
+    def join(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of each list of ids."""
+        joined = self.table.take(np.minimum(ids.view(np.uint32), len(self.table) - 1))
+        data, byte_offsets = flat_bytes(joined.fill_null(b""))
+        is_unknown = list_sums(np.asarray(joined.is_null()), offsets) > 0
+        return pc.if_else(is_unknown, None, bytes_array(data, byte_offsets[offsets]))
+
+
 class _FrequentWords:
     """The broadcast side of the join. A word's code is its place by frequency, from 1; 0 stands for a gap."""
 
@@ -177,15 +195,18 @@ class _FrequentWords:
         return words, codes.take(distinct.indices.to_numpy()), offsets
 
 
-def _most_frequent(vocabulary: DataFrame, broadcast_bytes: int) -> _FrequentWords:
-    """The most frequent bands of repeated words that together fit the bound."""
+def _split_vocabulary(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[_FrequentWords, DataFrame]:
+    """The most frequent bands of repeated words that together fit the bound, and a table with all other words."""
     may_broadcast = (F.col("count") > 1) & (F.length("word") <= _LONGEST_BROADCAST)
     band = F.when(may_broadcast, F.ceil(F.log2("count") * _BANDS_PER_DOUBLING)).otherwise(0)
     cost = F.sum(F.length("word") + F.length("ids") + _ENTRY_BYTES)
     bands = sorted(collect_small(vocabulary.where(may_broadcast).groupBy(band).agg(cost)), reverse=True)
     totals = itertools.accumulate(size for _, size in bands)
     is_frequent = band > next((number for (number, _), total in zip(bands, totals) if total > broadcast_bytes), 0)
-    return _FrequentWords(vocabulary.where(is_frequent).toArrow())
+    frequent = _FrequentWords(vocabulary.where(is_frequent).toArrow())
+    # Of two frequent words with one hash only the first is found, and the other leaves gaps too.
+    are_all_found = len(frequent.hashes) == len(frequent.words)
+    return frequent, vocabulary.where(~(is_frequent & F.lit(are_all_found))).drop("count")
 
 
 def _rare_words(keyed: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -199,7 +220,7 @@ def _rare_words(keyed: DataFrame, frequent: Broadcast) -> DataFrame:
             placed = batch.select(_DOCUMENT).take(rows).append_column("position", pa.array(gaps - offsets[rows]))
             yield placed.append_column("word", words.take(gaps))
 
-    return keyed.mapInArrow(explode, "doc_id long, text_hash long, position long, word binary")
+    return keyed.mapInArrow(explode, "number long, text_hash long, position long, word binary")
 
 
 def _outlines(keyed: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -213,13 +234,13 @@ def _outlines(keyed: DataFrame, frequent: Broadcast) -> DataFrame:
             padded[ranges(groups[:-1] * stream_vbyte.GROUP, np.diff(offsets))] = codes
             control, data = stream_vbyte.encode(padded)
             data_offsets = offsets_of(stream_vbyte.GROUP_BYTES.take(control))[groups]
-            sized = batch.select(_DOCUMENT).append_column("control", bytes_array(control, groups))
+            sized = batch.select(["doc_id", *_DOCUMENT]).append_column("control", bytes_array(control, groups))
             yield sized.append_column("codes", bytes_array(data, data_offsets))
 
-    return keyed.mapInArrow(outline, "doc_id long, text_hash long, control binary, codes binary")
+    return keyed.mapInArrow(outline, "doc_id long, number long, text_hash long, control binary, codes binary")
 
 
-def _reassemble(outlines: DataFrame, frequent: Broadcast) -> DataFrame:
+def _reassemble(outlines: DataFrame, frequent: Broadcast, packed: bool, tokens: Broadcast | None) -> DataFrame:
     def fill(batches: Batches) -> Batches:
         for batch in sliced(batches, "codes"):
             control, groups = flat_bytes(batch["control"])
@@ -229,9 +250,12 @@ def _reassemble(outlines: DataFrame, frequent: Broadcast) -> DataFrame:
             is_gap[offsets[owners(_list_offsets(batch["gaps"]))] + positions.to_numpy()] = True
             ids, id_offsets = flat_bytes(pc.replace_with_mask(frequent.value.ids.take(codes), is_gap, rare_ids), _ID)
             ends = id_offsets[offsets]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(ends), "ids": list_array(ids, ends)})
+            listed = (bytes_array if packed else list_array)(ids, ends)
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(ends), "ids": listed})
+            yield encoded.append_column("decoded", tokens.value.join(ids, ends)) if tokens else encoded
 
-    return outlines.drop("text_hash").mapInArrow(fill, "doc_id long, n_tokens long, ids array<int>")
+    schema = record(doc_id=LONG, n_tokens=LONG, ids=BYTES if packed else ArrayType(INT))
+    return outlines.drop(*_DOCUMENT).mapInArrow(fill, schema.add("decoded", BYTES) if tokens else schema)
 
 
 def _as_bytes(words: pa.Array) -> list[bytes]:
@@ -244,9 +268,3 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:
     return offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-
-
-def _pack(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten()
-    filled = ids.fill_null(-1) if ids.null_count else ids
-    return bytes_array(filled.to_numpy().astype(_ID, copy=False), _list_offsets(lists))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.byte_pairs import decode_ids, encode_texts, packed_ids, read_ranks
+from ridelake.llm.byte_pairs import encode_texts, read_ranks
 from ridelake.llm.divergence import source_divergence
 from ridelake.llm.fill_in_middle import fill_in_middle, restore_texts
 from ridelake.llm.jaccard import jaccard_components
@@ -118,21 +118,20 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return decode_ids(encode_texts(read_documents(spark, tables), ranks), ranks).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = encode_texts(read_documents(spark, tables), ranks, packed=True, round_trip=True)
+    return encoded.select("doc_id", "n_tokens", *map(_digest, ("ids", "decoded")))
 
 
 def infilling_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Half of the texts rearranged for infilling, mostly suffix first, with digests of each and of its restoration."""
     examples = restore_texts(fill_in_middle(read_documents(spark, tables), seed=42, percent=50, spm_percent=80))
-    digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored"))
-    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *map(_digest, ("output", "restored")))
 
 
 def source_divergences(spark: SparkSession, tables: str) -> DataFrame:
     """How far each source is from the others of its language, and the ten terms that it overuses most."""
     return source_divergence(read_documents(spark, tables), min_documents=10, smoothing=2, top_terms=10)
+
+
+def _digest(name: str) -> Column:
+    return F.sha2(name, 256).alias(f"{name}_sha256")
