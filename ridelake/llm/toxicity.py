@@ -74,8 +74,8 @@ class Occurrences(NamedTuple):
 class Features:
     """Some features, numbered in the order of their ``hashes``."""
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.index, self.table = pd.Index(hashes), folding_table("LMN", UNSPACED)
+    def __init__(self, hashes: np.ndarray, table: np.ndarray) -> None:
+        self.index, self.table = pd.Index(hashes), table
 
     def find(self, texts: pa.Array) -> Occurrences:
         hashes, offsets = _feature_hashes(texts, self.table)
@@ -112,16 +112,17 @@ def train_severity_model(
     Yes-or-no labels say nothing about degree. With ``split_top_grade`` above 1, the examples of the highest grade
     are ranked by a first fit and cut into that many equally large grades, whose thresholds are then fitted.
     """
+    table = folding_table("LMN", UNSPACED)
     with scratch_tables(docs.sparkSession) as step_table:
         examples = _choose_examples(docs, labels, max_examples, step_table)
         ids, grades = np.array(sorted(examples.select("doc_id", "grade").collect()), np.int64).reshape(-1, 2).T
         if len(set(grades)) < 2:
-            return SeverityModel(Features(ids[:0]), np.empty(0), np.empty(0), np.append(grades, 0)[:1])
-        features = Features(_features_of_toxicity(examples, int(grades.min())))
+            return SeverityModel(Features(ids[:0], table), np.empty(0), np.empty(0), np.append(grades, 0)[:1])
+        features = Features(_features_of_toxicity(examples, int(grades.min()), table), table)
         one_pass = partial(_training_pass, _store_occurrences(examples, features, step_table), ids)
         weights, thresholds, grades = _fit_grades(one_pass, len(features.index), grades, split_top_grade)
     used = np.flatnonzero(weights)
-    return SeverityModel(Features(features.index[used]), weights[used], thresholds, np.unique(grades))
+    return SeverityModel(Features(features.index[used], table), weights[used], thresholds, np.unique(grades))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -170,12 +171,11 @@ def _feature_hashes(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.
     return np.stack(kinds, axis=1).ravel().view(np.int64), words.offsets * _FEATURES_PER_WORD
 
 
-def _features_of_toxicity(examples: DataFrame, lowest_grade: int) -> np.ndarray:
+def _features_of_toxicity(examples: DataFrame, lowest_grade: int, table: np.ndarray) -> np.ndarray:
     """All features that can speak for toxicity: those of several toxic examples, and of twice their share of clean.
 
     Any other feature would need a negative weight, or would only learn one example by heart.
     """
-    table = folding_table("LMN", UNSPACED)
 
     def tally(batches: Batches) -> Batches:
         for batch in sliced(batches, max_bytes=2 << 20):
