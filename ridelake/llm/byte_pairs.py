@@ -68,7 +68,7 @@ def encode_texts(
         raise ValueError(f"the ranks lack a token for the byte {missing[0]}")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     vocabulary = materialize(encode_words(count_words(texts), ranks))
-    frequent, rare = _split_vocabulary(vocabulary, broadcast_bytes)
+    frequent, rare = _split_vocabulary(vocabulary, _id_type(ranks), broadcast_bytes)
     shared = share(docs.sparkSession, frequent)
 
     keyed = texts.withColumns({"number": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")})
@@ -127,13 +127,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def encode_words(counted: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add to :func:`count_words` each word's packed ``ids``."""
-    shared = share(counted.sparkSession, dict(ranks))
+    """Add to :func:`count_words` each word's ``ids``, packed in as few bytes as the highest id needs."""
+    shared, id_type = share(counted.sparkSession, dict(ranks)), _id_type(ranks)
 
     def encode(batches: Batches) -> Batches:
         for batch in sliced(batches, "word"):
             ids = [merge_bytes(word, shared.value) for word in _as_bytes(batch["word"])]
-            flat = np.fromiter(itertools.chain.from_iterable(ids), _ID)
+            flat = np.fromiter(itertools.chain.from_iterable(ids), id_type)
             yield batch.append_column("ids", bytes_array(flat, offsets_of(np.fromiter(map(len, ids), np.int64))))
 
     return counted.select("word", "count").mapInArrow(encode, "word binary, count long, ids binary")
@@ -178,13 +178,13 @@ class _TokenBytes:
 class _FrequentWords:
     """The broadcast side of the join. A word's code is its place by frequency, from 1; 0 stands for a gap."""
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, id_type: np.dtype, classes: np.ndarray) -> None:
         ordered = table.sort_by([("count", "descending")])
         self.words, self.ids = (
             pa.concat_arrays([pa.array([b""]), *ordered[name].cast(pa.binary()).chunks]) for name in ("word", "ids")
         )
         self.hashes, codes = np.unique(_hashes(self.words), return_index=True)
-        self.codes, self.classes = codes.astype(np.uint32), character_classes()
+        self.codes, self.classes, self.id_type = codes.astype(np.uint32), classes, id_type
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The words of the texts, their codes, and each text's offset among them."""
@@ -195,7 +195,9 @@ class _FrequentWords:
         return words, codes.take(distinct.indices.to_numpy()), offsets
 
 
-def _split_vocabulary(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[_FrequentWords, DataFrame]:
+def _split_vocabulary(
+    vocabulary: DataFrame, id_type: np.dtype, broadcast_bytes: int
+) -> tuple[_FrequentWords, DataFrame]:
     """The most frequent bands of repeated words that together fit the bound, and a table with all other words."""
     may_broadcast = (F.col("count") > 1) & (F.length("word") <= _LONGEST_BROADCAST)
     band = F.when(may_broadcast, F.ceil(F.log2("count") * _BANDS_PER_DOUBLING)).otherwise(0)
@@ -203,7 +205,7 @@ def _split_vocabulary(vocabulary: DataFrame, broadcast_bytes: int) -> tuple[_Fre
     bands = sorted(collect_small(vocabulary.where(may_broadcast).groupBy(band).agg(cost)), reverse=True)
     totals = itertools.accumulate(size for _, size in bands)
     is_frequent = band > next((number for (number, _), total in zip(bands, totals) if total > broadcast_bytes), 0)
-    frequent = _FrequentWords(vocabulary.where(is_frequent).toArrow())
+    frequent = _FrequentWords(vocabulary.where(is_frequent).toArrow(), id_type, character_classes())
     # Of two frequent words with one hash only the first is found, and the other leaves gaps too.
     are_all_found = len(frequent.hashes) == len(frequent.words)
     return frequent, vocabulary.where(~(is_frequent & F.lit(are_all_found))).drop("count")
@@ -248,8 +250,9 @@ def _reassemble(outlines: DataFrame, frequent: Broadcast, packed: bool, tokens:
             positions, rare_ids = batch["gaps"].flatten().flatten()
             is_gap = np.zeros(len(codes), bool)
             is_gap[offsets[owners(_list_offsets(batch["gaps"]))] + positions.to_numpy()] = True
-            ids, id_offsets = flat_bytes(pc.replace_with_mask(frequent.value.ids.take(codes), is_gap, rare_ids), _ID)
-            ends = id_offsets[offsets]
+            per_word = pc.replace_with_mask(frequent.value.ids.take(codes), is_gap, rare_ids)
+            ids, id_offsets = flat_bytes(per_word, frequent.value.id_type)
+            ids, ends = ids.astype(_ID), id_offsets[offsets]
             listed = (bytes_array if packed else list_array)(ids, ends)
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(ends), "ids": listed})
             yield encoded.append_column("decoded", tokens.value.join(ids, ends)) if tokens else encoded
@@ -258,6 +261,10 @@ def _reassemble(outlines: DataFrame, frequent: Broadcast, packed: bool, tokens:
     return outlines.drop(*_DOCUMENT).mapInArrow(fill, schema.add("decoded", BYTES) if tokens else schema)
 
 
+def _id_type(ranks: Ranks) -> np.dtype:
+    return np.min_scalar_type(max(ranks.values()))
+
+
 def _as_bytes(words: pa.Array) -> list[bytes]:
     return words.to_numpy(zero_copy_only=False).tolist()
 

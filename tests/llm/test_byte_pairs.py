@@ -78,6 +78,12 @@ def test_unknown_ids_decode_to_null_and_half_a_character_to_its_bytes(spark, ran
     assert "Exchange" not in physical_plan(decoded)
 
 
+def test_ids_beyond_sixteen_bits_survive(spark):
+    wide = {bytes([byte]): 100_000 + byte for byte in range(256)}
+    encoded = encode_texts(documents(spark, [(1, "a b b")]), wide, round_trip=True)
+    assert rows_of(encoded, "ids", "decoded") == [([100_000 + byte for byte in b"a b b"], b"a b b")]
+
+
 def test_ranks_that_lack_a_byte_are_refused(spark):
     with pytest.raises(ValueError, match="byte 0"):
         encode_texts(documents(spark, []), {b"a": 0})
