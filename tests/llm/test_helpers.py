@@ -1,12 +1,18 @@
 """Words, hashes and corpus summaries."""
 
+import importlib
+import pkgutil
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from ridelake import llm
 from ridelake.llm.arrays import mix
 from ridelake.llm.summaries import count_keys, key_filter, sum_arrays
 from ridelake.llm.text import Words, folded_words, folding_table, slices
@@ -54,3 +60,11 @@ def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
     known = key_filter(spark.createDataFrame(pa.table({"key": keys[:5000].view(np.int64)})))
     assert known.may_contain(keys[:5000]).all()
     assert known.may_contain(keys[5000:]).mean() < 0.02
+
+
+def test_every_model_class_can_be_loaded_where_the_package_is_not_installed():
+    modules = [importlib.import_module(f"{llm.__name__}.{each.name}") for each in pkgutil.iter_modules(llm.__path__)]
+    classes = {each for module in modules for each in vars(module).values() if isinstance(each, type)}
+    in_tasks = [each for each in classes if each.__module__.startswith(llm.__name__) and each.__name__ != "_Join"]
+    load = "import pickle, sys; sys.modules['ridelake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), check=True)
