@@ -48,6 +48,11 @@ def json_shape(text: Column | str) -> Column:
     return _apply(f"if({_read_exactly('source', record())}.value IS NULL, NULL, {shape})", text)
 
 
+def only_value(text: Column | str) -> Column:
+    """The value of a JSON object that has a single key, exactly as it is written."""
+    return F.btrim(F.regexp_extract(text, rf"(?s)\A\{{\s*+{_STRING}\s*+:(.*)\}}\z", 1), F.lit(" \t\r\n"))
+
+
 def by_position(data_type: StructType) -> StructType:
     """The type with its own fields renamed ``_0``, ``_1``, ...; Spark cannot tell ``note`` from ``Note``."""
     return record(**{f"_{place}": field.dataType for place, field in enumerate(data_type)})

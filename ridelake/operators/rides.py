@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from ridelake.functions.json_text import read_json
+from ridelake.functions.json_text import only_value, read_json
 from ridelake.functions.lists import length, or_empty
 from ridelake.functions.times import whole_seconds
 from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, is_settled, latest_settled_detail
@@ -96,11 +96,14 @@ def element_records(elements: DataFrame, with_json: bool = False) -> DataFrame:
     """:func:`dump_records` for dumps that are already cut into their elements, whose byte ranges are kept."""
     listed = F.concat(F.lit("["), "body", F.lit("]"))
     singly = elements.withColumn("content", listed).withColumnRenamed("record_no", "element_no")
-    return (
-        dump_records(singly, with_json=with_json, carry=["element_no", "keys_before", "byte_offset", "byte_length"])
-        .withColumns({"record_no": F.col("element_no").cast("int"), "row_no": F.col("keys_before") + F.col("row_no")})
-        .drop("element_no", "keys_before")
-    )
+    helpers = ["element_no", "keys_before", "verbatim"]
+    # Spark's parser spells a value anew, so the usual element, that with one record, is cut apart instead.
+    singly = singly.withColumn("verbatim", F.when(F.col("key_count") == 1, only_value("body")))
+    records = dump_records(singly, with_json=with_json, carry=[*helpers, "byte_offset", "byte_length"])
+    if with_json:
+        records = records.withColumn("record_json", F.coalesce("verbatim", "record_json"))
+    numbers = {"record_no": F.col("element_no").cast("int"), "row_no": F.col("keys_before") + F.col("row_no")}
+    return records.withColumns(numbers).drop(*helpers)
 
 
 def _records_in(content: str, record_type: DataType) -> Column:

@@ -41,7 +41,7 @@ _BYTES_PER_ROW = 200
 
 _BALANCE = record(quotes=LONG, change_outside=LONG, change_inside=LONG)
 _TALLY = record(first=LONG, records=LONG, keys=LONG, objects_end=LONG, torn_at=LONG)
-_FOUND = record(record_no=LONG, keys_before=LONG, kind=TEXT, byte_offset=LONG, data=BYTES)
+_FOUND = record(record_no=LONG, keys_before=LONG, key_count=LONG, kind=TEXT, byte_offset=LONG, data=BYTES)
 
 _Range = namedtuple("_Range", "stored size origin start end in_string depth first", defaults=[None] * 3)
 
@@ -58,14 +58,15 @@ class RecordFiles:
     def records(self) -> DataFrame:
         """Every whole record ahead of its file's first damage.
 
-        Returns ``file_path``, ``record_no`` from 1, ``keys_before`` (those of all earlier objects), ``kind``,
-        ``byte_offset``, ``byte_length`` and the record's text as ``body``.
+        Returns ``file_path``, ``record_no`` from 1, ``keys_before`` (those of all earlier objects), ``key_count``,
+        ``kind``, ``byte_offset``, ``byte_length`` and the record's text as ``body``.
         """
         filled = self.ranges.where(F.col("records") > 0).repartition(self.tasks)
         return _for_each_range(filled, self.uri, partial(_emit, self.layout), _FOUND).select(
             "file_path",
             (F.col("earlier_records") + F.col("record_no")).alias("record_no"),
             (F.col("earlier_keys") + F.col("keys_before")).alias("keys_before"),
+            "key_count",
             "kind",
             "byte_offset",
             F.length("data").cast("long").alias("byte_length"),
@@ -149,7 +150,7 @@ def _emit(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
     keys = 0
     for number, found in enumerate(_read(layout, file, part), start=1):
         if found.kind != TORN:
-            yield number, keys, found.kind, found.offset, found.data
+            yield number, keys, found.keys, found.kind, found.offset, found.data
             keys += found.keys
 
 

@@ -101,7 +101,7 @@ def locate_files(
 
 def log_records(logs: RecordFiles) -> DataFrame:
     """The whole records of response logs, each a ``page`` or a ``marker``."""
-    return logs.records().drop("keys_before").replace(OBJECT, "page", "kind")
+    return logs.records().drop("keys_before", "key_count").replace(OBJECT, "page", "kind")
 
 
 def scan_search_log(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:

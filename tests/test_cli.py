@@ -6,7 +6,8 @@ import json
 import pytest
 
 from ridelake.cli import build_parser, main
-from ridelake.sources.scans import scan_parsed_trips
+from ridelake.schemas import FINISH_MARKS
+from ridelake.sources.scans import scan_parsed_trips, scan_snapshots
 from ridelake.streaming.details import RetryQueue
 from ridelake.streaming.pictures import LiveManifest
 from tests.rows import DAY, NEXT_DAY, at, dumped
@@ -100,3 +101,30 @@ def test_a_real_picture_folder_counts_as_stored(spark, handmade, tmp_path):
     main(["thumbnails-by-day", *options, "--adopt-folder", str(tmp_path / "files")])
     wanted = values_of(spark.read.parquet(str(tmp_path / "store" / "manifests")), "person_id")
     assert "d2" in wanted and "d1" not in wanted
+
+
+def test_damaged_dumps_and_growing_logs_are_reported(spark, tmp_path, capsys):
+    # The cut-off files are made up for the test.
+    for command, option, content in (("salvage-dumps", "dumps", "[{}, {"), ("follow-logs", "logs", "{}{")):
+        (tmp_path / option).mkdir()
+        (tmp_path / option / f"cut-{option}").write_text(content)
+        main([command, f"--{option}", str(tmp_path / option), "--output", str(tmp_path / command)])
+        assert f"|cut-{option}" in capsys.readouterr().out
+
+
+def test_a_folder_is_taken_over_and_its_store_compacted(spark, tmp_path, capsys):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "d1.jpeg").touch()
+    main(["adopt-pictures", "--pictures", str(tmp_path / "files"), "--store", str(tmp_path / "store")])
+    main(["compact-pictures", "--store", str(tmp_path / "store"), "--buckets", "2"])
+    assert capsys.readouterr().out == f"{tmp_path}/store/pictures/part=0\n"
+
+
+def test_the_loop_the_history_and_the_finished_runs_are_reached(spark, handmade, tmp_path):
+    main(["retry-loop", "--landing", handmade, "--output", str(tmp_path), "--days", str(NEXT_DAY)])
+    main(["backfill", "--landing", handmade, "--output", str(tmp_path), "--sources", "dump"])
+    spark.createDataFrame([(NEXT_DAY, 1, 1)], FINISH_MARKS).write.parquet(str(tmp_path / "finished"))
+    main(["publish-runs", "--landing", handmade, "--marks", str(tmp_path / "finished"), "--output", str(tmp_path)])
+    assert values_of(spark.read.parquet(str(tmp_path / "round_states")), "outcome") == ["parsed"]
+    assert set(values_of(spark.read.parquet(str(tmp_path / "rides")), "source")) == {"dump"}
+    assert values_of(scan_snapshots(spark, str(tmp_path / "snapshots")), "search_id") == [17]

@@ -114,6 +114,13 @@ def test_a_cut_dump_is_salvaged_and_an_empty_one_reported(spark, tmp_path):
     assert files_under(folder) == before
 
 
+def test_a_salvaged_record_keeps_its_spelling(spark, tmp_path):
+    written = '{ "status": true,\n "price": 1.10, "name": "\\u00e9" }'
+    folder = lay_out(tmp_path / "in", {"dump": f'[{{ "a\\":b" : {written} }}]'.encode()})
+    records, _ = dumps.salvage_dumps(spark, folder, str(tmp_path / "out"))
+    assert rows_of(records, "trip_key", "record_json") == [('a":b', written)]
+
+
 def test_a_folder_of_dumps_is_parsed_like_their_table(spark, tmp_path):
     twice = [dumped("1-a"), dumped("2-a") | dumped("3-a"), dumped("1-a", "Deleted")]
     twice += [dumped("2-a", False), dumped("4-a")]
