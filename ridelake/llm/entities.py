@@ -36,11 +36,11 @@ CUES_AFTER = ("said", "says", "wrote", "told", "replied", "was born")
 
 _COMMON_NAMES = [(name, gender) for (_, gender), names in GIVEN_NAMES.items() for name in names.split()]
 _TITLE = "|".join([*TITLES, *(f"{title.upper()}[.]" for title in TITLES)])
-_CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΩЁА-Я]"
+# The capitals of the Latin, Greek, Cyrillic and Armenian scripts, with their accented forms.
+_CAPITAL = "[" + "".join(filter(str.isupper, map(chr, [*range(0x590), *range(0x1E00, 0x2000)]))) + "]"
 _FAMILY = _CAPITAL + r"[^\W\d_]*(?:['-][^\W\d_]{2,})*(?<=[^\W\d_]{2})"
 _PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _NEXT_PART = rf"(?:{_CAPITAL}\. ?){{0,3}}{_PARTICLES}(?!(?:{_TITLE})(?!\w)){_FAMILY}"
-_NAME_PART = re.compile(rf"{_FAMILY}|{_CAPITAL}")
 _KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-(?:[a-z]{3,8}-)?"
 _PASSWORD_CUE = r"""(?i:(?:[a-z]++_)*(?:password|passwd|secret|token|api_?key))["']? ?[=:] ?"""
 _HEX_GROUPS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5}"
@@ -114,7 +114,7 @@ class Lexicon:
             rf"|{cue_before}\s(?P<name__>{_NEXT_PART}(?: {_NEXT_PART}){{1,3}})"
             rf"|(?P<name___>{_FAMILY} {_NEXT_PART})(?= {cue_after}\b))"
         )
-        self.lone_name = re.compile(rf"(?<!\w)(?:{given}(?!\w|['-][^\W\d_]{{2}})|{_FAMILY})")
+        self.name_part = re.compile(rf"(?<!\w)(?:{given}(?!\w|['-][^\W\d_]{{2}})|{_FAMILY}|{_CAPITAL})")
         # Every text with an entity matches this; it is simple enough for Arrow to run over whole batches.
         person = f" {_CAPITAL}" if further else rf"(?:{given}|{_TITLE})\.? |{cue_before}| {cue_after}"
         self.hint = rf"[\p{{Nd}}@=:]|{_KEY_PREFIX}|{person}"
@@ -148,13 +148,13 @@ def find_mentions(text: str, lexicon: Lexicon = _COMMON) -> list[Mention]:
     for match in lexicon.entity.finditer(text):
         kind, written = match.lastgroup.rstrip("_"), match[match.lastgroup]
         if kind == "name":
-            found += _name_parts(list(_NAME_PART.finditer(text, *match.span(match.lastgroup))), lexicon)
+            found += _name_parts(list(lexicon.name_part.finditer(text, *match.span(match.lastgroup))), lexicon)
         elif any(map(str.isalnum, written)):
             found.append(Mention(*match.span(match.lastgroup), kind, _canonical(kind, written)))
     names = {mention.value: mention.kind for mention in found if mention.kind.endswith("_name")}
     if names:
         covered = {place for mention in found for place in range(mention.start, mention.end)}
-        for match in lexicon.lone_name.finditer(text):
+        for match in lexicon.name_part.finditer(text):
             if (value := match[0].lower()) in names and covered.isdisjoint(range(*match.span())):
                 found.append(Mention(*match.span(), names[value], value))
     return sorted(found)
