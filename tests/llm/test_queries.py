@@ -45,7 +45,7 @@ def test_held_out_toxic_documents_are_found(held_out_grades):
     assert held_out_grades.query("grade == 1").toxic.mean() > 0.9
 
 
-@pytest.mark.xfail(raises=AssertionError, reason="the model finds 94 of the 99 toxic documents, which is 94.9%")
+@pytest.mark.xfail(raises=AssertionError, reason="the model finds 93 of the 99 toxic documents, which is 93.9%")
 def test_toxicity_recall_reaches_its_target_with_junk_documents_included(held_out_grades):
     assert held_out_grades.query("grade == 1").toxic.mean() > 0.95
 
