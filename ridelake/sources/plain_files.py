@@ -29,7 +29,7 @@ from ridelake.scratch import materialize
 from ridelake.sources.folders import Location
 
 ESCAPED_FOLDER = "_escaped_names"
-UNFINISHED = f"{ESCAPED_FOLDER}/unfinished-"
+UNFINISHED = f"{ESCAPED_FOLDER}.unfinished-"
 
 _LISTED = "stored string, name string, size long, ns long"
 # The usual limit for one name, and how many characters of up to four bytes stay within it.
@@ -155,7 +155,7 @@ def write_files(
     many tasks. The number must stay the same for a folder.
     """
     root = Location(files.sparkSession, folder)
-    (root / ESCAPED_FOLDER).make_folder()
+    root.make_folder()
     uri = root.uri
 
     def write(rows: Iterator[Row]) -> None:
@@ -183,7 +183,7 @@ def write_files(
 
 def _can_hold(path: str, make_folders: bool) -> bool:
     names = path.split("/") if make_folders else [path]
-    return not any(
+    return not path.startswith(UNFINISHED) and not any(
         name in ("", ".", "..", ESCAPED_FOLDER) or re.search("[/\0]", name) or len(name.encode()) > _BYTES_PER_NAME
         for name in names
     )
