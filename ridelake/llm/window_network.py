@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Up to this size, an exponential can neither overflow nor vanish in single precision.
+_SAFE_EXPONENT = 40
+
 
 @dataclass(frozen=True)
 class NetworkShape:
@@ -72,49 +75,68 @@ class WindowNetwork:
     ) -> np.ndarray:
         """``log P(target | context)`` per row. If given, ``gradient`` is set to that of their negated mean."""
         layers, groups = self.shape.split(self.weights), self.shape.groups
-        # Examples are columns, sorted by group so that each group's outputs are one matrix product.
+        # Sorted by group, the examples of each group get their outputs from one matrix product.
         order = np.argsort((targets // groups).astype(np.uint16), kind="stable")
-        contexts, (group, member) = contexts[order], np.divmod(targets[order], groups)
+        contexts, (group, member) = contexts.take(order, axis=0), np.divmod(targets[order], groups)
         seen = layers["embeddings"].take(contexts, axis=0).reshape(len(order), -1)
-        hidden = np.tanh(layers["hidden"] @ seen.T + layers["hidden_bias"])
-        of_groups = layers["group"] @ hidden + layers["group_bias"]
-        of_members = np.empty_like(of_groups)
-        for number, columns in _runs(group, groups):
-            np.add(layers["member"][number] @ hidden[:, columns], layers["member_bias"][number], of_members[:, columns])
-
-        result = np.empty(len(order), self.weights.dtype)
-        want_errors = gradient is not None
-        result[order] = _log_softmax(of_groups, group, want_errors) + _log_softmax(of_members, member, want_errors)
-        if want_errors:
+        hidden = np.tanh(seen @ layers["hidden"].T + layers["hidden_bias"].T)
+
+        slopes, back = (None, None) if gradient is None else (self.shape.split(gradient), np.zeros_like(hidden))
+        if slopes:
             gradient[:] = 0
-            slopes = self.shape.split(gradient)
-            slopes["group"][:], slopes["group_bias"][:, 0] = of_groups @ hidden.T, of_groups.sum(axis=1)
-            back = layers["group"].T @ of_groups
-            for number, columns in _runs(group, groups):
-                errors = of_members[:, columns]
-                slopes["member"][number] = errors @ hidden[:, columns].T
-                slopes["member_bias"][number, :, 0] = errors.sum(axis=1)
-                back[:, columns] += layers["member"][number].T @ errors
+        result = np.zeros(len(order), self.weights.dtype)
+        for name, table, chosen in (("group", np.zeros_like(group), group), ("member", group, member)):
+            by_step = slopes and (*_tables(slopes, name), back)
+            result[order] += _softmax_step(hidden, *_tables(layers, name), table, chosen, by_step)
+        if slopes:
             back *= 1 - hidden**2
-            slopes["hidden"][:], slopes["hidden_bias"][:, 0] = back @ seen, back.sum(axis=1)
+            slopes["hidden"][:], slopes["hidden_bias"][:, 0] = back.T @ seen, back.sum(axis=0)
             cells = contexts[:, :, None] * self.shape.embedding + np.arange(self.shape.embedding)
-            np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (back.T @ layers["hidden"]).ravel())
+            np.add.at(slopes["embeddings"].ravel(), cells.ravel(), (back @ layers["hidden"]).ravel())
             gradient /= len(order)
         return result
 
 
+def _tables(layers: dict[str, np.ndarray], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and biases of an output step, as a stack of tables. The first step has only one."""
+    outputs, width = layers[name].shape[-2:]
+    return layers[name].reshape(-1, outputs, width), layers[f"{name}_bias"].reshape(-1, outputs)
+
+
 def _runs(sorted_numbers: np.ndarray, count: int) -> Iterator[tuple[int, slice]]:
     cuts = np.searchsorted(sorted_numbers, np.arange(count + 1)).tolist()
     return ((number, slice(start, end)) for number, (start, end) in enumerate(itertools.pairwise(cuts)) if start < end)
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_errors: bool) -> np.ndarray:
-    """The log-probability of each column's chosen row. The logits are used up, or become their own gradient."""
-    columns = np.arange(len(chosen))
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, columns]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    if leave_errors:
-        logits /= totals
-        logits[chosen, columns] -= 1
+def _softmax_step(
+    hidden: np.ndarray,
+    weights: np.ndarray,
+    biases: np.ndarray,
+    table: np.ndarray,
+    chosen: np.ndarray,
+    slopes: tuple[np.ndarray, np.ndarray, np.ndarray] | None,
+) -> np.ndarray:
+    """The log-probability of each row's ``chosen`` output under its ``table``; the rows are sorted by table.
+
+    If given, ``slopes`` gain the gradients of the negated sum by the weights, the biases and ``hidden``.
+    """
+    runs, every = list(_runs(table, len(weights))), np.arange(len(chosen))
+    odds, totals = np.empty((len(chosen), weights.shape[1]), hidden.dtype), np.empty(len(chosen), hidden.dtype)
+    for number, rows in runs:
+        np.matmul(hidden[rows], weights[number].T, out=odds[rows])
+    if max(odds.max(), -odds.min()) > _SAFE_EXPONENT:
+        odds -= odds.max(axis=1, keepdims=True)
+    # The biases enter as factors of the sum, which saves two passes over all outputs.
+    picked, priors = odds[every, chosen] + biases[table, chosen], np.exp(biases)
+    np.exp(odds, out=odds)
+    for number, rows in runs:
+        np.matmul(odds[rows], priors[number], out=totals[rows])
+    if slopes:
+        by_weights, by_biases, by_hidden = slopes
+        odds *= priors[table]
+        odds /= totals[:, None]
+        odds[every, chosen] -= 1
+        for number, rows in runs:
+            by_weights[number], by_biases[number] = odds[rows].T @ hidden[rows], odds[rows].sum(axis=0)
+            by_hidden[rows] += odds[rows] @ weights[number]
     return picked - np.log(totals)

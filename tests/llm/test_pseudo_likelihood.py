@@ -22,9 +22,11 @@ def random_network():
     return WindowNetwork(SMALL, np.random.default_rng(0).normal(0, 0.5, size))
 
 
-def test_probabilities_add_up_to_one():
-    contexts = np.tile([1, 16, 3, 0], (16, 1))
-    assert np.exp(random_network().log_probabilities(contexts, np.arange(16)[::-1])).sum() == pytest.approx(1)
+@pytest.mark.parametrize("sharpness", [1, 2000])
+def test_probabilities_add_up_to_one(sharpness):
+    contexts, network = np.tile([1, 16, 3, 0], (16, 1)), random_network()
+    SMALL.split(network.weights)["member"] *= sharpness
+    assert np.exp(network.log_probabilities(contexts, np.arange(16)[::-1])).sum() == pytest.approx(1)
 
 
 def test_the_gradient_equals_finite_differences():
