@@ -31,7 +31,7 @@ from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize, scratch_folder, scratch_tables
 
 _TRAINING_BATCH = 2048
-_SCORING_BATCH = 4096
+_SCORING_BATCH = 8192
 _TRAINING_SLICE_BYTES = 4 << 20
 _LEARNING_RATE = 0.01
 _EXAMPLES_PER_SHARD = 1 << 17
@@ -161,11 +161,11 @@ def _train_part(examples: DataFrame, start: WindowNetwork, copies: int, rate: fl
                 network.log_probabilities(some[:, :-1], some[:, -1], gradient)
                 optimiser.step(gradient * (len(some) / _TRAINING_BATCH), rate)
             seen += len(rows)
-        return np.append(network.weights.astype(np.float64), 1) * seen
+        return np.append(network.weights, 1) * seen
 
     shards = examples.repartitionById(copies, F.pmod("key", F.lit(copies)).cast("int")).sortWithinPartitions("key")
-    summed = sum_arrays(shards.select("examples"), train, len(start.weights) + 1, np.float64, tasks=copies)
-    return WindowNetwork(start.shape, (summed[:-1] / summed[-1]).astype(np.float32)) if summed[-1] else start
+    summed = sum_arrays(shards.select("examples"), train, len(start.weights) + 1, np.float32, tasks=copies)
+    return WindowNetwork(start.shape, summed[:-1] / summed[-1]) if summed[-1] else start
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:

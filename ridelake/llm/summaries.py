@@ -16,7 +16,7 @@ Batches = Iterator[pa.RecordBatch]
 
 _KEYS_PER_FLUSH = 2_000_000
 _CELLS_PER_ROW = 1 << 16
-_ARRAYS_PER_SUM, _ARRAYS_COLLECTED = 32, 4
+_ARRAYS_PER_SUM = 32
 
 # A key sets the bits of one 64-bit word that these fields of its hash name.
 _BIT_FIELDS = (0, 6, 12, 18)
@@ -63,12 +63,13 @@ def sum_arrays(
 ) -> np.ndarray:
     """The sum of one array from each of the frame's ``tasks``. Give their number unless the frame is a plain scan.
 
-    Executors add them up slice by slice in a tree, until so few are left that they can be collected.
+    Executors add them up slice by slice in a tree, in 64 bits so that their order does not show. Only the total
+    is collected.
     """
-    schema = "first_cell long, cells binary"
+    schema, wide = "first_cell long, cells binary", np.promote_types(dtype, np.int64)
 
     def as_batch(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([part.tobytes() for part in parts.values()], pa.binary())
+        cells = pa.array([part.astype(dtype).tobytes() for part in parts.values()], pa.binary())
         return pa.record_batch({"first_cell": pa.array(list(parts), pa.int64()), "cells": cells})
 
     def cut(batches: Batches) -> Batches:
@@ -80,12 +81,12 @@ def sum_arrays(
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for first, cells in zip(batch["first_cell"].to_pylist(), batch["cells"]):
-                totals[first] = totals.get(first, 0) + np.frombuffer(cells.as_buffer(), dtype)
+                totals[first] = totals.get(first, 0) + np.frombuffer(cells.as_buffer(), dtype).astype(wide)
         yield as_batch(totals)
 
     parts, total = frame.mapInArrow(cut, schema), np.zeros(size, dtype)
     tasks = tasks or frame.rdd.getNumPartitions()
-    while tasks > _ARRAYS_COLLECTED:
+    while tasks > 1:
         tasks = -(-tasks // _ARRAYS_PER_SUM)
         parts = parts.withColumn("branch", F.spark_partition_id() % tasks).repartitionById(tasks, "branch")
         parts = parts.mapInArrow(add, schema)
