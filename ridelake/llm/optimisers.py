@@ -14,15 +14,22 @@ class Adam:
 
     def __init__(self, weights: np.ndarray) -> None:
         self.weights, self.steps = weights, 0
-        self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
+        # Decaying sums of the gradients and their squares, which are 10 and 100 times the usual averages.
+        self.total, self.squares, self._spare = np.zeros((3, len(weights)), weights.dtype)
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
-        # The tiny term keeps idle weights' averages from decaying into subnormal numbers, which are slow.
-        self.mean += 0.1 * (gradient + 1e-20 - self.mean)
-        self.square += 0.01 * (gradient**2 + 1e-20 - self.square)
-        scale = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= scale * self.mean / (np.sqrt(self.square) + 1e-6)
+        # The tiny term keeps idle weights' sums from decaying into subnormal numbers, which are slow.
+        spare = np.add(gradient, 1e-15, out=self._spare)
+        self.total *= 0.9
+        self.total += spare
+        self.squares *= 0.99
+        self.squares += np.square(spare, out=spare)
+        np.sqrt(self.squares, out=spare)
+        spare += 1e-5
+        np.divide(self.total, spare, out=spare)
+        spare *= rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        self.weights -= spare
 
 
 def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from ridelake.operators.keyed import lookup
 from ridelake.scratch import materialize, scratch_folder, scratch_tables
 
 _TRAINING_BATCH = 2048
-_SCORING_BATCH = 8192
+_SCORING_BATCH = 32_768
 _TRAINING_SLICE_BYTES = 4 << 20
 _LEARNING_RATE = 0.01
 _EXAMPLES_PER_SHARD = 1 << 17
@@ -121,7 +121,7 @@ def train_masked_model(
         examples = _masked_examples(keyed, share(spark, vocabulary), mask_rate)
         dealt = examples.withColumn("part", F.pmod(F.shiftright("key", 32), F.lit(averagings)))
         with scratch_folder(spark) as folder:
-            dealt.write.partitionBy("part").parquet(folder.path)
+            dealt.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path)
             stored = spark.read.schema(dealt.schema).parquet(folder.path)
             for part in range(averagings):
                 rate = _LEARNING_RATE * (1 - part / averagings)
@@ -159,7 +159,8 @@ def _train_part(examples: DataFrame, start: WindowNetwork, copies: int, rate: fl
             for first in range(0, len(rows), _TRAINING_BATCH):
                 some = rows[order[first : first + _TRAINING_BATCH]].astype(np.int64)
                 network.log_probabilities(some[:, :-1], some[:, -1], gradient)
-                optimiser.step(gradient * (len(some) / _TRAINING_BATCH), rate)
+                gradient *= len(some) / _TRAINING_BATCH
+                optimiser.step(gradient, rate)
             seen += len(rows)
         return np.append(network.weights, 1) * seen
 

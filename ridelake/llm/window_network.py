@@ -79,7 +79,9 @@ class WindowNetwork:
         order = np.argsort((targets // groups).astype(np.uint16), kind="stable")
         contexts, (group, member) = contexts.take(order, axis=0), np.divmod(targets[order], groups)
         seen = layers["embeddings"].take(contexts, axis=0).reshape(len(order), -1)
-        hidden = np.tanh(seen @ layers["hidden"].T + layers["hidden_bias"].T)
+        hidden = seen @ layers["hidden"].T
+        hidden += layers["hidden_bias"].T
+        np.tanh(hidden, out=hidden)
 
         slopes, back = (None, None) if gradient is None else (self.shape.split(gradient), np.zeros_like(hidden))
         if slopes:
@@ -124,7 +126,8 @@ def _softmax_step(
     odds, totals = np.empty((len(chosen), weights.shape[1]), hidden.dtype), np.empty(len(chosen), hidden.dtype)
     for number, rows in runs:
         np.matmul(hidden[rows], weights[number].T, out=odds[rows])
-    if max(odds.max(), -odds.min()) > _SAFE_EXPONENT:
+    # No hidden unit exceeds 1, so the weights alone bound the exponents.
+    if (np.abs(weights) @ np.ones(hidden.shape[1], hidden.dtype)).max() > _SAFE_EXPONENT:
         odds -= odds.max(axis=1, keepdims=True)
     # The biases enter as factors of the sum, which saves two passes over all outputs.
     picked, priors = odds[every, chosen] + biases[table, chosen], np.exp(biases)
@@ -132,11 +135,11 @@ def _softmax_step(
     for number, rows in runs:
         np.matmul(odds[rows], priors[number], out=totals[rows])
     if slopes:
-        by_weights, by_biases, by_hidden = slopes
+        (by_weights, by_biases, by_hidden), ones = slopes, np.ones_like(totals)
         odds *= priors[table]
         odds /= totals[:, None]
         odds[every, chosen] -= 1
         for number, rows in runs:
-            by_weights[number], by_biases[number] = odds[rows].T @ hidden[rows], odds[rows].sum(axis=0)
+            by_weights[number], by_biases[number] = odds[rows].T @ hidden[rows], ones[rows] @ odds[rows]
             by_hidden[rows] += odds[rows] @ weights[number]
     return picked - np.log(totals)
