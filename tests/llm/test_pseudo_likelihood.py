@@ -112,7 +112,7 @@ def word_by_word(model, counts, text):
 
 def test_trained_scores_equal_a_pass_word_by_word_however_the_rows_were_partitioned(spark):
     chance = random.Random(1)
-    texts = [" ".join(f"open{number} close{number}" for number in chance.choices(range(30), k=100)) for _ in range(3000)]
+    texts = [" ".join(f"open{n} close{n}" for n in chance.choices(range(30), k=100)) for _ in range(3000)]
     docs, counts = documents(spark, list(enumerate(texts))), Counter(" ".join(texts).split())
     few, many = (train_masked_model(docs.repartition(parts), NetworkShape(groups=6), 1.0) for parts in (2, 24))
     found = rows_of(score_pseudo_likelihood(docs.where("doc_id < 3"), many), "doc_id", "log_likelihood")

@@ -95,10 +95,8 @@ def test_thousands_of_insults_are_learned_from_ten_examples_each_and_length_adds
     assert (learned.exceedance(pa.array([clean, f"{clean} {held_out[1]} {clean}"])) > 0.5).tolist() == [[False], [True]]
 
 
-def worst_passage(words_and_weights):
-    return max(
-        sum(weight for word, weight in words_and_weights if start <= word < start + PASSAGE_WORDS) for start in range(400)
-    )
+def worst_passage(weighted):
+    return max(sum(weight for word, weight in weighted if 0 <= word - start < PASSAGE_WORDS) for start in range(400))
 
 
 def grade_probabilities(score, thresholds):
