@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from ridelake.operators.attempts import TRIP_OF_RUN, classify_detail_status, latest_attempts, settle_rounds
+from ridelake.operators.attempts import classify_detail_status, latest_attempts, settle_rounds
 from ridelake.operators.bounded import distinct_values
 from ridelake.operators.keyed import filled
 from ridelake.operators.snapshots import fold_master_rows, master_rows
