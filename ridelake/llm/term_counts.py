@@ -1,9 +1,14 @@
-"""Exact counts of each language's terms per source, from one ``CountVectorizer`` per language."""
+"""Exact counts of each language's terms per source, from one ``CountVectorizer`` per language.
+
+A vectorizer turns every whole document into a sparse vector. To fit it, though, a term need not be shown in more
+rows than ``minDF``, so the documents that have it are added up before the vectorizer's own, costly shuffle.
+"""
 
 from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +18,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import bytes_array, flat_bytes, offsets_of, owners, run_starts
+from ridelake.llm.arrays import bytes_array, flat_bytes, list_array, owners, run_starts
 from ridelake.llm.summaries import Batches
 from ridelake.llm.text import Words, sliced
 from ridelake.operators.bounded import collect_small
@@ -27,16 +32,26 @@ MAX_LANGUAGES = 100_000
 TERM_COUNTS = record(lang=TEXT, source=TEXT, term=TEXT, count=LONG, term_no=LONG)
 
 _UNLIMITED_VOCABULARY = 2**31 - 1
-# The size of a vocabulary is forecast from one in this many of its terms.
-_FORECAST_STEP = 64
 _VECTORIZERS_AT_ONCE = 3
-_SLICE_BYTES = 16 << 20
+_TALLY_BYTES = 32 << 20
+# A source's partial sums are merged in blocks of this many terms, so that no source is one task's work.
+_TERMS_PER_BLOCK = 1 << 14
 
 # Each byte as it counts in a term: A-Z in lower case, and a blank for all other ASCII but a-z.
 _BLANK = 0x20
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalpha() else _BLANK for byte in range(256)).lower()
 
 
+class _Filed(NamedTuple):
+    """By ``vectorizer``: each document's ``source`` and terms as ``text``, and each ``term`` with its ``holders``."""
+
+    documents: DataFrame
+    terms: DataFrame
+
+    def of(self, vectorizer: str) -> _Filed:
+        return _Filed(*(table.where(F.col("vectorizer") == vectorizer) for table in self))
+
+
 def write_term_counts(
     labelled: DataFrame, folder: Location, min_documents: int, terms_per_vectorizer: int
 ) -> DataFrame:
@@ -53,19 +68,20 @@ def write_term_counts(
     if not (languages := [(lang, name) for lang, name, size in sizes if size >= min_documents]):
         return empty_frame(spark, TERM_COUNTS)
 
-    def count(number: int, lang: str, share: DataFrame) -> None:
+    def count(number: int, lang: str, share: _Filed) -> None:
         names = {"lang": F.lit(lang), "term_no": F.col("index").cast("long") + number * _UNLIMITED_VOCABULARY}
         sums = _source_sums(share, min_documents).withColumns(names)
         sums.select(*TERM_COUNTS.names).write.parquet((folder / str(number)).path)
 
     with folder.staging() as stage, ThreadPoolExecutor(_VECTORIZERS_AT_ONCE) as pool:
         filed = _file_terms(documents, stage / "all", min_documents)
-        forecast, running = _forecast_vocabularies(filed, min_documents), []
-        for lang, name in sorted(languages, key=lambda language: -forecast.get(language[1], 0)):
-            shares = [filed.where(F.col("vectorizer") == name)]
-            if (ways := math.ceil(forecast.get(name, 0) / terms_per_vectorizer)) > 1:
-                dealt = _file_terms(_deal_terms(*shares, ways), stage / name, min_documents)
-                shares = [dealt.where(F.col("vectorizer") == str(way)) for way in range(ways)]
+        kept = filed.terms.where(F.col("holders") >= min_documents).groupBy("vectorizer").count()
+        vocabulary_sizes, running = dict(collect_small(kept, MAX_LANGUAGES)), []
+        for lang, name in sorted(languages, key=lambda language: -vocabulary_sizes.get(language[1], 0)):
+            shares = [filed.of(name)]
+            if (ways := math.ceil(vocabulary_sizes.get(name, 0) / terms_per_vectorizer)) > 1:
+                dealt = _file_terms(_deal_terms(shares[0].documents, ways), stage / name, min_documents)
+                shares = [dealt.of(str(way)) for way in range(ways)]
             for share in shares:
                 running.append(pool.submit(inheritable_thread_target(spark)(count), len(running), lang, share))
         for each in running:
@@ -73,73 +89,120 @@ def write_term_counts(
     return spark.read.schema(TERM_COUNTS).parquet(folder.path, recursiveFileLookup=True)
 
 
-def _source_sums(documents: DataFrame, min_documents: int) -> DataFrame:
+def _source_sums(share: _Filed, min_documents: int) -> DataFrame:
     """Fit a vectorizer, make each document's sparse vector, and add the vectors up per source."""
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=float(min_documents), vocabSize=_UNLIMITED_VOCABULARY
-    ).fit(documents.where(F.col("witnessed") != "").select(_listed("witnessed")))
+    ).fit(share.terms.select("term", "holders").mapInArrow(_fitting_rows, "terms array<string>"))
     terms = pa.array(vectorizer.vocabulary, pa.string())
-    vocabulary = documents.sparkSession.createDataFrame(
+    vocabulary = share.terms.sparkSession.createDataFrame(
         pa.table({"index": np.arange(len(terms), dtype=np.int32), "term": terms}), record(index=INT, term=TEXT)
     )
     return (
-        vectorizer.transform(documents.select("source", _listed("text")))
+        vectorizer.transform(share.documents.select("source", _listed("text")))
         .select("source", F.unwrap_udt("vector").alias("vector"))
-        .mapInArrow(_add_vectors, "source string, index int, count long")
-        .groupBy("source", "index")
-        .agg(F.sum("count").alias("count"))
+        .mapInArrow(_add_vectors, "source string, block int, indices array<int>, counts array<long>")
+        .groupBy("source", "block")
+        .applyInArrow(_merge_sums, "source string, index int, count long")
         .join(F.broadcast(vocabulary), "index")
     )
 
 
+def _fitting_rows(batches: Batches) -> Batches:
+    """Lists of terms, in as many of which each term occurs as it has ``holders``."""
+    for batch in batches:
+        holders = batch["holders"].to_numpy()
+        for row in range(holders.max(initial=0)):
+            terms = batch["term"].filter(holders > row)
+            yield pa.record_batch({"terms": list_array(terms, np.array([0, len(terms)]))})
+
+
 def _add_vectors(batches: Batches) -> Batches:
     """A task's share of what ``Summarizer.sum`` does, but sparse, and in whole numbers instead of by way of a mean."""
     for batch in batches:
-        sources, indices = batch["source"].dictionary_encode(), batch["vector"].field("indices")
-        entries = {
-            "source": sources.indices.take(pc.list_parent_indices(indices)),
-            "index": indices.flatten(),
-            "count": batch["vector"].field("values").flatten().cast(pa.int32()),
-        }
-        sums = pa.table(entries).group_by(["source", "index"], use_threads=False).aggregate([("count", "sum")])
-        for part in sums.to_batches():
-            columns = [sources.dictionary.take(part["source"]), part["index"], part["count_sum"]]
-            yield pa.record_batch(columns, list(entries))
+        sources, vectors = batch["source"].dictionary_encode(), batch["vector"]
+        order = np.argsort(codes := sources.indices.to_numpy(), kind="stable")
+        for source, rows in zip(sources.dictionary, np.split(order, np.flatnonzero(run_starts(codes[order]))[1:])):
+            own = vectors.take(rows)
+            # The counts of one batch are whole numbers far below 2^53, which doubles add exactly.
+            sums = np.bincount(*(own.field(name).flatten().to_numpy() for name in ("indices", "values")))
+            indices = np.flatnonzero(sums).astype(np.int32)
+            heads = np.flatnonzero(run_starts(blocks := indices // _TERMS_PER_BLOCK))
+            offsets = np.append(heads, len(indices))
+            yield pa.record_batch(
+                {
+                    "source": pa.repeat(source, len(heads)),
+                    "block": blocks[heads],
+                    "indices": list_array(indices, offsets),
+                    "counts": list_array(sums[indices].astype(np.int64), offsets),
+                }
+            )
+
+
+def _merge_sums(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+    """Add up one source's partial sums of one block of terms, however many tasks they come from."""
+    source, first = key[0], key[1].as_py() * _TERMS_PER_BLOCK
+    sums = np.zeros(_TERMS_PER_BLOCK, np.int64)
+    for batch in batches:
+        np.add.at(sums, batch["indices"].flatten().to_numpy() - first, batch["counts"].flatten().to_numpy())
+    used = np.flatnonzero(sums).astype(np.int32)
+    yield pa.record_batch({"source": pa.repeat(source, len(used)), "index": first + used, "count": sums[used]})
 
 
-def _file_terms(documents: DataFrame, folder: Location, min_documents: int) -> DataFrame:
-    """Store the documents' terms by ``vectorizer``, so that each vectorizer reads only its own.
+def _file_terms(documents: DataFrame, folder: Location, min_documents: int) -> _Filed:
+    """Store the documents and their terms by ``vectorizer``, so that each vectorizer reads only its own.
 
-    ``text`` lists all terms of a document, and ``witnessed`` those for which it is among the first ``min_documents``
-    documents of its batch. Further documents cannot change whether a term is kept, so fitting needs only those.
+    A term's ``holders`` are the documents that have it, up to ``min_documents``: more cannot change whether it is kept.
     """
+    spark, schema = documents.sparkSession, record(vectorizer=TEXT, source=TEXT, text=TEXT, holders=INT)
 
     def prepare(batches: Batches) -> Batches:
-        for batch in sliced(batches, max_bytes=_SLICE_BYTES):
-            terms, offsets = _terms(batch["text"])
-            codes, rows = terms.dictionary_encode(), len(batch)
-            place = batch["vectorizer"].dictionary_encode().indices.to_numpy() * np.int64(rows) + np.arange(rows)
-            uses = np.sort(codes.indices.to_numpy() * np.int64(rows**2) + np.repeat(place, np.diff(offsets)))
-            kind, row = np.divmod(uses[run_starts(uses)], rows)
-            is_early = np.ones(len(kind), bool)
-            is_early[min_documents:] = kind[min_documents:] != kind[:-min_documents]
-            row, code = np.divmod(np.sort(row[is_early] * len(terms) + kind[is_early] // rows), len(terms))
-            witnessed = _joined(codes.dictionary.take(code), offsets_of(np.bincount(row, minlength=rows)))
-            listed = batch.drop_columns("text").append_column("text", _joined(terms, offsets))
-            yield listed.append_column("witnessed", witnessed)
-
-    schema = record(vectorizer=TEXT, source=TEXT, text=TEXT, witnessed=TEXT)
-    prepared = documents.select("vectorizer", "source", "text").mapInArrow(prepare, schema)
-    prepared.write.partitionBy("vectorizer").parquet(folder.path)
-    return documents.sparkSession.read.schema(schema).parquet(folder.path)
+        for batch in sliced(batches, max_bytes=_TALLY_BYTES):
+            found = []
+            for part in sliced([batch]):
+                found.append(_terms(part["text"]))
+                columns = [part["vectorizer"], part["source"], _joined(*found[-1]), pa.nulls(len(part), pa.int32())]
+                yield pa.record_batch(columns, schema.names)
+            yield _tally(batch["vectorizer"], found, min_documents)
+
+    def stored(table: DataFrame, name: str, *partitions: str) -> DataFrame:
+        table.write.partitionBy(*partitions).parquet((folder / name).path)
+        return spark.read.schema(table.schema).parquet((folder / name).path)
 
-
-def _forecast_vocabularies(filed: DataFrame, min_documents: int) -> dict[str, int]:
-    """About how many terms each vectorizer will keep. This decides only how the work is split."""
-    terms = filed.select("vectorizer", F.explode(_listed("witnessed")).alias("term"))
-    drawn = terms.where(F.xxhash64("term") % _FORECAST_STEP == 0).groupBy("vectorizer", "term").count()
-    kept = drawn.where(F.col("count") >= min_documents).groupBy("vectorizer").agg(F.count("*") * _FORECAST_STEP)
-    return dict(collect_small(kept, MAX_LANGUAGES))
+    prepared = documents.select("vectorizer", "source", "text").mapInArrow(prepare, schema)
+    rows = stored(prepared.withColumn("is_tally", F.col("holders").isNotNull()), "rows", "is_tally", "vectorizer")
+    terms = (
+        rows.where("is_tally")
+        .select("vectorizer", "holders", F.explode(_listed("text")).alias("term"))
+        .groupBy("vectorizer", "term")
+        .agg(F.least(F.sum("holders"), F.lit(min_documents)).alias("holders"))
+    )
+    return _Filed(rows.where(~F.col("is_tally")), stored(terms, "terms", "vectorizer"))
+
+
+def _tally(vectorizers: pa.Array, found: list[tuple[pa.Array, np.ndarray]], enough: int) -> pa.RecordBatch:
+    """For each vectorizer and number of ``holders`` in a batch, one ``text`` of the terms that have so many."""
+    names, rows = vectorizers.dictionary_encode(), len(vectorizers)
+    codes = pa.chunked_array([terms for terms, _ in found]).dictionary_encode().combine_chunks()
+    name_of, code_of, size = names.indices.to_numpy().astype(np.int64), codes.indices.to_numpy(), len(codes.dictionary)
+    held, row_bits = [], rows.bit_length()
+    for terms, offsets in found:
+        row = owners(offsets)
+        uses = np.sort((name_of[row] * size + code_of[: len(terms)]) << row_bits | row)
+        held.append(uses[run_starts(uses)] >> row_bits)
+        name_of, code_of = name_of[len(offsets) - 1 :], code_of[len(terms) :]
+    kinds, holders = np.unique(np.concatenate(held), return_counts=True)
+    order = np.argsort(holders := np.minimum(holders, enough).astype(np.int32), kind="stable")
+    name, code = np.divmod(kinds[order], size)
+    heads = np.flatnonzero(run_starts(name, holders[order]))
+    return pa.record_batch(
+        {
+            "vectorizer": names.dictionary.take(name[heads]),
+            "source": pa.nulls(len(heads), pa.string()),
+            "text": _joined(codes.dictionary.take(code), np.append(heads, len(code))),
+            "holders": holders[order[heads]],
+        }
+    )
 
 
 def _deal_terms(filed: DataFrame, ways: int) -> DataFrame:

@@ -69,7 +69,8 @@ def test_splitting_vocabularies_and_sources_changes_nothing(spark, rows):
     english, fit = [row for row in rows if row[2] == "en"], CountVectorizer.fit
     with (
         mock.patch.object(divergence, "_SOURCES_PER_BLOCK", 2),
-        mock.patch.object(term_counts, "_FORECAST_STEP", 2),
+        mock.patch.object(term_counts, "_TERMS_PER_BLOCK", 16),
+        mock.patch.object(term_counts, "_TALLY_BYTES", 500),
         mock.patch.object(CountVectorizer, "fit", autospec=True, side_effect=fit) as fits,
     ):
         found = source_divergence(documents(spark, english, SHAPE), 1, 1, top_terms=3, terms_per_vectorizer=90)
@@ -83,6 +84,14 @@ def test_a_term_is_kept_by_its_documents_and_counted_by_its_occurrences(spark, t
     assert rows_of(counts.drop("term_no")) == [("en", "a", "both", 1), ("en", "b", "both", 2)]
 
 
+def test_the_documents_of_a_term_add_up_across_the_slices_of_a_batch(spark, tmp_path):
+    padding = "1" * 600_000
+    texts = [(1, f"{words} {padding}", lang, "a") for lang in ("en", "fr") for words in ("all two two", "", "two all")]
+    docs = documents(spark, [*texts, (2, "all one", "en", "b")], SHAPE).coalesce(1)
+    counts = term_counts.write_term_counts(docs, Location(spark, tmp_path), 3, 1000)
+    assert rows_of(counts.drop("term_no")) == [("en", "a", "all", 2), ("en", "b", "all", 1)]
+
+
 def test_probabilities_stay_exact_for_trillions_of_occurrences(spark):
     count, total, vocabulary = 3 * 10**12 + 1, 7 * 10**13 + 3, 10**9
     sizes = frame(spark, "count long, total long, vocabulary long", [(count, total, vocabulary)])
