@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from ridelake.functions.json_text import json_shape
 from ridelake.operators.bounded import collect_small
+from ridelake.operators.keyed import drop_copies, union_by_name
 from ridelake.schemas import DOUBLE, FLAG, LONG, TEXT, record
 from ridelake.scratch import materialize
 
@@ -47,13 +48,8 @@ transform(array(from_json(shape, 'map<string, string>')), fields ->
            NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), each.key))))[0]
 """
 
-_NEXT_LEVEL = f"""
-inline(CASE WHEN ({_IS_UNOPENED}) IS NOT TRUE THEN array(struct(path, shape))
-            WHEN startswith(shape, '{{')
-            THEN transform({_FIELDS}, each -> struct(array_append(path, each.key) AS path, each.value AS shape))
-            ELSE transform(array_distinct(from_json(shape, 'array<string>')),
-                           entry -> struct(array_append(path, NULL) AS path, entry AS shape)) END)
-"""
+_ALL_ENTRIES = "from_json(shape, 'array<string>')"
+_DISTINCT_ENTRIES = f"array_distinct({_ALL_ENTRIES})"
 
 _KIND = """
 CASE WHEN shape IS NULL THEN 'null' WHEN shape = '' THEN 'text' WHEN shape IN ('true', 'false') THEN 'flag'
@@ -86,11 +82,11 @@ def discover_fields(
     their types, whether or not they occur. Any other field whose type varies between rows is text;
     :func:`objects_among` gives the type of its objects.
     """
-    root, shapes = _Seen(), _shapes_within(frame, text, within)
+    root, shapes = _Seen(), _descend(_shapes(frame, text), within, _DISTINCT_ENTRIES)
     while True:
         shapes = shapes.distinct()
         for _ in range(_LEVELS_PER_JOB):
-            shapes = shapes.selectExpr(_NEXT_LEVEL)
+            shapes = shapes.selectExpr(_next_level(_DISTINCT_ENTRIES))
         notes = collect_small(shapes.selectExpr("path", _KIND, _IS_UNOPENED).distinct(), MAX_FIELDS)
         for path, kind, _ in notes:
             root.note(path, kind)
@@ -99,20 +95,60 @@ def discover_fields(
         shapes = materialize(shapes.where(_IS_UNOPENED))
 
 
+def count_value_kinds(
+    frame: DataFrame,
+    text: Column | str,
+    by: Sequence[str] = (),
+    within: Sequence[str | None] = (),
+    key: Sequence[str] = (),
+) -> DataFrame:
+    """Per group, ``path`` and ``kind``, the ``occurrences`` of innermost values in the objects of a JSON column.
+
+    The kinds are ``text``, ``flag``, ``whole``, ``fraction`` and ``null``, and ``object`` and ``list`` for empty ones.
+    Rows that agree in a given ``key`` are copies and count once; damaged texts do not count. The result is a table
+    and never collected, so unlike :func:`discover_fields` this also takes JSON that uses its keys as data.
+    """
+    shapes, total = _shapes(frame, text, dict.fromkeys([*by, *key])), F.sum("occurrences").alias("occurrences")
+    shapes = _descend(drop_copies(shapes, key) if key else shapes, within, _ALL_ENTRIES)
+    shapes, innermost = shapes.where(F.col("shape").startswith("{")).withColumn("occurrences", F.lit(1)), []
+    while not innermost or not shapes.isEmpty():
+        shapes = shapes.groupBy(*by, "path", "shape").agg(total)
+        for _ in range(_LEVELS_PER_JOB):
+            shapes = shapes.select(*by, "occurrences", F.expr(_next_level(_ALL_ENTRIES)))
+        opened = materialize(shapes.groupBy(*by, "path", "shape").agg(total))
+        innermost.append(opened.where(f"({_IS_UNOPENED}) IS NOT TRUE AND size(path) > 0"))
+        shapes = opened.where(_IS_UNOPENED)
+    return union_by_name(innermost).groupBy(*by, "path", F.expr(_KIND).alias("kind")).agg(total)
+
+
 def objects_among(field: StructField) -> StructType | None:
     """For a discovered text field that holds an object in some rows, the struct of those objects."""
     return StructType.fromJson(json.loads(field.metadata[_OBJECTS_NOTE])) if _OBJECTS_NOTE in field.metadata else None
 
 
-def _shapes_within(frame: DataFrame, text: Column | str, within: Sequence[str | None]) -> DataFrame:
-    shapes, shape = frame.select(F.explode(F.array(json_shape(text))).alias("shape")), F.col("shape")
+def _shapes(frame: DataFrame, text: Column | str, carried: Iterable[str] = ()) -> DataFrame:
+    return frame.select(*carried, F.explode(F.array(json_shape(text))).alias("shape"))
+
+
+def _descend(shapes: DataFrame, within: Sequence[str | None], entries: str) -> DataFrame:
+    carried, shape = shapes.drop("shape").columns, F.col("shape")
     for step in within:
         if step is ENTRIES:
-            below = F.explode(F.array_distinct(F.from_json(F.when(shape.startswith("["), shape), ArrayType(TEXT))))
+            below = F.explode(F.when(shape.startswith("["), F.expr(entries)))
         else:
             below = F.from_json(F.when(shape.startswith("{"), shape), record(**{step: TEXT}))[step]
-        shapes = shapes.select(below.alias("shape"))
-    return shapes.selectExpr("cast(array() AS array<string>) AS path", "shape")
+        shapes = shapes.select(*carried, below.alias("shape"))
+    return shapes.select(*carried, F.array().cast(ArrayType(TEXT)).alias("path"), "shape")
+
+
+def _next_level(entries: str) -> str:
+    """SQL for the ``path`` and ``shape`` of a shape's fields or ``entries``. An innermost value stays as it is."""
+    return f"""
+    inline(CASE WHEN ({_IS_UNOPENED}) IS NOT TRUE THEN array(struct(path, shape))
+                WHEN startswith(shape, '{{')
+                THEN transform({_FIELDS}, each -> struct(array_append(path, each.key) AS path, each.value AS shape))
+                ELSE transform({entries}, entry -> struct(array_append(path, NULL) AS path, entry AS shape)) END)
+    """
 
 
 def _type_for(seen: _Seen, declared: DataType | None) -> DataType:

@@ -9,6 +9,7 @@ from ridelake.functions.ids import num_id_before_dash, num_id_first_digits, trip
 from ridelake.operators import searches
 from ridelake.operators.cursors import follow_cursors
 from ridelake.operators.digests import searches_with_digests
+from ridelake.operators.drift import field_drift
 from ridelake.operators.logs import page_facts, split_logs, unsaved_trips
 from ridelake.operators.places import clean_places
 from ridelake.operators.searches import RUN, assemble_search_pages, decode_pages, landed_runs, route_results
@@ -112,6 +113,11 @@ def flatten_trip_fields(spark: SparkSession, landing: str) -> DataFrame:
     return field_usage(sink_table(flat, scratch_path(spark, "flat-trips")))
 
 
+def trip_field_drift(spark: SparkSession, landing: str) -> DataFrame:
+    """The kinds of value at every path of the listed trips per day, and when one appeared, changed or vanished."""
+    return field_drift(spread(read_table(spark, landing, "search_pages")))
+
+
 def flatten_legacy_trips(spark: SparkSession, landing: str) -> DataFrame:
     """Trips in the search service's older format, as twelve plain fields."""
     return project_legacy_trip(read_table(spark, landing, "legacy_trips"))

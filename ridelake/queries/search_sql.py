@@ -140,6 +140,33 @@ SELECT *, min(poll_date) OVER (PARTITION BY field_name) AS first_date
 FROM filled JOIN (SELECT poll_date, count(*) AS day_trips FROM listed GROUP BY ALL) USING (poll_date)
 """
 
+TRIP_FIELD_DRIFT_SQL = f"""
+WITH RECURSIVE {DECODED},
+fields AS (
+    SELECT poll_date, '' AS path, trip AS held
+    FROM (SELECT poll_date, unnest(trips) AS trip FROM decoded) WHERE json_type(trip) = 'OBJECT'
+    UNION ALL
+    SELECT poll_date, fields.path || if(json_type(held) = 'ARRAY', '[]', '.' || child.key), child.value
+    FROM fields, json_each(held) child WHERE json_type(held) IN ('OBJECT', 'ARRAY')
+),
+counts AS MATERIALIZED (
+    SELECT poll_date, path[2:] AS field, count(*) AS occurrences,
+           CASE coalesce(json_type(held), 'NULL') WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'text'
+                WHEN 'BOOLEAN' THEN 'flag' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'list'
+                ELSE 'number' END AS kind
+    FROM fields WHERE path <> '' AND (kind NOT IN ('object', 'list') OR length(json(held)) = 2) GROUP BY ALL
+),
+ends AS (SELECT field, kind, max(poll_date) AS last_date FROM counts GROUP BY ALL)
+SELECT poll_date, field, kind, occurrences,
+       CASE poll_date WHEN min(poll_date) OVER () THEN 'baseline'
+                      WHEN min(poll_date) OVER (PARTITION BY field) THEN 'new'
+                      WHEN min(poll_date) OVER (PARTITION BY field, kind) THEN 'retyped' ELSE 'known' END AS change
+FROM counts
+UNION ALL
+SELECT min(poll_date), field, kind, 0, 'gone'
+FROM ends JOIN (SELECT DISTINCT poll_date FROM counts) ON poll_date > last_date GROUP BY field, kind
+"""
+
 FLATTEN_LEGACY_TRIPS_SQL = """
 SELECT seq, links._front AS url, departure_place.latitude AS from_lat, departure_place.longitude AS from_lon,
        arrival_place.latitude AS to_lat, arrival_place.longitude AS to_lon,

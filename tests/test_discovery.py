@@ -1,20 +1,23 @@
 """Field discovery against a walk in plain Python, and strings that only look like JSON."""
 
+import datetime as dt
 import json
 import random
 import re
+from collections import Counter
 from unittest import mock
 
 from pyspark.sql.types import ArrayType, StructType
 
 from ridelake.operators import discovery
 from ridelake.operators.bounded import collect_small
-from ridelake.operators.discovery import discover_fields, objects_among
+from ridelake.operators.discovery import count_value_kinds, discover_fields, objects_among
+from ridelake.operators.drift import field_drift
 from ridelake.operators.places import clean_places
 from ridelake.operators.rides import dump_records
 from ridelake.operators.trips import build_snapshots, discover_trip_type, field_usage, flatten_page_trips
 from ridelake.sources.tables import read_table
-from tests.rows import body, dumped, page, place, text_file, trip, waypoint
+from tests.rows import DAY, body, dumped, page, place, text_file, trip, waypoint
 from tests.support import frame, physical_plan, rows_of
 
 SCALARS = [None, True, "", '{"a": 1}', 'q"\\: 7', "12", 0, -5, 2**63 - 1, 2**63, 1.5, -2e-30]
@@ -70,6 +73,47 @@ def test_random_records_of_any_depth_give_the_fields_of_a_plain_walk(spark):
     assert discovered(spark, texts) == expected_fields(records)
 
 
+def innermost_values(value, path=()):
+    if isinstance(value, (dict, list)) and value:
+        for step, inner in value.items() if isinstance(value, dict) else ((None, entry) for entry in value):
+            yield from innermost_values(inner, (*path, step))
+    else:
+        kinds = {dict: "object", list: "list", str: "text", bool: "flag", int: "whole", float: "fraction"}
+        yield path, "fraction" if value == 2**63 else kinds.get(type(value), "null")
+
+
+def test_kinds_are_counted_at_any_depth_as_a_plain_walk_counts_them(spark):
+    chance = random.Random(5)
+    records = [(number, number % 2, {"field": random_value(chance, 7), "same": [1, 2]}) for number in range(100)]
+    rows = [(*keys, json.dumps(each, indent=chance.choice([None, 1]))) for *keys, each in records]
+    texts = frame(spark, "id int, half int, text string", [*rows, *rows[:9], (100, 0, None), (101, 0, "{ }")])
+    found = count_value_kinds(texts, "text", by=["half"], key=["id"]).collect()
+    expected = Counter((half, *value) for _, half, each in records for value in innermost_values(each))
+    assert {(row.half, tuple(row.path), row.kind): row.occurrences for row in found} == expected
+
+
+def test_drift_names_the_day_on_which_a_field_came_changed_or_went(spark):
+    days = [DAY + dt.timedelta(days=number) for number in range(4)]
+    listed = [
+        body({"price": 1, "stops": [{"at": "a"}, {"at": "b"}]}, {"price": 1.5}),
+        body(),
+        body({"price": "2", "pets": True}, "no trip"),
+        body({"price": "3", "stops": [{"at": "c"}]}),
+    ]
+    pages = [page(number, 1, text, poll_date=day) for number, (day, text) in enumerate(zip(days, listed))]
+    assert set(rows_of(field_drift(frame(spark, "search_pages", [*pages, pages[0]])))) == {
+        (days[0], "price", "number", 2, "baseline"),
+        (days[0], "stops[].at", "text", 2, "baseline"),
+        (days[2], "pets", "flag", 1, "new"),
+        (days[2], "price", "number", 0, "gone"),
+        (days[2], "price", "text", 1, "retyped"),
+        (days[3], "pets", "flag", 0, "gone"),
+        (days[3], "price", "text", 1, "known"),
+        (days[3], "stops[].at", "text", 1, "known"),
+    }
+    assert field_drift(frame(spark, "search_pages", [])).collect() == []
+
+
 def test_damaged_texts_and_overridden_keys_add_no_field(spark):
     # The damaged texts are made up for the test.
     damaged = ['{"cut": 1', '{"a": 1} {"b": 2}', '{"zero": 007}', '{"nan": NaN}', '{"bad": "\\x"}', '[{"c": 1}]', None]
