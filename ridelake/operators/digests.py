@@ -7,6 +7,7 @@ import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +38,20 @@ def searches_with_digests(pages: DataFrame, max_pages_in_row: int = MAX_PAGES_IN
 
 
 def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (page for batch in batches for page in batch.to_pylist())
-    for search_id, search in itertools.groupby(pages, key=lambda page: page["search_id"]):
+    for search_id, runs in itertools.groupby(_links_by_search(batches), key=lambda run: run[0]):
         digest, separator = hashlib.md5(usedforsecurity=False), b""
-        for page in search:
-            if page["links"] is not None:
-                digest.update(separator + page["links"].encode())
+        for _, links in runs:
+            if len(links):
+                digest.update(separator)
+                digest.update(pc.binary_join(pa.ListArray.from_arrays([0, len(links)], links), " ")[0].as_buffer())
                 separator = b" "
         yield pa.record_batch({"search_id": [search_id], "links": [digest.hexdigest()]})
+
+
+def _links_by_search(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """For each run of one search's pages within a batch, its id and the links of those pages that have any."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["search_id"])
+        ends = runs.run_ends.to_pylist()
+        for search_id, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield search_id, batch["links"][start:end].drop_null()
