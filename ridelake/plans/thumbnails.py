@@ -14,6 +14,7 @@ from ridelake.operators.bounded import distinct_values, rows_with_ids
 from ridelake.operators.people import ROLES, check_roles
 from ridelake.schemas import DATE, FLAG, LONG, TEXT, record
 from ridelake.sources.folders import Location
+from ridelake.sources.id_index import IdIndex
 from ridelake.sources.pictures import PictureStore, blacklist_add
 from ridelake.sources.publishing import publish, write_together
 from ridelake.sources.scans import scan_blacklist, scan_parsed_trips
@@ -51,12 +52,18 @@ class ThumbnailStore:
             partial(blacklist_add, blocked, self.blacklist_path),
         )
 
-    def apply(self, responses: DataFrame, to_block: DataFrame, to_store: DataFrame | None = None) -> None:
+    def apply(
+        self,
+        responses: DataFrame,
+        to_block: DataFrame,
+        to_store: DataFrame | None = None,
+        blacklist_index: IdIndex | None = None,
+    ) -> None:
         """Store the downloads, of everyone by default, and block people. Doing so twice changes nothing."""
         write_together(
             self.spark,
             partial(self.pictures.upsert, responses, to_store),
-            partial(blacklist_add, to_block, self.blacklist_path),
+            partial(blacklist_add, to_block, self.blacklist_path, blacklist_index),
         )
 
 

@@ -27,6 +27,8 @@ _File = tuple[str, str, int, int]
 _LAYOUT = ("generation", "buckets", "part")
 _LEAST_BUCKETS = 8
 _PARTS_PER_GENERATION = 256
+# Up to this many ids are looked up by name. More would touch most of the index anyway.
+_MAX_SOUGHT = 1_000
 
 
 class IdIndex:
@@ -73,8 +75,16 @@ class IdIndex:
             return self.spark.table(table)
 
     def exclude(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id is not in the index. Reduce a hot id's rows first, since a bucket is never split."""
-        return rows.join(self.read(), self.id_name, "left_anti").select(*rows.columns)
+        """The rows whose id is not in the index. Reduce a hot id's rows first, since a bucket is never split.
+
+        If the index is large and the rows have few ids, only the buckets and pages that could hold those are read.
+        """
+        known = self.read()
+        if self._current()[1] > _LEAST_BUCKETS:
+            sought = rows.select(self.id_name).dropna().distinct().take(_MAX_SOUGHT + 1)
+            if len(sought) <= _MAX_SOUGHT:
+                known = known.where(F.col(self.id_name).isin([each for (each,) in sought]))
+        return rows.join(known, self.id_name, "left_anti").select(*rows.columns)
 
     def _current(self) -> tuple[int, int, list[Location]]:
         found = sorted(tuple(map(int, values)) for values in self.root.partitions(_LAYOUT))

@@ -14,8 +14,9 @@ from ridelake.operators.bounded import distinct_values, rows_with_ids, value_spa
 from ridelake.operators.keyed import drop_copies, keep_last, lookup, union_by_name
 from ridelake.schemas import BLACKLIST, BYTES, CLOCK_TIME, INT, LONG, TEXT, record
 from ridelake.sources.folders import Location
+from ridelake.sources.id_index import IdIndex
 from ridelake.sources.plain_files import write_files
-from ridelake.sources.scans import scan_blacklist
+from ridelake.sources.scans import blocked_ids, scan_blacklist
 from ridelake.sources.stores import AppendLog, VersionedTable
 
 NAME_BUCKETS = 64
@@ -105,6 +106,14 @@ class PictureStore:
         folded = [((), part) for part in set(self._log.numbers().get((), [])).difference(self._open_parts())]
         return [*self._log.remove_own(folded), *self._buckets.remove_own(self._buckets.superseded())]
 
+    def is_worth_compacting(self, least_parts: int) -> bool:
+        """Whether so many parts are open, and hold at least as many files as have been compacted.
+
+        Compacting only then rewrites at most two files for each that was added, however large the store is.
+        """
+        parts = self._open_parts()
+        return len(parts) >= least_parts and self._recent(parts).count() >= self.compacted().count()
+
     def _append(self, files: DataFrame) -> None:
         self._log.append_unchecked(files, part=max(self._open_parts(), default=self._compacted_through()) + 1)
 
@@ -145,10 +154,17 @@ def _is_newer() -> Column:
     return F.col("held").isNull() | (F.col("seq") > F.col("held"))
 
 
-def blacklist_add(people: DataFrame, path: str) -> None:
-    """Add the ids that the blacklist lacks, once each, creating it if need be."""
-    spark = people.sparkSession
-    unlisted = exclude_people(people.select("person_id").dropna().distinct(), scan_blacklist(spark, path))
+def blacklist_add(people: DataFrame, path: str, index: IdIndex | None = None) -> None:
+    """Add the ids that the blacklist lacks, once each, creating it if need be.
+
+    A job that does so often should keep an ``index`` of the list, which is then neither reread nor shuffled.
+    """
+    spark, ids = people.sparkSession, people.select("person_id").dropna().distinct()
+    if index is None:
+        unlisted = exclude_people(ids, scan_blacklist(spark, path))
+    else:
+        index.follow({path: blocked_ids})
+        unlisted = index.exclude(ids)
     AppendLog(spark, path, BLACKLIST, keys=BLACKLIST.names).append_unchecked(unlisted)
 
 

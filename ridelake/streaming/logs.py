@@ -33,10 +33,15 @@ class GrowingLogs:
 
     A batch reads only the bytes after each log's last whole record, shared among as many tasks as they need. It
     publishes its records and the logs' new positions as one ``part``, so a batch that is repeated adds nothing.
+    A backlog is published in parts of about ``bytes_per_part`` new bytes, and a stop loses only the unfinished one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_bytes: int | None = None) -> None:
-        self.spark, self.folder, self.range_bytes = spark, folder, range_bytes
+    def __init__(
+        self, spark: SparkSession, folder: str, range_bytes: int | None = None, bytes_per_part: int = 64 << 30
+    ) -> None:
+        if bytes_per_part < 1:
+            raise ValueError("bytes_per_part must be at least 1")
+        self.spark, self.folder, self.range_bytes, self.bytes_per_part = spark, folder, range_bytes, bytes_per_part
         self._root = Location(spark, folder) / "records"
 
     def start(self, logs: str, every: str | None = None) -> StreamingQuery:
@@ -48,7 +53,7 @@ class GrowingLogs:
         return follow(every)
 
     def parts(self) -> int:
-        """How many batches have found something new. They are numbered from 0."""
+        """How many parts have been published. They are numbered from 0."""
         return len(self._root.partitions(["part"]))
 
     def pages(self) -> DataFrame:
@@ -67,15 +72,23 @@ class GrowingLogs:
         return read_partitions(self._root.partition(["part", "kind"], [parts - 1, _REST]), _PLACED)
 
     def _take(self, logs: str, sizes: DataFrame) -> None:
+        has_backlog = True
+        while has_backlog:
+            has_backlog = self._take_part(logs, sizes)
+
+    def _take_part(self, logs: str, sizes: DataFrame) -> bool:
+        """Publish the same share of every log's new bytes, and say whether any are left."""
         part = self.parts()
         rests = self._rests(part)
         known = sizes.join(rests.withColumnRenamed("file_path", "name"), "name", "left")
         known = known.fillna({"record_no": 1, "byte_offset": 0, "byte_length": 0})
         with scratch_tables(self.spark) as save:
-            grown = save(known.where(F.col("size") > F.col("byte_offset") + F.col("byte_length")))
-            if grown.isEmpty():
-                return
-            unread = grown.withColumnRenamed("byte_offset", "origin")
+            growth = F.col("size") - F.col("byte_offset") - F.col("byte_length")
+            grown = save(known.where(growth > 0))
+            if not (backlog := grown.agg(F.sum(growth)).first()[0]):
+                return False
+            put_off = F.floor(growth * max(0.0, 1 - self.bytes_per_part / backlog))
+            unread = grown.withColumn("size", F.col("size") - put_off).withColumnRenamed("byte_offset", "origin")
             located = locate_records(unread, logs, RESPONSE_LOG, self.range_bytes, save)
             rest_at = F.coalesce("torn_at", "size")
             new_rests = located.summaries().select("file_path", F.col("records") + 1, rest_at, F.col("size") - rest_at)
@@ -87,3 +100,4 @@ class GrowingLogs:
             with self._root.staging() as stage:
                 PARQUET.writer(rows).partitionBy("kind").save(stage.path)
                 stage.move_to(self._root.partition(["part"], [part]))
+        return backlog > self.bytes_per_part

@@ -65,6 +65,20 @@ def _last_shown(shown: DataFrame) -> DataFrame:
     return keep_last(shown, ["file_day", "file_path", "role", "person_id"], ["seq", "pos"])
 
 
-def stream_downloads(responses: DataFrame, store: ThumbnailStore, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of download outcomes to the store. The highest ``seq`` wins even if it arrives first."""
-    return apply_batches(responses, lambda batch: store.apply(batch, refused_people(batch)), store.path, every)
+def stream_downloads(
+    responses: DataFrame, store: ThumbnailStore, every: str | None = None, compact_after: int | None = None
+) -> StreamingQuery:
+    """Apply a stream of download outcomes to the store. The highest ``seq`` wins even if it arrives first.
+
+    Refusals are checked against a bucketed index of the blacklist. With ``compact_after``, the stream compacts the
+    pictures whenever at least so many parts make that worthwhile, and frees the replaced ones that it wrote itself.
+    Use that only while no other job reads the store.
+    """
+    blocked = IdIndex(store.spark, f"{store.path}/blacklist_index", "person_id")
+
+    def take(batch: DataFrame) -> None:
+        store.apply(batch, refused_people(batch), blacklist_index=blocked)
+        if compact_after and store.pictures.is_worth_compacting(compact_after):
+            store.pictures.compact()
+
+    return apply_batches(responses, take, store.path, every)

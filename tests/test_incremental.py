@@ -2,21 +2,26 @@
 
 import datetime as dt
 import re
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.assets import asset_inventory
 from ridelake.plans import ledgers
+from ridelake.plans.thumbnails import ThumbnailStore
 from ridelake.sources.id_index import IdIndex
 from ridelake.sources.pictures import PictureStore, blacklist_add
 from ridelake.sources.scans import blocked_ids
 from ridelake.sources.stores import UpsertTable, _live_with
 from ridelake.sources.tables import stream_table
 from ridelake.streaming.details import RetryQueue
-from ridelake.streaming.pictures import LiveManifest
+from ridelake.streaming.logs import GrowingLogs
+from ridelake.streaming.pictures import LiveManifest, stream_downloads
 from ridelake.streaming.snapshots import SnapshotIngest
-from tests.rows import DAY, NEXT_DAY, download, parsed_ride, picture_file, response, ride, sighting
+from tests.rows import DAY, NEXT_DAY, body, download, parsed_ride, picture_file, response, ride, sighting, trip
 from tests.support import (
+    Stopped,
     feed,
     files_under,
     frame,
@@ -42,6 +47,57 @@ def test_the_id_index_stays_in_place_in_a_join(spark, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+def test_a_few_ids_are_sought_only_in_their_own_buckets(spark, tmp_path):
+    spark.range(3000).selectExpr("string(id * 2) AS person_id").write.parquet(str(tmp_path / "ids"))
+    index = IdIndex(spark, str(tmp_path / "index"), "person_id", ids_per_bucket=250)
+    index.follow({str(tmp_path / "ids"): blocked_ids})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        few = index.exclude(frame(spark, "blacklist", [("4",), ("5",), ("5",), (None,)]))
+        assert re.search(r"SelectedBucketsCount: [12] out of 12", physical_plan(few))
+        assert sorted(values_of(few, "person_id"), key=str) == ["5", "5", None]
+    assert index.exclude(spark.range(4000).selectExpr("string(id) AS person_id")).count() == 2000
+    assert index.exclude(frame(spark, "blacklist", [(None,)])).count() == 1
+
+
+def test_a_batch_of_refusals_does_not_reread_the_blacklist(spark, tmp_path):
+    store = ThumbnailStore(spark, str(tmp_path / "store"))
+    blacklist_add(frame(spark, "blacklist", [("old",)]), store.blacklist_path)
+    for part, refused in enumerate((["old", "first"], ["old", "first", "second", "second"]), start=1):
+        land(tmp_path, "asset_responses", [download(10 * part + n, each, 403) for n, each in enumerate(refused)])
+        stream_downloads(stream_table(spark, str(tmp_path), "asset_responses"), store).awaitTermination()
+        assert values_of(spark.read.parquet(f"{store.blacklist_path}/part={part}"), "person_id") == refused[-1:]
+        make_unreadable(f"{store.blacklist_path}/part=0")
+
+
+def test_a_download_stream_frees_the_pictures_that_it_has_replaced(spark, tmp_path):
+    store = ThumbnailStore(spark, str(tmp_path / "store"))
+    for seq in range(4):
+        land(tmp_path, "asset_responses", [download(seq, "p", content=bytes([seq]))])
+    responses = stream_table(spark, str(tmp_path), "asset_responses", bytes_per_batch=1)
+    stream_downloads(responses, store, compact_after=2).awaitTermination()
+    assert rows_of(store.pictures.read("content")) == [("p.jpeg", 3, b"\x03", 4)]
+    assert sum(path.endswith(".parquet") for path in files_under(tmp_path / "store" / "pictures")) == 1
+
+
+def test_a_backlog_of_logs_comes_in_parts_and_a_restart_goes_on_after_the_last(spark, tmp_path):
+    pages = {name: [body(trip(f"{n}-é")) for n in range(count)] for name, count in (("long", 9), ("short", 1))}
+    (logs := tmp_path / "logs").mkdir()
+    volume = sum((logs / name).write_text("ValueError".join(texts)) for name, texts in pages.items())
+    job = GrowingLogs(spark, str(tmp_path / "job"), bytes_per_part=volume * 2 // 5)
+
+    def stop_after_one_part(*arguments):
+        GrowingLogs._take_part(job, *arguments)
+        raise Stopped
+
+    with mock.patch.object(job, "_take_part", stop_after_one_part), pytest.raises(Exception, match="Stopped"):
+        job.start(str(logs)).awaitTermination()
+    assert job.parts() == 1 and job.pages().count() == 3
+    job.start(str(logs)).awaitTermination()
+    expected = [(name, 2 * n + 1, text) for name, texts in pages.items() for n, text in enumerate(texts)]
+    assert sorted(rows_of(job.pages(), "file_path", "record_no", "body")) == expected
+    assert job.parts() == 3 and job.held().isEmpty()
+
+
 def test_the_id_index_forgets_the_ids_of_a_replaced_file(spark, tmp_path):
     index, store = IdIndex(spark, str(tmp_path / "index"), "person_id"), PictureStore(spark, str(tmp_path / "store"))
     sources = {str(tmp_path / "blocked"): blocked_ids, str(tmp_path / "store"): asset_inventory}
