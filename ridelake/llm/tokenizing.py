@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ridelake.llm.arrays import bytes_array, flat_bytes, offsets_of
 from ridelake.llm.summaries import Batches, share
@@ -20,32 +21,35 @@ from ridelake.llm.text import sliced
 
 _MEMO_BYTES = 32 << 20
 _MEMO_SLOTS = 1 << 22
-_PIECES_PER_CALL = 2048
+_PIECES_PER_TEXT = 256
+_TEXTS_PER_CALL = 256
 _SLICE_BYTES = 2 << 20
 
 
-def _byte_class(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members)).astype(np.uint8)
+def _byte_class(members: bytes, inverted: bool = False) -> bytes:
+    return bytes((byte in members) != inverted for byte in range(256))
 
 
 _BLANK = _byte_class(b" \n")
 _STOP = _byte_class(b".,")
 _LETTER = _byte_class(bytes(range(ord("a"), ord("z") + 1)))
 # UTF-8 white space begins with a control character, a blank or one of these four bytes.
-_NEVER_BEGINS_SPACE = 1 - _byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+_SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
 
-def _cuts(data: np.ndarray, text_offsets: np.ndarray, begins_word: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, text_offsets: np.ndarray, begins_word: bytes) -> np.ndarray:
     """Whether byte-level BPE surely begins a token at each byte, and just past the last one.
 
     That holds for the last blank before a word, and for a full stop or comma after a letter. Neither the next
     text nor a special token counts as a word: the blanks before those stay together.
     """
-    cuts = np.zeros(len(data) + 1, np.uint8)
-    cuts[:-2] = _BLANK[data[:-1]] & begins_word[data[1:]]
-    cuts[text_offsets - 1] = 0
-    cuts[1:-1] |= _LETTER[data[:-1]] & _STOP[data[1:]]
-    return cuts.view(bool)
+    flags = map(data.tobytes().translate, (_BLANK, begins_word, _LETTER, _STOP))
+    blank, word, letter, stop = (np.frombuffer(each, bool) for each in flags)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[:-2] = blank[:-1] & word[1:]
+    cuts[text_offsets - 1] = False
+    cuts[1:-1] |= letter[:-1] & stop[1:]
+    return cuts
 
 
 class _Memo:
@@ -77,12 +81,14 @@ class Encoder:
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
-        self.id_count = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values()) + 1
+        vocabulary = Tokenizer.from_str(self.definition).get_vocab()
+        self.id_count = max(end_id, *vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 1 << 16 else "<u4")
         parsed = json.loads(self.definition)
         self.may_cut = self._tokens_end_at_cuts(parsed)
         special_starts = b"".join(token["content"].encode()[:1] for token in parsed.get("added_tokens", []))
-        self._begins_word = _NEVER_BEGINS_SPACE & (1 - _byte_class(special_starts))
+        self._begins_word = _byte_class(_SPACE_STARTS + special_starts, inverted=True)
+        self._token_sizes = self._sizes_of_tokens(parsed, vocabulary) if self.may_cut else None
         self._tokenizer: Tokenizer | None = None
         self._memo: _Memo | None = None
 
@@ -103,12 +109,33 @@ class Encoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        texts, ids = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[first : first + _PIECES_PER_CALL]
+        """The ids of each piece. Pieces that meet at a cut are encoded as one text, which costs the library less."""
+        if self._token_sizes is None:
+            return bytes_array(*self._library_ids(pieces))
+        data, offsets = flat_bytes(pieces)
+        is_edge = ~_cuts(data, offsets[-1:], self._begins_word)[offsets]
+        is_edge[::_PIECES_PER_TEXT] = True
+        ids, _ = self._library_ids(bytes_array(data, offsets[is_edge]))
+        return bytes_array(ids, np.searchsorted(offsets_of(self._token_sizes.take(ids)), offsets))
+
+    def _library_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL]
             ids += [each.ids for each in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         flat = np.fromiter(itertools.chain.from_iterable(ids), self.dtype)
-        return bytes_array(flat, offsets_of(np.fromiter(map(len, ids), np.int64)))
+        return flat, offsets_of(np.fromiter(map(len, ids), np.int64))
+
+    def _sizes_of_tokens(self, definition: dict, vocabulary: dict[str, int]) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the ids of a text account for every one of its bytes."""
+        model = definition["model"]
+        is_marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+        if model.get("type") != "BPE" or is_marked or not set(ByteLevel.alphabet()) <= model["vocab"].keys():
+            return None
+        sizes = np.zeros(self.id_count, np.int32)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # A special token is spelled in plain characters, any other with one character for each byte.
+        return sizes if all(token["content"].isascii() for token in definition.get("added_tokens", [])) else None
 
     @staticmethod
     def _tokens_end_at_cuts(definition: dict) -> bool:

@@ -4,13 +4,14 @@ import itertools
 import os
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ridelake.llm import stream_vbyte
 from ridelake.llm.token_files import read_token_files, write_token_files
@@ -72,6 +73,21 @@ def test_every_short_text_gets_the_plain_ids(both_encoders):
     assert_same_ids(*both_encoders, texts)
 
 
+def test_many_new_words_reach_the_library_as_few_texts(tokenizer_file):
+    encoder, text = Encoder(tokenizer_file, 2), " ".join(f"wörd{number}" for number in range(2000))
+    with mock.patch.object(encoder, "_library_ids", wraps=encoder._library_ids) as library:
+        assert_same_ids(encoder, Tokenizer.from_file(tokenizer_file), [text])
+    assert sum(len(call.args[0]) for call in library.call_args_list) < 10
+
+
+def test_a_vocabulary_that_drops_unknown_bytes_gets_the_plain_ids(tmp_path):
+    # The vocabulary is made up for the test.
+    tokenizer = Tokenizer(models.BPE({"a": 0, "Ġ": 1, "b": 3, "Ġa": 4}, [("Ġ", "a")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "small.json"))
+    assert_same_ids(Encoder(path, 2), tokenizer, ["b xyz a éb ab", " ab xyz a"])
+
+
 def test_files_hold_every_row_in_order_of_id(spark, tmp_path, tokenizer_file):
     chance, path = random.Random(0), str(tmp_path / "a corpus é")
     rows = [*((chance.randint(-99, 999), " ".join(random_words(chance, 30))) for _ in range(200)), *ODD_ROWS]
