@@ -18,6 +18,8 @@ from ridelake.llm.arrays import offsets_of, owners, ranges
 
 _LONG = np.iinfo(np.int64)
 _FIRST_DEPTH = 8
+# With more pairs of blocks than this, a task searches several of them, one after the other.
+_MAX_TASKS = 32_768
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -27,7 +29,7 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 
 def top_k_search(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, vectors_per_block: int = 8192, queries_per_block: int = 4096
+    queries: DataFrame, vectors: DataFrame, k: int = 10, vectors_per_block: int = 8192, queries_per_block: int = 16384
 ) -> DataFrame:
     """The ``k`` best vectors of each query: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
@@ -60,7 +62,7 @@ def top_k_search(
     dealt_queries = queries.select("*", every(vector_blocks, "vector_block"), own(query_blocks, "query_block"))
     best = (
         dealt_vectors.unionByName(dealt_queries, allowMissingColumns=True)
-        .repartition(vector_blocks * query_blocks, "vector_block", "query_block")
+        .repartition(min(vector_blocks * query_blocks, _MAX_TASKS), "vector_block", "query_block")
         .groupBy("vector_block", "query_block")
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )

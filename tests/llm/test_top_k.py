@@ -1,8 +1,11 @@
 """The threshold algorithm against scoring every vector."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
+from ridelake.llm import top_k
 from ridelake.llm.top_k import SortedLists, quantize, top_k_search
 from tests.llm.corpora import documents
 from tests.support import frame, in_order, rows_of
@@ -31,6 +34,13 @@ def test_results_equal_brute_force_with_ties_and_odd_rows(spark, dimensions, lar
     assert rows_of(found) == brute_force(queries, vectors, 10)
 
 
+def test_a_task_may_search_many_pairs_of_blocks(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-9, 10, (200, 4)).tolist()))
+    with mock.patch.object(top_k, "_MAX_TASKS", 3):
+        found = top_k_search(documents(spark, rows[::10], SHAPE), documents(spark, rows, SHAPE), 5, 20, 4)
+    assert rows_of(found) == brute_force(rows[::10], rows, 5)
+
+
 def test_the_walk_stops_early_when_the_bound_allows():
     vectors, query = np.random.default_rng(1).integers(-1000, 1000, (20_000, 3)), np.array([5, -3, 0])
     rows, scores, depth = SortedLists(np.arange(20_000), vectors).top(query, 10)
