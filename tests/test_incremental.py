@@ -1,6 +1,7 @@
 """A batch costs what it changes: stored files that it has no need for are made unreadable to prove it."""
 
 import datetime as dt
+import os
 import re
 from unittest import mock
 
@@ -73,6 +74,9 @@ def test_a_download_stream_frees_the_pictures_that_it_has_replaced(spark, tmp_pa
     store = ThumbnailStore(spark, str(tmp_path / "store"))
     for seq in range(4):
         land(tmp_path, "asset_responses", [download(seq, "p", content=bytes([seq]))])
+        # A stream takes files by age, and these land within one tick of the clock.
+        for path in (tmp_path / "asset_responses.parquet").iterdir():
+            os.utime(path, (path.stat().st_mtime - 60,) * 2)
     responses = stream_table(spark, str(tmp_path), "asset_responses", bytes_per_batch=1)
     stream_downloads(responses, store, compact_after=2).awaitTermination()
     assert rows_of(store.pictures.read("content")) == [("p.jpeg", 3, b"\x03", 4)]
