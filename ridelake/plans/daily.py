@@ -44,9 +44,6 @@ def run_days(
     check_tables(spark, landing, "detail_responses", "rating_pages", "asset_files")
     blacklist = scan_blacklist(spark, table_path(landing, "blacklist"))
     inventory = asset_inventory(read_table(spark, landing, "asset_files")).select("person_id")
-    if store:
-        blacklist = blacklist.union(store.blacklist())
-        inventory = inventory.union(store.pictures.inventory().select("person_id"))
     outputs = DayOutputs(Location(spark, output), as_of)
 
     snapshot_path = (outputs.root / "snapshots").path
@@ -60,6 +57,9 @@ def run_days(
 
         if unlisted_days := outputs.unfinished("manifest", days):
             parsed = scan_parsed_trips(spark, [outputs.folder("parsed", day).path for day in unlisted_days])
+            if store:
+                stored, blocked = store.known(parsed, roles, save)
+                inventory, blacklist = inventory.union(stored), blacklist.union(blocked)
             manifest = asset_manifest(parsed, inventory, blacklist, roles)
             dated = manifest.withColumn("poll_date", file_date(base_name("file_path")).cast(DATE))
             outputs.write("manifest", dated, unlisted_days)

@@ -9,15 +9,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.assets import daily_sync_decisions, sync_decisions, with_sync_date
+from ridelake.operators.assets import asset_inventory, daily_sync_decisions, sync_decisions, with_sync_date
 from ridelake.operators.bounded import distinct_values, rows_with_ids
-from ridelake.operators.people import ROLES, check_roles
+from ridelake.operators.people import ROLES, appearances, check_roles
 from ridelake.schemas import DATE, FLAG, LONG, TEXT, record
+from ridelake.scratch import Materialize, scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.id_index import IdIndex
 from ridelake.sources.pictures import PictureStore, blacklist_add
 from ridelake.sources.publishing import publish, write_together
-from ridelake.sources.scans import scan_blacklist, scan_parsed_trips
+from ridelake.sources.scans import blocked_ids, scan_blacklist, scan_parsed_trips
 from ridelake.sources.stores import VersionedTable, read_partitions
 from ridelake.sources.tables import on_days, read_table, table_path
 
@@ -28,11 +29,16 @@ _APPLIED_MARK = "_APPLIED"
 
 
 class ThumbnailStore:
-    """The pictures, the blacklist and the decisions of each sync, side by side under one folder."""
+    """The pictures, the blacklist and the decisions of each sync, side by side under one folder.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
+    An ``indexed`` store also keeps the stored and the blocked ids in buckets, so that a sync shuffles only its own
+    people. That pays once the store is much larger than a sync. It changes no result, and may differ from run to run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, indexed: bool = False) -> None:
+        self.spark, self.path, self.indexed = spark, path, indexed
+        self.picture_index = IdIndex(spark, f"{path}/picture_index", "person_id")
+        self.blacklist_index = IdIndex(spark, f"{path}/blacklist_index", "person_id")
         self.pictures_path, self.blacklist_path = f"{path}/pictures", f"{path}/blacklist"
         self.pictures = PictureStore(spark, self.pictures_path)
         self.decisions = VersionedTable(spark, f"{path}/decisions", DECISIONS)
@@ -43,6 +49,18 @@ class ThumbnailStore:
         """The ids that are blocked now."""
         return scan_blacklist(self.spark, self.blacklist_path)
 
+    def known(self, parsed: DataFrame, roles: Sequence[str], save: Materialize) -> tuple[DataFrame, DataFrame]:
+        """The ids that are stored and those that are blocked now: at least all who ride in one of the roles."""
+        if not self.indexed:
+            return self.pictures.inventory().select("person_id"), self.blacklist()
+        people, *_ = write_together(
+            self.spark,
+            partial(save, appearances(parsed, roles).select("person_id").distinct()),
+            partial(self.picture_index.follow, {self.pictures_path: asset_inventory}),
+            partial(self.blacklist_index.follow, {self.blacklist_path: blocked_ids}),
+        )
+        return self.picture_index.among(people), self.blacklist_index.among(people)
+
     def adopt(self, landing: str) -> None:
         """Take over what the store lacks of the landed tables ``asset_files`` and ``blacklist``."""
         blocked = scan_blacklist(self.spark, table_path(landing, "blacklist"))
@@ -60,6 +78,7 @@ class ThumbnailStore:
         blacklist_index: IdIndex | None = None,
     ) -> None:
         """Store the downloads, of everyone by default, and block people. Doing so twice changes nothing."""
+        blacklist_index = self.blacklist_index if self.indexed else blacklist_index
         write_together(
             self.spark,
             partial(self.pictures.upsert, responses, to_store),
@@ -81,7 +100,8 @@ def sync_thumbnail_store(
     roles = check_roles(roles)
     _carry_out_decisions(store, responses)
     parsed = scan_parsed_trips(store.spark, parsed_files)
-    store.decisions.replace(sync_decisions(parsed, store.pictures.inventory(), store.blacklist(), responses, roles))
+    with scratch_tables(store.spark) as save:
+        store.decisions.replace(sync_decisions(parsed, *store.known(parsed, roles, save), responses, roles))
     _carry_out_decisions(store, responses)
     return store.decisions.read().drop("to_block")
 
@@ -112,9 +132,10 @@ def sync_day_by_day(
     parsed = on_days(with_sync_date(scan_parsed_trips(store.spark, parsed_files)), "sync_date", days)
     synced = set(store.manifests.partitions(["sync_date"]))
     if due := [day for day in distinct_values(parsed, "sync_date") if (str(day),) not in synced]:
-        known = (store.pictures.inventory(), store.blacklist())
-        decisions = daily_sync_decisions(on_days(parsed, "sync_date", due), *known, responses, roles)
-        store.daily_decisions.replace(decisions, note=" ".join(map(str, due)))
+        rides = on_days(parsed, "sync_date", due)
+        with scratch_tables(store.spark) as save:
+            decisions = daily_sync_decisions(rides, *store.known(rides, roles, save), responses, roles)
+            store.daily_decisions.replace(decisions, note=" ".join(map(str, due)))
         _carry_out_days(store, responses)
     return on_days(read_partitions(store.manifests, DAILY_DECISIONS), "sync_date", days)
 

@@ -99,7 +99,7 @@ def sync_thumbnail_store(spark: SparkSession, landing: str) -> DataFrame:
 
 def sync_thumbnails_day_by_day(spark: SparkSession, landing: str) -> DataFrame:
     """Sync the parsed days in order: who was wanted on each, what became of them, and the digest of a new picture."""
-    store = thumbnails.ThumbnailStore(spark, scratch_path(spark, "thumbnails"))
+    store = thumbnails.ThumbnailStore(spark, scratch_path(spark, "thumbnails"), indexed=True)
     store.adopt(landing)
     wanted = thumbnails.sync_day_by_day(table_path(landing, "parsed_trips"), _responses(spark, landing), store)
     digests = store.pictures.read(F.when(F.col("seq").isNotNull(), F.md5("content")).alias("content_md5"))

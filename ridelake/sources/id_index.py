@@ -79,12 +79,19 @@ class IdIndex:
 
         If the index is large and the rows have few ids, only the buckets and pages that could hold those are read.
         """
+        return self._join(rows, "left_anti")
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`exclude` drops, at the same cost."""
+        return self._join(rows, "left_semi")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
         known = self.read()
         if self._current()[1] > _LEAST_BUCKETS:
             sought = rows.select(self.id_name).dropna().distinct().take(_MAX_SOUGHT + 1)
             if len(sought) <= _MAX_SOUGHT:
                 known = known.where(F.col(self.id_name).isin([each for (each,) in sought]))
-        return rows.join(known, self.id_name, "left_anti").select(*rows.columns)
+        return rows.join(known, self.id_name, how).select(*rows.columns)
 
     def _current(self) -> tuple[int, int, list[Location]]:
         found = sorted(tuple(map(int, values)) for values in self.root.partitions(_LAYOUT))

@@ -74,10 +74,9 @@ def stream_downloads(
     pictures whenever at least so many parts make that worthwhile, and frees the replaced ones that it wrote itself.
     Use that only while no other job reads the store.
     """
-    blocked = IdIndex(store.spark, f"{store.path}/blacklist_index", "person_id")
 
     def take(batch: DataFrame) -> None:
-        store.apply(batch, refused_people(batch), blacklist_index=blocked)
+        store.apply(batch, refused_people(batch), blacklist_index=store.blacklist_index)
         if compact_after and store.pictures.is_worth_compacting(compact_after):
             store.pictures.compact()
 

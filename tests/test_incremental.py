@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.operators.assets import asset_inventory
+from ridelake.operators.people import ROLES
 from ridelake.plans import ledgers
-from ridelake.plans.thumbnails import ThumbnailStore
+from ridelake.plans.thumbnails import ThumbnailStore, sync_thumbnail_store
+from ridelake.scratch import materialize
 from ridelake.sources.id_index import IdIndex
 from ridelake.sources.pictures import PictureStore, blacklist_add
-from ridelake.sources.scans import blocked_ids
+from ridelake.sources.scans import blocked_ids, scan_parsed_trips
 from ridelake.sources.stores import UpsertTable, _live_with
 from ridelake.sources.tables import stream_table
 from ridelake.streaming.details import RetryQueue
@@ -70,6 +72,24 @@ def test_a_batch_of_refusals_does_not_reread_the_blacklist(spark, tmp_path):
         make_unreadable(f"{store.blacklist_path}/part=0")
 
 
+def test_an_indexed_sync_neither_rereads_nor_shuffles_the_store(spark, tmp_path):
+    plain, store = (ThumbnailStore(spark, str(tmp_path / "store"), indexed) for indexed in (False, True))
+    parsed = str(tmp_path / "parsed_trips.parquet")
+    land(tmp_path, "parsed_trips", [parsed_ride(n, "1-a", f"d{n}") for n in range(5)])
+    plain.apply(frame(spark, "asset_responses", [download(1, "d0")]), frame(spark, "blacklist", [("d1",), ("other",)]))
+    responses = frame(spark, "asset_responses", [download(2, "d1"), download(3, "d2"), download(4, "d3", 403)])
+    states = dict(rows_of(sync_thumbnail_store(parsed, responses, store)))
+    assert states == {"d0": "kept", "d1": "blocked", "d2": "stored", "d3": "newly_blocked", "d4": "pending"}
+
+    for path in (store.pictures_path, store.blacklist_path):
+        make_unreadable(f"{path}/part=0")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        known = store.known(scan_parsed_trips(spark, parsed), ROLES, materialize)
+        plans = list(map(physical_plan, known))
+        assert [values_of(ids, "person_id") for ids in known] == [["d0", "d2"], ["d1", "d3"]]
+    assert all(plan.count("Exchange") == 1 and "Bucketed: true" in plan for plan in plans)
+
+
 def test_a_download_stream_frees_the_pictures_that_it_has_replaced(spark, tmp_path):
     store = ThumbnailStore(spark, str(tmp_path / "store"))
     for seq in range(4):
