@@ -92,14 +92,14 @@ def dump_records(
     )
 
 
-def element_records(elements: DataFrame, with_json: bool = False) -> DataFrame:
+def element_records(elements: DataFrame, with_json: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """:func:`dump_records` for dumps that are already cut into their elements, whose byte ranges are kept."""
     listed = F.concat(F.lit("["), "body", F.lit("]"))
     singly = elements.withColumn("content", listed).withColumnRenamed("record_no", "element_no")
     helpers = ["element_no", "keys_before", "verbatim"]
     # Spark's parser spells a value anew, so the usual element, that with one record, is cut apart instead.
     singly = singly.withColumn("verbatim", F.when(F.col("key_count") == 1, only_value("body")))
-    records = dump_records(singly, with_json=with_json, carry=[*helpers, "byte_offset", "byte_length"])
+    records = dump_records(singly, with_json=with_json, carry=[*helpers, "byte_offset", "byte_length", *carry])
     if with_json:
         records = records.withColumn("record_json", F.coalesce("verbatim", "record_json"))
     numbers = {"record_no": F.col("element_no").cast("int"), "row_no": F.col("keys_before") + F.col("row_no")}

@@ -1,14 +1,18 @@
-"""A streaming source for files that are appended to, which Spark's own file source would read only once."""
+"""Streaming sources for files that are appended to or rewritten, which Spark's own would read only once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyarrow.fs import FileSelector, FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ridelake.schemas import BYTES, LONG, record
 from ridelake.sources.folders import Location
 from ridelake.sources.plain_files import UNFINISHED, true_name
 
@@ -17,8 +21,13 @@ MAX_FILES = 1_000_000
 
 _FILES_PER_TASK = 10_000
 
-# How many bytes each file had, by its path below the folder.
-Offset = dict[str, int]
+# A stretch of a file is recognised by this many bytes at either end.
+EDGE_BYTES = 256
+
+_EDGES = record(size=LONG, head=BYTES, tail=BYTES)
+
+# Each file's size, or the stamp of its last change, by its path below the folder.
+Offset = dict[str, int | str]
 
 
 def stream_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +40,40 @@ def stream_growth(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.format(_GrowingFiles.name()).option("uri", Location(spark, folder).uri).load()
 
 
+def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with one row whenever a file under the folder, even an empty one, is new or has changed in any way.
+
+    Gives its ``name``, its ``stored`` path and a ``stamp`` of its size and time.
+    """
+    spark.dataSource.register(_ChangingFiles)
+    return spark.readStream.format(_ChangingFiles.name()).option("uri", Location(spark, folder).uri).load()
+
+
+def with_edges(files: DataFrame, folder: str, length: str) -> DataFrame:
+    """Add ``found``: each ``stored`` file's present ``size``, and the ``head`` and ``tail`` of its first bytes.
+
+    The column ``length`` says how many those are. A shorter file gives what it has of them, and a missing one null.
+    """
+    uri, edges_type = Location(files.sparkSession, folder).uri, to_arrow_type(_EDGES)
+
+    def read_all(paths: pa.Array, lengths: pa.Array) -> pa.Array:
+        system, base = FileSystem.from_uri(uri)
+        wanted = zip(paths.to_pylist(), lengths.to_pylist())
+        return pa.array([_edges(system, f"{base}/{stored}", end) for stored, end in wanted], edges_type)
+
+    dealt = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    return dealt.withColumn("found", F.arrow_udf(read_all, _EDGES).asNondeterministic()("stored", length))
+
+
+def _edges(system: FileSystem, path: str, end: int) -> tuple[int, bytes, bytes] | None:
+    width = min(end, EDGE_BYTES)
+    try:
+        with system.open_input_file(path) as file:
+            return file.size(), *(file.read_at(width, at) if at < file.size() else b"" for at in (0, end - width))
+    except FileNotFoundError:
+        return None
+
+
 class _GrowingFiles(DataSource):
     @classmethod
     def name(cls) -> str:
@@ -43,27 +86,55 @@ class _GrowingFiles(DataSource):
         return _GrowthReader(self.options["uri"])
 
 
-class _GrowthReader(DataSourceStreamReader):
+class _ChangingFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "changing_files"
+
+    def schema(self) -> str:
+        return "name string, stored string, stamp string"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ChangeReader(self.options["uri"])
+
+
+class _FolderReader(DataSourceStreamReader):
     def __init__(self, uri: str) -> None:
         self.uri = uri
 
     def initialOffset(self) -> Offset:
         return {}
 
-    def latestOffset(self) -> Offset:
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        return ((true_name(stored), stored, state) for stored, state in partition.value)
+
+    def _files(self) -> dict[str, FileInfo]:
         system, base = FileSystem.from_uri(self.uri)
         entries = system.get_file_info(FileSelector(base, allow_not_found=True, recursive=True))
-        sizes = {entry.path[len(base) + 1 :]: entry.size for entry in entries if entry.is_file and entry.size}
-        if len(sizes) > MAX_FILES:
+        files = {entry.path[len(base) + 1 :]: entry for entry in entries if entry.is_file}
+        if len(files) > MAX_FILES:
             raise ValueError(f"{self.uri} holds more than {MAX_FILES} files")
         # Spark compares offsets by their text.
-        return {stored: sizes[stored] for stored in sorted(sizes) if not stored.startswith(UNFINISHED)}
+        return {stored: files[stored] for stored in sorted(files) if not stored.startswith(UNFINISHED)}
+
+
+class _GrowthReader(_FolderReader):
+    def latestOffset(self) -> Offset:
+        return {stored: file.size for stored, file in self._files().items() if file.size}
 
     def partitions(self, start: Offset, end: Offset) -> Sequence[InputPartition]:
         if shrunk := [stored for stored, size in end.items() if size < start.get(stored, 0)]:
             raise ValueError(f"{shrunk[0]} under {self.uri} has become shorter")
-        grown = [(stored, size) for stored, size in end.items() if size > start.get(stored, 0)]
-        return [InputPartition(grown[at : at + _FILES_PER_TASK]) for at in range(0, len(grown) + 1, _FILES_PER_TASK)]
+        return _in_tasks([(stored, size) for stored, size in end.items() if size > start.get(stored, 0)])
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        return ((true_name(stored), stored, size) for stored, size in partition.value)
+
+class _ChangeReader(_FolderReader):
+    def latestOffset(self) -> Offset:
+        return {stored: f"{file.size} {file.mtime_ns}" for stored, file in self._files().items()}
+
+    def partitions(self, start: Offset, end: Offset) -> Sequence[InputPartition]:
+        return _in_tasks([(stored, stamp) for stored, stamp in end.items() if stamp != start.get(stored)])
+
+
+def _in_tasks(files: list[tuple]) -> list[InputPartition]:
+    return [InputPartition(files[at : at + _FILES_PER_TASK]) for at in range(0, len(files) + 1, _FILES_PER_TASK)]

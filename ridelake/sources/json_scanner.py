@@ -129,8 +129,10 @@ class Cursor:
 
 
 def _list_elements(cursor: Cursor, is_first: bool, end: int) -> Iterator[Record]:
-    is_open = cursor.take("[" if is_first else ",")
-    is_due = not (is_first and cursor.peek() == "]")
+    if not is_first and cursor.peek() == "," and cursor.offset >= end:
+        return
+    is_open = not is_first or cursor.take("[")
+    is_due = cursor.peek() != "]" if is_first else cursor.take(",")
     while is_open and is_due and (element := cursor.value()):
         yield element
         if cursor.peek() == "," and cursor.offset >= end:
@@ -155,7 +157,7 @@ def _log_entries(cursor: Cursor, is_first: bool, end: int) -> Iterator[Record]:
 class Layout(NamedTuple):
     """How records follow each other. One range's reader hands over to the next at a ``boundary`` at this ``depth``.
 
-    ``records`` reads from a file's first record or from a boundary, up to the first boundary at or past an end.
+    ``records`` reads from a file's start or from between two records, up to the first boundary at or past an end.
     """
 
     records: Callable[[Cursor, bool, int], Iterator[Record]]

@@ -40,7 +40,7 @@ _BYTES_PER_BATCH = 8 << 20
 _BYTES_PER_ROW = 200
 
 _BALANCE = record(quotes=LONG, change_outside=LONG, change_inside=LONG)
-_TALLY = record(first=LONG, records=LONG, keys=LONG, objects_end=LONG, torn_at=LONG)
+_TALLY = record(first=LONG, records=LONG, keys=LONG, last_object=LONG, objects_end=LONG, torn_at=LONG)
 _FOUND = record(record_no=LONG, keys_before=LONG, key_count=LONG, kind=TEXT, byte_offset=LONG, data=BYTES)
 
 _Range = namedtuple("_Range", "stored size origin start end in_string depth first", defaults=[None] * 3)
@@ -55,11 +55,11 @@ class RecordFiles:
     layout: Layout
     tasks: int
 
-    def records(self) -> DataFrame:
+    def records(self, *carry: str) -> DataFrame:
         """Every whole record ahead of its file's first damage.
 
         Returns ``file_path``, ``record_no`` from 1, ``keys_before`` (those of all earlier objects), ``key_count``,
-        ``kind``, ``byte_offset``, ``byte_length`` and the record's text as ``body``.
+        ``kind``, ``byte_offset``, ``byte_length`` and the record's text as ``body``, then the columns to ``carry``.
         """
         filled = self.ranges.where(F.col("records") > 0).repartition(self.tasks)
         return _for_each_range(filled, self.uri, partial(_emit, self.layout), _FOUND).select(
@@ -71,19 +71,31 @@ class RecordFiles:
             "byte_offset",
             F.length("data").cast("long").alias("byte_length"),
             F.make_valid_utf8(F.col("data").cast("string")).alias("body"),
+            *carry,
         )
 
+    def after(self, taken: DataFrame) -> RecordFiles:
+        """Keep the files in ``taken``, and number on from their ``records_taken`` and ``keys_taken``.
+
+        Only the ranges are joined, never the records. Further columns can be carried by :meth:`records`.
+        """
+        totals = {f"earlier_{name}": F.col(f"earlier_{name}") + F.col(f"{name}_taken") for name in ("records", "keys")}
+        return replace(self, ranges=self.ranges.join(taken, "file_path").withColumns(totals))
+
     def without(self, files: DataFrame) -> RecordFiles:
         """Leave out the files with these values of ``file_path``, so that they are not opened again."""
         return replace(self, ranges=self.ranges.join(files, "file_path", "left_anti"))
 
     def summaries(self) -> DataFrame:
-        """Per file: its ``size``, its number of ``records``, and two offsets that are null if there is no such place.
+        """Per file: its ``size``, the ``records`` and ``keys`` found, and three places that are null if it has none.
 
-        These are ``objects_end``, just past the last whole object, and ``torn_at``, where reading had to stop.
+        ``last_object`` is the number of the last whole object and ``objects_end`` the offset just past it. ``torn_at``
+        is where reading had to stop.
         """
         return self.ranges.groupBy("file_path", "size").agg(
-            F.sum("records").alias("records"), *(F.max(name).alias(name) for name in ("objects_end", "torn_at"))
+            *(F.sum(name).alias(name) for name in ("records", "keys")),
+            F.max(F.col("earlier_records") + F.col("last_object")).alias("last_object"),
+            *(F.max(name).alias(name) for name in ("objects_end", "torn_at")),
         )
 
 
@@ -109,7 +121,8 @@ def locate_records(
     if longest > range_bytes:
         balances = _for_each_range(ranges.repartition(tasks), uri, _balance, _BALANCE)
         change = F.when(F.col("in_string"), F.col("change_inside")).otherwise(F.col("change_outside"))
-        ranges = balances.withColumn("in_string", _earlier("quotes") % 2 == 1).withColumn("depth", _earlier(change))
+        depth = _earlier(change) + F.when(F.col("origin") > 0, layout.depth).otherwise(0)
+        ranges = balances.withColumn("in_string", _earlier("quotes") % 2 == 1).withColumn("depth", depth)
     numbered = (
         _for_each_range(ranges.repartition(tasks), uri, partial(_tally, layout), _TALLY)
         .withColumns({f"earlier_{name}": _earlier(name) for name in ("records", "keys")})
@@ -136,14 +149,15 @@ def _tally(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
     first = part.start
     if part.start > part.origin:
         first = Outline(file, part.start, part.end).first_boundary(layout, part.in_string, part.depth)
-    records, keys, objects_end, torn_at = 0, 0, None, None
+    records, keys, last_object, objects_end, torn_at = 0, 0, None, None, None
     for found in () if first is None else _read(layout, file, part._replace(first=first)):
         if found.kind == TORN:
             torn_at = found.offset
         else:
             records, keys = records + 1, keys + found.keys
-            objects_end = found.offset + len(found.data) if found.kind == OBJECT else objects_end
-    yield first, records, keys, objects_end, torn_at
+        if found.kind == OBJECT:
+            last_object, objects_end = records, found.offset + len(found.data)
+    yield first, records, keys, last_object, objects_end, torn_at
 
 
 def _emit(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
@@ -155,7 +169,7 @@ def _emit(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
 
 
 def _read(layout: Layout, file: NativeFile, part: _Range) -> Iterator[Record]:
-    return layout.records(Cursor(file, part.first, part.size, layout.blanks), part.start == part.origin, part.end)
+    return layout.records(Cursor(file, part.first, part.size, layout.blanks), part.start == 0, part.end)
 
 
 def _for_each_range(

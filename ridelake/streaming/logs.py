@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridelake.operators.keyed import lookup, union_by_name
+from ridelake.operators.keyed import union_by_name
 from ridelake.schemas import INT, LONG, TEXT, record
 from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
@@ -19,7 +19,7 @@ from ridelake.sources.json_scanner import MARKER, RESPONSE_LOG
 from ridelake.sources.record_files import locate_records
 from ridelake.sources.scans import log_records
 from ridelake.sources.stores import read_partitions
-from ridelake.streaming.runner import apply_batches, has_unfinished_batch
+from ridelake.streaming.runner import apply_listed_batches
 
 _PLACED = record(file_path=TEXT, record_no=LONG, byte_offset=LONG, byte_length=LONG)
 _TAKEN = StructType([*_PLACED, *record(body=TEXT, part=INT, kind=TEXT)])
@@ -46,11 +46,7 @@ class GrowingLogs:
 
     def start(self, logs: str, every: str | None = None) -> StreamingQuery:
         """Follow every file under the folder ``logs``."""
-        follow = partial(apply_batches, stream_growth(self.spark, logs), partial(self._take, logs), self.folder)
-        if every is None and has_unfinished_batch(self.spark, self.folder):
-            # With this source, a query that only catches up would stop after repeating that batch.
-            follow().awaitTermination()
-        return follow(every)
+        return apply_listed_batches(stream_growth(self.spark, logs), partial(self._take, logs), self.folder, every)
 
     def parts(self) -> int:
         """How many parts have been published. They are numbered from 0."""
@@ -90,13 +86,12 @@ class GrowingLogs:
             put_off = F.floor(growth * max(0.0, 1 - self.bytes_per_part / backlog))
             unread = grown.withColumn("size", F.col("size") - put_off).withColumnRenamed("byte_offset", "origin")
             located = locate_records(unread, logs, RESPONSE_LOG, self.range_bytes, save)
-            rest_at = F.coalesce("torn_at", "size")
-            new_rests = located.summaries().select("file_path", F.col("records") + 1, rest_at, F.col("size") - rest_at)
-
-            taken = grown.select(F.col("name").alias("file_path"), (F.col("record_no") - 1).alias("taken"))
-            found = lookup(union_by_name([log_records(located), new_rests.toDF(*_PLACED.names)]), taken, ["file_path"])
-            numbered = found.withColumn("record_no", F.col("record_no") + F.col("taken")).drop("taken")
-            rows = union_by_name([numbered, rests.join(taken, "file_path", "left_anti")]).fillna({"kind": _REST})
+            taken = grown.selectExpr("name AS file_path", "record_no - 1 AS records_taken", "0 AS keys_taken")
+            next_no, rest_at = F.col("records_taken") + F.col("records") + 1, F.coalesce("torn_at", "size")
+            ends = located.summaries().join(taken, "file_path")
+            new_rests = ends.select("file_path", next_no, rest_at, F.col("size") - rest_at).toDF(*_PLACED.names)
+            unchanged = rests.join(taken, "file_path", "left_anti")
+            rows = union_by_name([log_records(located.after(taken)), new_rests, unchanged]).fillna({"kind": _REST})
             with self._root.staging() as stage:
                 PARQUET.writer(rows).partitionBy("kind").save(stage.path)
                 stage.move_to(self._root.partition(["part"], [part]))

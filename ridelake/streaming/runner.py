@@ -36,6 +36,16 @@ def apply_updates(
     return apply_batches(aggregate, apply_saved, folder, every)
 
 
+def apply_listed_batches(
+    stream: DataFrame, apply: Callable[[DataFrame], None], folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Like :func:`apply_batches` for the streams of :mod:`ridelake.sources.growing_files`."""
+    if every is None and has_unfinished_batch(stream.sparkSession, folder):
+        # With these sources, a query that only catches up would stop after repeating that batch.
+        apply_batches(stream, apply, folder).awaitTermination()
+    return apply_batches(stream, apply, folder, every)
+
+
 def has_unfinished_batch(spark: SparkSession, folder: str) -> bool:
     """Whether the stream that keeps its progress under ``folder`` was stopped in the middle of a batch."""
     logs = (Location(spark, f"{folder}/checkpoint/{name}") for name in ("offsets", "commits"))
