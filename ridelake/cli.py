@@ -22,6 +22,7 @@ from ridelake.sources.sinks import EVENING_RUN, AsOf, sink_table
 from ridelake.sources.tables import BYTES_PER_BATCH, day_frame, read_table, stream_files, stream_table
 from ridelake.streaming.closing import ClosedDays
 from ridelake.streaming.details import FetchHealth, RetryQueue, RideRatings
+from ridelake.streaming.dumps import WHOLE, GrowingDumps
 from ridelake.streaming.logs import GrowingLogs
 from ridelake.streaming.pictures import LiveManifest, stream_downloads
 from ridelake.streaming.runs import FinishedRuns
@@ -118,6 +119,14 @@ def _follow_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     job.held().orderBy("byte_length", ascending=False).show(truncate=False)
 
 
+def _follow_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """take each attempt of the dump files once, while they are still being saved again and again"""
+    job = GrowingDumps(spark, args.output)
+    job.start(args.dumps, args.every).awaitTermination()
+    files = job.files()
+    files.where(files["state"] != WHOLE).orderBy("size", ascending=False).show(truncate=False)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """merge the rides of parsed files, dumps and landed responses into one history"""
     readers = {
@@ -137,7 +146,7 @@ def _grow_rides(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _open_store(spark: SparkSession, args: argparse.Namespace) -> thumbnails.ThumbnailStore:
-    store = thumbnails.ThumbnailStore(spark, args.store)
+    store = thumbnails.ThumbnailStore(spark, args.store, args.indexed)
     if args.adopt:
         store.adopt(args.landing)
     if args.adopt_folder:
@@ -211,7 +220,7 @@ def _stream_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """run all stages, from search pages to the picture manifest"""
-    store = thumbnails.ThumbnailStore(spark, args.live_store) if args.live_store else None
+    store = thumbnails.ThumbnailStore(spark, args.live_store, args.indexed) if args.live_store else None
     counts = daily.run_days(spark, args.landing, args.output, args.days, args.as_of, args.roles, store)
     counts.orderBy("poll_date", ascending=False).show(31)
 
@@ -255,6 +264,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--single-line": {"action": "store_true", "help": "no value in the day files holds a line break; split them"},
         "--adopt-folder": {"metavar": "FOLDER", "help": "first take over a folder of picture files"},
         "--live-store": {"metavar": "FOLDER", "help": "do not want the people whom this store holds or blocks"},
+        "--indexed": {"action": "store_true", "help": "check people against bucketed indexes; for a large store"},
         "--lateness-hours": {"type": float, "default": 6, "help": "after midnight; default %(default)s"},
         "--parsed": {"required": True, "nargs": "+", "help": "parsed outputs, or folders of them"},
         "--store": {"required": True, "help": "folder of the picture store and the blacklist"},
@@ -280,7 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--save": {"metavar": "FOLDER", "help": "save the whole result here"},
     }
     other_snapshots = ["--snapshots", "--day-files", "--single-line"]
-    syncing = ["--landing", "--parsed", "--store", "--roles", "--adopt", "--adopt-folder"]
+    syncing = ["--landing", "--parsed", "--store", "--roles", "--adopt", "--adopt-folder", "--indexed"]
     commands: dict[str, tuple[Command, Sequence[str]]] = {
         "import-archive": (_import_archive, ["--places", "--logs", "--dumps", "--pictures", "--landing"]),
         "plan-requests": (_plan_requests, ["days", "--places", "--output", "--origins", "--currency"]),
@@ -302,10 +312,11 @@ def build_parser() -> argparse.ArgumentParser:
         "coding-sample": (_coding_sample, ["--landing", "--output", "--size", "--seed"]),
         "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch", "--bytes-per-batch"]),
         "follow-logs": (_follow_logs, ["--logs", "--output", "--every"]),
+        "follow-dumps": (_follow_dumps, ["--dumps", "--output", "--every"]),
         "publish-runs": (_publish_runs, ["--landing", "--marks", "--output", "--origins", "--every"]),
         "close-days": (_close_days, ["--landing", "--output", "--lateness-hours", "--every"]),
         "stream-pictures": (_stream_pictures, ["--landing", "--store", "--output", "--roles", "--every"]),
-        "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles", "--live-store"]),
+        "daily": (_daily, ["--landing", "--output", "--days", "--as-of", "--roles", "--live-store", "--indexed"]),
         "query": (_query, ["name", "--landing", "--save"]),
     }
     parser = argparse.ArgumentParser(prog="ridelake", description=__doc__)

@@ -112,6 +112,16 @@ def test_damaged_dumps_and_growing_logs_are_reported(spark, tmp_path, capsys):
         assert f"|cut-{option}" in capsys.readouterr().out
 
 
+def test_followed_dumps_are_reported_unless_whole(spark, tmp_path, capsys):
+    (tmp_path / "dumps").mkdir()
+    # The cut-off file is made up for the test.
+    for name, content in (("cut", "[{}, {"), ("sound", "[{}]")):
+        (tmp_path / "dumps" / name).write_text(content)
+    main(["follow-dumps", "--dumps", str(tmp_path / "dumps"), "--output", str(tmp_path / "out")])
+    shown = capsys.readouterr().out
+    assert "|cut" in shown and "|sound" not in shown
+
+
 def test_a_folder_is_taken_over_and_its_store_compacted(spark, tmp_path, capsys):
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "d1.jpeg").touch()
