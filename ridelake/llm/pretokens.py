@@ -22,6 +22,11 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SPACE = 1
 _CLASSES = {r"\s": _SPACE, r"\p{L}": 2, r"\p{N}": 3}
 
+# Working arrays take some tens of bytes per byte of text, so even one long text is split in steps of this size.
+_STEP_BYTES = 1 << 20
+# Each step also looks at eight characters or more on either side, which is further than any beginning depends on.
+_CONTEXT_BYTES = 36
+
 
 @functools.cache
 def character_classes() -> np.ndarray:
@@ -41,12 +46,28 @@ def character_classes() -> np.ndarray:
 def split_words(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, as UTF-8 bytes, and each text's offset among them. A null text has none."""
     data, text_offsets = flat_bytes(texts.fill_null(""))
-    first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-    begins = _word_beginnings(_points(data.data), np.searchsorted(first_bytes, text_offsets), classes)
-    word_offsets = np.append(first_bytes[begins], len(data))
+    steps = (_offsets_in_step(data, text_offsets, start, classes) for start in range(0, len(data), _STEP_BYTES))
+    word_offsets = np.concatenate([*steps, [len(data)]])
     return bytes_array(data, word_offsets), np.searchsorted(word_offsets, text_offsets)
 
 
+def _offsets_in_step(data: np.ndarray, text_offsets: np.ndarray, start: int, classes: np.ndarray) -> np.ndarray:
+    end = start + _STEP_BYTES
+    low, high = _character_at(data, start - _CONTEXT_BYTES), _character_at(data, end + _CONTEXT_BYTES)
+    first_bytes = np.flatnonzero(data[low:high] & 0xC0 != 0x80)
+    edges = np.searchsorted(first_bytes, text_offsets - low)
+    offsets = first_bytes[_word_beginnings(_points(data[low:high].data), edges, classes)] + low
+    return offsets[slice(*np.searchsorted(offsets, [start, end]))]
+
+
+def _character_at(data: np.ndarray, offset: int) -> int:
+    """Where the character that holds a byte begins; the nearer end of the data for a byte outside."""
+    offset = min(max(offset, 0), len(data))
+    while offset < len(data) and data[offset] & 0xC0 == 0x80:
+        offset -= 1
+    return offset
+
+
 def _word_beginnings(points: np.ndarray, text_offsets: np.ndarray, classes: np.ndarray) -> np.ndarray:
     kinds = classes.take(points)
     is_text_edge = np.zeros(len(points) + 1, bool)

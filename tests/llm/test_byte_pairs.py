@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+import tracemalloc
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ridelake.llm import queries
+from ridelake.llm import pretokens, queries
 from ridelake.llm.byte_pairs import count_words, decode_ids, encode_texts, merge_bytes, read_ranks
 from ridelake.llm.pretokens import PATTERN, character_classes, split_words
 from tests.llm.corpora import ODD_ROWS, documents, random_words
@@ -39,6 +41,24 @@ def test_words_are_the_matches_of_the_pattern(texts):
     assert found == [regex.findall(PATTERN, text or "") for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(TRICKY, max_size=8).map("'ll".join), max_size=4), st.integers(1, 50))
+def test_words_are_the_same_in_steps_of_any_size(texts, step_bytes):
+    with mock.patch.object(pretokens, "_STEP_BYTES", step_bytes):
+        words, offsets = split_words(pa.array(texts, pa.string()), character_classes())
+    found = [[word.decode() for word in words[start:end].to_pylist()] for start, end in zip(offsets, offsets[1:])]
+    assert found == [regex.findall(PATTERN, text) for text in texts]
+
+
+def test_a_long_text_is_split_in_little_more_memory_than_its_offsets_take():
+    texts, classes = pa.array(["traveller's délai 漢字 " * 1_000_000]), character_classes()
+    tracemalloc.start()
+    words, _ = split_words(texts, classes)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(words) == 4_000_001 and peak < 3 * texts.nbytes
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.text() | st.text("abcehint", max_size=80))
 def test_any_characters_get_the_ids_of_the_library(ranks, library, text):
