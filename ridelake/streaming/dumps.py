@@ -23,9 +23,10 @@ from ridelake.sources.growing_files import stream_changes, with_edges
 from ridelake.sources.json_scanner import JSON_LIST, OBJECT, TORN
 from ridelake.sources.record_files import locate_records
 from ridelake.sources.stores import read_partitions
+from ridelake.sources.tables import BYTES_PER_BATCH
 from ridelake.streaming.runner import apply_listed_batches
 
-WHOLE, EMPTY, SHORTER = "whole", "empty", "shorter"
+WHOLE, EMPTY, SHORTER, BEHIND = "whole", "empty", "shorter", "behind"
 
 _RECORD, _PLACE = "record", "place"
 _RECORDS = StructType(
@@ -46,14 +47,19 @@ class GrowingDumps:
 
     A batch reads only what follows each changed file's last whole object, shared among as many tasks as that needs.
     It publishes the new records and the files' new positions as one ``part``, so a repeated batch adds nothing.
+    A backlog is published in parts of about ``bytes_per_part`` new bytes, and a stop loses only the unfinished one.
 
     The bytes already taken are recognised by their two ends; a change in between that keeps their length goes unseen.
     A file that differs there, or is now a whole but shorter list, is another dump under the same name. It is read from
     its start as the next ``edition``, and the earlier editions' records stay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_bytes: int | None = None) -> None:
-        self.spark, self.folder, self.range_bytes = spark, folder, range_bytes
+    def __init__(
+        self, spark: SparkSession, folder: str, range_bytes: int | None = None, bytes_per_part: int = BYTES_PER_BATCH
+    ) -> None:
+        if bytes_per_part < 1:
+            raise ValueError("bytes_per_part must be at least 1")
+        self.spark, self.folder, self.range_bytes, self.bytes_per_part = spark, folder, range_bytes, bytes_per_part
         self._root = Location(spark, folder) / "records"
 
     def start(self, dumps: str, every: str | None = None) -> StreamingQuery:
@@ -81,7 +87,8 @@ class GrowingDumps:
     def files(self) -> DataFrame:
         """Each file's ``edition``, ``size`` and ``bytes_taken`` when it was last looked at, and its ``state``.
 
-        That is ``whole``, ``torn``, ``empty``, or ``shorter`` than what was taken, as in the middle of a save.
+        That is ``whole``, ``torn``, ``empty``, or ``shorter`` than what was taken, as in the middle of a save. During a
+        backlog it is ``behind``, and ``size`` says how far the file has been looked at.
         """
         return self._places(self.parts()).select("file_path", "edition", "state", "size", "bytes_taken")
 
@@ -89,12 +96,19 @@ class GrowingDumps:
         return read_partitions(self._root.partition(["part", "kind"], [parts - 1, _PLACE]), _PLACES)
 
     def _take(self, dumps: str, changes: DataFrame) -> None:
+        has_backlog = True
+        while has_backlog:
+            has_backlog = self._take_part(dumps, changes)
+
+    def _take_part(self, dumps: str, changes: DataFrame) -> bool:
+        """Publish the same share of every changed file's new bytes, and say whether any are left."""
         part = self.parts()
         places = self._places(part)
         with scratch_tables(self.spark) as save:
-            files = save(_where_to_resume(changes, places, dumps))
-            if files.isEmpty():
-                return
+            changed = save(_where_to_resume(changes, places, dumps))
+            if (backlog := changed.agg(F.sum("growth")).first()[0]) is None:
+                return False
+            files = _first_share(changed, self.bytes_per_part / max(backlog, self.bytes_per_part))
             unread = files.withColumnRenamed("file_path", "name")
             located = locate_records(unread, dumps, JSON_LIST, self.range_bytes, save)
             outcomes = save(files.join(located.summaries().drop("size"), "file_path"))
@@ -113,12 +127,16 @@ class GrowingDumps:
             with self._root.staging() as stage:
                 PARQUET.writer(rows).partitionBy("kind").save(stage.path)
                 stage.move_to(self._root.partition(["part"], [part]))
+        return backlog > self.bytes_per_part
 
 
 def _where_to_resume(changes: DataFrame, places: DataFrame, dumps: str) -> DataFrame:
-    """The changed files with their present ``size`` and the ``origin`` to read from, which is 0 if in doubt."""
+    """The changed files with their present ``size`` and the ``origin`` to read from, which is 0 if in doubt.
+
+    Their ``growth`` leaves out what earlier parts of a backlog have looked at, so that no long record can stall it.
+    """
     named = changes.withColumnRenamed("name", "file_path")
-    known = named.join(places.drop("size").withColumnRenamed("stamp", "seen"), "file_path", "left")
+    known = named.join(places.withColumnsRenamed({"stamp": "seen", "size": "seen_size"}), "file_path", "left")
     unseen = known.where(~F.col("stamp").eqNullSafe(F.col("seen"))).fillna(0, _TAKEN.names).fillna({"edition": 1})
     heads_agree, tails_agree = (F.startswith(edge, f"found.{edge}") for edge in ("head", "tail"))
     is_same, is_short = (heads_agree & tails_agree).eqNullSafe(True), F.col("found.size") < F.col("bytes_taken")
@@ -127,7 +145,19 @@ def _where_to_resume(changes: DataFrame, places: DataFrame, dumps: str) -> DataF
         "is_shorter": is_same & is_short,
         "origin": F.when(is_same & ~is_short, F.col("bytes_taken")).otherwise(0),
     }
-    return with_edges(unseen, dumps, "bytes_taken").where(filled("found")).withColumns(resumption).drop("found")
+    resumed = with_edges(unseen, dumps, "bytes_taken").where(filled("found")).withColumns(resumption).drop("found")
+    is_catching_up = (F.col("state") == BEHIND) & (F.col("origin") == F.col("bytes_taken"))
+    looked_at = F.when(is_catching_up, F.least("seen_size", "size")).otherwise(F.col("origin"))
+    return resumed.withColumn("growth", F.col("size") - looked_at)
+
+
+def _first_share(files: DataFrame, share: float) -> DataFrame:
+    """End each file after a share of its growth. One that is cut loses its ``stamp``, and so stays a changed file.
+
+    A shorter file is never cut, since only its end tells whether it is still being saved.
+    """
+    put_off = F.when(F.col("is_shorter"), 0).otherwise(F.floor(F.col("growth") * (1 - share)))
+    return files.withColumns({"size": F.col("size") - put_off, "stamp": F.when(put_off == 0, F.col("stamp"))})
 
 
 def _in_their_editions(outcomes: DataFrame) -> DataFrame:
@@ -139,9 +169,10 @@ def _in_their_editions(outcomes: DataFrame) -> DataFrame:
 
 def _advanced(outcomes: DataFrame, dumps: str) -> DataFrame:
     """The places just past each file's last whole object. A later value may be a cut number, so it is read again."""
+    ending = F.when(F.col("size") == 0, EMPTY).when(filled("torn_at"), TORN).otherwise(WHOLE)
     moved = outcomes.withColumns(
         {
-            "state": F.when(F.col("size") == 0, EMPTY).when(filled("torn_at"), TORN).otherwise(WHOLE),
+            "state": F.when(filled("stamp"), ending).otherwise(BEHIND),
             "bytes_taken": F.coalesce("objects_end", "bytes_taken"),
             "records_taken": F.col("records_taken") + F.coalesce("last_object", F.lit(0)),
             "keys_taken": F.col("keys_taken") + F.col("keys"),

@@ -18,8 +18,8 @@ NAME = f"m/{DAY}_trips.txt"
 
 @pytest.fixture
 def catch_up(spark, tmp_path):
-    def after_saving(files, range_bytes=None):
-        job = GrowingDumps(spark, str(tmp_path / "job"), range_bytes)
+    def after_saving(files, range_bytes=None, **options):
+        job = GrowingDumps(spark, str(tmp_path / "job"), range_bytes, **options)
         job.start(lay_out(tmp_path / "dumps", files)).awaitTermination()
         return job
 
@@ -105,3 +105,34 @@ def test_a_repeated_batch_and_a_vanished_file_add_nothing(spark, tmp_path):
     for _ in range(2):
         job._take(folder, changes)
     assert job.parts() == 1 and values_of(job.files(), "file_path") == ["a"]
+
+
+def test_a_backlog_is_published_in_bounded_parts_and_survives_a_stop(spark, tmp_path, catch_up):
+    longer_than_a_part = dumped("9-a", ride=ride("9-a", comment="x" * 5000))
+    files = {
+        NAME: saved(*(long_attempt(f"{number}-a") for number in range(8))),
+        f"n/{DAY}_trips.txt": saved(longer_than_a_part, dumped("10-a")),
+    }
+    quarter = sum(map(len, files.values())) // 4 + 1
+    with stop_before_publishing("part=2"):
+        catch_up(files, bytes_per_part=quarter)
+    stopped = GrowingDumps(spark, str(tmp_path / "job"))
+    assert values_of(stopped.files(), "state") == ["behind", "behind"]
+
+    job = catch_up({}, range_bytes=700, bytes_per_part=quarter)
+    at_once = scan_detail_dump(spark, str(tmp_path / "dumps"))
+    assert rows_of(job.attempts(), *at_once.columns) == rows_of(at_once)
+    assert rows_of(job.records().groupBy("part").count()) == [(0, 2), (1, 2), (2, 2), (3, 4)]
+    assert rows_of(job.files(), "edition", "state", "size") == in_order((1, "whole", len(f)) for f in files.values())
+
+
+def test_a_dump_that_is_replaced_during_a_backlog_starts_one_new_edition(catch_up):
+    first, second = (saved(*(long_attempt(f"{number}-{slug}") for number in range(4))) for slug in "ab")
+    with stop_before_publishing("part=1"):
+        catch_up({NAME: first}, bytes_per_part=len(first) // 2 + 1)
+    job = catch_up({NAME: second}, bytes_per_part=len(second) // 2 + 1)
+    assert rows_of(job.records(), "edition", "record_no", "trip_key") == [
+        *((1, number + 1, f"{number}-a") for number in range(2)),
+        *((2, number + 1, f"{number}-b") for number in range(4)),
+    ]
+    assert rows_of(job.files(), "edition", "state") == [(2, "whole")]
