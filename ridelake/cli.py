@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.analysis.pictures import coding_sample, with_pictures
 from ridelake.operators.people import ROLES
 from ridelake.operators.places import ORIGIN_CITIES
-from ridelake.plans import archive, daily, dumps, enrich, history, retry_loop, search, thumbnails, worklists
+from ridelake.plans import archive, daily, dumps, enrich, history, logs, retry_loop, search, thumbnails, worklists
 from ridelake.plans.ride_table import RideTable
 from ridelake.queries.catalog import all_queries
 from ridelake.schemas import FINISH_MARKS
@@ -112,16 +112,28 @@ def _salvage_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     damaged.orderBy("byte_length", ascending=False).show(truncate=False)
 
 
+def _salvage_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """recover the pages of a folder of response logs, before and after any damage, and report what is lost"""
+    losses = logs.log_losses(logs.salvage_logs(spark, args.logs, args.output))
+    losses.orderBy("lost_bytes", ascending=False).show(truncate=False)
+
+
+def _recover_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """list the trips that a folder of response logs mentions but the landed snapshots lack"""
+    trips = logs.recover_trips(args.logs, read_table(spark, args.landing, "trip_snapshots"), args.output)
+    trips.groupBy("poll_date").count().orderBy("poll_date", ascending=False).show(31)
+
+
 def _follow_logs(spark: SparkSession, args: argparse.Namespace) -> None:
     """take each page of the response logs once, while they are still being appended to"""
-    job = GrowingLogs(spark, args.output)
+    job = GrowingLogs(spark, args.output, bytes_per_part=args.bytes_per_part, skip_damage=args.skip_damage)
     job.start(args.logs, args.every).awaitTermination()
     job.held().orderBy("byte_length", ascending=False).show(truncate=False)
 
 
 def _follow_dumps(spark: SparkSession, args: argparse.Namespace) -> None:
     """take each attempt of the dump files once, while they are still being saved again and again"""
-    job = GrowingDumps(spark, args.output)
+    job = GrowingDumps(spark, args.output, bytes_per_part=args.bytes_per_part)
     job.start(args.dumps, args.every).awaitTermination()
     files = job.files()
     files.where(files["state"] != WHOLE).orderBy("size", ascending=False).show(truncate=False)
@@ -283,6 +295,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--every": {"help": "keep running with this interval, as in '5 minutes'; else stop once caught up"},
         "--files-per-batch": {"type": int, "help": "take at most this many files at a time"},
         "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH, "help": "or else so many; default %(default)s"},
+        "--bytes-per-part": {"type": int, "default": BYTES_PER_BATCH, "help": "of a backlog; default %(default)s"},
+        "--skip-damage": {"action": "store_true", "help": "read on after a page that was never finished"},
         "--marks": {"required": True, "help": "folder of finish marks: poll_date, day_counter and page_count"},
         "--sources": {"nargs": "+", "choices": history.SOURCES, "default": history.SOURCES, "help": "default: all"},
         "--buckets": {"type": int, "default": NAME_BUCKETS, "help": "fixed by the first run; default %(default)s"},
@@ -302,6 +316,8 @@ def build_parser() -> argparse.ArgumentParser:
         "retry-loop": (_retry_loop, ["--landing", "--output", "--days", "--as-of", *other_snapshots]),
         "parse-dumps": (_parse_dumps, ["--dumps", "--output"]),
         "salvage-dumps": (_salvage_dumps, ["--dumps", "--output"]),
+        "salvage-logs": (_salvage_logs, ["--logs", "--output"]),
+        "recover-trips": (_recover_trips, ["--logs", "--landing", "--output"]),
         "backfill": (_backfill, ["--landing", "--output", "--sources"]),
         "grow-rides": (_grow_rides, ["responses", "--output"]),
         "thumbnails": (_thumbnails, syncing),
@@ -311,8 +327,8 @@ def build_parser() -> argparse.ArgumentParser:
         "export-pictures": (_export_pictures, ["--store", "--output", "--shards"]),
         "coding-sample": (_coding_sample, ["--landing", "--output", "--size", "--seed"]),
         "stream": (_stream, ["job", "--landing", "--output", "--every", "--files-per-batch", "--bytes-per-batch"]),
-        "follow-logs": (_follow_logs, ["--logs", "--output", "--every"]),
-        "follow-dumps": (_follow_dumps, ["--dumps", "--output", "--every"]),
+        "follow-logs": (_follow_logs, ["--logs", "--output", "--every", "--bytes-per-part", "--skip-damage"]),
+        "follow-dumps": (_follow_dumps, ["--dumps", "--output", "--every", "--bytes-per-part"]),
         "publish-runs": (_publish_runs, ["--landing", "--marks", "--output", "--origins", "--every"]),
         "close-days": (_close_days, ["--landing", "--output", "--lateness-hours", "--every"]),
         "stream-pictures": (_stream_pictures, ["--landing", "--store", "--output", "--roles", "--every"]),

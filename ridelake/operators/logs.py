@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.ids import trip_id_from_link
@@ -99,10 +99,14 @@ def page_facts(records: DataFrame) -> DataFrame:
 
 def unsaved_trips(logs: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The trips that a day's logs mention but its snapshots lack. A log's day is the date in its path."""
-    poll_date = file_date("file_path").try_cast("date")
-    pages = split_logs(logs.where(poll_date.isNotNull())).where(F.col("kind") == "page")
+    return unsaved_among(split_logs(logs.where(_log_day().isNotNull())), snapshots)
+
+
+def unsaved_among(records: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """:func:`unsaved_trips` for logs that are already split into their records."""
+    pages = records.where(_log_day().isNotNull() & (F.col("kind") == "page"))
     mentioned = (
-        decode_pages(pages.withColumn("poll_date", poll_date), record(link=TEXT, price=record(amount=MONEY)))
+        decode_pages(pages.withColumn("poll_date", _log_day()), record(link=TEXT, price=record(amount=MONEY)))
         .select("poll_date", F.inline("trips"))
         .groupBy("poll_date", trip_id_from_link("link").alias("trip_id"))
         .agg(F.count("*").alias("mentions"), F.min("price.amount").alias("min_price"))
@@ -110,3 +114,7 @@ def unsaved_trips(logs: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     key = ["poll_date", "trip_id"]
     return mentioned.join(snapshots.select(*key).distinct(), key, "left_anti")
+
+
+def _log_day() -> Column:
+    return file_date("file_path").try_cast("date")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -16,26 +17,31 @@ from pyarrow import NativeFile
 
 from ridelake.operators.logs import FAILURE_MARKER
 
-# The kinds of record, and of the rest of a file that cannot be read.
-OBJECT, OTHER_VALUE, MARKER, TORN = "object", "value", "marker", "torn"
+# The kinds of record, of the rest of a file that cannot be read, and of damage after which reading goes on.
+OBJECT, OTHER_VALUE, MARKER, TORN, GAP = "object", "value", "marker", "torn", "gap"
 
 MAX_RECORD_BYTES = 1 << 30
 
 _READ_BYTES = 1 << 20
 # A parser that stops nearer than this to the end of what it was given may just have met a cut word or number.
 _LOOKAHEAD = 16
+_NO_END = sys.maxsize
 
 _IS_STRUCTURAL = bytes(chr(byte) in '"[]{},' for byte in range(256))
 _DEPTH_STEPS = np.array([(chr(byte) in "[{") - (chr(byte) in "]}") for byte in range(256)], np.int8)
 
 
 class Record(NamedTuple):
-    """What begins at an ``offset`` of a file. ``keys`` counts those of an object, repeated ones too."""
+    """What begins at an ``offset`` of a file.
+
+    ``keys`` counts those of an object, repeated ones too. A gap has no ``data``, only a number of ``skipped`` bytes.
+    """
 
     kind: str
     offset: int
     data: bytes = b""
     keys: int = 0
+    skipped: int = 0
 
 
 class Outline:
@@ -97,6 +103,15 @@ class Cursor:
         self.offset += len(word) * is_next
         return is_next
 
+    def skip_to(self, mark: str, end: int) -> bool:
+        """Pass over all that precedes the next such character, and say whether there is one before ``end``."""
+        while (at := self._text.find(mark, self.offset - self._text_offset)) < 0:
+            self.offset = self._text_offset + len(self._text)
+            if self.offset >= end or not self._read_on():
+                return False
+        self.offset = self._text_offset + at
+        return self.offset < end
+
     def value(self) -> Record | None:
         """Pass over the JSON value that comes next, if there is a whole one."""
         is_object = self.peek() == "{"
@@ -154,18 +169,49 @@ def _log_entries(cursor: Cursor, is_first: bool, end: int) -> Iterator[Record]:
             return
 
 
+def _log_entries_and_gaps(cursor: Cursor, is_first: bool, end: int) -> Iterator[Record]:
+    while entry := next(_log_entries(cursor, is_first, _NO_END), None):
+        if entry.offset >= end and _lists_trips(entry):
+            cursor.offset = entry.offset
+            return
+        is_gap = entry.kind == TORN and _seek_page(cursor, _NO_END)
+        yield Record(GAP, entry.offset, skipped=cursor.offset - entry.offset) if is_gap else entry
+
+
+def _seek_page(cursor: Cursor, end: int) -> bool:
+    """Move to the next whole page with a list of trips, if one begins before ``end``."""
+    while cursor.skip_to("{", end):
+        start = cursor.offset
+        if _lists_trips(cursor.value()):
+            cursor.offset = start
+            return True
+        cursor.offset = start + 1
+    return False
+
+
+def _lists_trips(entry: Record | None) -> bool:
+    if entry is None or b'"trips"' not in entry.data:
+        return False
+    return isinstance(json.loads(entry.data.decode("latin-1"), parse_int=len).get("trips"), list)
+
+
 class Layout(NamedTuple):
     """How records follow each other. One range's reader hands over to the next at a ``boundary`` at this ``depth``.
 
     ``records`` reads from a file's start or from between two records, up to the first boundary at or past an end.
+    Counts of quotes and brackets mean nothing after damage. So a layout that reads past it can ``seek`` a record that
+    is known by its content alone, and hands over only at those.
     """
 
     records: Callable[[Cursor, bool, int], Iterator[Record]]
     boundary: str
     depth: int
     blanks: str
+    seek: Callable[[Cursor, int], bool] | None = None
 
 
 # One JSON list, as in a dump; and objects and failure markers without separators, as in a response log.
 JSON_LIST = Layout(_list_elements, boundary=",", depth=1, blanks=" \t\n\r")
 RESPONSE_LOG = Layout(_log_entries, boundary="{", depth=0, blanks=" \t\n\r\f\v")
+# A response log that a collector went on appending to after it was killed in the middle of a page.
+INTERRUPTED_LOG = RESPONSE_LOG._replace(records=_log_entries_and_gaps, seek=_seek_page)

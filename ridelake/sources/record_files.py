@@ -10,6 +10,9 @@ A file is cut into byte ranges, which are rows of a table. Three passes over tha
 
 Up to the first damage the totals are exact, so the rows are the same however a file is divided. Only one small row
 per range is ever shuffled, and no task holds more than a range and a record.
+
+A layout that reads past damage has no first pass. Each range guesses its first record from the content, and the guess
+is checked against the place where the ranges before it stopped. Only a range that guessed wrong is counted again.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql.types import StructType
 from ridelake.schemas import BYTES, LONG, TEXT, record
 from ridelake.scratch import Materialize, materialize
 from ridelake.sources.folders import Location
-from ridelake.sources.json_scanner import OBJECT, TORN, Cursor, Layout, Outline, Record
+from ridelake.sources.json_scanner import OBJECT, TORN, Cursor, Layout, Outline
 from ridelake.sources.plain_files import tasks_for
 
 # Ranges are as large as this allows, unless smaller ones are needed to give every core some.
@@ -40,10 +43,10 @@ _BYTES_PER_BATCH = 8 << 20
 _BYTES_PER_ROW = 200
 
 _BALANCE = record(quotes=LONG, change_outside=LONG, change_inside=LONG)
-_TALLY = record(first=LONG, records=LONG, keys=LONG, last_object=LONG, objects_end=LONG, torn_at=LONG)
-_FOUND = record(record_no=LONG, keys_before=LONG, key_count=LONG, kind=TEXT, byte_offset=LONG, data=BYTES)
+_TALLY = record(first=LONG, records=LONG, keys=LONG, last_object=LONG, objects_end=LONG, torn_at=LONG, stop=LONG)
+_FOUND = record(record_no=LONG, keys_before=LONG, key_count=LONG, kind=TEXT, byte_offset=LONG, skipped=LONG, data=BYTES)
 
-_Range = namedtuple("_Range", "stored size origin start end in_string depth first", defaults=[None] * 3)
+_Range = namedtuple("_Range", "stored size origin start end in_string depth handover first", defaults=[None] * 4)
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class RecordFiles:
     tasks: int
 
     def records(self, *carry: str) -> DataFrame:
-        """Every whole record ahead of its file's first damage.
+        """Every whole record ahead of its file's first damage, or all records and gaps if the layout reads on.
 
         Returns ``file_path``, ``record_no`` from 1, ``keys_before`` (those of all earlier objects), ``key_count``,
         ``kind``, ``byte_offset``, ``byte_length`` and the record's text as ``body``, then the columns to ``carry``.
@@ -69,7 +72,7 @@ class RecordFiles:
             "key_count",
             "kind",
             "byte_offset",
-            F.length("data").cast("long").alias("byte_length"),
+            (F.length("data") + F.col("skipped")).alias("byte_length"),
             F.make_valid_utf8(F.col("data").cast("string")).alias("body"),
             *carry,
         )
@@ -118,23 +121,40 @@ def locate_records(
     ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "size"))
 
     uri, tasks = Location(spark, folder).uri, tasks_for(spark, count + volume // range_bytes, volume)
-    if longest > range_bytes:
+    if longest > range_bytes and not layout.seek:
         balances = _for_each_range(ranges.repartition(tasks), uri, _balance, _BALANCE)
         change = F.when(F.col("in_string"), F.col("change_inside")).otherwise(F.col("change_outside"))
         depth = _earlier(change) + F.when(F.col("origin") > 0, layout.depth).otherwise(0)
         ranges = balances.withColumn("in_string", _earlier("quotes") % 2 == 1).withColumn("depth", depth)
-    numbered = (
-        _for_each_range(ranges.repartition(tasks), uri, partial(_tally, layout), _TALLY)
-        .withColumns({f"earlier_{name}": _earlier(name) for name in ("records", "keys")})
-        .withColumn("earlier_tears", _earlier(F.col("torn_at").isNotNull().cast("int")))
-    )
+
+    def tally(some: DataFrame) -> DataFrame:
+        return _for_each_range(some.repartition(tasks), uri, partial(_tally, layout), _TALLY)
+
+    tallied = _tally_from_guesses(ranges, tally, save) if longest > range_bytes and layout.seek else tally(ranges)
+    amounts = {"records": "records", "keys": "keys", "tears": F.col("torn_at").isNotNull().cast("int")}
+    numbered = tallied.withColumns({f"earlier_{name}": _earlier(amount) for name, amount in amounts.items()})
     return RecordFiles(save(numbered.where(F.col("earlier_tears") == 0)), uri, layout, tasks)
 
 
-def _earlier(amount: Column | str) -> Column:
+def _tally_from_guesses(ranges: DataFrame, tally: Callable[[DataFrame], DataFrame], save: Materialize) -> DataFrame:
+    """Tally until each range begins at the ``handover`` of those before it, or has no record if that is past its end.
+
+    Only a record inside another one misleads a range. Each round puts right at least the first such range of a file.
+    """
+    due = F.when(F.col("handover") < F.col("end"), F.col("handover"))
+    is_misled = (F.col("start") > F.col("origin")) & ~F.col("first").eqNullSafe(due)
+    tallied = tally(ranges)
+    while True:
+        tallied = save(tallied.withColumn("handover", _earlier("stop", F.max)))
+        if (misled := tallied.where(is_misled)).isEmpty():
+            return tallied
+        tallied = tallied.where(~is_misled).unionByName(tally(misled.drop(*_TALLY.names)))
+
+
+def _earlier(amount: Column | str, total: Callable[[Column | str], Column] = F.sum) -> Column:
     """The total over a file's earlier ranges. Even a file of a terabyte has only some ten thousand of them."""
     earlier = Window.partitionBy("stored").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
+    return F.coalesce(total(amount).over(earlier), F.lit(0))
 
 
 def _balance(file: NativeFile, part: _Range) -> Iterator[tuple]:
@@ -145,33 +165,41 @@ def _balance(file: NativeFile, part: _Range) -> Iterator[tuple]:
         yield outline.quotes(), outline.depth_change(in_string=False), outline.depth_change(in_string=True)
 
 
+def _first_record(layout: Layout, file: NativeFile, part: _Range) -> int | None:
+    if part.start == part.origin:
+        return part.start
+    if not layout.seek:
+        return Outline(file, part.start, part.end).first_boundary(layout, part.in_string, part.depth)
+    if part.handover is not None:
+        return part.handover if part.handover < part.end else None
+    cursor = Cursor(file, part.start, part.size, layout.blanks)
+    return cursor.offset if layout.seek(cursor, part.end) else None
+
+
 def _tally(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
-    first = part.start
-    if part.start > part.origin:
-        first = Outline(file, part.start, part.end).first_boundary(layout, part.in_string, part.depth)
+    if (first := _first_record(layout, file, part)) is None:
+        yield None, 0, 0, None, None, None, None
+        return
+    cursor = Cursor(file, first, part.size, layout.blanks)
     records, keys, last_object, objects_end, torn_at = 0, 0, None, None, None
-    for found in () if first is None else _read(layout, file, part._replace(first=first)):
+    for found in layout.records(cursor, part.start == 0, part.end):
         if found.kind == TORN:
             torn_at = found.offset
         else:
             records, keys = records + 1, keys + found.keys
         if found.kind == OBJECT:
             last_object, objects_end = records, found.offset + len(found.data)
-    yield first, records, keys, last_object, objects_end, torn_at
+    yield first, records, keys, last_object, objects_end, torn_at, cursor.offset
 
 
 def _emit(layout: Layout, file: NativeFile, part: _Range) -> Iterator[tuple]:
-    keys = 0
-    for number, found in enumerate(_read(layout, file, part), start=1):
+    cursor, keys = Cursor(file, part.first, part.size, layout.blanks), 0
+    for number, found in enumerate(layout.records(cursor, part.start == 0, part.end), start=1):
         if found.kind != TORN:
-            yield number, keys, found.keys, found.kind, found.offset, found.data
+            yield number, keys, found.keys, found.kind, found.offset, found.skipped, found.data
             keys += found.keys
 
 
-def _read(layout: Layout, file: NativeFile, part: _Range) -> Iterator[Record]:
-    return layout.records(Cursor(file, part.first, part.size, layout.blanks), part.start == 0, part.end)
-
-
 def _for_each_range(
     ranges: DataFrame, uri: str, read: Callable[[NativeFile, _Range], Iterable[tuple]], found: StructType
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from ridelake.schemas import BLACKLIST, INT, LONG, PARSED_TRIPS, PLACES, TRIP_SN
 from ridelake.sources.csv_files import SOURCE_FILE, read_by_header
 from ridelake.sources.folders import Location, read_published
 from ridelake.sources.formats import CSV, FOREIGN_CSV, PARQUET, SEMICOLON_CSV, SINGLE_LINE_CSV
-from ridelake.sources.json_scanner import JSON_LIST, OBJECT, RESPONSE_LOG, TORN, Layout
+from ridelake.sources.json_scanner import INTERRUPTED_LOG, JSON_LIST, OBJECT, RESPONSE_LOG, TORN, Layout
 from ridelake.sources.plain_files import list_files, read_files
 from ridelake.sources.record_files import RecordFiles, locate_records
 from ridelake.sources.stores import VersionedTable, empty_frame
@@ -100,16 +100,19 @@ def locate_files(
 
 
 def log_records(logs: RecordFiles) -> DataFrame:
-    """The whole records of response logs, each a ``page`` or a ``marker``."""
+    """The whole records of response logs, each a ``page`` or a ``marker``, and any ``gap`` between them."""
     return logs.records().drop("keys_before", "key_count").replace(OBJECT, "page", "kind")
 
 
-def scan_search_log(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+def scan_search_log(
+    spark: SparkSession, path: str, range_bytes: int | None = None, skip_damage: bool = False, names: str = LOG_FILES
+) -> DataFrame:
     """The records of the separator-free response logs ``<date>_JSON.txt`` under a folder, whatever their size.
 
     Whatever follows a log's last whole record is one more, of the kind ``torn``. It is located but has no ``body``.
+    With ``skip_damage``, reading goes on at the next whole page with a list of trips; all before that is a ``gap``.
     """
-    logs = locate_files(spark, path, RESPONSE_LOG, LOG_FILES, range_bytes)
+    logs = locate_files(spark, path, INTERRUPTED_LOG if skip_damage else RESPONSE_LOG, names, range_bytes)
     torn_ends = logs.summaries().where(filled("torn_at")).select(
         "file_path",
         (F.col("records") + 1).alias("record_no"),

@@ -15,10 +15,11 @@ from ridelake.scratch import scratch_tables
 from ridelake.sources.folders import Location
 from ridelake.sources.formats import PARQUET
 from ridelake.sources.growing_files import stream_growth
-from ridelake.sources.json_scanner import MARKER, RESPONSE_LOG
+from ridelake.sources.json_scanner import GAP, INTERRUPTED_LOG, MARKER, RESPONSE_LOG
 from ridelake.sources.record_files import locate_records
 from ridelake.sources.scans import log_records
 from ridelake.sources.stores import read_partitions
+from ridelake.sources.tables import BYTES_PER_BATCH
 from ridelake.streaming.runner import apply_listed_batches
 
 _PLACED = record(file_path=TEXT, record_no=LONG, byte_offset=LONG, byte_length=LONG)
@@ -34,15 +35,24 @@ class GrowingLogs:
     A batch reads only the bytes after each log's last whole record, shared among as many tasks as they need. It
     publishes its records and the logs' new positions as one ``part``, so a batch that is repeated adds nothing.
     A backlog is published in parts of about ``bytes_per_part`` new bytes, and a stop loses only the unfinished one.
+
+    A page that a killed collector never finished holds back all that is appended after it. With ``skip_damage`` it
+    becomes a gap instead, as soon as a whole page with a list of trips begins anywhere after its first byte.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, range_bytes: int | None = None, bytes_per_part: int = 64 << 30
+        self,
+        spark: SparkSession,
+        folder: str,
+        range_bytes: int | None = None,
+        bytes_per_part: int = BYTES_PER_BATCH,
+        skip_damage: bool = False,
     ) -> None:
         if bytes_per_part < 1:
             raise ValueError("bytes_per_part must be at least 1")
         self.spark, self.folder, self.range_bytes, self.bytes_per_part = spark, folder, range_bytes, bytes_per_part
         self._root = Location(spark, folder) / "records"
+        self._layout = INTERRUPTED_LOG if skip_damage else RESPONSE_LOG
 
     def start(self, logs: str, every: str | None = None) -> StreamingQuery:
         """Follow every file under the folder ``logs``."""
@@ -60,6 +70,10 @@ class GrowingLogs:
         """The markers of undecodable responses, which are numbered along with the pages."""
         return read_partitions(self._root, _TAKEN).where(F.col("kind") == MARKER)
 
+    def gaps(self) -> DataFrame:
+        """The damaged stretches that ``skip_damage`` has passed over, which are numbered along with the pages."""
+        return read_partitions(self._root, _TAKEN).where(F.col("kind") == GAP).drop("body")
+
     def held(self) -> DataFrame:
         """Where each log that does not end with a whole record stops being readable, and how much lies beyond."""
         return self._rests(self.parts()).where(F.col("byte_length") > 0).withColumn("kind", F.lit("held"))
@@ -85,7 +99,7 @@ class GrowingLogs:
                 return False
             put_off = F.floor(growth * max(0.0, 1 - self.bytes_per_part / backlog))
             unread = grown.withColumn("size", F.col("size") - put_off).withColumnRenamed("byte_offset", "origin")
-            located = locate_records(unread, logs, RESPONSE_LOG, self.range_bytes, save)
+            located = locate_records(unread, logs, self._layout, self.range_bytes, save)
             taken = grown.selectExpr("name AS file_path", "record_no - 1 AS records_taken", "0 AS keys_taken")
             next_no, rest_at = F.col("records_taken") + F.col("records") + 1, F.coalesce("torn_at", "size")
             ends = located.summaries().join(taken, "file_path")

@@ -29,14 +29,24 @@ def dump_elements(content: bytes) -> tuple[list[tuple[int, bytes]], bool]:
     return elements, is_whole
 
 
-def log_records(content: bytes) -> list[tuple[str, int, bytes]]:
-    """The kind, offset and text of each record, a torn end included."""
+def _next_page(content: bytes, offset: int) -> int | None:
+    for start in range(offset, len(content)):
+        text = content.startswith(b"{", start) and _value_at(content, start)
+        if text and isinstance(json.loads(text.decode("latin-1")).get("trips"), list):
+            return start
+    return None
+
+
+def log_records(content: bytes, skip_damage: bool = False) -> list[tuple[str, int, bytes]]:
+    """The kind, offset and text of each record, gaps and a torn end included."""
     records, offset = [], 0
     while (offset := _after_blanks(content, offset, None)) < len(content):
         if content.startswith(b"ValueError", offset):
             records.append(("marker", offset, b"ValueError"))
         elif content.startswith(b"{", offset) and (text := _value_at(content, offset)):
             records.append(("page", offset, text))
+        elif skip_damage and (resumed := _next_page(content, offset)):
+            records.append(("gap", offset, content[offset:resumed]))
         else:
             records.append(("torn", offset, content[offset:]))
         offset += len(records[-1][-1])
