@@ -44,6 +44,8 @@ _ENTRY_BYTES = 20
 _LONGEST_BROADCAST = 1024
 _COUNTER_BYTES = 20 << 20
 _BANDS_PER_DOUBLING = 8
+# Merging takes some 200 bytes of memory per byte, so a longer word is taken in steps of this size.
+_STEP_BYTES = 4096
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -143,6 +145,29 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of one word: neighbouring parts merge, the lowest rank first, until no pair is a token."""
     if word in ranks:
         return [ranks[word]]
+    if len(word) > _STEP_BYTES:
+        return _merge_in_steps(word, ranks)
+    return [ranks[part] for part in _merged_parts(word, ranks)]
+
+
+def _merge_in_steps(word: bytes, ranks: Ranks) -> list[int]:
+    """Extend the encoding step by step, merging its last tokens anew with the next bytes.
+
+    Whether a merge crosses the edge between two tokens depends on those two alone. So once the first of the redone
+    tokens comes out as it was, all before it stay too. Until then, twice as many are redone.
+    """
+    ids, sizes = [], []
+    for start in range(0, len(word), _STEP_BYTES):
+        for doublings in itertools.count(2):
+            kept = max(len(ids) - (1 << doublings), 0)
+            parts = _merged_parts(word[start - sum(sizes[kept:]) : start + _STEP_BYTES], ranks)
+            if not kept or ranks[parts[0]] == ids[kept]:
+                break
+        ids[kept:], sizes[kept:] = (ranks[part] for part in parts), map(len, parts)
+    return ids
+
+
+def _merged_parts(word: bytes, ranks: Ranks) -> list[bytes]:
     size = len(word)
     # The parts form a linked list, by their first bytes. A part that was merged into its neighbour ends at 0.
     ends, before = [*range(1, size + 1), 0], list(range(-1, size))
@@ -157,7 +182,7 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
                 heapq.heappush(pairs, (ranks[pair], before[start], end))
             if end < size and (pair := word[start : ends[end]]) in ranks:
                 heapq.heappush(pairs, (ranks[pair], start, ends[end]))
-    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+    return [word[start:end] for start, end in enumerate(ends) if end]
 
 
 class _TokenBytes:
