@@ -20,12 +20,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.times import local_time
 from ridelake.operators.keyed import union_by_name
 from ridelake.scratch import materialize
+from ridelake.sources.contents import Content, for_each_content
 from ridelake.sources.folders import Location
 
 ESCAPED_FOLDER = "_escaped_names"
@@ -158,7 +159,7 @@ def write_files(
     root.make_folder()
     uri = root.uri
 
-    def write(rows: Iterator[Row]) -> None:
+    def write(contents: Iterator[Content]) -> None:
         system, base = FileSystem.from_uri(uri)
         unfinished = f"{base}/{UNFINISHED}{uuid.uuid4().hex}"
 
@@ -166,19 +167,20 @@ def write_files(
             system.create_dir(target.rpartition("/")[0])
             system.move(unfinished, target)
 
-        for path, content in rows:
+        for content in contents:
+            path = content.name
             escaped = f"{base}/{ESCAPED_FOLDER}/{zlib.crc32(path.encode()) % (shards or 1)}/{escaped_name(path)}"
             wanted = f"{base}/{path}" if not shards and _can_hold(path, make_folders) else escaped
             if not any(entry.is_file for entry in system.get_file_info([wanted, escaped])):
                 with system.open_output_stream(unfinished) as stream:
-                    stream.write(content)
+                    content.copy_to(stream)
                 try:
                     finish(wanted)
                 except (FileExistsError, IsADirectoryError, NotADirectoryError):
                     # The same path cannot be a file and the folder of another.
                     finish(escaped)
 
-    files.select(name, F.col("content").cast("binary")).foreachPartition(write)
+    for_each_content(files, name, write)
 
 
 def _can_hold(path: str, make_folders: bool) -> bool:

@@ -9,7 +9,7 @@ A file is cut into byte ranges, which are rows of a table. Three passes over tha
 3. Each range emits its records.
 
 Up to the first damage the totals are exact, so the rows are the same however a file is divided. Only one small row
-per range is ever shuffled, and no task holds more than a range and a record.
+per range is ever shuffled, and a task holds little more than a megabyte of a file and a record.
 
 A layout that reads past damage has no first pass. Each range guesses its first record from the content, and the guess
 is checked against the place where the ranges before it stopped. Only a range that guessed wrong is counted again.
@@ -39,7 +39,9 @@ from ridelake.sources.plain_files import tasks_for
 # Ranges are as large as this allows, unless smaller ones are needed to give every core some.
 _RANGE_BYTES = (64 << 10, 16 << 20)
 _RANGES_PER_CORE = 4
-_BYTES_PER_BATCH = 8 << 20
+# A task holds a batch in several copies, and an outline takes many times the bytes that it covers.
+_BYTES_PER_BATCH = 1 << 20
+_BYTES_PER_OUTLINE = 256 << 10
 _BYTES_PER_ROW = 200
 
 _BALANCE = record(quotes=LONG, change_outside=LONG, change_inside=LONG)
@@ -157,19 +159,36 @@ def _earlier(amount: Column | str, total: Callable[[Column | str], Column] = F.s
     return F.coalesce(total(amount).over(earlier), F.lit(0))
 
 
+def _outlines(file: NativeFile, part: _Range) -> Iterator[Outline]:
+    for start in range(part.start, part.end, _BYTES_PER_OUTLINE):
+        yield Outline(file, start, min(start + _BYTES_PER_OUTLINE, part.end))
+
+
 def _balance(file: NativeFile, part: _Range) -> Iterator[tuple]:
-    if part.end == part.size:
-        yield 0, 0, 0
-    else:
-        outline = Outline(file, part.start, part.end)
-        yield outline.quotes(), outline.depth_change(in_string=False), outline.depth_change(in_string=True)
+    quotes, change_outside, change_inside = 0, 0, 0
+    if part.end < part.size:
+        for outline in _outlines(file, part):
+            change_outside += outline.depth_change(in_string=quotes % 2 == 1)
+            change_inside += outline.depth_change(in_string=quotes % 2 == 0)
+            quotes += outline.quotes()
+    yield quotes, change_outside, change_inside
+
+
+def _first_boundary(layout: Layout, file: NativeFile, part: _Range) -> int | None:
+    in_string, depth = part.in_string, part.depth
+    for outline in _outlines(file, part):
+        if (boundary := outline.first_boundary(layout, in_string, depth)) is not None:
+            return boundary
+        depth += outline.depth_change(in_string)
+        in_string ^= outline.quotes() % 2 == 1
+    return None
 
 
 def _first_record(layout: Layout, file: NativeFile, part: _Range) -> int | None:
     if part.start == part.origin:
         return part.start
     if not layout.seek:
-        return Outline(file, part.start, part.end).first_boundary(layout, part.in_string, part.depth)
+        return _first_boundary(layout, file, part)
     if part.handover is not None:
         return part.handover if part.handover < part.end else None
     cursor = Cursor(file, part.start, part.size, layout.blanks)
